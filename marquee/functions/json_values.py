@@ -34,13 +34,18 @@ def strict_json(text: Column) -> Column:
     )
 
 
+def is_given(value: Column) -> Column:
+    """Whether a value is there at all, and is not JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def elements(value: Column) -> Column:
-    """The elements of a JSON array, as variants with SQL null for JSON null; null for any other value."""
+    """The elements of a JSON array, as variants; null for any other value."""
     return value.try_cast("array<variant>")
 
 
 def members(value: Column) -> Column:
-    """The members of a JSON object, as variants with SQL null for JSON null; null for any other value."""
+    """The members of a JSON object, as variants; null for any other value."""
     return value.try_cast("map<string,variant>")
 
 

@@ -14,6 +14,20 @@ from marquee.sources.processed import PROCESSED_COLUMNS, read_processed
 from marquee.sources.schemas import as_ddl
 from marquee.sources.tables import Table, no_rows
 
+__all__ = [
+    "build_optimized_features",
+    "clean_overviews",
+    "feature_coverage",
+    "list_column_profile",
+    "movie_features",
+    "parse_list_columns",
+    "preprocess_catalogue",
+    "preprocessing_report",
+    "processed_csv_handover",
+    "tag_strategies",
+    "trim_features",
+]
+
 
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(load(spark, data_dir, "lexicon"))

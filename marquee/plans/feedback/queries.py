@@ -20,6 +20,18 @@ from marquee.plans.profiling.queries import RECENT_SINCE
 from marquee.session import new_workspace, side_by_side
 from marquee.sources.datasets import load, table_path
 
+__all__ = [
+    "collaborative_recommendations",
+    "current_ratings",
+    "hybrid_recommendations",
+    "new_movie_recommendations",
+    "promotion_gate",
+    "ranking_metrics",
+    "rating_bias_baseline",
+    "retrain_trigger",
+    "train_collaborative_model",
+]
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.current(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))

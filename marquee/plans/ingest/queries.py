@@ -13,6 +13,15 @@ from marquee.sources.catalogue import import_catalogue, read_catalogue
 from marquee.sources.datasets import load, table_path
 from marquee.sources.schemas import MOVIE_FIELDS
 
+__all__ = [
+    "append_new_movies",
+    "harvest_recent_releases",
+    "harvest_top_rated",
+    "load_outcome_counts",
+    "parse_landed_records",
+    "upsert_catalogue",
+]
+
 ADDED_MOVIE_COLUMNS = ("id", "title", "release_date", "vote_average", "movie_cast", "keywords", "created_at")
 
 

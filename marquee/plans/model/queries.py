@@ -21,7 +21,28 @@ from marquee.session import new_workspace
 from marquee.sources.catalogue import import_catalogue
 from marquee.sources.datasets import load, table_path
 from marquee.sources.processed import REQUIRED_COLUMNS, read_processed, write_processed
-from marquee.sources.tables import Table
+from marquee.sources.tables import Table, no_rows
+
+__all__ = [
+    "approximate_neighbours",
+    "artifact_freshness",
+    "cold_start_neighbours",
+    "neighbour_table",
+    "recommendation_similarity_histogram",
+    "recommendations_by_genre",
+    "similar_pairs",
+    "similarity_stats",
+    "strategy_probe_neighbours",
+    "strategy_similarity_comparison",
+    "tfidf_vocabulary",
+    "tfidf_weights",
+    "train_content_model",
+    "validate_model",
+    "weekly_refresh",
+]
+
+_REFRESHED_SCHEMA = """
+    movie_id bigint, is_new boolean, tags_length int, term_count int, best_id bigint, best_similarity double"""
 
 
 def _tagged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lexicon]:
@@ -139,7 +160,10 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     at = refresh.Warehouse.at(warehouse)
     before = load(spark, data_dir, "movies")
     import_catalogue(before, at.catalogue)
-    refresh.run_refresh(spark, *fetched_paths(data_dir), table_path(data_dir, "lexicon"), warehouse)
+    try:
+        refresh.run_refresh(spark, *fetched_paths(data_dir), table_path(data_dir, "lexicon"), warehouse)
+    except refresh.EmptyCatalogue:
+        return no_rows(spark, _REFRESHED_SCHEMA)
     model = ContentModel.load(spark, at.model)
     best = F.get("matches", 0)
     return (

@@ -9,6 +9,20 @@ from marquee.plans.monitoring import cycles, history, metrics
 from marquee.session import new_workspace
 from marquee.sources.datasets import load, table_path
 
+__all__ = [
+    "bucket_latency_quantiles",
+    "counter_rates",
+    "monitoring_report_24h",
+    "monitoring_snapshot",
+    "probe_results_by_movie",
+    "probe_results_by_query",
+    "probe_summary",
+    "recent_alerts",
+    "record_monitoring_cycles",
+    "threshold_alerts",
+    "watch_rule_alerts",
+]
+
 
 def probe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cycle's success rates, mean times and recommendation quality."""

@@ -13,6 +13,22 @@ from marquee.plans.profiling import quality, statistics
 from marquee.sources.catalogue import read_catalogue
 from marquee.sources.datasets import load, table_path
 
+__all__ = [
+    "catalogue_drift",
+    "catalogue_expectations",
+    "feature_correlation_matrix",
+    "feature_histograms",
+    "feature_rating_correlation",
+    "null_profile",
+    "numeric_summary",
+    "overview_length_vs_rating",
+    "overview_text_stats",
+    "overview_top_words",
+    "tag_strategy_stats",
+    "top_actors",
+    "top_keywords",
+]
+
 RECENT_SINCE = date(2024, 8, 1)
 
 

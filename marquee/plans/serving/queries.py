@@ -17,6 +17,24 @@ from marquee.plans.serving.requests import distinct_requests, valid_requests
 from marquee.session import new_workspace
 from marquee.sources.datasets import load, table_path
 
+__all__ = [
+    "cache_hit_ratio",
+    "catalogue_pages_by_rating",
+    "content_search",
+    "known_movie_probe",
+    "popular_movies",
+    "random_movies",
+    "recent_releases_by_popularity",
+    "serve_batch_recommendations",
+    "serve_hybrid_search",
+    "serve_movie_cards",
+    "serve_popular_movies",
+    "serve_recommendations",
+    "serving_metadata",
+    "title_search",
+    "validate_requests",
+]
+
 CATALOGUE_DAY = date(2024, 9, 2)
 
 

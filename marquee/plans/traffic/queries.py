@@ -9,6 +9,17 @@ from marquee.plans.traffic import calls, server_log
 from marquee.session import new_workspace
 from marquee.sources.datasets import load, table_path
 
+__all__ = [
+    "approximate_latency_percentiles",
+    "endpoint_stats",
+    "load_test_report",
+    "parse_server_log",
+    "rate_limit_admission",
+    "service_histograms",
+    "status_distribution",
+    "traffic_trends",
+]
+
 
 def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the published load report: volume, success rate, throughput and response times."""

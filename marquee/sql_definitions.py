@@ -1,7 +1,12 @@
 """Plain SQL statements of what the queries return, for checking them with DuckDB.
 
 Each ``sql/<name>.sql`` file lies beside the code it describes and reads the input tables as views. It may read
-other definitions as if they were tables, after naming them in a line ``-- uses: a, b``.
+other definitions as if they were tables, after naming them in a comment::
+
+    -- uses: tfidf_vocabulary, tfidf_weights
+    -- uses: term_counts as waiting_terms with waiting_movies for movies
+
+The second form applies a definition to other input: here to ``waiting_movies`` wherever it reads ``movies``.
 """
 
 from __future__ import annotations
@@ -10,7 +15,8 @@ import re
 from functools import cache
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = re.compile(r"^-- uses: (\w+(?:, \w+)*)$", re.MULTILINE)
+_USES_WITH = re.compile(r"^-- uses: (\w+) as (\w+) with (\w+) for (\w+)$", re.MULTILINE)
 
 
 @cache
@@ -23,12 +29,25 @@ def names() -> frozenset[str]:
     return frozenset(_texts())
 
 
-def _with_dependencies(name: str) -> list[str]:
-    direct = [used.strip() for line in _USES.findall(_texts()[name]) for used in line.split(",")]
-    return list(dict.fromkeys([step for used in direct for step in _with_dependencies(used)] + [name]))
-
-
 def statement(name: str) -> str:
     """The definition as one self-contained statement."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _with_dependencies(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return _statement(name, {})
+
+
+def _statement(name: str, steps: dict[str, str]) -> str:
+    _add_step(name, steps)
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
+
+
+def _add_step(name: str, steps: dict[str, str]) -> None:
+    if name in steps:
+        return
+    text = _texts()[name]
+    for line in _USES.findall(text):
+        for used in line.split(", "):
+            _add_step(used, steps)
+    for used, alias, stand_in, replaced in _USES_WITH.findall(text):
+        _add_step(stand_in, steps)
+        steps[alias] = _statement(used, {replaced: f"SELECT * FROM {stand_in}"})
+    steps[name] = text

@@ -11,6 +11,18 @@ from marquee.session import new_workspace
 from marquee.sources.datasets import load, table_path
 from marquee.streaming import catalogue, monitoring, rate_limiter, serving, traffic
 
+__all__ = [
+    "stream_append_new_movies",
+    "stream_cycle_alerts",
+    "stream_rate_limiter",
+    "stream_recommendations",
+    "stream_request_rates",
+    "stream_rolling_uptime",
+    "stream_route_trends",
+    "stream_service_counters",
+    "stream_upsert_catalogue",
+]
+
 
 def _locations(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     return table_path(data_dir, table), new_workspace(spark, "stream")
