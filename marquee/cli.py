@@ -108,14 +108,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     convert = _ARGUMENT_TYPES.get(parameter.annotation.removesuffix(" | None"))
+    option = f"--{parameter.name.replace('_', '-')}"
     if parameter.name == "pace":
         command.add_argument("--interval", help="keep running, with a micro-batch this often, such as '1 minute'")
         command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
         command.add_argument("--max-lateness", help="drop state and rows older than this, such as '3 days'")
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, type=convert)
+    elif parameter.default is False:
+        command.add_argument(option, action="store_true")
     elif convert:
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
+        command.add_argument(option, type=convert, default=parameter.default)
 
 
 def run(spark: SparkSession, job: str, **arguments) -> None:

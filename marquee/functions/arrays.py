@@ -47,7 +47,7 @@ def mean_of(values: Column) -> Column:
 
 
 def tally(items: Column) -> Column:
-    """A struct of the distinct non-null ``items`` in ascending order and their ``counts``."""
+    """A struct of the distinct ``items``, none of which may be null, in ascending order, and their ``counts``."""
 
     def runs(ordered: Column) -> Column:
         is_last = F.transform(ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i))
@@ -59,4 +59,4 @@ def tally(items: Column) -> Column:
             ),
         )
 
-    return let(F.sort_array(F.array_compact(items)), runs)
+    return let(F.sort_array(items), runs)

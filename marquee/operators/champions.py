@@ -1,13 +1,14 @@
 """Approximate nearest neighbours from champion lists.
 
-A term's champions are the vectors in which it weighs most (Manning, Raghavan and Schütze, Introduction to
-Information Retrieval, 7.1.3). Each vector is compared, exactly, with the champions of its own terms only, so
-for a given list depth the work is linear in the number of weights. The depth is not guessed: a sample is
-searched exactly, and the depth is the least that finds the wanted share of the sample's true neighbours.
+A term's champions are the items in which it weighs most (Manning, Raghavan and Schütze, Introduction to
+Information Retrieval, 7.1.3). Each query is compared, exactly, with the champions of its own terms only, so for
+a given list depth the work is linear in the number of weights. The depth is not guessed: a sample is searched
+exactly, and the depth is the least that finds the wanted share of the sample's true neighbours.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -16,62 +17,77 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import kernels
 from marquee.operators.ranking import top_per_group
-from marquee.operators.similarity import Vectors, nearest, without_self
-from marquee.operators.staging import keep, keep_and_count, keep_and_measure, parallelism
+from marquee.operators.similarity import Vectors, nearest
+from marquee.operators.staging import broadcast_if_few, keep, keep_and_count, keep_and_measure
 from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
 
+logger = logging.getLogger(__name__)
+
 CALIBRATION_SAMPLE = 1000
 _FIRST_DEPTH_TRIED = 1000
 _DEPTH_GROWTH = 8
 
 
-def approximate_nearest(vectors: Vectors, k: int, recall: float = 0.88, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each row with ``matches``: up to k other rows with their true cosines, best first.
+def approximate_nearest(
+    queries: Vectors, items: Vectors, k: int, recall: float, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Like ``nearest``, but only about the share ``recall`` of the true matches is found.
 
-    About the share ``recall`` of the true k nearest neighbours is found. The same input gives the same rows.
+    Scores are true cosines, and the same input gives the same rows.
     """
-    items = keep(vectors.first_copies(k + 1).drop("fingerprint"))
+    if not 0 < recall <= 1:
+        raise ValueError("The recall must be a share above 0 and at most 1.")
+    indexed = keep(items.first_copies(k).drop("fingerprint"))
+    lists = _calibrated_champions(queries, items, indexed, k, recall).groupBy("id")
     champions, measured = keep_and_measure(
-        _calibrated_champions(vectors, items, k, recall).join(items, "id"), size=F.sum(F.size("term_ids"))
+        indexed.join(lists.agg(F.collect_list("term_id").alias("champion_of")), "id"), size=F.sum(F.size("term_ids"))
     )
-    queries, asked = keep_and_measure(vectors.distinct_queries(), size=F.sum(F.pow(F.size("term_ids"), 2)))
-    # Shards hold the champion lists of different terms. Blocks cut each shard's visitors, hot terms' too.
-    shards = max(math.ceil((measured["size"] or 0) / tile_size), 1)
-    tiles = max(math.ceil((asked["size"] or 0) / tile_size), parallelism(items.sparkSession))
-    grid = Grid(math.ceil(tiles / shards), shards)
+    # A shard holds the champion lists of some terms. Beyond one shard, a vector is in as many as it has terms.
+    size, terms_per_vector = measured["size"] or 0, math.ceil(items.entries / max(items.count, 1))
+    copies = min(math.ceil(size / tile_size), terms_per_vector)
+    shards = max(math.ceil(size * copies / tile_size), 1)
+    visitors = queries.size * min(terms_per_vector, shards) // shards
+    grid = Grid.for_sizes(indexed.sparkSession, visitors, size * copies, tile_size)
+
+    def to_shards_of(rows: DataFrame, terms: str) -> DataFrame:
+        return rows.withColumn("shard", F.explode(F.array_distinct(F.transform(terms, grid.shard_of))))
+
+    local_terms = F.filter("champion_of", lambda term: grid.shard_of(term) == F.col("shard"))
     answers = grid.search(
-        queries.withColumn("meeting", F.explode("term_ids")).withColumn("shard", grid.shard_of("meeting")),
-        champions.withColumn("shard", grid.shard_of("meeting")),
-        kernels.top_cosines,
-        k=k + 1,
+        to_shards_of(queries.distinct_queries(), "term_ids"),
+        to_shards_of(champions, "champion_of").withColumn("champion_of", local_terms),
+        kernels.top_champion_cosines,
+        k=k,
         decimals=COMPARISON_DECIMALS,
     )
-    merged = merge_matches(answers, k + 1, comparable("score"), distinct=True)
-    return without_self(vectors.with_matches(merged), k)
+    if grid.shards > 1:
+        answers = merge_matches(answers, k, comparable("score"), distinct=True)
+    return queries.with_matches(answers)
 
 
-def _calibrated_champions(vectors: Vectors, items: DataFrame, k: int, recall: float) -> DataFrame:
-    """The (``meeting`` term, ``id``) entries of champion lists just deep enough for the wanted recall."""
-    truth, true_pairs = _true_neighbours_of_sample(vectors, k)
+def _calibrated_champions(queries: Vectors, items: Vectors, indexed: DataFrame, k: int, recall: float) -> DataFrame:
+    """The (``term_id``, ``id``) entries of champion lists just deep enough for the wanted recall."""
+    truth, true_pairs = _true_matches_of_sample(queries, items, k)
     wanted = math.ceil(recall * true_pairs)
-    postings = items.select("id", F.inline(F.arrays_zip("term_ids", "weights"))).toDF("id", "meeting", "weight")
+    postings = indexed.select("id", F.inline(F.arrays_zip("term_ids", "weights"))).toDF("id", "term_id", "weight")
     tried = _FIRST_DEPTH_TRIED
     while True:
-        ranked = keep(top_per_group(postings, ["meeting"], [comparable("weight").desc(), "id"], tried))
-        meetings = ranked.join(truth, "id").where(F.array_contains("term_ids", F.col("meeting")))
-        needed = meetings.groupBy("source", "id").agg(F.min("rank").alias("depth"))
-        # At most k numbers per sampled vector.
-        depths = sorted(row.depth for row in needed.select("depth").collect())
+        ranked = keep(top_per_group(postings, ["term_id"], [comparable("weight").desc(), "id"], tried))
+        met = ranked.join(broadcast_if_few(truth, true_pairs), "id").where(F.array_contains("terms", F.col("term_id")))
+        # One number per true match of the sample.
+        depths = sorted(met.groupBy("source", "id").agg(F.min("rank").alias("depth")).toArrow()["depth"].to_pylist())
         if len(depths) >= wanted:
-            depth = max(depths[:wanted] + [k + 1])
-            return ranked.where(F.col("rank") <= depth).select("meeting", "id")
+            depth = max([k, *depths[:wanted]])
+            logger.info("Champion lists of depth %d find %d of %d sampled matches", depth, wanted, true_pairs)
+            return ranked.where(F.col("rank") <= depth)
         tried *= _DEPTH_GROWTH
 
 
-def _true_neighbours_of_sample(vectors: Vectors, k: int) -> tuple[DataFrame, int]:
-    """Rows of a sampled ``source``, its ``term_ids`` and the ``id`` of a true neighbour, and their count."""
-    filled = vectors.rows.select("id", "term_ids", "weights").where(F.size("term_ids") > 0)
-    chosen = filled.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_SAMPLE)
-    sample = Vectors.kept(chosen.withColumn("own_terms", F.col("term_ids")))
-    matched = without_self(nearest(sample, vectors, k + 1), k)
-    return keep_and_count(matched.select("id", "own_terms", F.explode("matches.id")).toDF("source", "term_ids", "id"))
+def _true_matches_of_sample(queries: Vectors, items: Vectors, k: int) -> tuple[DataFrame, int]:
+    """Rows of a sampled ``source``, its ``terms`` and the ``id`` of a true match other than itself; their count."""
+    chosen = queries.rows.where(F.size("term_ids") > 0).orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_SAMPLE)
+    share = min(CALIBRATION_SAMPLE / max(queries.count, 1), 1)
+    kept = keep(chosen.withColumn("terms", F.col("term_ids")))
+    sample = Vectors(kept, math.ceil(queries.count * share), math.ceil(queries.entries * share))
+    pairs = nearest(sample, items, k).select("id", "terms", F.explode("matches.id")).toDF("source", "terms", "id")
+    return keep_and_count(pairs.where(F.col("source") != F.col("id")))

@@ -13,26 +13,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Score cells or products handled at once; small enough to stay in the processor's cache.
-_SLAB = 1 << 17
+# Score cells or products handled at once.
+_SLAB = 1 << 19
 # Summing by sorting costs about this many times more per product than a dense accumulator costs per cell.
 _SORT_COST = 32
 
 
-class Scores(NamedTuple):
-    """Scored pairs as parallel arrays: the query's row in its block, the item's row in its shard, the score."""
+class Entries(NamedTuple):
+    """Entries of a sparse matrix as parallel arrays: vectors by term, or queries by item."""
 
-    query: np.ndarray
-    item: np.ndarray
-    score: np.ndarray
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> Scores:
-        return Scores(self.query[chosen], self.item[chosen], self.score[chosen])
+    def at(self, chosen: np.ndarray | slice) -> Entries:
+        return Entries(self.row[chosen], self.column[chosen], self.value[chosen])
 
-
-def _joined(parts: Iterable[Scores]) -> Scores:
-    nothing = Scores(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    return Scores(*map(np.concatenate, zip(nothing, *parts)))
+    def in_rows(self, rows: range) -> Entries:
+        return self.at(slice(*np.searchsorted(self.row, [rows.start, rows.stop])))
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,31 +38,37 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
 
 
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and weight of each entry. Rows with different ``meeting`` values share no term."""
-    rows, terms = _flat(vectors["term_ids"])
-    if "meeting" in vectors.column_names:
-        terms = vectors["meeting"].to_numpy().astype(np.int64)[rows] << 32 | terms
-    return rows, terms, pc.list_flatten(vectors["weights"]).to_numpy()
-
-
-def _products(queries: pa.Table, items: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Per slab of queries: its first row, its height, and the cell and weight product of every shared term."""
-    item_rows, item_terms, item_weights = _entries(items)
-    by_term = np.argsort(item_terms, kind="stable")
-    item_rows, item_terms, item_weights = item_rows[by_term], item_terms[by_term], item_weights[by_term]
-    rows, terms, weights = _entries(queries)
-    starts = np.searchsorted(item_terms, terms)
-    lengths = np.searchsorted(item_terms, terms, "right") - starts
-    shared = np.bincount(rows, lengths, queries.num_rows)
-    effort = np.cumsum(shared + np.minimum(shared * _SORT_COST, items.num_rows)) // _SLAB
-    cuts = np.r_[0, np.flatnonzero(np.diff(effort)) + 1, queries.num_rows]
-    for first, last in zip(cuts, cuts[1:]):
-        slab = slice(*np.searchsorted(rows, [first, last]))
-        counts = lengths[slab]
-        postings = np.arange(counts.sum()) + np.repeat(starts[slab] - (np.cumsum(counts) - counts), counts)
-        cells = np.repeat((rows[slab] - first) * items.num_rows, counts) + item_rows[postings]
-        yield first, last - first, cells, np.repeat(weights[slab], counts) * item_weights[postings]
+def _weights(vectors: pa.Table) -> Entries:
+    return Entries(*_flat(vectors["term_ids"]), pc.list_flatten(vectors["weights"]).to_numpy())
+
+
+def _cohorts(vectors: pa.Table) -> np.ndarray:
+    """The ``cohort`` column, with NaN, which equals nothing, for none."""
+    if "cohort" not in vectors.column_names:
+        return np.full(vectors.num_rows, np.nan)
+    return vectors["cohort"].cast(pa.float64()).to_numpy()
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _products(
+    queries: Entries, items: Entries, width: int, effort_per_query: int = 0
+) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
+    """Walk the items' posting lists. Per slab of query rows: the cell and weight product of every shared term."""
+    postings = items.at(np.argsort(items.column, kind="stable"))
+    starts = np.searchsorted(postings.column, queries.column)
+    lengths = np.searchsorted(postings.column, queries.column, "right") - starts
+    shared = np.bincount(queries.row, lengths)
+    effort = np.cumsum(effort_per_query + shared + np.minimum(shared * _SORT_COST, width)) // _SLAB
+    cuts = [*np.flatnonzero(np.diff(effort, prepend=-1)), len(effort)]
+    for rows in map(range, cuts, cuts[1:]):
+        slab = slice(*np.searchsorted(queries.row, [rows.start, rows.stop]))
+        met = _spans(starts[slab], lengths[slab])
+        cells = np.repeat((queries.row[slab] - rows.start) * width, lengths[slab]) + postings.row[met]
+        yield rows, cells, np.repeat(queries.value[slab], lengths[slab]) * postings.value[met]
 
 
 def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
@@ -77,72 +81,102 @@ def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, -k, axis=1)[:, [-k]]
 
 
-def _cosines(queries: pa.Table, items: pa.Table, floor: float, k: int | None, slack: float) -> Iterator[Scores]:
-    """Per slab, the pairs above ``floor``; with ``k``, at least those within ``slack`` of a query's k best."""
+def _cosines(queries: pa.Table, items: pa.Table, floor: float, k: int = 0, slack: float = 0.0) -> Iterator[Entries]:
+    """Per slab, the pairs above ``floor``. With ``k``, those well below a query's k-th best non-peer may go."""
     width = items.num_rows
-    shunned, cohorts = _cohorts(queries), _cohorts(items)
-    for first, height, cells, products in _products(queries, items):
-        if len(cells) * _SORT_COST < height * width:
+    own_cohorts, cohorts = _cohorts(queries), _cohorts(items)
+    peers = {cohort: np.flatnonzero(cohorts == cohort) for cohort in np.unique(own_cohorts)}
+    for rows, cells, products in _products(_weights(queries), _weights(items), width):
+        if len(cells) * _SORT_COST < len(rows) * width:
             cells, slots = np.unique(cells, return_inverse=True)
-            found = Scores(cells // width + first, cells % width, np.bincount(slots, products, len(cells)))
-            yield found.where((found.score > floor) & (shunned[found.query] != cohorts[found.item]))
-            continue
-        scores = np.bincount(cells, products, height * width).reshape(height, width)
-        for row in np.flatnonzero(~np.isnan(shunned[first : first + height])):
-            scores[row, cohorts == shunned[first + row]] = 0.0
-        least = floor if k is None else np.maximum(_kth_best_at_least(scores, k) - slack, floor)
-        cells = np.flatnonzero(scores > least)
-        yield Scores(cells // width + first, cells % width, scores.ravel()[cells])
+            found = np.bincount(slots, products, len(cells))
+        else:
+            scores = np.bincount(cells, products, len(rows) * width).reshape(-1, width)
+            least = floor
+            if k:
+                masks = [place * width + peers.get(own_cohorts[row], cells[:0]) for place, row in enumerate(rows)]
+                masked = np.concatenate(masks)
+                held, scores.flat[masked] = scores.flat[masked], 0.0
+                least = np.maximum(_kth_best_at_least(scores, k) - slack, floor)
+                scores.flat[masked] = held
+            cells = np.flatnonzero(scores > least)
+            found = scores.ravel()[cells]
+        yield Entries(cells // width + rows.start, cells % width, found).at(found > floor)
+
+
+def _best(found: Entries, k: int, decimals: int | None, is_peer: np.ndarray | bool = False) -> Entries:
+    """Each query's k best peers and k best others, in one order. Ties stay in ascending item order."""
+    ranked = found.value if decimals is None else np.round(found.value, decimals)
+    order = np.lexsort((-ranked, found.row))
+    found, is_peer = found.at(order), np.broadcast_to(is_peer, order.shape)[order]
+    first = np.searchsorted(found.row, found.row)
+    peers_before = np.cumsum(is_peer) - is_peer
+    peers_before -= peers_before[first]
+    return found.at(np.where(is_peer, peers_before, np.arange(len(order)) - first - peers_before) < k)
+
+
+def _match_lists(
+    queries: pa.Table, items: pa.Table, slabs: Iterable[Entries], k: int = 0, decimals: int | None = None
+) -> pa.Table:
+    """One row per query with its ``matches``: all that were found, or the best ``k``."""
+    own_cohorts, cohorts = _cohorts(queries), _cohorts(items)
+
+    def is_peer(found: Entries) -> np.ndarray:
+        return own_cohorts[found.row] == cohorts[found.column]
+
+    kept = (_best(found, k, decimals, is_peer(found)) if k else found for found in slabs)
+    nothing = Entries(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    found = Entries(*map(np.concatenate, zip(nothing, *kept)))
+    fields = {"id": items["id"].to_numpy()[found.column], "score": found.value, "is_peer": is_peer(found)}
+    offsets = np.searchsorted(found.row, np.arange(queries.num_rows + 1)).astype(np.int32)
+    matches = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), list(fields)))
+    return pa.table({"query": queries["query"], "matches": matches})
 
 
-def _cohorts(vectors: pa.Table) -> np.ndarray:
-    """The ``cohort`` column with NaN, which equals nothing, for none."""
-    if "cohort" not in vectors.column_names:
-        return np.full(vectors.num_rows, np.nan)
-    return vectors["cohort"].cast(pa.float64()).to_numpy()
-
-
-def _best(found: Scores, k: int, decimals: int | None) -> Scores:
-    """Each query's k best pairs in order. The sort is stable, so ties stay in ascending item order."""
-    ranked = found.score if decimals is None else np.round(found.score, decimals)
-    found = found.where(np.lexsort((-ranked, found.query)))
-    return found.where(np.arange(len(found.query)) - np.searchsorted(found.query, found.query) < k)
+def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> pa.Table:
+    """For each sparse query, its most similar items above 0."""
+    return _match_lists(queries, items, _cosines(queries, items, 0.0, k, 2 * 10.0**-decimals), k, decimals)
 
 
-def _match_lists(queries: pa.Table, items: pa.Table, found: Scores) -> pa.Table:
-    matches = pa.StructArray.from_arrays([items["id"].to_numpy()[found.item], found.score], ["id", "score"])
-    offsets = np.searchsorted(found.query, np.arange(queries.num_rows + 1)).astype(np.int32)
-    return pa.table({"query": queries["query"], "matches": pa.ListArray.from_arrays(offsets, matches)})
+def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> pa.Table:
+    """For each sparse query, all items whose similarity is above the floor."""
+    return _match_lists(queries, items, _cosines(queries, items, floor))
 
 
-def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> pa.Table:
-    """For each sparse query its k most similar items above 0, leaving out items of the query's own cohort."""
-    items = items.sort_by("id")
-    slabs = _cosines(queries, items, 0.0, k, 2 * 10.0**-decimals)
-    return _match_lists(queries, items, _joined(_best(found, k, decimals) for found in slabs))
+def top_champion_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> pa.Table:
+    """For each sparse query, the most similar among the items that are ``champion_of`` one of its terms."""
+    asked, offered, width = _weights(queries), _weights(items), items.num_rows
+    champions, terms = _flat(items["champion_of"])
+    term_count = max(asked.column.max(), offered.column.max()) + 1
+    starts = np.searchsorted(offered.row, np.arange(width + 1))
 
+    def rescored() -> Iterator[Entries]:
+        for rows, cells, _ in _products(asked, Entries(champions, terms, np.ones(len(terms))), width, term_count):
+            dense, own = np.zeros((len(rows), term_count)), asked.in_rows(rows)
+            dense[own.row - rows.start, own.column] = own.value
+            query, item = np.divmod(np.unique(cells, return_counts=True)[0], width)
+            lengths = starts[item + 1] - starts[item]
+            met = _spans(starts[item], lengths)
+            products = dense.ravel()[np.repeat(query * term_count, lengths) + offered.column[met]] * offered.value[met]
+            yield Entries(query + rows.start, item, np.add.reduceat(products, np.cumsum(lengths) - lengths))
 
-def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> pa.Table:
-    """For each sparse query all items whose similarity is above the floor."""
-    return _match_lists(queries, items, _joined(_cosines(queries, items, floor, None, 0.0)))
+    return _match_lists(queries, items, rescored(), k, decimals)
 
 
 def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """For each dense query the k items with the greatest inner product, other than its ``excluded`` ids."""
-    items = items.sort_by("id")
-    item_factors = _flat(items["factors"])[1].reshape(items.num_rows, -1).T.copy()
+    """For each dense query, the items with the greatest inner product, other than its ``excluded`` ids."""
     factors = _flat(queries["factors"])[1].reshape(queries.num_rows, -1)
-    ids = items["id"].to_numpy()
-    rows, excluded = _flat(queries["excluded"])
-    present = np.isin(excluded, ids)
-    rows, columns = rows[present], np.searchsorted(ids, excluded[present])
+    item_factors = _flat(items["factors"])[1].reshape(items.num_rows, -1).T.copy()
+    ids, (owners, excluded_ids) = items["id"].to_numpy(), _flat(queries["excluded"])
+    excluded = Entries(owners, np.searchsorted(ids, excluded_ids), excluded_ids).at(np.isin(excluded_ids, ids))
     height = max(8, _SLAB // items.num_rows)
-    parts = []
-    for first in range(0, queries.num_rows, height):
-        scores = factors[first : first + height] @ item_factors
-        slab = slice(*np.searchsorted(rows, [first, first + height]))
-        scores[rows[slab] - first, columns[slab]] = -np.inf
-        least = np.maximum(_kth_best_at_least(scores, k), np.finfo(float).min)
-        query, item = np.divmod(np.flatnonzero(scores >= least), items.num_rows)
-        parts.append(_best(Scores(query + first, item, scores[query, item]), k, None))
-    return _match_lists(queries, items, _joined(parts))
+
+    def scored() -> Iterator[Entries]:
+        for first in range(0, queries.num_rows, height):
+            scores = factors[first : first + height] @ item_factors
+            barred = excluded.in_rows(range(first, first + height))
+            scores[barred.row - first, barred.column] = -np.inf
+            cells = np.flatnonzero(scores >= np.maximum(_kth_best_at_least(scores, k), np.finfo(float).min))
+            yield Entries(cells // items.num_rows + first, cells % items.num_rows, scores.ravel()[cells])
+
+    return _match_lists(queries, items, scored(), k)

@@ -33,7 +33,9 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Order) -> Dat
     return _ranked(rows, groups, order, 1, "_place").drop("_place")
 
 
-def best_as_list(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, item: Column, into: str) -> DataFrame:
+def best_as_list(
+    rows: DataFrame, groups: Sequence[str], order: Order, limit: int, item: Column, into: str
+) -> DataFrame:
     """One row per group, with the ``item`` of each of its first ``limit`` rows in the array ``into``."""
     placed = F.collect_list(F.struct("_place", item.alias("item")))
     best = top_per_group(rows, groups, order, limit, "_place")

@@ -12,15 +12,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import or_empty
+from marquee.functions.arrays import first_items, or_empty
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable, hash_bucket
 from marquee.operators import kernels
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import top_per_group
-from marquee.operators.staging import keep, keep_and_measure, parallelism
+from marquee.operators.staging import keep, keep_and_measure, parallelism, task_count
 from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches, run_tiles
 
 _COPIES_PER_CHUNK = 256
+# For steps that turn each vector entry into many rows.
+_EXPANDED_ENTRIES_PER_TASK = (10_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Vectors:
         return self.first_copies(1).withColumnRenamed("fingerprint", "query").drop("id")
 
     def with_cohort(self, cohort: Column) -> Vectors:
-        """Put each row in a numbered cohort. A query never matches items of its own; null is no cohort."""
+        """Put each row in a numbered cohort, or in none for null. Rows of the same cohort are peers."""
         rows = self.rows.withColumn("cohort", cohort)
         return replace(self, rows=rows.withColumn("fingerprint", F.concat_ws("/", "fingerprint", "cohort")))
 
@@ -77,7 +79,8 @@ class Vectors:
 def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each query row with ``matches``: ``id`` and ``score`` of its k most similar items above 0.
 
-    Matches are ordered by score at comparison precision, descending, then by id.
+    Matches are ordered by score at comparison precision, descending, then by id. Peers are marked ``is_peer``
+    and counted apart: the list holds up to k of them and k others, so it is still complete without them.
     """
     grid = Grid.for_sizes(items.rows.sparkSession, queries.size, items.size, tile_size)
     answers = grid.search(
@@ -90,10 +93,10 @@ def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE
     return queries.with_matches(merge_matches(answers, k, comparable("score")) if grid.shards > 1 else answers)
 
 
-def without_self(matched: DataFrame, k: int) -> DataFrame:
-    """Turn each row's k + 1 nearest items into its k nearest other items."""
+def without_self(matched: DataFrame, k: int | None = None) -> DataFrame:
+    """Take each row out of its own matches, and keep the first k of the others, or all."""
     others = F.filter("matches", lambda match: match["id"] != F.col("id"))
-    return matched.withColumn("matches", F.slice(others, 1, k))
+    return matched.withColumn("matches", first_items(others, k))
 
 
 def ranked_matches(matched: DataFrame, query: str, item: str, score: str) -> DataFrame:
@@ -116,7 +119,7 @@ def pairs_above(vectors: Vectors, floor: float, tile_size: int = TILE_SIZE) -> D
         named = chunks.toDF(f"fingerprint_{side}", f"ids_{side}")
         similar = skew_safe_join(similar, named, [f"fingerprint_{side}"])
     # Two chunks are a small row that yields many pairs, so they are dealt out before they are expanded.
-    tasks = max(parallelism(similar.sparkSession), vectors.size // tile_size)
+    tasks = task_count(similar.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
     pairs = similar.repartition(tasks, "ids_a", "ids_b").withColumn("a", F.explode("ids_a"))
     pairs = pairs.withColumn("b", F.explode("ids_b"))
     return pairs.where((F.col("fingerprint_a") != F.col("fingerprint_b")) | (F.col("a") < F.col("b"))).select(
@@ -171,7 +174,7 @@ def pair_moments(vectors: Vectors) -> DataFrame:
     distinct = vectors.rows.groupBy("fingerprint").agg(
         F.count("*").alias("copies"), F.first(F.arrays_zip("term_ids", "weights")).alias("entries")
     )
-    tasks = max(parallelism(distinct.sparkSession), vectors.size // TILE_SIZE)
+    tasks = task_count(distinct.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
     left = distinct.repartition(tasks, "fingerprint").select("*", F.posexplode("entries").alias("place", "left"))
     cells = left.withColumn("right", F.explode(F.slice("entries", 1, F.col("place") + 1)))
     copies, product = F.col("copies"), F.col("left.weights") * F.col("right.weights")

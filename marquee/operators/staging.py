@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,7 +12,8 @@ from marquee.session import shared_folder
 
 # Narrow rows of a few numbers: a million of them are some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
-_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+_LEAST_BYTES_PER_TASK = 256 << 10
+_SMALL_BYTES_PER_CORE = 32 << 20
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -19,6 +21,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """One task per core, but fewer if each would get too little work, and more if each would get too much."""
+    return max(min(parallelism(spark), work // least_per_task), math.ceil(work / most_per_task), 1)
+
+
 def keep(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared checkpoint folder, where they survive lost executors."""
     shared_folder(rows.sparkSession)
@@ -44,10 +51,11 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of CPU-heavy work. Large inputs pass untouched."""
+    """Share out a scan that is too small to fill the cores, ahead of CPU-heavy work. Large inputs pass untouched."""
     cores = parallelism(rows.sparkSession)
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    tasks = min(cores, estimated_bytes // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -12,31 +12,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.arrays import nested_literal
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import first_per_group
-from marquee.operators.staging import keep_and_measure
+from marquee.operators.staging import keep_and_measure, task_count
+from marquee.session import side_by_side
 
 PIECE_WIDTH = 12
+# Each character starts up to a dozen pieces, so a task takes far less text than a shuffle would give it.
+_CHARACTERS_PER_TASK = (20_000, 2_000_000)
 
 
 def _with_pieces(rows: DataFrame, text: str, widths: Sequence[int]) -> DataFrame:
     """One row per distinct substring (``_piece``) of the text that has one of the widths."""
     width = F.col("_width")
-    fitting = rows.withColumn("_width", F.explode(F.lit(list(widths)).cast("array<int>"))).where(width <= F.length(text))
+    widened = rows.withColumn("_width", F.explode(nested_literal(list(widths), "array<int>")))
     starts = F.sequence(F.lit(1), F.length(text) - width + 1)
     pieces = F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, width)))
-    return fitting.withColumn("_piece", F.explode(pieces)).drop("_width")
+    return widened.where(width <= F.length(text)).withColumn("_piece", F.explode(pieces)).drop("_width")
 
 
-def contains_join(patterns: DataFrame, pattern: str, texts: DataFrame, text: str, width: int = PIECE_WIDTH) -> DataFrame:
+def contains_join(
+    patterns: DataFrame, pattern: str, texts: DataFrame, text: str, width: int = PIECE_WIDTH
+) -> DataFrame:
     """The rows of ``texts``, once with each distinct ``pattern`` that their ``text`` contains literally."""
-    distinct, measured = keep_and_measure(
-        patterns.select(pattern).dropna().distinct(), widths=F.collect_set(F.least(F.length(pattern), F.lit(width)))
+    spark = texts.sparkSession
+    widths = F.collect_set(F.least(F.length(pattern), F.lit(width)))
+    (distinct, of_patterns), (kept, of_texts) = side_by_side(
+        spark,
+        lambda: keep_and_measure(patterns.select(pattern).dropna().distinct(), widths=widths),
+        lambda: keep_and_measure(texts, characters=F.sum(F.length(text))),
     )
+    shared_out = kept.repartition(task_count(spark, of_texts["characters"] or 0, *_CHARACTERS_PER_TASK))
     is_long = F.length(pattern) > width
-    frequencies = _with_pieces(texts.select(text), text, [width]).groupBy("_piece").count()
+    frequencies = _with_pieces(kept.select(text), text, [width]).groupBy("_piece").count()
     options = skew_safe_join(_with_pieces(distinct.where(is_long), pattern, [width]), frequencies, ["_piece"], "left")
     rarest = first_per_group(options, [pattern], [F.asc_nulls_first("count"), "_piece"])
     lookups = distinct.where(~is_long).withColumn("_piece", F.col(pattern)).unionByName(rarest.drop("count"))
-    candidates = skew_safe_join(_with_pieces(texts, text, sorted(measured["widths"])), lookups, ["_piece"])
+    candidates = skew_safe_join(_with_pieces(shared_out, text, sorted(of_patterns["widths"])), lookups, ["_piece"])
     return candidates.where(F.col(text).contains(F.col(pattern))).drop("_piece")

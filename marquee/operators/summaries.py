@@ -80,7 +80,8 @@ def equal_width_histograms(values: DataFrame) -> DataFrame:
     def edge(place: Column) -> Column:
         return low - margin + place * (high - low + 2 * margin) / bins
 
-    return totals.select("measure", "bin", edge(bin_no).alias("lower_edge"), edge(bin_no + 1).alias("upper_edge"), "count")
+    edges = edge(bin_no).alias("lower_edge"), edge(bin_no + 1).alias("upper_edge")
+    return totals.select("measure", "bin", *edges, "count")
 
 
 def cumulative_histograms(values: DataFrame, bounds: Mapping[str, Sequence[float]]) -> DataFrame:

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import hash_bucket
 from marquee.operators import kernels
-from marquee.operators.ranking import best_as_list
+from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import parallelism
 
+# A peer is an item of the query's own cohort.
+MATCHES_TYPE = "array<struct<id bigint, score double, is_peer boolean>>"
 # Numbers on one side of a tile: about 50 MB of vectors.
 TILE_SIZE = 4_000_000
-_LEAST_BLOCK_SIZE = 10_000
+_LEAST_BLOCK_SIZE = 20_000
 _MAX_TASKS_PER_CORE = 64
 
 # The kernels travel with the task, so the executors need not have this package installed.
@@ -69,7 +71,7 @@ def _each_of(count: int) -> Column:
 def run_tiles(
     queries: DataFrame, items: DataFrame, tile_count: int, kernel: Callable[..., pa.Table], **options
 ) -> DataFrame:
-    """Run the kernel once per ``tile`` that has both queries and items.
+    """Run the kernel once per ``tile`` that has both queries and items, with the items in id order.
 
     Tiles are dealt out to tasks in turn: they are heavy on arithmetic and light on bytes, so hashing or
     coalescing them by size would leave cores idle.
@@ -78,16 +80,21 @@ def run_tiles(
 
     def search_tile(rows: pa.Table) -> pa.Table:
         query_rows, item_rows = rows.filter(rows["query"].is_valid()), rows.filter(rows["query"].is_null())
-        return kernel(query_rows, item_rows, **options) if query_rows and item_rows else pa.table({})
+        return kernel(query_rows, item_rows.sort_by("id"), **options) if query_rows and item_rows else pa.table({})
 
     dealt = queries.unionByName(items, allowMissingColumns=True).withColumn("task", (F.col("tile") % tasks).cast("int"))
-    schema = f"query {dict(queries.dtypes)['query']}, matches array<struct<id bigint, score double>>"
+    schema = f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}"
     return dealt.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(search_tile, schema)
 
 
 def merge_matches(partial: DataFrame, k: int, ranked_by: Column, distinct: bool = False) -> DataFrame:
-    """Merge several match lists per ``query`` into its k best; with ``distinct``, an id may be in several."""
+    """Merge each ``query``'s lists into one, of its k best peers and k best others.
+
+    With ``distinct``, an item may stand in several of the lists.
+    """
     found = partial.select("query", F.inline("matches"))
     if distinct:
-        found = found.groupBy("query", "id").agg(F.max("score").alias("score"))
-    return best_as_list(found, ["query"], [ranked_by.desc(), "id"], k, F.struct("id", "score"), "matches")
+        found = found.groupBy("query", "id", "is_peer").agg(F.max("score").alias("score"))
+    best = top_per_group(found, ["query", "is_peer"], [ranked_by.desc(), "id"], k)
+    entry = F.struct((-ranked_by).alias("order"), F.struct("id", "score", "is_peer").alias("match"))
+    return best.groupBy("query").agg(F.sort_array(F.collect_list(entry))["match"].alias("matches"))

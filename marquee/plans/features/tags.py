@@ -84,12 +84,6 @@ def tagged_movies(movies: DataFrame, lexicon: Lexicon) -> DataFrame:
     return cleaned_content(movies, lexicon).withColumn("tags", MODEL_WEIGHTS.tags())
 
 
-def processed_movies(movies: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The processed table: movie_id, title, tags, tags_length and has_content."""
-    tagged = tagged_movies(movies, lexicon).select("movie_id", "title", "tags")
-    return tagged.withColumns({"tags_length": F.length("tags"), "has_content": F.col("tags") != ""})
-
-
 def strategy_tags(content: DataFrame) -> DataFrame:
     """One row per movie and strategy, with its tags and their length."""
     variants = {name: {"tags": weights.tags()} for name, weights in STRATEGIES.items()}

@@ -43,7 +43,9 @@ class _RatingGraph:
         )
 
 
-def fit_biases(ratings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-6, max_iterations: int = 500) -> DataFrame:
+def fit_biases(
+    ratings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-6, max_iterations: int = 500
+) -> DataFrame:
     """One row per user and movie: entity, entity_id, rating_count and expected_rating (the mean plus its bias).
 
     Iteration stops one step after every bias is provably within ``tolerance`` of the optimum.
@@ -82,7 +84,9 @@ def _solve_movie_biases(graph: _RatingGraph, tolerance: float, max_iterations: i
     state, of_movies = keep_and_measure(right_side, count=F.count("*"), residual=F.sum(residual))
     # The sum of all entries of S: how stiff the system is against shifting all movies at once.
     stiffness = graph.penalty * (of_movies["count"] + of_users["mass"])
-    state = state.withColumns({"bias": F.lit(0.0), "direction": residual / diagonal + of_movies["residual"] / stiffness})
+    first_direction = residual / diagonal + of_movies["residual"] / stiffness
+    state = state.withColumns({"bias": F.lit(0.0), "direction": first_direction})
+    # With r the residual and q the image, these sums give the step and, by expanding r - step * q, the next turn.
     sums = {
         "worst": F.max(F.abs(residual)),
         "curvature": F.sum(direction * image),

@@ -39,7 +39,9 @@ def catalogue_copy(spark: SparkSession, data_dir: str) -> str:
 
 def _harvest_summary(records: DataFrame, measure: str) -> DataFrame:
     named = records.withColumnsRenamed({"id": "movie_id", "cast": "movie_cast"})
-    return named.select("page_id", "slot", "run_id", "movie_id", "title", "release_date", measure, "movie_cast", "keywords")
+    return named.select(
+        "page_id", "slot", "run_id", "movie_id", "title", "release_date", measure, "movie_cast", "keywords"
+    )
 
 
 def harvest_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +57,9 @@ def harvest_recent_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed record in the catalogue's schema, or the reason why it is rejected."""
-    parsed = parse_records(spread(load(spark, data_dir, "landed_movies")))
-    return parsed.select("record_id", "reject_reason", *MOVIE_FIELDS)
+    """Every landed record in the catalogue's schema, or the reason why it was set aside."""
+    batch = loading.parse_batch(load(spark, data_dir, "landed_movies"), new_workspace(spark, "records"))
+    return batch.parsed.select("record_id", "reject_reason", *MOVIE_FIELDS)
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

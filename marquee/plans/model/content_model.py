@@ -9,9 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.champions import approximate_nearest
 from marquee.operators.similarity import Vectors, nearest, ranked_matches, without_self
 from marquee.operators.staging import keep_and_measure
 from marquee.operators.tfidf import TfidfSettings, Vocabulary, count_terms, fit_vocabulary
+from marquee.operators.tiles import MATCHES_TYPE
 from marquee.plans.features.lexicon import Lexicon
 from marquee.plans.features.tags import tagged_movies
 from marquee.session import side_by_side
@@ -30,8 +32,7 @@ _SAVED_TABLES = {
     "lexicon": TABLE_SCHEMAS["lexicon"],
     "vocabulary": "term_id int, term string, doc_count bigint, total_count bigint, idf double",
     "weights": "id bigint, release_year int, fingerprint string, term_ids array<int>, weights array<double>",
-    "neighbours": """
-        id bigint, release_year int, exclude_same_year boolean, matches array<struct<id bigint, score double>>""",
+    "neighbours": f"id bigint, release_year int, matches {MATCHES_TYPE}",
 }
 
 
@@ -70,6 +71,7 @@ class ContentModel:
     settings: TfidfSettings
     total_movies: int
     stored_lists: DataFrame | None = None
+    neighbour_recall: float | None = None
 
     @classmethod
     def fit(cls, processed: DataFrame, lexicon: Lexicon, settings: TfidfSettings = TfidfSettings()) -> ContentModel:
@@ -101,9 +103,8 @@ class ContentModel:
         """Per movie ``id``, or only for the ids in ``sources``, the ``matches`` of its k most similar others."""
         if self.stored_lists is None or k > MAX_NEIGHBOURS:
             queries = self.vectors if sources is None else self.vectors.only(sources)
-            return without_self(nearest(queries, self.vectors, k + 1), k).select("id", "matches")
-        lists = self.stored_lists.where(~F.col("exclude_same_year"))
-        wanted = lists if sources is None else lists.join(sources, "id", "left_semi")
+            return without_self(self._search(queries, self.vectors, k + 1), k).select("id", "matches")
+        wanted = self.stored_lists if sources is None else self.stored_lists.join(sources, "id", "left_semi")
         return wanted.select("id", F.slice("matches", 1, k).alias("matches"))
 
     def neighbours(self, k: int = MAX_NEIGHBOURS, sources: DataFrame | None = None) -> DataFrame:
@@ -116,18 +117,23 @@ class ContentModel:
         return as_neighbour_rows(nearest(unseen, self.vectors, k))
 
     def serving_lists(self) -> DataFrame:
-        """Two full lists per movie: its nearest others, and its nearest from other release years.
+        """Each movie's neighbours with those of its own release year marked as peers.
 
-        The second is searched in its own right, because filtering the first could leave it short.
+        A list runs on until it holds the full number from other years, so excluding a year never leaves it short.
         """
         if self.stored_lists is not None:
             return self.stored_lists
-        year = F.col("release_year")
-        variants = self.vectors.rows.withColumn("exclude_same_year", F.explode(F.lit([False, True])))
-        queries = replace(self.vectors, rows=variants, count=2 * self.vectors.count, entries=2 * self.vectors.entries)
-        queries = queries.with_cohort(F.when(F.col("exclude_same_year"), year))
-        matched = nearest(queries, self.vectors.with_cohort(year), MAX_NEIGHBOURS + 1)
-        return without_self(matched, MAX_NEIGHBOURS).select("id", "release_year", "exclude_same_year", "matches")
+        dated = self.vectors.with_cohort(F.col("release_year"))
+        return without_self(self._search(dated, dated, MAX_NEIGHBOURS + 1)).select("id", "release_year", "matches")
+
+    def approximated(self, recall: float | None) -> ContentModel:
+        """The model with neighbours from champion lists at this recall; ``None`` is the exact search."""
+        return replace(self, neighbour_recall=recall, stored_lists=None)
+
+    def _search(self, queries: Vectors, items: Vectors, k: int) -> DataFrame:
+        if self.neighbour_recall is None:
+            return nearest(queries, items, k)
+        return approximate_nearest(queries, items, k, self.neighbour_recall)
 
     def write(self, path: str, with_neighbours: bool = True) -> None:
         """Write tables and parameters to a new folder. A model that only serves searches needs no neighbours."""
@@ -143,6 +149,7 @@ class ContentModel:
         parameters = {
             "tfidf": asdict(self.settings),
             "neighbours_per_movie": MAX_NEIGHBOURS if with_neighbours else 0,
+            "neighbour_recall": self.neighbour_recall,
             "total_movies": self.total_movies,
             "model_movies": self.vectors.count,
             "nonzero_weights": self.vectors.entries,
@@ -166,6 +173,7 @@ class ContentModel:
             settings=settings,
             total_movies=parameters["total_movies"],
             stored_lists=table("neighbours") if parameters["neighbours_per_movie"] else None,
+            neighbour_recall=parameters["neighbour_recall"],
         )
 
     def save(self, folder: str, with_neighbours: bool = True) -> None:

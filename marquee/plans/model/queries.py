@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import or_zero
-from marquee.operators.champions import approximate_nearest
 from marquee.operators.similarity import pairs_above
 from marquee.operators.staging import spread
 from marquee.operators.tfidf import TfidfSettings, fit_vocabulary
@@ -16,7 +15,7 @@ from marquee.plans.features.tags import cleaned_content, tagged_movies
 from marquee.plans.ingest.loading import waiting_movies
 from marquee.plans.ingest.queries import fetched_paths
 from marquee.plans.model import refresh, strategies, training, validation
-from marquee.plans.model.content_model import ContentModel, TermCounts, as_neighbour_rows
+from marquee.plans.model.content_model import ContentModel, TermCounts
 from marquee.session import new_workspace
 from marquee.sources.catalogue import import_catalogue
 from marquee.sources.datasets import load, table_path
@@ -97,9 +96,9 @@ def similar_pairs(spark: SparkSession, data_dir: str, min_similarity: float = 0.
     return pairs_above(fitted_model(spark, data_dir).vectors, min_similarity).toDF("movie_a", "movie_b", "similarity")
 
 
-def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def approximate_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.88) -> DataFrame:
     """About the ten most similar movies of every movie, without comparing all pairs."""
-    return as_neighbour_rows(approximate_nearest(fitted_model(spark, data_dir).vectors, 10))
+    return fitted_model(spark, data_dir).approximated(recall).neighbours(10)
 
 
 def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and similarities of every movie's top five."""
     model = fitted_model(spark, data_dir)
-    return model.movies.select("movie_id", "title").join(validation.list_quality(model), "movie_id")
+    return model.movies.select("movie_id", "title").join(validation.list_quality(model), "movie_id").drop("is_diverse")
 
 
 def recommendation_similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

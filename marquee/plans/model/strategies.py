@@ -46,7 +46,9 @@ def compare_neighbours(content: DataFrame, lexicon: Lexicon, k: int = 10) -> Dat
     return _per_strategy(content, lexicon, best)
 
 
-def _per_strategy(content: DataFrame, lexicon: Lexicon, report: Callable[[DataFrame, Vocabulary], DataFrame]) -> DataFrame:
+def _per_strategy(
+    content: DataFrame, lexicon: Lexicon, report: Callable[[DataFrame, Vocabulary], DataFrame]
+) -> DataFrame:
     """Fit each strategy on all movies and report on their ``similarity`` to the probe, which is null for itself."""
     parts, measured = keep_and_measure(content.select("movie_id", "title", *PARTS.values()), probe=F.min("movie_id"))
     is_probe = F.col("movie_id") == F.lit(measured["probe"])

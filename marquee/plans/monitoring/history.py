@@ -88,14 +88,17 @@ def _report_lines(servers: DataFrame, alerts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, sections).orderBy("section", "server", "place").select("line")
 
 
-def _section(number: int, title: str, rows: DataFrame, place: Column, cells: dict[str, Column], if_none: str) -> DataFrame:
+def _section(
+    number: int, title: str, rows: DataFrame, place: Column, cells: dict[str, Column], if_none: str
+) -> DataFrame:
     """A title and a Markdown table of the rows by server and ``place``, or a sentence if there are none."""
     escaped = (F.regexp_replace(cell.cast("string"), r"[|\r\n]", " ") for cell in cells.values())
     line = F.concat(F.lit("| "), F.concat_ws(" | ", *escaped), F.lit(" |"))
     table_head = f"| {' | '.join(cells)} |\n|{' --- |' * len(cells)}"
     opening = F.when(F.count("*") > 0, f"{title}\n\n{table_head}").otherwise(f"{title}\n\n{if_none}")
     body = rows.select(F.lit(number), "instance_name", place, line)
-    return body.union(rows.agg(F.lit(number), F.lit(None), F.lit(0), opening)).toDF("section", "server", "place", "line")
+    head = rows.agg(F.lit(number), F.lit(None), F.lit(0), opening)
+    return body.union(head).toDF("section", "server", "place", "line")
 
 
 def _number(value: Column, form: str) -> Column:

@@ -53,7 +53,8 @@ def increases(samples: DataFrame) -> DataFrame:
     steps = consecutive_readings(
         samples.where(is_finite(value)), SERIES, "scraped_at", "sample_value", hour_start(F.col("scraped_at"))
     )
-    return steps.select(*SERIES, "scraped_at", F.when(value < previous, value).otherwise(value - previous).alias("increase"))
+    increase = F.when(value < previous, value).otherwise(value - previous)
+    return steps.select(*SERIES, "scraped_at", increase.alias("increase"))
 
 
 def rates(samples: DataFrame) -> DataFrame:

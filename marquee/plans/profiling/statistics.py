@@ -72,7 +72,9 @@ def overview_sizes(movies: DataFrame) -> DataFrame:
 def length_and_rating(movies: DataFrame) -> DataFrame:
     """Overview length and rating of each movie that has both."""
     return movies.where(F.col("overview").isNotNull() & F.col("vote_average").isNotNull()).select(
-        F.col("id").alias("movie_id"), F.length("overview").alias("overview_chars"), F.col("vote_average").cast("double")
+        F.col("id").alias("movie_id"), F.length("overview").alias(
+            "overview_chars"
+        ), F.col("vote_average").cast("double")
     )
 
 
@@ -86,7 +88,9 @@ def strategy_lengths(features: DataFrame) -> DataFrame:
         F.count_if(F.col("length") == 0).alias("empty_count"),
     )
     medians = exact_quantiles(lengths, "strategy", "length", {"median_length": 0.5})
-    return moments.join(medians, "strategy").select("strategy", "mean_length", "median_length", "std_length", "empty_count")
+    return moments.join(medians, "strategy").select(
+        "strategy", "mean_length", "median_length", "std_length", "empty_count"
+    )
 
 
 def histograms(features: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.serving import browsing
 from marquee.plans.serving.recommendations import Recommender
-from marquee.plans.serving.requests import distinct_requests, valid_requests
+from marquee.plans.serving.requests import invalid_requests, valid_requests
 from marquee.plans.serving.search import search
 from marquee.session import side_by_side
 from marquee.sources.datasets import read_input
@@ -26,16 +25,25 @@ ANSWERS: dict[str, Callable[[DataFrame, ContentModel], DataFrame]] = {
 }
 
 
-def run_serving(spark: SparkSession, endpoint: str, model_folder: str, requests: str, output: str) -> DataFrame:
-    """Store the tables ``answers`` and ``invalid`` (requests with their reason) below ``output``; give the first."""
+def run_serving(
+    spark: SparkSession, endpoint: str, model_folder: str, requests: str, output: str, full_cards: bool = False
+) -> DataFrame:
+    """Answer one endpoint's requests from a saved model, and give the answers.
+
+    They are stored below ``output`` as the table ``answers``, beside the ``invalid`` requests with their reason.
+    With ``full_cards``, every listed movie comes with its release date, rating and genres.
+    """
     if endpoint not in ANSWERS:
         raise ValueError(f"Cannot answer '{endpoint}' requests; the endpoints are {', '.join(ANSWERS)}")
     model = ContentModel.load(spark, model_folder)
     received = read_input(spark, requests, "api_requests")
-    answers = Table(spark, f"{output}/answers")
-    side_by_side(
-        spark,
-        lambda: answers.replace(ANSWERS[endpoint](valid_requests(received, endpoint), model)),
-        lambda: Table(spark, f"{output}/invalid").replace(distinct_requests(received, endpoint).where(~F.col("is_valid"))),
-    )
+    answers, invalid = Table(spark, f"{output}/answers"), Table(spark, f"{output}/invalid")
+
+    def answer() -> None:
+        listed = ANSWERS[endpoint](valid_requests(received, endpoint), model)
+        if full_cards:
+            listed = browsing.with_cards(listed, model.movies, "rec_id" if "rec_id" in listed.columns else "movie_id")
+        answers.replace(listed)
+
+    side_by_side(spark, answer, lambda: invalid.replace(invalid_requests(received, endpoint)))
     return answers.read()

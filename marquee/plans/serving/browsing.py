@@ -37,6 +37,14 @@ def cards(requests: DataFrame, movies: DataFrame) -> DataFrame:
     return found.select("request_id", *known.columns).fillna({"status": "not_found"})
 
 
+def with_cards(listed: DataFrame, movies: DataFrame, key: str) -> DataFrame:
+    """Add the card fields that the rows lack, for the movie in their column ``key``."""
+    values = _display_values()
+    missing = [name for name in ("title", *values) if name not in listed.columns]
+    known = movies.withColumns(values).select(F.col("movie_id").alias(key), *missing)
+    return skew_safe_join(listed, known, [key], "left").select(*listed.columns, *missing)
+
+
 def landed_metadata(movies: DataFrame, records: DataFrame) -> DataFrame:
     """Each movie with votes, date and genres from its last raw record, where the now-playing feed is read last."""
     precedence = [F.desc(F.col("feed") == NOW_PLAYING), F.desc("landed_at"), F.desc("record_id")]

@@ -48,7 +48,8 @@ def _model_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _served(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     model_folder = saved_model(spark, data_dir, with_neighbours=endpoint != "search")
-    return run_serving(spark, endpoint, model_folder, table_path(data_dir, "api_requests"), new_workspace(spark, endpoint))
+    requests = table_path(data_dir, "api_requests")
+    return run_serving(spark, endpoint, model_folder, requests, new_workspace(spark, endpoint))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import first_items, nested_literal
+from marquee.functions.arrays import let, nested_literal, or_empty
 from marquee.functions.numbers import comparable, or_zero
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import top_per_group
@@ -24,7 +24,7 @@ class Recommender:
 
     def with_answers(self, requests: DataFrame) -> DataFrame:
         """Add ``answer``, the array of recommended ``id`` and ``score``; it is empty for an unknown movie."""
-        found = skew_safe_join(requests, self._lists, ["movie_id", "exclude_same_year"], "left")
+        found = skew_safe_join(requests, self._lists, ["movie_id"], "left")
         return found.select(*requests.columns, self._answer.alias("answer"))
 
     def recommend(self, requests: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ class Recommender:
     def recommend_batches(self, requests: DataFrame) -> DataFrame:
         """The list of each distinct movie of a batch request, or a row of rank 0. Batches exclude no years."""
         single = requests.withColumn("movie_id", F.explode(F.array_distinct("movie_ids")))
-        return _ranked(self.with_answers(single.withColumn("exclude_same_year", F.lit(False))), "request_id", "movie_id")
+        answered = self.with_answers(single.withColumn("exclude_same_year", F.lit(False)))
+        return _ranked(answered, "request_id", "movie_id")
 
 
 def _ranked(answered: DataFrame, *keys: str) -> DataFrame:
@@ -62,18 +63,22 @@ def _fillers(movies: DataFrame) -> Column:
 
 def _answer(fillers: Column) -> Column:
     """A request's list, from the stored ``matches`` of its movie."""
-    matches, floor, top_k = F.col("matches"), F.col("min_similarity"), F.col("top_k")
+    floor, top_k, excludes_year = F.col("min_similarity"), F.col("top_k"), F.col("exclude_same_year")
 
-    def may_fill(movie: Column) -> Column:
-        is_excluded = F.coalesce(F.col("exclude_same_year") & (movie["year"] == F.col("release_year")), F.lit(False))
-        return (movie["id"] != F.col("movie_id")) & ~F.array_contains(matches["id"], movie["id"]) & ~is_excluded
+    def cut_and_filled(matches: Column) -> Column:
+        def may_fill(movie: Column) -> Column:
+            is_excluded = F.coalesce(excludes_year & (movie["year"] == F.col("release_year")), F.lit(False))
+            return (movie["id"] != F.col("movie_id")) & ~F.array_contains(matches["id"], movie["id"]) & ~is_excluded
 
-    unrelated = F.transform(
-        F.filter(fillers, may_fill), lambda movie: F.struct(movie["id"].alias("id"), F.lit(0.0).alias("score"))
-    )
-    candidates = (
-        F.when(floor > 0, F.filter(F.slice(matches, 1, top_k), lambda match: comparable(match["score"]) >= floor))
-        .when(F.array_size(matches) < top_k, F.concat(matches, unrelated))
-        .otherwise(matches)
-    )
-    return first_items(candidates, top_k)
+        def as_match(movie: Column) -> Column:
+            return F.struct(movie["id"].alias("id"), F.lit(0.0).alias("score"), F.lit(False).alias("is_peer"))
+
+        filled = F.concat(matches, F.transform(F.filter(fillers, may_fill), as_match))
+        return (
+            F.when(floor > 0, F.filter(matches, lambda match: comparable(match["score"]) >= floor))
+            .when(F.array_size(matches) < top_k, F.slice(filled, 1, top_k))
+            .otherwise(matches)
+        )
+
+    allowed = F.when(excludes_year, F.filter("matches", lambda match: ~match["is_peer"])).otherwise(F.col("matches"))
+    return or_empty(let(F.slice(allowed, 1, top_k), cut_and_filled))

@@ -47,13 +47,18 @@ def validated(requests: DataFrame) -> DataFrame:
     return checked.withColumn("is_valid", F.col("reason").isNull())
 
 
-def distinct_requests(requests: DataFrame, *endpoints: str) -> DataFrame:
-    """The validated requests to the endpoints, or to any if none is named. Repeated rows count once."""
-    chosen = requests.where(F.col("endpoint").isin(*endpoints)) if endpoints else requests
-    return validated(chosen).dropDuplicates(["request_id"])
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """All requests, validated. Repeated rows count once."""
+    return validated(requests).dropDuplicates(["request_id"])
 
 
 def valid_requests(requests: DataFrame, *endpoints: str) -> DataFrame:
     """The requests to the endpoints that are to be answered, once each."""
-    chosen = validated(requests.where(F.col("endpoint").isin(*endpoints)))
-    return chosen.where("is_valid").dropDuplicates(["request_id"])
+    wanted = F.col("endpoint").isin(*endpoints) & F.col("is_valid")
+    return validated(requests).where(wanted).dropDuplicates(["request_id"])
+
+
+def invalid_requests(requests: DataFrame, *endpoints: str) -> DataFrame:
+    """The requests to the endpoints that break a limit, once each."""
+    wanted = F.col("endpoint").isin(*endpoints) & ~F.col("is_valid")
+    return validated(requests).where(wanted).dropDuplicates(["request_id"])

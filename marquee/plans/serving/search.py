@@ -1,4 +1,4 @@
-"""Search by title, by content, and both together. Each distinct query is answered once, however often it is sent."""
+"""Search by title, by content, and both together. Each distinct query is answered only once."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from marquee.functions.text import strip
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import best_as_list, top_per_group
 from marquee.operators.similarity import nearest
+from marquee.operators.staging import keep
 from marquee.operators.substrings import contains_join
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.serving.requests import MAX_TOP_K
@@ -23,7 +24,7 @@ EXACT_SCORE, PREFIX_SCORE, SUBSTRING_SCORE = 1.0, 0.9, 0.7
 def _title_matches(queries: DataFrame, movies: DataFrame) -> DataFrame:
     """Per ``query`` with any hit, its ``title_matches``: best score first, then the shorter title, then the id."""
     title, query = F.col("lowered"), F.col("query")
-    titles = movies.select(F.col("movie_id").alias("id"), F.lower("title").alias("lowered"), F.length("title").alias("length"))
+    titles = movies.select("movie_id", F.lower("title"), F.length("title")).toDF("id", "lowered", "length")
     # Of many movies with one title, only the first few can ever be listed.
     listable = top_per_group(titles, ["lowered"], ["length", "id"], MAX_TOP_K).drop("rank")
     score = F.when(title == query, EXACT_SCORE).when(title.startswith(query), PREFIX_SCORE).otherwise(SUBSTRING_SCORE)
@@ -32,9 +33,12 @@ def _title_matches(queries: DataFrame, movies: DataFrame) -> DataFrame:
     return best_as_list(hits, ["query"], order, MAX_TOP_K, F.struct("id", "score"), "title_matches")
 
 
-def _content_matches(queries: DataFrame, model: ContentModel) -> DataFrame:
-    """Per ``query``, its ``content_matches``. A query is weighted as typed: it gets no cleaning or lemmas."""
-    matched = nearest(model.vectorise(queries.select("query").distinct(), "query", "query"), model.vectors, MAX_TOP_K)
+def _content_matches(queries: DataFrame, model: ContentModel, clean_queries: bool) -> DataFrame:
+    """Per ``query``, its ``content_matches``."""
+    texts = queries.select("query").distinct().withColumn("text", F.col("query"))
+    if clean_queries:
+        texts = model.lexicon.clean(texts, "query", "text", "words").withColumn("text", F.concat_ws(" ", "words"))
+    matched = nearest(model.vectorise(texts, "query", "text"), model.vectors, MAX_TOP_K)
     return matched.select(F.col("id").alias("query"), F.col("matches").alias("content_matches"))
 
 
@@ -42,49 +46,57 @@ def _asked(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "top_k", strip(F.lower("query_text")).alias("query"))
 
 
+def _marked(matches: Column, source: str) -> Column:
+    def as_hit(match: Column) -> Column:
+        return F.struct(match["id"].alias("movie_id"), F.lit(source).alias("matched_by"), match["score"].alias("score"))
+
+    return F.transform(matches, as_hit)
+
+
 def _listed(answered: DataFrame, hits: Column, movies: DataFrame) -> DataFrame:
-    """One row per hit: request_id, rank, movie_id, title and the hit's other fields."""
-    rows = answered.select("request_id", F.posexplode(hits)).select("request_id", (F.col("pos") + 1).alias("rank"), "col.*")
-    titled = skew_safe_join(rows.withColumnRenamed("id", "movie_id"), movies.select("movie_id", "title"), ["movie_id"])
-    return titled.select("request_id", "rank", "movie_id", "title", *rows.columns[3:])
+    """One row per marked hit, with its rank and the movie's title."""
+    placed = answered.select("request_id", F.posexplode(hits))
+    ranked = placed.select("request_id", (F.col("pos") + 1).alias("rank"), "col.*")
+    titled = skew_safe_join(ranked, movies.select("movie_id", "title"), ["movie_id"])
+    return titled.select("request_id", "rank", "movie_id", "title", "matched_by", "score")
 
 
 def search_titles(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """The movies whose title equals, starts with or contains each query, ignoring case and outer white space."""
-    asked = _asked(requests)
-    answered = skew_safe_join(asked, _title_matches(asked, movies), ["query"])
-    return _listed(answered, first_items(F.col("title_matches"), F.col("top_k")), movies)
+    asked, titles = _asked(requests), keep(movies.select("movie_id", "title"))
+    answered = skew_safe_join(asked, _title_matches(asked, titles), ["query"])
+    hits = _marked(first_items(F.col("title_matches"), F.col("top_k")), "title")
+    return _listed(answered, hits, titles).drop("matched_by")
+
 
+def search_content(requests: DataFrame, model: ContentModel, clean_queries: bool = False) -> DataFrame:
+    """The movies whose tags are most similar to each query.
 
-def search_content(requests: DataFrame, model: ContentModel) -> DataFrame:
-    """The movies whose tags are most similar to each query."""
+    A query is weighted as typed. With ``clean_queries`` it is first cleaned like an overview, so that a plural
+    finds the lemma in the tags.
+    """
     asked = _asked(requests)
-    answered = skew_safe_join(asked, _content_matches(asked, model), ["query"])
-    hits = _listed(answered, first_items(F.col("content_matches"), F.col("top_k")), model.movies)
-    return hits.withColumnRenamed("score", "similarity")
+    answered = skew_safe_join(asked, _content_matches(asked, model, clean_queries), ["query"])
+    hits = _marked(first_items(F.col("content_matches"), F.col("top_k")), "content")
+    return _listed(answered, hits, model.movies).drop("matched_by").withColumnRenamed("score", "similarity")
 
 
-def search(requests: DataFrame, model: ContentModel) -> DataFrame:
+def search(requests: DataFrame, model: ContentModel, clean_queries: bool = False) -> DataFrame:
     """Half a list of title hits, then the content hits of the other half that are not listed yet.
 
     Without a title hit, or with room for one movie only, the whole list comes from content.
     """
-    asked = _asked(requests)
+    asked = keep(_asked(requests))
     titles, contents = side_by_side(
-        requests.sparkSession, lambda: _title_matches(asked, model.movies), lambda: _content_matches(asked, model)
+        requests.sparkSession,
+        lambda: _title_matches(asked, model.movies),
+        lambda: _content_matches(asked, model, clean_queries),
     )
+    half, by_title = whole_division(F.col("top_k"), 2).cast("int"), F.col("by_title")
     answered = skew_safe_join(asked, contents.join(titles, "query", "left"), ["query"])
-    half = whole_division(F.col("top_k"), 2).cast("int")
-    by_title = F.col("by_title")
+    halved = answered.withColumn("by_title", first_items(F.col("title_matches"), half))
     by_content = F.filter(
         first_items(F.col("content_matches"), F.when(F.size(by_title) > 0, half).otherwise(F.col("top_k"))),
-        lambda hit: ~F.array_contains(by_title["id"], hit["id"]),
+        lambda match: ~F.array_contains(by_title["id"], match["id"]),
     )
-
-    def marked(hits: Column, source: str) -> Column:
-        return F.transform(
-            hits, lambda hit: F.struct(hit["id"].alias("id"), F.lit(source).alias("matched_by"), hit["score"].alias("score"))
-        )
-
-    halved = answered.withColumn("by_title", first_items(F.col("title_matches"), half))
-    return _listed(halved, F.concat(marked(by_title, "title"), marked(by_content, "content")), model.movies)
+    return _listed(halved, F.concat(_marked(by_title, "title"), _marked(by_content, "content")), model.movies)

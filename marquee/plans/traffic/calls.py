@@ -103,7 +103,9 @@ def trends(log: DataFrame) -> DataFrame:
     hours = (
         _distinct_calls(log, "ts", "status_code", "response_time")
         .groupBy(hour_start(F.col("ts")).alias("hour"))
-        .agg(F.count("*").alias("calls"), F.count_if(is_success()).alias("good"), F.sum("response_time").alias("seconds"))
+        .agg(
+            F.count("*").alias("calls"), F.count_if(is_success()).alias("good"), F.sum("response_time").alias("seconds")
+        )
     )
     grains = {"hour": {"period_start": F.col("hour")}, "day": {"period_start": day_start(F.col("hour"))}}
     return hours.select("*", labelled_rows("grain", grains)).groupBy("grain", "period_start").agg(
@@ -125,7 +127,8 @@ def histograms(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Cumulative histograms of the latency of successful calls, and of the list length that requests ask for."""
     endpoint = F.col("endpoint")
     name = F.coalesce(*(F.when(endpoint == called, histogram) for called, histogram in LATENCY_HISTOGRAMS.items()))
-    observed = _distinct_calls(log.where(is_success() & endpoint.isin(*LATENCY_HISTOGRAMS)), "endpoint", "response_time")
+    timed = log.where(is_success() & endpoint.isin(*LATENCY_HISTOGRAMS))
+    observed = _distinct_calls(timed, "endpoint", "response_time")
     latencies = observed.select(name.alias("histogram_name"), F.col("response_time").alias("value"))
     sizes = valid_requests(requests, "recommendations").select(F.lit("request_size"), "top_k")
     return cumulative_histograms(latencies.union(sizes), HISTOGRAM_BOUNDS)

@@ -16,7 +16,7 @@ def catalogue_table(spark: SparkSession, path: str) -> Table:
     """The catalogue table at ``path``, created empty if it is missing."""
     table = Table(spark, path, TABLE_SCHEMAS["movies"], key=["id"])
     if not table.exists():
-        if table.versions.location.is_file() or table.versions.location.glob("*.parquet"):
+        if table.versions.location.is_file() or table.versions.location.has_match("*.parquet"):
             raise FileExistsError(f"{path} holds plain Parquet; copy it to a table with import_catalogue first.")
         table.replace(no_rows(spark, TABLE_SCHEMAS["movies"]))
     return table
@@ -47,5 +47,7 @@ def _read_database(spark: SparkSession, url: str, table: str = "movies") -> Data
     """Read the table over several connections, each with its own range of ids."""
     low, high = spark.read.jdbc(url, f"(SELECT MIN(id) AS low, MAX(id) AS high FROM {table}) bounds").first()
     connections = min(parallelism(spark), _MAX_CONNECTIONS)
-    rows = spark.read.jdbc(url, table, "id", low or 0, high or 0, connections, properties={"preferTimestampNTZ": "true"})
+    rows = spark.read.jdbc(
+        url, table, "id", low or 0, high or 0, connections, properties={"preferTimestampNTZ": "true"}
+    )
     return conform(rows)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,18 +16,22 @@ def glob_escape(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+@cache
+def _path_class():
+    return getattr(SparkContext._jvm, "org.apache.hadoop.fs.Path")
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_system=None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._new_path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = _path_class()(self.path)
+        self._fs = file_system or self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self._fs)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -37,17 +43,18 @@ class Location:
         """The modification time in seconds since the epoch."""
         return self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths below this folder that match the pattern, relative to the folder."""
-        depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matching(pattern))
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """The paths that match the pattern, relative to this folder, from last to first. Each is fetched lazily."""
+        found, depth = self._matching(pattern), pattern.count("/") + 1
+        for place in reversed(range(len(found))):
+            yield "/".join(found[place].getPath().toString().split("/")[-depth:])
 
     def has_match(self, pattern: str) -> bool:
         """Whether any path below this folder matches the pattern."""
         return bool(self._matching(pattern))
 
     def _matching(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._new_path(f"{glob_escape(self.path)}/{pattern}")) or []
+        return self._fs.globStatus(_path_class()(f"{glob_escape(self.path)}/{pattern}")) or []
 
     def create(self, text: str = "") -> None:
         """Write a new UTF-8 file. It is an error if the file exists."""

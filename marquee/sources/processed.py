@@ -30,6 +30,8 @@ _CSV_DIALECT = {
 
 def write_processed(processed: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write the table to a new folder."""
+    if file_format not in ("parquet", "csv"):
+        raise ValueError(f"The processed table is written as parquet or csv, not as {file_format}")
     options = {**_CSV_DIALECT, "quoteAll": True} if file_format == "csv" else {}
     processed.write.options(**options).save(path, file_format)
 

@@ -88,6 +88,6 @@ def require_types(rows: DataFrame, expected: Mapping[str, str], table: str) -> N
     """Fail unless the rows have all expected columns with exactly the expected types."""
     found = dict(rows.dtypes)
     require_columns(found, expected, table)
-    wrong = [f"{name} is {found[name]}, not {sql_type}" for name, sql_type in expected.items() if found[name] != sql_type]
+    wrong = [f"{name} is {found[name]}, not {wanted}" for name, wanted in expected.items() if found[name] != wanted]
     if wrong:
         raise SchemaError(f"In {table}, {'; '.join(wrong)}")

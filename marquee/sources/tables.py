@@ -49,28 +49,29 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.location = Location(spark, path)
 
-    def committed(self) -> list[Version]:
-        """All completed writes, oldest first."""
-        versions = []
-        for marker in self.location.glob(f"{_VERSION_GLOB}/{_MARKER}"):
+    def _newest_first(self) -> Iterator[Version]:
+        for marker in self.location.glob_backwards(f"{_VERSION_GLOB}/{_MARKER}"):
             name = marker.partition("/")[0]
             number, *rest = name.split("-", 2)
-            versions.append(Version(f"{self.location.path}/{name}", int(number), *rest))
-        return versions
-
-    def current(self) -> list[Version]:
-        """The last complete replacement and the writes after it."""
-        versions = self.committed()
-        return versions[max((i for i, version in enumerate(versions) if version.kind == REPLACE), default=0) :]
+            yield Version(f"{self.location.path}/{name}", int(number), *rest)
 
     def latest(self) -> Version | None:
         """The last completed write, if there is one."""
-        return next(reversed(self.committed()), None)
+        return next(self._newest_first(), None)
+
+    def current(self) -> list[Version]:
+        """The last completed replacement and the completed writes after it, oldest first."""
+        needed = []
+        for version in self._newest_first():
+            needed.append(version)
+            if version.kind == REPLACE:
+                break
+        return needed[::-1]
 
     def superseded(self) -> list[Version]:
         """The completed writes that no new reader needs."""
-        current = self.current()
-        return [version for version in self.committed() if version.number < current[0].number]
+        first_needed = min((version.number for version in self.current()), default=0)
+        return [version for version in self._newest_first() if version.number < first_needed]
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label was completed."""
@@ -83,7 +84,7 @@ class Versions:
     @contextmanager
     def writing(self, kind: str = REPLACE, label: str = "") -> Iterator[str]:
         """Give the path of a new folder, and publish it if the block ends without an error."""
-        number = max((int(name[:_DIGITS]) for name in self.location.glob(_VERSION_GLOB)), default=0) + 1
+        number = int(next(self.location.glob_backwards(_VERSION_GLOB), "0")[:_DIGITS]) + 1
         folder = self.location / "-".join(filter(None, [f"{number:0{_DIGITS}d}", kind, label]))
         yield folder.path
         (folder / _MARKER).create()

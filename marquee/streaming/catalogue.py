@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.operators.staging import keep
 from marquee.plans.ingest.harvest import NOW_PLAYING, TOP_RATED
-from marquee.plans.ingest.loading import last_deliveries, new_movies, parse_batch
+from marquee.plans.ingest.loading import (
+    as_catalogue_rows,
+    as_deliveries,
+    last_deliveries,
+    new_movies,
+    parse_batch,
+    stored_origins,
+)
 from marquee.sources.catalogue import catalogue_table
 from marquee.sources.landing import Landing
-from marquee.sources.schemas import MOVIE_FIELDS
 from marquee.sources.tables import Table
 from marquee.streaming.runner import Pace, RunningStream, start
 
@@ -48,16 +53,14 @@ def start_upsert(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
         if batch.accepted:
             merged = keep(_merged_winners(batch.records, winners.read() if winners.exists() else None, table.read()))
             winners.upsert(merged)
-            created_at = F.when(F.col("origin.was_stored"), F.col("origin.created_at")).otherwise(F.col("first_landed_at"))
-            table.upsert(merged.select(*MOVIE_FIELDS, created_at.alias("created_at"), F.col("landed_at").alias("updated_at")))
+            table.upsert(as_catalogue_rows(merged))
 
     return RunningStream(start(Landing(spark, landing, TOP_RATED).stream(pace.max_files), folder, merge, pace), table)
 
 
 def _merged_winners(records: DataFrame, winners: DataFrame | None, stored: DataFrame) -> DataFrame:
     """The winning record of each id in the batch, with the ``origin`` that the id had when it was first met."""
-    contenders = records.select(*MOVIE_FIELDS, "landed_at", "record_id", F.col("landed_at").alias("first_landed_at"))
-    origins = stored.select("id", F.struct(F.lit(True).alias("was_stored"), "created_at").alias("origin"))
+    contenders, origins = as_deliveries(records), stored_origins(stored)
     if winners is not None:
         earlier = winners.join(contenders.select("id").distinct(), "id", "left_semi")
         contenders = contenders.unionByName(earlier.drop("origin"))

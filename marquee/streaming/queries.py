@@ -37,9 +37,8 @@ def stream_append_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after following the top-rated feed."""
     stream = catalogue.start_upsert(spark, table_path(data_dir, "landed_movies"), catalogue_copy(spark, data_dir))
-    return stream.result().select(
-        "id", "title", "release_date", "popularity", "vote_average", "vote_count", "keywords", "created_at", "updated_at"
-    )
+    votes = "popularity", "vote_average", "vote_count"
+    return stream.result().select("id", "title", "release_date", *votes, "keywords", "created_at", "updated_at")
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,8 @@ def stream_rate_limiter(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cycle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of streamed cycles with their alerts."""
     history = monitoring.start_cycle_alerts(spark, *_locations(spark, data_dir, "monitor_cycles")).result()
-    return history.select("cycle_id", "instance_name", "ts", F.col("alerts.alert_type").alias("alert_types"), "worst_severity")
+    alert_types = F.col("alerts.alert_type").alias("alert_types")
+    return history.select("cycle_id", "instance_name", "ts", alert_types, "worst_severity")
 
 
 def stream_rolling_uptime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def start_rate_limiter(
             if not overdue.isEmpty():
                 Table(spark, f"{output}/out_of_order").append(overdue, label)
         replayed = admit(calls.where(is_new).union(earlier.where("admitted").select(*_CALL)), limit)
-        decided, last = keep_and_measure(replayed.where(is_new), micros=F.max(micros), call=F.max_by("call_id", position))
+        decided, last = keep_and_measure(
+            replayed.where(is_new), micros=F.max(micros), call=F.max_by("call_id", position)
+        )
         if last["call"] is not None:
             decisions.append(decided, label)
             still_counts = F.col("admitted") & (micros > last["micros"] - WINDOW_MICROSECONDS)
@@ -58,8 +60,8 @@ def start_rate_limiter(
 def hourly_refusals(decisions: DataFrame) -> DataFrame:
     """Per client and clock hour: admitted and refused calls, and when the first was refused."""
     refused = ~F.col("admitted")
-    hours = decisions.where(F.col("client_ip").isNotNull()).groupBy("client_ip", hour_start(F.col("ts")).alias("hour_start"))
-    return hours.agg(
+    of_clients = decisions.where(F.col("client_ip").isNotNull())
+    return of_clients.groupBy("client_ip", hour_start(F.col("ts")).alias("hour_start")).agg(
         F.count_if("admitted").alias("admitted"),
         F.count_if(refused).alias("refused"),
         F.min(F.when(refused, F.col("ts"))).alias("first_refused_ts"),

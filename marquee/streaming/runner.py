@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.clock import as_instant, as_utc
 from marquee.operators.staging import keep, parallelism
 from marquee.session import settings_applied
-from marquee.sources.tables import Table
+from marquee.sources.tables import Table, no_rows
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -90,12 +90,15 @@ def keep_current(aggregates: DataFrame, key: Sequence[str], output: str, pace: P
     return RunningStream(start(aggregates, output, lambda changed, _: table.upsert(changed), pace, "update"), table)
 
 
-def append_once(rows: DataFrame, transform: Callable[[DataFrame], DataFrame], table: Table, pace: Pace) -> RunningStream:
-    """Append what ``transform`` makes of each micro-batch to a table, exactly once.
+def append_once(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], table: Table, pace: Pace
+) -> RunningStream:
+    """Append what ``transform`` makes of each micro-batch to a table, exactly once."""
 
-    The batch is stored first. That runs its stateful steps exactly once, also for a replayed batch that needs
-    no writing, and lets the transform be planned adaptively, which Spark turns off above stateful steps.
-    """
-    return RunningStream(
-        start(rows, table.path, lambda batch, label: table.append(transform(keep(batch)), label), pace), table
-    )
+    def append(batch: DataFrame, label: str) -> None:
+        # Storing the batch runs its stateful steps once, also for a replayed batch that needs no writing.
+        stored = keep(batch)
+        # A stateful stream's session has adaptive execution, and so skew handling, turned off. The table's has not.
+        table.append(transform(no_rows(table.spark, stored.schema).union(stored)), label)
+
+    return RunningStream(start(rows, table.path, append, pace), table)

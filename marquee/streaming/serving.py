@@ -32,6 +32,6 @@ def start_recommendations(
             F.get("answer", 0)["score"].alias("top_similarity"),
         )
 
-    received = stream_input(spark, requests, "api_requests", pace.max_files).where(F.col("endpoint") == "recommendations")
-    distinct = once_each(received, "request_id", "received_at", pace)
+    received = stream_input(spark, requests, "api_requests", pace.max_files)
+    distinct = once_each(received.where(F.col("endpoint") == "recommendations"), "request_id", "received_at", pace)
     return append_once(distinct, answers, Table(spark, output, ANSWER_SCHEMA), pace)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import or_zero, share_where
+from marquee.operators.summaries import labelled_rows
 from marquee.plans.traffic.calls import is_success
 from marquee.plans.traffic.server_log import parse_lines, route
 from marquee.sources.datasets import stream_input
@@ -22,22 +23,20 @@ def _calls(spark: SparkSession, log: str, pace: Pace, *columns: str) -> DataFram
 
 def start_service_counters(spark: SparkSession, log: str, output: str, pace: Pace = Pace()) -> RunningStream:
     """Keep labelled totals of calls, recommendations, searches and errors."""
-    endpoint = F.col("endpoint")
-
-    def increment(counter: str, applies: Column, label: Column, amount: Column = F.lit(1)) -> Column:
-        return F.when(applies, F.struct(F.lit(counter).alias("counter_name"), label.alias("label"), amount.alias("amount")))
-
+    endpoint, one = F.col("endpoint"), F.lit(1)
     outcome = F.when(is_success(), "success").otherwise("error")
-    increments = F.array(
-        increment("requests", F.lit(True), F.col("status_code").cast("string")),
-        increment("recommendations_generated", (endpoint == "recommendations") & is_success(), outcome, or_zero("result_count")),
-        increment("search_queries", endpoint == "search", outcome),
-        increment("errors", F.col("error_type").isNotNull(), F.col("error_type")),
-    )
-    key = ["counter_name", "endpoint", "label"]
+    recommended = F.when((endpoint == "recommendations") & is_success(), or_zero("result_count"))
+    # A call adds to each counter for which it has both a label and an amount.
+    counters = {
+        "requests": {"label": F.col("status_code").cast("string"), "amount": one},
+        "recommendations_generated": {"label": outcome, "amount": recommended},
+        "search_queries": {"label": outcome, "amount": F.when(endpoint == "search", one)},
+        "errors": {"label": F.col("error_type"), "amount": one},
+    }
     calls = _calls(spark, log, pace, "endpoint", "status_code", "result_count", "error_type")
-    totals = calls.select("endpoint", F.inline(F.array_compact(increments))).groupBy(key).agg(F.sum("amount").alias("total"))
-    return keep_current(totals, key, output, pace)
+    increments = calls.select("endpoint", labelled_rows("counter_name", counters)).dropna(subset=["label", "amount"])
+    key = ["counter_name", "endpoint", "label"]
+    return keep_current(increments.groupBy(key).agg(F.sum("amount").alias("total")), key, output, pace)
 
 
 def start_request_rates(spark: SparkSession, log: str, output: str, pace: Pace = Pace()) -> RunningStream:

@@ -17,7 +17,9 @@ from tests.support import write_tables
 START = datetime(2024, 3, 10, 1, 50)
 INFINITY, NAN = float("inf"), float("nan")
 
-WORDS = "storm storms river harbour ghost ghosts wolves winter letters the and cannot gonna café l'été 1984 x_ray ok".split()
+WORDS = """
+    storm storms river harbour ghost ghosts wolves winter letters the and cannot gonna café l'été 1984 x_ray ok
+""".split()
 NAMES = ["Zoé Va-Ru", "Ann O'Lee", "ann olee", "B. Ito, Jr.", "", " ", None, "李", "Kim 2", "The"]
 TITLES = [
     "",
@@ -56,7 +58,7 @@ def _lexicon() -> list[dict]:
 
 def _text(rng: random.Random) -> str | None:
     words = [rng.choice([word, word, word.upper()]) for word in rng.choices(WORDS, k=rng.randint(1, 6))]
-    return rng.choice([None, "", " \t", *[rng.choice([" ", ", ", " ", "\n"]).join(words)] * 12])
+    return rng.choice([None, "", "\u00a0\t", *[rng.choice([" ", ", ", "\u00a0", "\n"]).join(words)] * 12])
 
 
 def _names(rng: random.Random) -> list | None:
@@ -94,7 +96,9 @@ def _listing(rng: random.Random) -> dict:
         "overview": _text(rng),
         "original_language": rng.choice(["en"] * 8 + ["much too long"]),
         "genre_ids": rng.choice([None, [4, None, 4]]),
-        "release_date": rng.choice(["2024-03-09"] * 4 + ["2024-03-10", "2024-03-08", "2024-3-9", "2024-02-30", "", None]),
+        "release_date": rng.choice(
+            ["2024-03-09"] * 4 + ["2024-03-10", "2024-03-08", "2024-3-9", "2024-02-30", "", None]
+        ),
         "popularity": rng.choice([None, 0.0000005, 1.25, 1e10, 3.0, 1e20]),
         "vote_average": rng.choice([None, 6.5]),
     }
@@ -134,7 +138,11 @@ def _detail(rng: random.Random, response_id: int) -> dict:
 
 
 def _landed(rng: random.Random, record_id: int) -> dict:
-    listing = {**_listing(rng), rng.choice(["cast", "movie_cast"]): _names(rng), "keywords": rng.choice(["none", _names(rng)])}
+    listing = {
+        **_listing(rng),
+        rng.choice(["cast", "movie_cast"]): _names(rng),
+        "keywords": rng.choice(["none", _names(rng)]),
+    }
     body = json.dumps(listing, indent=rng.choice([None, 1]))
     delivery = rng.randint(0, 7)
     return {
@@ -150,18 +158,44 @@ def _export(rng: random.Random, export_id: int) -> dict:
     def dumped() -> str | None:
         names = (_names(rng) or []) + rng.choice([[], [1, True, ["nested"], {"name": "", "character": "İx Hero"}]])
         strict = json.dumps(names)
-        return rng.choice([strict] * 4 + [repr(names), f" {strict}\n", strict[:-1] + ",]", "[NaN]", '{"a":1,"a":2}', "null", "", None])
+        return rng.choice(
+            [strict] * 4 + [repr(names), f" {strict}\n", strict[:-1] + ",]", "[NaN]", '{"a":1,"a":2}', "null", "", None]
+        )
 
-    return {"export_id": export_id, "movie_id": export_id % 7, "overview": _text(rng), "movie_cast": dumped(), "keywords": dumped()}
+    return {
+        "export_id": export_id,
+        "movie_id": export_id % 7,
+        "overview": _text(rng),
+        "movie_cast": dumped(),
+        "keywords": dumped(),
+    }
 
 
 def _request(rng: random.Random, request_id: int) -> dict:
     wanted = [None, 999, 2, 3, 5, 7, 128, *rng.sample(MOVIE_IDS, 3)]
-    queries = [None, "st", "   ", " e ", " STORM\t", "%", "0% _", "été à i̇zmir", "long winter of the ", "winter of the harbour ghosts!"]
+    queries = [
+        None,
+        "st",
+        "   ",
+        " e ",
+        "\u00a0STORM\t",
+        "%",
+        "0% _",
+        "été à i\u0307zmir",
+        "long winter of the ",
+        "winter of the harbour ghosts!",
+    ]
     return {
         "request_id": request_id,
         "received_at": START + timedelta(hours=request_id // 10),
-        "endpoint": rng.choice(["recommendations"] * 12 + ["search"] * 6 + ["batch", "movie", "popular", "random"] * 2 + ["clear_cache", "Movie"]),
+        "endpoint": rng.choice(
+            ["recommendations"] * 12 + ["search"] * 6 + [
+                "batch",
+                "movie",
+                "popular",
+                "random",
+            ] * 2 + ["clear_cache", "Movie"]
+        ),
         "movie_id": rng.choice(wanted),
         "movie_ids": rng.choice([None, [], [2] * 20, [2] * 21, *[rng.choices(wanted, k=4)] * 4]),
         "top_k": rng.choice([None] * 6 + [0, 1, 3, 50, 50, 51, 100]),
@@ -198,7 +232,10 @@ def _call(rng: random.Random, call_id: int) -> dict:
 
 
 def _log_line(rng: random.Random, line_id: int) -> dict:
-    stamps = ["2024-03-10 02:30:00,001", "2024-03-10 03:59:59,999"] * 6 + ["2024-02-30 00:00:00,000", "2024-03-10 24:00:00,000"]
+    stamps = ["2024-03-10 02:30:00,001", "2024-03-10 03:59:59,999"] * 6 + [
+        "2024-02-30 00:00:00,000",
+        "2024-03-10 24:00:00,000",
+    ]
     messages = [
         "Request: GET /health",
         "Request: get /health",
@@ -213,35 +250,60 @@ def _log_line(rng: random.Random, line_id: int) -> dict:
         "",
     ]
     line = f"{rng.choice(stamps)} - {rng.choice(['api', 'api', '-', 'a b'])} - INFO - {rng.choice(messages)}"
-    return {"line_id": line_id, "instance_name": "a", "line_text": rng.choice([line] * 12 + [None, "", " " + line, line[:30]])}
+    return {
+        "line_id": line_id,
+        "instance_name": "a",
+        "line_text": rng.choice([line] * 12 + [None, "", " " + line, line[:30]]),
+    }
 
 
 def _cycle(rng: random.Random, cycle_id: int) -> dict:
     def probes(make) -> list | None:
         def probe() -> dict | None:
-            outcome = {"status": rng.choice(["success"] * 8 + ["error", None]), "response_time_ms": rng.choice([None, 5.0, 8.5, 9.0, INFINITY])}
+            outcome = {
+                "status": rng.choice(["success"] * 8 + ["error", None]),
+                "response_time_ms": rng.choice([None, 5.0, 8.5, 9.0, INFINITY]),
+            }
             return rng.choice([None, *[outcome | make()] * 15])
 
         return rng.choice([None, [], *[[probe() for _ in range(3)]] * 6])
 
     ts = START + timedelta(hours=rng.choice([0, 0.5, 1, 12, 24.5]), microseconds=rng.choice([0, 0, 1]))
-    health = {"status": rng.choice(["healthy"] * 4 + ["error", None]), "response_time_ms": rng.choice([None, 3.0, 1000.0, 1000.5, INFINITY])}
+    health = {
+        "status": rng.choice(["healthy"] * 4 + ["error", None]),
+        "response_time_ms": rng.choice([None, 3.0, 1000.0, 1000.5, INFINITY]),
+    }
     return {
         "cycle_id": cycle_id,
         "instance_name": rng.choice(["a", "a", "b|c"]),
-        "checked_at": rng.choice([ts.isoformat()] * 15 + ["2024-02-30T00:00:00", str(ts), "2024-03-10T02:00:00.5", "2024-03-10T02:00:00Z"]),
+        "checked_at": rng.choice(
+            [ts.isoformat()] * 15 + ["2024-02-30T00:00:00", str(ts), "2024-03-10T02:00:00.5", "2024-03-10T02:00:00Z"]
+        ),
         "health_check": rng.choice([None, *[health] * 8]),
         "rec_probes": probes(
-            lambda: {"movie_id": rng.choice([None, 1, 2]), "num_recommendations": rng.choice([None, 2, 3, 4]), "avg_similarity": rng.choice([None, 0.04, 0.05, 0.06])}
+            lambda: {
+                "movie_id": rng.choice([None, 1, 2]),
+                "num_recommendations": rng.choice([None, 2, 3, 4]),
+                "avg_similarity": rng.choice([None, 0.04, 0.05, 0.06]),
+            }
+        ),
+        "search_probes": probes(
+            lambda: {"query_text": rng.choice([None, "", "storm"]), "num_results": rng.choice([None, 2])}
         ),
-        "search_probes": probes(lambda: {"query_text": rng.choice([None, "", "storm"]), "num_results": rng.choice([None, 2])}),
     }
 
 
 def _samples(rng: random.Random) -> list[dict]:
-    series = [("model_loaded", "", ""), ("cache_size", "", ""), ("cache_hits_total", "", ""), ("cache_misses_total", "", "")]
+    series = [
+        ("model_loaded", "", ""),
+        ("cache_size", "", ""),
+        ("cache_hits_total", "", ""),
+        ("cache_misses_total", "", ""),
+    ]
     series += [("http_requests_total", status, "") for status in ("2xx", "5xx")]
-    series += [("http_request_duration_seconds_bucket", "", bound) for bound in ("0.5", "1", "1.0", "5", "+Inf", "NaN", "")]
+    series += [
+        ("http_request_duration_seconds_bucket", "", bound) for bound in ("0.5", "1", "1.0", "5", "+Inf", "NaN", "")
+    ]
     samples = [("silent", "cache_size", "", "", "", START, None), ("a", "open_bucket", "", "", "+Inf", START, 1.0)]
     for instance in "ab":
         for metric, status, bound in series:

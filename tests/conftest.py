@@ -21,6 +21,7 @@ TEST_SETTINGS = {
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.01", help="the folder below TEST_DATA_DIR to run the queries on")
+    parser.addoption("--with-empty-tables", action="store_true", help="also run every query on empty tables")
 
 
 @pytest.fixture(scope="session")

@@ -62,13 +62,17 @@ def parse_list_columns(result: pa.Table, data_dir: str) -> None:
     def names(text: str | None, limit: int) -> str:
         found = []
         for item in _dumped_items((text or "").strip())[:limit]:
-            options = map(item.get, ("name", "Name", "actor_name", "character", "keyword")) if isinstance(item, dict) else [item]
+            options = map(
+                item.get, ("name", "Name", "actor_name", "character", "keyword")
+            ) if isinstance(item, dict) else [item]
             name = next((option for option in options if option and isinstance(option, str)), "")
             found.append("".join(letter for letter in name if letter.isascii() and letter.isalnum()).lower())
         return " ".join(filter(None, found))
 
     exports = read_records(data_dir, "movie_exports")
-    assert_rows(result, [(e["export_id"], e["movie_id"], names(e["movie_cast"], 5), names(e["keywords"], 10)) for e in exports])
+    assert_rows(
+        result, [(e["export_id"], e["movie_id"], names(e["movie_cast"], 5), names(e["keywords"], 10)) for e in exports]
+    )
 
 
 def approximate_latency_percentiles(result: pa.Table, data_dir: str) -> None:
@@ -108,7 +112,9 @@ def artifact_freshness(result: pa.Table, data_dir: str) -> None:
 def random_movies(result: pa.Table, data_dir: str) -> None:
     titles = dict(rows(sql_result(data_dir, "model_movies"), "movie_id", "title"))
     requests = rows(sql_result(data_dir, "validate_requests"), "request_id", "endpoint", "is_valid", "top_k")
-    wanted = {key: min(k, len(titles)) for key, endpoint, valid, k in requests if valid and endpoint == "random" and titles}
+    wanted = {
+        key: min(k, len(titles)) for key, endpoint, valid, k in requests if valid and endpoint == "random" and titles
+    }
     assert {key: len(set(drawn)) for key, drawn in lists_by(result, "request_id", "movie_id").items()} == wanted
     assert result.num_rows == sum(wanted.values())
     assert set(rows(result, "movie_id", "title")) <= titles.items()
@@ -128,7 +134,10 @@ def direct_biases(ratings: list[tuple], penalty: float) -> list[tuple]:
         both = [index["user", user], index["movie", movie]]
         matrix[np.ix_(both, both)] += 1
         right_side[both] += rating - mean
-    return [(*entity, counts[entity], float(mean + bias)) for entity, bias in zip(index, np.linalg.solve(matrix, right_side))]
+    return [
+        (*entity, counts[entity], float(mean + bias))
+        for entity, bias in zip(index, np.linalg.solve(matrix, right_side))
+    ]
 
 
 def rating_bias_baseline(result: pa.Table, data_dir: str) -> None:

@@ -65,7 +65,9 @@ def sql_result(data_dir: str, name: str) -> pa.Table:
         return connection.sql(sql_definitions.statement(name)).to_arrow_table()
 
 
-def assert_rows(actual: DataFrame | pa.Table | list, expected: pa.Table | Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table | list, expected: pa.Table | Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """Assert that two results hold the same rows, in any order, with floats equal within the tolerance."""
     if isinstance(expected, pa.Table):
         actual, expected = rows(actual, *expected.column_names), rows(expected)
@@ -92,7 +94,9 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(found, wanted, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, float | int):
-        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance) or (found != found and wanted != wanted)
+        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance) or (
+            found != found and wanted != wanted
+        )
     if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
         return len(found) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(found, wanted))
     return found == wanted

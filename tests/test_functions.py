@@ -46,7 +46,7 @@ def test_names_are_cut_before_they_are_cleaned(check):
 
 
 def test_white_space_is_that_of_unicode(check):
-    check(text.strip, [("  a  b \n", "a  b"), ("\t ", ""), ("​a", "​a")])
+    check(text.strip, [("  a  b \n", "a  b"), ("\t ", ""), ("\u200ba", "\u200ba")])
     check(text.word_count, [("a b\tc\n", 3), (" ", 0), ("", 0)])
 
 

@@ -67,7 +67,9 @@ def test_values_are_typed_without_being_changed(spark):
     )
     (record,) = parsed(spark, [body])
     assert (record.popularity, record.vote_average, record.release_date) == (Decimal("0.000001"), 7, None)
-    assert (record.overview, record.genre_ids, record.movie_cast, record.keywords) == (" é\n", [3, None], ["A", None], [])
+    assert (
+        record.overview, record.genre_ids, record.movie_cast, record.keywords
+    ) == (" é\n", [3, None], ["A", None], [])
 
 
 def test_upsert_from_files_creates_the_table_and_can_be_repeated(spark, tmp_path):

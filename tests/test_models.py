@@ -18,6 +18,7 @@ from marquee.plans.feedback.ratings import run_ratings_update
 from marquee.plans.model import refresh
 from marquee.plans.model.content_model import ContentModel, ModelNotFound
 from marquee.plans.serving.answering import run_serving
+from marquee.plans.serving.search import search_content
 from marquee.sources.catalogue import read_catalogue
 from marquee.sources.datasets import table_path
 from marquee.sources.tables import Table
@@ -31,8 +32,10 @@ def rating(rating_id: int, user_id: int, movie_id: int, value: float | None) ->
 
 
 def model_of(spark, *tags: str) -> ContentModel:
-    processed = frame(spark, "movie_id bigint, title string, tags string", [(i, text, text) for i, text in enumerate(tags)])
-    return ContentModel.fit(processed, Lexicon(frame(spark, "lexicon", [])))
+    processed = frame(
+        spark, "movie_id bigint, title string, tags string", [(i, text, text) for i, text in enumerate(tags)]
+    )
+    return ContentModel.fit(processed, Lexicon(frame(spark, "lexicon", [{"word": "rivers", "lemma": "river"}])))
 
 
 def test_an_empty_catalogue_writes_nothing(spark, tmp_path):
@@ -58,23 +61,32 @@ def test_refresh_retries_stops_and_resumes(spark, awkward_dir, tmp_path, monkeyp
     status = refresh.run_refresh(spark, *inputs, str(tmp_path))
     assert rows(status, "present") == [(True,), (True,)]
     assert added and rows(read_catalogue(spark, at.catalogue)) == added
-    (coverage,) = (json.loads(path.read_text()) for path in tmp_path.glob("processed/*/report/*.json"))
+    (coverage,) = (json.loads(path.read_text()) for path in tmp_path.glob("processed/*/report.json"))
     (training,) = (json.loads(path.read_text()) for path in tmp_path.glob("model/*/report/*.json"))
     assert coverage["total_movies"] == training["total_movies"] == len(added)
-    assert training["parameters"]["max_terms"] == 10_000
+    assert (training["parameters"]["max_terms"], training["diversity_rate"], len(training["samples"])) == (10_000, 1, 3)
 
 
 def test_serving_needs_a_saved_model_and_sets_invalid_requests_aside(spark, tmp_path):
     asked = [{"request_id": i, "endpoint": "recommendations", "movie_id": 0, "top_k": k} for i, k in enumerate([2, 0])]
-    locations = str(tmp_path / "model"), write_table(tmp_path / "in.parquet", "api_requests", asked), str(tmp_path / "out")
+    locations = str(tmp_path / "model"), write_table(
+        tmp_path / "in.parquet", "api_requests", asked
+    ), str(tmp_path / "out")
     with pytest.raises(ModelNotFound, match="train one first"):
         run_serving(spark, "recommendations", *locations)
     model_of(spark, "river", "winter", "river", "").save(locations[0])
-    answers = run_serving(spark.newSession(), "recommendations", *locations)
-    assert_rows(answers, [(0, 1, "ok", 2, "river", 1.0), (0, 2, "ok", 1, "winter", 0.0)])
+    answers = run_serving(spark.newSession(), "recommendations", *locations, full_cards=True)
+    assert_rows(answers, [(0, 1, "ok", 2, "river", 1.0, "", 0.0, ""), (0, 2, "ok", 1, "winter", 0.0, "", 0.0, "")])
     assert rows(Table(spark, str(tmp_path / "out/invalid")).read(), "request_id", "reason") == [(1, "bad_top_k")]
 
 
+def test_a_query_finds_lemmas_only_if_it_is_cleaned(spark):
+    model = model_of(spark, "river", "winter", "river")
+    requests = frame(spark, "api_requests", [{"request_id": 1, "top_k": 5, "query_text": "Rivers!"}])
+    assert rows(search_content(requests, model)) == []
+    assert rows(search_content(requests, model, clean_queries=True), "movie_id") == [(0,), (2,)]
+
+
 def test_production_changes_only_on_promotion(spark, tmp_path):
     folder = str(tmp_path)
     model_of(spark, "river", "winter", "river").save(folder)
@@ -84,7 +96,9 @@ def test_production_changes_only_on_promotion(spark, tmp_path):
         promote_if_better(candidate, folder, test, margin)
         assert ContentModel.load(spark, folder).movie_count == movies
     decisions = Table(spark, f"{folder}/decisions").read()
-    assert rows(decisions, "promote", "production_precision", "candidate_precision") == [(False, 0.0, 0.2), (True, 0.0, 0.2)]
+    assert rows(
+        decisions, "promote", "production_precision", "candidate_precision"
+    ) == [(False, 0.0, 0.2), (True, 0.0, 0.2)]
 
 
 def test_late_feedback_does_not_revive_a_withdrawn_rating(spark, tmp_path):
@@ -92,7 +106,9 @@ def test_late_feedback_does_not_revive_a_withdrawn_rating(spark, tmp_path):
     newer = write_table(tmp_path / "newer.parquet", "ratings", [rating(2, 1, 1, None), rating(3, 2, 1, 4.0)])
     older = write_table(tmp_path / "older.parquet", "ratings", [rating(0, 1, 1, 9.0), rating(1, 2, 1, 9.0)])
     for feedback in (newer, older, newer):
-        assert rows(run_ratings_update(spark, feedback, catalogue, str(tmp_path / "table")), "user_id", "rating") == [(2, 4.0)]
+        assert rows(
+            run_ratings_update(spark, feedback, catalogue, str(tmp_path / "table")), "user_id", "rating"
+        ) == [(2, 4.0)]
 
 
 def test_biases_converge_on_separate_dense_communities(spark):

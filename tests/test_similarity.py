@@ -10,7 +10,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.operators import champions, kernels
-from marquee.operators.similarity import Vectors, greatest_cosine, nearest, pair_moments, pairs_above, top_inner_products
+from marquee.operators.similarity import (
+    Vectors,
+    greatest_cosine,
+    nearest,
+    pair_moments,
+    pairs_above,
+    top_inner_products,
+    without_self,
+)
+from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE, Grid
 from tests.support import assert_rows, frame, rows
 
@@ -27,12 +36,18 @@ def unit_rows(count: int, terms: int, density: float, seed: int, copies: bool =
 
 
 def records(matrix: np.ndarray) -> list[dict]:
-    return [{"id": i, "term_ids": np.flatnonzero(row).tolist(), "weights": row[row > 0].tolist()} for i, row in enumerate(matrix)]
+    return [
+        {"id": i, "term_ids": np.flatnonzero(row).tolist(), "weights": row[row > 0].tolist()}
+        for i, row in enumerate(matrix)
+    ]
 
 
 def best_of(scores: np.ndarray, k: int, floor: float = 0.0) -> list[tuple]:
     """Per row, its index with the ids and scores of its k best columns above the floor."""
-    lists = [sorted(np.flatnonzero(row > floor).tolist(), key=lambda j, row=row: (-round(row[j], 9), j))[:k] for row in scores]
+    lists = [
+        sorted(np.flatnonzero(row > floor).tolist(), key=lambda j, row=row: (-round(row[j], 9), j))[:k]
+        for row in scores
+    ]
     return [(i, ids, scores[i, ids].tolist()) for i, ids in enumerate(lists)]
 
 
@@ -51,11 +66,17 @@ def vectors(spark, matrix) -> Vectors:
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(st.integers(1, 500), st.sampled_from([(5, 0.5), (60, 0.1), (3000, 0.001)]), st.integers(1, 60), st.booleans(), st.integers(0, 99))
+@given(
+    st.integers(1, 500),
+    st.sampled_from([(5, 0.5), (60, 0.1), (3000, 0.001)]),
+    st.integers(1, 60),
+    st.booleans(),
+    st.integers(0, 99),
+)
 def test_kernel_matches_a_dense_product(count, shape, k, copies, seed):
     matrix = unit_rows(count, *shape, seed, copies)
     layout = pa.schema([("id", pa.int64()), ("term_ids", pa.list_(pa.int32())), ("weights", pa.list_(pa.float64()))])
-    items = pa.Table.from_pylist(records(matrix)[::-1], layout)
+    items = pa.Table.from_pylist(records(matrix), layout)
     found = kernels.top_cosines(items.rename_columns({"id": "query"}), items, k, 9).to_pylist()
     lists = [(row["query"], [m["id"] for m in row["matches"]], [m["score"] for m in row["matches"]]) for row in found]
     assert_rows(lists, best_of(matrix @ matrix.T, k))
@@ -66,11 +87,14 @@ def test_nearest_is_exact_among_copies(vectors, matrix, tile_size):
     assert_rows(as_lists(nearest(vectors, vectors, 7, tile_size)), best_of(matrix @ matrix.T, 7))
 
 
-def test_a_query_skips_its_own_cohort_even_among_copies(vectors, matrix):
+@pytest.mark.parametrize("tile_size", [TILE_SIZE, 2000], ids=["one shard", "many shards"])
+def test_lists_are_complete_with_and_without_peers(vectors, matrix, tile_size):
     cohorts = np.where(np.arange(len(matrix)) < 800, np.arange(len(matrix)) // 400, np.nan)
     grouped = vectors.with_cohort(F.when(F.col("id") < 800, F.floor(F.col("id") / 400)))
-    expected = best_of((matrix @ matrix.T) * (cohorts[:, None] != cohorts), 7)
-    assert_rows(as_lists(nearest(grouped, grouped, 7, 2000)), expected)
+    matched = keep(nearest(grouped, grouped, 7, tile_size))
+    assert_rows(as_lists(matched.withColumn("matches", F.slice("matches", 1, 7))), best_of(matrix @ matrix.T, 7))
+    others = matched.withColumn("matches", F.filter("matches", lambda match: ~match["is_peer"]))
+    assert_rows(as_lists(others), best_of((matrix @ matrix.T) * (cohorts[:, None] != cohorts), 7))
 
 
 def test_every_pair_above_the_floor_comes_once(vectors, matrix):
@@ -93,12 +117,14 @@ def test_greatest_cosine_with_and_without_copies(spark, vectors):
     assert greatest_cosine(distinct) == pytest.approx(np.triu(matrix @ matrix.T, 1).max())
 
 
-def test_champion_lists_deepen_until_the_recall_is_met(spark, monkeypatch):
+@pytest.mark.parametrize("tile_size", [TILE_SIZE, 1200], ids=["one shard", "many shards"])
+def test_champion_lists_deepen_until_the_recall_is_met(spark, monkeypatch, tile_size):
     monkeypatch.setattr(champions, "_FIRST_DEPTH_TRIED", 4)
     monkeypatch.setattr(champions, "CALIBRATION_SAMPLE", 200)
     matrix = unit_rows(600, 60, 0.08, seed=2, copies=False)
     scores = matrix @ matrix.T * (1 - np.eye(len(matrix)))
-    found = champions.approximate_nearest(Vectors.kept(frame(spark, SCHEMA, records(matrix))), 5, tile_size=4000)
+    vectors = Vectors.kept(frame(spark, SCHEMA, records(matrix)))
+    found = without_self(champions.approximate_nearest(vectors, vectors, 6, 0.88, tile_size), 5)
     hits = wanted = 0
     for (query, ids, similarities), (_, _, truth) in zip(rows(as_lists(found)), best_of(scores, 5), strict=True):
         assert similarities == pytest.approx(scores[query, ids].tolist())

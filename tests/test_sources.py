@@ -69,12 +69,36 @@ def test_landing_reads_arrays_and_lines_in_delivery_order(spark, tmp_path):
         (tmp_path / name).write_text(content)
         os.utime(tmp_path / name, (1000 + second,) * 2)
     records = Landing(spark, str(tmp_path), "top_rated").records().orderBy("landed_at", "record_id").collect()
-    assert ["".join(record.body.split()) for record in records] == ['{"id":1}', '{"id":2.0}', '{"id":3}', '{"id":4}', '[{"id":5},{"id"']
+    assert ["".join(record.body.split()) for record in records] == [
+        '{"id":1}',
+        '{"id":2.0}',
+        '{"id":3}',
+        '{"id":4}',
+        '[{"id":5},{"id"',
+    ]
     assert records[0].landed_at == datetime(1970, 1, 1, 0, 16, 40)
 
 
 def test_titles_survive_csv(spark, tmp_path):
-    titles = ["", "NA", "null", " a ", '"', '""', '\\"', "a\\", "a,b", "\n", "a\r\nb", "a\rb", "#a", "﻿a", "a\0b", "👻 ", "\\N"]
+    titles = [
+        "",
+        "NA",
+        "null",
+        " a ",
+        '"',
+        '""',
+        '\\"',
+        "a\\",
+        "a,b",
+        "\n",
+        "a\r\nb",
+        "a\rb",
+        "#a",
+        "\ufeffa",
+        "a\0b",
+        "👻 ",
+        "\\N",
+    ]
     expected = [(place, title, "tag " * 9000 * (place % 2)) for place, title in enumerate(titles)]
     write_processed(frame(spark, "movie_id bigint, title string, tags string", expected), str(tmp_path / "csv"), "csv")
     assert rows(read_processed(spark, str(tmp_path / "csv"))) == expected

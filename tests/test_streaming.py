@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.plans.ingest.loading import rejected_table
 from marquee.plans.ingest.queries import catalogue_copy
@@ -78,7 +77,9 @@ def test_requests_are_answered_once(spark, awkward_dir, tmp_path, interrupted):
 
 def test_an_older_record_that_comes_later_does_not_win(spark, awkward_dir, interrupted):
     target = catalogue_copy(spark, awkward_dir)
-    newest_first = sorted(read_records(awkward_dir, "landed_movies"), key=lambda record: record["landed_at"], reverse=True)
+    newest_first = sorted(
+        read_records(awkward_dir, "landed_movies"), key=lambda record: record["landed_at"], reverse=True
+    )
     result = interrupted(
         lambda source, pace: catalogue.start_upsert(spark, source, target, pace), "landed_movies", *halves(newest_first)
     )
@@ -91,7 +92,9 @@ def test_json_files_are_appended_as_they_land(spark, tmp_path):
     (landing / "a.jsonl").write_text('{"id": 1, "title": "early"}\n{"id": 1, "title": "kept"}\n{"id": 2}\n')
     assert rows(catalogue.start_append(spark, str(landing), target).result(), "id", "title") == [(1, "kept")]
     (landing / "b.json").write_text(json.dumps([{"id": 1, "title": "late"}, {"id": 2, "title": "mended"}]))
-    assert rows(catalogue.start_append(spark, str(landing), target).result(), "id", "title") == [(1, "kept"), (2, "mended")]
+    assert rows(
+        catalogue.start_append(spark, str(landing), target).result(), "id", "title"
+    ) == [(1, "kept"), (2, "mended")]
     assert rows(rejected_table(spark, target).read(), "reject_reason", "body") == [("no_title", '{"id": 2}')]
 
 
