@@ -19,7 +19,7 @@ from marquee.plans.feedback.ratings import run_ratings_update
 from marquee.plans.ingest.harvest import run_recent_harvest, run_top_rated_harvest
 from marquee.plans.ingest.loading import run_append, run_upsert
 from marquee.plans.model.refresh import artifact_status, run_refresh
-from marquee.plans.model.training import run_training
+from marquee.plans.model.training import read_training_report, run_training
 from marquee.plans.monitoring.history import run_recording, run_report
 from marquee.plans.profiling.quality import check_expectations
 from marquee.plans.serving.answering import run_serving
@@ -71,6 +71,7 @@ JOBS: dict[str, Callable] = {
     "preprocess": run_preprocessing,
     "light-features": run_light_features,
     "train": run_training,
+    "model-report": read_training_report,
     "refresh": run_refresh,
     "status": artifact_status,
     "serve": run_serving,

@@ -40,6 +40,11 @@ def sum_of(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def euclidean_length(values: Column) -> Column:
+    """The square root of the sum of the squared elements."""
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+
+
 def mean_of(values: Column) -> Column:
     """The mean of the non-null elements; null if there are none."""
     present = F.array_compact(values)

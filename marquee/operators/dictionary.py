@@ -14,6 +14,7 @@ from marquee.functions.numbers import hash_bucket
 from marquee.operators.joins import skew_safe_join
 
 MAX_INLINE_ENTRIES = 50_000
+MAX_INLINE_BYTES = 8 << 20
 # Spark searches a map entry by entry, so the inline form is an array of short maps, indexed by hash.
 _BUCKETS = 1024
 
@@ -33,7 +34,7 @@ class Dictionary:
     def _inline(self) -> pa.Table | None:
         head = self._entries.limit(self._max_inline + 1).withColumn("_bucket", hash_bucket(_BUCKETS, "word"))
         entries = head.toArrow()
-        return entries if entries.num_rows <= self._max_inline else None
+        return entries if entries.num_rows <= self._max_inline and entries.nbytes <= MAX_INLINE_BYTES else None
 
     @cached_property
     def size(self) -> int:

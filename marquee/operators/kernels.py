@@ -1,12 +1,12 @@
 """The numpy arithmetic inside one tile of a similarity search. ``tiles`` distributes the work.
 
 A kernel gets a block of queries and a shard of items as Arrow tables, scores them slab by slab in bounded
-memory and returns only the few matches that can matter.
+memory and yields only the few matches that can matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 _SLAB = 1 << 19
 # Summing by sorting costs about this many times more per product than a dense accumulator costs per cell.
 _SORT_COST = 32
+# Verifying a candidate takes about this many products.
+_VERIFY_COST = 32
 
 
 class Entries(NamedTuple):
@@ -55,20 +57,22 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _products(
-    queries: Entries, items: Entries, width: int, effort_per_query: int = 0
+    probes: Entries, index: Entries, width: int, effort: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
-    """Walk the items' posting lists. Per slab of query rows: the cell and weight product of every shared term."""
-    postings = items.at(np.argsort(items.column, kind="stable"))
-    starts = np.searchsorted(postings.column, queries.column)
-    lengths = np.searchsorted(postings.column, queries.column, "right") - starts
-    shared = np.bincount(queries.row, lengths)
-    effort = np.cumsum(effort_per_query + shared + np.minimum(shared * _SORT_COST, width)) // _SLAB
-    cuts = [*np.flatnonzero(np.diff(effort, prepend=-1)), len(effort)]
+    """Walk the index's posting lists. Per slab of query rows: the cell and value product of every shared term.
+
+    ``effort`` says how much memory a query takes, given its number of products, and so sets the slabs' heights.
+    """
+    postings = index.at(np.argsort(index.column, kind="stable"))
+    starts = np.searchsorted(postings.column, probes.column)
+    lengths = np.searchsorted(postings.column, probes.column, "right") - starts
+    slab_of_row = np.cumsum(effort(np.bincount(probes.row, lengths))) // _SLAB
+    cuts = [*np.flatnonzero(np.diff(slab_of_row, prepend=-1)), len(slab_of_row)]
     for rows in map(range, cuts, cuts[1:]):
-        slab = slice(*np.searchsorted(queries.row, [rows.start, rows.stop]))
+        slab = slice(*np.searchsorted(probes.row, [rows.start, rows.stop]))
         met = _spans(starts[slab], lengths[slab])
-        cells = np.repeat((queries.row[slab] - rows.start) * width, lengths[slab]) + postings.row[met]
-        yield rows, cells, np.repeat(queries.value[slab], lengths[slab]) * postings.value[met]
+        cells = np.repeat((probes.row[slab] - rows.start) * width, lengths[slab]) + postings.row[met]
+        yield rows, cells, np.repeat(probes.value[slab], lengths[slab]) * postings.value[met]
 
 
 def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
@@ -81,27 +85,27 @@ def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, -k, axis=1)[:, [-k]]
 
 
-def _cosines(queries: pa.Table, items: pa.Table, floor: float, k: int = 0, slack: float = 0.0) -> Iterator[Entries]:
-    """Per slab, the pairs above ``floor``. With ``k``, those well below a query's k-th best non-peer may go."""
+def _leading_cosines(queries: pa.Table, items: pa.Table, k: int, slack: float) -> Iterator[Entries]:
+    """Per slab, the positive cosines, except some that lie well below a query's k-th best non-peer."""
     width = items.num_rows
     own_cohorts, cohorts = _cohorts(queries), _cohorts(items)
     peers = {cohort: np.flatnonzero(cohorts == cohort) for cohort in np.unique(own_cohorts)}
-    for rows, cells, products in _products(_weights(queries), _weights(items), width):
+
+    def effort(shared: np.ndarray) -> np.ndarray:
+        return shared + np.minimum(shared * _SORT_COST, width)
+
+    for rows, cells, products in _products(_weights(queries), _weights(items), width, effort):
         if len(cells) * _SORT_COST < len(rows) * width:
             cells, slots = np.unique(cells, return_inverse=True)
-            found = np.bincount(slots, products, len(cells))
-        else:
-            scores = np.bincount(cells, products, len(rows) * width).reshape(-1, width)
-            least = floor
-            if k:
-                masks = [place * width + peers.get(own_cohorts[row], cells[:0]) for place, row in enumerate(rows)]
-                masked = np.concatenate(masks)
-                held, scores.flat[masked] = scores.flat[masked], 0.0
-                least = np.maximum(_kth_best_at_least(scores, k) - slack, floor)
-                scores.flat[masked] = held
-            cells = np.flatnonzero(scores > least)
-            found = scores.ravel()[cells]
-        yield Entries(cells // width + rows.start, cells % width, found).at(found > floor)
+            yield Entries(cells // width + rows.start, cells % width, np.bincount(slots, products, len(cells)))
+            continue
+        scores = np.bincount(cells, products, len(rows) * width)
+        masked = np.concatenate([i * width + peers.get(own_cohorts[row], cells[:0]) for i, row in enumerate(rows)])
+        held, scores[masked] = scores[masked], 0.0
+        least = np.maximum(_kth_best_at_least(scores.reshape(-1, width), k) - slack, 0.0)
+        scores[masked] = held
+        cells = np.flatnonzero(scores.reshape(-1, width) > least)
+        yield Entries(cells // width + rows.start, cells % width, scores[cells])
 
 
 def _best(found: Entries, k: int, decimals: int | None, is_peer: np.ndarray | bool = False) -> Entries:
@@ -117,53 +121,79 @@ def _best(found: Entries, k: int, decimals: int | None, is_peer: np.ndarray | bo
 
 def _match_lists(
     queries: pa.Table, items: pa.Table, slabs: Iterable[Entries], k: int = 0, decimals: int | None = None
-) -> pa.Table:
-    """One row per query with its ``matches``: all that were found, or the best ``k``."""
+) -> Iterator[pa.RecordBatch]:
+    """Per slab, a row for each query that has ``matches``: all that were found, or the best ``k``."""
     own_cohorts, cohorts = _cohorts(queries), _cohorts(items)
+    names, ids = queries["query"].combine_chunks(), items["id"].to_numpy()
 
     def is_peer(found: Entries) -> np.ndarray:
         return own_cohorts[found.row] == cohorts[found.column]
 
-    kept = (_best(found, k, decimals, is_peer(found)) if k else found for found in slabs)
-    nothing = Entries(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    found = Entries(*map(np.concatenate, zip(nothing, *kept)))
-    fields = {"id": items["id"].to_numpy()[found.column], "score": found.value, "is_peer": is_peer(found)}
-    offsets = np.searchsorted(found.row, np.arange(queries.num_rows + 1)).astype(np.int32)
-    matches = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields.values(), list(fields)))
-    return pa.table({"query": queries["query"], "matches": matches})
+    for slab in slabs:
+        found = _best(slab, k, decimals, is_peer(slab)) if k else slab
+        answered, starts = np.unique(found.row, return_index=True)
+        flat = pa.StructArray.from_arrays([ids[found.column], found.value, is_peer(found)], ["id", "score", "is_peer"])
+        matches = pa.ListArray.from_arrays(np.append(starts, len(flat)).astype(np.int32), flat)
+        if len(matches):
+            yield pa.record_batch({"query": names.take(answered), "matches": matches})
 
 
-def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> pa.Table:
+def _verified(
+    queries: pa.Table, items: pa.Table, probes: Entries, index: Entries, is_candidate: Callable | None = None
+) -> Iterator[tuple[Entries, np.ndarray]]:
+    """Per slab, the full cosines of the pairs in which a probe meets the index, and their last shared terms."""
+    asked, offered, width = _weights(queries), _weights(items), items.num_rows
+    term_count = int(max(asked.column.max(), offered.column.max())) + 1
+    starts = np.searchsorted(offered.row, np.arange(width + 1))
+    for rows, cells, products in _products(probes, index, width, lambda shared: term_count + shared * _VERIFY_COST):
+        if is_candidate:
+            cells = cells[is_candidate(cells // width + rows.start, cells % width, products)]
+        cells = np.sort(cells)
+        query, item = np.divmod(cells[np.diff(cells, prepend=-1) > 0], width)
+        dense, own = np.zeros((len(rows), term_count)), asked.in_rows(rows)
+        dense[own.row - rows.start, own.column] = own.value
+        lengths = starts[item + 1] - starts[item]
+        met, firsts = _spans(starts[item], lengths), np.cumsum(lengths) - lengths
+        terms = offered.column[met]
+        products = dense.ravel()[np.repeat(query * term_count, lengths) + terms] * offered.value[met]
+        cosines = Entries(query + rows.start, item, np.add.reduceat(products, firsts))
+        yield cosines, np.maximum.reduceat(terms * (products > 0), firsts)
+
+
+def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
     """For each sparse query, its most similar items above 0."""
-    return _match_lists(queries, items, _cosines(queries, items, 0.0, k, 2 * 10.0**-decimals), k, decimals)
-
-
-def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> pa.Table:
-    """For each sparse query, all items whose similarity is above the floor."""
-    return _match_lists(queries, items, _cosines(queries, items, floor))
+    return _match_lists(queries, items, _leading_cosines(queries, items, k, 2 * 10.0**-decimals), k, decimals)
 
 
-def top_champion_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> pa.Table:
+def top_champion_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
     """For each sparse query, the most similar among the items that are ``champion_of`` one of its terms."""
-    asked, offered, width = _weights(queries), _weights(items), items.num_rows
     champions, terms = _flat(items["champion_of"])
-    term_count = max(asked.column.max(), offered.column.max()) + 1
-    starts = np.searchsorted(offered.row, np.arange(width + 1))
+    slabs = _verified(queries, items, _weights(queries), Entries(champions, terms, np.ones(len(terms))))
+    return _match_lists(queries, items, (found for found, _ in slabs), k, decimals)
+
+
+def _reaches(vectors: pa.Table) -> Entries:
+    """The entries at the ``indexed_places``, each with the length of its vector up to and including it."""
+    entries, (rows, places) = _weights(vectors), _flat(vectors["indexed_places"])
+    mass, first = np.append(0.0, np.cumsum(entries.value**2)), np.searchsorted(entries.row, rows)
+    return Entries(rows, entries.column[first + places], np.sqrt(mass[first + places + 1] - mass[first] + 1e-6))
+
+
+def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> Iterator[pa.RecordBatch]:
+    """The pairs above the floor whose last shared term is indexed here. Rows on both sides pair up only once."""
+    probes, query_ids, item_ids = _reaches(queries), queries["query"].to_numpy(), items["id"].to_numpy()
+    first_partner = np.where(np.isin(query_ids, item_ids), np.searchsorted(item_ids, query_ids), 0)
+    own_terms = np.unique(probes.column)
 
-    def rescored() -> Iterator[Entries]:
-        for rows, cells, _ in _products(asked, Entries(champions, terms, np.ones(len(terms))), width, term_count):
-            dense, own = np.zeros((len(rows), term_count)), asked.in_rows(rows)
-            dense[own.row - rows.start, own.column] = own.value
-            query, item = np.divmod(np.unique(cells, return_counts=True)[0], width)
-            lengths = starts[item + 1] - starts[item]
-            met = _spans(starts[item], lengths)
-            products = dense.ravel()[np.repeat(query * term_count, lengths) + offered.column[met]] * offered.value[met]
-            yield Entries(query + rows.start, item, np.add.reduceat(products, np.cumsum(lengths) - lengths))
+    def is_candidate(query: np.ndarray, item: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        return (reach > floor) & (item >= first_partner[query])
 
-    return _match_lists(queries, items, rescored(), k, decimals)
+    slabs = _verified(queries, items, probes, _reaches(items), is_candidate)
+    kept = (found.at((found.value > floor) & np.isin(last_shared, own_terms)) for found, last_shared in slabs)
+    return _match_lists(queries, items, kept)
 
 
-def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """For each dense query, the items with the greatest inner product, other than its ``excluded`` ids."""
     factors = _flat(queries["factors"])[1].reshape(queries.num_rows, -1)
     item_factors = _flat(items["factors"])[1].reshape(items.num_rows, -1).T.copy()

@@ -1,4 +1,4 @@
-"""Exact cosine search over sparse unit vectors, and exact inner-product search over dense ones.
+"""Exact cosine search over sparse unit vectors.
 
 Equal vectors are searched once, and of equal items only as many are indexed as one list can hold. A group of
 copies therefore costs no more than a handful of rows, however large it is.
@@ -6,23 +6,18 @@ copies therefore costs no more than a handful of rows, however large it is.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import first_items, or_empty
-from marquee.functions.numbers import COMPARISON_DECIMALS, comparable, hash_bucket
+from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import kernels
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import top_per_group
-from marquee.operators.staging import keep, keep_and_measure, parallelism, task_count
-from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches, run_tiles
-
-_COPIES_PER_CHUNK = 256
-# For steps that turn each vector entry into many rows.
-_EXPANDED_ENTRIES_PER_TASK = (10_000, 500_000)
+from marquee.operators.staging import keep_and_measure
+from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
 
 
 @dataclass(frozen=True)
@@ -107,114 +102,3 @@ def ranked_matches(matched: DataFrame, query: str, item: str, score: str) -> Dat
         F.col("col.id").alias(item),
         F.col("col.score").alias(score),
     )
-
-
-def pairs_above(vectors: Vectors, floor: float, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Every unordered pair whose cosine reaches a positive floor, once: ``id_a`` < ``id_b`` and ``score``."""
-    if not floor > 0:
-        raise ValueError("The similarity floor must be above 0; at 0 every pair would qualify.")
-    similar = _similar_fingerprints(vectors, floor, tile_size)
-    chunks = _copy_chunks(vectors)
-    for side in "ab":
-        named = chunks.toDF(f"fingerprint_{side}", f"ids_{side}")
-        similar = skew_safe_join(similar, named, [f"fingerprint_{side}"])
-    # Two chunks are a small row that yields many pairs, so they are dealt out before they are expanded.
-    tasks = task_count(similar.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
-    pairs = similar.repartition(tasks, "ids_a", "ids_b").withColumn("a", F.explode("ids_a"))
-    pairs = pairs.withColumn("b", F.explode("ids_b"))
-    return pairs.where((F.col("fingerprint_a") != F.col("fingerprint_b")) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "score"
-    )
-
-
-def _similar_fingerprints(vectors: Vectors, floor: float, tile_size: int) -> DataFrame:
-    """Pairs of distinct vectors that reach the floor, each vector with itself included.
-
-    Similarity is symmetric, so only the tiles on and below the diagonal are searched.
-    """
-    spark = vectors.rows.sparkSession
-    parts = max(math.ceil(vectors.size / tile_size), math.isqrt(2 * parallelism(spark)) - 1, 1)
-    distinct = keep(vectors.first_copies(1)).withColumn("part", hash_bucket(parts, "id"))
-    part, other = F.col("part"), F.col("other")
-
-    def placed(others: Column, row: Column, column: Column) -> DataFrame:
-        tile = F.shiftright(row * (row + 1), 1) + column
-        return distinct.withColumn("other", F.explode(others)).select("id", "term_ids", "weights", tile.alias("tile"))
-
-    found = run_tiles(
-        placed(F.sequence(F.lit(0), part), part, other).withColumnRenamed("id", "query"),
-        placed(F.sequence(part, F.lit(parts - 1)), other, part),
-        parts * (parts + 1) // 2,
-        kernels.cosines_above,
-        floor=max(floor - 10.0**-COMPARISON_DECIMALS, 0.0),
-    ).select("query", F.inline("matches"))
-    mirrored = (hash_bucket(parts, "query") == hash_bucket(parts, "id")) & (F.col("query") > F.col("id"))
-    pairs = found.where((comparable("score") >= floor) & ~mirrored)
-    for key, side in (("query", "a"), ("id", "b")):
-        names = distinct.select(F.col("id").alias(key), F.col("fingerprint").alias(f"fingerprint_{side}"))
-        pairs = skew_safe_join(pairs, names, [key])
-    return pairs.select("fingerprint_a", "fingerprint_b", "score")
-
-
-def _copy_chunks(vectors: Vectors) -> DataFrame:
-    """The ids that share each fingerprint, in arrays of bounded length."""
-    members = vectors.rows.select("fingerprint", "id")
-    sized = skew_safe_join(members, members.groupBy("fingerprint").count(), ["fingerprint"])
-    chunk = hash_bucket(F.ceil(F.col("count") / _COPIES_PER_CHUNK), "id").alias("chunk")
-    return sized.groupBy("fingerprint", chunk).agg(F.sort_array(F.collect_list("id"))).drop("chunk")
-
-
-def pair_moments(vectors: Vectors) -> DataFrame:
-    """One row: the ``total`` and the ``total_of_squares`` of the cosines of all unordered pairs.
-
-    No pair of vectors is formed. The cosines add up to the squared length of the sum of all vectors, and their
-    squares to the squared entries of the term-by-term Gram matrix, whose size the vocabulary bounds. Taking off
-    each vector's product with itself, cell by cell, leaves the pairs of different vectors.
-    """
-    distinct = vectors.rows.groupBy("fingerprint").agg(
-        F.count("*").alias("copies"), F.first(F.arrays_zip("term_ids", "weights")).alias("entries")
-    )
-    tasks = task_count(distinct.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
-    left = distinct.repartition(tasks, "fingerprint").select("*", F.posexplode("entries").alias("place", "left"))
-    cells = left.withColumn("right", F.explode(F.slice("entries", 1, F.col("place") + 1)))
-    copies, product = F.col("copies"), F.col("left.weights") * F.col("right.weights")
-    gram = cells.groupBy(F.col("left.term_ids").alias("row"), F.col("right.term_ids").alias("column")).agg(
-        F.sum(copies * F.col("left.weights")).alias("weight"),
-        F.sum(copies * product).alias("product"),
-        F.sum(copies * product * product).alias("own"),
-    )
-    on_diagonal, weight, product = F.col("row") == F.col("column"), F.col("weight"), F.col("product")
-    between_vectors = (product * product - F.col("own")) * F.when(on_diagonal, 0.5).otherwise(1.0)
-    return gram.agg(
-        F.coalesce(F.sum(F.when(on_diagonal, (weight * weight - product) / 2)), F.lit(0.0)).alias("total"),
-        F.coalesce(F.sum(between_vectors), F.lit(0.0)).alias("total_of_squares"),
-    )
-
-
-def greatest_cosine(vectors: Vectors) -> float:
-    """The greatest cosine of two different rows, 0 if none share a term. Two equal vectors settle it at once."""
-    filled = vectors.rows.where(F.size("term_ids") > 0)
-    if not filled.groupBy("fingerprint").count().where(F.col("count") > 1).isEmpty():
-        return 1.0
-    closest = without_self(nearest(vectors, vectors, 2), 1)
-    return closest.agg(F.max(F.array_max("matches.score"))).first()[0] or 0.0
-
-
-def top_inner_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, grid: Grid) -> DataFrame:
-    """Per query ``id``, the ``matches`` with the greatest inner product of ``factors``; ties go to the lesser id.
-
-    ``excluded`` holds (``query``, ``id``) pairs that must not match. They are gathered per shard, so even a
-    query that excludes most items brings no more of them into a task than the shard has items.
-    """
-    exclusions = excluded.groupBy("query", grid.shard_of("id").alias("shard")).agg(
-        F.collect_set("id").alias("excluded")
-    )
-    asking = grid.to_all_shards(queries.select(F.col("id").alias("query"), "factors"))
-    answers = grid.search(
-        asking.join(exclusions, ["query", "shard"], "left"),
-        items.select("id", "factors", grid.shard_of("id").alias("shard")),
-        kernels.top_inner_products,
-        k=k,
-    )
-    merged = merge_matches(answers, k, F.col("score")) if grid.shards > 1 else answers
-    return merged.withColumnRenamed("query", "id")

@@ -50,12 +50,16 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, which for a scan is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a scan that is too small to fill the cores, ahead of CPU-heavy work. Large inputs pass untouched."""
-    cores = parallelism(rows.sparkSession)
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, estimated_bytes // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    cores, size = parallelism(rows.sparkSession), estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

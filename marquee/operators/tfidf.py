@@ -15,7 +15,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import let, tally
+from marquee.functions.arrays import euclidean_length, let, tally
 from marquee.functions.text import with_neighbouring_pairs
 from marquee.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary
 from marquee.operators.ranking import top_rows
@@ -73,8 +73,7 @@ def _unit_weights(sublinear: bool) -> Column:
         return (1 + F.log(count) if sublinear else count) * term["_entries"]["idf"]
 
     def normalised(raw: Column) -> Column:
-        length = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda total, weight: total + weight * weight))
-        return let(length, lambda norm: F.transform(raw, lambda weight: weight / norm))
+        return let(euclidean_length(raw), lambda length: F.transform(raw, lambda weight: weight / length))
 
     return let(F.transform("_known", raw_weight), normalised)
 

@@ -8,7 +8,7 @@ popular term or item makes no task larger, and scored pairs are never shuffled o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import hash_bucket
+from marquee.functions.numbers import hash_bucket, whole_division
 from marquee.operators import kernels
 from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import parallelism
@@ -26,7 +26,9 @@ MATCHES_TYPE = "array<struct<id bigint, score double, is_peer boolean>>"
 # Numbers on one side of a tile: about 50 MB of vectors.
 TILE_SIZE = 4_000_000
 _LEAST_BLOCK_SIZE = 20_000
-_MAX_TASKS_PER_CORE = 64
+_MAX_TASKS = 50_000
+
+Kernel = Callable[..., Iterator[pa.RecordBatch]]
 
 # The kernels travel with the task, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(kernels)
@@ -52,12 +54,12 @@ class Grid:
     def shard_of(self, key: Column | str) -> Column:
         return hash_bucket(self.shards, key).cast("int")
 
-    def search(self, queries: DataFrame, items: DataFrame, kernel: Callable[..., pa.Table], **options) -> DataFrame:
+    def search(self, queries: DataFrame, items: DataFrame, kernel: Kernel, **options) -> DataFrame:
         """Run the kernel for queries and items with the same ``shard``. Gives ``query`` and ``matches``."""
-        first_tile = F.col("shard").cast("bigint") * self.blocks
+        tile = F.col("block").cast("bigint") * self.shards + F.col("shard")
         return run_tiles(
-            queries.withColumn("tile", first_tile + hash_bucket(self.blocks, "query")),
-            items.withColumn("tile", _each_of(self.blocks)).withColumn("tile", first_tile + F.col("tile")),
+            queries.withColumn("block", hash_bucket(self.blocks, "query")).withColumn("tile", tile),
+            items.withColumn("block", _each_of(self.blocks)).withColumn("tile", tile),
             self.blocks * self.shards,
             kernel,
             **options,
@@ -68,23 +70,24 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def run_tiles(
-    queries: DataFrame, items: DataFrame, tile_count: int, kernel: Callable[..., pa.Table], **options
-) -> DataFrame:
+def run_tiles(queries: DataFrame, items: DataFrame, tile_count: int, kernel: Kernel, **options) -> DataFrame:
     """Run the kernel once per ``tile`` that has both queries and items, with the items in id order.
 
-    Tiles are dealt out to tasks in turn: they are heavy on arithmetic and light on bytes, so hashing or
+    Each task gets an equal run of tiles. They are heavy on arithmetic and light on bytes, so hashing or
     coalescing them by size would leave cores idle.
     """
-    tasks = min(tile_count, parallelism(queries.sparkSession) * _MAX_TASKS_PER_CORE)
 
-    def search_tile(rows: pa.Table) -> pa.Table:
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
         query_rows, item_rows = rows.filter(rows["query"].is_valid()), rows.filter(rows["query"].is_null())
-        return kernel(query_rows, item_rows.sort_by("id"), **options) if query_rows and item_rows else pa.table({})
-
-    dealt = queries.unionByName(items, allowMissingColumns=True).withColumn("task", (F.col("tile") % tasks).cast("int"))
-    schema = f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}"
-    return dealt.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(search_tile, schema)
+        if query_rows and item_rows:
+            yield from kernel(query_rows, item_rows.sort_by("id"), **options)
+
+    tiles_per_task = math.ceil(tile_count / _MAX_TASKS)
+    task = whole_division(F.col("tile"), tiles_per_task).cast("int")
+    dealt = queries.unionByName(items, allowMissingColumns=True).drop("block", "shard").withColumn("task", task)
+    tiles = dealt.repartitionById(math.ceil(tile_count / tiles_per_task), "task").groupBy("task", "tile")
+    return tiles.applyInArrow(search_tile, f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}")
 
 
 def merge_matches(partial: DataFrame, k: int, ranked_by: Column, distinct: bool = False) -> DataFrame:

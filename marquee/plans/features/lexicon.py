@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import ascii_tokens, unicode_tokens
 from marquee.operators.dictionary import MAX_INLINE_ENTRIES, Dictionary
+from marquee.operators.staging import keep
+
+# The short stop list of light cleaning: articles, conjunctions, prepositions and auxiliary verbs.
+LIGHT_STOP_WORDS = """
+    the a an and or but in on at to for of with by
+    is are was were be been being have has had do does did will would could should
+""".split()
+# Regular English plural endings, each with the singular ending that it stands for.
+PLURAL_ENDINGS = {"s": "", "ses": "s", "xes": "x", "zes": "z", "ches": "ch", "shes": "sh", "men": "man", "ies": "y"}
 
 _DROP = ""
 
@@ -42,3 +53,27 @@ class Lexicon:
     def _rewrite(self, rows: DataFrame, key: str, tokens: Column, rule: str, into: str) -> DataFrame:
         replaced = self._dictionary.translate(rows, key, tokens, rule, into, keep_unknown=True)
         return replaced.withColumn(into, F.array_remove(into, _DROP))
+
+
+def derived_words(movies: DataFrame) -> DataFrame:
+    """A lexicon table for a catalogue that comes without one.
+
+    The stop words are Spark's English ones. A word's lemma is the shortest form that removing a plural ending
+    gives, provided that the overviews use that form too, which takes the place of a dictionary.
+    """
+    stop_words, word = StopWordsRemover.loadDefaultStopWords("english"), F.col("word")
+    is_stop = word.isin(stop_words)
+    tokens = F.array_distinct(ascii_tokens(F.col("overview"), split_contractions=True))
+    used = keep(movies.select(F.explode(tokens).alias("word")).distinct().where(~is_stop))
+    singulars = F.array(*(F.regexp_replace(word, f"{plural}$", single) for plural, single in PLURAL_ENDINGS.items()))
+    guesses = used.withColumn("lemma", F.explode(F.array_remove(singulars, word))).where(~word.endswith("ss"))
+    lemmas = (
+        guesses.join(used.toDF("lemma"), "lemma", "left_semi")
+        .groupBy("word")
+        .agg(F.min_by("lemma", F.struct(F.length("lemma"), "lemma")).alias("lemma"))
+    )
+    listed = pa.table({"word": sorted({*stop_words, *LIGHT_STOP_WORDS})})
+    entries = lemmas.join(movies.sparkSession.createDataFrame(listed), "word", "full")
+    return entries.withColumns(
+        {"clean_stop": is_stop, "vector_stop": is_stop, "light_stop": word.isin(LIGHT_STOP_WORDS)}
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.staging import spread
 from marquee.plans.features import content, exports, preprocessing, tags
-from marquee.plans.features.lexicon import Lexicon
+from marquee.plans.features.lexicon import Lexicon, derived_words
 from marquee.session import new_workspace
 from marquee.sources.datasets import load, table_path
 from marquee.sources.processed import PROCESSED_COLUMNS, read_processed
@@ -17,6 +17,7 @@ from marquee.sources.tables import Table, no_rows
 __all__ = [
     "build_optimized_features",
     "clean_overviews",
+    "derive_lexicon",
     "feature_coverage",
     "list_column_profile",
     "movie_features",
@@ -47,6 +48,11 @@ def preprocessed(spark: SparkSession, data_dir: str, output: str, file_format: s
     return no_rows(spark, as_ddl(PROCESSED_COLUMNS))
 
 
+def derive_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop words and plural lemmas from the overviews themselves, for when no lexicon table is at hand."""
+    return derived_words(spread(load(spark, data_dir, "movies")))
+
+
 def clean_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every overview as lower-case lemmas without stop words and short tokens."""
     return study_features(spark, data_dir).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import or_zero
-from marquee.operators.similarity import pairs_above
+from marquee.operators.pairs import pairs_above
 from marquee.operators.staging import spread
 from marquee.operators.tfidf import TfidfSettings, fit_vocabulary
 from marquee.plans.features.lexicon import Lexicon

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.operators.ranking import first_per_group
+from marquee.operators.staging import estimated_bytes
 from marquee.sources.files import Location
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
-# After this many upserts the table is written out whole, which keeps reading it cheap.
-MAX_PENDING_UPSERTS = 16
+# A keyed table is written out whole once its changes are both many and large beside it, or very many.
+MIN_PENDING_CHANGES, MAX_PENDING_CHANGES = 16, 1000
+MAX_PENDING_SHARE = 0.25
 
 _MARKER = "_COMMITTED"
 _DIGITS = 8
@@ -121,6 +123,8 @@ class Table:
         first_upsert = next((i for i, version in enumerate(versions) if i and version.kind == UPSERT), None)
         if first_upsert is None:
             return self._scan(versions)
+        if not self.key:
+            raise ValueError(f"The table at {self.path} holds upserts, and can only be read with its key")
         # Folder numbers have a fixed width, so a later write has the greater file path.
         changes = self._scan(versions[first_upsert:]).withColumn("_file", F.col("_metadata.file_path"))
         newest = first_per_group(changes, self.key, [F.desc("_file")]).drop("_file")
@@ -132,17 +136,26 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows and count them, unless a write with the same label was completed before."""
-        return 0 if label and self.versions.has_label(label) else self._write(rows, APPEND, label)
+        return 0 if label and self.versions.has_label(label) else self._change(rows, APPEND, label)
 
     def upsert(self, rows: DataFrame) -> int:
         """Add rows, one per key, in place of stored rows with the same key, and count them."""
         if not self.key:
             raise ValueError(f"The table at {self.path} needs a key for upserts")
-        written = self._write(rows, UPSERT)
-        if sum(version.kind == UPSERT for version in self.versions.current()) >= MAX_PENDING_UPSERTS:
+        return self._change(rows, UPSERT)
+
+    def _change(self, rows: DataFrame, kind: str, label: str = "") -> int:
+        written = self._write(rows, kind, label)
+        if self.key and self._is_fragmented():
             self.replace(self.read())
         return written
 
+    def _is_fragmented(self) -> bool:
+        base, *changes = self.versions.current()
+        if not MIN_PENDING_CHANGES <= len(changes) < MAX_PENDING_CHANGES:
+            return len(changes) >= MAX_PENDING_CHANGES
+        return estimated_bytes(self._scan(changes)) >= MAX_PENDING_SHARE * estimated_bytes(self._scan([base]))
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.spark.read.load([version.path for version in versions], self.file_format, self.schema)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.clock import as_instant, as_utc
 from marquee.operators.staging import keep, parallelism
-from marquee.session import settings_applied
+from marquee.session import is_local, settings_applied
 from marquee.sources.tables import Table, no_rows
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,11 +47,13 @@ class RunningStream:
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for state that may outgrow the heap, where the session does not choose its own."""
     preferred = {
-        "spark.sql.shuffle.partitions": str(parallelism(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if is_local(spark):
+        # State partitions are never coalesced, and the default of 200 is far too many for one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(parallelism(spark))
     return {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
 
 

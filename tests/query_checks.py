@@ -75,6 +75,18 @@ def parse_list_columns(result: pa.Table, data_dir: str) -> None:
     )
 
 
+def derive_lexicon(result: pa.Table, data_dir: str) -> None:
+    stop_words = {word for word, is_stop in rows(result, "word", "clean_stop") if is_stop}
+    assert {"the", "and", "because"} <= stop_words and sum(result["light_stop"].to_pylist()) == 31
+    text = " ".join(movie["overview"] or "" for movie in read_records(data_dir, "movies"))
+    used, lemmas = set(re.findall("[a-z0-9]{3,}", text.lower())) - stop_words, {}
+    for single in sorted(used, key=lambda word: (len(word), word), reverse=True):
+        plurals = {single + "s", re.sub("(?<=[sxz])$|(?<=[cs]h)$", "es", single)}
+        plurals |= {re.sub("man$", "men", single), re.sub("y$", "ies", single)}
+        lemmas |= {plural: single for plural in plurals & used if plural != single and not plural.endswith("ss")}
+    assert_rows([row for row in rows(result, "word", "lemma") if row[1]], lemmas.items())
+
+
 def approximate_latency_percentiles(result: pa.Table, data_dir: str) -> None:
     days = defaultdict(dict)
     for call in read_records(data_dir, "request_log"):

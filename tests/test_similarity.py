@@ -9,18 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators import champions, kernels
-from marquee.operators.similarity import (
-    Vectors,
-    greatest_cosine,
-    nearest,
-    pair_moments,
-    pairs_above,
-    top_inner_products,
-    without_self,
-)
+from marquee.operators import champions, kernels, tiles
+from marquee.operators.factors import top_inner_products
+from marquee.operators.pairs import greatest_cosine, pair_moments, pairs_above
+from marquee.operators.similarity import Vectors, nearest, without_self
 from marquee.operators.staging import keep
-from marquee.operators.tiles import TILE_SIZE, Grid
+from marquee.operators.tiles import TILE_SIZE
 from tests.support import assert_rows, frame, rows
 
 SCHEMA = "id bigint, term_ids array<int>, weights array<double>"
@@ -77,9 +71,10 @@ def test_kernel_matches_a_dense_product(count, shape, k, copies, seed):
     matrix = unit_rows(count, *shape, seed, copies)
     layout = pa.schema([("id", pa.int64()), ("term_ids", pa.list_(pa.int32())), ("weights", pa.list_(pa.float64()))])
     items = pa.Table.from_pylist(records(matrix), layout)
-    found = kernels.top_cosines(items.rename_columns({"id": "query"}), items, k, 9).to_pylist()
+    batches = kernels.top_cosines(items.rename_columns({"id": "query"}), items, k, 9)
+    found = [row for batch in batches for row in batch.to_pylist()]
     lists = [(row["query"], [m["id"] for m in row["matches"]], [m["score"] for m in row["matches"]]) for row in found]
-    assert_rows(lists, best_of(matrix @ matrix.T, k))
+    assert_rows(lists, [row for row in best_of(matrix @ matrix.T, k) if row[1]])
 
 
 @pytest.mark.parametrize("tile_size", [TILE_SIZE, 1500], ids=["one shard", "many shards"])
@@ -97,10 +92,12 @@ def test_lists_are_complete_with_and_without_peers(vectors, matrix, tile_size):
     assert_rows(as_lists(others), best_of((matrix @ matrix.T) * (cohorts[:, None] != cohorts), 7))
 
 
-def test_every_pair_above_the_floor_comes_once(vectors, matrix):
+@pytest.mark.parametrize(("floor", "tile_size"), [(0.05, TILE_SIZE), (0.5, 40)], ids=["one bucket", "split buckets"])
+def test_every_pair_above_the_floor_comes_once(vectors, matrix, floor, tile_size, monkeypatch):
+    monkeypatch.setattr(tiles, "_MAX_TASKS", 5)
     scores = np.triu(matrix @ matrix.T, 1)
-    expected = [(int(a), int(b), float(scores[a, b])) for a, b in np.argwhere(scores.round(9) >= 0.5)]
-    assert_rows(pairs_above(vectors, 0.5, tile_size=1500), expected)
+    expected = [(int(a), int(b), float(scores[a, b])) for a, b in np.argwhere(scores.round(9) >= floor)]
+    assert_rows(pairs_above(vectors, floor, tile_size), expected)
     with pytest.raises(ValueError, match="above 0"):
         pairs_above(vectors, 0.0)
 
@@ -110,11 +107,13 @@ def test_pair_moments_need_no_pairs(vectors, matrix):
     assert_rows(pair_moments(vectors), [(float(scores.sum()), float((scores**2).sum()))])
 
 
-def test_greatest_cosine_with_and_without_copies(spark, vectors):
-    assert greatest_cosine(vectors) == 1.0
-    matrix = unit_rows(30, 40, 0.3, seed=1, copies=False)
-    distinct = Vectors.kept(frame(spark, SCHEMA, records(matrix)))
-    assert greatest_cosine(distinct) == pytest.approx(np.triu(matrix @ matrix.T, 1).max())
+@pytest.mark.parametrize(
+    ("terms", "copies"), [(40, True), (14, False), (200, False)], ids=["copies", "near copies", "all unlike"]
+)
+def test_greatest_cosine(spark, terms, copies):
+    matrix = unit_rows(30, terms, 0.4, seed=1, copies=copies)
+    greatest = greatest_cosine(Vectors.kept(frame(spark, SCHEMA, records(matrix))))
+    assert greatest == pytest.approx(np.triu(matrix @ matrix.T, 1).max())
 
 
 @pytest.mark.parametrize("tile_size", [TILE_SIZE, 1200], ids=["one shard", "many shards"])
@@ -132,13 +131,14 @@ def test_champion_lists_deepen_until_the_recall_is_met(spark, monkeypatch, tile_
     assert 0.8 * wanted <= hits < wanted
 
 
-@pytest.mark.parametrize("grid", [Grid(1, 1), Grid(2, 3)])
-def test_top_inner_products_skip_exclusions(spark, grid):
+@pytest.mark.parametrize("per_shard", [300, 40], ids=["one shard", "many shards"])
+def test_top_inner_products_skip_exclusions(spark, per_shard):
     rng = np.random.default_rng(3)
     users, items = rng.integers(-3, 4, (40, 3)).astype(float), rng.integers(-3, 4, (300, 3)).astype(float)
+    users[1] = 0
     excluded = rng.random((40, 300)) < np.linspace(0, 1, 40)[:, None]
     tables = (frame(spark, "id bigint, factors array<double>", enumerate(side.tolist())) for side in (users, items))
     pairs = frame(spark, "query bigint, id bigint", [*np.argwhere(excluded).tolist(), (0, 999)])
-    found = as_lists(top_inner_products(*tables, pairs, 10, grid)).where(F.size("ids") > 0)
+    found = top_inner_products(*tables, pairs, 10, (per_shard, per_shard))
     expected = best_of(np.where(excluded, -np.inf, users @ items.T), 10, floor=-np.inf)
-    assert_rows(found, [row for row in expected if row[1]])
+    assert_rows(as_lists(found), [row for row in expected if row[1]])

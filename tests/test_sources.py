@@ -22,7 +22,7 @@ PAIRS = "id int, value string"
 
 
 def test_table_reads_its_writes_in_order_and_compacts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(tables, "MIN_PENDING_CHANGES", 4)
     table = Table(spark, str(tmp_path / "a table"), PAIRS, key=["id"])
     assert not table.exists() and rows(table.read()) == []
     assert table.replace(frame(spark, PAIRS, [(1, "a"), (2, "a")])) == 2
