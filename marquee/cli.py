@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from marquee.plans.feedback.personal import run_personal_lists
 from marquee.plans.feedback.ratings import run_ratings_update
 from marquee.plans.ingest.harvest import run_recent_harvest, run_top_rated_harvest
 from marquee.plans.ingest.loading import run_append, run_upsert
-from marquee.plans.model.refresh import artifact_status, run_refresh
+from marquee.plans.model.refresh import EmptyCatalogue, artifact_status, run_refresh
 from marquee.plans.model.training import read_training_report, run_training
 from marquee.plans.monitoring.history import run_recording, run_report
 from marquee.plans.profiling.quality import check_expectations
@@ -28,12 +28,22 @@ from marquee.plans.traffic.calls import run_load_report
 from marquee.queries import QUERIES
 from marquee.session import create_session
 from marquee.sources.catalogue import import_catalogue, read_catalogue
+from marquee.sources.locks import AlreadyRunning
+from marquee.sources.schemas import SchemaError
 from marquee.streaming import catalogue as catalogue_streams
 from marquee.streaming import monitoring, rate_limiter, serving, traffic
 from marquee.streaming.runner import Pace, RunningStream
 
 _SHOWN_ROWS = 50
-_ARGUMENT_TYPES = {"str": str, "int": int, "float": float, "datetime": datetime.fromisoformat}
+_ARGUMENT_TYPES = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+}
+# Failures whose message says all there is to say.
+_EXPECTED_ERRORS = (FileNotFoundError, FileExistsError, SchemaError, AlreadyRunning, EmptyCatalogue)
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
@@ -139,4 +149,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
-    run(create_session(arguments.pop("master")), **arguments)
+    try:
+        run(create_session(arguments.pop("master")), **arguments)
+    except _EXPECTED_ERRORS as error:
+        raise SystemExit(f"marquee: {error}") from error

@@ -1,4 +1,4 @@
-"""Joins for keys of which one may hold a large share of the rows."""
+"""Joins with a hot key, and joins of a small batch with a large table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.staging import MAX_BROADCAST_ROWS, estimated_bytes, keep_and_count
+
+LARGE_TABLE_BYTES = 256 << 20
+
 
 def skew_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can always split a hot key of ``rows`` over many tasks.
@@ -21,3 +25,15 @@ def skew_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
         table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A large table without the keys that ``rows`` lack, if those have few enough keys to broadcast.
+
+    An outer or anti join cannot broadcast its left side, so looking up a small batch would shuffle the whole
+    table. Narrowed first, the table is only scanned. A small table, or many keys, leave it as it is.
+    """
+    if estimated_bytes(table) < LARGE_TABLE_BYTES:
+        return table
+    keys, count = keep_and_count(rows.select(key).distinct())
+    return table.join(F.broadcast(keys), key, "left_semi") if count <= MAX_BROADCAST_ROWS else table

@@ -19,6 +19,8 @@ _SLAB = 1 << 19
 _SORT_COST = 32
 # Verifying a candidate takes about this many products.
 _VERIFY_COST = 32
+# Keeps a squared length, taken from one running sum over the whole tile, an upper bound.
+_MASS_MARGIN = 1e-6
 
 
 class Entries(NamedTuple):
@@ -108,11 +110,11 @@ def _leading_cosines(queries: pa.Table, items: pa.Table, k: int, slack: float) -
         yield Entries(cells // width + rows.start, cells % width, scores[cells])
 
 
-def _best(found: Entries, k: int, decimals: int | None, is_peer: np.ndarray | bool = False) -> Entries:
+def _best(found: Entries, k: int, decimals: int | None, is_peer: np.ndarray) -> Entries:
     """Each query's k best peers and k best others, in one order. Ties stay in ascending item order."""
     ranked = found.value if decimals is None else np.round(found.value, decimals)
     order = np.lexsort((-ranked, found.row))
-    found, is_peer = found.at(order), np.broadcast_to(is_peer, order.shape)[order]
+    found, is_peer = found.at(order), is_peer[order]
     first = np.searchsorted(found.row, found.row)
     peers_before = np.cumsum(is_peer) - is_peer
     peers_before -= peers_before[first]
@@ -176,7 +178,7 @@ def _reaches(vectors: pa.Table) -> Entries:
     """The entries at the ``indexed_places``, each with the length of its vector up to and including it."""
     entries, (rows, places) = _weights(vectors), _flat(vectors["indexed_places"])
     mass, first = np.append(0.0, np.cumsum(entries.value**2)), np.searchsorted(entries.row, rows)
-    return Entries(rows, entries.column[first + places], np.sqrt(mass[first + places + 1] - mass[first] + 1e-6))
+    return Entries(rows, entries.column[first + places], np.sqrt(mass[first + places + 1] - mass[first] + _MASS_MARGIN))
 
 
 def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,8 @@ def best_as_list(
 def top_rows(rows: DataFrame, order: Order, limit: int, rank: str = "rank") -> DataFrame:
     """The first ``limit`` rows of the table, numbered from 1. Only those rows reach the numbering window."""
     best = rows.orderBy(*order).limit(limit)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    one_group = Window.partitionBy(hash_bucket(1, rows.columns[0]))
+    return best.select(F.row_number().over(one_group.orderBy(*order)).alias(rank), "*")
 
 
 def most_frequent(rows: DataFrame, value: str, limit: int, count: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH documents AS (
                regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf') THEN body END::JSON AS doc
     FROM landed_movies
 ), given AS (
-    SELECT *, CASE WHEN json_type(doc, '$.movie_cast') <> 'NULL' THEN doc -> 'movie_cast' ELSE doc -> 'cast' END AS names
+    SELECT *, CASE WHEN json_type(doc, '$.movie_cast') <> 'NULL' THEN doc -> 'movie_cast' ELSE doc -> 'cast' END
+               AS names
     FROM documents
 ), typed AS (
     SELECT *,

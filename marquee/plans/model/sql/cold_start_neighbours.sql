@@ -7,6 +7,7 @@ WITH unseen AS (
     SELECT u.movie_id, w.movie_id AS neighbour_id, sum(u.weight * w.weight) AS similarity
     FROM unseen u JOIN tfidf_weights w USING (term) GROUP BY ALL
 )
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
+SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT
+           AS rank,
        neighbour_id, similarity
 FROM scored QUALIFY rank <= 10

@@ -3,7 +3,8 @@ WITH cycles AS (
            [p FOR p IN rec_probes IF p.status = 'success'] AS recs,
            [p FOR p IN search_probes IF p.status = 'success'] AS searches
     FROM monitor_cycles
-    WHERE regexp_full_match(checked_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?') AND checked_at >= '0001'
+    WHERE regexp_full_match(checked_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+        AND checked_at >= '0001'
 )
 SELECT cycle_id, instance_name, ts, health_check.status AS health_status, health_check.response_time_ms AS health_ms,
        coalesce(len(recs) / nullif(len(rec_probes), 0), 0) AS rec_success_rate,

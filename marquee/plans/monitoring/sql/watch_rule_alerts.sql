@@ -9,7 +9,9 @@ WITH periods AS (
                / nullif(sum(increase) FILTER (metric IN ('cache_hits_total', 'cache_misses_total')), 0) AS hit_rate
     FROM sample_increases GROUP BY ALL
 )
-SELECT instance_name, window_start, 'MODEL_NOT_LOADED' AS rule_name, loaded AS observed FROM periods WHERE round(loaded, 9) = 0
+SELECT instance_name, window_start, 'MODEL_NOT_LOADED' AS rule_name,
+       loaded AS observed FROM periods WHERE round(loaded, 9) = 0
 UNION ALL SELECT handler_path, window_start, 'HIGH_LATENCY', p95 FROM server_latency WHERE round(p95, 9) > 2
-UNION ALL SELECT instance_name, window_start, 'HIGH_ERROR_RATE', error_share FROM periods WHERE round(error_share, 9) > 0.05
+UNION ALL SELECT instance_name, window_start, 'HIGH_ERROR_RATE',
+error_share FROM periods WHERE round(error_share, 9) > 0.05
 UNION ALL SELECT instance_name, window_start, 'LOW_CACHE_HIT_RATE', hit_rate FROM periods WHERE round(hit_rate, 9) < 0.7

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import or_empty
 from marquee.functions.numbers import or_zero, whole_division
-from marquee.operators.joins import skew_safe_join
+from marquee.operators.joins import narrowed_to, skew_safe_join
 from marquee.operators.ordering import with_position
 from marquee.operators.ranking import Order, first_per_group, top_rows
 from marquee.operators.sampling import draw_samples
@@ -32,7 +32,8 @@ def _display_values() -> dict[str, Column]:
 def cards(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """The display card of each requested movie, or status 'not_found'."""
     values = _display_values()
-    known = movies.withColumns(values).select("movie_id", F.lit("ok").alias("status"), "title", *values)
+    wanted = narrowed_to(movies, requests, "movie_id")
+    known = wanted.withColumns(values).select("movie_id", F.lit("ok").alias("status"), "title", *values)
     found = skew_safe_join(requests.select("request_id", "movie_id"), known, ["movie_id"], "left")
     return found.select("request_id", *known.columns).fillna({"status": "not_found"})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import let, nested_literal, or_empty
 from marquee.functions.numbers import comparable, or_zero
-from marquee.operators.joins import skew_safe_join
+from marquee.operators.joins import narrowed_to, skew_safe_join
 from marquee.operators.ranking import top_per_group
 from marquee.plans.model.content_model import MAX_NEIGHBOURS, ContentModel, ModelNotFound
 
@@ -24,7 +24,7 @@ class Recommender:
 
     def with_answers(self, requests: DataFrame) -> DataFrame:
         """Add ``answer``, the array of recommended ``id`` and ``score``; it is empty for an unknown movie."""
-        found = skew_safe_join(requests, self._lists, ["movie_id"], "left")
+        found = skew_safe_join(requests, narrowed_to(self._lists, requests, "movie_id"), ["movie_id"], "left")
         return found.select(*requests.columns, self._answer.alias("answer"))
 
     def recommend(self, requests: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ WITH query_weights AS (
     SELECT request_id, movie_id, sum(q.weight * w.weight) AS similarity
     FROM query_weights q JOIN tfidf_weights w USING (term) GROUP BY ALL
 )
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 9) DESC, h.movie_id)::INT AS rank,
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 9) DESC, h.movie_id)::INT
+           AS rank,
        h.movie_id, title, similarity
 FROM hits h JOIN model_movies USING (movie_id) JOIN search_texts s ON s.movie_id = request_id
 QUALIFY rank <= top_k

@@ -4,7 +4,8 @@ WITH lengths AS (
 ), by_title AS (
     SELECT t.*, 'title' AS matched_by FROM title_search t JOIN lengths USING (request_id) WHERE rank <= top_k // 2
 ), by_content AS (
-    SELECT c.*, 'content' FROM content_search c JOIN lengths USING (request_id) ANTI JOIN by_title USING (request_id, movie_id)
+    SELECT c.*, 'content' FROM content_search c JOIN lengths USING (request_id)
+               ANTI JOIN by_title USING (request_id, movie_id)
     WHERE rank <= CASE WHEN request_id IN (SELECT request_id FROM by_title) THEN top_k // 2 ELSE top_k END
 )
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY matched_by DESC, hits.rank)::INT AS rank,

@@ -1,11 +1,13 @@
 WITH split AS (
     SELECT line_id, regexp_extract(line_text,
-        '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:\d\d,\d{3}) - [^ ]+ - ([^ ]+) - (.*)$', ['stamp', 'level', 'message']) AS l
+        '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):\d\d:\d\d,\d{3}) - [^ ]+ - ([^ ]+) - (.*)$',
+        ['stamp', 'level', 'message']) AS l
     FROM server_log
 ), readable AS (
     SELECT line_id, try_cast(replace(l.stamp, ',', '.') AS TIMESTAMP) AS ts, l.level AS log_level,
            regexp_extract(l.message, '(?s)^Request: ([A-Z]+) (/.*)$', ['verb', 'path']) AS q,
-           regexp_extract(l.message, '(?s)^Response: (\d{3}) - Time: (\d+\.\d{3})s - Path: (/.*)$', ['code', 'took', 'path']) AS a,
+           regexp_extract(l.message, '(?s)^Response: (\d{3}) - Time: (\d+\.\d{3})s - Path: (/.*)$',
+               ['code', 'took', 'path']) AS a,
            regexp_extract(l.message, '(?s)^Error: (.*) - Time: (\d+\.\d{3})s$', ['reason', 'took']) AS e
     FROM split WHERE ts >= TIMESTAMP '0001-01-01'
 )

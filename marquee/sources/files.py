@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
@@ -43,6 +44,10 @@ class Location:
         """The modification time in seconds since the epoch."""
         return self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
+    def touch(self) -> None:
+        """Set the modification time to now."""
+        self._fs.setTimes(self._path, int(time.time() * 1000), -1)
+
     def glob_backwards(self, pattern: str) -> Iterator[str]:
         """The paths that match the pattern, relative to this folder, from last to first. Each is fetched lazily."""
         found, depth = self._matching(pattern), pattern.count("/") + 1
@@ -72,12 +77,13 @@ class Location:
         finally:
             stream.close()
 
-    def data_files(self) -> DataFrame:
-        """``path``, URL-encoded ``url`` and ``modified`` of every data file at or below this location.
+    def data_files(self, names: str = "*") -> DataFrame:
+        """``path``, URL-encoded ``url`` and ``modified`` of the files at or below here that match ``names``.
 
         Names that start with '_' or '.' are bookkeeping and left out. No file is opened.
         """
-        listing = self.spark.read.option("recursiveFileLookup", True).load(glob_escape(self.path), "binaryFile")
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+        listing = reader.load(glob_escape(self.path), "binaryFile")
         return listing.select("path", "_metadata.file_path", "modificationTime").toDF("path", "url", "modified")
 
     @contextmanager

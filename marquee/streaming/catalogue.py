@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.joins import narrowed_to
 from marquee.operators.staging import keep
 from marquee.plans.ingest.harvest import NOW_PLAYING, TOP_RATED
 from marquee.plans.ingest.loading import (
@@ -60,9 +61,9 @@ def start_upsert(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
 
 def _merged_winners(records: DataFrame, winners: DataFrame | None, stored: DataFrame) -> DataFrame:
     """The winning record of each id in the batch, with the ``origin`` that the id had when it was first met."""
-    contenders, origins = as_deliveries(records), stored_origins(stored)
+    contenders, origins = as_deliveries(records), narrowed_to(stored_origins(stored), records, "id")
     if winners is not None:
-        earlier = winners.join(contenders.select("id").distinct(), "id", "left_semi")
+        earlier = narrowed_to(winners, records, "id").join(records.select("id").distinct(), "id", "left_semi")
         contenders = contenders.unionByName(earlier.drop("origin"))
         origins = origins.join(earlier, "id", "left_anti").unionByName(earlier.select("id", "origin"))
     return last_deliveries(contenders).join(origins, "id", "left")

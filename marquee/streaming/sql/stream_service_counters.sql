@@ -1,5 +1,6 @@
 -- uses: distinct_calls
-SELECT 'requests' AS counter_name, endpoint, status_code::VARCHAR AS label, count(*) AS total FROM distinct_calls GROUP BY ALL
+SELECT 'requests' AS counter_name, endpoint, status_code::VARCHAR AS label,
+       count(*) AS total FROM distinct_calls GROUP BY ALL
 UNION ALL
 SELECT 'recommendations_generated', endpoint, 'success', sum(coalesce(result_count, 0))::BIGINT
 FROM distinct_calls WHERE endpoint = 'recommendations' AND status_code = 200 GROUP BY ALL

@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import joins
 from marquee.operators.dictionary import Dictionary
-from marquee.operators.joins import skew_safe_join
 from marquee.operators.ordering import consecutive_readings, with_position, with_running_total
 from marquee.operators.ranking import top_per_group
 from marquee.operators.rate_limit import admit
@@ -58,10 +58,18 @@ def test_hot_key_is_split_even_against_a_freshly_grouped_table(spark):
         "spark.sql.shuffle.partitions": "64",
     }
     with settings_applied(spark, scaled_down):
-        joined = skew_safe_join(facts, facts.groupBy("key").count(), ["key"], "left")
+        joined = joins.skew_safe_join(facts, facts.groupBy("key").count(), ["key"], "left")
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("count") + F.col("id"))))
 
 
+@pytest.mark.parametrize(("max_keys", "remaining"), [(2, 2), (1, 100)])
+def test_a_large_table_is_narrowed_only_by_few_keys(spark, monkeypatch, max_keys, remaining):
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_keys)
+    narrowed = joins.narrowed_to(spark.range(100), frame(spark, "id bigint", [(3,), (3,), (7,)]), "id")
+    assert narrowed.count() == remaining and "Exchange hashpartitioning" not in final_plan(narrowed)
+
+
 @pytest.mark.parametrize("limit", [2, 1200], ids=["map side", "salted"])
 def test_top_per_group(spark, limit):
     numbers = spark.range(2000).withColumn("group", F.col("id") < 1500)

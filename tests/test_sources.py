@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -133,3 +134,10 @@ def test_lock_excludes_until_released_or_expired(spark, tmp_path):
         with exclusive_run(spark, str(tmp_path), lease), pytest.raises(AlreadyRunning):
             exclusive_run(spark, str(tmp_path), lease).__enter__()
     assert [path.name for path in tmp_path.iterdir()] == ["1.lock"]
+
+
+def test_a_living_run_keeps_its_lock_beyond_the_lease(spark, tmp_path):
+    lease = timedelta(seconds=2)
+    with exclusive_run(spark, str(tmp_path), lease), pytest.raises(AlreadyRunning):
+        time.sleep(3)
+        exclusive_run(spark, str(tmp_path), lease).__enter__()

@@ -9,10 +9,13 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marquee.operators import joins
 from marquee.plans.ingest.loading import rejected_table
 from marquee.plans.ingest.queries import catalogue_copy
 from marquee.plans.model.queries import saved_model
+from marquee.sources.datasets import stream_input, table_path
 from marquee.sources.tables import Table
 from marquee.streaming import catalogue, monitoring, rate_limiter, runner, serving, traffic
 from marquee.streaming.runner import Pace, RunningStream
@@ -20,6 +23,12 @@ from tests.query_checks import limiter_decisions
 from tests.support import assert_rows, read_records, rows, sql_result, write_table
 
 
+@pytest.fixture(autouse=True)
+def large_tables(monkeypatch):
+    """Look up each micro-batch the way it would be in a large catalogue or model."""
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+
+
 @pytest.fixture
 def interrupted(tmp_path, monkeypatch):
     """Feed a stream file by file. It dies after writing its first batch, and is then started again."""
@@ -75,6 +84,18 @@ def test_requests_are_answered_once(spark, awkward_dir, tmp_path, interrupted):
     assert_rows(result, sql_result(awkward_dir, "stream_recommendations"))
 
 
+def test_batches_of_a_stateful_stream_are_planned_adaptively(spark, awkward_dir, tmp_path):
+    calls = stream_input(spark, table_path(awkward_dir, "request_log"), "request_log").select("call_id", "ts")
+
+    def setting(batch: DataFrame) -> DataFrame:
+        return batch.limit(1).select(F.lit(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")).alias("value"))
+
+    stream = runner.append_once(
+        runner.once_each(calls, "call_id", "ts", Pace()), setting, Table(spark, str(tmp_path)), Pace()
+    )
+    assert rows(stream.result()) == [("true",)]
+
+
 def test_an_older_record_that_comes_later_does_not_win(spark, awkward_dir, interrupted):
     target = catalogue_copy(spark, awkward_dir)
     newest_first = sorted(
