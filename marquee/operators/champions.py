@@ -1,15 +1,17 @@
 """Approximate nearest neighbours from champion lists.
 
 A term's champions are the items in which it weighs most (Manning, Raghavan and Schütze, Introduction to
-Information Retrieval, 7.1.3). Each query is compared, exactly, with the champions of its own terms only, so for
-a given list depth the work is linear in the number of weights. The depth is not guessed: a sample is searched
-exactly, and the depth is the least that finds the wanted share of the sample's true neighbours.
+Information Retrieval, 7.1.3). A query walks only the champion lists of its terms, and the few items that score
+best there are compared with it in full. The index is no larger than vocabulary times list depth, so for a given
+depth the work is linear in the queries. The depth is not guessed: a sample is searched exactly and at a series
+of depths, and the least depth that finds the wanted share of its true neighbours is used.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +19,18 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import kernels
 from marquee.operators.ranking import top_per_group
-from marquee.operators.similarity import Vectors, nearest
-from marquee.operators.staging import broadcast_if_few, keep, keep_and_count, keep_and_measure
+from marquee.operators.similarity import Vectors, nearest, without_self
+from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
+from marquee.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
 CALIBRATION_SAMPLE = 1000
-_FIRST_DEPTH_TRIED = 1000
-_DEPTH_GROWTH = 8
+# Depths grow by this factor, and this many of them are tried at once.
+_DEPTH_STEP, _DEPTHS_PER_TRIAL = 1.4, 9
+# How many candidates are compared in full for each place in a list.
+_CANDIDATES_PER_PLACE = 4
 
 
 def approximate_nearest(
@@ -37,57 +42,61 @@ def approximate_nearest(
     """
     if not 0 < recall <= 1:
         raise ValueError("The recall must be a share above 0 and at most 1.")
-    indexed = keep(items.first_copies(k).drop("fingerprint"))
-    lists = _calibrated_champions(queries, items, indexed, k, recall).groupBy("id")
-    champions, measured = keep_and_measure(
-        indexed.join(lists.agg(F.collect_list("term_id").alias("champion_of")), "id"), size=F.sum(F.size("term_ids"))
+    sample, depths = _sample_of(queries), _depths_from(k)
+    truth, champions = side_by_side(
+        items.rows.sparkSession,
+        lambda: keep(without_self(nearest(sample, items, k)).select("id", F.col("matches.id").alias("true_ids"))),
+        lambda: _champions(items, k, depths[-1]),
     )
-    # A shard holds the champion lists of some terms. Beyond one shard, a vector is in as many as it has terms.
-    size, terms_per_vector = measured["size"] or 0, math.ceil(items.entries / max(items.count, 1))
-    copies = min(math.ceil(size / tile_size), terms_per_vector)
-    shards = max(math.ceil(size * copies / tile_size), 1)
-    visitors = queries.size * min(terms_per_vector, shards) // shards
-    grid = Grid.for_sizes(indexed.sparkSession, visitors, size * copies, tile_size)
+    while True:
+        recalls = _recalls(_search(sample, champions, k, depths, tile_size), truth)
+        # Lists as deep as there are items are complete.
+        depth = min((tried for tried in depths if recalls.get(tried, 1) >= recall or tried >= items.count), default=0)
+        if depth:
+            logger.info("Champion lists of depth %d reach a recall of %.3f", depth, recalls.get(depth, 1))
+            return _search(queries, champions, k, [depth], tile_size).drop("depth")
+        depths = _depths_from(depths[-1] * _DEPTH_STEP)
+        champions = _champions(items, k, depths[-1])
+
+
+def _depths_from(first: float) -> list[int]:
+    return sorted({math.ceil(first * _DEPTH_STEP**step) for step in range(_DEPTHS_PER_TRIAL)})
+
+
+def _sample_of(queries: Vectors) -> Vectors:
+    chosen = queries.rows.where(F.size("term_ids") > 0).orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_SAMPLE)
+    share = min(CALIBRATION_SAMPLE / max(queries.count, 1), 1)
+    return Vectors(keep(chosen), math.ceil(queries.count * share), math.ceil(queries.entries * share))
+
+
+def _champions(items: Vectors, k: int, depth: int) -> DataFrame:
+    """The items on any list of that depth, with the ``places`` of those terms in their vector and their ``ranks``."""
+    indexed = items.first_copies(k).drop("fingerprint")
+    entries = indexed.select("id", F.posexplode(F.arrays_zip("term_ids", "weights"))).select("id", "pos", "col.*")
+    listed = top_per_group(entries, ["term_ids"], [F.desc("weights"), "id"], depth)
+    honours = listed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("pos", "rank"))).alias("honours"))
+    return keep(indexed.join(honours.select("id", "honours.pos", "honours.rank").toDF("id", "places", "ranks"), "id"))
 
-    def to_shards_of(rows: DataFrame, terms: str) -> DataFrame:
-        return rows.withColumn("shard", F.explode(F.array_distinct(F.transform(terms, grid.shard_of))))
 
-    local_terms = F.filter("champion_of", lambda term: grid.shard_of(term) == F.col("shard"))
+def _search(queries: Vectors, champions: DataFrame, k: int, depths: list[int], tile_size: int) -> DataFrame:
+    """Each query row once per ``depth``, with the ``matches`` that lists of that depth find."""
+    listed = champions.where(F.array_min("ranks") <= depths[-1])
+    (size,) = listed.agg(F.sum(F.size("term_ids"))).first()
+    grid = Grid.for_sizes(listed.sparkSession, queries.size * len(depths), size or 0, tile_size)
+    trials = replace(queries, rows=queries.rows.withColumn("depth", F.explode(F.lit(depths)))).split_by("depth")
     answers = grid.search(
-        to_shards_of(queries.distinct_queries(), "term_ids"),
-        to_shards_of(champions, "champion_of").withColumn("champion_of", local_terms),
+        grid.to_all_shards(trials.distinct_queries()),
+        listed.withColumn("shard", grid.shard_of("id")),
         kernels.top_champion_cosines,
         k=k,
+        candidates=k * _CANDIDATES_PER_PLACE,
         decimals=COMPARISON_DECIMALS,
     )
-    if grid.shards > 1:
-        answers = merge_matches(answers, k, comparable("score"), distinct=True)
-    return queries.with_matches(answers)
+    return trials.with_matches(merge_matches(answers, k, comparable("score")) if grid.shards > 1 else answers)
 
 
-def _calibrated_champions(queries: Vectors, items: Vectors, indexed: DataFrame, k: int, recall: float) -> DataFrame:
-    """The (``term_id``, ``id``) entries of champion lists just deep enough for the wanted recall."""
-    truth, true_pairs = _true_matches_of_sample(queries, items, k)
-    wanted = math.ceil(recall * true_pairs)
-    postings = indexed.select("id", F.inline(F.arrays_zip("term_ids", "weights"))).toDF("id", "term_id", "weight")
-    tried = _FIRST_DEPTH_TRIED
-    while True:
-        ranked = keep(top_per_group(postings, ["term_id"], [comparable("weight").desc(), "id"], tried))
-        met = ranked.join(broadcast_if_few(truth, true_pairs), "id").where(F.array_contains("terms", F.col("term_id")))
-        # One number per true match of the sample.
-        depths = sorted(met.groupBy("source", "id").agg(F.min("rank").alias("depth")).toArrow()["depth"].to_pylist())
-        if len(depths) >= wanted:
-            depth = max([k, *depths[:wanted]])
-            logger.info("Champion lists of depth %d find %d of %d sampled matches", depth, wanted, true_pairs)
-            return ranked.where(F.col("rank") <= depth)
-        tried *= _DEPTH_GROWTH
-
-
-def _true_matches_of_sample(queries: Vectors, items: Vectors, k: int) -> tuple[DataFrame, int]:
-    """Rows of a sampled ``source``, its ``terms`` and the ``id`` of a true match other than itself; their count."""
-    chosen = queries.rows.where(F.size("term_ids") > 0).orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_SAMPLE)
-    share = min(CALIBRATION_SAMPLE / max(queries.count, 1), 1)
-    kept = keep(chosen.withColumn("terms", F.col("term_ids")))
-    sample = Vectors(kept, math.ceil(queries.count * share), math.ceil(queries.entries * share))
-    pairs = nearest(sample, items, k).select("id", "terms", F.explode("matches.id")).toDF("source", "terms", "id")
-    return keep_and_count(pairs.where(F.col("source") != F.col("id")))
+def _recalls(found: DataFrame, truth: DataFrame) -> dict[int, float]:
+    """Per depth, the share of the true matches that were found."""
+    judged = found.join(truth.where(F.size("true_ids") > 0), "id")
+    hits = F.size(F.array_intersect("matches.id", "true_ids"))
+    return dict(judged.groupBy("depth").agg(F.sum(hits) / F.sum(F.size("true_ids"))).collect())

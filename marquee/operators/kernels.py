@@ -14,11 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Score cells or products handled at once.
-_SLAB = 1 << 19
+_SLAB = 1 << 21
 # Summing by sorting costs about this many times more per product than a dense accumulator costs per cell.
 _SORT_COST = 32
 # Verifying a candidate takes about this many products.
-_VERIFY_COST = 32
+VERIFY_COST = 32
 # Keeps a squared length, taken from one running sum over the whole tile, an upper bound.
 _MASS_MARGIN = 1e-6
 
@@ -87,128 +87,175 @@ def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, -k, axis=1)[:, [-k]]
 
 
-def _leading_cosines(queries: pa.Table, items: pa.Table, k: int, slack: float) -> Iterator[Entries]:
-    """Per slab, the positive cosines, except some that lie well below a query's k-th best non-peer."""
-    width = items.num_rows
-    own_cohorts, cohorts = _cohorts(queries), _cohorts(items)
-    peers = {cohort: np.flatnonzero(cohorts == cohort) for cohort in np.unique(own_cohorts)}
+def _accumulated(probes: Entries, index: Entries, width: int, floor: Callable) -> Iterator[Entries]:
+    """Per slab, the inner products of pairs that share a term.
+
+    Where that is many of all pairs, only those above ``floor(query rows, their scores)`` are listed.
+    """
 
     def effort(shared: np.ndarray) -> np.ndarray:
         return shared + np.minimum(shared * _SORT_COST, width)
 
-    for rows, cells, products in _products(_weights(queries), _weights(items), width, effort):
+    for rows, cells, products in _products(probes, index, width, effort):
         if len(cells) * _SORT_COST < len(rows) * width:
             cells, slots = np.unique(cells, return_inverse=True)
-            yield Entries(cells // width + rows.start, cells % width, np.bincount(slots, products, len(cells)))
-            continue
-        scores = np.bincount(cells, products, len(rows) * width)
-        masked = np.concatenate([i * width + peers.get(own_cohorts[row], cells[:0]) for i, row in enumerate(rows)])
-        held, scores[masked] = scores[masked], 0.0
-        least = np.maximum(_kth_best_at_least(scores.reshape(-1, width), k) - slack, 0.0)
-        scores[masked] = held
-        cells = np.flatnonzero(scores.reshape(-1, width) > least)
-        yield Entries(cells // width + rows.start, cells % width, scores[cells])
+            found = np.bincount(slots, products, len(cells))
+        else:
+            scores = np.bincount(cells, products, len(rows) * width).reshape(-1, width)
+            cells = np.flatnonzero(scores > floor(rows, scores))
+            found = scores.ravel()[cells]
+        yield Entries(cells // width + rows.start, cells % width, found)
 
 
 def _best(found: Entries, k: int, decimals: int | None, is_peer: np.ndarray) -> Entries:
     """Each query's k best peers and k best others, in one order. Ties stay in ascending item order."""
     ranked = found.value if decimals is None else np.round(found.value, decimals)
-    order = np.lexsort((-ranked, found.row))
-    found, is_peer = found.at(order), is_peer[order]
-    first = np.searchsorted(found.row, found.row)
-    peers_before = np.cumsum(is_peer) - is_peer
-    peers_before -= peers_before[first]
-    return found.at(np.where(is_peer, peers_before, np.arange(len(order)) - first - peers_before) < k)
-
-
-def _match_lists(
-    queries: pa.Table, items: pa.Table, slabs: Iterable[Entries], k: int = 0, decimals: int | None = None
-) -> Iterator[pa.RecordBatch]:
-    """Per slab, a row for each query that has ``matches``: all that were found, or the best ``k``."""
-    own_cohorts, cohorts = _cohorts(queries), _cohorts(items)
-    names, ids = queries["query"].combine_chunks(), items["id"].to_numpy()
-
-    def is_peer(found: Entries) -> np.ndarray:
-        return own_cohorts[found.row] == cohorts[found.column]
-
-    for slab in slabs:
-        found = _best(slab, k, decimals, is_peer(slab)) if k else slab
-        answered, starts = np.unique(found.row, return_index=True)
-        flat = pa.StructArray.from_arrays([ids[found.column], found.value, is_peer(found)], ["id", "score", "is_peer"])
-        matches = pa.ListArray.from_arrays(np.append(starts, len(flat)).astype(np.int32), flat)
-        if len(matches):
-            yield pa.record_batch({"query": names.take(answered), "matches": matches})
-
-
-def _verified(
-    queries: pa.Table, items: pa.Table, probes: Entries, index: Entries, is_candidate: Callable | None = None
-) -> Iterator[tuple[Entries, np.ndarray]]:
-    """Per slab, the full cosines of the pairs in which a probe meets the index, and their last shared terms."""
-    asked, offered, width = _weights(queries), _weights(items), items.num_rows
-    term_count = int(max(asked.column.max(), offered.column.max())) + 1
-    starts = np.searchsorted(offered.row, np.arange(width + 1))
-    for rows, cells, products in _products(probes, index, width, lambda shared: term_count + shared * _VERIFY_COST):
-        if is_candidate:
-            cells = cells[is_candidate(cells // width + rows.start, cells % width, products)]
-        cells = np.sort(cells)
-        query, item = np.divmod(cells[np.diff(cells, prepend=-1) > 0], width)
-        dense, own = np.zeros((len(rows), term_count)), asked.in_rows(rows)
-        dense[own.row - rows.start, own.column] = own.value
-        lengths = starts[item + 1] - starts[item]
-        met, firsts = _spans(starts[item], lengths), np.cumsum(lengths) - lengths
-        terms = offered.column[met]
-        products = dense.ravel()[np.repeat(query * term_count, lengths) + terms] * offered.value[met]
-        cosines = Entries(query + rows.start, item, np.add.reduceat(products, firsts))
-        yield cosines, np.maximum.reduceat(terms * (products > 0), firsts)
+    lists = 2 * (found.row - found.row[:1]) + is_peer
+    # Sorting one coarse key is ten times faster than sorting by two exact ones, and leaves little to sort exactly.
+    coarse = lists - ranked / (4 * np.abs(ranked).max(initial=1.0))
+    sizes = np.bincount(lists)
+    last_kept = np.cumsum(sizes) - sizes + np.minimum(sizes, k) - 1
+    close = np.flatnonzero(coarse <= np.sort(coarse)[last_kept][lists])
+    close = close[np.lexsort((-ranked[close], lists[close]))]
+    best = np.sort(close[np.arange(len(close)) - np.searchsorted(lists[close], lists[close]) < k])
+    return found.at(best[np.lexsort((-ranked[best], found.row[best]))])
+
+
+class _Tile:
+    """A block of queries and a shard of items, as arrays."""
+
+    def __init__(self, queries: pa.Table, items: pa.Table):
+        self.width = items.num_rows
+        self.own_cohorts, self.cohorts = _cohorts(queries), _cohorts(items)
+        self.names, self.ids = queries["query"].combine_chunks(), items["id"].to_numpy()
+
+    def is_peer(self, found: Entries) -> np.ndarray:
+        return self.own_cohorts[found.row] == self.cohorts[found.column]
+
+    def best(self, found: Entries, k: int, decimals: int | None = None) -> Entries:
+        return _best(found, k, decimals, self.is_peer(found))
+
+    def match_lists(self, slabs: Iterable[Entries]) -> Iterator[pa.RecordBatch]:
+        """Per slab, a row for each ``query`` that has ``matches``."""
+        for found in slabs:
+            answered, starts = np.unique(found.row, return_index=True)
+            fields = {"id": self.ids[found.column], "score": found.value, "is_peer": self.is_peer(found)}
+            flat = pa.StructArray.from_arrays(fields.values(), list(fields))
+            matches = pa.ListArray.from_arrays(np.append(starts, len(flat)).astype(np.int32), flat)
+            if len(matches):
+                yield pa.record_batch({"query": self.names.take(answered), "matches": matches})
+
+
+class _SparseTile(_Tile):
+    """A tile of sparse vectors: the queries' entries are ``asked``, the items' ``offered``."""
+
+    def __init__(self, queries: pa.Table, items: pa.Table):
+        super().__init__(queries, items)
+        self.asked, self.offered = _weights(queries), _weights(items)
+        self.term_count = int(max(self.asked.column.max(initial=0), self.offered.column.max(initial=0))) + 1
+        self.starts = np.searchsorted(self.offered.row, np.arange(self.width + 1))
+        self.peers = {cohort: np.flatnonzero(self.cohorts == cohort) for cohort in np.unique(self.own_cohorts)}
+
+    def top(self, probes: Entries, index: Entries, k: int, decimals: int) -> Iterator[Entries]:
+        """Per slab, each query's best items by the products that the probes find in the index."""
+
+        def below_kth_best_non_peer(rows: range, scores: np.ndarray) -> np.ndarray:
+            of_rows = (self.peers.get(self.own_cohorts[row], self.starts[:0]) for row in rows)
+            cells, masked = scores.ravel(), np.concatenate([i * self.width + own for i, own in enumerate(of_rows)])
+            held, cells[masked] = cells[masked], 0.0
+            bound = _kth_best_at_least(scores, k)
+            cells[masked] = held
+            return np.maximum(bound - 2 * 10.0**-decimals, 0.0)
+
+        for found in _accumulated(probes, index, self.width, below_kth_best_non_peer):
+            yield self.best(found, k, decimals)
+
+    def verified(self, query: np.ndarray, item: np.ndarray) -> Iterator[tuple[Entries, np.ndarray]]:
+        """Per slab, the full cosines of the distinct pairs, and the last term that each pair shares."""
+        cells = np.sort(query * self.width + item)
+        pairs = Entries(*np.divmod(cells, self.width), cells).at(np.diff(cells, prepend=-1) > 0)
+        height = max(_SLAB // self.term_count, 1)
+        for first in range(query.min(), query.max() + 1, height) if len(query) else ():
+            rows = range(first, min(first + height, query.max() + 1))
+            dense, own, slab = np.zeros((len(rows), self.term_count)), self.asked.in_rows(rows), pairs.in_rows(rows)
+            dense[own.row - first, own.column] = own.value
+            lengths = self.starts[slab.column + 1] - self.starts[slab.column]
+            met, firsts = _spans(self.starts[slab.column], lengths), np.cumsum(lengths) - lengths
+            terms = self.offered.column[met]
+            products = dense[np.repeat(slab.row - first, lengths), terms] * self.offered.value[met]
+            last_shared = np.maximum.reduceat(terms * (products > 0), firsts)
+            yield slab._replace(value=np.add.reduceat(products, firsts)), last_shared
+
+
+def _at_places(entries: Entries, places: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the entries at each row's ``places``, and of their rows' first entries."""
+    rows, offsets = _flat(places)
+    first = np.searchsorted(entries.row, rows)
+    return first + offsets, first
+
+
+def _reaches(entries: Entries, places: pa.ChunkedArray) -> Entries:
+    """The entries at the places, each with the length of its vector up to and including it."""
+    (chosen, first), mass = _at_places(entries, places), np.append(0.0, np.cumsum(entries.value**2))
+    return entries.at(chosen)._replace(value=np.sqrt(mass[chosen + 1] - mass[first] + _MASS_MARGIN))
 
 
 def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
     """For each sparse query, its most similar items above 0."""
-    return _match_lists(queries, items, _leading_cosines(queries, items, k, 2 * 10.0**-decimals), k, decimals)
+    tile = _SparseTile(queries, items)
+    return tile.match_lists(tile.top(tile.asked, tile.offered, k, decimals))
 
 
-def top_champion_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
-    """For each sparse query, the most similar among the items that are ``champion_of`` one of its terms."""
-    champions, terms = _flat(items["champion_of"])
-    slabs = _verified(queries, items, _weights(queries), Entries(champions, terms, np.ones(len(terms))))
-    return _match_lists(queries, items, (found for found, _ in slabs), k, decimals)
+def top_champion_cosines(
+    queries: pa.Table, items: pa.Table, k: int, candidates: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """For each sparse query, the most similar of the candidates that lead in champion lists of its ``depth``."""
+    tile, depths = _SparseTile(queries, items), queries["depth"].to_numpy()
+    champions, ranks = tile.offered.at(_at_places(tile.offered, items["places"])[0]), _flat(items["ranks"])[1]
+    for depth in np.unique(depths):
+        probes = tile.asked.at(depths[tile.asked.row] == depth)
+        for leading in tile.top(probes, champions.at(ranks <= depth), candidates, decimals):
+            slabs = tile.verified(leading.row, leading.column)
+            yield from tile.match_lists(tile.best(cosines, k, decimals) for cosines, _ in slabs)
 
 
-def _reaches(vectors: pa.Table) -> Entries:
-    """The entries at the ``indexed_places``, each with the length of its vector up to and including it."""
-    entries, (rows, places) = _weights(vectors), _flat(vectors["indexed_places"])
-    mass, first = np.append(0.0, np.cumsum(entries.value**2)), np.searchsorted(entries.row, rows)
-    return Entries(rows, entries.column[first + places], np.sqrt(mass[first + places + 1] - mass[first] + _MASS_MARGIN))
+def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> Iterator[pa.RecordBatch]:
+    """The pairs above the floor; two rows that are on both sides pair up once.
 
+    If the rows have ``indexed_places``, only the pairs whose last shared term is indexed here.
+    """
+    tile, query_ids = _SparseTile(queries, items), queries["query"].to_numpy()
+    first_partner = np.where(np.isin(query_ids, tile.ids), np.searchsorted(tile.ids, query_ids), 0)
 
-def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> Iterator[pa.RecordBatch]:
-    """The pairs above the floor whose last shared term is indexed here. Rows on both sides pair up only once."""
-    probes, query_ids, item_ids = _reaches(queries), queries["query"].to_numpy(), items["id"].to_numpy()
-    first_partner = np.where(np.isin(query_ids, item_ids), np.searchsorted(item_ids, query_ids), 0)
-    own_terms = np.unique(probes.column)
+    def qualifying(found: Entries) -> Entries:
+        return found.at((found.value > floor) & (found.column >= first_partner[found.row]))
 
-    def is_candidate(query: np.ndarray, item: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        return (reach > floor) & (item >= first_partner[query])
+    def filtered() -> Iterator[Entries]:
+        probes, index = _reaches(tile.asked, queries["indexed_places"]), _reaches(tile.offered, items["indexed_places"])
+        own_terms = np.unique(probes.column)
+        for rows, cells, reach in _products(probes, index, tile.width, lambda shared: shared * VERIFY_COST):
+            met = qualifying(Entries(cells // tile.width + rows.start, cells % tile.width, reach))
+            for cosines, last_shared in tile.verified(met.row, met.column):
+                yield cosines.at(np.isin(last_shared, own_terms))
 
-    slabs = _verified(queries, items, probes, _reaches(items), is_candidate)
-    kept = (found.at((found.value > floor) & np.isin(last_shared, own_terms)) for found, last_shared in slabs)
-    return _match_lists(queries, items, kept)
+    is_indexed = "indexed_places" in queries.column_names
+    slabs = filtered() if is_indexed else _accumulated(tile.asked, tile.offered, tile.width, lambda *_: floor)
+    return tile.match_lists(map(qualifying, slabs))
 
 
 def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
     """For each dense query, the items with the greatest inner product, other than its ``excluded`` ids."""
+    tile, (owners, barred_ids) = _Tile(queries, items), _flat(queries["excluded"])
     factors = _flat(queries["factors"])[1].reshape(queries.num_rows, -1)
-    item_factors = _flat(items["factors"])[1].reshape(items.num_rows, -1).T.copy()
-    ids, (owners, excluded_ids) = items["id"].to_numpy(), _flat(queries["excluded"])
-    excluded = Entries(owners, np.searchsorted(ids, excluded_ids), excluded_ids).at(np.isin(excluded_ids, ids))
-    height = max(8, _SLAB // items.num_rows)
-
-    def scored() -> Iterator[Entries]:
-        for first in range(0, queries.num_rows, height):
-            scores = factors[first : first + height] @ item_factors
-            barred = excluded.in_rows(range(first, first + height))
-            scores[barred.row - first, barred.column] = -np.inf
-            cells = np.flatnonzero(scores >= np.maximum(_kth_best_at_least(scores, k), np.finfo(float).min))
-            yield Entries(cells // items.num_rows + first, cells % items.num_rows, scores.ravel()[cells])
-
-    return _match_lists(queries, items, scored(), k)
+    item_factors = _flat(items["factors"])[1].reshape(tile.width, -1).T.copy()
+    excluded = Entries(owners, np.searchsorted(tile.ids, barred_ids), barred_ids).at(np.isin(barred_ids, tile.ids))
+    height = max(8, _SLAB // tile.width)
+
+    def best_from(first: int) -> Entries:
+        scores = factors[first : first + height] @ item_factors
+        barred = excluded.in_rows(range(first, first + height))
+        scores[barred.row - first, barred.column] = -np.inf
+        cells = np.flatnonzero(scores >= np.maximum(_kth_best_at_least(scores, k), np.finfo(float).min))
+        return tile.best(Entries(cells // tile.width + first, cells % tile.width, scores.ravel()[cells]), k)
+
+    return tile.match_lists(map(best_from, range(0, queries.num_rows, height)))

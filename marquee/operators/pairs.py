@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +21,15 @@ from marquee.functions.numbers import COMPARISON_DECIMALS, comparable, hash_buck
 from marquee.operators import kernels
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.similarity import Vectors, nearest, without_self
-from marquee.operators.staging import keep_and_measure, task_count, with_computed_once
+from marquee.operators.staging import keep, task_count, with_computed_once
 from marquee.operators.tiles import TILE_SIZE, run_tiles
 
 _COPIES_PER_CHUNK = 256
 _MAX_TERM_BUCKETS = 1 << 16
-_LEAST_BUCKET_SIZE = 400_000
+_LEAST_PART_SIZE, _LEAST_BUCKET_SIZE = 30_000, 400_000
 # For steps that turn each vector entry into many rows.
 _EXPANDED_ENTRIES_PER_TASK = (10_000, 500_000)
-_NEAR_COPY = 0.7
+_NEAR_COPY = 0.8
 
 
 def pairs_above(vectors: Vectors, floor: float, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -52,13 +53,8 @@ def pairs_above(vectors: Vectors, floor: float, tile_size: int = TILE_SIZE) -> D
 def _similar_fingerprints(vectors: Vectors, floor: float, tile_size: int) -> DataFrame:
     """Pairs of distinct vectors that reach the floor, each vector with itself included."""
     lenient_floor = max(floor - 10.0**-COMPARISON_DECIMALS, 0.0)
-    distinct, measured = keep_and_measure(
-        _with_indexed_places(vectors.first_copies(1), lenient_floor),
-        size=F.sum(F.size("term_ids").cast("bigint") * F.size("indexed_places")),
-    )
-    size = measured["size"] or 0
-    buckets = min(task_count(distinct.sparkSession, size, _LEAST_BUCKET_SIZE, tile_size), _MAX_TERM_BUCKETS)
-    found = _self_join(_in_term_buckets(distinct, buckets), buckets, lenient_floor, tile_size)
+    distinct = keep(_with_indexed_places(vectors.first_copies(1), lenient_floor))
+    found = _self_join(*_bucketed(distinct, tile_size), lenient_floor)
     pairs = found.select("query", F.inline("matches")).where(comparable("score") >= floor)
     for key, side in (("query", "a"), ("id", "b")):
         names = distinct.select(F.col("id").alias(key), F.col("fingerprint").alias(f"fingerprint_{side}"))
@@ -66,6 +62,27 @@ def _similar_fingerprints(vectors: Vectors, floor: float, tile_size: int) -> Dat
     return pairs.select("fingerprint_a", "fingerprint_b", "score")
 
 
+def _bucketed(vectors: DataFrame, tile_size: int) -> tuple[DataFrame, list[int]]:
+    """The vectors in the buckets where they meet, and into how many parts each bucket must be cut.
+
+    At a low floor the filter lets so many candidates through that verifying them costs more than summing over
+    all shared terms. Both costs follow from the lengths of the posting lists, and the cheaper way is taken.
+    """
+    spark, is_indexed = vectors.sparkSession, F.col("pos") >= F.get("indexed_places", 0)
+    postings = vectors.select(F.posexplode("term_ids"), F.size("term_ids").alias("size"), "indexed_places")
+    lists = postings.groupBy(F.col("col") % _MAX_TERM_BUCKETS).agg(
+        F.count("*"), F.count_if(is_indexed), F.sum(F.when(is_indexed, F.col("size")).otherwise(0))
+    )
+    terms, lengths, indexed, sizes = (column.to_numpy() for column in lists.toArrow().columns)
+    if np.square(indexed, dtype=float).sum() * kernels.VERIFY_COST > np.square(lengths, dtype=float).sum():
+        busy_parts = math.isqrt(2 * task_count(spark, int(lengths.sum()), _LEAST_PART_SIZE, tile_size))
+        parts = max(math.ceil(lengths.sum() / tile_size), busy_parts)
+        return vectors.select("id", "term_ids", "weights", F.lit(0).alias("bucket")), [parts]
+    buckets = min(task_count(spark, int(sizes.sum()), _LEAST_BUCKET_SIZE, tile_size), _MAX_TERM_BUCKETS)
+    bucket_sizes = np.minimum(np.bincount(terms % buckets, sizes, buckets), lengths.sum())
+    return _in_term_buckets(vectors, buckets), [max(math.ceil(size / tile_size), 1) for size in bucket_sizes]
+
+
 def _with_indexed_places(vectors: DataFrame, floor: float) -> DataFrame:
     """Sort each vector by term, and add the places from which on it is at least as long as the floor."""
 
@@ -85,17 +102,15 @@ def _in_term_buckets(vectors: DataFrame, buckets: int) -> DataFrame:
     """Each vector once per ``bucket`` of its indexed terms, with only that bucket's ``indexed_places``."""
 
     def bucket_at(place: Column) -> Column:
-        return F.col("term_ids")[place] % buckets
+        return F.col("term_ids")[place] % _MAX_TERM_BUCKETS % buckets
 
     placed = vectors.withColumn("bucket", F.explode(F.array_distinct(F.transform("indexed_places", bucket_at))))
     own_places = F.filter("indexed_places", lambda place: bucket_at(place) == F.col("bucket"))
     return placed.select("id", "term_ids", "weights", "bucket", own_places.alias("indexed_places"))
 
 
-def _self_join(members: DataFrame, buckets: int, floor: float, tile_size: int) -> DataFrame:
+def _self_join(members: DataFrame, part_counts: list[int], floor: float) -> DataFrame:
     """Search each bucket against itself. A hot bucket is cut into parts, with one tile for every two of them."""
-    sizes = dict(members.groupBy("bucket").agg(F.sum(F.size("term_ids"))).collect())
-    part_counts = [math.ceil(sizes.get(bucket, 1) / tile_size) for bucket in range(buckets)]
     *first_tiles, tile_count = accumulate((count * (count + 1) // 2 for count in part_counts), initial=0)
     parts, first_tile = (
         nested_literal(table, "array<bigint>")[F.col("bucket")] for table in (part_counts, first_tiles)

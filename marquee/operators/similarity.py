@@ -24,12 +24,14 @@ from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
 class Vectors:
     """Stored rows with an ``id``, ``term_ids``, ``weights`` and a ``fingerprint`` shared by equal vectors.
 
-    ``count`` and ``entries`` are upper bounds of their rows and weights, and size the search.
+    ``count`` and ``entries`` are upper bounds of their rows and weights, and size the search. ``traits`` names
+    the further columns that the search needs and the fingerprint covers.
     """
 
     rows: DataFrame
     count: int
     entries: int
+    traits: tuple[str, ...] = ()
 
     @classmethod
     def kept(cls, rows: DataFrame) -> Vectors:
@@ -51,18 +53,23 @@ class Vectors:
 
     def first_copies(self, copies: int) -> DataFrame:
         """The non-empty vectors, but of equal ones only the ``copies`` with the least ids."""
-        columns = [name for name in ("id", "fingerprint", "term_ids", "weights", "cohort") if name in self.rows.columns]
-        filled = self.rows.select(columns).where(F.size("term_ids") > 0)
+        filled = self.rows.select(
+            "id", "fingerprint", "term_ids", "weights", *self.traits
+        ).where(F.size("term_ids") > 0)
         return top_per_group(filled, ["fingerprint"], ["id"], copies).drop("rank")
 
     def distinct_queries(self) -> DataFrame:
         """One of each non-empty vector, with its fingerprint as the ``query``."""
         return self.first_copies(1).withColumnRenamed("fingerprint", "query").drop("id")
 
+    def split_by(self, trait: str) -> Vectors:
+        """Let rows count as equal only if they also agree in the column ``trait``."""
+        rows = self.rows.withColumn("fingerprint", F.concat_ws(f"/{trait}=", "fingerprint", trait))
+        return replace(self, rows=rows, traits=(*self.traits, trait))
+
     def with_cohort(self, cohort: Column) -> Vectors:
         """Put each row in a numbered cohort, or in none for null. Rows of the same cohort are peers."""
-        rows = self.rows.withColumn("cohort", cohort)
-        return replace(self, rows=rows.withColumn("fingerprint", F.concat_ws("/", "fingerprint", "cohort")))
+        return replace(self, rows=self.rows.withColumn("cohort", cohort)).split_by("cohort")
 
     def with_matches(self, answers: DataFrame) -> DataFrame:
         """The rows without their vectors, each with the ``matches`` found for its fingerprint."""

@@ -90,14 +90,9 @@ def run_tiles(queries: DataFrame, items: DataFrame, tile_count: int, kernel: Ker
     return tiles.applyInArrow(search_tile, f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}")
 
 
-def merge_matches(partial: DataFrame, k: int, ranked_by: Column, distinct: bool = False) -> DataFrame:
-    """Merge each ``query``'s lists into one, of its k best peers and k best others.
-
-    With ``distinct``, an item may stand in several of the lists.
-    """
+def merge_matches(partial: DataFrame, k: int, ranked_by: Column) -> DataFrame:
+    """Merge each ``query``'s lists from different shards into one, of its k best peers and k best others."""
     found = partial.select("query", F.inline("matches"))
-    if distinct:
-        found = found.groupBy("query", "id", "is_peer").agg(F.max("score").alias("score"))
     best = top_per_group(found, ["query", "is_peer"], [ranked_by.desc(), "id"], k)
     entry = F.struct((-ranked_by).alias("order"), F.struct("id", "score", "is_peer").alias("match"))
     return best.groupBy("query").agg(F.sort_array(F.collect_list(entry))["match"].alias("matches"))

@@ -96,7 +96,7 @@ def similar_pairs(spark: SparkSession, data_dir: str, min_similarity: float = 0.
     return pairs_above(fitted_model(spark, data_dir).vectors, min_similarity).toDF("movie_a", "movie_b", "similarity")
 
 
-def approximate_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.88) -> DataFrame:
+def approximate_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.86) -> DataFrame:
     """About the ten most similar movies of every movie, without comparing all pairs."""
     return fitted_model(spark, data_dir).approximated(recall).neighbours(10)
 

@@ -92,8 +92,13 @@ def test_lists_are_complete_with_and_without_peers(vectors, matrix, tile_size):
     assert_rows(as_lists(others), best_of((matrix @ matrix.T) * (cohorts[:, None] != cohorts), 7))
 
 
-@pytest.mark.parametrize(("floor", "tile_size"), [(0.05, TILE_SIZE), (0.5, 40)], ids=["one bucket", "split buckets"])
-def test_every_pair_above_the_floor_comes_once(vectors, matrix, floor, tile_size, monkeypatch):
+@pytest.mark.parametrize(
+    ("floor", "verify_cost", "tile_size"),
+    [(0.05, 32, 800), (0.3, 0, TILE_SIZE), (0.5, 0, 40)],
+    ids=["summed", "filtered", "filtered in split buckets"],
+)
+def test_every_pair_above_the_floor_comes_once(vectors, matrix, floor, verify_cost, tile_size, monkeypatch):
+    monkeypatch.setattr(kernels, "VERIFY_COST", verify_cost)
     monkeypatch.setattr(tiles, "_MAX_TASKS", 5)
     scores = np.triu(matrix @ matrix.T, 1)
     expected = [(int(a), int(b), float(scores[a, b])) for a, b in np.argwhere(scores.round(9) >= floor)]
@@ -118,7 +123,7 @@ def test_greatest_cosine(spark, terms, copies):
 
 @pytest.mark.parametrize("tile_size", [TILE_SIZE, 1200], ids=["one shard", "many shards"])
 def test_champion_lists_deepen_until_the_recall_is_met(spark, monkeypatch, tile_size):
-    monkeypatch.setattr(champions, "_FIRST_DEPTH_TRIED", 4)
+    monkeypatch.setattr(champions, "_DEPTHS_PER_TRIAL", 2)
     monkeypatch.setattr(champions, "CALIBRATION_SAMPLE", 200)
     matrix = unit_rows(600, 60, 0.08, seed=2, copies=False)
     scores = matrix @ matrix.T * (1 - np.eye(len(matrix)))
