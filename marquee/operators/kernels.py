@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 _SLAB = 1 << 21
 # Summing by sorting costs about this many times more per product than a dense accumulator costs per cell.
 _SORT_COST = 32
+# From this share of a tile's pairs on, a term is cheaper as a dense column; and the most cells for such columns.
+_HOT_PAIR_SHARE, _MAX_DENSE_INDEX = 0.02, 1 << 24
 # Verifying a candidate takes about this many products.
 VERIFY_COST = 32
 # Keeps a squared length, taken from one running sum over the whole tile, an upper bound.
@@ -87,21 +89,40 @@ def _kth_best_at_least(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(maxima, -k, axis=1)[:, [-k]]
 
 
+def _hot_terms(probes: Entries, index: Entries, width: int) -> np.ndarray:
+    """The terms shared by so many pairs that a matrix product beats their posting lists, as far as memory allows."""
+    term_count = max(probes.column.max(initial=0), index.column.max(initial=0)) + 1
+    pairs = np.bincount(probes.column, minlength=term_count) * np.bincount(index.column, minlength=term_count)
+    hottest = np.argsort(-pairs)[: _MAX_DENSE_INDEX // width]
+    return np.sort(hottest[pairs[hottest] > _HOT_PAIR_SHARE * (probes.row.max(initial=0) + 1) * width])
+
+
+def _as_dense(entries: Entries, rows: range, terms: np.ndarray) -> np.ndarray:
+    """The entries of these rows, all of which must have one of the terms, as a matrix."""
+    matrix, own = np.zeros((len(rows), len(terms))), entries.in_rows(rows)
+    matrix[own.row - rows.start, np.searchsorted(terms, own.column)] = own.value
+    return matrix
+
+
 def _accumulated(probes: Entries, index: Entries, width: int, floor: Callable) -> Iterator[Entries]:
     """Per slab, the inner products of pairs that share a term.
 
     Where that is many of all pairs, only those above ``floor(query rows, their scores)`` are listed.
     """
+    hot = _hot_terms(probes, index, width)
+    is_hot, hot_probes = np.isin(index.column, hot), probes.at(np.isin(probes.column, hot))
+    hot_index = _as_dense(index.at(is_hot), range(width), hot).T
 
     def effort(shared: np.ndarray) -> np.ndarray:
-        return shared + np.minimum(shared * _SORT_COST, width)
+        return shared + (width if len(hot) else np.minimum(shared * _SORT_COST, width))
 
-    for rows, cells, products in _products(probes, index, width, effort):
-        if len(cells) * _SORT_COST < len(rows) * width:
+    for rows, cells, products in _products(probes, index.at(~is_hot), width, effort):
+        if not len(hot) and len(cells) * _SORT_COST < len(rows) * width:
             cells, slots = np.unique(cells, return_inverse=True)
             found = np.bincount(slots, products, len(cells))
         else:
-            scores = np.bincount(cells, products, len(rows) * width).reshape(-1, width)
+            scores = _as_dense(hot_probes, rows, hot) @ hot_index if len(hot) else np.zeros((len(rows), width))
+            np.add.at(scores.ravel(), cells, products)
             cells = np.flatnonzero(scores > floor(rows, scores))
             found = scores.ravel()[cells]
         yield Entries(cells // width + rows.start, cells % width, found)
@@ -177,8 +198,7 @@ class _SparseTile(_Tile):
         height = max(_SLAB // self.term_count, 1)
         for first in range(query.min(), query.max() + 1, height) if len(query) else ():
             rows = range(first, min(first + height, query.max() + 1))
-            dense, own, slab = np.zeros((len(rows), self.term_count)), self.asked.in_rows(rows), pairs.in_rows(rows)
-            dense[own.row - first, own.column] = own.value
+            dense, slab = _as_dense(self.asked, rows, np.arange(self.term_count)), pairs.in_rows(rows)
             lengths = self.starts[slab.column + 1] - self.starts[slab.column]
             met, firsts = _spans(self.starts[slab.column], lengths), np.cumsum(lengths) - lengths
             terms = self.offered.column[met]

@@ -138,14 +138,18 @@ class ContentModel:
     def write(self, path: str, with_neighbours: bool = True) -> None:
         """Write tables and parameters to a new folder. A model that only serves searches needs no neighbours."""
         spark = self.movies.sparkSession
-        tables = {"neighbours": self.serving_lists()} if with_neighbours else {}
-        tables |= {
-            "movies": self.movies,
-            "lexicon": self.lexicon.words,
-            "vocabulary": self.vocabulary.terms,
-            "weights": self.vectors.rows,
+        tables = {
+            "movies": lambda: self.movies,
+            "lexicon": lambda: self.lexicon.words,
+            "vocabulary": lambda: self.vocabulary.terms,
+            "weights": lambda: self.vectors.rows,
+            **({"neighbours": self.serving_lists} if with_neighbours else {}),
         }
-        side_by_side(spark, *(partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()))
+
+        def write_table(name: str) -> None:
+            tables[name]().write.parquet(f"{path}/{name}")
+
+        side_by_side(spark, *(partial(write_table, name) for name in tables))
         parameters = {
             "tfidf": asdict(self.settings),
             "neighbours_per_movie": MAX_NEIGHBOURS if with_neighbours else 0,

@@ -59,10 +59,10 @@ def vectors(spark, matrix) -> Vectors:
     return Vectors.kept(frame(spark, SCHEMA, records(matrix)))
 
 
-@settings(max_examples=40, deadline=None, database=None)
+@settings(max_examples=100, deadline=None, database=None)
 @given(
     st.integers(1, 500),
-    st.sampled_from([(5, 0.5), (60, 0.1), (3000, 0.001)]),
+    st.sampled_from([(5, 0.5), (60, 0.14), (200, 0.05), (3000, 0.001)]),
     st.integers(1, 60),
     st.booleans(),
     st.integers(0, 99),
