@@ -49,6 +49,11 @@ def as_utc(instant: Column) -> Column:
     return moment(date(1970, 1, 1)) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
 
 
+def epoch_microseconds(ts: Column) -> Column:
+    """The microseconds from 1970 to a zone-less UTC timestamp."""
+    return F.unix_micros(as_instant(ts))
+
+
 def as_instant(ts: Column) -> Column:
     """The instant that a zone-less UTC timestamp stands for. Watermarks need instants."""
     return F.timestamp_seconds((ts - moment(date(1970, 1, 1))).cast("decimal(20,6)"))

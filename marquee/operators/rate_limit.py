@@ -3,8 +3,10 @@
 Refused calls do not count, so each decision depends on earlier ones and no window frame expresses it. But the
 dependence is short-lived: if a client made at most ``limit`` calls in an hour's last two minutes, those of the
 last minute all passed, whatever came before, and the next hour can be decided from them alone. A client's
-history is cut at every such hour, so even a client with most of the traffic is spread over the cluster. Only
-hours linked by unbroken overload are decided in one go, streaming, with ``limit`` timestamps as the only state.
+history is cut at every such hour into stretches, which are decided side by side.
+
+A stretch with too many calls for one task, a flood, never goes through one. Its calls are counted per timestamp,
+one pass over those counts finds the few that pass, and a join on the call id labels them all.
 """
 
 from __future__ import annotations
@@ -17,13 +19,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.clock import epoch_microseconds
 from marquee.operators.joins import skew_safe_join
+from marquee.operators.ranking import top_per_group
+from marquee.operators.staging import broadcast_if_few, keep, keep_and_measure
 
 WINDOW_MICROSECONDS = 60_000_000
+# About half a minute of work for one task. Below that, the extra shuffles of a flood cost more than they save.
+MAX_STRETCH_CALLS = 20_000_000
 DECISION_SCHEMA = "call_id bigint, client_ip string, ts timestamp_ntz, recent_admitted int, admitted boolean"
 
+_STRETCH = ("stretch", "client_ip")
+# A flood's counts travel in one row per period of this length, which must not exceed the window.
+_PERIOD_MICROSECONDS = 10_000_000
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
-def admit(calls: DataFrame, limit: int) -> DataFrame:
+def admit(calls: DataFrame, limit: int, max_stretch_calls: int = MAX_STRETCH_CALLS) -> DataFrame:
     """Decide each call (``call_id``, ``client_ip``, ``ts``) in order of time and id. Repeated rows count once.
 
     ``recent_admitted`` counts the client's earlier admitted calls that are less than a minute old. Calls
@@ -31,38 +44,108 @@ def admit(calls: DataFrame, limit: int) -> DataFrame:
     """
     if limit < 1:
         raise ValueError("The limit must be at least 1.")
-    hour, known_client = F.col("hour"), F.col("client_ip").isNotNull()
-    # A call of an hour's last minute is also handed to the next hour, as context.
+    hour, first_hour, known_client = F.col("hour"), F.col("first_hour"), F.col("client_ip").isNotNull()
+    busy, measured = keep_and_measure(
+        _busy_hours(calls.where(known_client), limit, max_stretch_calls), count=F.count("*"), floods=F.count("is_flood")
+    )
+    # A call of an hour's last minute is also handed to the next hour, as context, if that starts a stretch.
     roles = F.when(known_client & (F.minute("ts") == 59), F.lit([False, True])).otherwise(F.lit([False]))
-    placed = calls.select("call_id", "client_ip", "ts", F.explode(roles).alias("is_context")).withColumn(
+    handed = calls.select("call_id", "client_ip", "ts", F.explode(roles).alias("is_context")).withColumn(
         "hour", _hour_number() + F.col("is_context").cast("int")
     )
-    linked = skew_safe_join(placed, _linked_hours(calls.where(known_client), limit), ["client_ip", "hour"], "left")
-    stretch = F.when(known_client, F.coalesce("first_hour", hour)).otherwise(F.col("call_id"))
-    return (
-        linked.where(~F.col("is_context") | F.col("first_hour").isNull())
-        .select("call_id", "client_ip", "ts", "is_context", stretch.alias("stretch"))
-        .repartition("client_ip", "stretch")
-        .sortWithinPartitions("stretch", "client_ip", "ts", "call_id")
-        .mapInArrow(_decider(limit), DECISION_SCHEMA)
+    placed = (
+        skew_safe_join(handed, broadcast_if_few(busy, measured["count"]), ["client_ip", "hour"], "left")
+        .where(~F.col("is_context") | (F.coalesce(first_hour, hour) == hour))
+        .withColumn("stretch", F.when(known_client, F.coalesce(first_hour, hour)).otherwise(F.col("call_id")))
+    )
+    columns, in_flood = [*_STRETCH, "ts", "call_id", "is_context"], F.col("is_flood").isNotNull()
+    decided = _in_order(placed.where(~in_flood).select(columns), "ts", "call_id").mapInArrow(
+        _decider(limit), DECISION_SCHEMA
     )
+    if not measured["floods"]:
+        return decided
+    return decided.unionByName(_decide_floods(placed.where(in_flood).select(columns), limit))
 
 
 def _hour_number() -> Column:
     return F.unix_date(F.to_date("ts")).cast("bigint") * 24 + F.hour("ts")
 
 
-def _linked_hours(calls: DataFrame, limit: int) -> DataFrame:
-    """The hours that a client enters under load, each with the ``first_hour`` of its unbroken stretch."""
-    entered = calls.where(F.minute("ts") >= 58).groupBy("client_ip", (_hour_number() + 1).alias("hour")).count()
-    hour, in_order = F.col("hour"), Window.partitionBy("client_ip").orderBy("hour")
-    opened_at = F.when(~F.lag(hour).over(in_order).eqNullSafe(hour - 1), hour - 1)
-    opened = entered.where(F.col("count") > limit).withColumn("opened_at", opened_at)
-    return opened.select("client_ip", "hour", F.max("opened_at").over(in_order).alias("first_hour"))
+def _in_order(rows: DataFrame, *order: str) -> DataFrame:
+    return rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *order)
+
+
+def _busy_hours(calls: DataFrame, limit: int, max_stretch_calls: int) -> DataFrame:
+    """The hours of stretches that are long or large: their ``first_hour``, and ``is_flood`` or null."""
+    hour, ends_loaded, in_order = F.col("hour"), F.col("closing") > limit, Window.partitionBy(
+        "client_ip"
+    ).orderBy("hour")
+    hours = calls.groupBy("client_ip", _hour_number().alias("hour")).agg(
+        F.count("*").alias("calls"), F.count_if(F.minute("ts") >= 58).alias("closing")
+    )
+    # An hour that ends under load draws the next one into its stretch.
+    steps = F.explode(F.when(ends_loaded, F.lit([0, 1])).when(F.col("calls") > max_stretch_calls, F.lit([0])))
+    members = hours.withColumn("step", steps).groupBy("client_ip", (hour + F.col("step")).alias("hour")).agg(
+        F.sum(F.when(F.col("step") == 0, F.col("calls"))).alias("calls"), (F.max("step") == 0).alias("is_first")
+    )
+    stretched = members.withColumn("first_hour", F.max(F.when(F.col("is_first"), hour)).over(in_order))
+    stretch_calls = F.sum("calls").over(Window.partitionBy("client_ip", "first_hour"))
+    is_flood = F.when(stretch_calls > max_stretch_calls, True)
+    return stretched.select("client_ip", "hour", "first_hour", is_flood.alias("is_flood"))
+
+
+def _decide_floods(calls: DataFrame, limit: int) -> DataFrame:
+    distinct = calls.distinct().withColumn("micros", epoch_microseconds(F.col("ts")))
+    # Of the calls at one timestamp, no more than the limit can pass.
+    contenders = keep(top_per_group(distinct, [*_STRETCH, "micros"], ["call_id"], limit, "turn"))
+    periods = (
+        contenders.groupBy(*_STRETCH, "micros")
+        .count()
+        .groupBy(*_STRETCH, (F.col("micros") - F.pmod("micros", F.lit(_PERIOD_MICROSECONDS))).alias("period"))
+        .agg(F.sort_array(F.collect_list(F.struct("micros", "count"))).alias("moments"))
+    )
+    passing = _in_order(periods, "period").mapInArrow(
+        _flood_decider(limit), "stretch bigint, client_ip string, micros bigint, turn bigint, recent bigint"
+    )
+    admitted = contenders.where(~F.col("is_context")).join(passing, [*_STRETCH, "micros", "turn"])
+    labelled = distinct.where(~F.col("is_context")).join(admitted.select("call_id", "recent"), "call_id", "left")
+    return labelled.select(
+        "call_id",
+        "client_ip",
+        "ts",
+        F.coalesce("recent", F.lit(limit)).cast("int").alias("recent_admitted"),
+        F.col("recent").isNotNull().alias("admitted"),
+    )
+
+
+def _flood_decider(limit: int) -> BatchFunction:
+    """From counts per timestamp, the timestamp and the ``turn`` within it of each admitted call."""
+    window, turns = WINDOW_MICROSECONDS, np.arange(limit)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = recent = None
+        for batch in filter(len, batches):
+            owners, found = batch.select(_STRETCH), []
+            for row, (owner, moments) in enumerate(zip(owners.to_pylist(), batch["moments"])):
+                times, counts = (field.to_numpy() for field in moments.values.flatten())
+                if owner != current:
+                    current, recent = owner, np.full(limit, times[0] - window)
+                before = np.append(0, np.cumsum(counts))
+                chosen = np.maximum.accumulate(before[np.searchsorted(times, recent + window)] - turns) + turns
+                chosen = chosen[chosen < before[-1]]
+                at = np.searchsorted(before, chosen, "right") - 1
+                history = np.append(recent, times[at])
+                active = limit + turns[: len(at)] - np.searchsorted(history, times[at] - window, "right")
+                found.append(np.stack([np.full(len(at), row), times[at], chosen - before[at] + 1, active]))
+                recent = history[-limit:]
+            rows, *values = np.hstack(found)
+            yield pa.record_batch([*owners.take(rows).columns, *values], [*_STRETCH, "micros", "turn", "recent"])
+
+    return decide
 
 
-def _decider(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It is a closure so that it travels to executors that lack this package."""
+def _decider(limit: int) -> BatchFunction:
+    """The decisions for calls in order. This is a closure so that it travels to executors that lack this package."""
     window, turns = WINDOW_MICROSECONDS, np.arange(limit)
 
     def same_as_before(column: pa.Array) -> np.ndarray:

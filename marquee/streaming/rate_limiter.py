@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.clock import as_instant, hour_start
+from marquee.functions.clock import epoch_microseconds, hour_start
 from marquee.operators.rate_limit import DECISION_SCHEMA, WINDOW_MICROSECONDS, admit
 from marquee.operators.staging import keep_and_measure
 from marquee.plans.traffic.calls import CALLS_PER_MINUTE
@@ -32,7 +32,7 @@ def start_rate_limiter(
     """
     decisions = Table(spark, output, DECISION_SCHEMA)
     state = Table(spark, f"{output}/recent", DECISION_SCHEMA)
-    position, micros = F.struct("ts", "call_id"), F.unix_micros(as_instant(F.col("ts")))
+    position, micros = F.struct("ts", "call_id"), epoch_microseconds(F.col("ts"))
 
     def decide(calls: DataFrame, label: str) -> None:
         if state.versions.has_label(label):

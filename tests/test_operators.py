@@ -152,8 +152,12 @@ def test_samples_are_uniform_ordered_draws_that_ignore_row_order(spark):
     assert all(145 < count < 255 for count in frequencies.values())
 
 
-@pytest.mark.parametrize("limit", [1, 4])
-def test_admission_matches_a_call_by_call_limiter(spark, limit):
+@pytest.mark.parametrize(
+    ("limit", "max_stretch_calls"),
+    [(1, 10_000), (4, 10_000), (4, 400), (3, 0)],
+    ids=["limit of one", "no flood", "one flood", "only floods"],
+)
+def test_admission_matches_a_call_by_call_limiter(spark, limit, max_stretch_calls):
     rng, start = random.Random(limit), datetime(1969, 12, 31, 22, 30)
     seconds = {
         "overloaded for hours": [rng.randrange(0, 3 * 3600, 5) for _ in range(2500)],
@@ -165,12 +169,13 @@ def test_admission_matches_a_call_by_call_limiter(spark, limit):
     calls = [{"call_id": i, "client_ip": client, "ts": ts} for i, (client, ts) in enumerate(timed)]
     calls += rng.sample(calls, 300) + calls[:1] * 100
     with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        assert_rows(admit(frame(spark, "request_log", calls), limit), limiter_decisions(calls, limit))
+        decisions = admit(frame(spark, "request_log", calls), limit, max_stretch_calls)
+        assert_rows(decisions, limiter_decisions(calls, limit))
 
 
-def test_a_steady_client_is_spread_over_tasks(spark, many_partitions):
-    calls = [
-        {"call_id": i, "client_ip": "a", "ts": datetime(2024, 1, 1) + timedelta(seconds=40 * i)} for i in range(4000)
-    ]
-    sizes = admit(frame(spark, "request_log", calls), 60).groupBy(F.spark_partition_id()).count()
+@pytest.mark.parametrize("seconds_apart", [40, 0.1], ids=["steady", "flooding"])
+def test_a_single_client_is_spread_over_tasks(spark, many_partitions, seconds_apart):
+    times = (datetime(2024, 1, 1) + timedelta(seconds=seconds_apart * i) for i in range(4000))
+    calls = frame(spark, "request_log", [{"call_id": i, "client_ip": "a", "ts": ts} for i, ts in enumerate(times)])
+    sizes = admit(calls, 60, max_stretch_calls=1000).groupBy(F.spark_partition_id()).count()
     assert max(rows(sizes, "count")) < (4000 / 3,)
