@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from marquee.functions.arrays import nested_literal, or_empty
 from marquee.functions.numbers import hash_bucket
 from marquee.operators.joins import skew_safe_join
+from marquee.operators.staging import keep
 
 MAX_INLINE_ENTRIES = 50_000
 MAX_INLINE_BYTES = 8 << 20
@@ -39,13 +40,13 @@ class Dictionary:
     @cached_property
     def size(self) -> int:
         """The number of words."""
-        return self._entries.count() if self._inline is None else self._inline.num_rows
+        return self.entries.count() if self._inline is None else self._inline.num_rows
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The table itself, without computing it again if it is held inline."""
+        """The table itself, in a form that is not computed again each time it is used."""
         if self._inline is None:
-            return self._entries
+            return keep(self._entries)
         spark = self._entries.sparkSession
         return spark.createDataFrame(self._inline.drop_columns("_bucket"), self._entries.schema).coalesce(1)
 
@@ -66,7 +67,7 @@ class Dictionary:
                 into, F.transform(words, lambda word: result(maps[hash_bucket(_BUCKETS, word)][word], word))
             )
         placed = rows.select(key, F.posexplode(words).alias("place", "word"))
-        found = skew_safe_join(placed, self._entries.select("word", value), ["word"], "left")
+        found = skew_safe_join(placed, self.entries.select("word", value), ["word"], "left")
         entry = F.struct("place", result(F.col(value), F.col("word")).alias("value"))
         regrouped = found.groupBy(key).agg(F.sort_array(F.collect_list(entry))["value"].alias(into))
         return rows.join(regrouped, key, "left").withColumn(into, or_empty(F.col(into)))

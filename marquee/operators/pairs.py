@@ -93,9 +93,8 @@ def _with_indexed_places(vectors: DataFrame, floor: float) -> DataFrame:
     in_order = with_computed_once(vectors, "entries", F.sort_array(F.arrays_zip("term_ids", "weights")))
     short = F.aggregate("weights", F.struct(F.lit(0.0).alias("mass"), F.lit(0).alias("short")), walk)["short"]
     places = F.slice(F.sequence(F.lit(0), F.size("weights") - 1), short + 1, F.size("weights"))
-    return in_order.select(
-        "id", "fingerprint", "entries.term_ids", "entries.weights"
-    ).withColumn("indexed_places", places)
+    resorted = in_order.select("id", "fingerprint", "entries.term_ids", "entries.weights")
+    return resorted.withColumn("indexed_places", places)
 
 
 def _in_term_buckets(vectors: DataFrame, buckets: int) -> DataFrame:

@@ -77,9 +77,8 @@ def _in_order(rows: DataFrame, *order: str) -> DataFrame:
 
 def _busy_hours(calls: DataFrame, limit: int, max_stretch_calls: int) -> DataFrame:
     """The hours of stretches that are long or large: their ``first_hour``, and ``is_flood`` or null."""
-    hour, ends_loaded, in_order = F.col("hour"), F.col("closing") > limit, Window.partitionBy(
-        "client_ip"
-    ).orderBy("hour")
+    hour, ends_loaded = F.col("hour"), F.col("closing") > limit
+    in_order = Window.partitionBy("client_ip").orderBy("hour")
     hours = calls.groupBy("client_ip", _hour_number().alias("hour")).agg(
         F.count("*").alias("calls"), F.count_if(F.minute("ts") >= 58).alias("closing")
     )

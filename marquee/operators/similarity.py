@@ -53,10 +53,8 @@ class Vectors:
 
     def first_copies(self, copies: int) -> DataFrame:
         """The non-empty vectors, but of equal ones only the ``copies`` with the least ids."""
-        filled = self.rows.select(
-            "id", "fingerprint", "term_ids", "weights", *self.traits
-        ).where(F.size("term_ids") > 0)
-        return top_per_group(filled, ["fingerprint"], ["id"], copies).drop("rank")
+        vectors = self.rows.select("id", "fingerprint", "term_ids", "weights", *self.traits)
+        return top_per_group(vectors.where(F.size("term_ids") > 0), ["fingerprint"], ["id"], copies).drop("rank")
 
     def distinct_queries(self) -> DataFrame:
         """One of each non-empty vector, with its fingerprint as the ``query``."""

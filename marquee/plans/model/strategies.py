@@ -37,7 +37,7 @@ def compare_similarities(content: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def compare_neighbours(content: DataFrame, lexicon: Lexicon, k: int = 10) -> DataFrame:
-    """Per strategy, the k movies most similar to the one with the least id, to judge the strategies by eye."""
+    """Per strategy, the k movies most similar to the one with the least id, to compare the strategies by eye."""
 
     def best(scored: DataFrame, _: Vocabulary) -> DataFrame:
         others = scored.where(F.col("similarity").isNotNull()).select("movie_id", "title", "similarity")
