@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import kernels
 from marquee.operators.ranking import top_per_group
-from marquee.operators.similarity import Vectors, nearest, without_self
 from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
+from marquee.operators.vectors import Vectors, search_all_shards, without_self
 from marquee.session import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -36,18 +36,15 @@ _CANDIDATES_PER_PLACE = 4
 def approximate_nearest(
     queries: Vectors, items: Vectors, k: int, recall: float, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Like ``nearest``, but only about the share ``recall`` of the true matches is found.
+    """Like ``similarity.nearest``, but only about the share ``recall`` of the true matches is found.
 
     Scores are true cosines, and the same input gives the same rows.
     """
     if not 0 < recall <= 1:
         raise ValueError("The recall must be a share above 0 and at most 1.")
     sample, depths = _sample_of(queries), _depths_from(k)
-    truth, champions = side_by_side(
-        items.rows.sparkSession,
-        lambda: keep(without_self(nearest(sample, items, k)).select("id", F.col("matches.id").alias("true_ids"))),
-        lambda: _champions(items, k, depths[-1]),
-    )
+    exact = without_self(search_all_shards(sample, items, k)).select("id", F.col("matches.id").alias("true_ids"))
+    truth, champions = side_by_side(exact.sparkSession, lambda: keep(exact), lambda: _champions(items, k, depths[-1]))
     while True:
         recalls = _recalls(_search(sample, champions, k, depths, tile_size), truth)
         # Lists as deep as there are items are complete.
@@ -59,6 +56,11 @@ def approximate_nearest(
         champions = _champions(items, k, depths[-1])
 
 
+def champion_matches(queries: Vectors, items: Vectors, k: int, depth: int, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each query row with the ``matches``, at their true cosines, that champion lists of a given depth find."""
+    return _search(queries, _champions(items, k, depth), k, [depth], tile_size).drop("depth")
+
+
 def _depths_from(first: float) -> list[int]:
     return sorted({math.ceil(first * _DEPTH_STEP**step) for step in range(_DEPTHS_PER_TRIAL)})
 

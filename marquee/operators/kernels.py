@@ -19,10 +19,10 @@ _SLAB = 1 << 21
 _SORT_COST = 32
 # From this share of a tile's pairs on, a term is cheaper as a dense column; and the most cells for such columns.
 _HOT_PAIR_SHARE, _MAX_DENSE_INDEX = 0.02, 1 << 24
-# Verifying a candidate takes about this many products.
-VERIFY_COST = 32
-# Keeps a squared length, taken from one running sum over the whole tile, an upper bound.
-_MASS_MARGIN = 1e-6
+# A query weight that drives the score of every item with that term far below zero.
+_VETO = -1e9
+# Under one term, queries are compared in up to this many groups, each with only the items long enough for it.
+_MAX_LENGTH_GROUPS, _LEAST_GROUP_SIZE = 8, 300
 
 
 class Entries(NamedTuple):
@@ -191,33 +191,21 @@ class _SparseTile(_Tile):
         for found in _accumulated(probes, index, self.width, below_kth_best_non_peer):
             yield self.best(found, k, decimals)
 
-    def verified(self, query: np.ndarray, item: np.ndarray) -> Iterator[tuple[Entries, np.ndarray]]:
-        """Per slab, the full cosines of the distinct pairs, and the last term that each pair shares."""
-        cells = np.sort(query * self.width + item)
-        pairs = Entries(*np.divmod(cells, self.width), cells).at(np.diff(cells, prepend=-1) > 0)
-        height = max(_SLAB // self.term_count, 1)
-        for first in range(query.min(), query.max() + 1, height) if len(query) else ():
-            rows = range(first, min(first + height, query.max() + 1))
+    def verified(self, pairs: Entries) -> Iterator[Entries]:
+        """Per slab, the pairs in item order with their full cosines."""
+        pairs, height = pairs.at(np.lexsort((pairs.column, pairs.row))), max(_SLAB // self.term_count, 1)
+        for first in range(pairs.row[0], pairs.row[-1] + 1, height) if len(pairs.row) else ():
+            rows = range(first, min(first + height, pairs.row[-1] + 1))
             dense, slab = _as_dense(self.asked, rows, np.arange(self.term_count)), pairs.in_rows(rows)
             lengths = self.starts[slab.column + 1] - self.starts[slab.column]
-            met, firsts = _spans(self.starts[slab.column], lengths), np.cumsum(lengths) - lengths
-            terms = self.offered.column[met]
-            products = dense[np.repeat(slab.row - first, lengths), terms] * self.offered.value[met]
-            last_shared = np.maximum.reduceat(terms * (products > 0), firsts)
-            yield slab._replace(value=np.add.reduceat(products, firsts)), last_shared
+            met = self.offered.at(_spans(self.starts[slab.column], lengths))
+            products = dense[np.repeat(slab.row - first, lengths), met.column] * met.value
+            yield slab._replace(value=np.add.reduceat(products, np.cumsum(lengths) - lengths))
 
-
-def _at_places(entries: Entries, places: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the entries at each row's ``places``, and of their rows' first entries."""
-    rows, offsets = _flat(places)
-    first = np.searchsorted(entries.row, rows)
-    return first + offsets, first
-
-
-def _reaches(entries: Entries, places: pa.ChunkedArray) -> Entries:
-    """The entries at the places, each with the length of its vector up to and including it."""
-    (chosen, first), mass = _at_places(entries, places), np.append(0.0, np.cumsum(entries.value**2))
-    return entries.at(chosen)._replace(value=np.sqrt(mass[chosen + 1] - mass[first] + _MASS_MARGIN))
+    def above(self, probes: Entries, floors: np.ndarray) -> Iterator[Entries]:
+        """Per slab, the items whose product with a query's probes is above that query's floor."""
+        for found in _accumulated(probes, self.offered, self.width, lambda rows, _: floors[rows, None]):
+            yield found.at(found.value > floors[found.row])
 
 
 def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
@@ -231,36 +219,37 @@ def top_champion_cosines(
 ) -> Iterator[pa.RecordBatch]:
     """For each sparse query, the most similar of the candidates that lead in champion lists of its ``depth``."""
     tile, depths = _SparseTile(queries, items), queries["depth"].to_numpy()
-    champions, ranks = tile.offered.at(_at_places(tile.offered, items["places"])[0]), _flat(items["ranks"])[1]
+    (owners, places), (_, ranks) = _flat(items["places"]), _flat(items["ranks"])
+    champions = tile.offered.at(tile.starts[owners] + places)
     for depth in np.unique(depths):
         probes = tile.asked.at(depths[tile.asked.row] == depth)
         for leading in tile.top(probes, champions.at(ranks <= depth), candidates, decimals):
-            slabs = tile.verified(leading.row, leading.column)
-            yield from tile.match_lists(tile.best(cosines, k, decimals) for cosines, _ in slabs)
+            yield from tile.match_lists(tile.best(cosines, k, decimals) for cosines in tile.verified(leading))
 
 
-def cosines_above(queries: pa.Table, items: pa.Table, floor: float) -> Iterator[pa.RecordBatch]:
-    """The pairs above the floor; two rows that are on both sides pair up once.
-
-    If the rows have ``indexed_places``, only the pairs whose last shared term is indexed here.
-    """
-    tile, query_ids = _SparseTile(queries, items), queries["query"].to_numpy()
-    first_partner = np.where(np.isin(query_ids, tile.ids), np.searchsorted(tile.ids, query_ids), 0)
-
-    def qualifying(found: Entries) -> Entries:
-        return found.at((found.value > floor) & (found.column >= first_partner[found.row]))
-
-    def filtered() -> Iterator[Entries]:
-        probes, index = _reaches(tile.asked, queries["indexed_places"]), _reaches(tile.offered, items["indexed_places"])
-        own_terms = np.unique(probes.column)
-        for rows, cells, reach in _products(probes, index, tile.width, lambda shared: shared * VERIFY_COST):
-            met = qualifying(Entries(cells // tile.width + rows.start, cells % tile.width, reach))
-            for cosines, last_shared in tile.verified(met.row, met.column):
-                yield cosines.at(np.isin(last_shared, own_terms))
-
-    is_indexed = "indexed_places" in queries.column_names
-    slabs = filtered() if is_indexed else _accumulated(tile.asked, tile.offered, tile.width, lambda *_: floor)
-    return tile.match_lists(map(qualifying, slabs))
+def cosines_above(queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
+    """For each sparse query, all items above its ``floor``."""
+    tile = _SparseTile(queries, items)
+    return tile.match_lists(tile.above(tile.asked, queries["floor"].to_numpy()))
+
+
+def cosines_under_term(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
+    """For each sparse query, the items above its ``floor``, or the best k of them, that share no later ``term``."""
+    term = queries["term"][0].as_py()
+
+    def length_so_far(vectors: pa.Table) -> np.ndarray:
+        entries = _weights(vectors)
+        return np.sqrt(np.bincount(entries.row, entries.value**2 * (entries.column <= term)))
+
+    needed, lengths = queries["floor"].to_numpy() / length_so_far(queries), length_so_far(items)
+    group_count = min(len(needed) // _LEAST_GROUP_SIZE + 1, _MAX_LENGTH_GROUPS)
+    for group in np.array_split(np.argsort(needed), group_count):
+        visitors, long_enough = queries.take(group), items.filter(lengths >= needed[group[0]])
+        if long_enough:
+            tile = _SparseTile(visitors, long_enough)
+            probes = tile.asked._replace(value=np.where(tile.asked.column > term, _VETO, tile.asked.value))
+            slabs = tile.above(probes, visitors["floor"].to_numpy())
+            yield from tile.match_lists(tile.best(found, k, decimals) if k else found for found in slabs)
 
 
 def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

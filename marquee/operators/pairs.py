@@ -1,35 +1,24 @@
-"""Questions about all pairs of sparse unit vectors, answered without comparing all pairs.
-
-The threshold join is a prefix filter (Bayardo, Ma and Srikant, Scaling Up All Pairs Similarity Search, 2007) with
-length bounds (Anastasiu and Karypis, L2AP, 2014). Order the terms from frequent to rare, as term ids are. Two
-vectors' cosine is at most the product of their lengths up to their last shared term. So the frequent terms at the
-start of a vector, as long as they are shorter than the floor, can never be that term and are not indexed. Vectors
-meet only under their other terms, and a pair is reported only under the last one that it shares.
-"""
+"""Questions about all pairs of sparse unit vectors, answered without listing all pairs."""
 
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import nested_literal
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable, hash_bucket, whole_division
-from marquee.operators import kernels
+from marquee.operators import kernels, term_join
 from marquee.operators.joins import skew_safe_join
-from marquee.operators.similarity import Vectors, nearest, without_self
-from marquee.operators.staging import keep, task_count, with_computed_once
+from marquee.operators.similarity import nearest
+from marquee.operators.staging import keep, task_count
 from marquee.operators.tiles import TILE_SIZE, run_tiles
+from marquee.operators.vectors import Vectors, without_self
 
 _COPIES_PER_CHUNK = 256
-_MAX_TERM_BUCKETS = 1 << 16
-_LEAST_PART_SIZE, _LEAST_BUCKET_SIZE = 30_000, 400_000
+_LEAST_PART_SIZE = 30_000
 # For steps that turn each vector entry into many rows.
 _EXPANDED_ENTRIES_PER_TASK = (10_000, 500_000)
-_NEAR_COPY = 0.8
 
 
 def pairs_above(vectors: Vectors, floor: float, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -52,77 +41,34 @@ def pairs_above(vectors: Vectors, floor: float, tile_size: int = TILE_SIZE) -> D
 
 def _similar_fingerprints(vectors: Vectors, floor: float, tile_size: int) -> DataFrame:
     """Pairs of distinct vectors that reach the floor, each vector with itself included."""
-    lenient_floor = max(floor - 10.0**-COMPARISON_DECIMALS, 0.0)
-    distinct = keep(_with_indexed_places(vectors.first_copies(1), lenient_floor))
-    found = _self_join(*_bucketed(distinct, tile_size), lenient_floor)
-    pairs = found.select("query", F.inline("matches")).where(comparable("score") >= floor)
+    distinct = keep(vectors.first_copies(1))
+    members = distinct.drop("fingerprint").withColumn("floor", F.lit(max(floor - 10.0**-COMPARISON_DECIMALS, 0.0)))
+    if term_join.pays_off(vectors, vectors):
+        found = term_join.cosines_by_term(members.withColumnRenamed("id", "query"), members, tile_size)
+        pairs = found.select("query", F.inline("matches")).where(F.col("query") <= F.col("id"))
+    else:
+        pairs = _pairs_of_few(members, vectors.size, tile_size)
     for key, side in (("query", "a"), ("id", "b")):
         names = distinct.select(F.col("id").alias(key), F.col("fingerprint").alias(f"fingerprint_{side}"))
         pairs = skew_safe_join(pairs, names, [key])
-    return pairs.select("fingerprint_a", "fingerprint_b", "score")
-
-
-def _bucketed(vectors: DataFrame, tile_size: int) -> tuple[DataFrame, list[int]]:
-    """The vectors in the buckets where they meet, and into how many parts each bucket must be cut.
-
-    At a low floor the filter lets so many candidates through that verifying them costs more than summing over
-    all shared terms. Both costs follow from the lengths of the posting lists, and the cheaper way is taken.
-    """
-    spark, is_indexed = vectors.sparkSession, F.col("pos") >= F.get("indexed_places", 0)
-    postings = vectors.select(F.posexplode("term_ids"), F.size("term_ids").alias("size"), "indexed_places")
-    lists = postings.groupBy(F.col("col") % _MAX_TERM_BUCKETS).agg(
-        F.count("*"), F.count_if(is_indexed), F.sum(F.when(is_indexed, F.col("size")).otherwise(0))
-    )
-    terms, lengths, indexed, sizes = (column.to_numpy() for column in lists.toArrow().columns)
-    if np.square(indexed, dtype=float).sum() * kernels.VERIFY_COST > np.square(lengths, dtype=float).sum():
-        busy_parts = math.isqrt(2 * task_count(spark, int(lengths.sum()), _LEAST_PART_SIZE, tile_size))
-        parts = max(math.ceil(lengths.sum() / tile_size), busy_parts)
-        return vectors.select("id", "term_ids", "weights", F.lit(0).alias("bucket")), [parts]
-    buckets = min(task_count(spark, int(sizes.sum()), _LEAST_BUCKET_SIZE, tile_size), _MAX_TERM_BUCKETS)
-    bucket_sizes = np.minimum(np.bincount(terms % buckets, sizes, buckets), lengths.sum())
-    return _in_term_buckets(vectors, buckets), [max(math.ceil(size / tile_size), 1) for size in bucket_sizes]
-
-
-def _with_indexed_places(vectors: DataFrame, floor: float) -> DataFrame:
-    """Sort each vector by term, and add the places from which on it is at least as long as the floor."""
-
-    def walk(walked: Column, weight: Column) -> Column:
-        mass = walked["mass"] + weight * weight
-        return F.struct(mass.alias("mass"), (walked["short"] + (mass < floor**2).cast("int")).alias("short"))
+    return pairs.where(comparable("score") >= floor).select("fingerprint_a", "fingerprint_b", "score")
 
-    in_order = with_computed_once(vectors, "entries", F.sort_array(F.arrays_zip("term_ids", "weights")))
-    short = F.aggregate("weights", F.struct(F.lit(0.0).alias("mass"), F.lit(0).alias("short")), walk)["short"]
-    places = F.slice(F.sequence(F.lit(0), F.size("weights") - 1), short + 1, F.size("weights"))
-    resorted = in_order.select("id", "fingerprint", "entries.term_ids", "entries.weights")
-    return resorted.withColumn("indexed_places", places)
 
-
-def _in_term_buckets(vectors: DataFrame, buckets: int) -> DataFrame:
-    """Each vector once per ``bucket`` of its indexed terms, with only that bucket's ``indexed_places``."""
-
-    def bucket_at(place: Column) -> Column:
-        return F.col("term_ids")[place] % _MAX_TERM_BUCKETS % buckets
-
-    placed = vectors.withColumn("bucket", F.explode(F.array_distinct(F.transform("indexed_places", bucket_at))))
-    own_places = F.filter("indexed_places", lambda place: bucket_at(place) == F.col("bucket"))
-    return placed.select("id", "term_ids", "weights", "bucket", own_places.alias("indexed_places"))
-
-
-def _self_join(members: DataFrame, part_counts: list[int], floor: float) -> DataFrame:
-    """Search each bucket against itself. A hot bucket is cut into parts, with one tile for every two of them."""
-    *first_tiles, tile_count = accumulate((count * (count + 1) // 2 for count in part_counts), initial=0)
-    parts, first_tile = (
-        nested_literal(table, "array<bigint>")[F.col("bucket")] for table in (part_counts, first_tiles)
-    )
+def _pairs_of_few(members: DataFrame, size: int, tile_size: int) -> DataFrame:
+    """For vectors too few to repay a term join: a handful of parts, with one tile for every two of them."""
+    busy_parts = math.isqrt(2 * task_count(members.sparkSession, size, _LEAST_PART_SIZE, tile_size))
+    parts = max(math.ceil(size / tile_size), busy_parts)
     part, other = hash_bucket(parts, "id"), F.col("other")
 
     def tiled(others: Column, row: Column, column: Column) -> DataFrame:
-        tile = first_tile + whole_division(row * (row + 1), 2) + column
-        return members.withColumn("other", F.explode(others)).withColumn("tile", tile).drop("other", "bucket")
+        tile = whole_division(row * (row + 1), 2) + column
+        return members.withColumn("other", F.explode(others)).withColumn("tile", tile).drop("other")
 
     queries = tiled(F.sequence(F.lit(0), part), part, other).withColumnRenamed("id", "query")
-    items = tiled(F.sequence(part, parts - 1), other, part)
-    return run_tiles(queries, items, tile_count, kernels.cosines_above, floor=floor)
+    items = tiled(F.sequence(part, F.lit(parts - 1)), other, part)
+    found = run_tiles(queries, items, parts * (parts + 1) // 2, kernels.cosines_above)
+    is_mirrored = (hash_bucket(parts, "query") == part) & (F.col("query") > F.col("id"))
+    return found.select("query", F.inline("matches")).where(~is_mirrored)
 
 
 def _copy_chunks(vectors: Vectors) -> DataFrame:
@@ -144,7 +90,7 @@ def pair_moments(vectors: Vectors) -> DataFrame:
         F.count("*").alias("copies"), F.first(F.arrays_zip("term_ids", "weights")).alias("entries")
     )
     tasks = task_count(distinct.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
-    left = distinct.repartition(tasks, "fingerprint").select("*", F.posexplode("entries").alias("place", "left"))
+    left = distinct.repartition(tasks).select("*", F.posexplode("entries").alias("place", "left"))
     cells = left.withColumn("right", F.explode(F.slice("entries", 1, F.col("place") + 1)))
     copies, product = F.col("copies"), F.col("left.weights") * F.col("right.weights")
     gram = cells.groupBy(F.col("left.term_ids").alias("row"), F.col("right.term_ids").alias("column")).agg(
@@ -161,15 +107,9 @@ def pair_moments(vectors: Vectors) -> DataFrame:
 
 
 def greatest_cosine(vectors: Vectors) -> float:
-    """The greatest cosine of two different rows, 0 if none share a term.
-
-    Two equal vectors settle it at once, and near copies are cheap to find. Only without either is every row's
-    nearest neighbour needed.
-    """
+    """The greatest cosine of two different rows, 0 if none share a term. Two equal vectors settle it at once."""
     filled = vectors.rows.where(F.size("term_ids") > 0)
     if not filled.groupBy("fingerprint").count().where(F.col("count") > 1).isEmpty():
         return 1.0
-    (greatest,) = pairs_above(vectors, _NEAR_COPY).agg(F.max("score")).first()
-    if greatest is None:
-        (greatest,) = without_self(nearest(vectors, vectors, 2), 1).agg(F.max(F.array_max("matches.score"))).first()
+    (greatest,) = without_self(nearest(vectors, vectors, 2), 1).agg(F.max(F.array_max("matches.score"))).first()
     return greatest or 0.0

@@ -1,109 +1,44 @@
-"""Exact cosine search over sparse unit vectors.
+"""Exact top-k cosine search over sparse vectors.
 
-Equal vectors are searched once, and of equal items only as many are indexed as one list can hold. A group of
-copies therefore costs no more than a handful of rows, however large it is.
+While one side is small, it simply visits every shard of the other. Once both are large, a first pass over
+champion lists gives each query a score that its k-th match is sure to reach, and a term join then finds all items
+above that floor. Either way equal vectors are searched once, and the lists are exact.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import first_items, or_empty
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
-from marquee.operators import kernels
-from marquee.operators.joins import skew_safe_join
-from marquee.operators.ranking import top_per_group
-from marquee.operators.staging import keep_and_measure
-from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
+from marquee.operators import term_join
+from marquee.operators.champions import champion_matches
+from marquee.operators.staging import keep
+from marquee.operators.tiles import TILE_SIZE, merge_matches
+from marquee.operators.vectors import Vectors, search_all_shards
 
-
-@dataclass(frozen=True)
-class Vectors:
-    """Stored rows with an ``id``, ``term_ids``, ``weights`` and a ``fingerprint`` shared by equal vectors.
-
-    ``count`` and ``entries`` are upper bounds of their rows and weights, and size the search. ``traits`` names
-    the further columns that the search needs and the fingerprint covers.
-    """
-
-    rows: DataFrame
-    count: int
-    entries: int
-    traits: tuple[str, ...] = ()
-
-    @classmethod
-    def kept(cls, rows: DataFrame) -> Vectors:
-        """Compute, fingerprint and measure rows of ``id``, ``term_ids`` and ``weights``. Other columns stay."""
-        vector = [F.col("term_ids"), F.col("weights")]
-        fingerprint = F.concat_ws(":", F.hex(F.xxhash64(*vector)), F.hex(F.xxhash64(*reversed(vector))))
-        kept, measured = keep_and_measure(
-            rows.withColumn("fingerprint", fingerprint), count=F.count("*"), entries=F.sum(F.size("term_ids"))
-        )
-        return cls(kept, measured["count"], measured["entries"] or 0)
-
-    @property
-    def size(self) -> int:
-        return self.count + self.entries
-
-    def only(self, ids: DataFrame) -> Vectors:
-        """The vectors whose ``id`` is among the given ones."""
-        return replace(self, rows=self.rows.join(ids, "id", "left_semi"))
-
-    def first_copies(self, copies: int) -> DataFrame:
-        """The non-empty vectors, but of equal ones only the ``copies`` with the least ids."""
-        vectors = self.rows.select("id", "fingerprint", "term_ids", "weights", *self.traits)
-        return top_per_group(vectors.where(F.size("term_ids") > 0), ["fingerprint"], ["id"], copies).drop("rank")
-
-    def distinct_queries(self) -> DataFrame:
-        """One of each non-empty vector, with its fingerprint as the ``query``."""
-        return self.first_copies(1).withColumnRenamed("fingerprint", "query").drop("id")
-
-    def split_by(self, trait: str) -> Vectors:
-        """Let rows count as equal only if they also agree in the column ``trait``."""
-        rows = self.rows.withColumn("fingerprint", F.concat_ws(f"/{trait}=", "fingerprint", trait))
-        return replace(self, rows=rows, traits=(*self.traits, trait))
-
-    def with_cohort(self, cohort: Column) -> Vectors:
-        """Put each row in a numbered cohort, or in none for null. Rows of the same cohort are peers."""
-        return replace(self, rows=self.rows.withColumn("cohort", cohort)).split_by("cohort")
-
-    def with_matches(self, answers: DataFrame) -> DataFrame:
-        """The rows without their vectors, each with the ``matches`` found for its fingerprint."""
-        members = self.rows.drop("term_ids", "weights").withColumnRenamed("fingerprint", "query")
-        answered = skew_safe_join(members, answers, ["query"], "left")
-        return answered.withColumn("matches", or_empty(F.col("matches"))).drop("query")
+_FIRST_PASS_DEPTH = 128
 
 
 def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each query row with ``matches``: ``id`` and ``score`` of its k most similar items above 0.
+    """Each query row with ``matches``: ``id`` and ``score`` of its k most similar unit-length items above 0.
 
     Matches are ordered by score at comparison precision, descending, then by id. Peers are marked ``is_peer``
     and counted apart: the list holds up to k of them and k others, so it is still complete without them.
     """
-    grid = Grid.for_sizes(items.rows.sparkSession, queries.size, items.size, tile_size)
-    answers = grid.search(
-        grid.to_all_shards(queries.distinct_queries()),
-        items.first_copies(k).drop("fingerprint").withColumn("shard", grid.shard_of("id")),
-        kernels.top_cosines,
-        k=k,
-        decimals=COMPARISON_DECIMALS,
-    )
-    return queries.with_matches(merge_matches(answers, k, comparable("score")) if grid.shards > 1 else answers)
-
-
-def without_self(matched: DataFrame, k: int | None = None) -> DataFrame:
-    """Take each row out of its own matches, and keep the first k of the others, or all."""
-    others = F.filter("matches", lambda match: match["id"] != F.col("id"))
-    return matched.withColumn("matches", first_items(others, k))
-
-
-def ranked_matches(matched: DataFrame, query: str, item: str, score: str) -> DataFrame:
-    """One row per match: the row's ``id``, the ``rank`` from 1, and the match, under the given names."""
-    return matched.select("id", F.posexplode("matches")).select(
-        F.col("id").alias(query),
-        (F.col("pos") + 1).alias("rank"),
-        F.col("col.id").alias(item),
-        F.col("col.score").alias(score),
+    if not term_join.pays_off(queries, items):
+        return search_all_shards(queries, items, k, tile_size)
+    distinct = keep(queries.first_copies(1))
+    first_pass = champion_matches(replace(queries, rows=distinct), items, k, max(k, _FIRST_PASS_DEPTH), tile_size)
+    kth_best = F.get(F.filter("matches", lambda match: ~match["is_peer"]), k - 1)["score"]
+    floor = F.greatest(kth_best - 2 * 10.0**-COMPARISON_DECIMALS, F.lit(0.0))
+    floored = distinct.join(first_pass.select("id", floor.alias("floor")), "id").drop("id")
+    found = term_join.cosines_by_term(
+        floored.withColumnRenamed("fingerprint", "query"),
+        items.first_copies(k).drop("fingerprint").withColumn("floor", F.lit(0.0)),
+        tile_size,
+        k,
     )
+    return queries.with_matches(merge_matches(found, k, comparable("score")))

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import hash_bucket, whole_division
+from marquee.functions.numbers import hash_bucket
 from marquee.operators import kernels
 from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import parallelism
@@ -70,10 +70,10 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def run_tiles(queries: DataFrame, items: DataFrame, tile_count: int, kernel: Kernel, **options) -> DataFrame:
+def run_tiles(queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel, **options) -> DataFrame:
     """Run the kernel once per ``tile`` that has both queries and items, with the items in id order.
 
-    Each task gets an equal run of tiles. They are heavy on arithmetic and light on bytes, so hashing or
+    Tiles are dealt out to the tasks in turn. They are heavy on arithmetic and light on bytes, so hashing or
     coalescing them by size would leave cores idle.
     """
 
@@ -83,10 +83,10 @@ def run_tiles(queries: DataFrame, items: DataFrame, tile_count: int, kernel: Ker
         if query_rows and item_rows:
             yield from kernel(query_rows, item_rows.sort_by("id"), **options)
 
-    tiles_per_task = math.ceil(tile_count / _MAX_TASKS)
-    task = whole_division(F.col("tile"), tiles_per_task).cast("int")
+    tasks = min(tasks, _MAX_TASKS)
+    task = (F.col("tile") % tasks).cast("int")
     dealt = queries.unionByName(items, allowMissingColumns=True).drop("block", "shard").withColumn("task", task)
-    tiles = dealt.repartitionById(math.ceil(tile_count / tiles_per_task), "task").groupBy("task", "tile")
+    tiles = dealt.repartitionById(tasks, "task").groupBy("task", "tile")
     return tiles.applyInArrow(search_tile, f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}")
 
 

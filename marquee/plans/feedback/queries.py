@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.similarity import ranked_matches
 from marquee.operators.staging import keep, spread
+from marquee.operators.vectors import ranked_matches
 from marquee.plans.features.queries import load_lexicon
 from marquee.plans.features.tags import tagged_movies
 from marquee.plans.feedback import biases, collaborative, evaluation, personal, ratings

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.champions import approximate_nearest
-from marquee.operators.similarity import Vectors, nearest, ranked_matches, without_self
+from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep_and_measure
 from marquee.operators.tfidf import TfidfSettings, Vocabulary, count_terms, fit_vocabulary
 from marquee.operators.tiles import MATCHES_TYPE
+from marquee.operators.vectors import Vectors, ranked_matches, without_self
 from marquee.plans.features.lexicon import Lexicon
 from marquee.plans.features.tags import tagged_movies
 from marquee.session import side_by_side

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import or_zero
 from marquee.operators.pairs import pairs_above
-from marquee.operators.staging import spread
+from marquee.operators.staging import keep, spread
 from marquee.operators.tfidf import TfidfSettings, fit_vocabulary
 from marquee.plans.features.lexicon import Lexicon
 from marquee.plans.features.queries import load_lexicon, preprocessed
@@ -16,7 +16,7 @@ from marquee.plans.ingest.loading import waiting_movies
 from marquee.plans.ingest.queries import fetched_paths
 from marquee.plans.model import refresh, strategies, training, validation
 from marquee.plans.model.content_model import ContentModel, TermCounts
-from marquee.session import new_workspace
+from marquee.session import new_workspace, side_by_side
 from marquee.sources.catalogue import import_catalogue
 from marquee.sources.datasets import load, table_path
 from marquee.sources.processed import REQUIRED_COLUMNS, read_processed, write_processed
@@ -124,9 +124,12 @@ def recommendations_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stored movies most similar to each movie that still waits to be loaded."""
-    model = ContentModel.load(spark, saved_model(spark, data_dir, with_neighbours=False))
-    waiting = waiting_movies(load(spark, data_dir, "movies"), load(spark, data_dir, "landed_movies"))
-    return model.neighbours_of_unseen(waiting, 10)
+    model_folder, waiting = side_by_side(
+        spark,
+        lambda: saved_model(spark, data_dir, with_neighbours=False),
+        lambda: keep(waiting_movies(load(spark, data_dir, "movies"), load(spark, data_dir, "landed_movies"))),
+    )
+    return ContentModel.load(spark, model_folder).neighbours_of_unseen(waiting, 10)
 
 
 def strategy_similarity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

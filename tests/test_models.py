@@ -17,6 +17,7 @@ from marquee.plans.feedback.evaluation import LikesTest, promote_if_better
 from marquee.plans.feedback.ratings import run_ratings_update
 from marquee.plans.model import refresh
 from marquee.plans.model.content_model import ContentModel, ModelNotFound
+from marquee.plans.model.training import read_training_report
 from marquee.plans.serving.answering import run_serving
 from marquee.plans.serving.search import search_content
 from marquee.sources.catalogue import read_catalogue
@@ -95,6 +96,7 @@ def test_production_changes_only_on_promotion(spark, tmp_path):
     for margin, movies in ((0.2, 3), (0.0, 4)):
         promote_if_better(candidate, folder, test, margin)
         assert ContentModel.load(spark, folder).movie_count == movies
+    assert rows(read_training_report(spark, folder), "model_movies", "vocabulary_size") == [(4, 2)]
     decisions = Table(spark, f"{folder}/decisions").read()
     assert rows(
         decisions, "promote", "production_precision", "candidate_precision"

@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators import champions, kernels, tiles
+from marquee.operators import champions, kernels, similarity, term_join, tiles
 from marquee.operators.factors import top_inner_products
 from marquee.operators.pairs import greatest_cosine, pair_moments, pairs_above
-from marquee.operators.similarity import Vectors, nearest, without_self
+from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE
+from marquee.operators.vectors import Vectors, without_self
 from tests.support import assert_rows, frame, rows
 
 SCHEMA = "id bigint, term_ids array<int>, weights array<double>"
@@ -59,6 +60,16 @@ def vectors(spark, matrix) -> Vectors:
     return Vectors.kept(frame(spark, SCHEMA, records(matrix)))
 
 
+@pytest.fixture(params=["one shard", "many shards", "by term, with split lists"])
+def tile_size(request, monkeypatch) -> int:
+    if request.param.startswith("by term"):
+        monkeypatch.setattr(term_join, "ROUTING_COST", 0)
+        monkeypatch.setattr(tiles, "_MAX_TASKS", 5)
+        monkeypatch.setattr(similarity, "_FIRST_PASS_DEPTH", 1)
+        return 80
+    return TILE_SIZE if request.param == "one shard" else 1500
+
+
 @settings(max_examples=100, deadline=None, database=None)
 @given(
     st.integers(1, 500),
@@ -77,12 +88,10 @@ def test_kernel_matches_a_dense_product(count, shape, k, copies, seed):
     assert_rows(lists, [row for row in best_of(matrix @ matrix.T, k) if row[1]])
 
 
-@pytest.mark.parametrize("tile_size", [TILE_SIZE, 1500], ids=["one shard", "many shards"])
 def test_nearest_is_exact_among_copies(vectors, matrix, tile_size):
     assert_rows(as_lists(nearest(vectors, vectors, 7, tile_size)), best_of(matrix @ matrix.T, 7))
 
 
-@pytest.mark.parametrize("tile_size", [TILE_SIZE, 2000], ids=["one shard", "many shards"])
 def test_lists_are_complete_with_and_without_peers(vectors, matrix, tile_size):
     cohorts = np.where(np.arange(len(matrix)) < 800, np.arange(len(matrix)) // 400, np.nan)
     grouped = vectors.with_cohort(F.when(F.col("id") < 800, F.floor(F.col("id") / 400)))
@@ -92,14 +101,8 @@ def test_lists_are_complete_with_and_without_peers(vectors, matrix, tile_size):
     assert_rows(as_lists(others), best_of((matrix @ matrix.T) * (cohorts[:, None] != cohorts), 7))
 
 
-@pytest.mark.parametrize(
-    ("floor", "verify_cost", "tile_size"),
-    [(0.05, 32, 800), (0.3, 0, TILE_SIZE), (0.5, 0, 40)],
-    ids=["summed", "filtered", "filtered in split buckets"],
-)
-def test_every_pair_above_the_floor_comes_once(vectors, matrix, floor, verify_cost, tile_size, monkeypatch):
-    monkeypatch.setattr(kernels, "VERIFY_COST", verify_cost)
-    monkeypatch.setattr(tiles, "_MAX_TASKS", 5)
+@pytest.mark.parametrize("floor", [0.05, 0.5])
+def test_every_pair_above_the_floor_comes_once(vectors, matrix, floor, tile_size):
     scores = np.triu(matrix @ matrix.T, 1)
     expected = [(int(a), int(b), float(scores[a, b])) for a, b in np.argwhere(scores.round(9) >= floor)]
     assert_rows(pairs_above(vectors, floor, tile_size), expected)
