@@ -268,3 +268,29 @@ def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> Iterator[p
         return tile.best(Entries(cells // tile.width + first, cells % tile.width, scores.ravel()[cells]), k)
 
     return tile.match_lists(map(best_from, range(0, queries.num_rows, height)))
+
+
+def gram_rows(vectors: pa.Table, blocks: int, term_count: int) -> Iterator[pa.RecordBatch]:
+    """What the vectors, each ``copies`` times, add to their ``block``'s rows of the Gram matrix's upper half."""
+    entries, copies = _weights(vectors), vectors["copies"].to_numpy()
+    by_term = Entries(entries.column.astype(np.int64), entries.row, entries.value * np.sqrt(copies[entries.row]))
+    own = by_term.at(by_term.row % blocks == vectors["block"][0].as_py())
+    probes = own.at(np.argsort(own.row, kind="stable"))
+    terms, local_rows = np.unique(probes.row, return_inverse=True)
+    for found in _accumulated(probes._replace(row=local_rows), by_term, term_count, lambda *_: 0.0):
+        upper = found.at(found.column >= terms[found.row])
+        filled, starts = np.unique(upper.row, return_index=True)
+        offsets = np.append(starts, len(upper.row)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, flat) for flat in (upper.column.astype(np.int32), upper.value))
+        if len(filled):
+            yield pa.record_batch([terms[filled], *lists], ["term", "term_ids", "weights"])
+
+
+def gram_square_sum(batches: Iterable[pa.RecordBatch], groups: int, term_count: int) -> float:
+    """Add up the parts of one group's rows from ``gram_rows``, and sum the squares of both halves."""
+    sums, terms = np.zeros((term_count // groups + 1, term_count)), np.zeros(term_count // groups + 1, np.int64)
+    for batch in batches:
+        entries, own_terms = _weights(pa.table(batch)), batch["term"].to_numpy()
+        terms[own_terms // groups] = own_terms
+        np.add.at(sums.ravel(), own_terms[entries.row] // groups * term_count + entries.column, entries.value)
+    return float(2 * np.vdot(sums, sums) - np.square(sums[np.arange(len(terms)), terms]).sum())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from marquee.functions.numbers import COMPARISON_DECIMALS, comparable, hash_buck
 from marquee.operators import kernels, term_join
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.similarity import nearest
-from marquee.operators.staging import keep, task_count
-from marquee.operators.tiles import TILE_SIZE, run_tiles
+from marquee.operators.staging import keep, keep_and_measure, task_count
+from marquee.operators.tiles import TILE_SIZE, Grid, dealt_out, run_tiles
 from marquee.operators.vectors import Vectors, without_self
+from marquee.session import side_by_side
 
 _COPIES_PER_CHUNK = 256
 _LEAST_PART_SIZE = 30_000
@@ -79,31 +82,50 @@ def _copy_chunks(vectors: Vectors) -> DataFrame:
     return sized.groupBy("fingerprint", chunk).agg(F.sort_array(F.collect_list("id"))).drop("chunk")
 
 
-def pair_moments(vectors: Vectors) -> DataFrame:
-    """One row: the ``total`` and the ``total_of_squares`` of the cosines of all unordered pairs.
+def pair_moments(vectors: Vectors, tile_size: int = TILE_SIZE) -> tuple[float, float]:
+    """The sum and the sum of squares of the cosines of all unordered pairs, in time linear in the vectors.
 
-    No pair of vectors is formed. The cosines add up to the squared length of the sum of all vectors, and their
-    squares to the squared entries of the term-by-term Gram matrix, whose size the vocabulary bounds. Taking off
-    each vector's product with itself, cell by cell, leaves the pairs of different vectors.
+    No pair is formed. Over all ordered pairs, the cosines add up to the squared length of the sum of all vectors,
+    and their squares to the squared entries of the term-by-term Gram matrix, whose size the vocabulary bounds.
+    Each vector's cosine of 1 with itself is then taken off.
     """
-    distinct = vectors.rows.groupBy("fingerprint").agg(
-        F.count("*").alias("copies"), F.first(F.arrays_zip("term_ids", "weights")).alias("entries")
+    filled = vectors.rows.where(F.size("term_ids") > 0).groupBy("term_ids", "weights")
+    distinct, measured = keep_and_measure(
+        filled.agg(F.count("*").alias("copies")),
+        count=F.sum("copies"),
+        size=F.sum(F.size("term_ids")),
+        last_term=F.max(F.array_max("term_ids")),
     )
-    tasks = task_count(distinct.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
-    left = distinct.repartition(tasks).select("*", F.posexplode("entries").alias("place", "left"))
-    cells = left.withColumn("right", F.explode(F.slice("entries", 1, F.col("place") + 1)))
-    copies, product = F.col("copies"), F.col("left.weights") * F.col("right.weights")
-    gram = cells.groupBy(F.col("left.term_ids").alias("row"), F.col("right.term_ids").alias("column")).agg(
-        F.sum(copies * F.col("left.weights")).alias("weight"),
-        F.sum(copies * product).alias("product"),
-        F.sum(copies * product * product).alias("own"),
-    )
-    on_diagonal, weight, product = F.col("row") == F.col("column"), F.col("weight"), F.col("product")
-    between_vectors = (product * product - F.col("own")) * F.when(on_diagonal, 0.5).otherwise(1.0)
-    return gram.agg(
-        F.coalesce(F.sum(F.when(on_diagonal, (weight * weight - product) / 2)), F.lit(0.0)).alias("total"),
-        F.coalesce(F.sum(between_vectors), F.lit(0.0)).alias("total_of_squares"),
+    if not measured["count"]:
+        return 0.0, 0.0
+    entries = distinct.select("copies", F.inline(F.arrays_zip("term_ids", "weights")))
+    vector_sum = entries.groupBy("term_ids").agg(F.sum(F.col("copies") * F.col("weights")).alias("weight"))
+    sums = side_by_side(
+        distinct.sparkSession,
+        lambda: vector_sum.agg(F.sum(F.col("weight") ** 2)).first()[0],
+        lambda: _gram_square_sum(distinct, measured["size"], measured["last_term"] + 1, tile_size),
     )
+    return tuple(max(total - measured["count"], 0.0) / 2 for total in sums)
+
+
+def _gram_square_sum(vectors: DataFrame, size: int, term_count: int, tile_size: int) -> float:
+    """Each shard of vectors computes its share of the Gram matrix; the shares are added up by groups of rows."""
+    grid = Grid.for_sizes(vectors.sparkSession, min(size, tile_size), size, tile_size)
+    blocks, tasks = grid.blocks, grid.blocks * grid.shards
+    groups = min(max(math.ceil(term_count**2 / tile_size), tasks), term_count)
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernels.gram_rows(pa.Table.from_batches(batches), blocks, term_count)
+
+    def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"squares": [kernels.gram_square_sum(batches, groups, term_count)]})
+
+    in_blocks = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tile = grid.shard_of(F.struct("term_ids", "weights")) * blocks + F.col("block")
+    tiles = dealt_out(in_blocks.withColumn("tile", tile), tasks)
+    rows = tiles.applyInArrow(shares, "term bigint, term_ids array<int>, weights array<double>")
+    summed = dealt_out(rows.withColumn("tile", F.col("term") % groups), min(groups, tasks))
+    return summed.applyInArrow(squares, "squares double").agg(F.sum("squares")).first()[0]
 
 
 def greatest_cosine(vectors: Vectors) -> float:

@@ -46,8 +46,8 @@ def keep_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a table of narrow rows if its counted size allows; otherwise leave it to a shuffle join."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    """Broadcast a table of narrow rows if its counted size allows; otherwise join it by a shuffle."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

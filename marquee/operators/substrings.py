@@ -1,53 +1,65 @@
 """A join on "the text contains the pattern", as an equi-join.
 
-Each text lists its substrings up to a fixed width, so the work is linear in the texts' length, whatever the
-number of patterns. A pattern up to that width is such a substring itself. A longer one is looked up by its
-rarest piece of that width and then checked in full.
+Each text lists its pieces up to a fixed width, so the work is linear in the texts' length, whatever the number
+of patterns. A pattern up to that width is such a piece itself, and a longer one is looked up by its rarest piece.
+Every match is then checked in full. That lets pieces be hashes of UTF-8 bytes, which are cheap to cut and shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import nested_literal
+from marquee.functions.arrays import let, nested_literal
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import first_per_group
-from marquee.operators.staging import keep_and_measure, task_count
+from marquee.operators.staging import broadcast_if_few, keep_and_measure, task_count
 from marquee.session import side_by_side
 
-PIECE_WIDTH = 12
-# Each character starts up to a dozen pieces, so a task takes far less text than a shuffle would give it.
-_CHARACTERS_PER_TASK = (20_000, 2_000_000)
+PIECE_BYTES = 12
+# Each byte starts up to a dozen pieces, so a task takes far less text than a shuffle would give it.
+_BYTES_PER_TASK = (20_000, 2_000_000)
 
 
-def _with_pieces(rows: DataFrame, text: str, widths: Sequence[int]) -> DataFrame:
-    """One row per distinct substring (``_piece``) of the text that has one of the widths."""
-    width = F.col("_width")
-    widened = rows.withColumn("_width", F.explode(nested_literal(list(widths), "array<int>")))
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
-    pieces = F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, width)))
-    return widened.where(width <= F.length(text)).withColumn("_piece", F.explode(pieces)).drop("_width")
+def _pieces(rows: DataFrame, number: str, text: str, widths: Sequence[int]) -> DataFrame:
+    """Each row's ``number`` with every distinct ``_piece`` of its text that has one of the widths.
+
+    The text itself stays behind: repeated beside each piece, a long one would take quadratic room.
+    """
+    width, size = F.col("_width"), F.octet_length(text)
+
+    def cut(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(1), size - width + 1)
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, width))))
+
+    fitting = rows.withColumn("_width", F.explode(nested_literal(list(widths), "array<int>"))).where(width <= size)
+    return fitting.select(number, F.explode(let(F.col(text).cast("binary"), cut)).alias("_piece"))
 
 
 def contains_join(
-    patterns: DataFrame, pattern: str, texts: DataFrame, text: str, width: int = PIECE_WIDTH
+    patterns: DataFrame, pattern: str, texts: DataFrame, text: str, width: int = PIECE_BYTES
 ) -> DataFrame:
     """The rows of ``texts``, once with each distinct ``pattern`` that their ``text`` contains literally."""
-    spark = texts.sparkSession
-    widths = F.collect_set(F.least(F.length(pattern), F.lit(width)))
-    (distinct, of_patterns), (kept, of_texts) = side_by_side(
+    spark, pattern_size, number = texts.sparkSession, F.octet_length(pattern), F.monotonically_increasing_id()
+    distinct = patterns.select(pattern).dropna().distinct().withColumn("_pattern", number)
+    widths = F.collect_set(F.least(pattern_size, F.lit(width)))
+    (wanted, of_patterns), (offered, of_texts) = side_by_side(
         spark,
-        lambda: keep_and_measure(patterns.select(pattern).dropna().distinct(), widths=widths),
-        lambda: keep_and_measure(texts, characters=F.sum(F.length(text))),
+        lambda: keep_and_measure(distinct, count=F.count("*"), widths=widths),
+        lambda: keep_and_measure(texts.withColumn("_text", number), size=F.sum(F.octet_length(text))),
+    )
+    short = wanted.where(pattern_size <= width).select("_pattern", F.xxhash64(F.col(pattern).cast("binary")))
+    long = _pieces(wanted.where(pattern_size > width), "_pattern", pattern, [width])
+    frequencies = _pieces(offered, "_text", text, [width]).groupBy("_piece").count()
+    rarest = first_per_group(
+        skew_safe_join(long, frequencies, ["_piece"], "left"), ["_pattern"], [F.asc_nulls_first("count"), "_piece"]
     )
-    shared_out = kept.repartition(task_count(spark, of_texts["characters"] or 0, *_CHARACTERS_PER_TASK))
-    is_long = F.length(pattern) > width
-    frequencies = _with_pieces(kept.select(text), text, [width]).groupBy("_piece").count()
-    options = skew_safe_join(_with_pieces(distinct.where(is_long), pattern, [width]), frequencies, ["_piece"], "left")
-    rarest = first_per_group(options, [pattern], [F.asc_nulls_first("count"), "_piece"])
-    lookups = distinct.where(~is_long).withColumn("_piece", F.col(pattern)).unionByName(rarest.drop("count"))
-    candidates = skew_safe_join(_with_pieces(shared_out, text, sorted(of_patterns["widths"])), lookups, ["_piece"])
-    return candidates.where(F.col(text).contains(F.col(pattern))).drop("_piece")
+    shared_out = offered.repartition(task_count(spark, of_texts["size"] or 0, *_BYTES_PER_TASK))
+    index = _pieces(shared_out, "_text", text, sorted(of_patterns["widths"]))
+    # Spark's size estimate does not see how much the index has grown, so it is not left to choose what to broadcast.
+    lookups = broadcast_if_few(rarest.select("_pattern", "_piece").union(short), of_patterns["count"])
+    candidates = skew_safe_join(index, lookups, ["_piece"])
+    pairs = skew_safe_join(skew_safe_join(candidates, wanted, ["_pattern"]), offered, ["_text"])
+    return pairs.where(F.col(text).contains(F.col(pattern))).select(*texts.columns, pattern)

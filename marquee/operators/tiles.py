@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import hash_bucket
@@ -70,12 +70,18 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def run_tiles(queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel, **options) -> DataFrame:
-    """Run the kernel once per ``tile`` that has both queries and items, with the items in id order.
+def dealt_out(rows: DataFrame, tasks: int) -> GroupedData:
+    """The rows grouped by ``tile``, with the tiles dealt out to the tasks in turn.
 
-    Tiles are dealt out to the tasks in turn. They are heavy on arithmetic and light on bytes, so hashing or
-    coalescing them by size would leave cores idle.
+    Tiles are heavy on arithmetic and light on bytes, so hashing or coalescing them by size would leave cores idle.
     """
+    tasks = min(tasks, _MAX_TASKS)
+    placed = rows.withColumn("task", (F.col("tile") % tasks).cast("int"))
+    return placed.repartitionById(tasks, "task").groupBy("task", "tile")
+
+
+def run_tiles(queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel, **options) -> DataFrame:
+    """Run the kernel once per ``tile`` that has both queries and items, with the items in id order."""
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -83,10 +89,7 @@ def run_tiles(queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel,
         if query_rows and item_rows:
             yield from kernel(query_rows, item_rows.sort_by("id"), **options)
 
-    tasks = min(tasks, _MAX_TASKS)
-    task = (F.col("tile") % tasks).cast("int")
-    dealt = queries.unionByName(items, allowMissingColumns=True).drop("block", "shard").withColumn("task", task)
-    tiles = dealt.repartitionById(tasks, "task").groupBy("task", "tile")
+    tiles = dealt_out(queries.unionByName(items, allowMissingColumns=True).drop("block", "shard"), tasks)
     return tiles.applyInArrow(search_tile, f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}")
 
 

@@ -29,6 +29,7 @@ __all__ = [
     "serve_hybrid_search",
     "serve_movie_cards",
     "serve_popular_movies",
+    "serve_recommendation_cards",
     "serve_recommendations",
     "serving_metadata",
     "title_search",
@@ -46,10 +47,10 @@ def _model_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_with_content(load(spark, data_dir, "movies"), load_lexicon(spark, data_dir))
 
 
-def _served(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+def _served(spark: SparkSession, data_dir: str, endpoint: str, full_cards: bool = False) -> DataFrame:
     model_folder = saved_model(spark, data_dir, with_neighbours=endpoint != "search")
     requests = table_path(data_dir, "api_requests")
-    return run_serving(spark, endpoint, model_folder, requests, new_workspace(spark, endpoint))
+    return run_serving(spark, endpoint, model_folder, requests, new_workspace(spark, endpoint), full_cards)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,11 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir, "recommendations")
 
 
+def serve_recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers as a client shows them: each movie with its release date, rating and genres."""
+    return _served(spark, data_dir, "recommendations", full_cards=True)
+
+
 def serve_batch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar movies for each movie of each batch request."""
     return _served(spark, data_dir, "batch")

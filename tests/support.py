@@ -22,7 +22,8 @@ from marquee.sources.schemas import TABLE_SCHEMAS
 
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
-    return pq.read_schema(table_path(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", table)).remove_metadata()
+    sample = table_path(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", table)
+    return pq.ParquetDataset(sample).schema.remove_metadata()
 
 
 def write_table(path: Path | str, table: str, records: Iterable[dict]) -> str:

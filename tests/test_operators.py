@@ -137,6 +137,13 @@ def test_contains_join_matches_brute_force_for_short_and_long_patterns(spark):
     assert_rows(found, [(text, pattern) for text in texts for pattern in patterns if pattern in text])
 
 
+def test_contains_join_copes_with_very_long_texts(spark):
+    text = " ".join(map(str, range(30_000)))
+    patterns = frame(spark, "pattern string", [(text[9:-9],), (text[9:-9] + "!",), (" 29999",)])
+    found = contains_join(patterns, "pattern", frame(spark, "text string", [(text,)]), "text")
+    assert rows(found.select(F.length("pattern"))) == [(6,), (len(text) - 18,)]
+
+
 def test_samples_are_uniform_ordered_draws_that_ignore_row_order(spark):
     draws = spark.range(2400).withColumn("size", F.when(F.col("id") == 0, 9).otherwise(2))
 

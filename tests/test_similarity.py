@@ -110,9 +110,10 @@ def test_every_pair_above_the_floor_comes_once(vectors, matrix, floor, tile_size
         pairs_above(vectors, 0.0)
 
 
-def test_pair_moments_need_no_pairs(vectors, matrix):
+@pytest.mark.parametrize("tile_size", [TILE_SIZE, 800], ids=["one shard", "many shards"])
+def test_pair_moments_need_no_pairs(vectors, matrix, tile_size):
     scores = np.triu(matrix @ matrix.T, 1)
-    assert_rows(pair_moments(vectors), [(float(scores.sum()), float((scores**2).sum()))])
+    assert pair_moments(vectors, tile_size) == pytest.approx((scores.sum(), (scores**2).sum()), rel=1e-9)
 
 
 @pytest.mark.parametrize(
