@@ -60,7 +60,7 @@ def list_column(elements: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Arra
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """All rows, in pieces that hold about ``size`` bytes of a binary column. A row is never cut."""
+    """All rows, in pieces that hold about ``size`` bytes or list elements of a column. A row is never cut."""
     for batch in batches:
         yield from _cut(batch, np.arange(len(batch) + 1), column, size)
 
@@ -79,6 +79,7 @@ def whole_groups(
 
 
 def _cut(batch: pa.RecordBatch, bounds: np.ndarray, column: str, size: int) -> Iterator[pa.RecordBatch]:
-    bytes_before = offsets_of(pc.binary_length(batch[column]).to_numpy())[bounds[:-1]]
-    for start, end in pairwise(bounds[run_bounds(bytes_before // size)]):
+    length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+    before = offsets_of(length(batch[column]).to_numpy())[bounds[:-1]]
+    for start, end in pairwise(bounds[run_bounds(before // size)]):
         yield batch.slice(start, end - start)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import values
 from marquee.llm.words import mix
+from marquee.operators.joins import skew_safe_join
 from marquee.operators.staging import keep_and_count, keep_and_measure, parallelism
 
 LINKS_PER_PART = 500_000
@@ -66,6 +67,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.where("own").select(F.col("node").alias("id"), F.col("root").alias("component"))
 
 
+def with_least_label(nodes: DataFrame, components: DataFrame, label: str) -> DataFrame:
+    """Replace the ``label`` of each node (``id``) by the least label in its component; nulls are never least."""
+    labelled = nodes.select("id", label).join(components, "id")
+    least = labelled.groupBy("component").agg(F.min(label).alias("least"))
+    by_node = skew_safe_join(components, least, ["component"]).select("id", "least")
+    return nodes.join(by_node, "id", "left").withColumn(label, F.coalesce("least", label)).drop("least")
+
+
 def _rewrite(seen: pa.Table, parts: int, own_part: int) -> pa.Table:
     """One link per node; a root points to itself. ``changed`` marks the nodes that came with any other link."""
     nodes, index = np.unique(np.concatenate([values(seen, "node"), values(seen, "parent")]), return_inverse=True)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import binary_column, joined_bytes, list_column, offsets_of, owners, pieces, ranges, run_bounds
-from marquee.llm.components import connected_components
+from marquee.llm.components import connected_components, with_least_label
 from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, select_by_key
 from marquee.llm.groups import links_within_groups
 from marquee.llm.words import LOWER_NON_SPACE, mix, run_hashes, split_words
@@ -203,12 +203,9 @@ def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
     sets = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first, *shared)
     sets = keep(sets.select("*", "first.*", F.monotonically_increasing_id().alias("id")).drop("first"))
 
-    linked = _confirmed(docs, sets, _candidates(sets, scheme), scheme)
-    linked = sets.select("id", "doc_id", "fingerprint").join(linked, "id")
-    least = linked.groupBy("component").agg(F.min("doc_id").alias("least_id"))
-    by_link = skew_safe_join(linked, least, ["component"]).select("fingerprint", "least_id")
-    labels = by_link.union(sets.select("fingerprint", "doc_id")).groupBy("fingerprint")
-    labelled = skew_safe_join(sketches, labels.agg(F.min("least_id").alias("least_id")), ["fingerprint"], "left")
+    components = _confirmed(docs, sets, _candidates(sets, scheme), scheme)
+    labels = with_least_label(sets.selectExpr("id", "fingerprint", "doc_id AS least_id"), components, "least_id")
+    labelled = skew_safe_join(sketches, labels, ["fingerprint"], "left")
     component = F.coalesce("least_id", "doc_id")
     kept = F.col("doc_id").eqNullSafe(component)
     return labelled.select("doc_id", *KEY, "n_shingles", component.alias("component_id"), kept.alias("kept"))

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import contamination
+from marquee.llm.language_model import LanguageModel
+from marquee.llm.line_templates import drop_template_lines
 from marquee.llm.minhash import MinHash, near_duplicates
 from marquee.llm.mixing import Recipe, cycling_weights, repetitions
+from marquee.llm.pseudonyms import pseudonymise
+from marquee.llm.range_join import near_duplicate_vectors
+from marquee.llm.repeats import remove_repeats
+from marquee.llm.toxicity import ToxicityModel
+from marquee.operators.staging import spread
 from marquee.sources.datasets import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = Recipe(budget=1.5, max_epochs=2)
+KEY_SETTING = "spark.marquee.pseudonyms.secret"
+# Anyone can reverse pseudonyms made with this key; it only serves to try the query out.
+SAMPLE_KEY = "sample key"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,3 +47,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     mixed = repetitions(docs, cycling_weights(docs, SOURCE_WEIGHTS), MIX)
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+
+
+def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across documents, and the numbers of those lines."""
+    cleaned = drop_template_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", F.size("dropped_lines").cast("long").alias("n_dropped"), "dropped_lines")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that learns from two thirds of the labels; the others are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _id_checksum() % 3 == 1
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "score", "predicted")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with pseudonyms for its personal numbers and dates, under the key in ``KEY_SETTING``."""
+    docs = pseudonymise(spread(read_table(spark, data_dir, "documents")), spark.conf.get(KEY_SETTING, SAMPLE_KEY))
+    return docs.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of vectors that are linked by cosines of at least 0.9, and the one to keep of each."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every copy of a repeated 200-byte string goes, with a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200, keep_first=False).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the corpus; the rest is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), (_id_checksum() % 10).eqNullSafe(0)
+    model = LanguageModel.fit(docs.where(~held_out))
+    trained_on = F.lit(model.vocabulary.total).cast("long").alias("train_tokens")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score")
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -51,15 +51,18 @@ class Words(NamedTuple):
         """The number of words of each text."""
         return np.diff(self.first)
 
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word, padded with zeros, as a little-endian number."""
+        return self._eight_bytes(self.start, self.end)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         length = self.end - self.start
-        hashes = mix(eights[self.start] & _FIRST_BYTES[np.minimum(length, 8)]) + length.astype(np.uint64) * GOLDEN
+        hashes = mix(self.heads()) + length.astype(np.uint64) * GOLDEN
         longer = np.flatnonzero(length > 8)
         more = (length[longer] - 1) >> 3
         word, skip = np.repeat(longer, more), 8 * ranges(1, more)
-        rest = eights[self.start[word] + skip] & _FIRST_BYTES[np.minimum(length[word] - skip, 8)]
+        rest = self._eight_bytes(self.start[word] + skip, self.end[word])
         hashes[longer] += np.add.reduceat(mix(mix(rest) + skip.astype(np.uint64)), offsets_of(more)[:-1])
         return hashes
 
@@ -68,6 +71,10 @@ class Words(NamedTuple):
         length = self.end[positions] - self.start[positions]
         return binary_column(self.data[ranges(self.start[positions], length)], offsets_of(length))
 
+    def _eight_bytes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return at_every_byte[start] & _FIRST_BYTES[np.minimum(end - start, 8)]
+
 
 def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     """The words of a binary column without nulls."""
