@@ -56,10 +56,11 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that is too small to fill the cores, ahead of CPU-heavy work. Large inputs pass untouched."""
+    """Share out a scan with too few bytes and files to fill the cores, ahead of CPU-heavy work. Others pass as is."""
     cores, size = parallelism(rows.sparkSession), estimated_bytes(rows)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
+    is_small = size < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(tasks) if tasks > 1 and is_small and len(rows.inputFiles()) < tasks else rows
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
