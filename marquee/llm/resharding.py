@@ -14,6 +14,7 @@ from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
@@ -24,6 +25,7 @@ from marquee.functions.arrays import nested_literal
 from marquee.llm.documents import key_columns, lookup_table, text_bytes, unused_name
 from marquee.llm.flow import cheapest_transfers
 from marquee.operators.staging import keep
+from marquee.sources.files import glob_escape
 
 BLOCKS_PER_SHARD = 512
 BLOCK_BYTES = 64 << 20
@@ -65,7 +67,7 @@ def stored_size() -> Column:
 
 def with_file_as_shard(docs: DataFrame) -> DataFrame:
     """Set ``shard`` to the number, in name order, of the file that each row is read from; null if there is none."""
-    return _with_listed_shard(docs, [[file] for file in sorted(docs.inputFiles())])
+    return _with_listed_shard(docs, [[file] for file in _files(docs)])
 
 
 def reshard(docs: DataFrame, layout: Layout) -> DataFrame:
@@ -90,13 +92,14 @@ def reshard_files(spark: SparkSession, shards: Sequence[Sequence[str]], layout:
     Only shards that give rows away are rewritten, below the new folder ``target``. The others keep their files, and
     get one more if they receive rows. No file is changed or removed.
     """
-    shards = [sorted(spark.read.parquet(*files).inputFiles()) if files else [] for files in shards]
+    shards = [_files(spark.read.parquet(*map(glob_escape, files))) if files else [] for files in shards]
     listed = [list(shards[shard]) if shard < len(shards) else [] for shard in range(len(layout.shares))]
     if not any(shards):
         return listed
 
     def read(numbers: Sequence[int]) -> DataFrame:
-        return _with_listed_shard(spark.read.parquet(*(file for shard in numbers for file in shards[shard])), shards)
+        files = [glob_escape(file) for shard in numbers for file in shards[shard]]
+        return _with_listed_shard(spark.read.parquet(*files), shards)
 
     block, moves = _plan(read(range(len(shards))), layout)
     givers = sorted(set(moves.old[moves.old != moves.new]))
@@ -107,17 +110,21 @@ def reshard_files(spark: SparkSession, shards: Sequence[Sequence[str]], layout:
     moved = _with_move(leaving, block, moves, into=move).withColumn("shard", F.col(f"{move}.new")).drop(move)
     moved.hint("rebalance", "shard").write.partitionBy("shard").parquet(target)
     listed = [[] if shard in givers else files for shard, files in enumerate(listed)]
-    for file in sorted(spark.read.parquet(target).inputFiles()):
+    for file in _files(spark.read.parquet(glob_escape(target))):
         listed[int(file.split("/")[-2].removeprefix("shard="))].append(file)
     return listed
 
 
+def _files(docs: DataFrame) -> list[str]:
+    return sorted(map(unquote, docs.inputFiles()))
+
+
 def _with_listed_shard(docs: DataFrame, shards: Sequence[Sequence[str]]) -> DataFrame:
     file, listed, number = (unused_name(docs, name) for name in ("file", "listed_file", "listed_shard"))
     files = pa.array([path for paths in shards for path in paths], pa.string())
     numbers = pa.array([shard for shard, paths in enumerate(shards) for _ in paths], pa.int32())
     listing = docs.sparkSession.createDataFrame(pa.table({listed: files, number: numbers}))
-    located = docs.withColumn(file, F.input_file_name())
+    located = docs.withColumn(file, F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))))
     located = located.join(lookup_table(listing, F.octet_length(listed)), F.col(file) == F.col(listed), "left")
     return located.withColumn("shard", F.col(number)).drop(file, listed, number)
 

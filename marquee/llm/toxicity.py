@@ -28,13 +28,17 @@ from marquee.llm.words import LOWER_ALPHANUMERIC, Words, split_words
 from marquee.operators.staging import keep, spread
 
 WINDOW_WORDS = 6
-WINDOWS_PER_PASSAGE = 32
+# A text is as toxic as its worst passages, of these lengths in windows.
+PASSAGE_WINDOWS = (32, 128)
 THRESHOLDS = (3, 5, 7, 9, 11)
 DICTIONARY_BYTES = 112_640
 MAX_TELLING_WORDS = 100_000
 MAX_WORDS_PER_EXAMPLE = 32
 FOLDS = 4
 _WORD_BYTES = 16
+# The trainer refuses fewer samples than these.
+_BLANK_SAMPLES = [b" " * _WORD_BYTES] * 8
+_FEATURES = 1 + len(PASSAGE_WINDOWS)
 # A word tells for a class if it raises the class's odds this much, with at least this log-likelihood ratio.
 _LEAST_ODDS_RATIO, _LEAST_EVIDENCE = 6.0, 3.5
 
@@ -116,7 +120,8 @@ def _telling_words(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         totals = [sum(sizes.get(cell, 0) for cell in own) for own in classes]
         if not all(totals):
             return F.lit(0.0)
-        counts = [F.sum(F.col("text_count") * F.col("cell").isin([*map(cells.index, own)]).cast("int")) for own in classes]
+        in_class = (F.col("cell").isin([*map(cells.index, own)]) for own in classes)
+        counts = [F.sum(F.when(chosen, F.col("text_count")).otherwise(0)) for chosen in in_class]
         shares = [total / sum(totals) for total in totals]
         ordinary, toxic = (F.log(count / share + 2) for count, share in zip(counts, shares))
         expected = [F.greatest(counts[0] + counts[1], F.lit(1)) * share for share in shares]
@@ -164,19 +169,23 @@ def _train_dictionaries(examples: DataFrame, telling: np.ndarray, strengths: np.
 
 
 def _dictionary(samples: list[bytes]) -> bytes:
-    """All distinct words of the samples while they fit; beyond that, zstandard's trainer picks the best cover."""
-    distinct = {sample[at : at + _WORD_BYTES] for sample in samples for at in range(0, len(sample), _WORD_BYTES)}
-    if len(distinct) * _WORD_BYTES <= DICTIONARY_BYTES:
-        return b" " * _WORD_BYTES + b"".join(sorted(distinct)) + b" " * _WORD_BYTES
-    return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(samples), k=64, d=8, split_point=1.0).as_bytes()
+    """Train to cover every word of the samples if they all fit, and else the most frequent ones."""
+    once = sorted({sample[at : at + _WORD_BYTES] for sample in samples for at in range(0, len(sample), _WORD_BYTES)})
+    size = (len(once) + len(_BLANK_SAMPLES)) * _WORD_BYTES
+    material, segment = (once, size) if size <= DICTIONARY_BYTES // 2 else (sorted(samples), 4 * _WORD_BYTES)
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, material + _BLANK_SAMPLES, k=segment, d=8, split_point=1.0)
+    return trained.as_bytes()
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
-    # The fast strategy with a target length leaves literals uncoded, so lengths differ by matches alone.
+    """Lengths are to differ by matches alone, so literals stay uncoded and the dictionary's own codes are not used.
+
+    zstandard sizes its match table by the dictionary; filling that up keeps words from displacing each other.
+    """
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, window_log=18, hash_log=19
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, window_log=18, hash_log=18
     )
-    prepared = zstandard.ZstdCompressionDict(dictionary)
+    prepared = zstandard.ZstdCompressionDict(dictionary.rjust(DICTIONARY_BYTES), zstandard.DICT_TYPE_RAWCONTENT)
     prepared.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
 
@@ -188,20 +197,20 @@ def _written(words: Words) -> np.ndarray:
 def _evidence(
     texts: pa.Array, compressors: Sequence[Callable[[bytes], bytes]], thresholds: Sequence[int]
 ) -> np.ndarray:
-    """Per text and threshold: a constant, the most hits in any one passage, and the hits' share of the text."""
+    """Per text and threshold: a constant, and the smoothed density of hits in the worst passage of each length."""
     words = split_words(texts, LOWER_ALPHANUMERIC)
     data, windows = _written(words).tobytes(), -(-words.counts // WINDOW_WORDS)
     text, first_window = owners(windows), offsets_of(windows)
     starts = words.first[text] + WINDOW_WORDS * ranges(0, windows)
     cut = [data[start:end] for start, end in pairwise([*(starts * _WORD_BYTES).tolist(), len(data)])]
     ordinary, toxic = (np.fromiter(map(len, map(compress, cut)), np.int64, len(cut)) for compress in compressors)
-    passage_end = np.minimum(np.arange(len(cut)) + WINDOWS_PER_PASSAGE, first_window[text + 1])
-    evidence = np.ones((len(texts), len(thresholds), 3))
+    evidence = np.ones((len(texts), len(thresholds), _FEATURES))
     for at, threshold in enumerate(thresholds):
-        hits_before, peak = offsets_of(ordinary - toxic >= threshold), np.zeros(len(texts), np.int64)
-        np.maximum.at(peak, text, hits_before[passage_end] - hits_before[:-1])
-        evidence[:, at, 1] = np.log1p(peak)
-        evidence[:, at, 2] = np.log1p(100 * np.diff(hits_before[first_window]) / (words.counts + 50))
+        hits_before = offsets_of(ordinary - toxic >= threshold)
+        for feature, length in enumerate(PASSAGE_WINDOWS, 1):
+            end, most = np.minimum(np.arange(len(cut)) + length, first_window[text + 1]), np.zeros_like(windows)
+            np.maximum.at(most, text, hits_before[end] - hits_before[:-1])
+            evidence[:, at, feature] = np.log1p(100 * most / (np.minimum(words.counts, length * WINDOW_WORDS) + 100))
     return evidence
 
 
@@ -216,7 +225,7 @@ def _held_out_evidence(examples: DataFrame, by_fold: Sequence[tuple[bytes, bytes
                 yield pa.record_batch({"evidence": flat, "toxic": own["toxic"]})
 
     found = examples.mapInArrow(measured, "evidence array<double>, toxic int").toArrow()
-    return np.array(found["evidence"].to_pylist()).reshape(-1, len(THRESHOLDS), 3), values(found, "toxic")
+    return np.array(found["evidence"].to_pylist()).reshape(-1, len(THRESHOLDS), _FEATURES), values(found, "toxic")
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
