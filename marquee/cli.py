@@ -30,6 +30,7 @@ from marquee.session import create_session
 from marquee.sources.catalogue import import_catalogue, read_catalogue
 from marquee.sources.locks import AlreadyRunning
 from marquee.sources.schemas import SchemaError
+from marquee.sources.tables import ConcurrentWrite
 from marquee.streaming import catalogue as catalogue_streams
 from marquee.streaming import monitoring, rate_limiter, serving, traffic
 from marquee.streaming.runner import Pace, RunningStream
@@ -43,7 +44,7 @@ _ARGUMENT_TYPES = {
     "datetime": datetime.fromisoformat,
 }
 # Failures whose message says all there is to say.
-_EXPECTED_ERRORS = (FileNotFoundError, FileExistsError, SchemaError, AlreadyRunning, EmptyCatalogue)
+_EXPECTED_ERRORS = (FileNotFoundError, FileExistsError, SchemaError, AlreadyRunning, ConcurrentWrite, EmptyCatalogue)
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
@@ -138,7 +139,7 @@ def run(spark: SparkSession, job: str, **arguments) -> None:
         arguments["pace"] = Pace(*(arguments.pop(name) for name in ("interval", "max_files", "max_lateness")))
     result = JOBS[job](spark, **arguments)
     if isinstance(result, RunningStream):
-        result.query.awaitTermination()
+        print(f"{result.wait()} rows were dropped as too late")
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=60)
     elif result is not None:

@@ -8,9 +8,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def glob_escape(text: str) -> str:
     """The text as a glob pattern that matches only itself."""
@@ -22,6 +25,10 @@ def _path_class():
     return getattr(SparkContext._jvm, "org.apache.hadoop.fs.Path")
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    return files.select("path", "_metadata.file_path", "modificationTime").toDF("path", "url", "modified")
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
@@ -44,6 +51,10 @@ class Location:
         """The modification time in seconds since the epoch."""
         return self._fs.getFileStatus(self._path).getModificationTime() / 1000
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
         """Set the modification time to now."""
         self._fs.setTimes(self._path, int(time.time() * 1000), -1)
@@ -63,7 +74,12 @@ class Location:
 
     def create(self, text: str = "") -> None:
         """Write a new UTF-8 file. It is an error if the file exists."""
-        stream = self._fs.create(self._path, False)
+        try:
+            stream = self._fs.create(self._path, False)
+        except Py4JJavaError as error:
+            if self.exists():
+                raise FileExistsError(self.path) from error
+            raise
         try:
             stream.write(text.encode())
         finally:
@@ -83,8 +99,13 @@ class Location:
         Names that start with '_' or '.' are bookkeeping and left out. No file is opened.
         """
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-        listing = reader.load(glob_escape(self.path), "binaryFile")
-        return listing.select("path", "_metadata.file_path", "modificationTime").toDF("path", "url", "modified")
+        return _listing(reader.load(glob_escape(self.path), "binaryFile"))
+
+    def arriving_files(self, names: str = "*", max_files: int | None = None) -> DataFrame:
+        """The rows of ``data_files`` as a stream, with at most ``max_files`` in a micro-batch."""
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=names, **limit)
+        return _listing(reader.load(self.path, "binaryFile", _FILE_SCHEMA))
 
     @contextmanager
     def held(self, text: str = "") -> Iterator[None]:

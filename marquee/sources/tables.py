@@ -1,48 +1,53 @@
 """Output tables that stay readable while a job writes to them or dies.
 
 Plain Parquet has no transactions, and ``overwrite`` destroys the old rows before the new ones exist. So each
-write goes to a new numbered folder and counts once a marker file stands in it::
+write goes to a new numbered folder, and counts once the next entry of a log names it::
 
     catalogue/00000001-replace/    all rows
     catalogue/00000002-append/     further rows
     catalogue/00000003-upsert/     rows that take the place of earlier ones with the same key
+    catalogue/_log/3               the folders that make up the table after the third write
 
-Nothing is ever deleted here. ``Versions.superseded`` names the folders that retention may clear. A table has
-one writer at a time.
+Nothing is ever deleted here. ``Versions.superseded`` names the folders that retention may clear; the log must stay.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.operators.ranking import first_per_group
-from marquee.operators.staging import estimated_bytes
 from marquee.sources.files import Location
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
-# A keyed table is written out whole once its changes are both many and large beside it, or very many.
-MIN_PENDING_CHANGES, MAX_PENDING_CHANGES = 16, 1000
-MAX_PENDING_SHARE = 0.25
+# With this many changes, a table's last folders are merged, back to one that is so many times larger than they are.
+MIN_PENDING_CHANGES, MERGE_RATIO = 16, 4
 
-_MARKER = "_COMMITTED"
 _DIGITS = 8
 _VERSION_GLOB = "[0-9]" * _DIGITS + "-*"
+# A stream only ever repeats its last micro-batch.
+_REMEMBERED_LABELS = 16
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed a table while this one worked on it. Nothing was published, so the job can be rerun."""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One completed write. ``label`` lets a stream recognise a micro-batch it has written before."""
+    """One completed write."""
 
     path: str
     number: int
     kind: str
-    label: str = ""
 
 
 class Versions:
@@ -51,49 +56,78 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.location = Location(spark, path)
 
-    def _newest_first(self) -> Iterator[Version]:
-        for marker in self.location.glob_backwards(f"{_VERSION_GLOB}/{_MARKER}"):
-            name = marker.partition("/")[0]
-            number, *rest = name.split("-", 2)
-            yield Version(f"{self.location.path}/{name}", int(number), *rest)
-
     def latest(self) -> Version | None:
         """The last completed write, if there is one."""
-        return next(self._newest_first(), None)
+        return next(reversed(self.current()), None)
 
     def current(self) -> list[Version]:
-        """The last completed replacement and the completed writes after it, oldest first."""
-        needed = []
-        for version in self._newest_first():
-            needed.append(version)
-            if version.kind == REPLACE:
-                break
-        return needed[::-1]
+        """The writes that make up the present content, oldest first."""
+        return [self._version(name) for name in self._last_entry()[1]["folders"]]
 
     def superseded(self) -> list[Version]:
-        """The completed writes that no new reader needs."""
-        first_needed = min((version.number for version in self.current()), default=0)
-        return [version for version in self._newest_first() if version.number < first_needed]
+        """The replaced and the abandoned writes, which no new reader needs."""
+        current = self.current()
+        found = map(self._version, self.location.glob_backwards(_VERSION_GLOB)) if current else ()
+        return [version for version in found if version.number < current[-1].number and version not in current]
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label was completed."""
-        return self.location.has_match(f"{_VERSION_GLOB}-{label}/{_MARKER}")
+        """Whether one of the last labelled writes has this label, by which a stream recognises a micro-batch."""
+        return label in self._last_entry()[1]["labels"]
 
     def started(self) -> bool:
         """Whether any write was begun here, completed or not."""
         return self.location.has_match(_VERSION_GLOB)
 
     @contextmanager
-    def writing(self, kind: str = REPLACE, label: str = "") -> Iterator[str]:
-        """Give the path of a new folder, and publish it if the block ends without an error."""
-        number = int(next(self.location.glob_backwards(_VERSION_GLOB), "0")[:_DIGITS]) + 1
-        folder = self.location / "-".join(filter(None, [f"{number:0{_DIGITS}d}", kind, label]))
-        yield folder.path
-        (folder / _MARKER).create()
+    def writing(
+        self, kind: str = REPLACE, label: str = "", based_on: list[Version] | None = None, merging: int = 0
+    ) -> Iterator[str]:
+        """Give the path of a new folder, and publish it if the block ends without an error.
+
+        It fails if the content is by then no longer what the write is ``based_on``, by default that at its start. The
+        folder takes the place of the last ``merging`` ones.
+        """
+        based_on = self.current() if based_on is None else based_on
+        names = (f"{number:0{_DIGITS}d}-{kind}" for number in count(based_on[-1].number + 1 if based_on else 1))
+        name = next(filter(self._claim, names))
+        yield f"{self.location.path}/{name}"
+        number, entry = self._last_entry()
+        kept = [] if kind == REPLACE else entry["folders"][: len(based_on) - merging]
+        labels = [*entry["labels"], label][-_REMEMBERED_LABELS:] if label else entry["labels"]
+        if [*map(self._version, entry["folders"])] == based_on:
+            with suppress(FileExistsError):
+                return self._entry(number + 1).create(json.dumps({"folders": [*kept, name], "labels": labels}))
+        raise ConcurrentWrite(f"Another job wrote to {self.location.path} in the meantime; run this one again.")
+
+    def _claim(self, name: str) -> bool:
+        """Reserve a folder's name, so that two writers never fill the same folder."""
+        with suppress(FileExistsError):
+            (self.location / f"_log/{name}").create()
+            return True
+        return False
+
+    def _version(self, name: str) -> Version:
+        return Version(f"{self.location.path}/{name}", int(name[:_DIGITS]), name[_DIGITS + 1 :])
+
+    def _entry(self, number: int) -> Location:
+        return self.location / f"_log/{number}"
+
+    def _last_entry(self) -> tuple[int, dict[str, list[str]]]:
+        """The log has no gaps, so its end is found by bisection and no listing grows with the table's age."""
+        beyond = next(4**power for power in count() if not self._entry(4**power).exists())
+        last = bisect_left(range(beyond), True, beyond // 4 + 1, key=lambda at: not self._entry(at).exists()) - 1
+        for number in range(last, 0, -1):
+            # An entry is incomplete if its writer died while creating it.
+            with suppress(json.JSONDecodeError):
+                return last, json.loads(self._entry(number).read_text())
+        return last, {"folders": [], "labels": []}
 
 
 class Table:
-    """Rows stored as Parquet or JSON in numbered folders. ``key`` is only needed for upserts."""
+    """Rows stored as Parquet or JSON in numbered folders. ``key`` is only needed for upserts.
+
+    A write fails with ``ConcurrentWrite`` if another job has written since this object last read the table.
+    """
 
     def __init__(
         self,
@@ -109,61 +143,71 @@ class Table:
         self.key = list(key)
         self.file_format = file_format
         self.versions = Versions(spark, path)
+        self._last_read: list[Version] | None = None
 
     def exists(self) -> bool:
         return self.versions.latest() is not None
 
     def read(self) -> DataFrame:
         """The rows as of now. A table that was never written is empty if it has a declared schema."""
-        versions = self.versions.current()
+        versions = self._last_read = self.versions.current()
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}")
             return no_rows(self.spark, self.schema)
-        first_upsert = next((i for i, version in enumerate(versions) if i and version.kind == UPSERT), None)
-        if first_upsert is None:
-            return self._scan(versions)
-        if not self.key:
-            raise ValueError(f"The table at {self.path} holds upserts, and can only be read with its key")
-        # Folder numbers have a fixed width, so a later write has the greater file path.
-        changes = self._scan(versions[first_upsert:]).withColumn("_file", F.col("_metadata.file_path"))
-        newest = first_per_group(changes, self.key, [F.desc("_file")]).drop("_file")
-        return newest.unionByName(self._scan(versions[:first_upsert]).join(changes, self.key, "left_anti"))
+        return self._combined(versions)
 
-    def replace(self, rows: DataFrame, label: str = "") -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Make these rows the table's whole content, and count them. They may derive from the table itself."""
-        return self._write(rows, REPLACE, label)
+        return self._write(rows, REPLACE)
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Add rows and count them, unless a write with the same label was completed before."""
-        return 0 if label and self.versions.has_label(label) else self._change(rows, APPEND, label)
+        return self._change(rows, APPEND, label)
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Add rows, one per key, in place of stored rows with the same key, and count them."""
+    def upsert(self, rows: DataFrame, label: str = "") -> int:
+        """Like ``append``, for one row per key, which takes the place of a stored row with that key."""
         if not self.key:
             raise ValueError(f"The table at {self.path} needs a key for upserts")
-        return self._change(rows, UPSERT)
+        return self._change(rows, UPSERT, label)
 
-    def _change(self, rows: DataFrame, kind: str, label: str = "") -> int:
+    def _change(self, rows: DataFrame, kind: str, label: str) -> int:
+        if label and self.versions.has_label(label):
+            return 0
         written = self._write(rows, kind, label)
-        if self.key and self._is_fragmented():
-            self.replace(self.read())
+        if len(versions := self.versions.current()) > MIN_PENDING_CHANGES:
+            self._merge_last(versions)
         return written
 
-    def _is_fragmented(self) -> bool:
-        base, *changes = self.versions.current()
-        if not MIN_PENDING_CHANGES <= len(changes) < MAX_PENDING_CHANGES:
-            return len(changes) >= MAX_PENDING_CHANGES
-        return estimated_bytes(self._scan(changes)) >= MAX_PENDING_SHARE * estimated_bytes(self._scan([base]))
+    def _merge_last(self, versions: list[Version]) -> None:
+        """Sizes then fall geometrically, so a row is rewritten only a logarithmic number of times."""
+        sizes, first = [Location(self.spark, version.path).size() for version in versions], len(versions) - 2
+        while first and sizes[first - 1] <= MERGE_RATIO * sum(sizes[first:]):
+            first -= 1
+        merged, self._last_read = versions[first:], versions
+        kind = UPSERT if any(version.kind == UPSERT for version in merged) else APPEND
+        self._write(self._combined(merged), kind if first else REPLACE, merging=len(merged))
+
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        first_upsert = next((i for i, version in enumerate(versions) if i and version.kind == UPSERT), None)
+        if first_upsert is None:
+            return self._scan(versions)
+        if not self.key:
+            raise ValueError(f"The table at {self.path} holds upserts, and can only be read with its key")
+        # Folder numbers have a fixed width, so a later write has the greater file path.
+        changes = self._scan(versions[first_upsert:]).withColumn("_file", F.col("_metadata.file_path"))
+        newest = first_per_group(changes, self.key, [F.desc("_file")]).drop("_file")
+        return newest.unionByName(self._scan(versions[:first_upsert]).join(changes, self.key, "left_anti"))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.spark.read.load([version.path for version in versions], self.file_format, self.schema)
 
-    def _write(self, rows: DataFrame, kind: str, label: str = "") -> int:
+    def _write(self, rows: DataFrame, kind: str, label: str = "", merging: int = 0) -> int:
         self.schema = self.schema or rows.schema
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
-        with self.versions.writing(kind, label) as folder:
+        based_on, self._last_read = self._last_read, None
+        with self.versions.writing(kind, label, based_on, merging) as folder:
             if self.file_format == "json":
                 write_json(counted, folder)
             else:

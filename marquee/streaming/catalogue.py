@@ -27,15 +27,14 @@ def start_append(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
     The catalogue itself is the state: a movie that it holds is never added again, so a replayed batch or a
     record that comes again years later adds nothing.
     """
-    table = catalogue_table(spark, catalogue)
+    table, feed = catalogue_table(spark, catalogue), Landing(spark, landing, NOW_PLAYING)
 
-    def append(landed: DataFrame, _: str) -> None:
-        batch = parse_batch(landed, catalogue)
+    def append(deliveries: DataFrame, _: str) -> None:
+        batch = parse_batch(feed.records_of(deliveries), catalogue)
         if batch.accepted:
             table.append(new_movies(table.read(), batch.records))
 
-    deliveries = Landing(spark, landing, NOW_PLAYING).stream(pace.max_files)
-    return RunningStream(start(deliveries, f"{catalogue}/append_stream", append, pace), table)
+    return RunningStream(start(feed.stream(pace.max_files), f"{catalogue}/append_stream", append, pace), table)
 
 
 def start_upsert(spark: SparkSession, landing: str, catalogue: str, pace: Pace = Pace()) -> RunningStream:
@@ -45,18 +44,18 @@ def start_upsert(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
     Merging into it gives the same rows when repeated, and it is written before the catalogue, so a batch can be
     replayed after a stop at any point. Only the changed movies are written.
     """
-    table = catalogue_table(spark, catalogue)
+    table, feed = catalogue_table(spark, catalogue), Landing(spark, landing, TOP_RATED)
     folder = f"{catalogue}/upsert_stream"
     winners = Table(spark, f"{folder}/winners", key=["id"])
 
-    def merge(landed: DataFrame, _: str) -> None:
-        batch = parse_batch(landed, catalogue)
+    def merge(deliveries: DataFrame, _: str) -> None:
+        batch = parse_batch(feed.records_of(deliveries), catalogue)
         if batch.accepted:
             merged = keep(_merged_winners(batch.records, winners.read() if winners.exists() else None, table.read()))
             winners.upsert(merged)
             table.upsert(as_catalogue_rows(merged))
 
-    return RunningStream(start(Landing(spark, landing, TOP_RATED).stream(pace.max_files), folder, merge, pace), table)
+    return RunningStream(start(feed.stream(pace.max_files), folder, merge, pace), table)
 
 
 def _merged_winners(records: DataFrame, winners: DataFrame | None, stored: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The rate limit applied to live traffic.
 
 A keyed state function would send all calls of the busiest client through one task. Instead, each micro-batch
-goes through the batch operator, which splits such a client, together with the calls that were admitted in the
-minute before it. Those calls are the whole state, and are kept in a table of their own.
+goes through the batch operator, which splits such a client, together with its clients' last admitted calls. A table
+keeps those, and the last decided call, in one row per client; a batch rewrites only the rows of its own clients.
 """
 
 from __future__ import annotations
@@ -10,15 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.clock import epoch_microseconds, hour_start
-from marquee.operators.rate_limit import DECISION_SCHEMA, WINDOW_MICROSECONDS, admit
-from marquee.operators.staging import keep_and_measure
+from marquee.functions.clock import hour_start
+from marquee.operators.joins import narrowed_to, skew_safe_join
+from marquee.operators.ranking import best_as_list
+from marquee.operators.rate_limit import DECISION_SCHEMA, admit
+from marquee.operators.staging import broadcast_if_few, keep, keep_and_count, keep_and_measure
 from marquee.plans.traffic.calls import CALLS_PER_MINUTE
 from marquee.sources.datasets import stream_input
 from marquee.sources.tables import Table
 from marquee.streaming.runner import Pace, RunningStream, start
 
 _CALL = ("call_id", "client_ip", "ts")
+_POSITION = "struct<ts timestamp_ntz, call_id bigint>"
+# As a struct, the key also matches for calls without an address.
+_STATE_SCHEMA = f"client struct<client_ip string>, reached {_POSITION}, recent array<{_POSITION}>"
 
 
 def start_rate_limiter(
@@ -26,32 +31,34 @@ def start_rate_limiter(
 ) -> RunningStream:
     """Append a decision for each call to the table at ``output``.
 
-    Files must arrive in order of time and call id, as a live limiter meets the calls; within a micro-batch the
-    order is free. A call from before the last decided one cannot change decisions that are already out, and is
-    set aside in the table ``out_of_order`` below ``output``.
+    Each client's calls must arrive in order of time and call id, as a live limiter meets them; within a micro-batch
+    and between clients the order is free. A call from before its client's last decided one cannot change decisions
+    that are already out, and is set aside in the table ``out_of_order`` below ``output``.
     """
     decisions = Table(spark, output, DECISION_SCHEMA)
-    state = Table(spark, f"{output}/recent", DECISION_SCHEMA)
-    position, micros = F.struct("ts", "call_id"), epoch_microseconds(F.col("ts"))
+    state = Table(spark, f"{output}/clients", _STATE_SCHEMA, key=["client"])
+    client, position = F.struct("client_ip").alias("client"), F.struct("ts", "call_id")
+    is_new, is_overdue = F.col("reached").isNull() | (position > F.col("reached")), position < F.col("reached")
 
-    def decide(calls: DataFrame, label: str) -> None:
+    def decide(batch: DataFrame, label: str) -> None:
         if state.versions.has_label(label):
             return
-        earlier, is_new = state.read(), F.lit(True)
-        if state.exists():
-            reached = earlier.agg(F.max(position)).scalar()
-            is_new = position > reached
-            overdue = calls.where(position < reached)
-            if not overdue.isEmpty():
-                Table(spark, f"{output}/out_of_order").append(overdue, label)
-        replayed = admit(calls.where(is_new).union(earlier.where("admitted").select(*_CALL)), limit)
-        decided, last = keep_and_measure(
-            replayed.where(is_new), micros=F.max(micros), call=F.max_by("call_id", position)
+        calls = batch.select(client, *_CALL)
+        known = narrowed_to(state.read(), calls, "client").join(calls.select("client").distinct(), "client", "left_semi")
+        known, clients = keep_and_count(known)
+        cut_offs = broadcast_if_few(known.drop("recent"), clients)
+        calls, measured = keep_and_measure(
+            skew_safe_join(calls, cut_offs, ["client"], "left"), overdue=F.count_if(is_overdue)
         )
-        if last["call"] is not None:
-            decisions.append(decided, label)
-            still_counts = F.col("admitted") & (micros > last["micros"] - WINDOW_MICROSECONDS)
-            state.replace(decided.union(earlier).where(still_counts | (F.col("call_id") == last["call"])), label)
+        if measured["overdue"]:
+            Table(spark, f"{output}/out_of_order").append(calls.where(is_overdue).select(*_CALL), label)
+        earlier = known.select("client.client_ip", F.inline("recent"))
+        decided = keep(admit(calls.where(is_new).select(*_CALL).unionByName(earlier), limit)).select("*", client)
+        fresh = skew_safe_join(decided, cut_offs, ["client"], "left").where(is_new)
+        decisions.append(fresh.drop("client", "reached"), label)
+        recent = best_as_list(decided.where("admitted"), ["client"], [position.desc()], limit, position, "recent")
+        ends = fresh.select("client", position.alias("reached")).union(known.drop("recent"))
+        state.upsert(ends.groupBy("client").agg(F.max("reached").alias("reached")).join(recent, "client"), label)
 
     arriving = stream_input(spark, log, "request_log", pace.max_files).select(*_CALL)
     return RunningStream(start(arriving, output, decide, pace), decisions)

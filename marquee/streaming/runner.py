@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,8 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.clock import as_instant, as_utc
 from marquee.operators.staging import keep, parallelism
 from marquee.session import is_local, settings_applied
+from marquee.sources.files import Location
 from marquee.sources.tables import Table, no_rows
 
+logger = logging.getLogger(__name__)
+
+_PROGRESS_POLL_SECONDS = 5
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -23,7 +29,8 @@ class Pace:
 
     ``interval``, such as '1 minute', keeps it running; without one it works off what is there and stops.
     ``max_files`` bounds a micro-batch. ``max_lateness``, such as '3 days', sets a watermark: state older than
-    that is dropped, and so are rows that come later. Without it every late row counts, and state only grows.
+    that is dropped, and so are rows that come later, which ``RunningStream.wait`` reports. Without it every late row
+    counts, and state only grows.
     """
 
     interval: str | None = None
@@ -38,9 +45,20 @@ class RunningStream:
     query: StreamingQuery
     table: Table
 
+    def wait(self) -> int:
+        """Wait for the stream to end. Rows that it drops as too late are logged batch by batch, and counted."""
+        dropped, reported, ended = 0, -1, False
+        while not ended:
+            ended = self.query.awaitTermination(_PROGRESS_POLL_SECONDS)
+            for batch in (batch for batch in self.query.recentProgress if batch.batchId > reported):
+                if late := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+                    logger.warning("Batch %d for %s dropped %d late rows", batch.batchId, self.table.path, late)
+                    dropped, reported = dropped + late, batch.batchId
+        return dropped
+
     def result(self) -> DataFrame:
         """Wait for the stream to end, and read its table."""
-        self.query.awaitTermination()
+        self.wait()
         return self.table.read()
 
 
@@ -62,10 +80,15 @@ def start(
 ) -> StreamingQuery:
     """Start a stream with its checkpoint in ``folder``. ``on_batch`` gets the rows and a label of the batch.
 
-    After a stop, the last batch may come again with the same rows and label.
+    After a stop, the last batch may come again with the same rows and label. A new checkpoint gives new labels.
     """
+
+    def labelled(batch: DataFrame, number: int) -> None:
+        stream = json.loads(Location(rows.sparkSession, f"{folder}/_checkpoint/metadata").read_text())["id"]
+        on_batch(batch, f"{stream}/{number}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(lambda batch, number: on_batch(batch, f"batch{number}"))
+    writer = rows.writeStream.foreachBatch(labelled)
     with settings_applied(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=f"{folder}/_checkpoint")
 

@@ -13,6 +13,7 @@ from marquee.plans.ingest.loading import LoadReport, rejected_table, run_append,
 from marquee.plans.ingest.records import parse_records
 from marquee.sources.catalogue import read_catalogue
 from marquee.sources.tables import Table
+from marquee.streaming.catalogue import start_append
 from tests.support import frame, rows
 
 
@@ -101,3 +102,30 @@ def test_append_retires_a_delivery_only_after_storing_it(spark, tmp_path, monkey
     deliver(landing / "recent.json", 2, {"id": 1, "title": "ignored"}, {"id": 2, "title": "new"})
     assert run_append(spark, str(landing), catalogue) == LoadReport(1, 0, 2)
     assert rows(read_catalogue(spark, catalogue), "id", "title") == [(1, "kept"), (2, "new")]
+
+
+@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
+def test_a_bad_record_costs_only_itself(spark, tmp_path, as_stream):
+    def records(first: int, count: int = 100) -> list[dict]:
+        return [{"id": number, "title": "}{"} for number in range(first, first + count)]
+
+    files = {
+        "not a number.json": json.dumps([*records(0, 50), {"id": 999, "popularity": float("nan")}, *records(50, 50)]),
+        "two arrays.json": json.dumps(records(100, 50)) + json.dumps(records(150, 50)) + " trailing text",
+        "lines.json": "\n".join(map(json.dumps, records(200))),
+        "cut off.json": json.dumps(records(300, 101))[:-6],
+        "first line cut off.json": "\n".join(['{"id": 998, "title": "no end', *map(json.dumps, records(400))]),
+    }
+    landing, catalogue = tmp_path / "landing", str(tmp_path / "catalogue")
+    landing.mkdir()
+    for name, content in files.items():
+        (landing / name).write_text(content)
+    if as_stream:
+        start_append(spark, str(landing), catalogue).wait()
+    else:
+        run_append(spark, str(landing), catalogue)
+    assert rows(read_catalogue(spark, catalogue), "id", "title") == [(number, "}{") for number in range(500)]
+    set_aside = ["trailing text", '{"id": 400, "title": ', '{"id": 998, "title": "no end', '{"id": 999, "popularity": NaN}']
+    assert rows(rejected_table(spark, catalogue).read(), "reject_reason", "body") == [
+        ("bad_json", body.strip()) for body in set_aside
+    ]

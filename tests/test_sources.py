@@ -9,14 +9,16 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from marquee.sources import tables
+from marquee.session import settings_applied
+from marquee.sources import json_records, tables
 from marquee.sources.catalogue import catalogue_table, import_catalogue, read_catalogue
+from marquee.sources.files import Location
 from marquee.sources.landing import Landing
 from marquee.sources.locks import AlreadyRunning, exclusive_run
 from marquee.sources.processed import read_processed, write_processed
 from marquee.sources.run_files import RunFiles
 from marquee.sources.schemas import CATALOGUE_COLUMNS, SchemaError, require_types
-from marquee.sources.tables import Table
+from marquee.sources.tables import ConcurrentWrite, Table
 from tests.support import frame, rows, write_table
 
 PAIRS = "id int, value string"
@@ -47,6 +49,40 @@ def test_a_write_that_dies_is_invisible_and_blocks_nothing(spark, tmp_path):
     assert rows(table.read()) == [(1, "new")]
 
 
+def test_a_second_writer_fails_and_hides_nothing(spark, tmp_path):
+    slow, quick = (Table(spark, str(tmp_path), PAIRS) for _ in range(2))
+    quick.replace(frame(spark, PAIRS, [(1, "old")]))
+    rewritten = slow.read().replace("old", "new")
+    quick.append(frame(spark, PAIRS, [(2, "added")]))
+    with pytest.raises(ConcurrentWrite):
+        slow.replace(rewritten)
+    with pytest.raises(ConcurrentWrite), slow.versions.writing(tables.APPEND) as folder:
+        quick.append(frame(spark, PAIRS, [(3, "added")]))
+        frame(spark, PAIRS, [(3, "lost")]).write.parquet(folder)
+    slow.replace(slow.read().replace("old", "new"))
+    assert rows(quick.read()) == [(1, "new"), (2, "added"), (3, "added")]
+
+
+def test_a_log_entry_that_was_cut_off_is_passed_over(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS)
+    table.append(frame(spark, PAIRS, [(1, "a")]))
+    (tmp_path / "_log/2").write_text("")
+    table.append(frame(spark, PAIRS, [(2, "b")]))
+    assert rows(table.read()) == [(1, "a"), (2, "b")]
+
+
+def test_a_long_lived_table_stays_compact_and_is_never_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_PENDING_CHANGES", 3)
+    monkeypatch.delattr(Location, "_matching")
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(100_000, numPartitions=1))
+    (base,) = table.versions.current()
+    for batch in range(20):
+        table.append(spark.range(1, numPartitions=1), f"batch {batch}")
+        assert len(table.versions.current()) <= 3 and table.append(spark.range(1), f"batch {batch}") == 0
+    assert table.read().count() == 100_020 and table.versions.current()[0] == base
+
+
 def test_a_rerun_replaces_only_the_runs_that_it_covers(spark, tmp_path):
     schema, files = "run_id bigint, title string", RunFiles(spark, str(tmp_path))
     first = frame(spark, schema, [(1, "été"), (2, "old"), (3, "gone")])
@@ -75,11 +111,28 @@ def test_landing_reads_arrays_and_lines_in_delivery_order(spark, tmp_path):
         '{"id":2.0}',
         '{"id":3}',
         '{"id":4}',
-        '[{"id":5},{"id"',
+        '{"id":5}',
+        '{"id"',
     ]
     assert records[0].landed_at == datetime(1970, 1, 1, 0, 16, 40)
 
 
+def test_json_files_are_cut_into_records_across_splits_and_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_records, "_RECORDS_PER_BATCH", 3)
+    records = [{"id": i, "title": 'é{ "},[\\' * (i % 4), "cast": [{"a": {}}, {"b": [{}]}][: i % 3]} for i in range(150)]
+    layouts = {
+        "flat.json": json.dumps(records),
+        "indented.jsonl": json.dumps(records, indent=1, ensure_ascii=False),
+        "lines.json": "\r\n".join(map(json.dumps, records)),
+        "objects.json": "".join(json.dumps(record, indent=1) for record in records),
+    }
+    for name, content in {**layouts, "empty.json": "", "no records.json": "[ ]"}.items():
+        (tmp_path / name).write_text(content)
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+        bodies = rows(Landing(spark, str(tmp_path), "top_rated").records().select("record_id.*", "body"))
+    assert [json.loads(row[-1]) for row in bodies] == records * len(layouts)
+
+
 def test_titles_survive_csv(spark, tmp_path):
     titles = [
         "",

@@ -6,6 +6,7 @@ import json
 import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from itertools import batched
 
 import pytest
 from pyspark.sql import DataFrame
@@ -137,10 +138,31 @@ def test_allowances_carry_across_batches_and_restarts(spark, tmp_path, interrupt
     assert rows(Table(spark, f"{output}/out_of_order").read(), "call_id") == [(999,)]
 
 
+@pytest.mark.parametrize("order", [("ts", "call_id"), ("client_ip", "ts", "call_id")], ids=["by time", "by client"])
+def test_an_ordered_replay_of_the_log_decides_every_call(spark, data_dir, tmp_path, order):
+    log, output = read_records(data_dir, "request_log"), str(tmp_path / "out")
+    log.sort(key=lambda call: [call[name] or "" if name == "client_ip" else call[name] for name in order])
+    for number, calls in enumerate(batched(log, len(log) // 5 + 1)):
+        os.utime(write_table(tmp_path / f"log/{number}.parquet", "request_log", calls), (1000 + number,) * 2)
+    stream = rate_limiter.start_rate_limiter(spark, str(tmp_path / "log"), output, 60, Pace(max_files=1))
+    assert_rows(stream.result(), limiter_decisions(log, 60))
+    assert not Table(spark, f"{output}/out_of_order").exists()
+
+
+def test_a_new_checkpoint_skips_no_batch(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "out"))
+    for number in range(2):
+        log = write_table(tmp_path / f"log {number}.parquet", "request_log", [{"call_id": number}])
+        calls = stream_input(spark, log, "request_log")
+        runner.start(calls, str(tmp_path / f"run {number}"), table.append, Pace()).awaitTermination()
+    assert rows(table.read(), "call_id") == [(0,), (1,)]
+
+
 def test_a_lateness_bound_clears_old_state(spark, tmp_path):
     for number, day in enumerate([1, 10, 20, 1]):
         call = {"call_id": number, "endpoint": "search", "status_code": 200, "ts": datetime(2024, 1, day)}
         os.utime(write_table(tmp_path / f"log/{number}.parquet", "request_log", [call]), (1000 + number,) * 2)
     stream = traffic.start_request_rates(spark, str(tmp_path / "log"), str(tmp_path / "out"), Pace(None, 1, "3 days"))
+    assert stream.wait() == 1
     assert rows(stream.result(), "requests") == [(1,)] * 15
     assert all(operator.numRowsRemoved for operator in stream.query.recentProgress[2].stateOperators)
