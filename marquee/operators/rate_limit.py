@@ -5,8 +5,10 @@ dependence is short-lived: if a client made at most ``limit`` calls in an hour's
 last minute all passed, whatever came before, and the next hour can be decided from them alone. A client's
 history is cut at every such hour into stretches, which are decided side by side.
 
-A stretch with too many calls for one task, a flood, never goes through one. Its calls are counted per timestamp,
-one pass over those counts finds the few that pass, and a join on the call id labels them all.
+A stretch with too many calls for one task is a flood. There a place is taken again almost as soon as it is free, so
+only the first calls after each expected expiry can pass. The cluster picks those out, some hours at a time, and one
+task decides them: its input is bounded by the limit and the hours, whatever the client's rate. A join on the call id
+then labels all calls.
 """
 
 from __future__ import annotations
@@ -21,17 +23,20 @@ from pyspark.sql import functions as F
 
 from marquee.functions.clock import epoch_microseconds
 from marquee.operators.joins import skew_safe_join
-from marquee.operators.ranking import top_per_group
+from marquee.operators.ranking import best_as_list, top_per_group
 from marquee.operators.staging import broadcast_if_few, keep, keep_and_measure
+from marquee.session import new_workspace
 
 WINDOW_MICROSECONDS = 60_000_000
 # About half a minute of work for one task. Below that, the extra shuffles of a flood cost more than they save.
 MAX_STRETCH_CALLS = 20_000_000
 DECISION_SCHEMA = "call_id bigint, client_ip string, ts timestamp_ntz, recent_admitted int, admitted boolean"
 
-_STRETCH = ("stretch", "client_ip")
-# A flood's counts travel in one row per period of this length, which must not exceed the window.
-_PERIOD_MICROSECONDS = 10_000_000
+_STRETCH = ["stretch", "client_ip"]
+# A call can be in two stretches, in the later one as context.
+_ENTRY = ["stretch", "call_id"]
+# One pass over a flood looks this many windows ahead. Expiries drift by about a call per window; it allows for two.
+_WINDOWS_PER_PASS, _DRIFT_CALLS = 360, 2
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -59,9 +64,7 @@ def admit(calls: DataFrame, limit: int, max_stretch_calls: int = MAX_STRETCH_CAL
         .withColumn("stretch", F.when(known_client, F.coalesce(first_hour, hour)).otherwise(F.col("call_id")))
     )
     columns, in_flood = [*_STRETCH, "ts", "call_id", "is_context"], F.col("is_flood").isNotNull()
-    decided = _in_order(placed.where(~in_flood).select(columns), "ts", "call_id").mapInArrow(
-        _decider(limit), DECISION_SCHEMA
-    )
+    decided = _decided_in_order(placed.where(~in_flood).select(columns), limit).drop("stretch")
     if not measured["floods"]:
         return decided
     return decided.unionByName(_decide_floods(placed.where(in_flood).select(columns), limit))
@@ -71,8 +74,10 @@ def _hour_number() -> Column:
     return F.unix_date(F.to_date("ts")).cast("bigint") * 24 + F.hour("ts")
 
 
-def _in_order(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *order)
+def _decided_in_order(calls: DataFrame, limit: int) -> DataFrame:
+    """The sequential step: one task decides each ``stretch``."""
+    in_order = calls.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "ts", "call_id")
+    return in_order.mapInArrow(_decider(limit), f"stretch bigint, {DECISION_SCHEMA}")
 
 
 def _busy_hours(calls: DataFrame, limit: int, max_stretch_calls: int) -> DataFrame:
@@ -93,54 +98,72 @@ def _busy_hours(calls: DataFrame, limit: int, max_stretch_calls: int) -> DataFra
     return stretched.select("client_ip", "hour", "first_hour", is_flood.alias("is_flood"))
 
 
+def _position() -> Column:
+    """A call's place in its stretch: the microseconds ``elapsed`` since the first hour began, then its id."""
+    elapsed = epoch_microseconds(F.col("ts")) - F.col("stretch") * 60 * WINDOW_MICROSECONDS
+    return F.struct(elapsed.alias("elapsed"), "call_id")
+
+
 def _decide_floods(calls: DataFrame, limit: int) -> DataFrame:
-    distinct = calls.distinct().withColumn("micros", epoch_microseconds(F.col("ts")))
-    # Of the calls at one timestamp, no more than the limit can pass.
-    contenders = keep(top_per_group(distinct, [*_STRETCH, "micros"], ["call_id"], limit, "turn"))
-    periods = (
-        contenders.groupBy(*_STRETCH, "micros")
-        .count()
-        .groupBy(*_STRETCH, (F.col("micros") - F.pmod("micros", F.lit(_PERIOD_MICROSECONDS))).alias("period"))
-        .agg(F.sort_array(F.collect_list(F.struct("micros", "count"))).alias("moments"))
-    )
-    passing = _in_order(periods, "period").mapInArrow(
-        _flood_decider(limit), "stretch bigint, client_ip string, micros bigint, turn bigint, recent bigint"
+    spark, workspace = calls.sparkSession, new_workspace(calls.sparkSession, "floods")
+    # Stored in time order, so that a pass reads only the files of its own hours.
+    timed = calls.distinct().withColumn("elapsed", _position()["elapsed"])
+    timed.orderBy("elapsed", "call_id").write.parquet(f"{workspace}/calls")
+    stored = spark.read.schema(timed.schema).parquet(f"{workspace}/calls")
+    floods = stored.groupBy(*_STRETCH).agg(
+        F.max("elapsed").alias("end"),
+        F.struct((F.min("elapsed") - 1).alias("elapsed"), F.min("call_id").alias("call_id")).alias("settled"),
+        F.array().cast("array<struct<ts timestamp_ntz, call_id bigint>>").alias("recent"),
     )
-    admitted = contenders.where(~F.col("is_context")).join(passing, [*_STRETCH, "micros", "turn"])
-    labelled = distinct.where(~F.col("is_context")).join(admitted.select("call_id", "recent"), "call_id", "left")
-    return labelled.select(
-        "call_id",
-        "client_ip",
-        "ts",
-        F.coalesce("recent", F.lit(limit)).cast("int").alias("recent_admitted"),
-        F.col("recent").isNotNull().alias("admitted"),
+    reached = F.col("settled.elapsed")
+    while True:
+        floods, left = keep_and_measure(floods, count=F.count("*"), least=F.min(reached), most=F.max(reached))
+        if not left["count"]:
+            break
+        span = F.col("elapsed").between(left["least"], left["most"] + _WINDOWS_PER_PASS * WINDOW_MICROSECONDS)
+        admitted, floods = _flood_pass(stored.where(span), floods, left["count"], limit)
+        admitted.select(*_ENTRY, "recent_admitted").write.parquet(f"{workspace}/admitted", mode="append")
+    passed = spark.read.parquet(f"{workspace}/admitted").hint("merge")
+    labelled = stored.where(~F.col("is_context")).join(passed, _ENTRY, "left")
+    recent = F.coalesce("recent_admitted", F.lit(limit)).alias("recent_admitted")
+    return labelled.select("call_id", "client_ip", "ts", recent, F.col("recent_admitted").isNotNull().alias("admitted"))
+
+
+def _flood_pass(calls: DataFrame, floods: DataFrame, flood_count: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The next admitted calls of each flood, and the floods that are still not ``settled`` to their ``end``.
+
+    The expiries of the ``recent`` admissions, repeated window by window, cut time into cells. A cell enters its first
+    calls, and its last one as a guard for the others: if the guard is refused, so is every call that was left out. A
+    pass is therefore exact up to the first guard that passes, and always through its first window.
+    """
+    ahead = F.col("elapsed") - F.col("settled.elapsed")
+    expiries = F.transform("recent", lambda call: epoch_microseconds(call["ts"]) - F.col("settled.elapsed"))
+    phased = floods.withColumn("phases", F.transform(expiries, lambda at: F.pmod(at, F.lit(WINDOW_MICROSECONDS))))
+    pending = calls.join(broadcast_if_few(phased, flood_count * limit), _STRETCH).where(
+        (_position() > F.col("settled")) & (ahead <= _WINDOWS_PER_PASS * WINDOW_MICROSECONDS)
     )
-
-
-def _flood_decider(limit: int) -> BatchFunction:
-    """From counts per timestamp, the timestamp and the ``turn`` within it of each admitted call."""
-    window, turns = WINDOW_MICROSECONDS, np.arange(limit)
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = recent = None
-        for batch in filter(len, batches):
-            owners, found = batch.select(_STRETCH), []
-            for row, (owner, moments) in enumerate(zip(owners.to_pylist(), batch["moments"])):
-                times, counts = (field.to_numpy() for field in moments.values.flatten())
-                if owner != current:
-                    current, recent = owner, np.full(limit, times[0] - window)
-                before = np.append(0, np.cumsum(counts))
-                chosen = np.maximum.accumulate(before[np.searchsorted(times, recent + window)] - turns) + turns
-                chosen = chosen[chosen < before[-1]]
-                at = np.searchsorted(before, chosen, "right") - 1
-                history = np.append(recent, times[at])
-                active = limit + turns[: len(at)] - np.searchsorted(history, times[at] - window, "right")
-                found.append(np.stack([np.full(len(at), row), times[at], chosen - before[at] + 1, active]))
-                recent = history[-limit:]
-            rows, *values = np.hstack(found)
-            yield pa.record_batch([*owners.take(rows).columns, *values], [*_STRETCH, "micros", "turn", "recent"])
-
-    return decide
+    phase = F.size(F.filter("phases", lambda start: start <= ahead % WINDOW_MICROSECONDS))
+    places = limit + _DRIFT_CALLS * F.floor(ahead / WINDOW_MICROSECONDS)
+    cells = pending.select(*_STRETCH, "ts", "call_id", places.alias("places"), phase.alias("phase"))
+    cell, call = [*_STRETCH, "places", "phase"], F.struct("ts", "call_id")
+    first = top_per_group(cells, cell, ["ts", "call_id"], limit + _DRIFT_CALLS * _WINDOWS_PER_PASS)
+    crowded = cells.groupBy(cell).agg(F.max(call).alias("last"), F.count("*").alias("calls")).where("calls > places")
+    guards = keep(crowded.select(*_STRETCH, "last.*"))
+    entered = first.where("rank <= places").select(guards.columns).union(guards).withColumn("is_context", F.lit(False))
+    context = floods.select(*_STRETCH, F.inline("recent"), F.lit(True))
+    passed = keep(_decided_in_order(entered.union(context), limit).where("admitted"))
+
+    doubts = passed.join(guards, _ENTRY, "left_semi").groupBy(*_STRETCH).agg(F.min(call).alias("doubt"))
+    doubted = floods.join(doubts, _STRETCH, "left")
+    admitted = keep(passed.join(doubted, _STRETCH).where(F.col("doubt").isNull() | (call < F.col("doubt"))))
+    history = admitted.select(guards.columns).union(context.select(guards.columns))
+    recent = best_as_list(history, _STRETCH, [call.desc()], limit, call, "recent")
+    horizon = F.col("settled.elapsed") + _WINDOWS_PER_PASS * WINDOW_MICROSECONDS
+    past_horizon = F.struct(horizon.alias("elapsed"), F.lit(np.iinfo(np.int64).max).alias("call_id"))
+    open_floods = doubted.drop("recent").where(F.col("doubt").isNotNull() | (horizon < F.col("end")))
+    advanced = open_floods.join(recent, _STRETCH).select("*", F.inline(F.slice("recent", 1, 1)))
+    settled = F.when(F.col("doubt").isNull(), past_horizon).otherwise(_position())
+    return admitted, advanced.select(*_STRETCH, "end", settled.alias("settled"), "recent")
 
 
 def _decider(limit: int) -> BatchFunction:
@@ -176,7 +199,7 @@ def _decider(limit: int) -> BatchFunction:
             times = np.concatenate([recent, clock[admitted]])
             active = limit + np.cumsum(admitted) - admitted - np.searchsorted(times, clock - window, "right")
             recent, last_row = times[-limit:] - gaps[is_new].sum(), batch[-1:]
-            decisions = calls.select(["call_id", "client_ip", "ts"])
+            decisions = calls.select(["stretch", "call_id", "client_ip", "ts"])
             decisions = decisions.append_column("recent_admitted", pa.array(active, pa.int32()))
             yield decisions.append_column("admitted", pa.array(admitted)).filter(pc.invert(calls["is_context"]))
 

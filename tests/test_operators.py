@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import joins
+from marquee.operators import joins, rate_limit
 from marquee.operators.dictionary import Dictionary
 from marquee.operators.ordering import consecutive_readings, with_position, with_running_total
 from marquee.operators.ranking import top_per_group
@@ -186,3 +186,18 @@ def test_a_single_client_is_spread_over_tasks(spark, many_partitions, seconds_ap
     calls = frame(spark, "request_log", [{"call_id": i, "client_ip": "a", "ts": ts} for i, ts in enumerate(times)])
     sizes = admit(calls, 60, max_stretch_calls=1000).groupBy(F.spark_partition_id()).count()
     assert max(rows(sizes, "count")) < (4000 / 3,)
+
+
+def test_the_sequential_step_of_a_flood_sees_few_of_its_calls(spark, monkeypatch):
+    moments = random.Random(6).sample(range(10 * rate_limit.WINDOW_MICROSECONDS), 60_000)
+    start, limit, entered = datetime(2024, 1, 1, 0, 55), 10, []
+    calls = [{"call_id": i, "client_ip": "a", "ts": start + timedelta(microseconds=at)} for i, at in enumerate(moments)]
+    decide = rate_limit._decided_in_order
+
+    def counted(stretches, limit):
+        entered.append(stretches.count())
+        return decide(stretches, limit)
+
+    monkeypatch.setattr(rate_limit, "_decided_in_order", counted)
+    assert_rows(admit(frame(spark, "request_log", calls), limit, 1000), limiter_decisions(calls, limit))
+    assert sum(entered) < len(calls) / 10
