@@ -11,10 +11,8 @@ from marquee.operators.vectors import ranked_matches
 from marquee.plans.features.queries import load_lexicon
 from marquee.plans.features.tags import tagged_movies
 from marquee.plans.feedback import biases, collaborative, evaluation, personal, ratings
-from marquee.plans.ingest.loading import waiting_movies
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.model.queries import fitted_model
-from marquee.plans.monitoring.cycles import summarised
 from marquee.plans.profiling.quality import added_since
 from marquee.plans.profiling.queries import RECENT_SINCE
 from marquee.session import new_workspace, side_by_side
@@ -73,9 +71,8 @@ def promotion_gate(spark: SparkSession, data_dir: str, cutoff: date = RECENT_SIN
 
 def retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether waiting movies or weak recent recommendations call for retraining."""
-    catalogue = load(spark, data_dir, "movies")
-    waiting = waiting_movies(catalogue, load(spark, data_dir, "landed_movies"))
-    return evaluation.retrain_decision(catalogue, waiting, summarised(load(spark, data_dir, "monitor_cycles")))
+    inputs = (table_path(data_dir, table) for table in ("movies", "landed_movies", "monitor_cycles"))
+    return evaluation.run_retrain_check(spark, *inputs)
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

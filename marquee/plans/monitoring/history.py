@@ -8,14 +8,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import narrowed_to
 from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import keep
 from marquee.plans.monitoring import cycles
 from marquee.sources.datasets import read_input
-from marquee.sources.schemas import TABLE_SCHEMAS
+from marquee.sources.files import Location
+from marquee.sources.schemas import TABLE_SCHEMAS, SchemaError, require_columns
 from marquee.sources.tables import Table, Versions
 
 KEPT_CYCLES = 1000
+_SUMMARIES = "summaries"
 HISTORY_SCHEMA = f"""
     {TABLE_SCHEMAS["monitor_cycles"]}, ts timestamp_ntz, health_status string,
     {", ".join(f"{name} double" for name in (*cycles.REPORTED_MEANS, "avg_results"))},
@@ -40,14 +43,37 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 
 def run_recording(spark: SparkSession, probe_results: str, history: str, kept_cycles: int = KEPT_CYCLES) -> DataFrame:
-    """Add cycles with their probes, summary and alerts to the history, trim it per server, and give it back."""
-    table = history_table(spark, history)
-    arrived = cycles.with_alerts(cycles.with_summary(read_input(spark, probe_results, "monitor_cycles")))
+    """Add cycles with their probes, summary and alerts to the history, trim it per server, and give it back.
+
+    The summaries of all cycles are kept beside it, so that reports never depend on the trimming.
+    """
+    table, summaries = history_table(spark, history), Table(spark, f"{history}/{_SUMMARIES}")
+    raw = read_input(spark, probe_results, "monitor_cycles")
+    new = cycles.summarised(raw)
+    if summaries.exists():
+        new = new.join(narrowed_to(summaries.read().select("cycle_id"), raw, "cycle_id"), "cycle_id", "left_anti")
+    summaries.append(new)
+    arrived = cycles.with_alerts(cycles.with_summary(raw))
     known = table.read().drop("recency").unionByName(arrived).dropDuplicates(["cycle_id"])
     table.replace(top_per_group(known, ["instance_name"], [F.desc("ts"), F.desc("cycle_id")], kept_cycles, "recency"))
     return table.read()
 
 
+def read_cycles(spark: SparkSession, recorded: str) -> DataFrame:
+    """The summary of every cycle at a location: a history, recorded in batch or by a stream, or raw probe results."""
+    location, tables = Location(spark, recorded), (Table(spark, f"{recorded}/{_SUMMARIES}"), Table(spark, recorded))
+    if not location.exists():
+        raise FileNotFoundError(f"There are no monitoring cycles at {recorded}")
+    table = next(filter(Table.exists, tables), None)
+    if table and not Location(spark, table.versions.latest().path).has_match("*.parquet"):
+        raise SchemaError(f"The table at {recorded} is not Parquet, so it is no complete record of cycles")
+    stored = table.read() if table else spark.read.parquet(recorded)
+    if "health_check" in stored.columns:
+        return cycles.summarised(stored)
+    require_columns(stored.columns, cycles.SUMMARY_COLUMNS, f"The table of cycles at {recorded}")
+    return stored.select(*cycles.SUMMARY_COLUMNS)
+
+
 def publish_report(alerted: DataFrame, output: str, report_time: datetime | None = None) -> DataFrame:
     """Publish a Markdown report on the 24 hours up to the report time, and give its figures per server.
 
@@ -61,9 +87,9 @@ def publish_report(alerted: DataFrame, output: str, report_time: datetime | None
     return servers
 
 
-def run_report(spark: SparkSession, history: str, output: str, report_time: datetime | None = None) -> DataFrame:
-    """Publish the daily report from the recorded cycles."""
-    return publish_report(history_table(spark, history).read(), output, report_time)
+def run_report(spark: SparkSession, recorded: str, output: str, report_time: datetime | None = None) -> DataFrame:
+    """Publish the daily report from all cycles in a history or in raw probe results."""
+    return publish_report(cycles.with_alerts(read_cycles(spark, recorded)), output, report_time)
 
 
 def _report_lines(servers: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def record_monitoring_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitoring_report_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's uptime, latency and quality over the last 24 hours, also published as Markdown."""
-    return history.publish_report(cycles.with_alerts(probe_summary(spark, data_dir)), new_workspace(spark, "report"))
+    return history.run_report(spark, table_path(data_dir, "monitor_cycles"), new_workspace(spark, "report"))
 
 
 def probe_results_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:

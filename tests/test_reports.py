@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from marquee import cli
+from marquee.plans.feedback.evaluation import run_retrain_check
 from marquee.plans.monitoring.cycles import alert_rows, summarised, with_alerts
 from marquee.plans.monitoring.history import run_recording, run_report
 from marquee.sources.datasets import table_path
+from marquee.sources.schemas import SchemaError
 from marquee.sources.tables import Table
-from tests.support import frame, rows, write_table
+from marquee.streaming.monitoring import start_cycle_alerts
+from tests.support import assert_rows, frame, rows, write_table, write_tables
 
 
 def cycle(hour: int, status: str = "healthy") -> dict:
@@ -29,7 +34,7 @@ def run_command(spark, *words) -> None:
     cli.run(spark, **arguments)
 
 
-def test_history_is_trimmed_in_time_order_and_reported(spark, tmp_path):
+def test_history_is_trimmed_in_time_order_but_reported_whole(spark, tmp_path):
     history = str(tmp_path / "history")
     for name, cycles in {"new": [cycle(3), cycle(4, "error")], "late": [cycle(1), cycle(2), cycle(3)]}.items():
         stored = run_recording(spark, write_table(tmp_path / name, "monitor_cycles", cycles), history, kept_cycles=3)
@@ -41,13 +46,34 @@ def test_history_is_trimmed_in_time_order_and_reported(spark, tmp_path):
 
     latest = report("latest", None)
     assert latest.startswith("# Monitoring report\n\n| Server | Cycles |")
-    assert "| api-1 | 3 | 2024-01-01 02:00:00 | 2024-01-01 04:00:00 | 66.67% | 4.0 ms | 100.00% | n/a |" in latest
+    assert "| api-1 | 4 | 2024-01-01 01:00:00 | 2024-01-01 04:00:00 | 75.00% | 4.0 ms | 100.00% | n/a |" in latest
     assert latest.endswith("| api-1 | 2024-01-01 04:00:00 | CRITICAL | API_DOWN | n/a |\n")
     calm = report("calm", datetime(2024, 1, 1, 3))
     assert "No alerts" in calm and "No cycles" not in calm
     assert "No cycles" in report("idle", datetime(2024, 1, 2, 4))
 
 
+def test_reports_see_a_whole_busy_day_however_it_was_recorded(spark, tmp_path):
+    weak = cycle(1, "error") | {"rec_probes": [{"status": "success", "avg_similarity": 0.0}]}
+    day = [(weak if number < 1000 else cycle(2)) | {"cycle_id": number} for number in range(2000)]
+    data = write_tables(tmp_path / "data", monitor_cycles=day)
+    raw, recorded, streamed = table_path(data, "monitor_cycles"), str(tmp_path / "recorded"), str(tmp_path / "streamed")
+    assert run_recording(spark, raw, recorded).count() == 1000
+    start_cycle_alerts(spark, raw, streamed).wait()
+    for source in (raw, recorded, streamed):
+        assert rows(run_report(spark, source, str(tmp_path / "report")), "cycles", "uptime") == [(2000, 0.5)]
+        decision = run_retrain_check(spark, table_path(data, "movies"), table_path(data, "landed_movies"), source)
+        assert_rows(rows(decision, "recent_similarity"), [(0.1,)])
+
+
+def test_a_report_on_anything_but_cycles_fails(spark, tmp_path):
+    Table(spark, str(tmp_path / "json"), file_format="json").replace(spark.range(1))
+    Table(spark, str(tmp_path / "other")).replace(spark.range(1))
+    for name, error in (("missing", FileNotFoundError), ("json", SchemaError), ("other", SchemaError)):
+        with pytest.raises(error):
+            run_report(spark, str(tmp_path / name), str(tmp_path / "report"))
+
+
 def test_failing_searches_raise_an_alert_only_on_request(spark):
     cycles = summarised(frame(spark, "monitor_cycles", [cycle(1)]))
     assert rows(alert_rows(with_alerts(cycles))) == []
