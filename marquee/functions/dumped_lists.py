@@ -5,6 +5,7 @@ from __future__ import annotations
 import ast
 import json
 import warnings
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
@@ -12,17 +13,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marquee.functions.arrays import let
-from marquee.functions.json_values import exactly, members
+from marquee.functions.json_values import exactly, members, strict_json
 from marquee.functions.text import strip
 
 # The keys under which an object may hold its name, in order of preference.
 NAME_KEYS = ("name", "Name", "actor_name", "character", "keyword")
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Python strings with only such escapes as mean the same in JSON, and the escaped single quote.
+_PLAIN_STRING = r"""'(?:[^'\\]++|\\[\\'nrt])*+'|"(?:[^"\\]++|\\[\\"nrt])*+\""""
+
+
+def json_or_plain_literal(text: Column) -> Column:
+    """The text as a variant if it is JSON, or a Python literal of lists, dicts, plain strings and scalars; else null.
+
+    In JSON, NaN and Infinity are allowed. They, None, True and False all become null.
+    """
+
+    def from_lenient_json(token: Column) -> Column:
+        return F.when(token.isin("NaN", "Infinity", "-Infinity"), "null").otherwise(token)
+
+    def from_python(token: Column) -> Column:
+        inside = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit("\\'"), F.lit("'"))
+        requoted = F.concat(F.lit('"'), F.replace(inside, F.lit('"'), F.lit('\\"')), F.lit('"'))
+        return (
+            F.when(token.isin("None", "True", "False"), "null")
+            .when(token.isin("null", "true", "false", "'", '"'), "invalid")
+            .when(token.startswith("'"), requoted)
+            .otherwise(token)
+        )
+
+    def rewritten(strings: str, rewrite: Callable[[Column], Column]) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(rf"(?s){strings}|-?\w+|."), 0)
+        return let(F.array_join(F.transform(tokens, rewrite), ""), strict_json)
+
+    lenient = F.when(text.rlike("NaN|Infinity"), rewritten(_JSON_STRING, from_lenient_json))
+    return F.coalesce(strict_json(text), lenient, rewritten(_PLAIN_STRING, from_python))
+
 
 def python_literal_as_json(text: Column) -> Column:
     """A Python literal rewritten as JSON; null if the text is none. What JSON cannot hold becomes null.
 
-    Only Python can say what a valid literal is, so this is an Arrow UDF. Pass it null where JSON has parsed.
+    Only Python can judge the rarer forms, so this is an Arrow UDF. Pass it null where the text is already parsed.
     """
 
     def portable(value):

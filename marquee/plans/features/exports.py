@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import first_items
-from marquee.functions.dumped_lists import item_name, loose_items, python_literal_as_json
+from marquee.functions.dumped_lists import item_name, json_or_plain_literal, loose_items, python_literal_as_json
 from marquee.functions.json_values import allow_repeated_keys, elements, exactly, members, strict_json
 from marquee.functions.text import clean_names, strip
 from marquee.operators.staging import spread, with_computed_once
@@ -29,7 +29,8 @@ def recovered_names(exports: DataFrame) -> DataFrame:
     """Clean cast and keyword names, reading each list as JSON, else as a Python literal, else by its commas."""
     allow_repeated_keys(exports.sparkSession)
     rows = exports.withColumns({column: strip(F.col(column)) for column in LIST_COLUMNS})
-    rows = with_computed_once(rows, "json", F.struct(*(strict_json(F.col(name)).alias(name) for name in LIST_COLUMNS)))
+    parsed = (json_or_plain_literal(F.col(name)).alias(name) for name in LIST_COLUMNS)
+    rows = with_computed_once(rows, "json", F.struct(*parsed))
     literals = {
         f"{column}_literal": python_literal_as_json(F.when(F.col("json")[column].isNull(), F.col(column)))
         for column in LIST_COLUMNS

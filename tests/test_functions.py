@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions import arrays, clock, text
+from marquee.functions.dumped_lists import json_or_plain_literal
 from marquee.functions.json_values import allow_repeated_keys, strict_json
 from marquee.plans.features.exports import recovered_names
 from marquee.plans.traffic.server_log import route
@@ -106,8 +107,21 @@ def test_names_are_recovered_from_every_dump_format(spark):
         "['a' 'b', b'c', ('d',), 1j, '\\x41',]": "ab a",
         '[{"name":"","Name":"n"},{"name":5,"keyword":"José"}]': "n jos",
         '["!!",1,[],null,"a","b"]': "a",
+        '[{"name":"Bo"}, NaN, -Infinity, "NaN"]': "bo nan",
+        "['a', NaN]": "a nan",
+        "['a', null]": "a null",
         " [a,, '' ,b,c,d,e,f] ": "a b c d e",
     }
     exports = [{"export_id": place, "movie_id": 1, "movie_cast": dump} for place, dump in enumerate(cases)]
     found = rows(recovered_names(frame(spark, "movie_exports", exports)), "export_id", "cast_names")
     assert dict(zip(cases, (names for _, names in found))) == cases
+
+
+def test_common_python_literals_are_parsed_without_python(check):
+    plain = {
+        "['a', 'b']": '["a","b"]',
+        r"""['O\'Brien', "d'Arc", 'a "b" \\']""": r"""["O'Brien","d'Arc","a \"b\" \\"]""",
+        "[{'name': 'None', 'id': -1, 'lead': True}, None]": '[{"id":-1,"lead":null,"name":"None"},null]',
+    }
+    others = ["['O'Brien']", "[']", "['a' 'b']", "['\\x41']", "['a',]", "['a', true]", "[-NaN]"]
+    check(lambda text: F.to_json(json_or_plain_literal(text)), [*plain.items(), *((text, None) for text in others)])
