@@ -45,21 +45,25 @@ def contains_join(
     spark, pattern_size, number = texts.sparkSession, F.octet_length(pattern), F.monotonically_increasing_id()
     distinct = patterns.select(pattern).dropna().distinct().withColumn("_pattern", number)
     widths = F.collect_set(F.least(pattern_size, F.lit(width)))
+    long_bytes = F.sum(F.when(pattern_size > width, pattern_size))
     (wanted, of_patterns), (offered, of_texts) = side_by_side(
         spark,
-        lambda: keep_and_measure(distinct, count=F.count("*"), widths=widths),
+        lambda: keep_and_measure(distinct, count=F.count("*"), widths=widths, long_bytes=long_bytes),
         lambda: keep_and_measure(texts.withColumn("_text", number), size=F.sum(F.octet_length(text))),
     )
-    short = wanted.where(pattern_size <= width).select("_pattern", F.xxhash64(F.col(pattern).cast("binary")))
-    long = _pieces(wanted.where(pattern_size > width), "_pattern", pattern, [width])
-    frequencies = _pieces(offered, "_text", text, [width]).groupBy("_piece").count()
-    rarest = first_per_group(
-        skew_safe_join(long, frequencies, ["_piece"], "left"), ["_pattern"], [F.asc_nulls_first("count"), "_piece"]
-    )
     shared_out = offered.repartition(task_count(spark, of_texts["size"] or 0, *_BYTES_PER_TASK))
+    whole = F.xxhash64(F.col(pattern).cast("binary")).alias("_piece")
+    lookups = wanted.where(pattern_size <= width).select("_pattern", whole)
+    if of_patterns["long_bytes"]:
+        long = _pieces(wanted.where(pattern_size > width), "_pattern", pattern, [width])
+        asked = broadcast_if_few(long.select("_piece"), of_patterns["long_bytes"])
+        held = _pieces(shared_out, "_text", text, [width]).join(asked, "_piece", "left_semi")
+        counted = skew_safe_join(long, held.groupBy("_piece").count(), ["_piece"], "left")
+        rarest = first_per_group(counted, ["_pattern"], [F.asc_nulls_first("count"), "_piece"])
+        lookups = lookups.union(rarest.select("_pattern", "_piece"))
     index = _pieces(shared_out, "_text", text, sorted(of_patterns["widths"]))
     # Spark's size estimate does not see how much the index has grown, so it is not left to choose what to broadcast.
-    lookups = broadcast_if_few(rarest.select("_pattern", "_piece").union(short), of_patterns["count"])
+    lookups = broadcast_if_few(lookups, of_patterns["count"])
     candidates = skew_safe_join(index, lookups, ["_piece"])
     pairs = skew_safe_join(skew_safe_join(candidates, wanted, ["_pattern"]), offered, ["_text"])
     return pairs.where(F.col(text).contains(F.col(pattern))).select(*texts.columns, pattern)
