@@ -1,12 +1,10 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pytest
 
 from marquee.session import create_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import sample_folder
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -33,7 +31,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--dataset"))
+    return sample_folder(request.config.getoption("--dataset"))
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,9 +21,19 @@ from marquee.sources.datasets import table_path
 from marquee.sources.schemas import TABLE_SCHEMAS
 
 
+def sample_folder(name: str) -> str:
+    """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if not folder.is_dir():
+        pytest.exit(f"TEST_DATA_DIR must hold the sample data, but there is no folder {folder}.", returncode=4)
+    return str(folder)
+
+
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
-    sample = table_path(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", table)
+    sample = table_path(sample_folder("sf0.001"), table)
     return pq.ParquetDataset(sample).schema.remove_metadata()
 
 
