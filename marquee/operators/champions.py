@@ -3,15 +3,14 @@
 A term's champions are the items in which it weighs most (Manning, Raghavan and Schütze, Introduction to
 Information Retrieval, 7.1.3). A query walks only the champion lists of its terms, and the few items that score
 best there are compared with it in full. The index is no larger than vocabulary times list depth, so for a given
-depth the work is linear in the queries. The depth is not guessed: a sample is searched exactly and at a series
-of depths, and the least depth that finds the wanted share of its true neighbours is used.
+depth the work is linear in the queries.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,36 +19,56 @@ from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import kernels
 from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import keep
-from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
+from marquee.operators.tiles import TILE_SIZE, Grid, best_matches
 from marquee.operators.vectors import Vectors, search_all_shards, without_self
 from marquee.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
-CALIBRATION_SAMPLE = 1000
 # Depths grow by this factor, and this many of them are tried at once.
 _DEPTH_STEP, _DEPTHS_PER_TRIAL = 1.4, 9
 # How many candidates are compared in full for each place in a list.
 _CANDIDATES_PER_PLACE = 4
 
 
+@dataclass(frozen=True)
+class Approximation:
+    """How deep the champion lists are: as given by ``depth``, or as deep as a ``recall`` needs.
+
+    For a recall, ``sample_size`` queries, picked by a hash of their id, are searched exactly and at a series of depths.
+    The least depth that finds that share of their true neighbours is used for all. The recall over all queries has
+    a standard error of at most 0.5 / sqrt(sample_size), however many there are.
+    """
+
+    recall: float | None = None
+    sample_size: int = 1000
+    depth: int | None = None
+
+    def __post_init__(self) -> None:
+        by_depth = self.recall is None and (self.depth or 0) > 0
+        by_recall = self.depth is None and 0 < (self.recall or 0) <= 1 and self.sample_size > 0
+        if not (by_depth or by_recall):
+            raise ValueError("Give either a positive depth, or a recall above 0 and at most 1 with a sample size.")
+
+
 def approximate_nearest(
-    queries: Vectors, items: Vectors, k: int, recall: float, tile_size: int = TILE_SIZE
+    queries: Vectors, items: Vectors, k: int, how: Approximation, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Like ``similarity.nearest``, but only about the share ``recall`` of the true matches is found.
+    """Like ``similarity.nearest``, but true matches may be missed.
 
-    Scores are true cosines, and the same input gives the same rows.
+    Scores are true cosines, and the same input gives the same rows at any tile size.
     """
-    if not 0 < recall <= 1:
-        raise ValueError("The recall must be a share above 0 and at most 1.")
-    sample, depths = _sample_of(queries), _depths_from(k)
+    if how.depth:
+        return champion_matches(queries, items, k, how.depth, tile_size)
+    filled = queries.rows.where(F.size("term_ids") > 0).select("id")
+    sample, depths = queries.only(filled.orderBy(F.xxhash64("id"), "id").limit(how.sample_size)), _depths_from(k)
     exact = without_self(search_all_shards(sample, items, k)).select("id", F.col("matches.id").alias("true_ids"))
     truth, champions = side_by_side(exact.sparkSession, lambda: keep(exact), lambda: _champions(items, k, depths[-1]))
     while True:
         recalls = _recalls(_search(sample, champions, k, depths, tile_size), truth)
         # Lists as deep as there are items are complete.
-        depth = min((tried for tried in depths if recalls.get(tried, 1) >= recall or tried >= items.count), default=0)
-        if depth:
+        enough = (tried for tried in depths if recalls.get(tried, 1) >= how.recall or tried >= items.count)
+        if depth := min(enough, default=0):
             logger.info("Champion lists of depth %d reach a recall of %.3f", depth, recalls.get(depth, 1))
             return _search(queries, champions, k, [depth], tile_size).drop("depth")
         depths = _depths_from(depths[-1] * _DEPTH_STEP)
@@ -65,12 +84,6 @@ def _depths_from(first: float) -> list[int]:
     return sorted({math.ceil(first * _DEPTH_STEP**step) for step in range(_DEPTHS_PER_TRIAL)})
 
 
-def _sample_of(queries: Vectors) -> Vectors:
-    chosen = queries.rows.where(F.size("term_ids") > 0).orderBy(F.xxhash64("id"), "id").limit(CALIBRATION_SAMPLE)
-    share = min(CALIBRATION_SAMPLE / max(queries.count, 1), 1)
-    return Vectors(keep(chosen), math.ceil(queries.count * share), math.ceil(queries.entries * share))
-
-
 def _champions(items: Vectors, k: int, depth: int) -> DataFrame:
     """The items on any list of that depth, with the ``places`` of those terms in their vector and their ``ranks``."""
     indexed = items.first_copies(k).drop("fingerprint")
@@ -90,11 +103,19 @@ def _search(queries: Vectors, champions: DataFrame, k: int, depths: list[int], t
         grid.to_all_shards(trials.distinct_queries()),
         listed.withColumn("shard", grid.shard_of("id")),
         kernels.top_champion_cosines,
-        k=k,
+        more_columns=", leads array<double>",
+        k=k if grid.shards == 1 else None,
         candidates=k * _CANDIDATES_PER_PLACE,
         decimals=COMPARISON_DECIMALS,
     )
-    return trials.with_matches(merge_matches(answers, k, comparable("score")) if grid.shards > 1 else answers)
+    return trials.with_matches(answers.drop("leads") if grid.shards == 1 else _best_of_leading(answers, k))
+
+
+def _best_of_leading(answers: DataFrame, k: int) -> DataFrame:
+    """Cut the candidates of all shards once, by their ``leads`` in the champion lists, as one shard would."""
+    found = answers.select("query", F.inline(F.arrays_zip("matches", "leads"))).select("query", "leads", "matches.*")
+    leading = top_per_group(found, ["query", "is_peer"], [comparable("leads").desc(), "id"], k * _CANDIDATES_PER_PLACE)
+    return best_matches(leading, k, comparable("score"))
 
 
 def _recalls(found: DataFrame, truth: DataFrame) -> dict[int, float]:

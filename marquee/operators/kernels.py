@@ -19,8 +19,6 @@ _SLAB = 1 << 21
 _SORT_COST = 32
 # From this share of a tile's pairs on, a term is cheaper as a dense column; and the most cells for such columns.
 _HOT_PAIR_SHARE, _MAX_DENSE_INDEX = 0.02, 1 << 24
-# A query weight that drives the score of every item with that term far below zero.
-_VETO = -1e9
 # Under one term, queries are compared in up to this many groups, each with only the items long enough for it.
 _MAX_LENGTH_GROUPS, _LEAST_GROUP_SIZE = 8, 300
 
@@ -192,8 +190,8 @@ class _SparseTile(_Tile):
             yield self.best(found, k, decimals)
 
     def verified(self, pairs: Entries) -> Iterator[Entries]:
-        """Per slab, the pairs in item order with their full cosines."""
-        pairs, height = pairs.at(np.lexsort((pairs.column, pairs.row))), max(_SLAB // self.term_count, 1)
+        """Per slab, the pairs, which must be in order, with their full cosines."""
+        height = max(_SLAB // self.term_count, 1)
         for first in range(pairs.row[0], pairs.row[-1] + 1, height) if len(pairs.row) else ():
             rows = range(first, min(first + height, pairs.row[-1] + 1))
             dense, slab = _as_dense(self.asked, rows, np.arange(self.term_count)), pairs.in_rows(rows)
@@ -215,16 +213,22 @@ def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> It
 
 
 def top_champion_cosines(
-    queries: pa.Table, items: pa.Table, k: int, candidates: int, decimals: int
+    queries: pa.Table, items: pa.Table, k: int | None, candidates: int, decimals: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each sparse query, the most similar of the candidates that lead in champion lists of its ``depth``."""
+    """For each sparse query, the k most similar, or all, of the candidates that lead in lists of its ``depth``."""
     tile, depths = _SparseTile(queries, items), queries["depth"].to_numpy()
     (owners, places), (_, ranks) = _flat(items["places"]), _flat(items["ranks"])
     champions = tile.offered.at(tile.starts[owners] + places)
     for depth in np.unique(depths):
         probes = tile.asked.at(depths[tile.asked.row] == depth)
         for leading in tile.top(probes, champions.at(ranks <= depth), candidates, decimals):
-            yield from tile.match_lists(tile.best(cosines, k, decimals) for cosines in tile.verified(leading))
+            leading = leading.at(np.lexsort((leading.column, leading.row)))
+            cells = leading.row * tile.width + leading.column
+            for cosines in tile.verified(leading):
+                best = tile.best(cosines, k or candidates, decimals)
+                leads = leading.value[np.searchsorted(cells, best.row * tile.width + best.column)]
+                for lists in tile.match_lists([best]):
+                    yield lists.append_column("leads", pa.ListArray.from_arrays(lists["matches"].offsets, leads))
 
 
 def cosines_above(queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -234,21 +238,14 @@ def cosines_above(queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch
 
 
 def cosines_under_term(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
-    """For each sparse query, the items above its ``floor``, or the best k of them, that share no later ``term``."""
-    term = queries["term"][0].as_py()
-
-    def length_so_far(vectors: pa.Table) -> np.ndarray:
-        entries = _weights(vectors)
-        return np.sqrt(np.bincount(entries.row, entries.value**2 * (entries.column <= term)))
-
-    needed, lengths = queries["floor"].to_numpy() / length_so_far(queries), length_so_far(items)
+    """For each sparse query, the items above its ``floor``, or the best k of them. Both have a ``length``."""
+    needed, lengths = queries["floor"].to_numpy() / queries["length"].to_numpy(), items["length"].to_numpy()
     group_count = min(len(needed) // _LEAST_GROUP_SIZE + 1, _MAX_LENGTH_GROUPS)
     for group in np.array_split(np.argsort(needed), group_count):
         visitors, long_enough = queries.take(group), items.filter(lengths >= needed[group[0]])
         if long_enough:
             tile = _SparseTile(visitors, long_enough)
-            probes = tile.asked._replace(value=np.where(tile.asked.column > term, _VETO, tile.asked.value))
-            slabs = tile.above(probes, visitors["floor"].to_numpy())
+            slabs = tile.above(tile.asked, visitors["floor"].to_numpy())
             yield from tile.match_lists(tile.best(found, k, decimals) if k else found for found in slabs)
 
 

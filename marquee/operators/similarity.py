@@ -16,10 +16,12 @@ from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import term_join
 from marquee.operators.champions import champion_matches
 from marquee.operators.staging import keep
-from marquee.operators.tiles import TILE_SIZE, merge_matches
+from marquee.operators.tiles import TILE_SIZE, best_matches
 from marquee.operators.vectors import Vectors, search_all_shards
 
 _FIRST_PASS_DEPTH = 128
+# The heads of a vector add up to the square of its size, so a longer query visits the shards instead.
+MAX_ROUTED_TERMS = 256
 
 
 def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -30,15 +32,15 @@ def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE
     """
     if not term_join.pays_off(queries, items):
         return search_all_shards(queries, items, k, tile_size)
+    is_long = F.size("term_ids") > MAX_ROUTED_TERMS
+    if (long := queries.where(is_long)).count:
+        short_lists = nearest(queries.where(~is_long), items, k, tile_size)
+        return search_all_shards(long, items, k, tile_size).unionByName(short_lists)
     distinct = keep(queries.first_copies(1))
     first_pass = champion_matches(replace(queries, rows=distinct), items, k, max(k, _FIRST_PASS_DEPTH), tile_size)
     kth_best = F.get(F.filter("matches", lambda match: ~match["is_peer"]), k - 1)["score"]
     floor = F.greatest(kth_best - 2 * 10.0**-COMPARISON_DECIMALS, F.lit(0.0))
     floored = distinct.join(first_pass.select("id", floor.alias("floor")), "id").drop("id")
-    found = term_join.cosines_by_term(
-        floored.withColumnRenamed("fingerprint", "query"),
-        items.first_copies(k).drop("fingerprint").withColumn("floor", F.lit(0.0)),
-        tile_size,
-        k,
-    )
-    return queries.with_matches(merge_matches(found, k, comparable("score")))
+    asking, offered = floored.withColumnRenamed("fingerprint", "query"), items.first_copies(k).drop("fingerprint")
+    found = term_join.cosines_by_term(asking, offered, tile_size, k)
+    return queries.with_matches(best_matches(found, k, comparable("score")))

@@ -45,9 +45,14 @@ def keep_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, measured["rows_kept"]
 
 
+def is_few(row_count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a table of narrow rows if its counted size allows; otherwise join it by a shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if is_few(row_count) else rows.hint("merge")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -1,11 +1,11 @@
 """A similarity join in which vectors meet only under a term that they share.
 
 This is a prefix filter (Bayardo, Ma and Srikant, Scaling Up All Pairs Similarity Search, 2007) with length bounds
-(Anastasiu and Karypis, L2AP, 2014). Order the terms from frequent to rare, as term ids are, and let a pair belong
-to the last term that it shares. Its cosine is then at most the product of both vectors' lengths up to that term.
-So a vector need not show up under its most frequent terms as long as it is shorter than its floor, and under the
-others it is only compared with vectors that are long enough by then. The lists of a hot term are cut into parts
-of bounded size, and only pairs above the floor leave a task.
+(Anastasiu and Karypis, L2AP, 2014). Order the terms from frequent to rare, as term ids are. Under the last term that
+a pair shares, the heads of the two vectors up to that term give their whole cosine, which is at most the product of
+the heads' lengths. So only heads travel: a query's once it is as long as its floor, and an item's if it is long
+enough for some query under that term. The lists of a hot term are cut into parts of bounded size, and only pairs
+above the floor leave a task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.arrays import let, nested_literal
+from marquee.functions.arrays import nested_literal
 from marquee.functions.numbers import COMPARISON_DECIMALS, hash_bucket
 from marquee.operators import kernels
 from marquee.operators.staging import keep, task_count
@@ -27,55 +27,59 @@ ROUTING_COST = 200_000
 
 
 def pays_off(queries: Vectors, items: Vectors) -> bool:
-    """Whether both sides are so large that the pairs skipped outweigh sending each vector to each of its terms."""
-    routed = sum(side.entries**2 / max(side.count, 1) for side in (queries, items))
-    return queries.entries * items.entries > ROUTING_COST * routed
+    """Whether both sides are so large that the pairs skipped outweigh sending a head to each term of each vector."""
+    return queries.entries * items.entries > ROUTING_COST * (queries.squared_sizes + items.squared_sizes) / 2
 
 
 def cosines_by_term(queries: DataFrame, items: DataFrame, tile_size: int, k: int = 0) -> DataFrame:
-    """Lists of ``matches`` that together hold every item above each ``query``'s ``floor`` exactly once.
+    """``query``, ``id``, ``score`` and ``is_peer``, once for every unit-length item above a query's ``floor``.
 
-    Items must have unit length, and a ``floor`` too: the least that any query asks of them. With ``k``, each
-    list is cut to its best k, which leaves the query's overall best k among them.
+    With ``k``, only each query's best k are sure to be there, and to have their whole score.
     """
-    spark = queries.sparkSession
-    (queries, asked), (items, offered) = side_by_side(spark, lambda: _routed(queries), lambda: _routed(items))
-    sizes = np.zeros((2, max([*asked, *offered], default=0) + 1), np.int64)
-    for term in asked.keys() & offered.keys():
-        sizes[:, term] = asked[term], offered[term]
+    spark, term, length = queries.sparkSession, F.col("term"), F.col("length")
+    asking, offering = side_by_side(spark, lambda: _under_terms(queries), lambda: _under_terms(items))
+    asking = asking.where(length >= F.col("floor"))
+    asked = asking.groupBy(term).agg(F.sum("head"), F.min(F.col("floor") / length)).collect()
+    sizes = np.zeros((2, max((row.term for row in asked), default=0) + 1), np.int64)
+    least_lengths = [None] * sizes.shape[1]
+    for number, size, least in asked:
+        sizes[0, number], least_lengths[number] = size, least
+    offering = offering.where(length >= F.get(nested_literal(least_lengths, "array<double>"), term))
+    for number, size in offering.groupBy(term).agg(F.sum("head")).collect():
+        sizes[1, number] = size
+
     part_counts = -(-sizes // tile_size)
     first_tiles = np.append(0, np.cumsum(part_counts.prod(axis=0)))
     blocks, shards, first_tile = (
-        nested_literal(table.tolist(), "array<bigint>")[F.col("term")] for table in (*part_counts, first_tiles)
+        nested_literal(table.tolist(), "array<bigint>")[term] for table in (*part_counts, first_tiles)
     )
 
     def tiled(rows: DataFrame, tile: Column, copies: Column) -> DataFrame:
-        under_terms = rows.withColumn("term", F.explode("meets_under")).where(copies > 0)
-        copied = under_terms.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return copied.withColumn("tile", first_tile + tile).drop("meets_under", "copy")
+        heads = rows.where(copies > 0).withColumns({name: F.slice(name, 1, "head") for name in ("term_ids", "weights")})
+        copied = heads.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        return copied.withColumn("tile", first_tile + tile).drop("term", "head", "copy")
 
-    return run_tiles(
-        tiled(queries, hash_bucket(blocks, "query") * shards + F.col("copy"), shards),
-        tiled(items, F.col("copy") * shards + hash_bucket(shards, "id"), blocks),
+    found = run_tiles(
+        tiled(asking, hash_bucket(blocks, "query") * shards + F.col("copy"), shards),
+        tiled(offering, F.col("copy") * shards + hash_bucket(shards, "id"), blocks),
         task_count(spark, int((sizes * part_counts[::-1]).sum()), tile_size // 8 + 1, 2 * tile_size),
         kernels.cosines_under_term,
         k=k,
         decimals=COMPARISON_DECIMALS,
     )
+    # Under an earlier shared term, a pair may show up with a part of its score.
+    pairs = found.select("query", F.inline("matches")).groupBy("query", "id", "is_peer")
+    return pairs.agg(F.max("score").alias("score"))
 
 
-def _routed(vectors: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The vectors with the terms that each ``meets_under``, and per term the size of all that come to it."""
-
-    def walk(walked: Column, weight: Column) -> Column:
-        mass = walked["mass"] + weight * weight
-        return F.struct(mass.alias("mass"), (walked["short"] + (mass < F.col("floor") ** 2).cast("int")).alias("short"))
+def _under_terms(vectors: DataFrame) -> DataFrame:
+    """Each vector, sorted by term, once per ``term``, with the size and the ``length`` of its ``head`` up to there."""
 
-    def from_floor_on(entries: Column) -> Column:
-        short = F.aggregate(entries["weights"], F.struct(F.lit(0.0).alias("mass"), F.lit(0).alias("short")), walk)
-        return F.slice(entries["term_ids"], short["short"] + 1, F.size(entries))
+    def grown(lengths: Column, weight: Column) -> Column:
+        return F.array_append(lengths, F.hypot(F.coalesce(F.try_element_at(lengths, F.lit(-1)), F.lit(0.0)), weight))
 
-    by_term = F.sort_array(F.arrays_zip("term_ids", "weights"))
-    routed = keep(vectors.withColumn("meets_under", let(by_term, from_floor_on)))
-    visits = routed.select(F.size("term_ids").alias("size"), F.explode("meets_under").alias("term"))
-    return routed, dict(visits.groupBy("term").sum("size").collect())
+    zipped = vectors.withColumn("entries", F.sort_array(F.arrays_zip("term_ids", "weights")))
+    ordered = zipped.withColumns({name: F.col("entries")[name] for name in ("term_ids", "weights")}).drop("entries")
+    stored = keep(ordered.withColumn("lengths", F.aggregate("weights", F.array().cast("array<double>"), grown)))
+    spread_out = stored.select("*", F.posexplode("term_ids").alias("place", "term"))
+    return spread_out.selectExpr(*vectors.columns, "term", "place + 1 AS head", "lengths[place] AS length")

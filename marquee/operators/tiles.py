@@ -80,7 +80,9 @@ def dealt_out(rows: DataFrame, tasks: int) -> GroupedData:
     return placed.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
-def run_tiles(queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel, **options) -> DataFrame:
+def run_tiles(
+    queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel, more_columns: str = "", **options
+) -> DataFrame:
     """Run the kernel once per ``tile`` that has both queries and items, with the items in id order."""
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,12 +92,17 @@ def run_tiles(queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel,
             yield from kernel(query_rows, item_rows.sort_by("id"), **options)
 
     tiles = dealt_out(queries.unionByName(items, allowMissingColumns=True).drop("block", "shard"), tasks)
-    return tiles.applyInArrow(search_tile, f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}")
+    schema = f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}{more_columns}"
+    return tiles.applyInArrow(search_tile, schema)
 
 
 def merge_matches(partial: DataFrame, k: int, ranked_by: Column) -> DataFrame:
     """Merge each ``query``'s lists from different shards into one, of its k best peers and k best others."""
-    found = partial.select("query", F.inline("matches"))
+    return best_matches(partial.select("query", F.inline("matches")), k, ranked_by)
+
+
+def best_matches(found: DataFrame, k: int, ranked_by: Column) -> DataFrame:
+    """The same from one row per match."""
     best = top_per_group(found, ["query", "is_peer"], [ranked_by.desc(), "id"], k)
     entry = F.struct((-ranked_by).alias("order"), F.struct("id", "score", "is_peer").alias("match"))
     return best.groupBy("query").agg(F.sort_array(F.collect_list(entry))["match"].alias("matches"))

@@ -24,13 +24,14 @@ from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
 class Vectors:
     """Stored rows with an ``id``, ``term_ids``, ``weights`` and a ``fingerprint`` shared by equal vectors.
 
-    ``count`` and ``entries`` are upper bounds of their rows and weights, and size the search. ``traits`` names
-    the further columns that the search needs and the fingerprint covers.
+    Their ``count``, their ``entries`` and the sum of their ``squared_sizes`` size the search and choose its plan.
+    ``traits`` names the further columns that the search needs and the fingerprint covers.
     """
 
     rows: DataFrame
     count: int
     entries: int
+    squared_sizes: int
     traits: tuple[str, ...] = ()
 
     @classmethod
@@ -38,18 +39,29 @@ class Vectors:
         """Compute, fingerprint and measure rows of ``id``, ``term_ids`` and ``weights``. Other columns stay."""
         vector = [F.col("term_ids"), F.col("weights")]
         fingerprint = F.concat_ws(":", F.hex(F.xxhash64(*vector)), F.hex(F.xxhash64(*reversed(vector))))
-        kept, measured = keep_and_measure(
-            rows.withColumn("fingerprint", fingerprint), count=F.count("*"), entries=F.sum(F.size("term_ids"))
-        )
-        return cls(kept, measured["count"], measured["entries"] or 0)
+        return cls._measured(rows.withColumn("fingerprint", fingerprint), ())
+
+    @classmethod
+    def _measured(cls, rows: DataFrame, traits: tuple[str, ...]) -> Vectors:
+        size = F.size("term_ids").cast("bigint")
+        kept, measured = keep_and_measure(rows, count=F.count("*"), entries=F.sum(size), squares=F.sum(size * size))
+        return cls(kept, measured["count"], measured["entries"] or 0, measured["squares"] or 0, traits)
 
     @property
     def size(self) -> int:
         return self.count + self.entries
 
     def only(self, ids: DataFrame) -> Vectors:
-        """The vectors whose ``id`` is among the given ones."""
-        return replace(self, rows=self.rows.join(ids, "id", "left_semi"))
+        """The vectors whose ``id`` is among the given ones, measured anew."""
+        return self._measured(self.rows.join(ids, "id", "left_semi"), self.traits)
+
+    def without(self, ids: DataFrame) -> Vectors:
+        """The other vectors, measured anew."""
+        return self._measured(self.rows.join(ids, "id", "left_anti"), self.traits)
+
+    def where(self, condition: Column) -> Vectors:
+        """The vectors that meet a condition, measured anew."""
+        return self._measured(self.rows.where(condition), self.traits)
 
     def first_copies(self, copies: int) -> DataFrame:
         """The non-empty vectors, but of equal ones only the ``copies`` with the least ids."""

@@ -44,7 +44,7 @@ def preprocessed(spark: SparkSession, data_dir: str, output: str, file_format: s
     """Run preprocessing into ``output`` and read the table back; an empty catalogue gives no rows."""
     inputs = table_path(data_dir, "movies"), table_path(data_dir, "lexicon")
     if preprocessing.run_preprocessing(spark, *inputs, output, file_format):
-        return read_processed(spark, output)
+        return read_processed(spark, output).select(*PROCESSED_COLUMNS)
     return no_rows(spark, as_ddl(PROCESSED_COLUMNS))
 
 

@@ -2,7 +2,8 @@
 
 Given the movie biases, each user's bias has a closed form. Eliminating them leaves a symmetric positive
 definite system S x = b in the movie biases, which preconditioned conjugate gradients solve. All vectors are
-DataFrames; an iteration is two joins with pre-aggregation, and only a few sums leave the cluster.
+DataFrames; an iteration is two joins with pre-aggregation, and only a few sums leave the cluster. The ratings stay
+where they are: a short vector is broadcast to them, and for a long one they are partitioned once by its key.
 
 Raising all movies while lowering all users barely changes the fit, and that direction alone would take dozens
 of iterations. The preconditioner solves for it directly, on top of the usual diagonal scaling.
@@ -10,14 +11,20 @@ of iterations. The preconditioner solves for it directly, on top of the usual di
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import hash_bucket
 from marquee.operators.joins import skew_safe_join
-from marquee.operators.staging import broadcast_if_few, keep_and_measure
+from marquee.operators.staging import is_few, keep, keep_and_measure, task_count
 from marquee.sources.tables import no_rows
 
 BIAS_SCHEMA = "entity string, entity_id bigint, rating_count bigint, expected_rating double"
+# A user or movie with more ratings than this is salted over several partitions.
+RATINGS_PER_SALT = 100_000
+_RATINGS_PER_TASK = (10_000, 4_000_000)
 
 
 class NotConverged(RuntimeError):
@@ -29,12 +36,30 @@ class _RatingGraph:
 
     def __init__(self, ratings: DataFrame, penalty: float):
         self.penalty = penalty
-        self.edges, measured = keep_and_measure(ratings.select("user_id", "movie_id", "rating"), mean=F.avg("rating"))
+        self.edges, measured = keep_and_measure(
+            ratings.select("user_id", "movie_id", "rating"), mean=F.avg("rating"), count=F.count("*")
+        )
         self.mean = measured["mean"]
         self.deviation = F.col("rating") - F.lit(self.mean)
+        self._tasks = task_count(ratings.sparkSession, measured["count"], *_RATINGS_PER_TASK)
+        self._partitioned: dict[str, DataFrame] = {}
 
     def with_values(self, values: DataFrame, key: str, count: int) -> DataFrame:
-        return skew_safe_join(self.edges, broadcast_if_few(values, count), [key])
+        """The edges with the further columns of ``values``, which has each ``key`` once with its ``rating_count``."""
+        if is_few(count):
+            return self.edges.join(F.broadcast(values.drop("rating_count")), key)
+        salts, placed_by = F.ceil(F.col("rating_count") / RATINGS_PER_SALT), [key, "salt"]
+        if key not in self._partitioned:
+            counted = skew_safe_join(self.edges, values.select(key, "rating_count"), [key])
+            salted = counted.withColumn("salt", hash_bucket(salts, "user_id", "movie_id")).drop("rating_count")
+            # Unlike a checkpoint, a cache remembers its partitioning. A lost part is rebuilt from the stored edges.
+            self._partitioned[key] = salted.repartition(self._tasks, *placed_by).sortWithinPartitions(placed_by).cache()
+        copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("rating_count")
+        return self._partitioned[key].join(copies.repartition(self._tasks, *placed_by).hint("merge"), placed_by)
+
+    def close(self) -> None:
+        for edges in self._partitioned.values():
+            edges.unpersist()
 
     def shrunk_means(self, edges: DataFrame, value: Column) -> DataFrame:
         """Per user, its ``rating_count`` and the ``user_value`` that best fits the edges under the penalty."""
@@ -52,12 +77,12 @@ def fit_biases(
     """
     if not penalty > 0:
         raise ValueError("The penalty must be above 0, or the biases are not unique.")
-    graph = _RatingGraph(ratings, float(penalty))
-    if graph.mean is None:
-        return no_rows(ratings.sparkSession, BIAS_SCHEMA)
-    movies, movie_count = _solve_movie_biases(graph, tolerance, max_iterations)
-    rated = graph.with_values(movies.select("movie_id", "bias"), "movie_id", movie_count)
-    users = graph.shrunk_means(rated, graph.deviation - F.col("bias")).withColumnRenamed("user_value", "bias")
+    with closing(_RatingGraph(ratings, float(penalty))) as graph:
+        if graph.mean is None:
+            return no_rows(ratings.sparkSession, BIAS_SCHEMA)
+        movies, movie_count = _solve_movie_biases(graph, tolerance, max_iterations)
+        rated = graph.with_values(movies.select("movie_id", "rating_count", "bias"), "movie_id", movie_count)
+        users = keep(graph.shrunk_means(rated, graph.deviation - F.col("bias")).withColumnRenamed("user_value", "bias"))
 
     def labelled(rows: DataFrame, entity: str) -> DataFrame:
         return rows.select(
@@ -77,7 +102,7 @@ def _solve_movie_biases(graph: _RatingGraph, tolerance: float, max_iterations: i
         graph.shrunk_means(graph.edges, graph.deviation), count=F.count("*"), mass=F.sum(count / diagonal)
     )
     right_side = (
-        graph.with_values(users.select("user_id", "user_value"), "user_id", of_users["count"])
+        graph.with_values(users, "user_id", of_users["count"])
         .groupBy("movie_id")
         .agg(F.count("*").alias("rating_count"), F.sum(graph.deviation - F.col("user_value")).alias("residual"))
     )
@@ -113,8 +138,8 @@ def _solve_movie_biases(graph: _RatingGraph, tolerance: float, max_iterations: i
 
 def _with_image(graph: _RatingGraph, state: DataFrame, movie_count: int, user_count: int) -> DataFrame:
     """Add ``image``, the product of S with the column ``direction``."""
-    outward = graph.with_values(state.select("movie_id", "direction"), "movie_id", movie_count)
-    users = graph.shrunk_means(outward, F.col("direction")).select("user_id", "user_value")
+    outward = graph.with_values(state.select("movie_id", "rating_count", "direction"), "movie_id", movie_count)
+    users = graph.shrunk_means(outward, F.col("direction"))
     inward = graph.with_values(users, "user_id", user_count).select("movie_id", "user_value")
     # The state rides along in the aggregation, which saves joining it back.
     merged = inward.unionByName(state, allowMissingColumns=True)

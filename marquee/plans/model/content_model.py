@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.champions import approximate_nearest
+from marquee.operators.champions import Approximation, approximate_nearest
 from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep_and_measure
 from marquee.operators.tfidf import TfidfSettings, Vocabulary, count_terms, fit_vocabulary
@@ -19,17 +19,15 @@ from marquee.plans.features.lexicon import Lexicon
 from marquee.plans.features.tags import tagged_movies
 from marquee.session import side_by_side
 from marquee.sources.files import Location
-from marquee.sources.schemas import CATALOGUE_COLUMNS, TABLE_SCHEMAS
+from marquee.sources.schemas import CARD_COLUMNS, TABLE_SCHEMAS, as_ddl
 from marquee.sources.tables import Versions
 
 # The longest list that a request may ask for.
 MAX_NEIGHBOURS = 50
-# Catalogue columns that serving shows or filters by.
-CARD_COLUMNS = ("release_date", "vote_average", "genre_ids")
 
 _PARAMETERS_FILE = "parameters.json"
 _SAVED_TABLES = {
-    "movies": "movie_id bigint, title string, release_date date, vote_average decimal(20,6), genre_ids array<int>",
+    "movies": f"movie_id bigint, title string, {as_ddl(CARD_COLUMNS)}",
     "lexicon": TABLE_SCHEMAS["lexicon"],
     "vocabulary": "term_id int, term string, doc_count bigint, total_count bigint, idf double",
     "weights": "id bigint, release_year int, fingerprint string, term_ids array<int>, weights array<double>",
@@ -71,29 +69,36 @@ class ContentModel:
     vectors: Vectors
     settings: TfidfSettings
     total_movies: int
+    has_cards: bool
     stored_lists: DataFrame | None = None
-    neighbour_recall: float | None = None
+    approximation: Approximation | None = None
 
     @classmethod
     def fit(cls, processed: DataFrame, lexicon: Lexicon, settings: TfidfSettings = TfidfSettings()) -> ContentModel:
-        """Fit on rows of movie_id, title and tags. Card columns are kept for serving, and null if absent."""
+        """Fit on rows of movie_id, title and tags. Without the card columns, it cannot serve what needs them."""
         present = processed.columns
         cards = [
-            (F.col(name) if name in present else F.lit(None)).cast(CATALOGUE_COLUMNS[name]).alias(name)
-            for name in CARD_COLUMNS
+            (F.col(name) if name in present else F.lit(None)).cast(sql_type).alias(name)
+            for name, sql_type in CARD_COLUMNS.items()
         ]
         counts = TermCounts.of(processed.select(F.col("movie_id").cast("bigint"), "title", "tags", *cards), lexicon)
         vocabulary = counts.vocabulary(settings)
         weighted = vocabulary.weigh(counts.rows, "movie_id").select(
             F.col("movie_id").alias("id"), F.year("release_date").alias("release_year"), "term_ids", "weights"
         )
-        movies = counts.rows.select("movie_id", "title", *CARD_COLUMNS)
-        return cls(movies, lexicon, vocabulary, Vectors.kept(weighted), settings, counts.total_movies)
+        movies, has_cards = counts.rows.select("movie_id", "title", *CARD_COLUMNS), CARD_COLUMNS.keys() <= set(present)
+        return cls(movies, lexicon, vocabulary, Vectors.kept(weighted), settings, counts.total_movies, has_cards)
 
     @property
     def movie_count(self) -> int:
         return self.vectors.count
 
+    def movies_with_cards(self) -> DataFrame:
+        """The movies with their dates, votes and genres. It is an error if the model was trained without those."""
+        if not self.has_cards:
+            raise ModelNotFound("This model has no dates, votes and genres; train it again with the catalogue.")
+        return self.movies
+
     def vectorise(self, texts: DataFrame, key: str, text: str) -> Vectors:
         """Weight further texts, one per ``key``, with this model's vocabulary. Unknown terms are ignored."""
         keyed = texts.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -127,14 +132,14 @@ class ContentModel:
         dated = self.vectors.with_cohort(F.col("release_year"))
         return without_self(self._search(dated, dated, MAX_NEIGHBOURS + 1)).select("id", "release_year", "matches")
 
-    def approximated(self, recall: float | None) -> ContentModel:
-        """The model with neighbours from champion lists at this recall; ``None`` is the exact search."""
-        return replace(self, neighbour_recall=recall, stored_lists=None)
+    def approximated(self, approximation: Approximation | None) -> ContentModel:
+        """The model with neighbours from champion lists; ``None`` is the exact search."""
+        return replace(self, approximation=approximation, stored_lists=None)
 
     def _search(self, queries: Vectors, items: Vectors, k: int) -> DataFrame:
-        if self.neighbour_recall is None:
+        if self.approximation is None:
             return nearest(queries, items, k)
-        return approximate_nearest(queries, items, k, self.neighbour_recall)
+        return approximate_nearest(queries, items, k, self.approximation)
 
     def write(self, path: str, with_neighbours: bool = True) -> None:
         """Write tables and parameters to a new folder. A model that only serves searches needs no neighbours."""
@@ -154,10 +159,12 @@ class ContentModel:
         parameters = {
             "tfidf": asdict(self.settings),
             "neighbours_per_movie": MAX_NEIGHBOURS if with_neighbours else 0,
-            "neighbour_recall": self.neighbour_recall,
+            "approximation": self.approximation and asdict(self.approximation),
+            "has_cards": self.has_cards,
             "total_movies": self.total_movies,
             "model_movies": self.vectors.count,
             "nonzero_weights": self.vectors.entries,
+            "squared_vector_sizes": self.vectors.squared_sizes,
         }
         (Location(spark, path) / _PARAMETERS_FILE).create(json.dumps(parameters, indent=2))
 
@@ -170,15 +177,17 @@ class ContentModel:
             return spark.read.schema(_SAVED_TABLES[name]).parquet(f"{path}/{name}")
 
         settings = TfidfSettings(**parameters["tfidf"])
+        sizes = (parameters[name] for name in ("model_movies", "nonzero_weights", "squared_vector_sizes"))
         return cls(
             movies=table("movies"),
             lexicon=Lexicon(table("lexicon")),
             vocabulary=Vocabulary(table("vocabulary"), settings.sublinear),
-            vectors=Vectors(table("weights"), parameters["model_movies"], parameters["nonzero_weights"]),
+            vectors=Vectors(table("weights"), *sizes),
             settings=settings,
             total_movies=parameters["total_movies"],
+            has_cards=parameters["has_cards"],
             stored_lists=table("neighbours") if parameters["neighbours_per_movie"] else None,
-            neighbour_recall=parameters["neighbour_recall"],
+            approximation=parameters["approximation"] and Approximation(**parameters["approximation"]),
         )
 
     def save(self, folder: str, with_neighbours: bool = True) -> None:

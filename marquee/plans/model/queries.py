@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import or_zero
+from marquee.operators.champions import Approximation
 from marquee.operators.pairs import pairs_above
 from marquee.operators.staging import keep, spread
 from marquee.operators.tfidf import TfidfSettings, fit_vocabulary
@@ -20,6 +21,7 @@ from marquee.session import new_workspace, side_by_side
 from marquee.sources.catalogue import import_catalogue
 from marquee.sources.datasets import load, table_path
 from marquee.sources.processed import REQUIRED_COLUMNS, read_processed, write_processed
+from marquee.sources.schemas import CARD_COLUMNS
 from marquee.sources.tables import Table, no_rows
 
 __all__ = [
@@ -40,6 +42,7 @@ __all__ = [
     "weekly_refresh",
 ]
 
+ROUGH_SEARCH = Approximation(recall=0.86, sample_size=1000)
 _REFRESHED_SCHEMA = """
     movie_id bigint, is_new boolean, tags_length int, term_count int, best_id bigint, best_similarity double"""
 
@@ -59,15 +62,22 @@ def _study_content(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lexic
     return cleaned_content(spread(load(spark, data_dir, "movies")), lexicon, keyword_limit=None), lexicon
 
 
+def _training_inputs(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The locations of a freshly written processed table and of the lexicon."""
+    processed = new_workspace(spark, "processed")
+    write_processed(_tagged(spark, data_dir)[0].select(*REQUIRED_COLUMNS, *CARD_COLUMNS), processed)
+    return processed, table_path(data_dir, "lexicon")
+
+
 def fitted_model(spark: SparkSession, data_dir: str) -> ContentModel:
     """The content model of the input movies."""
     return ContentModel.fit(*_tagged(spark, data_dir))
 
 
 def saved_model(spark: SparkSession, data_dir: str, with_neighbours: bool = True) -> str:
-    """A new model folder that holds the content model of the input movies."""
+    """A new model folder with the model that training saves for the input movies, without its report."""
     folder = new_workspace(spark, "model")
-    fitted_model(spark, data_dir).save(folder, with_neighbours)
+    training.fit_processed(spark, *_training_inputs(spark, data_dir)).save(folder, with_neighbours)
     return folder
 
 
@@ -96,9 +106,9 @@ def similar_pairs(spark: SparkSession, data_dir: str, min_similarity: float = 0.
     return pairs_above(fitted_model(spark, data_dir).vectors, min_similarity).toDF("movie_a", "movie_b", "similarity")
 
 
-def approximate_neighbours(spark: SparkSession, data_dir: str, recall: float = 0.86) -> DataFrame:
+def approximate_neighbours(spark: SparkSession, data_dir: str, search: Approximation = ROUGH_SEARCH) -> DataFrame:
     """About the ten most similar movies of every movie, without comparing all pairs."""
-    return fitted_model(spark, data_dir).approximated(recall).neighbours(10)
+    return fitted_model(spark, data_dir).approximated(search).neighbours(10)
 
 
 def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +154,7 @@ def strategy_probe_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of training from a freshly written processed table."""
-    at = refresh.Warehouse.at(new_workspace(spark, "training"))
-    write_processed(_tagged(spark, data_dir)[0].select(*REQUIRED_COLUMNS), at.processed)
-    return training.run_training(spark, at.processed, table_path(data_dir, "lexicon"), at.model)
+    return training.run_training(spark, *_training_inputs(spark, data_dir), new_workspace(spark, "model"))
 
 
 def artifact_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,39 +10,62 @@ from marquee.plans.model.content_model import ContentModel
 from marquee.plans.serving import browsing
 from marquee.plans.serving.recommendations import Recommender
 from marquee.plans.serving.requests import invalid_requests, valid_requests
-from marquee.plans.serving.search import search
+from marquee.plans.serving.search import search, search_content, search_titles
 from marquee.session import side_by_side
 from marquee.sources.datasets import read_input
 from marquee.sources.tables import Table
 
-ANSWERS: dict[str, Callable[[DataFrame, ContentModel], DataFrame]] = {
+Answer = Callable[[DataFrame, ContentModel], DataFrame]
+
+SEARCHES: dict[str, Answer] = {
+    "hybrid": search,
+    "title": lambda requests, model: search_titles(requests, model.movies),
+    "content": search_content,
+}
+ANSWERS: dict[str, Answer] = {
     "recommendations": lambda requests, model: Recommender(model).recommend(requests),
     "batch": lambda requests, model: Recommender(model).recommend_batches(requests),
     "search": search,
-    "movie": lambda requests, model: browsing.cards(requests, model.movies),
-    "popular": lambda requests, model: browsing.popular_lists(requests, model.movies),
+    "movie": lambda requests, model: browsing.cards(requests, model.movies_with_cards()),
+    "popular": lambda requests, model: browsing.popular_lists(requests, model.movies_with_cards()),
     "random": lambda requests, model: browsing.random_lists(requests, model.movies),
 }
 
 
+def responder(endpoint: str, search_type: str = "hybrid") -> Answer:
+    """The function that answers an endpoint's valid requests from a model."""
+    if endpoint not in ANSWERS:
+        raise ValueError(f"Cannot answer '{endpoint}' requests; the endpoints are {', '.join(ANSWERS)}")
+    if search_type not in SEARCHES:
+        raise ValueError(f"There is no '{search_type}' search; the types are {', '.join(SEARCHES)}")
+    return SEARCHES[search_type] if endpoint == "search" else ANSWERS[endpoint]
+
+
 def run_serving(
-    spark: SparkSession, endpoint: str, model_folder: str, requests: str, output: str, full_cards: bool = False
+    spark: SparkSession,
+    endpoint: str,
+    model_folder: str,
+    requests: str,
+    output: str,
+    full_cards: bool = False,
+    search_type: str = "hybrid",
 ) -> DataFrame:
     """Answer one endpoint's requests from a saved model, and give the answers.
 
     They are stored below ``output`` as the table ``answers``, beside the ``invalid`` requests with their reason.
-    With ``full_cards``, every listed movie comes with its release date, rating and genres.
+    With ``full_cards``, every listed movie comes with its release date, rating and genres. The ``search_type`` is
+    'hybrid', 'title' or 'content'.
     """
-    if endpoint not in ANSWERS:
-        raise ValueError(f"Cannot answer '{endpoint}' requests; the endpoints are {', '.join(ANSWERS)}")
+    respond = responder(endpoint, search_type)
     model = ContentModel.load(spark, model_folder)
     received = read_input(spark, requests, "api_requests")
     answers, invalid = Table(spark, f"{output}/answers"), Table(spark, f"{output}/invalid")
 
     def answer() -> None:
-        listed = ANSWERS[endpoint](valid_requests(received, endpoint), model)
+        listed = respond(valid_requests(received, endpoint), model)
         if full_cards:
-            listed = browsing.with_cards(listed, model.movies, "rec_id" if "rec_id" in listed.columns else "movie_id")
+            key = "rec_id" if "rec_id" in listed.columns else "movie_id"
+            listed = browsing.with_cards(listed, model.movies_with_cards(), key)
         answers.replace(listed)
 
     side_by_side(spark, answer, lambda: invalid.replace(invalid_requests(received, endpoint)))

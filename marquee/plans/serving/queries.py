@@ -10,7 +10,7 @@ from marquee.operators.staging import spread
 from marquee.plans.features.queries import load_lexicon
 from marquee.plans.features.tags import movies_with_content
 from marquee.plans.ingest.records import accepted, parse_records
-from marquee.plans.model.queries import fitted_model, saved_model
+from marquee.plans.model.queries import saved_model
 from marquee.plans.serving import browsing, demand, search
 from marquee.plans.serving.answering import run_serving
 from marquee.plans.serving.requests import distinct_requests, valid_requests
@@ -47,10 +47,10 @@ def _model_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_with_content(load(spark, data_dir, "movies"), load_lexicon(spark, data_dir))
 
 
-def _served(spark: SparkSession, data_dir: str, endpoint: str, full_cards: bool = False) -> DataFrame:
+def _served(spark: SparkSession, data_dir: str, endpoint: str, **options) -> DataFrame:
     model_folder = saved_model(spark, data_dir, with_neighbours=endpoint != "search")
     requests = table_path(data_dir, "api_requests")
-    return run_serving(spark, endpoint, model_folder, requests, new_workspace(spark, endpoint), full_cards)
+    return run_serving(spark, endpoint, model_folder, requests, new_workspace(spark, endpoint), **options)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies whose tags are most similar to each search request."""
-    return search.search_content(_requests(spark, data_dir, "search"), fitted_model(spark, data_dir))
+    return _served(spark, data_dir, "search", search_type="content")
 
 
 def serve_movie_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,15 @@ class Recommender:
     def __init__(self, model: ContentModel):
         if model.stored_lists is None:
             raise ModelNotFound("This model has no saved neighbours, so it can only serve searches.")
+        self._model = model
         self._titles = model.movies.select(F.col("movie_id").alias("rec_id"), "title")
         self._lists = model.stored_lists.withColumnRenamed("id", "movie_id")
         self._answer = _answer(_fillers(model.movies))
 
     def with_answers(self, requests: DataFrame) -> DataFrame:
         """Add ``answer``, the array of recommended ``id`` and ``score``; it is empty for an unknown movie."""
+        if not self._model.has_cards and not requests.where("exclude_same_year").isEmpty():
+            raise ModelNotFound("This model has no release dates, so it cannot exclude a year.")
         found = skew_safe_join(requests, narrowed_to(self._lists, requests, "movie_id"), ["movie_id"], "left")
         return found.select(*requests.columns, self._answer.alias("answer"))
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.sources.files import Location
-from marquee.sources.schemas import as_ddl, require_columns
+from marquee.sources.schemas import CARD_COLUMNS, as_ddl, require_columns
 from marquee.sources.tables import Versions
 
 PROCESSED_COLUMNS = {
@@ -29,11 +30,13 @@ _CSV_DIALECT = {
 
 
 def write_processed(processed: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write the table to a new folder."""
+    """Write the table to a new folder. In CSV, a list is JSON text."""
     if file_format not in ("parquet", "csv"):
         raise ValueError(f"The processed table is written as parquet or csv, not as {file_format}")
-    options = {**_CSV_DIALECT, "quoteAll": True} if file_format == "csv" else {}
-    processed.write.options(**options).save(path, file_format)
+    if file_format == "parquet":
+        return processed.write.parquet(path)
+    lists = {name: F.to_json(name) for name, sql_type in processed.dtypes if sql_type.startswith("array")}
+    processed.withColumns(lists).write.options(**_CSV_DIALECT, quoteAll=True).csv(path)
 
 
 def read_processed(spark: SparkSession, location: str) -> DataFrame:
@@ -58,5 +61,10 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.options(**options).csv(path).columns
     require_columns(header, REQUIRED_COLUMNS, "The processed table")
     schema = as_ddl({name: PROCESSED_COLUMNS.get(name, "string") for name in header})
+    cards = {
+        name: F.from_json(name, sql_type) if sql_type.startswith("array") else F.col(name).cast(sql_type)
+        for name, sql_type in CARD_COLUMNS.items()
+        if name in header
+    }
     # CSV cannot tell an empty text from a missing one, and neither title nor tags is ever missing.
-    return spark.read.options(**options).csv(path, schema).fillna("", ["title", "tags"])
+    return spark.read.options(**options).csv(path, schema).fillna("", ["title", "tags"]).withColumns(cards)

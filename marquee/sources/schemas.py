@@ -72,6 +72,9 @@ TABLE_SCHEMAS = {
         scraped_at timestamp_ntz, sample_value double""",
 }
 
+# The catalogue columns that serving shows or filters by.
+CARD_COLUMNS = {name: CATALOGUE_COLUMNS[name] for name in ("release_date", "vote_average", "vote_count", "genre_ids")}
+
 
 class SchemaError(ValueError):
     """A table lacks a column or holds it with another type."""

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import random
+from contextlib import closing
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
+from marquee.operators import staging
 from marquee.plans.features.lexicon import Lexicon
 from marquee.plans.features.preprocessing import run_preprocessing
+from marquee.plans.feedback import biases
 from marquee.plans.feedback.biases import NotConverged, fit_biases
 from marquee.plans.feedback.collaborative import FactorModel, FactorSettings, train_and_save
 from marquee.plans.feedback.evaluation import LikesTest, promote_if_better
@@ -24,7 +27,7 @@ from marquee.sources.catalogue import read_catalogue
 from marquee.sources.datasets import table_path
 from marquee.sources.tables import Table
 from tests.query_checks import direct_biases, lists_by
-from tests.support import assert_rows, frame, rows, write_table, write_tables
+from tests.support import assert_rows, final_plan, frame, rows, write_table, write_tables
 
 
 def rating(rating_id: int, user_id: int, movie_id: int, value: float | None) -> dict:
@@ -76,11 +79,20 @@ def test_serving_needs_a_saved_model_and_sets_invalid_requests_aside(spark, tmp_
     with pytest.raises(ModelNotFound, match="train one first"):
         run_serving(spark, "recommendations", *locations)
     model_of(spark, "river", "winter", "river", "").save(locations[0])
-    answers = run_serving(spark.newSession(), "recommendations", *locations, full_cards=True)
-    assert_rows(answers, [(0, 1, "ok", 2, "river", 1.0, "", 0.0, ""), (0, 2, "ok", 1, "winter", 0.0, "", 0.0, "")])
+    answers = run_serving(spark.newSession(), "recommendations", *locations)
+    assert_rows(answers, [(0, 1, "ok", 2, "river", 1.0), (0, 2, "ok", 1, "winter", 0.0)])
     assert rows(Table(spark, str(tmp_path / "out/invalid")).read(), "request_id", "reason") == [(1, "bad_top_k")]
 
 
+def test_a_model_without_metadata_refuses_what_needs_it(spark, tmp_path):
+    asked = [{"request_id": 1, "endpoint": "recommendations", "movie_id": 0, "exclude_same_year": True}]
+    model, requests = str(tmp_path / "model"), write_table(tmp_path / "in.parquet", "api_requests", asked)
+    model_of(spark, "river", "winter", "river").save(model)
+    for endpoint, full_cards in (("recommendations", False), ("popular", False), ("movie", False), ("random", True)):
+        with pytest.raises(ModelNotFound, match="dates"):
+            run_serving(spark, endpoint, model, requests, str(tmp_path / endpoint), full_cards)
+
+
 def test_a_query_finds_lemmas_only_if_it_is_cleaned(spark):
     model = model_of(spark, "river", "winter", "river")
     requests = frame(spark, "api_requests", [{"request_id": 1, "top_k": 5, "query_text": "Rivers!"}])
@@ -128,6 +140,20 @@ def test_biases_converge_on_separate_dense_communities(spark):
         fit_biases(table, max_iterations=1)
 
 
+def test_bias_iterations_do_not_shuffle_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(biases, "RATINGS_PER_SALT", 10)
+    monkeypatch.setattr(biases, "_RATINGS_PER_TASK", (1, 30))
+    ratings = [(user, movie, 1.0 + user * movie % 7) for user in range(40) for movie in range(1 + user % 4)]
+    table = frame(spark, "user_id bigint, movie_id bigint, rating double", ratings)
+    with closing(biases._RatingGraph(table, 10.0)) as graph:
+        movies = frame(spark, "movie_id bigint, rating_count bigint", [(movie, 40 - 10 * movie) for movie in range(4)])
+        joined = graph.with_values(movies, "movie_id", 4)
+        assert "Exchange" not in final_plan(joined).partition("InMemoryTableScan")[0]
+        assert len(set(rows(joined.where("movie_id = 0"), "salt"))) == 4
+    assert_rows(fit_biases(table), direct_biases(ratings, 10), tolerance=1e-6)
+
+
 def test_factors_ignore_held_out_ratings_and_rank_exactly(spark, tmp_path):
     rng = random.Random(5)
     rated = {user: rng.sample(range(30), 10) for user in range(12)}

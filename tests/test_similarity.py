@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.operators import champions, kernels, similarity, term_join, tiles
+from marquee.operators.champions import Approximation
 from marquee.operators.factors import top_inner_products
 from marquee.operators.pairs import greatest_cosine, pair_moments, pairs_above
 from marquee.operators.similarity import nearest
@@ -92,6 +93,26 @@ def test_nearest_is_exact_among_copies(vectors, matrix, tile_size):
     assert_rows(as_lists(nearest(vectors, vectors, 7, tile_size)), best_of(matrix @ matrix.T, 7))
 
 
+def test_long_queries_are_not_routed_by_term(vectors, matrix, monkeypatch):
+    monkeypatch.setattr(term_join, "ROUTING_COST", 0)
+    monkeypatch.setattr(similarity, "MAX_ROUTED_TERMS", 5)
+    join, routed = term_join.cosines_by_term, []
+
+    def watched(queries, *arguments):
+        routed.extend(rows(queries.select(F.size("term_ids"))))
+        return join(queries, *arguments)
+
+    monkeypatch.setattr(term_join, "cosines_by_term", watched)
+    assert_rows(as_lists(nearest(vectors, vectors, 7)), best_of(matrix @ matrix.T, 7))
+    assert max(routed) == (5,)
+
+
+def test_filtered_vectors_are_measured_anew(spark, vectors, matrix):
+    sizes = (matrix > 0).sum(axis=1)
+    for chosen, own in ((vectors.only(spark.range(10)), sizes[:10]), (vectors.without(spark.range(10)), sizes[10:])):
+        assert (chosen.count, chosen.entries, chosen.squared_sizes) == (len(own), own.sum(), own @ own)
+
+
 def test_lists_are_complete_with_and_without_peers(vectors, matrix, tile_size):
     cohorts = np.where(np.arange(len(matrix)) < 800, np.arange(len(matrix)) // 400, np.nan)
     grouped = vectors.with_cohort(F.when(F.col("id") < 800, F.floor(F.col("id") / 400)))
@@ -125,14 +146,16 @@ def test_greatest_cosine(spark, terms, copies):
     assert greatest == pytest.approx(np.triu(matrix @ matrix.T, 1).max())
 
 
-@pytest.mark.parametrize("tile_size", [TILE_SIZE, 1200], ids=["one shard", "many shards"])
-def test_champion_lists_deepen_until_the_recall_is_met(spark, monkeypatch, tile_size):
+def test_champion_lists_deepen_until_the_recall_is_met_at_any_tile_size(spark, monkeypatch):
     monkeypatch.setattr(champions, "_DEPTHS_PER_TRIAL", 2)
-    monkeypatch.setattr(champions, "CALIBRATION_SAMPLE", 200)
     matrix = unit_rows(600, 60, 0.08, seed=2, copies=False)
     scores = matrix @ matrix.T * (1 - np.eye(len(matrix)))
     vectors = Vectors.kept(frame(spark, SCHEMA, records(matrix)))
-    found = without_self(champions.approximate_nearest(vectors, vectors, 6, 0.88, tile_size), 5)
+    found, sharded = (
+        keep(without_self(champions.approximate_nearest(vectors, vectors, 6, Approximation(0.88, 200), tile_size), 5))
+        for tile_size in (TILE_SIZE, 1200)
+    )
+    assert_rows(as_lists(sharded), rows(as_lists(found)))
     hits = wanted = 0
     for (query, ids, similarities), (_, _, truth) in zip(rows(as_lists(found)), best_of(scores, 5), strict=True):
         assert similarities == pytest.approx(scores[query, ids].tolist())
