@@ -65,6 +65,19 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYT
         yield from _cut(batch, np.arange(len(batch) + 1), column, size)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """All rows, in tables of about ``rows`` rows."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], column: str, size: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:

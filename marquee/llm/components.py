@@ -10,20 +10,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import values
+from marquee.llm.batches import gathered, values
 from marquee.llm.words import mix
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.staging import keep_and_count, keep_and_measure, parallelism
 
 LINKS_PER_PART = 500_000
-_BATCHES_MERGED_AT_ONCE = 50
 _REWRITTEN = "node long, parent long, node_part int, parent_part int, root long, own boolean, changed boolean"
 
 
@@ -52,13 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     parts = max(parallelism(links.sparkSession), math.ceil(count / LINKS_PER_PART))
 
     def before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _BATCHES_MERGED_AT_ONCE):
-            yield from _rewrite(pa.Table.from_batches(some), parts, -1).to_batches()
+        for some in gathered(batches, LINKS_PER_PART):
+            yield from _rewrite(some, parts, -1).to_batches()
 
     def in_part(key: tuple[pa.Scalar, ...], seen: pa.Table) -> pa.Table:
         return _rewrite(seen, parts, key[0].as_py())
 
-    edges = edges.mapInArrow(before_shuffle, _REWRITTEN)
+    edges = edges.coalesce(parts).mapInArrow(before_shuffle, _REWRITTEN)
     part = F.explode(F.array_distinct(F.array("node_part", "parent_part"))).alias("part")
     while True:
         merged = edges.select("node", "parent", part).groupBy("part").applyInArrow(in_part, _REWRITTEN)
