@@ -18,12 +18,13 @@ from marquee.plans.feedback.personal import run_personal_lists
 from marquee.plans.feedback.ratings import run_ratings_update
 from marquee.plans.ingest.harvest import run_recent_harvest, run_top_rated_harvest
 from marquee.plans.ingest.loading import run_append, run_upsert
-from marquee.plans.model.refresh import EmptyCatalogue, artifact_status, run_refresh
+from marquee.plans.model.refresh import EmptyCatalogue, artifact_status, run_bootstrap, run_refresh
 from marquee.plans.model.training import read_training_report, run_training
 from marquee.plans.monitoring.history import run_recording, run_report
 from marquee.plans.profiling.quality import check_expectations
 from marquee.plans.serving.answering import run_serving
 from marquee.plans.serving.browsing import CATALOGUE_PAGE_SIZE, rating_page
+from marquee.plans.serving.service import run_all_endpoints
 from marquee.plans.traffic.calls import run_load_report
 from marquee.queries import QUERIES
 from marquee.session import create_session
@@ -83,9 +84,11 @@ JOBS: dict[str, Callable] = {
     "light-features": run_light_features,
     "train": run_training,
     "model-report": read_training_report,
+    "bootstrap": run_bootstrap,
     "refresh": run_refresh,
     "status": artifact_status,
     "serve": run_serving,
+    "serve-all": run_all_endpoints,
     "update-ratings": run_ratings_update,
     "train-factors": run_factor_training,
     "personal-lists": run_personal_lists,

@@ -10,7 +10,7 @@ from marquee.operators.staging import keep, spread
 from marquee.operators.vectors import ranked_matches
 from marquee.plans.features.queries import load_lexicon
 from marquee.plans.features.tags import tagged_movies
-from marquee.plans.feedback import biases, collaborative, evaluation, personal, ratings
+from marquee.plans.feedback import biases, collaborative, evaluation, personal, ratings, staleness
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.model.queries import fitted_model
 from marquee.plans.profiling.quality import added_since
@@ -20,6 +20,7 @@ from marquee.sources.datasets import load, table_path
 
 __all__ = [
     "collaborative_recommendations",
+    "concept_drift",
     "current_ratings",
     "hybrid_recommendations",
     "new_movie_recommendations",
@@ -30,6 +31,8 @@ __all__ = [
     "train_collaborative_model",
 ]
 
+FROZEN_ON = date(2024, 9, 16)
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.current(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))
@@ -80,6 +83,11 @@ def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return biases.fit_biases(_ratings(spark, data_dir))
 
 
+def concept_drift(spark: SparkSession, data_dir: str, cutoff: date = FROZEN_ON) -> DataFrame:
+    """The error, day by day, of a bias model that was frozen at the cut-off."""
+    return staleness.daily_errors(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"), cutoff)
+
+
 def train_collaborative_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's held-out ratings, with the predictions of a model learned from the others."""
     return collaborative.train_and_save(_ratings(spark, data_dir), new_workspace(spark, "factors"))

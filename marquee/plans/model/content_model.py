@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.champions import Approximation, approximate_nearest
 from marquee.operators.similarity import nearest
-from marquee.operators.staging import keep_and_measure
+from marquee.operators.staging import keep, keep_and_measure
 from marquee.operators.tfidf import TfidfSettings, Vocabulary, count_terms, fit_vocabulary
 from marquee.operators.tiles import MATCHES_TYPE
 from marquee.operators.vectors import Vectors, ranked_matches, without_self
@@ -26,7 +26,7 @@ from marquee.sources.tables import Versions
 MAX_NEIGHBOURS = 50
 
 _PARAMETERS_FILE = "parameters.json"
-_SAVED_TABLES = {
+SAVED_TABLES = {
     "movies": f"movie_id bigint, title string, {as_ddl(CARD_COLUMNS)}",
     "lexicon": TABLE_SCHEMAS["lexicon"],
     "vocabulary": "term_id int, term string, doc_count bigint, total_count bigint, idf double",
@@ -129,8 +129,26 @@ class ContentModel:
         """
         if self.stored_lists is not None:
             return self.stored_lists
-        dated = self.vectors.with_cohort(F.col("release_year"))
-        return without_self(self._search(dated, dated, MAX_NEIGHBOURS + 1)).select("id", "release_year", "matches")
+        return self._dated_lists(self.vectors, self.vectors)
+
+    def _dated_lists(self, queries: Vectors, items: Vectors) -> DataFrame:
+        dated = (vectors.with_cohort(F.col("release_year")) for vectors in (queries, items))
+        return without_self(self._search(*dated, MAX_NEIGHBOURS + 1)).select("id", "release_year", "matches")
+
+    def with_cards(self, movies: DataFrame, excluding_year: DataFrame) -> ContentModel:
+        """This loaded model with other card columns for its ``movies``, without training again.
+
+        Other dates change which neighbours share a year. So the ids in ``excluding_year``, for which that will be
+        asked, are searched again in the saved vectors.
+        """
+        years = movies.select(F.col("movie_id").alias("id"), F.year("release_date").alias("release_year"))
+        items = replace(self.vectors, rows=self.vectors.rows.drop("release_year").join(years, "id"))
+        asked = items.only(excluding_year.join(years.dropna(), "id", "left_semi"))
+        unmarked = F.transform(F.slice("matches", 1, MAX_NEIGHBOURS), lambda one: one.withField("is_peer", F.lit(False)))
+        lists = years.join(self.serving_lists().select("id", unmarked.alias("matches")), "id")
+        if asked.count:
+            lists = keep(self._dated_lists(asked, items)).union(lists.join(asked.rows, "id", "left_anti"))
+        return replace(self, movies=movies.select(self.movies.columns), has_cards=True, stored_lists=lists)
 
     def approximated(self, approximation: Approximation | None) -> ContentModel:
         """The model with neighbours from champion lists; ``None`` is the exact search."""
@@ -174,7 +192,7 @@ class ContentModel:
         parameters = json.loads((Location(spark, path) / _PARAMETERS_FILE).read_text())
 
         def table(name: str) -> DataFrame:
-            return spark.read.schema(_SAVED_TABLES[name]).parquet(f"{path}/{name}")
+            return spark.read.schema(SAVED_TABLES[name]).parquet(f"{path}/{name}")
 
         settings = TfidfSettings(**parameters["tfidf"])
         sizes = (parameters[name] for name in ("model_movies", "nonzero_weights", "squared_vector_sizes"))

@@ -17,6 +17,7 @@ from marquee.plans.ingest.loading import waiting_movies
 from marquee.plans.ingest.queries import fetched_paths
 from marquee.plans.model import refresh, strategies, training, validation
 from marquee.plans.model.content_model import ContentModel, TermCounts
+from marquee.plans.serving.browsing import display_values
 from marquee.session import new_workspace, side_by_side
 from marquee.sources.catalogue import import_catalogue
 from marquee.sources.datasets import load, table_path
@@ -27,8 +28,10 @@ from marquee.sources.tables import Table, no_rows
 __all__ = [
     "approximate_neighbours",
     "artifact_freshness",
+    "bootstrap_recommender",
     "cold_start_neighbours",
     "neighbour_table",
+    "recommendation_diversity",
     "recommendation_similarity_histogram",
     "recommendations_by_genre",
     "similar_pairs",
@@ -43,6 +46,9 @@ __all__ = [
 ]
 
 ROUGH_SEARCH = Approximation(recall=0.86, sample_size=1000)
+_BOOTSTRAPPED_SCHEMA = """
+    movie_id bigint, title string, release_date string, vote_average double, vote_count int, genres string,
+    rec_ids array<bigint>"""
 _REFRESHED_SCHEMA = """
     movie_id bigint, is_new boolean, tags_length int, term_count int, best_id bigint, best_similarity double"""
 
@@ -127,6 +133,11 @@ def recommendation_similarity_histogram(spark: SparkSession, data_dir: str) -> D
     return validation.similarity_histogram(fitted_model(spark, data_dir).neighbours(5))
 
 
+def recommendation_diversity(spark: SparkSession, data_dir: str, top_k: int = 10) -> DataFrame:
+    """How alike the movies within each movie's list are, and how many lists hold each movie."""
+    return validation.list_diversity(fitted_model(spark, data_dir), top_k)
+
+
 def recommendations_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres the top-ten lists recommend, beside each genre's size."""
     return validation.genre_exposure(fitted_model(spark, data_dir).neighbours(10), load(spark, data_dir, "movies"))
@@ -164,6 +175,20 @@ def artifact_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.artifact_status(spark, at.processed, at.model)
 
 
+def bootstrap_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's card and top five, from a recommender that is set up from the fetched top-rated pages alone."""
+    warehouse = new_workspace(spark, "warehouse")
+    try:
+        refresh.run_bootstrap(spark, *fetched_paths(data_dir), table_path(data_dir, "lexicon"), warehouse)
+    except refresh.EmptyCatalogue:
+        return no_rows(spark, _BOOTSTRAPPED_SCHEMA)
+    model = ContentModel.load(spark, refresh.Warehouse.at(warehouse).model)
+    lists = model.neighbour_lists(5).select("id", "matches.id").toDF("movie_id", "rec_ids")
+    cards = model.movies_with_cards().withColumns(display_values() | {"vote_count": or_zero("vote_count")})
+    shown = "movie_id", "title", "release_date", "vote_average", "vote_count", "genres"
+    return cards.select(*shown).join(lists, "movie_id")
+
+
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie after the weekly chain: whether it is new, its tags' size and its closest neighbour."""
     warehouse = new_workspace(spark, "warehouse")

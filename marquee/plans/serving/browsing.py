@@ -20,7 +20,7 @@ CATALOGUE_PAGE_SIZE = 10
 RELEASE_PAGE_SIZE, RELEASE_PAGES = 20, 5
 
 
-def _display_values() -> dict[str, Column]:
+def display_values() -> dict[str, Column]:
     """Card fields with the placeholders that clients expect for missing values."""
     return {
         "release_date": F.coalesce(F.col("release_date").cast("string"), F.lit("")),
@@ -31,7 +31,7 @@ def _display_values() -> dict[str, Column]:
 
 def cards(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """The display card of each requested movie, or status 'not_found'."""
-    values = _display_values()
+    values = display_values()
     wanted = narrowed_to(movies, requests, "movie_id")
     known = wanted.withColumns(values).select("movie_id", F.lit("ok").alias("status"), "title", *values)
     found = skew_safe_join(requests.select("request_id", "movie_id"), known, ["movie_id"], "left")
@@ -40,18 +40,22 @@ def cards(requests: DataFrame, movies: DataFrame) -> DataFrame:
 
 def with_cards(listed: DataFrame, movies: DataFrame, key: str) -> DataFrame:
     """Add the card fields that the rows lack, for the movie in their column ``key``."""
-    values = _display_values()
+    values = display_values()
     missing = [name for name in ("title", *values) if name not in listed.columns]
     known = movies.withColumns(values).select(F.col("movie_id").alias(key), *missing)
     return skew_safe_join(listed, known, [key], "left").select(*listed.columns, *missing)
 
 
-def landed_metadata(movies: DataFrame, records: DataFrame) -> DataFrame:
-    """Each movie with votes, date and genres from its last raw record, where the now-playing feed is read last."""
+def with_last_record(movies: DataFrame, records: DataFrame) -> DataFrame:
+    """Each movie's id and title with the other fields of its last raw record; the now-playing feed is read last."""
     precedence = [F.desc(F.col("feed") == NOW_PLAYING), F.desc("landed_at"), F.desc("record_id")]
     last = first_per_group(records, ["id"], precedence).drop("title").withColumnRenamed("id", "movie_id")
-    enriched = movies.select("movie_id", "title").join(last, "movie_id", "left").withColumns(_display_values())
-    return enriched.select(
+    return movies.select("movie_id", "title").join(last, "movie_id", "left")
+
+
+def landed_metadata(movies: DataFrame, records: DataFrame) -> DataFrame:
+    """Each movie with the votes, date and genres of its last raw record, as clients are shown them."""
+    return with_last_record(movies, records).withColumns(display_values()).select(
         "movie_id",
         "title",
         F.col("record_id").isNotNull().alias("has_record"),

@@ -14,6 +14,7 @@ from marquee.plans.model.queries import saved_model
 from marquee.plans.serving import browsing, demand, search
 from marquee.plans.serving.answering import run_serving
 from marquee.plans.serving.requests import distinct_requests, valid_requests
+from marquee.plans.serving.service import run_all_endpoints
 from marquee.session import new_workspace
 from marquee.sources.datasets import load, table_path
 
@@ -25,6 +26,7 @@ __all__ = [
     "popular_movies",
     "random_movies",
     "recent_releases_by_popularity",
+    "serve_all_endpoints",
     "serve_batch_recommendations",
     "serve_hybrid_search",
     "serve_movie_cards",
@@ -60,6 +62,15 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_all_endpoints(spark: SparkSession, data_dir: str, search_type: str = "hybrid") -> DataFrame:
+    """Every request's answer with cards from the raw files. Random draws are stored, but shown as empty lists."""
+    inputs = saved_model(spark, data_dir), table_path(data_dir, "landed_movies"), table_path(data_dir, "api_requests")
+    answers = run_all_endpoints(spark, *inputs, new_workspace(spark, "service"), search_type)
+    draws = answers.where("endpoint = 'random' AND rank <= 1")
+    hidden = draws.selectExpr("request_id", "source_id", "0 AS rank", "endpoint", "status")
+    return answers.where("endpoint != 'random'").unionByName(hidden, allowMissingColumns=True)
+
+
 def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar movies for each recommendation request, from a model that is trained and saved first."""
     return _served(spark, data_dir, "recommendations")

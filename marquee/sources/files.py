@@ -85,6 +85,11 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: Location) -> None:
+        """Give this file a new name, which must be free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot rename {self.path} to {target.path}")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -74,9 +74,9 @@ class Versions:
         """Whether one of the last labelled writes has this label, by which a stream recognises a micro-batch."""
         return label in self._last_entry()[1]["labels"]
 
-    def started(self) -> bool:
-        """Whether any write was begun here, completed or not."""
-        return self.location.has_match(_VERSION_GLOB)
+    def started(self, kind: str) -> bool:
+        """Whether any write of this kind was begun here, completed or not."""
+        return self.location.has_match(_VERSION_GLOB + kind)
 
     @contextmanager
     def writing(

@@ -48,7 +48,7 @@ def stream_rate_limiter(result: pa.Table, data_dir: str) -> None:
 
 
 def _dumped_items(text: str) -> list:
-    for parse in (lambda source: json.loads(source, parse_constant=int), ast.literal_eval):
+    for parse in (json.loads, ast.literal_eval):
         try:
             value = parse(text)
         except (ValueError, SyntaxError):
@@ -157,6 +157,31 @@ def rating_bias_baseline(result: pa.Table, data_dir: str) -> None:
     assert_rows(result, direct_biases(ratings, 10.0), tolerance=1e-7)
 
 
+def concept_drift(result: pa.Table, data_dir: str) -> None:
+    stored, cutoff = {movie["id"] for movie in read_records(data_dir, "movies")}, datetime(2024, 9, 16)
+    distinct = {(r["rated_at"], r["rating_id"]): r for r in read_records(data_dir, "ratings")}
+    last, days = {}, defaultdict(list)
+    for (time, _), given in sorted(distinct.items()):
+        rating = given["user_id"], given["movie_id"], given["rating"]
+        counts = rating[1] in stored and 0.5 <= (rating[2] or 0) <= 10
+        if time < cutoff:
+            last[rating[:2]] = counts and rating
+        elif counts:
+            days[time.date()].append(rating)
+    training = list(filter(None, last.values()))
+    mean = sum(rating for *_, rating in training) / max(len(training), 1)
+    bias = {(entity, key): value - mean for entity, key, _, value in direct_biases(training, 10.0)}
+
+    def summary(ratings: list[tuple]) -> tuple:
+        biases = [(bias.get(("user", user)), bias.get(("movie", movie))) for user, movie, _ in ratings]
+        truth, guess = np.array(ratings)[:, 2], np.array([mean + sum(filter(None, pair)) for pair in biases])
+        error = math.sqrt(np.mean((truth - guess) ** 2))
+        return len(ratings), sum(None in pair for pair in biases), truth.mean(), guess.mean(), error
+
+    expected = [(day, *summary(ratings), summary(training)[-1]) for day, ratings in days.items() if training]
+    assert_rows(result, expected, tolerance=1e-7)
+
+
 def _split_ratings(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     by_user, training, held_out = defaultdict(list), [], []
     current = rows(sql_result(data_dir, "current_ratings"), "rated_at", "rating_id", "user_id", "movie_id", "rating")

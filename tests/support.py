@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee import sql_definitions
+from marquee import cli, sql_definitions
 from marquee.sources.datasets import table_path
 from marquee.sources.schemas import TABLE_SCHEMAS
 
@@ -90,6 +90,13 @@ def assert_rows(
     assert len(actual) == len(expected)
 
 
+def run_command(spark: SparkSession, *words) -> None:
+    """Run a job the way the command line does."""
+    arguments = vars(cli.build_parser().parse_args(map(str, words)))
+    del arguments["master"]
+    cli.run(spark, **arguments)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after the query has run, with what adaptive execution made of it."""
     result.collect()

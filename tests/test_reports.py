@@ -6,7 +6,6 @@ from datetime import datetime
 
 import pytest
 
-from marquee import cli
 from marquee.plans.feedback.evaluation import run_retrain_check
 from marquee.plans.monitoring.cycles import alert_rows, summarised, with_alerts
 from marquee.plans.monitoring.history import run_recording, run_report
@@ -14,7 +13,7 @@ from marquee.sources.datasets import table_path
 from marquee.sources.schemas import SchemaError
 from marquee.sources.tables import Table
 from marquee.streaming.monitoring import start_cycle_alerts
-from tests.support import assert_rows, frame, rows, write_table, write_tables
+from tests.support import assert_rows, frame, rows, run_command, write_table, write_tables
 
 
 def cycle(hour: int, status: str = "healthy") -> dict:
@@ -28,12 +27,6 @@ def cycle(hour: int, status: str = "healthy") -> dict:
     }
 
 
-def run_command(spark, *words) -> None:
-    arguments = vars(cli.build_parser().parse_args(map(str, words)))
-    del arguments["master"]
-    cli.run(spark, **arguments)
-
-
 def test_history_is_trimmed_in_time_order_but_reported_whole(spark, tmp_path):
     history = str(tmp_path / "history")
     for name, cycles in {"new": [cycle(3), cycle(4, "error")], "late": [cycle(1), cycle(2), cycle(3)]}.items():
