@@ -1,131 +1,139 @@
-"""Replacing personal numbers and dates by format-preserving pseudonyms, in SQL expressions alone.
+"""Replacing personal data by format-preserving pseudonyms, in SQL expressions alone.
 
-Every valid value of a format is numbered as a pair in a rectangle. A keyed Feistel network permutes that rectangle
-(Black and Rogaway, "Ciphers with Arbitrary Finite Domains", CT-RSA 2002), and the result is written back into the
-digits of the original. A pseudonym is therefore valid and looks like the value. Equal values get equal pseudonyms in
-every document and in every spelling, different values never collide, and the key turns them back. No table of
-values is built, so nothing is shuffled.
+Every valid value of a format is written as a few numbers, each with its own range. A keyed Feistel network permutes
+those numbers within their ranges (Black and Rogaway, "Ciphers with Arbitrary Finite Domains", CT-RSA 2002), and the
+result is written back between the punctuation of the original. A pseudonym is therefore valid and looks like the
+value. Equal values get equal pseudonyms in every document and in every spelling, different values never collide, and
+the key turns them back. No table of values is built, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import datetime
 import hashlib
+import string
 from collections.abc import Callable, Collection
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import let
+from marquee.functions.numbers import whole_division
 from marquee.llm.documents import unused_name
 from marquee.operators.staging import with_computed_once
 
 FEISTEL_STEPS = 10
 FIRST_DATE, LAST_DATE = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 # The product of the two is the number of days from the first date to the last.
-_DATE_SIDES = (17, 4297)
+_DATE_RANGES = [17, 4297]
 
-# Takes a point, the sides of its rectangle and a tweak, and hands the permuted point to the last argument.
-Permute = Callable[[Column, Column, Column, Column, Column, Callable[[Column, Column], Column]], Column]
+# Takes an array of numbers, the array of their ranges and a tweak; gives the permuted numbers.
+Permute = Callable[[Column, Column, Column], Column]
 
 
 class Format(NamedTuple):
-    """A pattern, and the function that gives a match's new digits, or null if the match is no valid value."""
+    """A pattern, and the function that gives a match's pseudonym, or null if the match is no valid value."""
 
     kind: str
     pattern: str
-    new_digits: Callable[[Column, Column, Permute], Column]
+    rewrite: Callable[[Column, Permute], Column]
 
 
-def _card(match: Column, digits: Column, permute: Permute) -> Column:
-    """13 to 19 digits that pass the Luhn check. The first digit, which names the network, stays."""
-    body = F.left(digits, F.length(digits) - 1)
-    valid = F.length(digits).between(13, 19) & (_with_check_digit(body) == digits)
-    return F.when(valid, let(_after_first(F.lit(1), body, permute), _with_check_digit))
+def _card(match: Column, permute: Permute, mistyped: bool = False) -> Column:
+    """A number that passes the Luhn check. Its first digit, which names the network, stays.
+
+    A ``mistyped`` one has 16 digits that fail the check, and its pseudonym fails it by as much.
+    """
+
+    def new_digits(digits: Column) -> Column:
+        body = F.left(digits, F.length(digits) - 1)
+        error = _number(F.right(digits, F.lit(1))) - _check_digit(body)
+        valid = (error != 0) & (F.length(digits) == 16) if mistyped else error == 0
+        new = _permuted_after(F.lit(1), body, F.left(body, F.lit(1)), permute)
+        return F.when(valid, let(new, lambda own: F.concat(own, F.pmod(_check_digit(own) + error, F.lit(10)))))
+
+    return _with_digits(match, new_digits)
 
 
-def _card_shaped(match: Column, digits: Column, permute: Permute) -> Column:
-    """16 digits that fail the Luhn check, as a mistyped card number does. The pseudonym fails it by as much."""
-    body = F.left(digits, F.lit(15))
-    error = _number(F.right(digits, F.lit(1))) - _check_digit(body)
-    return F.when(F.length(digits) == 16, let(_after_first(F.lit(1), body, permute), lambda new: _with_check_digit(new, error)))
+def _phone(match: Column, permute: Permute) -> Column:
+    """The last ten digits are permuted, but never the first of a country code."""
 
+    def new_digits(digits: Column) -> Column:
+        kept = F.greatest(F.length(digits) - 10, match.startswith("+").cast("int"))
+        return _permuted_after(kept, digits, F.lit(""), permute)
 
-def _phone(match: Column, digits: Column, permute: Permute) -> Column:
-    """8 to 15 digits, of which the last ten are permuted. A country code's first digit always stays."""
-    kept = F.greatest(F.length(digits) - 10, match.startswith("+").cast("int"))
-    national = F.substring(digits, kept + 1, 10)
-    new = F.concat(F.left(digits, kept), let(national, lambda number: _after_first(F.lit(0), number, permute)))
-    return F.when(F.length(digits).between(8, 15), new)
+    return _with_digits(match, new_digits)
 
 
-def _social_security(match: Column, digits: Column, permute: Permute) -> Column:
+def _social_security(match: Column, permute: Permute) -> Column:
     """An area from 001 to 899 but not 666, a group from 01, and a serial number from 0001."""
-    area, group, serial = (_number(F.substring(digits, at, length)) for at, length in ((1, 3), (4, 2), (6, 4)))
+    area, group, serial = (_number(F.split(match, "-")[part]) for part in range(3))
+    numbers = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
 
-    def written(left: Column, right: Column) -> Column:
-        return F.format_string("%03d%02d%04d", left + 1 + (left >= 665).cast("int"), _div(right, 9999) + 1, right % 9999 + 1)
+    def written(new: Column) -> Column:
+        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
 
-    point = area - 1 - (area > 666).cast("int"), (group - 1) * 9999 + serial - 1
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
-    return F.when(valid, permute(*point, F.lit(898), F.lit(99 * 9999), F.lit(""), written))
+    return F.when(valid, let(permute(numbers, F.lit([898, 99, 9999]), F.lit("")), written))
 
 
-def _ip_address(match: Column, digits: Column, permute: Permute) -> Column:
+def _ip_address(match: Column, permute: Permute) -> Column:
     """Four octets up to 255 without leading zeros. Each keeps its number of digits."""
+    octets = F.split(match, r"\.")
 
-    def octet(text: Column) -> Column:
-        least, count = (F.try_element_at(F.lit(options), F.length(text)) for options in ([0, 10, 100], [10, 90, 156]))
-        return F.struct(least.alias("least"), count.alias("count"), (_number(text) - least).alias("rank"))
+    def by_width(*options: int) -> Column:
+        return F.transform(octets, lambda octet: F.element_at(F.lit(list(options)), F.length(octet)))
 
-    def permuted(octets: Column) -> Column:
-        pairs = (octets[0], octets[1]), (octets[2], octets[3])
+    numbers = F.zip_with(octets, by_width(0, 10, 100), lambda octet, least: _number(octet) - least)
+    new = F.zip_with(permute(numbers, by_width(10, 90, 156), F.lit("")), by_width(0, 10, 100), lambda a, b: a + b)
+    valid = F.forall(octets, lambda octet: (_number(octet) <= 255) & (_number(octet).cast("string") == octet))
+    return F.when(valid, F.array_join(new.cast("array<string>"), "."))
 
-        def written(*halves: Column) -> Column:
-            parts = [
-                (high["least"] + _div(half, low["count"]), low["least"] + half % low["count"])
-                for half, (high, low) in zip(halves, pairs)
-            ]
-            return F.format_string("%d%d%d%d", *parts[0], *parts[1])
 
-        point = [high["rank"] * low["count"] + low["rank"] for high, low in pairs]
-        sides = [high["count"] * low["count"] for high, low in pairs]
-        valid = F.forall(octets, lambda one: one["rank"].between(0, one["count"] - 1))
-        return F.when(valid, permute(*point, *sides, octets["count"].cast("string"), written))
+def _date(match: Column, permute: Permute, layout: str) -> Column:
+    """A day of the calendar from the first to the last date, with its digits in the order of the layout."""
+    ranges, days = F.lit(_DATE_RANGES), _DATE_RANGES[1]
+    shape = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
 
-    return let(F.transform(F.split(match, r"\."), octet), permuted)
+    def written(new: Column) -> Column:
+        date = F.date_add(F.lit(FIRST_DATE), (new[0] * days + new[1]).cast("int"))
+        return F.format_string(shape, F.year(date), F.month(date), F.day(date))
 
+    def new_digits(digits: Column) -> Column:
+        parts = (F.substring(digits, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+        date = F.concat_ws("-", *parts).try_cast("date")
+        number = F.date_diff(date, F.lit(FIRST_DATE))
+        new = permute(F.array(whole_division(number, days), number % days), ranges, F.lit(""))
+        return F.when(date.between(FIRST_DATE, LAST_DATE), let(new, written))
 
-def _date(layout: str) -> Callable[[Column, Column, Permute], Column]:
-    """A day of the calendar between the first and the last date, with its digits in the given order."""
+    return _with_digits(match, new_digits)
 
-    def new_digits(match: Column, digits: Column, permute: Permute) -> Column:
-        rows, columns = _DATE_SIDES
-        year, month, day = (F.substring(digits, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-        number = F.date_diff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DATE))
 
-        def written(left: Column, right: Column) -> Column:
-            date = F.date_add(F.lit(FIRST_DATE), (left * columns + right).cast("int"))
-            shape = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
-            return F.format_string(shape, F.year(date), F.month(date), F.day(date))
+def _email(match: Column, permute: Permute) -> Column:
+    """The mailbox is permuted and the domain stays."""
+    mailbox, domain = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
+    return F.concat(_permuted_characters(mailbox, string.ascii_lowercase, F.lower(domain), permute), F.lit("@"), domain)
 
-        new = permute(_div(number, columns), number % columns, F.lit(rows), F.lit(columns), F.lit(""), written)
-        return F.when(number.between(0, rows * columns - 1), new)
 
-    return new_digits
+def _hexadecimal(match: Column, permute: Permute) -> Column:
+    """A number as long as keys and access tokens are, with both digits and letters."""
+    return F.when(match.rlike(r"\d") & match.rlike(r"\D"), _permuted_characters(match, "abcdef", F.lit(""), permute))
 
 
 _CARD = r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
 FORMATS = (
+    Format("email", r"[A-Za-z\d][\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}+", _email),
+    Format("secret", r"[\dA-Fa-f]{32,128}+", _hexadecimal),
     Format("card", _CARD, _card),
-    Format("mistyped_card", _CARD, _card_shaped),
+    Format("mistyped_card", _CARD, partial(_card, mistyped=True)),
     Format("social_security", r"\d{3}-\d{2}-\d{4}", _social_security),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("date", r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}", _date("yyyyMMdd")),
-    Format("date", r"\d{2}\.\d{2}\.\d{4}", _date("ddMMyyyy")),
-    Format("date", r"\d{2}/\d{2}/\d{4}", _date("MMddyyyy")),
+    Format("date", r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}", partial(_date, layout="yyyyMMdd")),
+    Format("date", r"\d{2}\.\d{2}\.\d{4}", partial(_date, layout="ddMMyyyy")),
+    Format("date", r"\d{2}/\d{2}/\d{4}", partial(_date, layout="MMddyyyy")),
     Format("phone", _NORTH_AMERICAN_PHONE + r"|\+[2-9](?:\)?[ .-]?\(?\d){7,14}", _phone),
 )
 KINDS = frozenset(form.kind for form in FORMATS)
@@ -139,101 +147,111 @@ def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> D
     Rows are independent, so nulls elsewhere, repeats and empty tables change nothing. A column named ``pii_kinds`` is
     replaced. A digest of the key is part of the query plan: protect plans and event logs like the key itself.
     """
-    return _rewritten(docs, key, kinds, backwards=False)
+    return _rewritten(docs, _rewriter(key, frozenset(kinds), backwards=False))
 
 
 def reidentify(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """The inverse of ``pseudonymise`` with the same key and kinds."""
-    return _rewritten(docs, key, kinds, backwards=True)
+    return _rewritten(docs, _rewriter(key, frozenset(kinds), backwards=True))
 
 
-def _rewritten(docs: DataFrame, key: str, kinds: Collection[str], backwards: bool) -> DataFrame:
-    if not key or not kinds or not KINDS.issuperset(kinds):
+def _rewritten(docs: DataFrame, rewriter: Column) -> DataFrame:
+    result = unused_name(docs, "rewritten")
+    rows = with_computed_once(docs, result, rewriter)
+    return rows.withColumns({"text": F.col(f"{result}.text"), "pii_kinds": F.col(f"{result}.kinds")}).drop(result)
+
+
+@cache
+def _rewriter(key: str, kinds: frozenset[str], backwards: bool) -> Column:
+    if not key or not kinds or not kinds <= KINDS:
         raise ValueError(f"Expected a key, and kinds among {sorted(KINDS)}.")
-    formats = [form for form in FORMATS if form.kind in kinds]
+    formats, text = [form for form in FORMATS if form.kind in kinds], F.col("text").cast("string")
     shapes = "|".join(dict.fromkeys(form.pattern for form in formats))
-    pattern = rf"(?=[\d+(])(?<![A-Za-z\d])(?<!\d[.-])(?:{shapes})(?![.-]?\d|(?!T\d\d:)[A-Za-z])"
-    text = F.col("text").cast("string")
+    pattern = rf"(?<![A-Za-z\d])(?<!\d[.-])(?:{shapes})(?![.-]?\d|(?!T\d\d:)[A-Za-z])"
 
     def replacement(match: Column) -> Column:
-        def first_valid(digits: Column) -> Column:
-            attempts = [_attempt(form, match, digits, _feistel(key, form.kind, backwards)) for form in formats]
-            return F.coalesce(*attempts, F.struct(F.lit(None).cast("string").alias("kind"), match.alias("text")))
+        def attempt(form: Format) -> Column:
+            new = form.rewrite(match, _feistel(key, form.kind, backwards))
+            named = let(new, lambda own: F.when(own.isNotNull(), F.array(own, F.lit(form.kind))))
+            return F.when(match.rlike(f"^(?:{form.pattern})$"), named)
 
-        return let(F.regexp_replace(match, r"\D", ""), first_valid)
+        return F.coalesce(*map(attempt, formats), F.array(match, F.lit(None)))
 
     def spliced(found: Column) -> Column:
-        parts = F.zip_with(F.split(text, pattern), found["text"], lambda gap, new: F.concat_ws("", gap, new))
-        new_text = F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text)
-        return F.struct(new_text.alias("text"), F.array_compact(found["kind"]).alias("kinds"))
-
-    matches = F.when(text.rlike(r"\d"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    result = unused_name(docs, "rewritten")
-    rows = with_computed_once(docs, result, let(F.transform(matches, replacement), spliced))
-    return rows.withColumns({"text": F.col(f"{result}.text"), "pii_kinds": F.col(f"{result}.kinds")}).drop(result)
-
-
-def _attempt(form: Format, match: Column, digits: Column, permute: Permute) -> Column:
-    """The kind and the pseudonym of a match, with the new digits between the old punctuation; null if it is invalid."""
+        new_texts, found_kinds = F.transform(found, lambda one: one[0]), F.transform(found, lambda one: one[1])
+        new_text = F.when(F.size(found) > 0, _interleaved(F.split(text, pattern), new_texts)).otherwise(text)
+        return F.struct(new_text.alias("text"), F.array_compact(found_kinds).alias("kinds"))
 
-    def punctuated(new: Column) -> Column:
-        parts = F.zip_with(F.split(match, r"\d"), F.split(new, ""), lambda gap, digit: F.concat_ws("", gap, digit))
-        return F.when(new.isNotNull(), F.struct(F.lit(form.kind).alias("kind"), F.array_join(parts, "").alias("text")))
-
-    return F.when(match.rlike(f"^(?:{form.pattern})$"), let(form.new_digits(match, digits, permute), punctuated))
+    matches = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    return let(F.transform(matches, replacement), spliced)
 
 
 def _feistel(key: str, kind: str, backwards: bool) -> Permute:
-    """Each step adds a keyed hash of one half to the other, modulo that half's side."""
+    """The numbers at even and at odd places are the halves. A step shifts one half by a keyed hash of the other."""
     secret = F.lit(hashlib.sha256(f"{kind}:{key}".encode()).hexdigest())
-    steps = F.lit(sorted(range(FEISTEL_STEPS), reverse=backwards))
+    steps = F.sequence(*map(F.lit, sorted([0, FEISTEL_STEPS - 1], reverse=backwards)))
+
+    def permute(numbers: Column, ranges: Column, tweak: Column) -> Column:
+        def advance(sizes: Column, state: Column, step: Column) -> Column:
+            resting = F.filter(state, lambda number, place: (place + step) % 2 == 1)
 
-    def permute(left, right, left_side, right_side, tweak, written) -> Column:
-        def shifted(half: Column, side: Column, step: Column, other: Column) -> Column:
-            digest = F.sha2(F.concat_ws(":", secret, tweak, left_side, right_side, step, other), 256)
-            offset = _number(F.conv(F.left(digest, F.lit(15)), 16, 10))
-            return F.pmod(half - offset if backwards else half + offset, side)
+            def shifted(seed: Column, number: Column, place: Column) -> Column:
+                offset = _number(F.conv(F.left(F.sha2(F.concat_ws(":", seed, place), 256), F.lit(15)), 16, 10))
+                moved = F.pmod(number - offset if backwards else number + offset, sizes[place])
+                return F.when((place + step) % 2 == 0, moved).otherwise(number)
 
-        def advance(point: Column, step: Column) -> Column:
-            moved_left = F.array(shifted(point[0], left_side, step, point[1]), point[1])
-            moved_right = F.array(point[0], shifted(point[1], right_side, step, point[0]))
-            return F.when(step % 2 == 0, moved_left).otherwise(moved_right)
+            keyed = F.concat_ws(":", secret, tweak, sizes.cast("string"), step, resting.cast("string"))
+            return let(keyed, lambda seed: F.transform(state, lambda number, place: shifted(seed, number, place)))
 
-        start = F.array(left, right).cast("array<bigint>")
-        return F.aggregate(steps, start, advance, lambda point: written(point[0], point[1]))
+        start = numbers.cast("array<bigint>")
+        return let(ranges, lambda sizes: F.aggregate(steps, start, lambda state, step: advance(sizes, state, step)))
 
     return permute
 
 
-def _after_first(kept: Column, digits: Column, permute: Permute) -> Column:
+def _permuted_after(kept: Column, digits: Column, tweak: Column, permute: Permute) -> Column:
     """A string of digits with all but the first ``kept`` permuted."""
-    free = F.length(digits) - kept
-    widths = _div(free, 2).cast("int"), _div(free + 1, 2).cast("int")
-    halves = F.substring(digits, kept + 1, widths[0]), F.right(digits, widths[1])
-    prefix = F.left(digits, kept)
+    free, prefix = F.length(digits) - kept, F.left(digits, kept)
+    widths = F.array(whole_division(free, 2), whole_division(free + 1, 2)).cast("array<int>")
+    halves = F.array(_number(F.substring(digits, kept + 1, widths[0])), _number(F.right(digits, widths[1])))
+    new = permute(halves, F.transform(widths, lambda width: F.pow(10, width).cast("long")), tweak)
+    return F.concat_ws("", prefix, F.zip_with(new, widths, lambda half, width: F.lpad(half.cast("string"), width, "0")))
+
+
+def _permuted_characters(text: Column, letters: str, tweak: Column, permute: Permute) -> Column:
+    """The text with its digits permuted to digits and its letters to letters. Case stays, and decides nothing."""
+    characters = F.split(text, "")
+
+    def first_code(character: Column) -> Column:
+        starts = "0" * 10 + "a" * len(letters) + "A" * len(letters)
+        return F.ascii(F.translate(character, string.digits + letters + letters.upper(), starts))
+
+    def choices(character: Column) -> Column:
+        return F.when(character.rlike(r"\d"), 10).when(character.rlike("[A-Za-z]"), len(letters)).otherwise(1)
+
+    numbers = F.transform(characters, lambda character: F.ascii(character) - first_code(character))
+    new = permute(numbers, F.transform(characters, choices), tweak)
+    return F.array_join(F.zip_with(characters, new, lambda old, number: F.char(first_code(old) + number)), "")
 
-    def written(*point: Column) -> Column:
-        return F.concat(prefix, *(F.lpad(half.cast("string"), width, "0") for half, width in zip(point, widths)))
 
-    return permute(*map(_number, halves), *(F.pow(10, width).cast("long") for width in widths), prefix, written)
+def _with_digits(match: Column, new_digits: Callable[[Column], Column]) -> Column:
+    """The match with new digits between its punctuation; null if there are none."""
+    new = let(F.regexp_replace(match, r"\D", ""), new_digits)
+    return let(new, lambda digits: _interleaved(F.split(match, r"\d"), F.split(digits, "")))
+
+
+def _interleaved(gaps: Column, fillings: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
 def _check_digit(body: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         value = _number(digit) * (2 - place % 2)
-        return value % 10 + _div(value, 10)
+        return value % 10 + whole_division(value, 10)
 
     total = F.aggregate(F.transform(F.split(F.reverse(body), ""), worth), F.lit(0).cast("long"), lambda a, b: a + b)
     return F.pmod(-total, F.lit(10))
 
 
-def _with_check_digit(body: Column, error: Column | int = 0) -> Column:
-    return F.concat(body, F.pmod(_check_digit(body) + error, F.lit(10)).cast("string"))
-
-
 def _number(digits: Column) -> Column:
     return digits.try_cast("long")
-
-
-def _div(number: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", number.cast("long"), F.lit(divisor).cast("long"))

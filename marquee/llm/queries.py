@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with pseudonyms for its personal numbers and dates, under the key in ``KEY_SETTING``."""
+    """Each document with pseudonyms for its personal data, under the key in ``KEY_SETTING``."""
     docs = pseudonymise(spread(read_table(spark, data_dir, "documents")), spark.conf.get(KEY_SETTING, SAMPLE_KEY))
     return docs.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
 

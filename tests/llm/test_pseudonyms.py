@@ -27,6 +27,8 @@ EXAMPLES = {
     "2024-02-29": "date",
     "31.12.1999": "date",
     "07/04/1976": "date",
+    "Made.Up_7@mail3.example.com": "email",
+    "0123456789abcdef0123456789ABCDEF": "secret",
 }
 
 
@@ -35,6 +37,10 @@ def passes_luhn(number: str) -> bool:
     return sum(sum(divmod(digit, 10)) for digit in digits) % 10 == 0
 
 
+def shape(text: str) -> str:
+    return re.sub(r"\d", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+
+
 def rewritten(spark, texts, key: str = KEY) -> list[str]:
     return [text for _, text in rows(pseudonymise(corpus(spark, enumerate(texts)), key), "doc_id", "text")]
 
@@ -42,8 +48,9 @@ def rewritten(spark, texts, key: str = KEY) -> list[str]:
 def test_each_kind_changes_within_its_format(spark):
     given = [(number, f"see ({value}), é{value}!!\n") for number, value in enumerate(EXAMPLES)]
     result = pseudonymise(corpus(spark, given), KEY)
-    for (_, before), kind, (_, after, kinds) in zip(given, EXAMPLES.values(), rows(result, "doc_id", "text", "pii_kinds")):
-        assert after != before and re.sub(r"\d", "0", after) == re.sub(r"\d", "0", before) and kinds == [kind] * 2
+    found = rows(result, "doc_id", "text", "pii_kinds")
+    for (_, before), kind, (_, after, kinds) in zip(given, EXAMPLES.values(), found, strict=True):
+        assert after != before and shape(after) == shape(before) and kinds == [kind] * 2
         assert re.fullmatch(r"see \((.*)\), é\1!!\n", after)
     assert not re.search("Python|Arrow|Pandas", final_plan(result))
     assert_extra_columns_pass(result)
@@ -53,24 +60,26 @@ def test_spellings_of_one_value_stay_linked_and_the_key_decides(spark):
     texts = ["4111111111111111", "4111 1111 1111 1111", "+1 (555) 555-0142", "555-555-0142", "2024-02-29", "29.02.2024"]
     card, spaced, phone, national, day, dotted = (re.sub(r"\D", "", text) for text in rewritten(spark, texts))
     assert (card, phone, day) == (spaced, f"1{national}", dotted[4:] + dotted[2:4] + dotted[:2])
+    lower, upper = rewritten(spark, ["made.up@example.org", "MADE.UP@EXAMPLE.ORG"])
+    assert lower == upper.lower() and lower.endswith("@example.org")
     assert not set(rewritten(spark, texts, "another made-up key")) & set(rewritten(spark, texts))
 
 
 def test_invalid_and_embedded_values_stay(spark):
-    texts = ["2023-02-29", "13/13/2020", "1899-12-31", "256.1.1.1", "01.2.3.4", "1.2.3.4.5", "000-12-3456", "666-12-3456"]
-    texts += ["411111111111112", "ab4111111111111111", "4111111111111111f", "9" * 40, "version 4.0, 3.14159265358979323"]
+    texts = ["2023-02-29", "13/13/2020", "1899-12-31", "256.1.1.1", "01.2.3.4", "1.2.3.4.5"]
+    texts += ["000-12-3456", "666-12-3456", "version 4.0, 3.14159265358979323"]
+    texts += ["411111111111112", "ab4111111111111111", "4111111111111111f", "9" * 40]
     assert rewritten(spark, texts) == texts
 
 
 def test_pseudonyms_are_valid_and_never_collide(spark):
     generator = random.Random(11)
-    cards = sorted({n for _ in range(3000) if passes_luhn(n := str(generator.randrange(10**12, 10**19) >> _ % 19))})
-    cards = [card for card in cards if len(card) >= 13]
+    cards = sorted(filter(passes_luhn, {"".join(generator.choices("0123456789", k=13 + n % 7)) for n in range(3000)}))
     addresses = [f"{a}.{b}.{c}.{d}" for a in (1, 255) for b in (0, 99) for c in (7, 100) for d in range(0, 256, 4)]
     days = [str(FIRST_DATE + datetime.timedelta(step)) for step in range(0, (LAST_DATE - FIRST_DATE).days + 1, 184)]
     new = rewritten(spark, [", ".join(values) for values in (cards, addresses, days)])
     new_cards, new_addresses, new_days = (text.split(", ") for text in new)
-    assert [len(set(values)) for values in (new_cards, new_addresses, new_days)] == [*map(len, (cards, addresses, days))]
+    assert len({*new_cards, *new_addresses, *new_days}) == len(cards + addresses + days)
     assert all(passes_luhn(card) and card[0] == old[0] and card != old for card, old in zip(new_cards, cards))
     assert all(map(ipaddress.ip_address, new_addresses))
     assert all(FIRST_DATE <= datetime.date.fromisoformat(day) <= LAST_DATE for day in new_days)
