@@ -2,8 +2,8 @@
 
 A group that fits a block is settled by one task. A larger one is dealt into blocks that all receive the same few
 witnesses. Members that reach the largest cluster of witnesses are known to be connected and never meet each other,
-so a huge group of near copies costs linear work. Only the remaining strays meet every block of their group. The
-outcome is that of testing all pairs.
+so a huge group of near copies costs linear work. Only the remaining strays meet the other blocks of their group, and
+where they are many, the caller's bounds first rule out those that cannot be linked. No link is lost.
 """
 
 from __future__ import annotations
@@ -18,22 +18,29 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import run_bounds, values, whole_groups
 from marquee.llm.components import component_labels
 from marquee.operators.joins import skew_safe_join
-from marquee.operators.staging import keep_and_measure
+from marquee.operators.staging import keep, keep_and_measure
 
 # Takes the payloads of several blocks and the blocks' bounds; gives the row numbers of linked pairs in each block.
 PairTest = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+# Up to this many blocks of strays, comparing them is cheaper than bounding them.
+MAX_UNBOUNDED_BLOCKS = 16
 _MEMBERS_PER_WITNESS = 8
 _PIECE_BYTES = 1 << 17
 
 
 def links_within_groups(
-    members: DataFrame, weight: Column, with_payload: Callable[[DataFrame], DataFrame], test: PairTest
+    members: DataFrame,
+    weight: Column,
+    with_payload: Callable[[DataFrame], DataFrame],
+    test: PairTest,
+    prospects: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links ``(id, root)`` that connect exactly the members (``group``, ``id``) which ``test`` connects in a group.
 
     ``weight`` is the share of a block that a member fills. ``with_payload`` adds a binary ``payload`` column to
-    rows that have an ``id``; it is not asked for members that are alone in their group.
+    rows that have an ``id``; it is not asked for members that are alone in their group. ``prospects`` takes distinct
+    ids and gives those that may be linked with another of them, with ``passive`` for a set of which no two are.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(weight)).alias("blocks"))
     shared = skew_safe_join(members, sizes.where("size > 1").drop("size"), ["group"])
@@ -41,32 +48,51 @@ def links_within_groups(
     witness = (blocks > 1) & (F.pmod(draw, blocks * _MEMBERS_PER_WITNESS) == 0)
     placed = with_payload(shared.select("group", "id", "blocks", weight.alias("weight")))
     visited = F.when(witness, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks)))
-    first, measured = keep_and_measure(
-        _settle(placed, visited, blocks > 1, witness, test), strays=F.count_if("stray")
-    )
+    first, measured = keep_and_measure(_settle(placed, visited, blocks > 1, witness, test), strays=F.count_if("stray"))
     links = first.select("id", "root")
     if not measured["strays"]:
         return links
-    second = _settle(with_payload(_around_strays(first)), _tiles(), F.lit(False), F.lit(False), test)
+    own, others = block_pairs(~F.col("stray"), F.col("passive"), F.xxhash64("id", "group"))
+    tiles = F.transform(others, lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other))
+    second = _settle(with_payload(_around_strays(first, prospects)), tiles, F.lit(False), F.lit(False), test)
     return links.union(second.select("id", "root"))
 
 
-def _around_strays(settled: DataFrame) -> DataFrame:
-    """The members of groups that have strays, dealt into blocks anew: those of the strays first."""
-    members = settled.where("split").groupBy("group", "id", "weight").agg(F.bool_and("stray").alias("stray"))
-    sizes = members.groupBy("group").agg(
-        F.expr("ceil(sum(if(stray, weight, 0)))").alias("stray_blocks"),
-        F.expr("ceil(sum(if(stray, 0, weight)))").alias("core_blocks"),
+def block_pairs(in_core: Column, passive: Column, draw: Column) -> tuple[Column, Column]:
+    """A member's block, and the blocks that it meets: all, except that two of the core or two passive ones never meet.
+
+    The member's group must have the columns ``core_blocks``, ``active_blocks`` and ``passive_blocks``.
+    """
+    core = F.col("core_blocks")
+    first_passive = core + F.col("active_blocks")
+    own = (
+        F.when(in_core, F.pmod(draw, core))
+        .when(passive, first_passive + F.pmod(draw, "passive_blocks"))
+        .otherwise(core + F.pmod(draw, "active_blocks"))
     )
-    return skew_safe_join(members, sizes.where("stray_blocks > 0"), ["group"])
+    start = F.when(in_core, core).otherwise(0)
+    end = first_passive + F.when(in_core | ~passive, F.col("passive_blocks")).otherwise(0)
+    return own, F.when(start < end, F.sequence(start, end - 1))
 
 
-def _tiles() -> Column:
-    """The numbers of the pairs of blocks in which a member takes part. Every pair has a block of strays."""
-    strays, core, draw = F.col("stray_blocks"), F.col("core_blocks"), F.xxhash64("id", "group")
-    own = F.when(F.col("stray"), F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, core))
-    others = F.sequence(F.lit(0), F.when(F.col("stray"), strays + core).otherwise(strays) - 1)
-    return F.transform(others, lambda other: F.least(own, other) * (strays + core) + F.greatest(own, other))
+def _around_strays(settled: DataFrame, prospects: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    """The members of groups that have strays, with the numbers of blocks that their group needs."""
+
+    def block_counts(members: DataFrame) -> DataFrame:
+        kinds = {"core": "NOT stray", "active": "stray AND NOT passive", "passive": "stray AND passive"}
+        counts = (F.expr(f"ceil(sum(if({rule}, weight, 0))) AS {kind}_blocks") for kind, rule in kinds.items())
+        return members.groupBy("group").agg(*counts).where("active_blocks + passive_blocks > 0")
+
+    members = settled.where("split").groupBy("group", "id", "weight").agg(F.bool_and("stray").alias("stray"))
+    members = members.withColumn("passive", F.lit(False))
+    sizes, measured = keep_and_measure(block_counts(members), most=F.max("active_blocks"))
+    if prospects and (measured["most"] or 0) > MAX_UNBOUNDED_BLOCKS:
+        crowded = sizes.where(F.col("active_blocks") > MAX_UNBOUNDED_BLOCKS)
+        doubtful = members.join(crowded, "group", "left_semi").drop("passive")
+        hopeful = doubtful.join(prospects(doubtful.select("id").distinct()), "id")
+        members = keep(members.join(crowded, "group", "left_anti").unionByName(hopeful))
+        sizes = block_counts(members)
+    return skew_safe_join(members, sizes, ["group"])
 
 
 def _settle(placed: DataFrame, visited: Column, split: Column, witness: Column, test: PairTest) -> DataFrame:

@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -32,6 +33,7 @@ from marquee.operators.staging import keep, spread
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 500_000
 _SHINGLES_PER_PRODUCT = 4096
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -203,7 +205,7 @@ def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
     sets = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first, *shared)
     sets = keep(sets.select("*", "first.*", F.monotonically_increasing_id().alias("id")).drop("first"))
 
-    components = _confirmed(docs, sets, _candidates(sets, scheme), scheme)
+    components = _confirmed(docs, sets, _candidates(docs, sets, scheme), scheme)
     labels = with_least_label(sets.selectExpr("id", "fingerprint", "doc_id AS least_id"), components, "least_id")
     labelled = skew_safe_join(sketches, labels, ["fingerprint"], "left")
     component = F.coalesce("least_id", "doc_id")
@@ -211,7 +213,7 @@ def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
     return labelled.select("doc_id", *KEY, "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
-def _candidates(sets: DataFrame, scheme: MinHash) -> DataFrame:
+def _candidates(docs: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
     """Clusters of sets that share a bucket and look alike by their signatures."""
     signatures = sets.select("id", F.col("signature").alias("payload"))
     return connected_components(
@@ -220,6 +222,7 @@ def _candidates(sets: DataFrame, scheme: MinHash) -> DataFrame:
             F.lit(1 / BLOCK_DOCUMENTS),
             lambda members: members.join(signatures, "id"),
             scheme.likely_pairs,
+            partial(_prospects, docs, sets, scheme),
         )
     )
 
@@ -234,5 +237,27 @@ def _confirmed(docs: DataFrame, sets: DataFrame, candidates: DataFrame, scheme:
             F.least(F.lit(1.0), F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.col("n_shingles") / BLOCK_SHINGLES)),
             lambda placed: placed.join(texts, "id"),
             scheme.linked_pairs,
+            partial(_prospects, docs, sets, scheme),
         )
     )
+
+
+def _prospects(docs: DataFrame, sets: DataFrame, scheme: MinHash, ids: DataFrame) -> DataFrame:
+    """Exact bounds for sets that only resemble each other, as those around one long boilerplate passage do.
+
+    At a threshold t, a linked set shares at least t of its shingles with others, and the smaller set of the pair at
+    least 2t / (1 + t). One count of the shingles gives those shares.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in pieces(batches, "bytes"):
+            shingles, sizes = scheme.shingle_sets(rows["bytes"])
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "id": rows["id"].take(owners(sizes))})
+
+    chosen = lookup_table(sets.select("id", *KEY, "n_shingles").join(ids, "id"))
+    held = keyed(docs).join(chosen, KEY).select("id", "bytes").mapInArrow(listed, "shingle long, id long")
+    holders = held.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+    own = holders.where("id = last_id").groupBy("id").count()
+    shared = 1 + _ROUNDING - F.coalesce("count", F.lit(0)) / F.col("n_shingles")
+    passive = shared < 2 * scheme.threshold / (1 + scheme.threshold)
+    return chosen.join(own, "id", "left").where(shared >= scheme.threshold).select("id", passive.alias("passive"))

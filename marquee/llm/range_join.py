@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import list_column, values
 from marquee.llm.components import component_labels, connected_components, with_least_label
 from marquee.llm.documents import lookup_table
+from marquee.llm.groups import block_pairs
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.staging import keep
 
@@ -92,12 +93,12 @@ def _links(points: DataFrame, count: int, width: int, min_cosine: float) -> Data
         F.expr(f"count_if(central) div {block_rows}").alias("core_blocks"),
         F.expr("count_if(central)").alias("central_points"),
         F.expr("count_if(stay = 0)").alias("residents"),
-        F.expr(f"ceil(count_if(stay > 0) / {block_rows * _VISITOR_BLOCK_FACTOR})").alias("visitor_blocks"),
+        F.expr(f"ceil(count_if(stay > 0) / {block_rows * _VISITOR_BLOCK_FACTOR})").alias("passive_blocks"),
         F.expr("sum(if(central, copies, 0))").alias("core_copies"),
         F.expr("min(if(central, id, NULL))").alias("core_root"),
     )
     outer_blocks = F.expr(f"ceil((residents - if(core_blocks > 0, central_points, 0)) / {block_rows})")
-    placed = stays.join(lookup_table(cells.withColumn("outer_blocks", outer_blocks).where("residents > 0")), "cell")
+    placed = stays.join(lookup_table(cells.withColumn("active_blocks", outer_blocks).where("residents > 0")), "cell")
     placed = placed.withColumn("in_core", F.expr("central AND core_blocks > 0"))
     counted = placed.where("in_core").selectExpr("id", "core_root", "core_copies - copies")
     return _compared(placed, min_cosine).union(counted)
@@ -145,12 +146,8 @@ def _routed(points: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
 
 def _compared(placed: DataFrame, min_cosine: float) -> DataFrame:
     """Compare every two blocks of a cell, but not two of its core or two of visitors."""
-    core, outer, visitors = F.col("core_blocks"), F.col("outer_blocks"), F.col("visitor_blocks")
-    visiting, in_core, draw = F.col("stay") > 0, F.col("in_core"), F.xxhash64("id")
-    block = F.when(in_core, F.pmod(draw, core)).when(visiting, core + outer + F.pmod(draw, visitors))
-    first, last = F.when(in_core, core).otherwise(0), core + outer + F.when(visiting, 0).otherwise(visitors) - 1
-    block, other = block.otherwise(core + F.pmod(draw, outer)), F.explode(F.sequence(first, last))
-    copied = placed.select("cell", "id", "vector", "copies", block.alias("block"), other.alias("other"))
+    own, others = block_pairs(F.col("in_core"), F.col("stay") > 0, F.xxhash64("id"))
+    copied = placed.select("cell", "id", "vector", "copies", own.alias("block"), F.explode(others).alias("other"))
     tiles = copied.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return tiles.groupBy("cell", "low", "high").applyInArrow(lambda tile: _tile_links(tile, min_cosine), _LINKS)
 

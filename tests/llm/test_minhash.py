@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from marquee.llm import documents, minhash
+from marquee.llm import documents, groups, minhash
 from marquee.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import assert_extra_columns_pass, corpus, edited, odd_rows, prose
@@ -32,11 +33,29 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 def test_split_groups_and_shuffled_joins_give_the_same_classes(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(groups, "MAX_UNBOUNDED_BLOCKS", 1)
     monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", -1)
     given = copies_around_the_threshold()
     assert_rows(near_duplicates(corpus(spark, given), MinHash(3, 0.85)), brute_force.near_duplicates(given, 3, "0.85"))
 
 
+def test_documents_around_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(groups, "MAX_UNBOUNDED_BLOCKS", 2)
+    generator, settle, entered = random.Random(25), groups._settle, []
+    passage = prose(generator, 100)
+    given = [(number, f"{passage} {prose(generator, 13 + number % 9)}") for number in range(600)]
+    given += [(600, passage), (601, f"{given[8][1]} more")]
+
+    def counted(placed, visited, *arguments):
+        entered.append(placed.select(F.explode(visited)).count())
+        return settle(placed, visited, *arguments)
+
+    monkeypatch.setattr(groups, "_settle", counted)
+    assert_rows(near_duplicates(corpus(spark, given), MinHash(3, 0.85)), brute_force.near_duplicates(given, 3, "0.85"))
+    assert entered[-1] < 5 * len(given)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     def counting(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(shingles + 2))
