@@ -69,9 +69,11 @@ class LogBilinear:
         """For each example, the log of its symbol's normalised probability over its noise probability."""
         context, combine, output = self._parts(parameters)
         earlier, later = (context @ half for half in np.split(combine, 2))
-        first, second, symbol = examples.T
-        predicted, true = earlier.take(first, axis=0) + later.take(second, axis=0), output.take(symbol, axis=0)
-        return np.einsum("ij,ij->i", predicted, true[:, :-1]) + true[:, -1] - log_normalisers[first, second]
+        lifts = []
+        for first, second, symbol in np.array_split(examples.T, len(examples) // self.batch_size + 1, axis=1):
+            predicted, true = earlier.take(first, axis=0) + later.take(second, axis=0), output.take(symbol, axis=0)
+            lifts.append(np.einsum("ij,ij->i", predicted, true[:, :-1]) + true[:, -1] - log_normalisers[first, second])
+        return np.concatenate(lifts)
 
     def _parts(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the context vectors, of the two position matrices, and of the output vectors with their bias."""

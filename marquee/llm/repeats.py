@@ -34,6 +34,8 @@ from marquee.operators.staging import keep, spread
 MAX_WINDOWS_PER_ANCHOR = 200_000
 _WINDOWS_PER_PERIODIC_SEGMENT = 1024
 _PIECE_BYTES = 1 << 15
+# A longer text reaches the tasks' arrays in overlapping stretches.
+WINDOWS_PER_STRETCH = 1 << 18
 # Ranges of a document's windows travel as the ascending list of their starts and ends.
 _RANGES = f"{KEY_SCHEMA}, edges array<int>"
 
@@ -55,12 +57,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     corpus, anchor_bytes = keyed(spread(docs)), max(8, min_bytes // 5)
     windows = F.length("bytes") - min_bytes + 1
     everything = corpus.where(windows > 0).select(*KEY, F.array(F.lit(0), windows).alias("edges")).distinct()
-    candidates = _subtract(everything, _lone_segments(corpus, min_bytes, anchor_bytes))
-    segments = _distinct_segments(corpus.join(candidates, KEY), min_bytes, anchor_bytes)
+    candidates = _subtract(everything, _lone_segments(_stretches(corpus, min_bytes), min_bytes, anchor_bytes))
+    segments = _distinct_segments(_stretches(corpus.join(candidates, KEY), min_bytes), min_bytes, anchor_bytes)
     copies = _subtract(candidates, _cleared_windows(segments, min_bytes, keep_first))
     return _cut_out(corpus.join(copies, KEY, "left"), min_bytes)
 
 
+def _stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The rows with a part of their ``bytes`` and its ``start``, so that every window lies in exactly one part."""
+    last = F.length("bytes") - window
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(WINDOWS_PER_STRETCH)))
+    cut = texts.withColumn("start", F.explode(starts))
+    return cut.withColumn("bytes", F.substring("bytes", F.col("start") + 1, WINDOWS_PER_STRETCH + window - 1))
+
+
 def _subtract(outer: DataFrame, inner: DataFrame) -> DataFrame:
     """Ranges less disjoint ranges inside them: the edges that occur an odd number of times are left."""
 
@@ -103,24 +113,25 @@ def _segments(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.ndarr
     return text[runs[:-1]], anchor[runs[:-1]], np.diff(runs), start[runs[:-1]], end[runs[1:] - 1]
 
 
-def _lone_segments(corpus: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _lone_segments(stretches: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The ranges of windows whose anchor stands at one place in the corpus."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, "bytes", _PIECE_BYTES):
             text, anchor, times, start, end = _segments(rows["bytes"], window, anchor_bytes)
-            keys = rows.select(KEY).take(text).columns
-            yield pa.record_batch([*keys, anchor, times, start << 32 | end], [*KEY, "anchor", "times", "range"])
+            keys, before = rows.select(KEY).take(text).columns, values(rows, "start")[text]
+            columns = [*keys, anchor, times, (before + start) << 32 | (before + end)]
+            yield pa.record_batch(columns, [*KEY, "anchor", "times", "range"])
 
-    found = corpus.mapInArrow(anchors, f"{KEY_SCHEMA}, anchor long, times long, range long").groupBy("anchor")
+    found = stretches.mapInArrow(anchors, f"{KEY_SCHEMA}, anchor long, times long, range long").groupBy("anchor")
     lone = found.agg(F.sum("times").alias("times"), *(F.max(name).alias(name) for name in (*KEY, "range")))
     edges = F.array(F.shiftright("range", 32), F.col("range") % (1 << 32)).cast("array<int>")
     return lone.where("times = 1").select(*KEY, edges.alias("edges"))
 
 
-def _distinct_segments(candidates: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _distinct_segments(stretches: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """``anchor``, ``bytes``, first place and number of ``copies`` of the segments inside the candidate ranges."""
-    stretches, settled = candidates.withColumns({"start": F.lit(0), "copies": F.lit(1).cast("long")}), []
+    stretches, settled = stretches.withColumn("copies", F.lit(1).cast("long")), []
     while True:
         first, copies = F.min(F.struct(*KEY, "start")).alias("first"), F.sum("copies").alias("copies")
         merged = _cut_segments(stretches, window, anchor_bytes).groupBy("anchor", "bytes").agg(first, copies)
@@ -130,7 +141,8 @@ def _distinct_segments(candidates: DataFrame, window: int, anchor_bytes: int) ->
         if anchor_bytes == window or crowded.isEmpty():
             return reduce(DataFrame.union, settled, segments)
         settled.append(segments.join(crowded, "anchor", "left_anti"))
-        stretches = segments.join(crowded, "anchor", "left_semi").selectExpr("*", "array(0, length(bytes)) AS edges")
+        whole = F.array("start", F.col("start") + F.length("bytes"))
+        stretches = segments.join(crowded, "anchor", "left_semi").withColumn("edges", whole)
         anchor_bytes = window - (window - anchor_bytes) // 8
 
 
@@ -138,11 +150,12 @@ def _cut_segments(stretches: DataFrame, window: int, anchor_bytes: int) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, "bytes", _PIECE_BYTES):
             text, anchor, _, start, end = _segments(rows["bytes"], window, anchor_bytes)
-            wanted = np.searchsorted(_numbered_edges(rows), text << 32 | start, "right") % 2 == 1
-            text, anchor, start, end = (column[wanted] for column in (text, anchor, start, end))
+            place = values(rows, "start")[text] + start
+            wanted = np.searchsorted(_numbered_edges(rows), text << 32 | place, "right") % 2 == 1
+            text, anchor, start, end, place = (column[wanted] for column in (text, anchor, start, end, place))
             whole, origin = rows["bytes"].to_pylist(), rows.select([*KEY, "copies"]).take(text)
             parts = pa.array([whole[t][a : b + window - 1] for t, a, b in zip(text, start, end)], pa.binary())
-            columns = [*origin.columns, anchor, values(rows, "start")[text] + start, parts]
+            columns = [*origin.columns, anchor, place, parts]
             yield pa.record_batch(columns, [*origin.column_names, "anchor", "start", "bytes"])
 
     needed = stretches.select(*KEY, "copies", "start", "edges", "bytes")
@@ -167,8 +180,9 @@ def _cleared_windows(segments: DataFrame, window: int, keep_first: bool) -> Data
             runs = run_bounds(segment, copied)
             clear = ~copied[runs[:-1]]
             first, last = runs[:-1][clear], runs[1:][clear] - 1
-            edges = np.stack([place[first], place[last] + 1], axis=1).astype(np.int32).ravel()
-            yield rows.select(KEY).take(segment[first]).append_column("edges", list_column(edges, np.full(len(first), 2)))
+            pairs = np.stack([place[first], place[last] + 1], axis=1).astype(np.int32)
+            edges = list_column(pairs.ravel(), np.full(len(pairs), 2))
+            yield rows.select(KEY).take(segment[first]).append_column("edges", edges)
 
     return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, _RANGES)
 

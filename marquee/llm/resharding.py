@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from marquee.functions.arrays import nested_literal
 from marquee.llm.documents import key_columns, lookup_table, text_bytes, unused_name
 from marquee.llm.flow import cheapest_transfers
-from marquee.operators.staging import keep
+from marquee.operators.staging import keep_and_measure
 from marquee.sources.files import glob_escape
 
 BLOCKS_PER_SHARD = 512
 BLOCK_BYTES = 64 << 20
 # Splitting heavy blocks can at most double this number; each old shard may add one block more.
 MAX_BLOCKS = 1 << 19
+MAX_SHARDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -139,8 +140,11 @@ def _plan(docs: DataFrame, layout: Layout) -> tuple[Column, pd.DataFrame]:
     """The expression for a document's block, and for each block its old and new shard and its first slot."""
     doc, version = key_columns()
     address = F.greatest(F.col("shard").cast("int"), F.lit(-1)), version, F.xxhash64(doc)
-    narrow = keep(docs.select(*address, stored_size()).toDF("old", "text_hash", "id_hash", "size"))
+    sized = docs.select(*address, stored_size()).toDF("old", "text_hash", "id_hash", "size")
+    narrow, measured = keep_and_measure(sized, last_shard=F.max("old"))
     stored_address = [F.col(name) for name in narrow.columns[:-1]]
+    if (measured["last_shard"] or 0) >= MAX_SHARDS:
+        raise ValueError(f"Shards must be numbered below {MAX_SHARDS}.")
     old_sizes = dict(narrow.groupBy("old").agg(F.sum("size")).collect())
     total = sum(old_sizes.values())
     capacities = layout.capacities(total)

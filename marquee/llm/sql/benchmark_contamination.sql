@@ -3,7 +3,8 @@ WITH worded AS MATERIALIZED (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
 ), stretches AS MATERIALIZED (
     SELECT id, is_item, size, unnest(
         [{'start': i, 'stretch': array_to_string(words[i:i + size - 1], ' ')} FOR i IN range(1, len(words) - size + 2)],

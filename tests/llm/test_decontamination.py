@@ -46,4 +46,5 @@ def test_a_saturated_filter_and_shuffled_joins_change_nothing(spark, monkeypatch
 
 @pytest.mark.parametrize("docs, items", [([], [(1, "some words")]), ([(1, "some words")], [])])
 def test_an_empty_side(spark, docs, items):
-    assert_rows(contamination(corpus(spark, docs), frame(spark, ITEMS, items)), brute_force.contamination(docs, items, 13))
+    found = contamination(corpus(spark, docs), frame(spark, ITEMS, items))
+    assert_rows(found, brute_force.contamination(docs, items, 13))

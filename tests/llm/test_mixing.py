@@ -28,14 +28,12 @@ def sourced_rows() -> list[tuple]:
 @pytest.mark.parametrize("budget, max_epochs", [(1.5, 2), (0.3, 2.5), (5, 2)])
 def test_sources_meet_their_water_filled_targets(spark, budget, max_epochs):
     docs, sizes = corpus(spark, sourced_rows(), SCHEMA), Counter()
-    for _, text, source in sourced_rows():
-        sizes[source] += len(brute_force.lowered_words(text))
+    sized = [(number, source, len(brute_force.lowered_words(text))) for number, text, source in sourced_rows()]
+    for _, source, size in sized:
+        sizes[source] += size
     targets = brute_force.water_filled(sizes, dict(zip(SOURCES, cycle([3, 1, 2]))), budget, max_epochs)
     mixed = rows(repetitions(docs, cycling_weights(docs, [3, 1, 2]), Recipe(budget, max_epochs)))
-    assert_rows(
-        [row[:5] for row in mixed],
-        [(n, source, len(brute_force.lowered_words(text)), sizes[source], targets[source]) for n, text, source in sourced_rows()],
-    )
+    assert_rows([row[:5] for row in mixed], [(*row, sizes[row[1]], targets[row[1]]) for row in sized])
     for source, target in targets.items():
         own, epochs = [(row[2], row[5]) for row in mixed if row[1] == source], target / sizes[source]
         assert abs(sum(size * copies for size, copies in own) - target) <= max(own)[0] / 2

@@ -47,12 +47,14 @@ def repetitive_rows() -> list[tuple]:
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_removal_equals_a_count_of_all_strings(spark, keep_first):
     texts = repetitive_rows()
-    assert_rows(remove_repeats(corpus(spark, texts), 200, keep_first), brute_force.without_repeats(texts, 200, keep_first))
+    found = remove_repeats(corpus(spark, texts), 200, keep_first)
+    assert_rows(found, brute_force.without_repeats(texts, 200, keep_first))
 
 
 @pytest.mark.parametrize("min_bytes, keep_first", [(200, False), (50, True)])
-def test_crowded_anchors_and_shuffled_joins_change_nothing(spark, monkeypatch, min_bytes, keep_first):
+def test_crowded_anchors_short_stretches_and_shuffled_joins_change_nothing(spark, monkeypatch, min_bytes, keep_first):
     monkeypatch.setattr(repeats, "MAX_WINDOWS_PER_ANCHOR", 30)
+    monkeypatch.setattr(repeats, "WINDOWS_PER_STRETCH", 333)
     monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", -1)
     texts = repetitive_rows()
     found = remove_repeats(corpus(spark, texts), min_bytes, keep_first)

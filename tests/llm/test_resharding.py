@@ -22,7 +22,8 @@ SIZES = st.lists(st.integers(0, 50), min_size=1, max_size=9)
 def test_transfers_fit_and_meet_the_lower_bounds(sizes, capacities, zones):
     capacities[-1] += max(sum(sizes) - sum(capacities), 0)
     transfers = cheapest_transfers(dict(enumerate(sizes)), capacities, dict(enumerate(zones)))
-    held, room, sent, received = Counter(dict(enumerate(sizes))), Counter(dict(enumerate(capacities))), Counter(), Counter()
+    held, room = Counter(dict(enumerate(sizes))), Counter(dict(enumerate(capacities)))
+    sent, received = Counter(), Counter()
     for (old, new), amount in transfers.items():
         sent[old] += amount
         received[new] += amount
