@@ -144,7 +144,8 @@ class ContentModel:
         years = movies.select(F.col("movie_id").alias("id"), F.year("release_date").alias("release_year"))
         items = replace(self.vectors, rows=self.vectors.rows.drop("release_year").join(years, "id"))
         asked = items.only(excluding_year.join(years.dropna(), "id", "left_semi"))
-        unmarked = F.transform(F.slice("matches", 1, MAX_NEIGHBOURS), lambda one: one.withField("is_peer", F.lit(False)))
+        nearest_ones = F.slice("matches", 1, MAX_NEIGHBOURS)
+        unmarked = F.transform(nearest_ones, lambda match: match.withField("is_peer", F.lit(False)))
         lists = years.join(self.serving_lists().select("id", unmarked.alias("matches")), "id")
         if asked.count:
             lists = keep(self._dated_lists(asked, items)).union(lists.join(asked.rows, "id", "left_anti"))

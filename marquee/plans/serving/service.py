@@ -81,7 +81,7 @@ def _parsed(landing: Landing, files: Sequence[tuple[str, str]]) -> Iterator[Data
 
 
 def _as_list_rows(answered: DataFrame, endpoint: str) -> DataFrame:
-    """One endpoint's answers as request_id, the ``batch_id`` that a batch list is for, rank, movie_id and similarity."""
+    """One endpoint's answers as request_id, ``batch_id`` (the movie of a batch list), rank, movie_id and similarity."""
     if endpoint == "movie":
         answered = answered.where("status = 'ok'").withColumn("rank", F.lit(1))
     columns = answered.columns

@@ -44,8 +44,8 @@ def start_rate_limiter(
         if state.versions.has_label(label):
             return
         calls = batch.select(client, *_CALL)
-        known = narrowed_to(state.read(), calls, "client").join(calls.select("client").distinct(), "client", "left_semi")
-        known, clients = keep_and_count(known)
+        active = calls.select("client").distinct()
+        known, clients = keep_and_count(narrowed_to(state.read(), active, "client").join(active, "client", "left_semi"))
         cut_offs = broadcast_if_few(known.drop("recent"), clients)
         calls, measured = keep_and_measure(
             skew_safe_join(calls, cut_offs, ["client"], "left"), overdue=F.count_if(is_overdue)

@@ -33,12 +33,13 @@ STEPS = (
     (
         *(f"serve {endpoint} @/model {{api_requests}} @/{endpoint} --full-cards" for endpoint in CARDED_ENDPOINTS),
         "serve search @/model {api_requests} @/titles --search-type title",
+        "train @/processed {lexicon} @/rough --catalogue @/catalogue --neighbour-depth 5",
         "append @/landing @/loaded; stream-append @/landing @/live",
         "refresh {listing_pages} {movie_details} {lexicon} @/new --since 2000-01-01",
     ),
     (
         "model-report @/model; status @/processed @/model; retrain-check @/catalogue @/landing @/history",
-        "train @/processed {lexicon} @/rough --catalogue @/catalogue --neighbour-depth 5; promote @/model @/rough @/ratings",
+        "promote @/model @/rough @/ratings",
         "personal-lists @/ratings @/factors @/model @/lists",
         "serve-all @/model @/missing {api_requests} @/all; stream-recommendations @/model {api_requests} @/answers",
         "light-features {movie_exports} {lexicon} @/light; load-report {request_log} @/load; query top_actors {data}",
@@ -51,7 +52,8 @@ STEPS = (
 
 @pytest.fixture(scope="module")
 def warehouse(spark, awkward_dir, tmp_path_factory) -> Path:
-    folder, inputs = tmp_path_factory.mktemp("warehouse"), {name: table_path(awkward_dir, name) for name in TABLE_SCHEMAS}
+    folder = tmp_path_factory.mktemp("warehouse")
+    inputs = {name: table_path(awkward_dir, name) for name in TABLE_SCHEMAS}
 
     def run_chain(chain: str) -> None:
         for command in chain.split("; "):
@@ -68,7 +70,8 @@ def answers(spark, folder: Path):
 
 
 def test_every_job_is_run():
-    assert {command.split()[0] for chains in STEPS for chain in chains for command in chain.split("; ")} == set(cli.JOBS)
+    commands = (command for chains in STEPS for chain in chains for command in chain.split("; "))
+    assert {command.split()[0] for command in commands} == set(cli.JOBS)
 
 
 @pytest.mark.parametrize(

@@ -125,7 +125,8 @@ def test_a_bad_record_costs_only_itself(spark, tmp_path, as_stream):
     else:
         run_append(spark, str(landing), catalogue)
     assert rows(read_catalogue(spark, catalogue), "id", "title") == [(number, "}{") for number in range(500)]
-    set_aside = ["trailing text", '{"id": 400, "title": ', '{"id": 998, "title": "no end', '{"id": 999, "popularity": NaN}']
+    set_aside = ["trailing text", '{"id": 400, "title": ', '{"id": 998, "title": "no end']
+    set_aside += ['{"id": 999, "popularity": NaN}']
     assert rows(rejected_table(spark, catalogue).read(), "reject_reason", "body") == [
         ("bad_json", body.strip()) for body in set_aside
     ]

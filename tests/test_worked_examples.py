@@ -68,7 +68,8 @@ def test_population_stability_index(spark):
 
 def test_a_counter_counts_from_zero_after_a_restart(spark):
     rates = metrics.rates(scraped(spark, "hits_total", {"": [100, 130, None, 20, 45]}))
-    assert_rows(rows(rates, "window_start", "increase", "per_second"), [(NOON - timedelta(minutes=m), 75.0, 0.25) for m in range(5)])
+    expected = [(NOON - timedelta(minutes=back), 30.0 + 20 + 25, 0.25) for back in range(5)]
+    assert_rows(rows(rates, "window_start", "increase", "per_second"), expected)
 
 
 def test_quantiles_are_interpolated_inside_their_bucket(spark):
