@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import kernels
 from marquee.operators.ranking import top_per_group
+from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE, Grid, best_matches
-from marquee.operators.vectors import Vectors, search_all_shards, without_self
+from marquee.operators.vectors import Vectors, without_self
 from marquee.session import side_by_side
 
 logger = logging.getLogger(__name__)
@@ -59,10 +60,10 @@ def approximate_nearest(
     Scores are true cosines, and the same input gives the same rows at any tile size.
     """
     if how.depth:
-        return champion_matches(queries, items, k, how.depth, tile_size)
+        return _search(queries, _champions(items, k, how.depth), k, [how.depth], tile_size).drop("depth")
     filled = queries.rows.where(F.size("term_ids") > 0).select("id")
     sample, depths = queries.only(filled.orderBy(F.xxhash64("id"), "id").limit(how.sample_size)), _depths_from(k)
-    exact = without_self(search_all_shards(sample, items, k)).select("id", F.col("matches.id").alias("true_ids"))
+    exact = without_self(nearest(sample, items, k)).select("id", F.col("matches.id").alias("true_ids"))
     truth, champions = side_by_side(exact.sparkSession, lambda: keep(exact), lambda: _champions(items, k, depths[-1]))
     while True:
         recalls = _recalls(_search(sample, champions, k, depths, tile_size), truth)
@@ -75,11 +76,6 @@ def approximate_nearest(
         champions = _champions(items, k, depths[-1])
 
 
-def champion_matches(queries: Vectors, items: Vectors, k: int, depth: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each query row with the ``matches``, at their true cosines, that champion lists of a given depth find."""
-    return _search(queries, _champions(items, k, depth), k, [depth], tile_size).drop("depth")
-
-
 def _depths_from(first: float) -> list[int]:
     return sorted({math.ceil(first * _DEPTH_STEP**step) for step in range(_DEPTHS_PER_TRIAL)})
 

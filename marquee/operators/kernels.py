@@ -237,16 +237,14 @@ def cosines_above(queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch
     return tile.match_lists(tile.above(tile.asked, queries["floor"].to_numpy()))
 
 
-def cosines_under_term(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
-    """For each sparse query, the items above its ``floor``, or the best k of them. Both have a ``length``."""
+def cosines_under_term(queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Like ``cosines_above``, but a query only meets items whose ``length`` lets them reach its floor."""
     needed, lengths = queries["floor"].to_numpy() / queries["length"].to_numpy(), items["length"].to_numpy()
     group_count = min(len(needed) // _LEAST_GROUP_SIZE + 1, _MAX_LENGTH_GROUPS)
     for group in np.array_split(np.argsort(needed), group_count):
         visitors, long_enough = queries.take(group), items.filter(lengths >= needed[group[0]])
         if long_enough:
-            tile = _SparseTile(visitors, long_enough)
-            slabs = tile.above(tile.asked, visitors["floor"].to_numpy())
-            yield from tile.match_lists(tile.best(found, k, decimals) if k else found for found in slabs)
+            yield from cosines_above(visitors, long_enough)
 
 
 def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

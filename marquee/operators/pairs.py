@@ -46,9 +46,8 @@ def _similar_fingerprints(vectors: Vectors, floor: float, tile_size: int) -> Dat
     """Pairs of distinct vectors that reach the floor, each vector with itself included."""
     distinct = keep(vectors.first_copies(1))
     members = distinct.drop("fingerprint").withColumn("floor", F.lit(max(floor - 10.0**-COMPARISON_DECIMALS, 0.0)))
-    if term_join.pays_off(vectors, vectors):
-        found = term_join.cosines_by_term(members.withColumnRenamed("id", "query"), members.drop("floor"), tile_size)
-        pairs = found.where(F.col("query") <= F.col("id"))
+    if term_join.pays_off(vectors):
+        pairs = term_join.cosines_by_term(members, tile_size)
     else:
         pairs = _pairs_of_few(members, vectors.size, tile_size)
     for key, side in (("query", "a"), ("id", "b")):

@@ -1,27 +1,18 @@
 """Exact top-k cosine search over sparse vectors.
 
-While one side is small, it simply visits every shard of the other. Once both are large, a first pass over
-champion lists gives each query a score that its k-th match is sure to reach, and a term join then finds all items
-above that floor. Either way equal vectors are searched once, and the lists are exact.
+Each shard of the items is an inverted index that every block of queries walks, so only pairs that share a term cost
+arithmetic, and only short lists leave a task. Equal vectors are searched once. Routing by term, as ``pairs`` does, does
+not pay here: a k-th neighbour's score is too low a floor to prune by. ``champions`` trades exactness for less work.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
-from marquee.operators import term_join
-from marquee.operators.champions import champion_matches
-from marquee.operators.staging import keep
-from marquee.operators.tiles import TILE_SIZE, best_matches
-from marquee.operators.vectors import Vectors, search_all_shards
-
-_FIRST_PASS_DEPTH = 128
-# The heads of a vector add up to the square of its size, so a longer query visits the shards instead.
-MAX_ROUTED_TERMS = 256
+from marquee.operators import kernels
+from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
+from marquee.operators.vectors import Vectors
 
 
 def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -30,17 +21,12 @@ def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE
     Matches are ordered by score at comparison precision, descending, then by id. Peers are marked ``is_peer``
     and counted apart: the list holds up to k of them and k others, so it is still complete without them.
     """
-    if not term_join.pays_off(queries, items):
-        return search_all_shards(queries, items, k, tile_size)
-    is_long = F.size("term_ids") > MAX_ROUTED_TERMS
-    if (long := queries.where(is_long)).count:
-        short_lists = nearest(queries.where(~is_long), items, k, tile_size)
-        return search_all_shards(long, items, k, tile_size).unionByName(short_lists)
-    distinct = keep(queries.first_copies(1))
-    first_pass = champion_matches(replace(queries, rows=distinct), items, k, max(k, _FIRST_PASS_DEPTH), tile_size)
-    kth_best = F.get(F.filter("matches", lambda match: ~match["is_peer"]), k - 1)["score"]
-    floor = F.greatest(kth_best - 2 * 10.0**-COMPARISON_DECIMALS, F.lit(0.0))
-    floored = distinct.join(first_pass.select("id", floor.alias("floor")), "id").drop("id")
-    asking, offered = floored.withColumnRenamed("fingerprint", "query"), items.first_copies(k).drop("fingerprint")
-    found = term_join.cosines_by_term(asking, offered, tile_size, k)
-    return queries.with_matches(best_matches(found, k, comparable("score")))
+    grid = Grid.for_sizes(items.rows.sparkSession, queries.size, items.size, tile_size)
+    answers = grid.search(
+        grid.to_all_shards(queries.distinct_queries()),
+        items.first_copies(k).drop("fingerprint").withColumn("shard", grid.shard_of("id")),
+        kernels.top_cosines,
+        k=k,
+        decimals=COMPARISON_DECIMALS,
+    )
+    return queries.with_matches(merge_matches(answers, k, comparable("score")) if grid.shards > 1 else answers)

@@ -3,9 +3,8 @@
 This is a prefix filter (Bayardo, Ma and Srikant, Scaling Up All Pairs Similarity Search, 2007) with length bounds
 (Anastasiu and Karypis, L2AP, 2014). Order the terms from frequent to rare, as term ids are. Under the last term that
 a pair shares, the heads of the two vectors up to that term give their whole cosine, which is at most the product of
-the heads' lengths. So only heads travel: a query's once it is as long as its floor, and an item's if it is long
-enough for some query under that term. The lists of a hot term are cut into parts of bounded size, and only pairs
-above the floor leave a task.
+the heads' lengths. So only heads travel, and only those as long as the floor; two are compared if their product
+reaches it. The list of a hot term is cut into parts of bounded size, and only pairs above the floor leave a task.
 """
 
 from __future__ import annotations
@@ -15,60 +14,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import nested_literal
-from marquee.functions.numbers import COMPARISON_DECIMALS, hash_bucket
+from marquee.functions.numbers import hash_bucket
 from marquee.operators import kernels
 from marquee.operators.staging import keep, task_count
 from marquee.operators.tiles import run_tiles
 from marquee.operators.vectors import Vectors
-from marquee.session import side_by_side
 
 # Sending one vector entry to a term costs as much as the filter saves on this many pairs of entries.
 ROUTING_COST = 200_000
 
 
-def pays_off(queries: Vectors, items: Vectors) -> bool:
-    """Whether both sides are so large that the pairs skipped outweigh sending a head to each term of each vector."""
-    return queries.entries * items.entries > ROUTING_COST * (queries.squared_sizes + items.squared_sizes) / 2
+def pays_off(vectors: Vectors) -> bool:
+    """Whether there are so many vectors that the pairs skipped outweigh sending a head to each term of each."""
+    return vectors.entries**2 > ROUTING_COST * vectors.squared_sizes
 
 
-def cosines_by_term(queries: DataFrame, items: DataFrame, tile_size: int, k: int = 0) -> DataFrame:
-    """``query``, ``id``, ``score`` and ``is_peer``, once for every unit-length item above a query's ``floor``.
-
-    With ``k``, only each query's best k are sure to be there, and to have their whole score.
-    """
-    spark, term, length = queries.sparkSession, F.col("term"), F.col("length")
-    asking, offering = side_by_side(spark, lambda: _under_terms(queries), lambda: _under_terms(items))
-    asking = asking.where(length >= F.col("floor"))
-    asked = asking.groupBy(term).agg(F.sum("head"), F.min(F.col("floor") / length)).collect()
-    sizes = np.zeros((2, max((row.term for row in asked), default=0) + 1), np.int64)
-    least_lengths = [None] * sizes.shape[1]
-    for number, size, least in asked:
-        sizes[0, number], least_lengths[number] = size, least
-    offering = offering.where(length >= F.get(nested_literal(least_lengths, "array<double>"), term))
-    for number, size in offering.groupBy(term).agg(F.sum("head")).collect():
-        sizes[1, number] = size
-
+def cosines_by_term(vectors: DataFrame, tile_size: int) -> DataFrame:
+    """``query`` <= ``id`` and ``score``, once for every two unit-length vectors above their common ``floor``."""
+    heads = _under_terms(vectors).where("length >= floor")
+    by_term = dict(heads.groupBy("term").agg(F.sum("head")).collect())
+    sizes = np.array([by_term.get(term, 0) for term in range(max(by_term, default=0) + 1)])
     part_counts = -(-sizes // tile_size)
-    first_tiles = np.append(0, np.cumsum(part_counts.prod(axis=0)))
-    blocks, shards, first_tile = (
-        nested_literal(table.tolist(), "array<bigint>")[term] for table in (*part_counts, first_tiles)
+    parts, first_tile = (
+        nested_literal(table.tolist(), "array<bigint>")[F.col("term")]
+        for table in (part_counts, np.append(0, np.cumsum(part_counts**2)))
     )
+    cut = heads.withColumns({name: F.slice(name, 1, "head") for name in ("term_ids", "weights")})
+    copied, own = cut.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))), hash_bucket(parts, "id")
 
-    def tiled(rows: DataFrame, tile: Column, copies: Column) -> DataFrame:
-        heads = rows.where(copies > 0).withColumns({name: F.slice(name, 1, "head") for name in ("term_ids", "weights")})
-        copied = heads.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return copied.withColumn("tile", first_tile + tile).drop("term", "head", "copy")
+    def tiled(row: Column, column: Column) -> DataFrame:
+        return copied.withColumn("tile", first_tile + row * parts + column).drop("term", "head", "other")
 
     found = run_tiles(
-        tiled(asking, hash_bucket(blocks, "query") * shards + F.col("copy"), shards),
-        tiled(offering, F.col("copy") * shards + hash_bucket(shards, "id"), blocks),
-        task_count(spark, int((sizes * part_counts[::-1]).sum()), tile_size // 8 + 1, 2 * tile_size),
+        tiled(own, F.col("other")).withColumnRenamed("id", "query"),
+        tiled(F.col("other"), own),
+        task_count(vectors.sparkSession, int(2 * sizes @ part_counts), tile_size // 8 + 1, 2 * tile_size),
         kernels.cosines_under_term,
-        k=k,
-        decimals=COMPARISON_DECIMALS,
     )
     # Under an earlier shared term, a pair may show up with a part of its score.
-    pairs = found.select("query", F.inline("matches")).groupBy("query", "id", "is_peer")
+    pairs = found.select("query", F.inline("matches")).where("query <= id").groupBy("query", "id")
     return pairs.agg(F.max("score").alias("score"))
 
 

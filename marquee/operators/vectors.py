@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import first_items, or_empty
-from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
-from marquee.operators import kernels
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import keep_and_measure
-from marquee.operators.tiles import TILE_SIZE, Grid, merge_matches
 
 
 @dataclass(frozen=True)
@@ -59,10 +56,6 @@ class Vectors:
         """The other vectors, measured anew."""
         return self._measured(self.rows.join(ids, "id", "left_anti"), self.traits)
 
-    def where(self, condition: Column) -> Vectors:
-        """The vectors that meet a condition, measured anew."""
-        return self._measured(self.rows.where(condition), self.traits)
-
     def first_copies(self, copies: int) -> DataFrame:
         """The non-empty vectors, but of equal ones only the ``copies`` with the least ids."""
         vectors = self.rows.select("id", "fingerprint", "term_ids", "weights", *self.traits)
@@ -88,19 +81,6 @@ class Vectors:
         return answered.withColumn("matches", or_empty(F.col("matches"))).drop("query")
 
 
-def search_all_shards(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each query row with its exact k best ``matches``, from every shard. Meant for when one side is small."""
-    grid = Grid.for_sizes(items.rows.sparkSession, queries.size, items.size, tile_size)
-    answers = grid.search(
-        grid.to_all_shards(queries.distinct_queries()),
-        items.first_copies(k).drop("fingerprint").withColumn("shard", grid.shard_of("id")),
-        kernels.top_cosines,
-        k=k,
-        decimals=COMPARISON_DECIMALS,
-    )
-    return queries.with_matches(merge_matches(answers, k, comparable("score")) if grid.shards > 1 else answers)
-
-
 def without_self(matched: DataFrame, k: int | None = None) -> DataFrame:
     """Take each row out of its own matches, and keep the first k of the others, or all."""
     others = F.filter("matches", lambda match: match["id"] != F.col("id"))

@@ -13,7 +13,8 @@ from tests.support import assert_rows, sql_result
 
 
 @pytest.mark.parametrize(
-    "name", ["trim_features", "serve_recommendations", "serve_hybrid_search", "new_movie_recommendations"]
+    "name",
+    ["trim_features", "similar_pairs", "serve_recommendations", "serve_hybrid_search", "new_movie_recommendations"],
 )
 def test_results_stay_the_same_when_nothing_counts_as_small(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(dictionary, "MAX_INLINE_BYTES", -1)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators import champions, kernels, similarity, term_join, tiles
+from marquee.operators import champions, kernels, term_join, tiles
 from marquee.operators.champions import Approximation
 from marquee.operators.factors import top_inner_products
 from marquee.operators.pairs import greatest_cosine, pair_moments, pairs_above
@@ -20,6 +20,7 @@ from marquee.operators.vectors import Vectors, without_self
 from tests.support import assert_rows, frame, rows
 
 SCHEMA = "id bigint, term_ids array<int>, weights array<double>"
+SHARDINGS = pytest.mark.parametrize("tile_size", ["one shard", "many shards"], indirect=True)
 
 
 def unit_rows(count: int, terms: int, density: float, seed: int, copies: bool = True) -> np.ndarray:
@@ -66,7 +67,6 @@ def tile_size(request, monkeypatch) -> int:
     if request.param.startswith("by term"):
         monkeypatch.setattr(term_join, "ROUTING_COST", 0)
         monkeypatch.setattr(tiles, "_MAX_TASKS", 5)
-        monkeypatch.setattr(similarity, "_FIRST_PASS_DEPTH", 1)
         return 80
     return TILE_SIZE if request.param == "one shard" else 1500
 
@@ -89,30 +89,18 @@ def test_kernel_matches_a_dense_product(count, shape, k, copies, seed):
     assert_rows(lists, [row for row in best_of(matrix @ matrix.T, k) if row[1]])
 
 
+@SHARDINGS
 def test_nearest_is_exact_among_copies(vectors, matrix, tile_size):
     assert_rows(as_lists(nearest(vectors, vectors, 7, tile_size)), best_of(matrix @ matrix.T, 7))
 
 
-def test_long_queries_are_not_routed_by_term(vectors, matrix, monkeypatch):
-    monkeypatch.setattr(term_join, "ROUTING_COST", 0)
-    monkeypatch.setattr(similarity, "MAX_ROUTED_TERMS", 5)
-    join, routed = term_join.cosines_by_term, []
-
-    def watched(queries, *arguments):
-        routed.extend(rows(queries.select(F.size("term_ids"))))
-        return join(queries, *arguments)
-
-    monkeypatch.setattr(term_join, "cosines_by_term", watched)
-    assert_rows(as_lists(nearest(vectors, vectors, 7)), best_of(matrix @ matrix.T, 7))
-    assert max(routed) == (5,)
-
-
 def test_filtered_vectors_are_measured_anew(spark, vectors, matrix):
     sizes = (matrix > 0).sum(axis=1)
     for chosen, own in ((vectors.only(spark.range(10)), sizes[:10]), (vectors.without(spark.range(10)), sizes[10:])):
         assert (chosen.count, chosen.entries, chosen.squared_sizes) == (len(own), own.sum(), own @ own)
 
 
+@SHARDINGS
 def test_lists_are_complete_with_and_without_peers(vectors, matrix, tile_size):
     cohorts = np.where(np.arange(len(matrix)) < 800, np.arange(len(matrix)) // 400, np.nan)
     grouped = vectors.with_cohort(F.when(F.col("id") < 800, F.floor(F.col("id") / 400)))
