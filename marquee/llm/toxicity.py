@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import list_column, offsets_of, owners, pieces, ranges, run_bounds, values
-from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, select_by_key
+from marquee.llm.documents import keyed, lookup_table, text_bytes
 from marquee.llm.words import LOWER_ALPHANUMERIC, Words, split_words
 from marquee.operators.staging import keep, spread
 
@@ -73,22 +73,24 @@ class ToxicityModel:
         score like a text without hits. Other columns are ignored, and an empty table gives no rows.
         """
         predicted = (F.col("score") >= reject_at).cast("int").alias("predicted")
-        return self._scores(docs).select("doc_id", "score", predicted)
+        return spread(docs).select("doc_id", self._score().alias("score")).select("*", predicted)
 
     def drop_toxic(self, docs: DataFrame, reject_at: float = 0.7) -> DataFrame:
-        """The documents that score below ``reject_at``, with all their columns."""
-        rejected = self._scores(docs).where(F.col("score") >= reject_at).select(KEY).distinct()
-        return select_by_key(docs, lookup_table(rejected), listed=False)
-
-    def _scores(self, docs: DataFrame) -> DataFrame:
-        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            compressors = [_compressor(dictionary) for dictionary in self.dictionaries]
-            for rows in pieces(batches, "bytes"):
-                evidence = _evidence(rows["bytes"], compressors, [self.threshold])[:, 0]
-                score = _sigmoid((evidence * self.weights).sum(axis=1))
-                yield rows.drop_columns("bytes").append_column("score", pa.array(score))
-
-        return keyed(spread(docs)).mapInArrow(scored, f"doc_id long, {KEY_SCHEMA}, score double")
+        """The documents that score below ``reject_at``, with all their columns. It takes one scan and no shuffle."""
+        return spread(docs).where(self._score() < reject_at)
+
+    def _score(self) -> Column:
+        dictionaries, threshold, weights = astuple(self)
+
+        def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            compressors = [_compressor(dictionary) for dictionary in dictionaries]
+            for texts in batches:
+                parts = pieces([pa.record_batch({"bytes": texts})], "bytes")
+                evidence = np.concatenate([_evidence(part["bytes"], compressors, [threshold]) for part in parts])
+                yield pa.array(_sigmoid((evidence[:, 0] * weights).sum(axis=1)))
+
+        # Marked so that Spark neither copies the call into every use of the score nor moves it below a repartition.
+        return F.arrow_udf(scores, "double").asNondeterministic()(text_bytes())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
