@@ -2,8 +2,9 @@
 
 A group that fits a block is settled by one task. A larger one is dealt into blocks that all receive the same few
 witnesses. Members that reach the largest cluster of witnesses are known to be connected and never meet each other,
-so a huge group of near copies costs linear work. Only the remaining strays meet the other blocks of their group, and
-where they are many, the caller's bounds first rule out those that cannot be linked. No link is lost.
+so a huge group of near copies costs linear work. Only the remaining strays meet the other blocks of their group, so no
+link is lost. Where they are many, two more linear steps come first: the best-linked members, such as the original of
+many edited copies, become witnesses too, and the caller's bounds rule out members that cannot be linked.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import run_bounds, values, whole_groups
 from marquee.llm.components import component_labels
 from marquee.operators.joins import skew_safe_join
+from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import keep, keep_and_measure
 
 # Takes the payloads of several blocks and the blocks' bounds; gives the row numbers of linked pairs in each block.
 PairTest = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-# Up to this many blocks of strays, comparing them is cheaper than bounding them.
-MAX_UNBOUNDED_BLOCKS = 16
+# Up to this many blocks of strays, comparing them is cheaper than thinning them out.
+MAX_STRAY_BLOCKS = 16
 _MEMBERS_PER_WITNESS = 8
+_HUBS = 4
 _PIECE_BYTES = 1 << 17
 
 
@@ -42,20 +45,35 @@ def links_within_groups(
     rows that have an ``id``; it is not asked for members that are alone in their group. ``prospects`` takes distinct
     ids and gives those that may be linked with another of them, with ``passive`` for a set of which no two are.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(weight)).alias("blocks"))
-    shared = skew_safe_join(members, sizes.where("size > 1").drop("size"), ["group"])
     blocks, draw = F.col("blocks"), F.xxhash64("group", "id")
-    witness = (blocks > 1) & (F.pmod(draw, blocks * _MEMBERS_PER_WITNESS) == 0)
-    placed = with_payload(shared.select("group", "id", "blocks", weight.alias("weight")))
-    visited = F.when(witness, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks)))
-    first, measured = keep_and_measure(_settle(placed, visited, blocks > 1, witness, test), strays=F.count_if("stray"))
-    links = first.select("id", "root")
+
+    def with_witnesses(placed: DataFrame, is_hub: Column) -> DataFrame:
+        witness = (blocks > 1) & ((F.pmod(draw, blocks * _MEMBERS_PER_WITNESS) == 0) | is_hub)
+        visited = F.when(witness, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks)))
+        return _settle(with_payload(placed), visited, witness, test)
+
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(weight)).alias("blocks"))
+    shared = skew_safe_join(members, sizes.where("size > 1"), ["group"]).withColumn("weight", weight)
+    settled, measured = keep_and_measure(with_witnesses(shared, F.lit(False)), strays=F.count_if("stray"))
+    links = settled.select("id", "root")
     if not measured["strays"]:
         return links
+
+    split, crowded = _split_members(settled)
+    if not crowded.isEmpty():
+        hubs = top_per_group(split.where("degree > 0"), ["group", "stray"], [F.desc("degree"), "id"], _HUBS, "hub")
+        marked = split.join(hubs.select("group", "id", "hub"), ["group", "id"], "left")
+        settled = keep(with_witnesses(marked, F.col("hub").isNotNull()))
+        links, (split, crowded) = links.union(settled.select("id", "root")), _split_members(settled)
+    if prospects and not crowded.isEmpty():
+        doubtful = split.join(crowded, "group", "left_semi").drop("passive")
+        hopeful = doubtful.join(prospects(doubtful.select("id").distinct()), "id")
+        split = keep(split.join(crowded, "group", "left_anti").unionByName(hopeful))
+
     own, others = block_pairs(~F.col("stray"), F.col("passive"), F.xxhash64("id", "group"))
     tiles = F.transform(others, lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other))
-    second = _settle(with_payload(_around_strays(first, prospects)), tiles, F.lit(False), F.lit(False), test)
-    return links.union(second.select("id", "root"))
+    around_strays = with_payload(skew_safe_join(split, _block_counts(split), ["group"]))
+    return links.union(_settle(around_strays, tiles, F.lit(False), test).select("id", "root"))
 
 
 def block_pairs(in_core: Column, passive: Column, draw: Column) -> tuple[Column, Column]:
@@ -75,41 +93,41 @@ def block_pairs(in_core: Column, passive: Column, draw: Column) -> tuple[Column,
     return own, F.when(start < end, F.sequence(start, end - 1))
 
 
-def _around_strays(settled: DataFrame, prospects: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-    """The members of groups that have strays, with the numbers of blocks that their group needs."""
+def _block_counts(members: DataFrame) -> DataFrame:
+    """The blocks of each kind in the groups that have strays."""
+    kinds = {"core": "NOT stray", "active": "stray AND NOT passive", "passive": "stray AND passive"}
+    counts = (F.expr(f"ceil(sum(if({rule}, weight, 0))) AS {kind}_blocks") for kind, rule in kinds.items())
+    return members.groupBy("group").agg(*counts).where("active_blocks + passive_blocks > 0")
 
-    def block_counts(members: DataFrame) -> DataFrame:
-        kinds = {"core": "NOT stray", "active": "stray AND NOT passive", "passive": "stray AND passive"}
-        counts = (F.expr(f"ceil(sum(if({rule}, weight, 0))) AS {kind}_blocks") for kind, rule in kinds.items())
-        return members.groupBy("group").agg(*counts).where("active_blocks + passive_blocks > 0")
 
-    members = settled.where("split").groupBy("group", "id", "weight").agg(F.bool_and("stray").alias("stray"))
+def _split_members(settled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of groups with several blocks, once each, and the groups among those that have many strays."""
+    by_member = settled.where("blocks > 1").groupBy("group", "id", "weight", "blocks")
+    members = by_member.agg(F.bool_and("stray").alias("stray"), F.max("degree").alias("degree"))
     members = members.withColumn("passive", F.lit(False))
-    sizes, measured = keep_and_measure(block_counts(members), most=F.max("active_blocks"))
-    if prospects and (measured["most"] or 0) > MAX_UNBOUNDED_BLOCKS:
-        crowded = sizes.where(F.col("active_blocks") > MAX_UNBOUNDED_BLOCKS)
-        doubtful = members.join(crowded, "group", "left_semi").drop("passive")
-        hopeful = doubtful.join(prospects(doubtful.select("id").distinct()), "id")
-        members = keep(members.join(crowded, "group", "left_anti").unionByName(hopeful))
-        sizes = block_counts(members)
-    return skew_safe_join(members, sizes, ["group"])
+    return members, keep(_block_counts(members).where(F.col("active_blocks") > MAX_STRAY_BLOCKS).select("group"))
+
 
+def _settle(placed: DataFrame, visited: Column, witness: Column, test: PairTest) -> DataFrame:
+    """Test each block. A member of a group of one block comes back only if it has a link to a lesser id."""
 
-def _settle(placed: DataFrame, visited: Column, split: Column, witness: Column, test: PairTest) -> DataFrame:
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["group", "block"], "payload", _PIECE_BYTES):
             bounds = run_bounds(values(rows, "group"), values(rows, "block"))
             left, right = test(rows["payload"], bounds)
-            label = component_labels(len(rows), left, right)
-            stray = values(rows, "split") & ~_in_core(label, left, right, values(rows, "witness"), bounds)
-            settled = rows.select(["group", "id", "weight", "split"])
-            settled = settled.append_column("root", rows["id"].take(label)).append_column("stray", pa.array(stray))
-            yield settled.filter(values(rows, "split") | (label != np.arange(len(rows))))
-
-    flags = split.alias("split"), witness.alias("witness")
-    rows = placed.select("group", "id", "weight", "payload", *flags, F.explode(visited).alias("block"))
-    blocks = rows.repartition("group", "block").sortWithinPartitions("group", "block", "id")
-    return blocks.mapInArrow(in_blocks, "group long, id long, weight double, split boolean, root long, stray boolean")
+            label, is_split = component_labels(len(rows), left, right), values(rows, "blocks") > 1
+            found = {
+                "root": rows["id"].take(label),
+                "degree": np.bincount(left, minlength=len(rows)) + np.bincount(right, minlength=len(rows)),
+                "stray": is_split & ~_in_core(label, left, right, values(rows, "witness"), bounds),
+            }
+            settled = pa.record_batch({name: rows[name] for name in carried} | found)
+            yield settled.filter(is_split | (label != np.arange(len(rows))))
+
+    carried = ["group", "id", "weight", "blocks"]
+    rows = placed.select(*carried, "payload", witness.alias("witness"), F.explode(visited).alias("block"))
+    schema = "group long, id long, weight double, blocks long, root long, degree long, stray boolean"
+    return rows.repartition("group", "block").sortWithinPartitions("group", "block", "id").mapInArrow(in_blocks, schema)
 
 
 def _in_core(

@@ -77,7 +77,8 @@ def reshard(docs: DataFrame, layout: Layout) -> DataFrame:
     On input ``shard`` is the number of the old shard. One that the layout lacks is emptied, and rows with a null or
     negative number count as shard -1. Equal texts of an old shard stay together, unless they weigh so much that they
     would unbalance the shards. Null and empty texts have size 1, and a very long text is never cut. Ids may be null,
-    and repeated rows get a slot each. Columns named ``old_shard`` or ``slot`` are replaced. No rows give no rows.
+    and rows equal in id and text get a slot each in one shard. Columns named ``old_shard`` or ``slot`` are replaced,
+    and an empty table gives no rows.
     """
     move = unused_name(docs, "move")
     planned = _with_move(docs, *_plan(docs, layout), into=move)

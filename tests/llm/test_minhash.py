@@ -33,19 +33,28 @@ def test_classes_equal_those_of_all_pairs(spark):
 
 def test_split_groups_and_shuffled_joins_give_the_same_classes(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 16)
-    monkeypatch.setattr(groups, "MAX_UNBOUNDED_BLOCKS", 1)
+    monkeypatch.setattr(groups, "MAX_STRAY_BLOCKS", 1)
     monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", -1)
     given = copies_around_the_threshold()
     assert_rows(near_duplicates(corpus(spark, given), MinHash(3, 0.85)), brute_force.near_duplicates(given, 3, "0.85"))
 
 
-def test_documents_around_one_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 8)
-    monkeypatch.setattr(groups, "MAX_UNBOUNDED_BLOCKS", 2)
-    generator, settle, entered = random.Random(25), groups._settle, []
+def around_one_passage(generator: random.Random) -> list[str]:
     passage = prose(generator, 100)
-    given = [(number, f"{passage} {prose(generator, 13 + number % 9)}") for number in range(600)]
-    given += [(600, passage), (601, f"{given[8][1]} more")]
+    texts = [f"{passage} {prose(generator, 13 + number % 9)}" for number in range(600)]
+    return [*texts, passage, f"{texts[8]} more"]
+
+
+def linked_only_through_their_original(generator: random.Random) -> list[str]:
+    original = prose(generator, 400)
+    return [*(edited(generator, original, 9) for _ in range(400)), original]
+
+
+@pytest.mark.parametrize("crowd", [around_one_passage, linked_only_through_their_original])
+def test_a_loose_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, crowd):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(groups, "MAX_STRAY_BLOCKS", 2)
+    given, settle, entered = list(enumerate(crowd(random.Random(25)))), groups._settle, []
 
     def counted(placed, visited, *arguments):
         entered.append(placed.select(F.explode(visited)).count())
