@@ -49,7 +49,8 @@ def consecutive_readings(rows: DataFrame, series: Sequence[str], time: str, valu
     Rows of a series with the same time must be copies and count once. A series is cut by ``period``, such as
     the hour of ``time``; only each period's first and last reading meet across the cuts.
     """
-    readings = rows.select(*series, time, value, period.alias("_period"))
+    # Both uses read this one shuffle, so the rows are scanned once.
+    readings = rows.select(*series, time, value, period.alias("_period")).repartition(*series, "_period")
     in_period = Window.partitionBy(*series, "_period").orderBy(time)
     inner = readings.withColumns(
         {"previous": F.lag(value).over(in_period), "_previous_time": F.lag(time).over(in_period)}

@@ -11,6 +11,7 @@ from marquee.functions.clock import hour_start, period_start
 from marquee.functions.numbers import INFINITY, is_finite, or_zero
 from marquee.operators.ordering import consecutive_readings
 from marquee.operators.rules import CRITICAL, WARNING, Rule, broken_rules
+from marquee.operators.staging import keep
 from marquee.operators.summaries import bucket_quantiles
 
 SERIES = ("instance_name", "metric", "handler_path", "status_label", "le")
@@ -29,6 +30,7 @@ MAX_P95_SECONDS = 2.0
 MAX_ERROR_SHARE = 0.05
 MIN_CACHE_HIT_RATE = 0.7
 
+_DURATIONS = "http_request_duration_seconds_bucket"
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -66,7 +68,7 @@ def rates(samples: DataFrame) -> DataFrame:
 
 def latency_quantiles(samples: DataFrame) -> DataFrame:
     """Median, 95th and 99th percentile from histogram buckets, in five-minute windows that start every minute."""
-    buckets = _bucket_increases(samples.where(F.col("metric").endswith("_bucket")))
+    buckets = _with_bound(increases(samples.where(F.col("metric").endswith("_bucket"))))
     counts = _sliding_sums(buckets, ["metric", "handler_path", "bound"], "count")
     return bucket_quantiles(counts, ["metric", "handler_path", "window_start"], [50, 95, 99])
 
@@ -85,12 +87,14 @@ def watch_alerts(samples: DataFrame) -> DataFrame:
 
     gauge = samples.where((metric == "model_loaded") & is_finite(F.col("sample_value")))
     loaded = per_period(gauge).agg(F.min("sample_value").alias("least"))
-    buckets = _bucket_increases(samples.where(metric == "http_request_duration_seconds_bucket"))
-    latency = bucket_quantiles(per_period(buckets, "bound").agg(F.sum("increase").alias("count")), groups, [95])
-    counters = increases(samples.where(metric.isin("http_requests_total", "cache_hits_total", "cache_misses_total")))
+    watched = metric.isin(_DURATIONS, "http_requests_total", "cache_hits_total", "cache_misses_total")
+    steps = per_period(increases(samples.where(watched)), "metric", "status_label", "le")
+    totals = keep(steps.agg(F.sum("increase").alias("increase")))
+    buckets = _with_bound(totals.where(metric == _DURATIONS)).groupBy(*groups, "bound")
+    latency = bucket_quantiles(buckets.agg(F.sum("increase").alias("count")), groups, [95])
     failed = _total(F.when(F.col("status_label") == "5xx", F.col("increase")), "http_requests_total")
     hits, misses = _total("increase", "cache_hits_total"), _total("increase", "cache_misses_total")
-    shares = per_period(counters).agg(
+    shares = totals.groupBy(groups).agg(
         F.try_divide(failed, _total("increase", "http_requests_total")).alias("error_share"),
         F.try_divide(hits, hits + misses).alias("hit_rate"),
     )
@@ -112,11 +116,11 @@ def _total(value: Column | str, metric: str) -> Column:
     return or_zero(F.sum(F.when(F.col("metric") == metric, F.col(value) if isinstance(value, str) else value)))
 
 
-def _bucket_increases(samples: DataFrame) -> DataFrame:
-    """Increases with the bucket's ``bound`` as a number. Series whose label is no number are ignored."""
+def _with_bound(buckets: DataFrame) -> DataFrame:
+    """Rows with their bucket's ``bound`` as a number. Series whose label is no number are ignored."""
     label = F.col("le")
     bound = F.when(label == "+Inf", INFINITY).when(label.rlike(_NUMBER), label.try_cast("double"))
-    return increases(samples.where(bound.isNotNull())).withColumn("bound", bound)
+    return buckets.where(bound.isNotNull()).withColumn("bound", bound)
 
 
 def _sliding_sums(steps: DataFrame, groups: Sequence[str], into: str) -> DataFrame:
