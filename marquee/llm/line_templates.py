@@ -6,8 +6,9 @@ it keeps the tokens that the most different lines of the leaf have at the same p
 similarity share, ties included. Its other tokens are variable fields. Unlike merging lines one after another, this
 gives the same templates in any order and under any partitioning.
 
-Leaves are independent, so one shuffle of token hashes settles them. A leaf too large for a task is settled by the
-same rule in aggregations and joins.
+Leaves are independent, so one shuffle of token hashes settles them. A line that already recurs within one batch of
+documents sends only enough copies there to prove it. A leaf that is still too large for a task is settled by the same
+rule in aggregations and joins.
 """
 
 from __future__ import annotations
@@ -84,8 +85,20 @@ def _placed(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(tokens.astype(np.int64) << 32 | ranges(0, counts)).view(np.int64)
 
 
+def _document_ranks(kind: np.ndarray, keys: pa.RecordBatch) -> np.ndarray:
+    """For each line, how many different documents before its own have a line of the same kind."""
+    columns = [*(values(keys, name) for name in KEY), kind]
+    order, ranks = np.lexsort(columns), np.empty(len(kind), np.int64)
+    use, kinds = owners(np.diff(run_bounds(*(column[order] for column in columns)))), run_bounds(kind[order])
+    ranks[order] = use - np.repeat(use[kinds[:-1]], np.diff(kinds))
+    return ranks
+
+
 def _parsed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line that is not blank: its document, its ``number``, its ``leaf``, and hashes of it and of its tokens."""
+    """Per line that is not blank: its document, its ``number``, its ``leaf``, and hashes of it and of its tokens.
+
+    A line without tokens is known to recur, and its leaf only spreads it over the tasks.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, "bytes"):
@@ -99,11 +112,13 @@ def _parsed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
             tokens = np.where(variable, 0, words.hashes()).astype(np.int32)
             placed = _placed(tokens, counts)
             path = np.add.reduceat(placed * (ranges(0, counts) < tree.leading_tokens), first)
-            keys = rows.select(KEY).take(owners(per_text)[filled])
+            keys, line = rows.select(KEY).take(owners(per_text)[filled]), np.add.reduceat(placed, first)
+            needed = _document_ranks(line, keys) < tree.min_documents
+            leaf = np.where(needed, path + counts, values(keys, "version") + np.arange(len(line)))
             yield pa.record_batch(
                 dict(zip(KEY, keys.columns))
-                | {"number": ranges(0, per_text)[filled].astype(np.int32), "leaf": path + counts}
-                | {"line": np.add.reduceat(placed, first), "tokens": list_column(tokens, counts)}
+                | {"number": ranges(0, per_text)[filled].astype(np.int32), "leaf": leaf, "line": line}
+                | {"tokens": list_column(tokens[np.repeat(needed, counts)], counts * needed)}
             )
 
     return corpus.mapInArrow(parse, f"{KEY_SCHEMA}, number int, leaf long, line long, tokens array<int>")
@@ -123,14 +138,14 @@ def _templates(lines: pa.RecordBatch, tree: TemplateTree) -> np.ndarray:
 def _recurring_in_small_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["leaf"], "tokens", 1 << 17):
+            known = pc.list_value_length(rows["tokens"]).to_numpy() == 0
+            yield rows.select([*KEY, "number"]).filter(known)
             sizes = np.diff(run_bounds(values(rows, "leaf")))
-            rows = rows.filter(np.repeat(sizes >= tree.min_documents, sizes))
+            rows = rows.filter(np.repeat(sizes >= tree.min_documents, sizes) & ~known)
             _, first, line = np.unique(values(rows, "line"), return_index=True, return_inverse=True)
-            _, template = np.unique(_templates(rows.take(first), tree)[line], return_inverse=True)
-            uses = [values(rows, name) for name in KEY] + [template]
-            order = np.lexsort(uses)
-            documents = np.bincount(template[order][run_bounds(*(column[order] for column in uses))[:-1]])
-            yield rows.select([*KEY, "number"]).filter(documents[template] >= tree.min_documents)
+            template = _templates(rows.take(first), tree)[line]
+            recurring = template[_document_ranks(template, rows) == tree.min_documents - 1]
+            yield rows.select([*KEY, "number"]).filter(np.isin(template, recurring))
 
     return lines.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(settle, f"{KEY_SCHEMA}, number int")
 
