@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -33,6 +33,7 @@ from marquee.operators.staging import keep, spread
 SMOOTHING = 0.1
 # The counts of this many frequent tokens travel to every task; all other counts are joined.
 BROADCAST_TOKENS = 1 << 18
+_COPIES_ADDED_AT_ONCE = 4
 # A token's last eight bits are its shape: how it ends, and a hash of how it begins.
 _SHAPES = 256
 _ENDINGS = np.array([2 if byte in b".!?" else 1 if byte in b"0123456789" else 3 * (byte < 97) for byte in range(256)])
@@ -118,11 +119,12 @@ class LanguageModel:
     def _by_network(self, docs: DataFrame) -> DataFrame:
         """Scores in which the ``rare`` tokens, whose counts the tasks lack, still count as unknown."""
         network, noise = self.network, self.vocabulary.symbol_masses / self.vocabulary.smoothed_total
-        model = self.vocabulary, self.parameters, network.log_normalisers(self.parameters, noise)
+        model = astuple(self.vocabulary), self.parameters, network.log_normalisers(self.parameters, noise)
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, parameters, log_normalisers = shared.value
+            fields, parameters, log_normalisers = shared.value
+            vocabulary = Vocabulary(*fields)
             counts = np.append(vocabulary.counts, 0)
             base = np.log10((counts + SMOOTHING) / vocabulary.smoothed_total)
             for rows in pieces(batches, "bytes"):
@@ -185,10 +187,10 @@ def _vocabulary(counts: DataFrame, network: LogBilinear) -> Vocabulary:
 def _trained(
     corpus: DataFrame, vocabulary: Vocabulary, network: LogBilinear, state: np.ndarray, seed: list[int]
 ) -> np.ndarray:
-    shared = corpus.sparkSession.sparkContext.broadcast((vocabulary, state))
+    shared = corpus.sparkSession.sparkContext.broadcast((astuple(vocabulary), state))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, own, seen = shared.value[0], shared.value[1].copy(), 0
+        known, own, seen = Vocabulary(*shared.value[0]), shared.value[1].copy(), 0
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for rows in pieces(batches, "bytes"):
             _, examples = known.encode(*_tokens(rows["bytes"]), network)
@@ -198,6 +200,7 @@ def _trained(
             yield pa.record_batch({"weighted": [(seen * np.append(own, 1).astype(np.float64)).tobytes()]})
 
     copies = corpus.select("bytes").mapInArrow(train, "weighted binary").rdd
-    total = copies.treeAggregate(np.zeros(1), lambda so_far, row: so_far + np.frombuffer(row[0]), operator.add, 3)
+    depth = math.ceil(math.log(copies.getNumPartitions() + 2, _COPIES_ADDED_AT_ONCE))
+    total = copies.treeAggregate(np.zeros(1), lambda so_far, row: so_far + np.frombuffer(row[0]), operator.add, depth)
     shared.destroy()
     return (total[:-1] / total[-1]).astype(np.float32).reshape(state.shape) if total[-1] else state
