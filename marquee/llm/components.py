@@ -59,7 +59,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = edges.coalesce(parts).mapInArrow(before_shuffle, _REWRITTEN)
     part = F.explode(F.array_distinct(F.array("node_part", "parent_part"))).alias("part")
     while True:
-        merged = edges.select("node", "parent", part).groupBy("part").applyInArrow(in_part, _REWRITTEN)
+        dealt = edges.select("node", "parent", part).repartitionById(parts, "part")
+        merged = dealt.groupBy("part").applyInArrow(in_part, _REWRITTEN)
         edges, measured = keep_and_measure(merged, changed=F.bool_or("changed"))
         if not measured["changed"]:
             return edges.where("own").select(F.col("node").alias("id"), F.col("root").alias("component"))

@@ -6,15 +6,18 @@ rows that agree in both id and text share a result.
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.staging import keep_and_measure
+from marquee.operators.staging import keep_and_measure, task_count
 
 KEY = ["doc", "version"]
 KEY_SCHEMA = "doc long, version long"
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
+_ROWS_PER_TASK = (2_000, 50_000)
 _LAST_ID = (1 << 63) - 1
 
 
@@ -34,6 +37,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*columns).toDF("doc_id", *KEY, "bytes")
 
 
+def keep_compact(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store and measure narrow rows, to be read by as many tasks as their ``row_count`` needs.
+
+    Without that they would keep the many partitions that suit the corpus itself.
+    """
+    kept, measured = keep_and_measure(rows, row_count=F.count("*"), **measures)
+    # Never one: Spark would then skip the shuffles that spread the work which follows.
+    return kept.coalesce(max(task_count(rows.sparkSession, measured["row_count"], *_ROWS_PER_TASK), 2)), measured
+
+
 def lookup_table(rows: DataFrame, row_bytes: Column | None = None) -> DataFrame:
     """Store rows that will be joined to a large table: broadcast if their measured size allows, else shuffled.
 
@@ -41,7 +54,7 @@ def lookup_table(rows: DataFrame, row_bytes: Column | None = None) -> DataFrame:
     split a hot key of the other side.
     """
     size = F.lit(_ROW_OVERHEAD_BYTES) + (0 if row_bytes is None else F.coalesce(row_bytes.cast("long"), F.lit(0)))
-    kept, measured = keep_and_measure(rows, size=F.sum(size))
+    kept, measured = keep_compact(rows, size=F.sum(size))
     return kept.hint("broadcast" if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else "merge")
 
 

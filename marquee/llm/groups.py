@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import run_bounds, values, whole_groups
 from marquee.llm.components import component_labels
+from marquee.llm.documents import keep_compact
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import top_per_group
-from marquee.operators.staging import keep, keep_and_measure
 
 # Takes the payloads of several blocks and the blocks' bounds; gives the row numbers of linked pairs in each block.
 PairTest = Callable[[pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -54,21 +54,21 @@ def links_within_groups(
 
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(weight)).alias("blocks"))
     shared = skew_safe_join(members, sizes.where("size > 1"), ["group"]).withColumn("weight", weight)
-    settled, measured = keep_and_measure(with_witnesses(shared, F.lit(False)), strays=F.count_if("stray"))
+    settled, measured = keep_compact(with_witnesses(shared, F.lit(False)), strays=F.count_if("stray"))
     links = settled.select("id", "root")
     if not measured["strays"]:
         return links
 
     split, crowded = _split_members(settled)
-    if not crowded.isEmpty():
+    if crowded is not None:
         hubs = top_per_group(split.where("degree > 0"), ["group", "stray"], [F.desc("degree"), "id"], _HUBS, "hub")
         marked = split.join(hubs.select("group", "id", "hub"), ["group", "id"], "left")
-        settled = keep(with_witnesses(marked, F.col("hub").isNotNull()))
+        settled, _ = keep_compact(with_witnesses(marked, F.col("hub").isNotNull()))
         links, (split, crowded) = links.union(settled.select("id", "root")), _split_members(settled)
-    if prospects and not crowded.isEmpty():
+    if prospects and crowded is not None:
         doubtful = split.join(crowded, "group", "left_semi").drop("passive")
         hopeful = doubtful.join(prospects(doubtful.select("id").distinct()), "id")
-        split = keep(split.join(crowded, "group", "left_anti").unionByName(hopeful))
+        split, _ = keep_compact(split.join(crowded, "group", "left_anti").unionByName(hopeful))
 
     own, others = block_pairs(~F.col("stray"), F.col("passive"), F.xxhash64("id", "group"))
     tiles = F.transform(others, lambda other: F.shiftleft(F.least(own, other), 32) + F.greatest(own, other))
@@ -100,12 +100,14 @@ def _block_counts(members: DataFrame) -> DataFrame:
     return members.groupBy("group").agg(*counts).where("active_blocks + passive_blocks > 0")
 
 
-def _split_members(settled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of groups with several blocks, once each, and the groups among those that have many strays."""
+def _split_members(settled: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The members of groups with several blocks, once each, and the groups that have many strays, if any."""
     by_member = settled.where("blocks > 1").groupBy("group", "id", "weight", "blocks")
     members = by_member.agg(F.bool_and("stray").alias("stray"), F.max("degree").alias("degree"))
     members = members.withColumn("passive", F.lit(False))
-    return members, keep(_block_counts(members).where(F.col("active_blocks") > MAX_STRAY_BLOCKS).select("group"))
+    members, measured = keep_compact(members, stray_blocks=F.expr("coalesce(sum(if(stray, weight, 0)), 0)"))
+    crowded = _block_counts(members).where(F.col("active_blocks") > MAX_STRAY_BLOCKS).select("group")
+    return members, crowded if measured["stray_blocks"] > MAX_STRAY_BLOCKS and crowded.count() else None
 
 
 def _settle(placed: DataFrame, visited: Column, witness: Column, test: PairTest) -> DataFrame:

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import binary_column, joined_bytes, list_column, offsets_of, owners, pieces, ranges, run_bounds
 from marquee.llm.components import connected_components, with_least_label
-from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, select_by_key
+from marquee.llm.documents import KEY, KEY_SCHEMA, keep_compact, keyed, lookup_table, select_by_key
 from marquee.llm.groups import links_within_groups
 from marquee.llm.words import LOWER_NON_SPACE, mix, run_hashes, split_words
 from marquee.operators.joins import skew_safe_join
-from marquee.operators.staging import keep, spread
+from marquee.operators.staging import spread
 
 # What one task compares at once.
 BLOCK_DOCUMENTS = 256
@@ -199,11 +199,11 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
 
 
 def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
-    sketches = keep(sketch(docs, scheme))
+    sketches, _ = keep_compact(sketch(docs, scheme))
     shared = [F.any_value(name).alias(name) for name in ("n_shingles", "signature", "buckets")]
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")
     sets = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first, *shared)
-    sets = keep(sets.select("*", "first.*", F.monotonically_increasing_id().alias("id")).drop("first"))
+    sets, _ = keep_compact(sets.select("*", "first.*", F.monotonically_increasing_id().alias("id")).drop("first"))
 
     components = _confirmed(docs, sets, _candidates(docs, sets, scheme), scheme)
     labels = with_least_label(sets.selectExpr("id", "fingerprint", "doc_id AS least_id"), components, "least_id")
