@@ -28,13 +28,13 @@ from marquee.llm.groups import block_pairs
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.staging import keep
 
-BLOCK_NUMBERS = 1 << 19
+BLOCK_NUMBERS = 1 << 21
 MIN_PIVOTS, MAX_PIVOTS = 8, 2048
 # The pivots are fitted to a sample of at most this many vector components.
 MAX_SAMPLE_NUMBERS = 1 << 22
 _SAMPLE_PER_PIVOT = 32
 _PRODUCTS_AT_ONCE = 1 << 19
-_VISITOR_BLOCK_FACTOR = 4
+_VISITOR_BLOCK_FACTOR = 2
 # Bounds are widened by this angle, so that rounding never loses a pair.
 _MARGIN = 1e-6
 _LINKS = "id long, root long, links long"
@@ -62,9 +62,11 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.9) -> Da
         for width, count in points.groupBy(F.size("vector")).count().where("count > 1").collect()
     ]
     links = keep(reduce(DataFrame.union, found, points.selectExpr("id", "id AS root", "0L AS links").limit(0)))
-    labels = with_least_label(points, connected_components(links.select("id", "root")), "least_id")
+    fingerprint = {"high": F.xxhash64("vector"), "low": F.xxhash64(F.lit(1), "vector")}
+    components = connected_components(links.select("id", "root"))
+    labels = with_least_label(points.withColumns(fingerprint), components, "least_id")
     labels = labels.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-    return skew_safe_join(rows, labels, ["vector"], "left").selectExpr(
+    return skew_safe_join(rows.withColumns(fingerprint), labels, list(fingerprint), "left").selectExpr(
         "vec_id",
         "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
         "coalesce(least_id, vec_id) AS component_id",
