@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import let, or_empty
 from marquee.llm.batches import list_column, owners, pieces, ranges
-from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, select_by_key, text_bytes
+from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, text_bytes
+from marquee.llm.facts import Facts
 from marquee.llm.words import LOWER_ALPHANUMERIC, Words, run_hashes, split_words
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.staging import keep, keep_and_measure, spread
@@ -65,7 +66,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The documents that ``contamination`` does not flag, with all their columns."""
     flagged = _report(docs, benchmark, rule).where("contaminated").select(KEY).distinct()
-    return select_by_key(docs, lookup_table(flagged), listed=False)
+    return Facts.store(flagged).unlisted(docs)
 
 
 def _report(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:

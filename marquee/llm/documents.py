@@ -1,4 +1,4 @@
-"""Addressing documents, and joining small facts about them back to the corpus.
+"""Addressing documents, and storing narrow tables about them.
 
 A document is addressed by its id together with a hash of its text. Ids may therefore be null or repeated, and only
 rows that agree in both id and text share a result.
@@ -47,21 +47,25 @@ def keep_compact(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[s
     return kept.coalesce(max(task_count(rows.sparkSession, measured["row_count"], *_ROWS_PER_TASK), 2)), measured
 
 
-def lookup_table(rows: DataFrame, row_bytes: Column | None = None) -> DataFrame:
-    """Store rows that will be joined to a large table: broadcast if their measured size allows, else shuffled.
-
-    ``row_bytes`` is the size of a row's strings and arrays. Because the rows are stored, adaptive execution can
-    split a hot key of the other side.
-    """
+def keep_sized(rows: DataFrame, row_bytes: Column | None = None) -> tuple[DataFrame, int, int]:
+    """Store rows, and measure their number and bytes. ``row_bytes`` is the size of a row's strings and arrays."""
     size = F.lit(_ROW_OVERHEAD_BYTES) + (0 if row_bytes is None else F.coalesce(row_bytes.cast("long"), F.lit(0)))
     kept, measured = keep_compact(rows, size=F.sum(size))
-    return kept.hint("broadcast" if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else "merge")
+    return kept, measured["row_count"], measured["size"] or 0
+
 
+def is_small(size: int) -> bool:
+    """Whether a table of so many bytes may be broadcast."""
+    return size <= MAX_BROADCAST_BYTES
 
-def select_by_key(docs: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
-    """The documents, with all their columns, whose key is (or is not) ``listed`` in a stored table."""
-    doc, version = key_columns()
-    return docs.join(keys, (doc == keys["doc"]) & (version == keys["version"]), "left_semi" if listed else "left_anti")
+
+def lookup_table(rows: DataFrame, row_bytes: Column | None = None) -> DataFrame:
+    """Store rows that will be joined to a large table: broadcast if their measured size allows, else shuffled.
+
+    Because the rows are stored, adaptive execution can split a hot key of the other side.
+    """
+    kept, _, size = keep_sized(rows, row_bytes)
+    return kept.hint("broadcast" if is_small(size) else "merge")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

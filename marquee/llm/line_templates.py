@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import let, or_empty
 from marquee.llm.batches import list_column, offsets_of, owners, pieces, ranges, run_bounds, values, whole_groups
-from marquee.llm.documents import KEY, KEY_SCHEMA, key_columns, keyed, lookup_table, unused_name
+from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, unused_name
+from marquee.llm.facts import Facts
 from marquee.llm.words import NON_SPACE, mix, split_words
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.staging import keep, spread
@@ -66,10 +67,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         recurring = recurring.union(_recurring_in_large_leaves(keep(lines.join(large, "leaf", "left_semi")), tree))
 
     edit = unused_name(docs, "edit")
-    edits = lookup_table(recurring.groupBy(KEY).agg(F.collect_set("number").alias("lines")), 4 * F.size("lines"))
-    doc, version = key_columns()
-    own = (doc == F.col(f"{edit}.doc")) & (version == F.col(f"{edit}.version"))
-    marked = docs.join(edits.select(F.struct("*").alias(edit)), own, "left")
+    edits = Facts.store(recurring.groupBy(KEY).agg(F.collect_set("number").alias("lines")), 4 * F.size("lines"))
     dropped = F.sort_array(or_empty(F.col(f"{edit}.lines")))
 
     def rejoined(all_lines: Column) -> Column:
@@ -77,7 +75,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
 
     text = F.when(F.size(dropped) > 0, let(F.split("text", "\n"), rejoined)).otherwise(F.col("text"))
-    return marked.withColumns({"text": text, "dropped_lines": dropped}).drop(edit)
+    return edits.attach(docs, edit).withColumns({"text": text, "dropped_lines": dropped}).drop(edit)
 
 
 def _placed(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:

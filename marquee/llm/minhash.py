@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import binary_column, joined_bytes, list_column, offsets_of, owners, pieces, ranges, run_bounds
 from marquee.llm.components import connected_components, with_least_label
-from marquee.llm.documents import KEY, KEY_SCHEMA, keep_compact, keyed, lookup_table, select_by_key
+from marquee.llm.documents import KEY, KEY_SCHEMA, keep_compact, keyed
+from marquee.llm.facts import Facts
 from marquee.llm.groups import links_within_groups
 from marquee.llm.words import LOWER_NON_SPACE, mix, run_hashes, split_words
 from marquee.operators.joins import skew_safe_join
@@ -191,11 +192,11 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns. Rows equal in id and text stay once."""
     verdicts = _classes(docs, scheme).groupBy(*KEY, "kept").count()
-    touched = lookup_table(verdicts.where("NOT kept OR count > 1"))
-    untouched, repeated = select_by_key(docs, touched, listed=False), touched.where("kept")
-    if repeated.isEmpty():
+    touched = Facts.store(verdicts.where("NOT kept OR count > 1"))
+    untouched, repeated = touched.unlisted(docs), touched.where("kept")
+    if repeated.rows.isEmpty():
         return untouched
-    return untouched.union(select_by_key(docs, repeated, listed=True).dropDuplicates(["doc_id", "text"]))
+    return untouched.union(repeated.listed(docs).dropDuplicates(["doc_id", "text"]))
 
 
 def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
@@ -229,11 +230,11 @@ def _candidates(docs: DataFrame, sets: DataFrame, scheme: MinHash) -> DataFrame:
 
 def _confirmed(docs: DataFrame, sets: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
     """The components that the full sets give inside each cluster of candidates."""
-    members = lookup_table(sets.select("id", *KEY, "n_shingles").join(candidates.toDF("id", "group"), "id"))
-    texts = keyed(docs).join(members, KEY).select("id", F.col("bytes").alias("payload"))
+    members = Facts.store(sets.select("id", *KEY, "n_shingles").join(candidates.toDF("id", "group"), "id"))
+    texts = members.with_texts(docs).select("id", F.col("bytes").alias("payload"))
     return connected_components(
         links_within_groups(
-            members.select("group", "id", "n_shingles"),
+            members.rows.select("group", "id", "n_shingles"),
             F.least(F.lit(1.0), F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.col("n_shingles") / BLOCK_SHINGLES)),
             lambda placed: placed.join(texts, "id"),
             scheme.linked_pairs,
@@ -254,10 +255,10 @@ def _prospects(docs: DataFrame, sets: DataFrame, scheme: MinHash, ids: DataFrame
             shingles, sizes = scheme.shingle_sets(rows["bytes"])
             yield pa.record_batch({"shingle": shingles.view(np.int64), "id": rows["id"].take(owners(sizes))})
 
-    chosen = lookup_table(sets.select("id", *KEY, "n_shingles").join(ids, "id"))
-    held = keyed(docs).join(chosen, KEY).select("id", "bytes").mapInArrow(listed, "shingle long, id long")
+    chosen = Facts.store(sets.select("id", *KEY, "n_shingles").join(ids, "id"))
+    held = chosen.with_texts(docs).select("id", "bytes").mapInArrow(listed, "shingle long, id long")
     holders = held.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
     own = holders.where("id = last_id").groupBy("id").count()
     shared = 1 + _ROUNDING - F.coalesce("count", F.lit(0)) / F.col("n_shingles")
     passive = shared < 2 * scheme.threshold / (1 + scheme.threshold)
-    return chosen.join(own, "id", "left").where(shared >= scheme.threshold).select("id", passive.alias("passive"))
+    return chosen.rows.join(own, "id", "left").where(shared >= scheme.threshold).select("id", passive.alias("passive"))

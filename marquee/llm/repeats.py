@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import or_empty
 from marquee.llm.batches import joined_bytes, list_column, owners, pieces, ranges, run_bounds, values, whole_groups
-from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table
+from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, text_bytes
+from marquee.llm.facts import Facts
 from marquee.llm.suffix_array import longest_previous_factors, suffix_array
 from marquee.llm.words import mix
 from marquee.operators.staging import keep, spread
@@ -54,13 +55,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8.")
-    corpus, anchor_bytes = keyed(spread(docs)), max(8, min_bytes // 5)
+    docs = spread(docs).select("doc_id", "text")
+    corpus, anchor_bytes = keyed(docs), max(8, min_bytes // 5)
     windows = F.length("bytes") - min_bytes + 1
     everything = corpus.where(windows > 0).select(*KEY, F.array(F.lit(0), windows).alias("edges")).distinct()
     candidates = _subtract(everything, _lone_segments(_stretches(corpus, min_bytes), min_bytes, anchor_bytes))
-    segments = _distinct_segments(_stretches(corpus.join(candidates, KEY), min_bytes), min_bytes, anchor_bytes)
-    copies = _subtract(candidates, _cleared_windows(segments, min_bytes, keep_first))
-    return _cut_out(corpus.join(copies, KEY, "left"), min_bytes)
+    segments = _distinct_segments(_stretches(candidates.with_texts(docs), min_bytes), min_bytes, anchor_bytes)
+    copies = _subtract(candidates.rows, _cleared_windows(segments, min_bytes, keep_first))
+    marked = copies.attach(docs, "copied")
+    return _cut_out(marked.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"), "copied.edges"), min_bytes)
 
 
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -71,7 +74,7 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
     return cut.withColumn("bytes", F.substring("bytes", F.col("start") + 1, WINDOWS_PER_STRETCH + window - 1))
 
 
-def _subtract(outer: DataFrame, inner: DataFrame) -> DataFrame:
+def _subtract(outer: DataFrame, inner: DataFrame) -> Facts:
     """Ranges less disjoint ranges inside them: the edges that occur an odd number of times are left."""
 
     def odd_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +85,7 @@ def _subtract(outer: DataFrame, inner: DataFrame) -> DataFrame:
             yield rows.select(KEY).append_column("edges", list_column(odd.astype(np.int32), count)).filter(count > 0)
 
     together = outer.union(inner).repartition(*KEY).groupBy(KEY).agg(F.flatten(F.collect_list("edges")).alias("edges"))
-    return lookup_table(together.mapInArrow(odd_edges, _RANGES), 4 * F.size("edges"))
+    return Facts.store(together.mapInArrow(odd_edges, _RANGES), 4 * F.size("edges"))
 
 
 def _numbered_edges(rows: pa.RecordBatch) -> np.ndarray:
