@@ -5,8 +5,8 @@ windows have equal anchors wherever they stand. Consecutive windows with one anc
 
 1. One scan counts anchors. A segment whose anchor occurs once holds no repeat, which settles most of a corpus
    without moving any text.
-2. The other segments are cut out, equal ones merged, and shuffled by anchor. An anchor with too many different
-   segments is replaced by longer anchors, at last by the windows themselves, so no task gets an unbounded share.
+2. The other segments are cut out, equal ones merged, and those that share an anchor brought together. An anchor with
+   too many of them is replaced by longer anchors, at last by the windows themselves, so every task's share is bounded.
 3. Each task sorts the suffixes of its segments. A window is a later copy if its longest previous factor fills it.
 4. Every document loses the bytes of its candidate windows, except of those that the arrays found to be no copy.
 
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import or_empty
 from marquee.llm.batches import joined_bytes, list_column, owners, pieces, ranges, run_bounds, values, whole_groups
+from marquee.llm.bloom import BloomFilter
 from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, text_bytes
 from marquee.llm.facts import Facts
 from marquee.llm.suffix_array import longest_previous_factors, suffix_array
 from marquee.llm.words import mix
-from marquee.operators.staging import keep, spread
+from marquee.operators.staging import keep, keep_and_count, spread
 
 MAX_WINDOWS_PER_ANCHOR = 200_000
 _WINDOWS_PER_PERIODIC_SEGMENT = 1024
@@ -187,7 +188,15 @@ def _cleared_windows(segments: DataFrame, window: int, keep_first: bool) -> Data
             edges = list_column(pairs.ravel(), np.full(len(pairs), 2))
             yield rows.select(KEY).take(segment[first]).append_column("edges", edges)
 
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, _RANGES)
+    return reduce(DataFrame.union, (part.mapInArrow(search, _RANGES) for part in _by_anchor(segments)))
+
+
+def _by_anchor(segments: DataFrame) -> list[DataFrame]:
+    """The segments in parts where those of one anchor are adjacent. One that is alone with its anchor need not move."""
+    shared, count = keep_and_count(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
+    anchor_filter = BloomFilter.of(shared, "anchor", count)
+    moving, *alone = anchor_filter.split(segments, F.col("anchor")) if anchor_filter else [segments]
+    return [moving.repartition("anchor").sortWithinPartitions("anchor"), *alone]
 
 
 def _cut_out(marked: DataFrame, window: int) -> DataFrame:

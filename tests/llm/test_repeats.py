@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.llm import documents, repeats
+from marquee.llm import bloom, documents, repeats
 from marquee.llm.repeats import remove_repeats
 from marquee.llm.suffix_array import longest_previous_factors, suffix_array
 from tests.llm import brute_force
@@ -61,6 +61,13 @@ def test_crowded_anchors_short_stretches_and_shuffled_joins_change_nothing(spark
     assert_rows(found, brute_force.without_repeats(texts, min_bytes, keep_first))
 
 
+def test_full_bloom_filters_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BITS", -1)
+    monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", -1)
+    texts = repetitive_rows()
+    assert_rows(remove_repeats(corpus(spark, texts)), brute_force.without_repeats(texts, 200, keep_first=True))
+
+
 def test_the_first_copy_stays_and_touching_spans_merge(spark):
     texts = [(3, "-abcdefgh01234567-"), (1, "abcdefgh"), (2, "01234567")]
     expected = [(1, 8, [], b"abcdefgh"), (2, 8, [], b"01234567"), (3, 18, [{"start": 1, "end": 17}], b"--")]
