@@ -125,6 +125,24 @@ def test_late_feedback_does_not_revive_a_withdrawn_rating(spark, tmp_path):
         ) == [(2, 4.0)]
 
 
+@pytest.mark.parametrize("large_from", [0, 1 << 60])
+def test_an_update_writes_only_the_ratings_that_change(spark, tmp_path, monkeypatch, large_from):
+    monkeypatch.setattr("marquee.operators.joins.LARGE_TABLE_BYTES", large_from)
+    table = str(tmp_path / "table")
+
+    def update(name: str, feedback: list[dict], movies: list[int]) -> list[tuple]:
+        catalogue = write_table(tmp_path / name / "movies.parquet", "movies", [{"id": n, "title": ""} for n in movies])
+        arrived = write_table(tmp_path / name / "ratings.parquet", "ratings", feedback)
+        return rows(run_ratings_update(spark, arrived, catalogue, table), "user_id", "movie_id", "rating")
+
+    first = [rating(0, 1, 1, 9.0), rating(1, 1, 4, 8.0), rating(2, 2, 1, 7.0)]
+    update("first", [*first, rating(3, 3, 2, 6.0), rating(4, 4, 3, 5.0)], movies=[1, 2, 4])
+    standing = update("second", [first[1], rating(5, 1, 1, 2.0)], movies=[1, 3, 4])
+    assert standing == [(1, 1, 2.0), (1, 4, 8.0), (2, 1, 7.0), (4, 3, 5.0)]
+    written = spark.read.parquet(Table(spark, table).versions.latest().path)
+    assert rows(written, "rating_id", "is_current") == [(3, False), (4, True), (5, True)]
+
+
 def test_biases_converge_on_separate_dense_communities(spark):
     rng = random.Random(4)
     sizes = {0: (60, 4), 100: (5, 50), 200: (1, 1)}
