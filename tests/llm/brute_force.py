@@ -147,3 +147,30 @@ def water_filled(sizes: dict, weights: dict, budget: float, max_epochs: float) -
         targets |= clamped or shares
         left -= sum(clamped.values())
     return targets
+
+
+def conversations(turns: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    found = defaultdict(list)
+    ordered = sorted((turn is not None, turn or 0, role or "", text or "", own) for own, turn, role, text in turns)
+    for *_, role, text, own in ordered:
+        found[own].append((role, text))
+    return dict(found)
+
+
+def prefix_trie(paths: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Per node: least member, depth, that of the parent, members, children, leaves, saved tokens, who ends there."""
+    found = []
+
+    def visit(members: list[int], depth: int, text: str, parent: int | None) -> tuple[int, int]:
+        children = defaultdict(list)
+        for member in members:
+            children[paths[member][depth] if len(paths[member]) > depth else None].append(member)
+        ends = children.pop(None, [])
+        below = [visit(own, depth + 1, turn[1], members[0]) for turn, own in children.items()]
+        leaves, saved = sum(n for n, _ in below) or 1, sum(n for _, n in below) + (len(members) - 1) * len(text)
+        found.append((members[0], depth, parent, len(members), len(children), leaves, saved, ends))
+        return leaves, saved
+
+    if paths:
+        visit(sorted(paths), 0, "", None)
+    return found
