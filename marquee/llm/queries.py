@@ -11,6 +11,7 @@ from marquee.llm.line_templates import drop_template_lines
 from marquee.llm.minhash import MinHash, near_duplicates
 from marquee.llm.mixing import Recipe, cycling_weights, repetitions
 from marquee.llm.pseudonyms import pseudonymise
+from marquee.llm.quality import QualityModel
 from marquee.llm.range_join import near_duplicate_vectors
 from marquee.llm.repeats import remove_repeats
 from marquee.llm.toxicity import ToxicityModel
@@ -62,6 +63,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "score", "predicted")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a model of four fifths of the labels. Only clear junk is refused."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _id_checksum() % 5 == 0
+    model = QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scores = model.score(docs, accept_at=0.3)
+    return scores.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "score", "predicted")
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, under the key in ``KEY_SETTING``."""
     docs = pseudonymise(spread(read_table(spark, data_dir, "documents")), spark.conf.get(KEY_SETTING, SAMPLE_KEY))

@@ -67,6 +67,15 @@ def test_toxicity_is_found_in_held_out_documents(spark, data_dir, texts, labels)
     assert outcomes[1, 1] > 2 * outcomes[1, 0] and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
 
+def test_junk_is_found_in_held_out_documents(spark, data_dir, texts):
+    scored = rows(queries.quality_scores(spark, data_dir))
+    assert [row[:2] for row in scored] == [(number, checksum(number) % 5 == 0) for number in sorted(dict(texts))]
+    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in scored)
+    good = {row["doc_id"]: row["quality"] for row in read_records(data_dir, "labels")}
+    outcomes = Counter((good[n], predicted) for n, held_out, _, predicted in scored if held_out and n in good)
+    assert outcomes[0, 0] > 4 * outcomes[0, 1] and outcomes[1, 0] <= 0.02 * outcomes[1, 1]
+
+
 def test_no_card_phone_or_address_survives(spark, data_dir, texts):
     masked = dict(rows(queries.pseudonymised_documents(spark, data_dir), "doc_id", "text"))
     personal = r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b"
