@@ -2,12 +2,13 @@
 
 Each shard of the items is an inverted index that every block of queries walks, so only pairs that share a term cost
 arithmetic, and only short lists leave a task. Equal vectors are searched once. Routing by term, as ``pairs`` does, does
-not pay here: a k-th neighbour's score is too low a floor to prune by. ``champions`` trades exactness for less work.
+not pay here: a k-th neighbour's score is too low a floor to prune by. ``descent`` trades exactness for less work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable
 from marquee.operators import kernels
@@ -30,3 +31,9 @@ def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE
         decimals=COMPARISON_DECIMALS,
     )
     return queries.with_matches(merge_matches(answers, k, comparable("score")) if grid.shards > 1 else answers)
+
+
+def score_to_beat(k: int) -> Column:
+    """What a further item must exceed to matter to a row's ``matches``: a little less than its k-th that is no peer."""
+    last = F.get(F.filter("matches", lambda match: ~match["is_peer"]), k - 1)
+    return F.greatest(last["score"] - 2 * 10.0**-COMPARISON_DECIMALS, F.lit(0.0))

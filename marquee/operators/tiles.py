@@ -66,6 +66,18 @@ class Grid:
         )
 
 
+@dataclass(frozen=True)
+class PrunedSearch:
+    """The query rows with their ``matches``, and the share of all pairs of a query and a shard that was skipped."""
+
+    matched: DataFrame
+    skipped_share: float
+
+    @classmethod
+    def of(cls, matched: DataFrame, visits: int, possible_visits: int) -> PrunedSearch:
+        return cls(matched, 1 - visits / possible_visits if possible_visits else 0.0)
+
+
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
