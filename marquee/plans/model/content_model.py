@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.champions import Approximation, approximate_nearest
+from marquee.operators.clusters import nearest_by_cluster
+from marquee.operators.descent import descend
 from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep, keep_and_measure
 from marquee.operators.tfidf import TfidfSettings, Vocabulary, count_terms, fit_vocabulary
@@ -61,7 +63,7 @@ class TermCounts:
 
 @dataclass(frozen=True)
 class ContentModel:
-    """A fitted or loaded model. Only a loaded one can have ``stored_lists`` of neighbours."""
+    """A fitted or loaded model. Only a loaded one has a ``path``, and can have ``stored_lists`` of neighbours."""
 
     movies: DataFrame
     lexicon: Lexicon
@@ -72,6 +74,8 @@ class ContentModel:
     has_cards: bool
     stored_lists: DataFrame | None = None
     approximation: Approximation | None = None
+    clustered_shards: bool = False
+    path: str | None = None
 
     @classmethod
     def fit(cls, processed: DataFrame, lexicon: Lexicon, settings: TfidfSettings = TfidfSettings()) -> ContentModel:
@@ -132,8 +136,9 @@ class ContentModel:
         return self._dated_lists(self.vectors, self.vectors)
 
     def _dated_lists(self, queries: Vectors, items: Vectors) -> DataFrame:
-        dated = (vectors.with_cohort(F.col("release_year")) for vectors in (queries, items))
-        return without_self(self._search(*dated, MAX_NEIGHBOURS + 1)).select("id", "release_year", "matches")
+        dated = items.with_cohort(F.col("release_year"))
+        asking = dated if queries is items else queries.with_cohort(F.col("release_year"))
+        return without_self(self._search(asking, dated, MAX_NEIGHBOURS + 1)).select("id", "release_year", "matches")
 
     def with_cards(self, movies: DataFrame, excluding_year: DataFrame) -> ContentModel:
         """This loaded model with other card columns for its ``movies``, without training again.
@@ -152,13 +157,22 @@ class ContentModel:
         return replace(self, movies=movies.select(self.movies.columns), has_cards=True, stored_lists=lists)
 
     def approximated(self, approximation: Approximation | None) -> ContentModel:
-        """The model with neighbours from champion lists; ``None`` is the exact search."""
+        """The model with neighbours from champion lists, refined by descent up to a recall; ``None`` is exact."""
         return replace(self, approximation=approximation, stored_lists=None)
 
+    def clustered(self) -> ContentModel:
+        """The model with its exact search sharded by content. The neighbours are the same."""
+        return replace(self, clustered_shards=True)
+
     def _search(self, queries: Vectors, items: Vectors, k: int) -> DataFrame:
-        if self.approximation is None:
+        how = self.approximation
+        if how is None and self.clustered_shards:
+            return nearest_by_cluster(queries, items, k).matched
+        if how is None:
             return nearest(queries, items, k)
-        return approximate_nearest(queries, items, k, self.approximation)
+        if how.recall and queries is items:
+            return descend(items, k, how.recall, how.sample_size).matched
+        return approximate_nearest(queries, items, k, how)
 
     def write(self, path: str, with_neighbours: bool = True) -> None:
         """Write tables and parameters to a new folder. A model that only serves searches needs no neighbours."""
@@ -207,6 +221,7 @@ class ContentModel:
             has_cards=parameters["has_cards"],
             stored_lists=table("neighbours") if parameters["neighbours_per_movie"] else None,
             approximation=parameters["approximation"] and Approximation(**parameters["approximation"]),
+            path=path,
         )
 
     def save(self, folder: str, with_neighbours: bool = True) -> None:
