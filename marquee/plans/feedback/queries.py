@@ -10,7 +10,7 @@ from marquee.operators.staging import keep, spread
 from marquee.operators.vectors import ranked_matches
 from marquee.plans.features.queries import load_lexicon
 from marquee.plans.features.tags import tagged_movies
-from marquee.plans.feedback import biases, collaborative, evaluation, personal, ratings, staleness
+from marquee.plans.feedback import biases, co_likes, collaborative, comparison, evaluation, personal, ratings, staleness
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.model.queries import fitted_model
 from marquee.plans.profiling.quality import added_since
@@ -19,7 +19,9 @@ from marquee.session import new_workspace, side_by_side
 from marquee.sources.datasets import load, table_path
 
 __all__ = [
+    "co_liked_neighbours",
     "collaborative_recommendations",
+    "compare_recommenders",
     "concept_drift",
     "current_ratings",
     "hybrid_recommendations",
@@ -99,6 +101,17 @@ def collaborative_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     return _saved_factors(current).recommend(current, personal.LIST_LENGTH)
 
 
+def co_liked_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the 50 that are most often liked by the same users, as stored."""
+    return co_likes.store_co_liked(_ratings(spark, data_dir), new_workspace(spark, "co-liked"))
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, NDCG and coverage of four recommenders on the same held-out likes."""
+    current, model = side_by_side(spark, lambda: keep(_ratings(spark, data_dir)), lambda: fitted_model(spark, data_dir))
+    return comparison.compare(current, model, new_workspace(spark, "comparison"))
+
+
 def new_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten never-rated movies that are most like what they like."""
     current, model = side_by_side(spark, lambda: keep(_ratings(spark, data_dir)), lambda: fitted_model(spark, data_dir))

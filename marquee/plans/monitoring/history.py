@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.clock import parse_iso_time
 from marquee.operators.joins import narrowed_to
 from marquee.operators.ranking import top_per_group
 from marquee.operators.staging import keep
 from marquee.plans.monitoring import cycles
 from marquee.sources.datasets import read_input
 from marquee.sources.files import Location
+from marquee.sources.partitioned import PartitionedTable, Partitioning
 from marquee.sources.schemas import TABLE_SCHEMAS, SchemaError, require_columns
-from marquee.sources.tables import Table, Versions
+from marquee.sources.tables import Table, Versions, no_rows
 
 KEPT_CYCLES = 1000
 _SUMMARIES = "summaries"
@@ -42,16 +44,22 @@ def history_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, HISTORY_SCHEMA, file_format="json")
 
 
+def _by_day(spark: SparkSession, path: str) -> PartitionedTable:
+    schema = cycles.summarised(no_rows(spark, TABLE_SCHEMAS["monitor_cycles"])).schema
+    return PartitionedTable(spark, path, schema, Partitioning.by_day("ts"))
+
+
 def run_recording(spark: SparkSession, probe_results: str, history: str, kept_cycles: int = KEPT_CYCLES) -> DataFrame:
     """Add cycles with their probes, summary and alerts to the history, trim it per server, and give it back.
 
-    The summaries of all cycles are kept beside it, so that reports never depend on the trimming.
+    The summaries of all cycles are kept beside it, by day, so that reports never depend on the trimming.
     """
-    table, summaries = history_table(spark, history), Table(spark, f"{history}/{_SUMMARIES}")
+    table, summaries = history_table(spark, history), _by_day(spark, f"{history}/{_SUMMARIES}")
     raw = read_input(spark, probe_results, "monitor_cycles")
     new = cycles.summarised(raw)
     if summaries.exists():
-        new = new.join(narrowed_to(summaries.read().select("cycle_id"), raw, "cycle_id"), "cycle_id", "left_anti")
+        of_these_days = summaries.read_around(cycles.with_summary(raw)).select("cycle_id")
+        new = new.join(narrowed_to(of_these_days, raw, "cycle_id"), "cycle_id", "left_anti")
     summaries.append(new)
     arrived = cycles.with_alerts(cycles.with_summary(raw))
     known = table.read().drop("recency").unionByName(arrived).dropDuplicates(["cycle_id"])
@@ -59,19 +67,46 @@ def run_recording(spark: SparkSession, probe_results: str, history: str, kept_cy
     return table.read()
 
 
-def read_cycles(spark: SparkSession, recorded: str) -> DataFrame:
-    """The summary of every cycle at a location: a history, recorded in batch or by a stream, or raw probe results."""
+def _recorded(spark: SparkSession, recorded: str) -> PartitionedTable | DataFrame:
+    """What lies at a location: summaries by day, or plain rows of summaries or of raw probe results."""
     location, tables = Location(spark, recorded), (Table(spark, f"{recorded}/{_SUMMARIES}"), Table(spark, recorded))
     if not location.exists():
         raise FileNotFoundError(f"There are no monitoring cycles at {recorded}")
-    table = next(filter(Table.exists, tables), None)
-    if table and not Location(spark, table.versions.latest().path).has_match("*.parquet"):
-        raise SchemaError(f"The table at {recorded} is not Parquet, so it is no complete record of cycles")
+    if table := next(filter(Table.exists, tables), None):
+        newest = Location(spark, table.versions.latest().path)
+        if not newest.has_match("part-*"):
+            return _by_day(spark, table.path)
+        if not newest.has_match("*.parquet"):
+            raise SchemaError(f"The table at {recorded} is not Parquet, so it is no complete record of cycles")
     stored = table.read() if table else spark.read.parquet(recorded)
-    if "health_check" in stored.columns:
-        return cycles.summarised(stored)
-    require_columns(stored.columns, cycles.SUMMARY_COLUMNS, f"The table of cycles at {recorded}")
-    return stored.select(*cycles.SUMMARY_COLUMNS)
+    if "health_check" not in stored.columns:
+        require_columns(stored.columns, cycles.SUMMARY_COLUMNS, f"The table of cycles at {recorded}")
+    return stored
+
+
+def _summaries(stored: DataFrame) -> DataFrame:
+    return cycles.summarised(stored) if "health_check" in stored.columns else stored.select(*cycles.SUMMARY_COLUMNS)
+
+
+def read_cycles(spark: SparkSession, recorded: str) -> DataFrame:
+    """The summary of every cycle at a location: a history, recorded in batch or by a stream, or raw probe results."""
+    stored = _recorded(spark, recorded)
+    return stored.read() if isinstance(stored, PartitionedTable) else _summaries(stored)
+
+
+def read_last_day(spark: SparkSession, recorded: str, report_time: datetime | None = None) -> DataFrame:
+    """Those of the 24 hours up to the report time, by default that of the newest cycle.
+
+    Of a history, only the folders of two days are read. In raw results, the days are pushed down to the Parquet scan.
+    """
+    stored = _recorded(spark, recorded)
+    if isinstance(stored, PartitionedTable):
+        last = (report_time.date() - date(1970, 1, 1)).days if report_time else stored.last_partition() or 0
+        stored = stored.read_where(F.col("day").between(last - cycles.REPORT_SPAN.days, last))
+    elif "health_check" in stored.columns:
+        report_time = report_time or stored.agg(F.max(parse_iso_time(F.col("checked_at")))).first()[0] or datetime.max
+        stored = stored.where(F.col("checked_at") >= (report_time - cycles.REPORT_SPAN).date().isoformat())
+    return cycles.last_day(_summaries(stored), report_time)
 
 
 def publish_report(alerted: DataFrame, output: str, report_time: datetime | None = None) -> DataFrame:
@@ -88,8 +123,8 @@ def publish_report(alerted: DataFrame, output: str, report_time: datetime | None
 
 
 def run_report(spark: SparkSession, recorded: str, output: str, report_time: datetime | None = None) -> DataFrame:
-    """Publish the daily report from all cycles in a history or in raw probe results."""
-    return publish_report(cycles.with_alerts(read_cycles(spark, recorded)), output, report_time)
+    """Publish the daily report from the last day's cycles in a history or in raw probe results."""
+    return publish_report(cycles.with_alerts(read_last_day(spark, recorded, report_time)), output, report_time)
 
 
 def _report_lines(servers: DataFrame, alerts: DataFrame) -> DataFrame:

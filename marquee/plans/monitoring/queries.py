@@ -36,7 +36,8 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's last ten alerts of the past 24 hours."""
-    alerts = cycles.latest_alerts(cycles.with_alerts(cycles.last_day(probe_summary(spark, data_dir))))
+    recent = history.read_last_day(spark, table_path(data_dir, "monitor_cycles"))
+    alerts = cycles.latest_alerts(cycles.with_alerts(recent))
     return alerts.select("instance_name", "recency", "cycle_id", "ts", "alert_type", "severity")
 
 

@@ -200,7 +200,8 @@ class Table:
         return newest.unionByName(self._scan(versions[:first_upsert]).join(changes, self.key, "left_anti"))
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.load([version.path for version in versions], self.file_format, self.schema)
+        folders = [version.path for version in versions]
+        return self.spark.read.load(folders, self.file_format, self.schema, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str, label: str = "", merging: int = 0) -> int:
         self.schema = self.schema or rows.schema
@@ -208,12 +209,12 @@ class Table:
         counted = rows.observe(observation, F.count("*").alias("rows"))
         based_on, self._last_read = self._last_read, None
         with self.versions.writing(kind, label, based_on, merging) as folder:
-            if self.file_format == "json":
-                write_json(counted, folder)
-            else:
-                counted.write.save(folder, self.file_format)
+            self._save(counted, folder)
         return observation.get["rows"]
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        return write_json(rows, folder) if self.file_format == "json" else rows.write.save(folder, self.file_format)
+
 
 def write_json(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write UTF-8 JSON lines to a new folder, keeping null fields and microseconds."""

@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators import champions, kernels, term_join, tiles
+from marquee.operators import champions, descent, kernels, term_join, tiles
 from marquee.operators.champions import Approximation
-from marquee.operators.factors import top_inner_products
+from marquee.operators.clusters import nearest_by_cluster
+from marquee.operators.cooccurrence import co_occurring
+from marquee.operators.factors import search_by_cones, top_inner_products
 from marquee.operators.pairs import greatest_cosine, pair_moments, pairs_above
 from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep
@@ -162,3 +164,85 @@ def test_top_inner_products_skip_exclusions(spark, per_shard):
     found = top_inner_products(*tables, pairs, 10, (per_shard, per_shard))
     expected = best_of(np.where(excluded, -np.inf, users @ items.T), 10, floor=-np.inf)
     assert_rows(as_lists(found), [row for row in expected if row[1]])
+
+
+def topical_rows(count: int, topics: int, terms: int, seed: int, shared_terms: bool) -> np.ndarray:
+    """Unit vectors that draw their terms from one topic's each. A tenth of them are equal."""
+    rng, matrix = np.random.default_rng(seed), np.zeros((count, terms))
+    apart = np.arange(terms).reshape(topics, -1)
+    own = [rng.choice(terms, 25, replace=False) for _ in range(topics)] if shared_terms else apart
+    for row, topic in zip(matrix, rng.integers(topics, size=count)):
+        row[rng.choice(own[topic], 9)] = rng.random(9) + 0.5
+    matrix[::10] = matrix[0]
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def recall_of(matched, matrix: np.ndarray, k: int) -> float:
+    """The share of the true matches in the lists, after checking their scores."""
+    scores, hits, wanted = matrix @ matrix.T * (1 - np.eye(len(matrix))), 0, 0
+    found = rows(as_lists(without_self(matched, k)))
+    for (query, ids, similarities), (_, _, truth) in zip(found, best_of(scores, k), strict=True):
+        assert len(set(ids)) == len(ids) and similarities == pytest.approx(scores[query, ids].tolist())
+        hits, wanted = hits + sum(value > truth[-1] - 1e-9 for value in similarities), wanted + len(truth)
+    return hits / wanted
+
+
+def test_descent_lifts_shallow_champion_lists_to_the_recall_at_any_tile_size(spark, monkeypatch):
+    matrix = topical_rows(2000, 40, 200, seed=4, shared_terms=True)
+    vectors = Vectors.kept(frame(spark, SCHEMA, records(matrix)))
+    found = descent.descend(vectors, 11, 0.9, sample_size=400)
+    assert recall_of(champions.approximate_nearest(vectors, vectors, 11, Approximation(depth=11)), matrix, 10) < 0.6
+    assert found.depth == 11 and found.rounds > 0 and recall_of(found.matched, matrix, 10) >= 0.9
+    monkeypatch.setattr(descent, "_ENTRIES_PER_TILE", 20_000)
+    assert_rows(as_lists(descent.descend(vectors, 11, 0.9, 400, 7000).matched), rows(as_lists(found.matched)))
+
+
+def test_descent_deepens_its_seeds_where_neighbours_tell_nothing(spark, monkeypatch):
+    monkeypatch.setattr(descent, "FOLLOWED_LINKS", 1)
+    matrix = unit_rows(600, 60, 0.08, seed=2)
+    vectors = Vectors.kept(frame(spark, SCHEMA, records(matrix))).with_cohort(F.col("id") % 3)
+    found = descent.descend(vectors, 4, 0.97)
+    assert found.depth > 4 and recall_of(found.matched, matrix, 3) >= 0.97
+
+
+def test_no_circle_of_a_hub_outgrows_its_bound_and_every_follower_has_one(spark):
+    lists = spark.range(3000).selectExpr("id AS query", "array(named_struct('id', 0L)) AS matches")
+    circles = descent._circles(lists, 1).toArrow().to_pandas()
+    assert circles.id.nunique() == 3000 and circles.groupby("circle").size().max() <= 5 * descent.FOLLOWED_LINKS
+
+
+@pytest.mark.parametrize(("shared_terms", "least_skipped"), [(False, 0.8), (True, 0)], ids=["apart", "overlapping"])
+def test_clustered_shards_give_the_exact_lists_and_skip_what_they_can(spark, shared_terms, least_skipped):
+    matrix = np.vstack([topical_rows(1200, 12, 240, seed=5, shared_terms=shared_terms), np.zeros((2, 240))])
+    vectors = Vectors.kept(frame(spark, SCHEMA, records(matrix))).with_cohort(F.col("id") % 2)
+    found = nearest_by_cluster(vectors, vectors, 7, shard_size=500)
+    matched, scores, cohorts = keep(found.matched), matrix @ matrix.T, np.arange(len(matrix)) % 2
+    assert_rows(as_lists(matched.withColumn("matches", F.slice("matches", 1, 7))), best_of(scores, 7))
+    others = matched.withColumn("matches", F.filter("matches", lambda match: ~match["is_peer"]))
+    assert_rows(as_lists(others), best_of(scores * (cohorts[:, None] != cohorts), 7))
+    assert found.skipped_share >= least_skipped
+
+
+def test_cones_skip_most_shards_of_factors_that_are_equally_long(spark):
+    users, items = (np.random.default_rng(seed).normal(size=(count, 4)) for seed, count in ((6, 200), (7, 4000)))
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    tables = (frame(spark, "id bigint, factors array<double>", enumerate(side.tolist())) for side in (users, items))
+    found = search_by_cones(*tables, frame(spark, "query bigint, id bigint", []), 10, (125, 125))
+    assert_rows(as_lists(found.matched), best_of(users @ items.T, 10, floor=-np.inf))
+    assert found.skipped_share > 0.8
+
+
+@pytest.mark.parametrize("bounds", [(10**6, 10**4), (700, 9)], ids=["one block", "hot item and user split"])
+def test_co_occurring_items_equal_a_dense_product(spark, monkeypatch, bounds):
+    monkeypatch.setattr(tiles, "_MAX_TASKS", 5)
+    chosen = np.random.default_rng(8).random((300, 80)) < 0.06
+    chosen[:, 0], chosen[0], chosen[:, 5] = True, True, chosen[:, 4]
+    shared = chosen.T.astype(int) @ chosen
+    scores = shared / np.sqrt(np.outer(*[shared.diagonal()] * 2)) * (shared >= 3) * (1 - np.eye(80))
+    expected = [
+        (item, rank, other, int(shared[item, other]), score)
+        for item, *best in best_of(scores, 6)
+        for rank, (other, score) in enumerate(zip(*best), 1)
+    ]
+    choices = frame(spark, "user bigint, item bigint", np.argwhere(chosen).tolist())
+    assert_rows(co_occurring(choices, 6, 3, *bounds), expected)
