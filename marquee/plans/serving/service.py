@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import or_zero
 from marquee.operators.staging import keep, spread
-from marquee.plans.ingest.harvest import NOW_PLAYING, TOP_RATED
+from marquee.plans.ingest.harvest import TOP_RATED
+from marquee.plans.ingest.loading import with_own_feed
 from marquee.plans.ingest.records import accepted, parse_records, rejected
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.serving import browsing
@@ -65,11 +66,7 @@ def run_all_endpoints(
 def _parsed(landing: Landing, files: Sequence[tuple[str, str]]) -> Iterator[DataFrame]:
     """The parsed records of the files. If Spark cannot read them all, halving the list finds those at fault."""
     try:
-        records = landing.records_in(files)
-        if not landing.is_table:
-            is_recent = F.col("file_name").contains(NOW_PLAYING)
-            records = records.withColumn("feed", F.when(is_recent, NOW_PLAYING).otherwise(TOP_RATED))
-        yield keep(parse_records(spread(records)))
+        yield keep(parse_records(spread(with_own_feed(landing, files))))
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise

@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.staging import parallelism
+from marquee.sources.partitioned import PartitionedTable, Partitioning
 from marquee.sources.schemas import CATALOGUE_COLUMNS, TABLE_SCHEMAS, require_columns
-from marquee.sources.tables import Table, no_rows
+from marquee.sources.tables import no_rows
 
+# Ranges of ids, so that new releases, whose ids are close, fall together. Beyond the last folder they wrap around.
+IDS_PER_RANGE, MAX_RANGES = 1 << 18, 1024
+BY_ID_RANGE = Partitioning("id_range", f"pmod(id div {IDS_PER_RANGE}, {MAX_RANGES})")
 _MAX_CONNECTIONS = 32
 
 
-def catalogue_table(spark: SparkSession, path: str) -> Table:
+def _table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, TABLE_SCHEMAS["movies"], BY_ID_RANGE, key=["id"])
+
+
+def catalogue_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The catalogue table at ``path``, created empty if it is missing."""
-    table = Table(spark, path, TABLE_SCHEMAS["movies"], key=["id"])
+    table = _table(spark, path)
     if not table.exists():
         if table.versions.location.is_file() or table.versions.location.has_match("*.parquet"):
             raise FileExistsError(f"{path} holds plain Parquet; copy it to a table with import_catalogue first.")
@@ -24,7 +32,7 @@ def catalogue_table(spark: SparkSession, path: str) -> Table:
 
 def import_catalogue(movies: DataFrame, path: str) -> None:
     """Make the given movies the content of the catalogue table at ``path``."""
-    Table(movies.sparkSession, path).replace(conform(movies))
+    _table(movies.sparkSession, path).replace(conform(movies))
 
 
 def conform(movies: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def read_catalogue(spark: SparkSession, location: str) -> DataFrame:
     """The catalogue at a table folder, a Parquet path or a ``jdbc:`` URL, with the types it is stored in."""
     if location.startswith("jdbc:"):
         return _read_database(spark, location)
-    table = Table(spark, location, TABLE_SCHEMAS["movies"], key=["id"])
+    table = _table(spark, location)
     return table.read() if table.exists() else spark.read.parquet(location)
 
 

@@ -32,7 +32,7 @@ def start_append(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
     def append(deliveries: DataFrame, _: str) -> None:
         batch = parse_batch(feed.records_of(deliveries), catalogue)
         if batch.accepted:
-            table.append(new_movies(table.read(), batch.records))
+            table.append(new_movies(table.read_around(batch.records), batch.records))
 
     return RunningStream(start(feed.stream(pace.max_files), f"{catalogue}/append_stream", append, pace), table)
 
@@ -51,7 +51,8 @@ def start_upsert(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
     def merge(deliveries: DataFrame, _: str) -> None:
         batch = parse_batch(feed.records_of(deliveries), catalogue)
         if batch.accepted:
-            merged = keep(_merged_winners(batch.records, winners.read() if winners.exists() else None, table.read()))
+            earlier = winners.read() if winners.exists() else None
+            merged = keep(_merged_winners(batch.records, earlier, table.read_around(batch.records)))
             winners.upsert(merged)
             table.upsert(as_catalogue_rows(merged))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -103,6 +103,28 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(result: DataFrame, name: str) -> list[tuple[str, int]]:
+    """Run a query, and give the description and the value of each operator that has the named metric."""
+
+    def walk(plan) -> Iterator[tuple[str, int]]:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from walk(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+        if plan.metrics().contains(name):
+            where = plan.relation().location().rootPaths().head() if kind == "FileSourceScanExec" else plan.nodeName()
+            yield str(where), plan.metrics().apply(name).value()
+        for place in range(plan.children().size()):
+            yield from walk(plan.children().apply(place))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
+def files_read(result: DataFrame) -> dict[str, int]:
+    """Run a query, and give the number of files that it reads in each folder that it reads at all."""
+    return {folder: count for folder, count in plan_metrics(result, "numFiles") if count}
+
+
 def _sort_key(row: tuple) -> tuple:
     def ordered(value):
         return (0, value, "") if isinstance(value, int) else (1, 0, repr(value))

@@ -11,10 +11,11 @@ import pytest
 
 from marquee.plans.ingest.loading import LoadReport, rejected_table, run_append, run_upsert
 from marquee.plans.ingest.records import parse_records
-from marquee.sources.catalogue import read_catalogue
+from marquee.sources.catalogue import IDS_PER_RANGE, import_catalogue, read_catalogue
+from marquee.sources.partitioned import PartitionedTable
 from marquee.sources.tables import Table
 from marquee.streaming.catalogue import start_append
-from tests.support import frame, rows
+from tests.support import files_read, frame, rows
 
 
 def parsed(spark, bodies):
@@ -115,6 +116,8 @@ def test_a_bad_record_costs_only_itself(spark, tmp_path, as_stream):
         "lines.json": "\n".join(map(json.dumps, records(200))),
         "cut off.json": json.dumps(records(300, 101))[:-6],
         "first line cut off.json": "\n".join(['{"id": 998, "title": "no end', *map(json.dumps, records(400))]),
+        "one line.json": "".join(map(json.dumps, records(500))),
+        "line and array.json": json.dumps(records(600)[0]) + "\n" + json.dumps(records(601, 99), indent=2),
     }
     landing, catalogue = tmp_path / "landing", str(tmp_path / "catalogue")
     landing.mkdir()
@@ -124,9 +127,36 @@ def test_a_bad_record_costs_only_itself(spark, tmp_path, as_stream):
         start_append(spark, str(landing), catalogue).wait()
     else:
         run_append(spark, str(landing), catalogue)
-    assert rows(read_catalogue(spark, catalogue), "id", "title") == [(number, "}{") for number in range(500)]
+    assert rows(read_catalogue(spark, catalogue), "id", "title") == [(number, "}{") for number in range(700)]
     set_aside = ["trailing text", '{"id": 400, "title": ', '{"id": 998, "title": "no end']
     set_aside += ['{"id": 999, "popularity": NaN}']
     assert rows(rejected_table(spark, catalogue).read(), "reject_reason", "body") == [
         ("bad_json", body.strip()) for body in set_aside
     ]
+
+
+def test_a_batch_of_one_record_reads_and_writes_one_id_range(spark, tmp_path, monkeypatch):
+    ids, catalogue = [part * IDS_PER_RANGE + offset for part in range(6) for offset in (1, 2)], tmp_path / "catalogue"
+    created = datetime(2020, 1, 1)
+    import_catalogue(frame(spark, "movies", [{"id": n, "title": "old", "created_at": created} for n in ids]), catalogue)
+    deliver(tmp_path / "raw/one.json", 1, {"id": ids[6], "title": "new"})
+    opened, upsert = [], PartitionedTable.upsert
+
+    def watched_upsert(table, changed):
+        opened.append(files_read(changed))
+        return upsert(table, changed)
+
+    monkeypatch.setattr(PartitionedTable, "upsert", watched_upsert)
+    assert run_upsert(spark, str(tmp_path / "raw"), str(catalogue)) == LoadReport(1, 0, 12)
+    assert len(list(catalogue.glob("*-replace/*/*.parquet"))) == 6 and [*opened[0].values()] == [1]
+    assert [file.parent.name for file in catalogue.glob("*-upsert/*/*.parquet")] == ["id_range=3"]
+    expected = [(n, "new" if n == ids[6] else "old", created) for n in ids]
+    assert rows(read_catalogue(spark, str(catalogue)), "id", "title", "created_at") == expected
+
+
+def test_a_catalogue_from_before_the_id_ranges_takes_further_loads(spark, tmp_path):
+    catalogue, created = str(tmp_path / "catalogue"), datetime(2020, 1, 1)
+    Table(spark, catalogue).replace(frame(spark, "movies", [{"id": 1, "title": "old", "created_at": created}]))
+    deliver(tmp_path / "raw/one.json", 1, {"id": 1, "title": "new"})
+    run_upsert(spark, str(tmp_path / "raw"), catalogue)
+    assert rows(read_catalogue(spark, catalogue), "title", "created_at") == [("new", created)]

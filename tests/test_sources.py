@@ -19,7 +19,7 @@ from marquee.sources.processed import read_processed, write_processed
 from marquee.sources.run_files import RunFiles
 from marquee.sources.schemas import CATALOGUE_COLUMNS, SchemaError, require_types
 from marquee.sources.tables import ConcurrentWrite, Table
-from tests.support import frame, rows, write_table
+from tests.support import final_plan, frame, rows, write_table
 
 PAIRS = "id int, value string"
 
@@ -117,7 +117,20 @@ def test_landing_reads_arrays_and_lines_in_delivery_order(spark, tmp_path):
     assert records[0].landed_at == datetime(1970, 1, 1, 0, 16, 40)
 
 
-def test_json_files_are_cut_into_records_across_splits_and_batches(spark, tmp_path, monkeypatch):
+def test_valid_arrays_and_lines_run_no_python_and_keep_their_text(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(json_records, "_record_cutter")
+    bodies = ['{"id": 2.0,  "a": 12345678901234.123456}', '{"t": "}\\"],[{\\\\", "c": [{"n": [1, {}]}]}', "{}"] * 2000
+    (tmp_path / "a.json").write_text(" [\n" + " ,\n".join([*bodies, '"{}"', "null", "[1]"]) + "]\n")
+    (tmp_path / "b.json").write_text("[]")
+    (tmp_path / "c.jsonl").write_text("\n\n".join(bodies))
+    records = Landing(spark, str(tmp_path), "top_rated").records().orderBy("record_id")
+    assert [record.body for record in records.collect()] == [*bodies, '"{}"', "null", "[1]", *bodies]
+    assert "Arrow" not in final_plan(records)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["too large to hold", "small"])
+def test_json_files_are_cut_into_records_across_splits_and_batches(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(json_records, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
     monkeypatch.setattr(json_records, "_RECORDS_PER_BATCH", 3)
     records = [{"id": i, "title": 'é{ "},[\\' * (i % 4), "cast": [{"a": {}}, {"b": [{}]}][: i % 3]} for i in range(150)]
     layouts = {
