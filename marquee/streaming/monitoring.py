@@ -5,44 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import finite_mean, share_where
+from marquee.functions.numbers import is_finite
 from marquee.operators.rules import CRITICAL, WARNING
 from marquee.plans.monitoring.cycles import SUMMARY_COLUMNS, is_healthy, with_alerts, with_summary
 from marquee.sources.datasets import stream_input
-from marquee.sources.tables import Table
-from marquee.streaming.runner import Pace, RunningStream, append_once, keep_current, once_each, window_start
+from marquee.sources.partitioned import PartitionedTable, Partitioning
+from marquee.streaming.once import Totals, append_once, keep_totals
+from marquee.streaming.runner import Pace, RunningStream
 
 
 def _cycles(spark: SparkSession, probe_results: str, pace: Pace, *columns: str) -> DataFrame:
-    arriving = with_summary(stream_input(spark, probe_results, "monitor_cycles", pace.max_files))
-    return once_each(arriving.select(*columns), "cycle_id", "ts", pace)
+    return with_summary(stream_input(spark, probe_results, "monitor_cycles", pace.max_files)).select(*columns)
 
 
 def _alerted(cycles: DataFrame) -> DataFrame:
     severities = F.col("alerts.severity")
     worst = F.when(F.array_contains(severities, CRITICAL), CRITICAL).when(F.size(severities) > 0, WARNING)
-    return with_alerts(cycles.drop("event_time")).withColumn("worst_severity", worst)
+    return with_alerts(cycles).withColumn("worst_severity", worst)
 
 
 def start_cycle_alerts(spark: SparkSession, probe_results: str, history: str, pace: Pace = Pace()) -> RunningStream:
     """Append each cycle's summary, alerts and worst severity to the table at ``history``, once."""
     cycles = _cycles(spark, probe_results, pace, *SUMMARY_COLUMNS)
-    return append_once(cycles, _alerted, Table(spark, history, _alerted(cycles).schema), pace)
+    table = PartitionedTable(spark, history, _alerted(cycles).schema, Partitioning.by_day("ts"))
+    return append_once(cycles, "cycle_id", "ts", _alerted, table, pace)
 
 
 def start_rolling_uptime(spark: SparkSession, probe_results: str, output: str, pace: Pace = Pace()) -> RunningStream:
     """Keep each server's uptime, health latency and success rate over 24-hour windows that start every hour."""
-    measures = {
-        "cycles": F.count("*"),
-        "uptime": share_where(is_healthy()),
-        "health_ms": finite_mean("health_ms"),
-        "rec_success_rate": F.avg("rec_success_rate"),
+    observed = {
+        "uptime": F.when(is_healthy(), 1.0).otherwise(0.0),
+        "health_ms": F.when(is_finite(F.col("health_ms")), F.col("health_ms")),
+        "rec_success_rate": F.col("rec_success_rate"),
     }
+
+    def increments(cycles: DataFrame) -> DataFrame:
+        return cycles.select(
+            "instance_name",
+            F.window("ts", "24 hours", "1 hour")["start"].alias("window_start"),
+            F.lit(1).alias("cycles"),
+            *(value.alias(f"{name}_sum") for name, value in observed.items()),
+            *(value.isNotNull().cast("int").alias(f"{name}_count") for name, value in observed.items()),
+        )
+
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in observed}
+    totals = Totals(increments, ["instance_name", "window_start"], means, Partitioning.by_day("window_start"))
     needed = ("cycle_id", "instance_name", "ts", "health_status", "health_ms", "rec_success_rate")
-    windows = (
-        _cycles(spark, probe_results, pace, *needed)
-        .groupBy("instance_name", F.window("event_time", "24 hours", "1 hour"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
-    rolling = windows.select("instance_name", window_start().alias("window_start"), *measures)
-    return keep_current(rolling, ["instance_name", "window_start"], output, pace)
+    return keep_totals(_cycles(spark, probe_results, pace, *needed), "cycle_id", "ts", totals, output, pace)

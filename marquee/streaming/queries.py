@@ -54,7 +54,8 @@ def stream_service_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's call rate and server errors over sliding five-minute windows."""
-    return traffic.start_request_rates(spark, *_locations(spark, data_dir, "request_log")).result()
+    rates = traffic.start_request_rates(spark, *_locations(spark, data_dir, "request_log")).result()
+    return rates.select("endpoint", "window_start", "requests", "per_second", "server_errors", "high_error_rate")
 
 
 def stream_route_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +78,5 @@ def stream_cycle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rolling_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's rolling 24-hour uptime, hour by hour."""
-    return monitoring.start_rolling_uptime(spark, *_locations(spark, data_dir, "monitor_cycles")).result()
+    windows = monitoring.start_rolling_uptime(spark, *_locations(spark, data_dir, "monitor_cycles")).result()
+    return windows.select("instance_name", "window_start", "cycles", "uptime", "health_ms", "rec_success_rate")

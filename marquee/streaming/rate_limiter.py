@@ -1,8 +1,8 @@
 """The rate limit applied to live traffic.
 
-A keyed state function would send all calls of the busiest client through one task. Instead, each micro-batch
-goes through the batch operator, which splits such a client, together with its clients' last admitted calls. A table
-keeps those, and the last decided call, in one row per client; a batch rewrites only the rows of its own clients.
+Ordinary clients are decided in Spark's keyed state. The calls of a flood would all meet in one task there, so they go
+through the batch operator instead, which splits such a client, together with its last admitted calls. A small table
+keeps those for the flooding clients. Both kinds of state go when a client is idle.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.clock import hour_start
-from marquee.operators.joins import narrowed_to, skew_safe_join
-from marquee.operators.ranking import best_as_list
+from marquee.operators.joins import skew_safe_join
+from marquee.operators.ranking import best_as_list, first_per_group
 from marquee.operators.rate_limit import DECISION_SCHEMA, admit
 from marquee.operators.staging import broadcast_if_few, keep, keep_and_count, keep_and_measure
 from marquee.plans.traffic.calls import CALLS_PER_MINUTE
+from marquee.session import settings_applied
 from marquee.sources.datasets import stream_input
 from marquee.sources.tables import Table
-from marquee.streaming.runner import Pace, RunningStream, start
+from marquee.streaming import keyed_limiter as keyed
+from marquee.streaming.runner import Pace, RunningStream, planned_adaptively, start
 
 _CALL = ("call_id", "client_ip", "ts")
 _POSITION = "struct<ts timestamp_ntz, call_id bigint>"
@@ -33,35 +35,59 @@ def start_rate_limiter(
 
     Each client's calls must arrive in order of time and call id, as a live limiter meets them; within a micro-batch
     and between clients the order is free. A call from before its client's last decided one cannot change decisions
-    that are already out, and is set aside in the table ``out_of_order`` below ``output``.
+    that are already out, and is set aside in the table ``out_of_order`` below ``output``. A client that is
+    silent while the calls of others move on by the pace's horizon is forgotten.
     """
     decisions = Table(spark, output, DECISION_SCHEMA)
     state = Table(spark, f"{output}/clients", _STATE_SCHEMA, key=["client"])
-    client, position = F.struct("client_ip").alias("client"), F.struct("ts", "call_id")
-    is_new, is_overdue = F.col("reached").isNull() | (position > F.col("reached")), position < F.col("reached")
+    client, kind = F.struct("client_ip").alias("client"), F.col("kind")
 
-    def decide(batch: DataFrame, label: str) -> None:
-        if state.versions.has_label(label):
+    def record(batch: DataFrame, label: str) -> None:
+        stored, measured = keep_and_measure(batch, kinds=F.collect_set("kind"))
+        rows, kinds = planned_adaptively(spark, stored).select("*", client), measured["kinds"]
+        if keyed.IDLE in kinds:
+            state.replace(state.read().join(rows.where(kind == keyed.IDLE), "client", "left_anti"))
+        if keyed.UNDECIDED in kinds and state.versions.has_label(label):
             return
-        calls = batch.select(client, *_CALL)
-        active = calls.select("client").distinct()
-        known, clients = keep_and_count(narrowed_to(state.read(), active, "client").join(active, "client", "left_semi"))
-        cut_offs = broadcast_if_few(known.drop("recent"), clients)
-        calls, measured = keep_and_measure(
-            skew_safe_join(calls, cut_offs, ["client"], "left"), overdue=F.count_if(is_overdue)
-        )
-        if measured["overdue"]:
-            Table(spark, f"{output}/out_of_order").append(calls.where(is_overdue).select(*_CALL), label)
-        earlier = known.select("client.client_ip", F.inline("recent"))
-        decided = keep(admit(calls.where(is_new).select(*_CALL).unionByName(earlier), limit)).select("*", client)
-        fresh = skew_safe_join(decided, cut_offs, ["client"], "left").where(is_new)
-        decisions.append(fresh.drop("client", "reached"), label)
-        recent = best_as_list(decided.where("admitted"), ["client"], [position.desc()], limit, position, "recent")
-        ends = fresh.select("client", position.alias("reached")).union(known.drop("recent"))
-        state.upsert(ends.groupBy("client").agg(F.max("reached").alias("reached")).join(recent, "client"), label)
+        admitted = (F.col("recent_admitted") < limit).alias("admitted")
+        decided = rows.where(kind == keyed.DECIDED).select(*_CALL, "recent_admitted", admitted)
+        overdue, changed = rows.where(kind == keyed.OVERDUE).select(*_CALL), None
+        if keyed.UNDECIDED in kinds:
+            of_floods, overdue_in_floods, changed = _decide_floods(rows, state.read(), limit)
+            decided, overdue = decided.unionByName(of_floods), overdue.union(overdue_in_floods)
+        if not overdue.isEmpty():
+            Table(spark, f"{output}/out_of_order").append(overdue, label)
+        decisions.append(decided, label)
+        if changed is not None:
+            state.upsert(changed, label)
 
-    arriving = stream_input(spark, log, "request_log", pace.max_files).select(*_CALL)
-    return RunningStream(start(arriving, output, decide, pace), decisions)
+    if limit < 1:
+        raise ValueError("The limit must be at least 1.")
+    handled = keyed.decide_ordinary(stream_input(spark, log, "request_log", pace.max_files), limit, pace.horizon)
+    # With timeouts by the clock, a stream that may run batches without rows would never catch up and stop.
+    with settings_applied(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return RunningStream(start(handled, output, record, pace), decisions)
+
+
+def _decide_floods(rows: DataFrame, stored: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """For the undecided calls of a micro-batch: their decisions, the overdue ones, and their clients' new state."""
+    client, position, kind = F.struct("client_ip").alias("client"), F.struct("ts", "call_id"), F.col("kind")
+    is_new = F.col("reached").isNull() | (position > F.col("reached"))
+    remembered = rows.where(kind.isin(keyed.ADMITTED_BEFORE, keyed.REACHED_BEFORE)).groupBy("client")
+    admissions = F.collect_list(F.when(kind == keyed.ADMITTED_BEFORE, position))
+    handed_over = remembered.agg(F.max(position).alias("reached"), admissions.alias("recent"))
+    undecided = rows.where(kind == keyed.UNDECIDED).select("client", *_CALL)
+    active = stored.unionByName(handed_over).join(undecided.select("client").distinct(), "client", "left_semi")
+    known, clients = keep_and_count(first_per_group(active, ["client"], [F.desc("reached")]))
+    cut_offs = broadcast_if_few(known.drop("recent"), clients)
+    calls = skew_safe_join(undecided, cut_offs, ["client"], "left")
+    earlier = known.select("client.client_ip", F.inline("recent"))
+    decided = keep(admit(calls.where(is_new).select(*_CALL).unionByName(earlier), limit)).select("*", client)
+    fresh = skew_safe_join(decided, cut_offs, ["client"], "left").where(is_new)
+    recent = best_as_list(decided.where("admitted"), ["client"], [position.desc()], limit, position, "recent")
+    ends = fresh.select("client", position.alias("reached")).union(known.drop("recent"))
+    changed = ends.groupBy("client").agg(F.max("reached").alias("reached")).join(recent, "client")
+    return fresh.drop("client", "reached"), calls.where(position < F.col("reached")).select(*_CALL), changed
 
 
 def hourly_refusals(decisions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What all streams share: pacing, state settings, deduplication and keeping an aggregate table current."""
+"""What all streams share: pacing, state settings and keeping an aggregate table current."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.clock import as_instant, as_utc
-from marquee.operators.staging import keep, parallelism
+from marquee.operators.staging import parallelism
 from marquee.session import is_local, settings_applied
 from marquee.sources.files import Location
 from marquee.sources.tables import Table, no_rows
@@ -28,22 +28,24 @@ class Pace:
     """How a stream runs.
 
     ``interval``, such as '1 minute', keeps it running; without one it works off what is there and stops.
-    ``max_files`` bounds a micro-batch. ``max_lateness``, such as '3 days', sets a watermark: state older than
-    that is dropped, and so are rows that come later, which ``RunningStream.wait`` reports. Without it every late row
-    counts, and state only grows.
+    ``max_files`` bounds a micro-batch. State reaches back by the ``horizon``; rows that are later than that still
+    count, but cost a lookup. With ``max_lateness``, such as '3 days', rows that are later than that are dropped
+    instead, which ``RunningStream.wait`` reports.
     """
 
     interval: str | None = None
     max_files: int | None = None
     max_lateness: str | None = None
+    horizon: str = "6 hours"
 
 
 @dataclass(frozen=True)
 class RunningStream:
-    """A started stream and the table that it keeps."""
+    """A started stream and the table that it keeps. One that ``corrects_late`` rows loses none to its watermark."""
 
     query: StreamingQuery
     table: Table
+    corrects_late: bool = False
 
     def wait(self) -> int:
         """Wait for the stream to end. Rows that it drops as too late are logged batch by batch, and counted."""
@@ -51,7 +53,8 @@ class RunningStream:
         while not ended:
             ended = self.query.awaitTermination(_PROGRESS_POLL_SECONDS)
             for batch in (batch for batch in self.query.recentProgress if batch.batchId > reported):
-                if late := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+                late = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+                if late and not self.corrects_late:
                     logger.warning("Batch %d for %s dropped %d late rows", batch.batchId, self.table.path, late)
                     dropped, reported = dropped + late, batch.batchId
         return dropped
@@ -68,6 +71,8 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # No output waits for a watermark, so old state can go with the next rows and needs no batch of its own.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     if is_local(spark):
         # State partitions are never coalesced, and the default of 200 is far too many for one machine.
@@ -99,11 +104,6 @@ def with_event_time(rows: DataFrame, time: str, pace: Pace) -> DataFrame:
     return timed.withWatermark("event_time", pace.max_lateness) if pace.max_lateness else timed
 
 
-def once_each(rows: DataFrame, key: str, time: str, pace: Pace) -> DataFrame:
-    """Drop repeated rows. Copies share their time, and having it in the key lets a watermark clear the state."""
-    return with_event_time(rows, time, pace).dropDuplicates([key, "event_time"])
-
-
 def window_start() -> Column:
     """The zone-less start of an event-time ``window``."""
     return as_utc(F.col("window.start"))
@@ -115,15 +115,6 @@ def keep_current(aggregates: DataFrame, key: Sequence[str], output: str, pace: P
     return RunningStream(start(aggregates, output, lambda changed, _: table.upsert(changed), pace, "update"), table)
 
 
-def append_once(
-    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], table: Table, pace: Pace
-) -> RunningStream:
-    """Append what ``transform`` makes of each micro-batch to a table, exactly once."""
-
-    def append(batch: DataFrame, label: str) -> None:
-        # Storing the batch runs its stateful steps once, also for a replayed batch that needs no writing.
-        stored = keep(batch)
-        # A stateful stream's session has adaptive execution, and so skew handling, turned off. The table's has not.
-        table.append(transform(no_rows(table.spark, stored.schema).union(stored)), label)
-
-    return RunningStream(start(rows, table.path, append, pace), table)
+def planned_adaptively(spark: SparkSession, stored: DataFrame) -> DataFrame:
+    """A stored micro-batch in the given session. A stateful stream's own does not split hot join keys."""
+    return no_rows(spark, stored.schema).union(stored)

@@ -10,7 +10,8 @@ from marquee.plans.serving.recommendations import Recommender
 from marquee.plans.serving.requests import validated
 from marquee.sources.datasets import stream_input
 from marquee.sources.tables import Table
-from marquee.streaming.runner import Pace, RunningStream, append_once, once_each
+from marquee.streaming.once import append_once
+from marquee.streaming.runner import Pace, RunningStream
 
 ANSWER_SCHEMA = "request_id bigint, status string, rec_ids array<bigint>, top_similarity double"
 
@@ -33,5 +34,5 @@ def start_recommendations(
         )
 
     received = stream_input(spark, requests, "api_requests", pace.max_files)
-    distinct = once_each(received.where(F.col("endpoint") == "recommendations"), "request_id", "received_at", pace)
-    return append_once(distinct, answers, Table(spark, output, ANSWER_SCHEMA), pace)
+    asked = received.where(F.col("endpoint") == "recommendations")
+    return append_once(asked, "request_id", "received_at", answers, Table(spark, output, ANSWER_SCHEMA), pace)

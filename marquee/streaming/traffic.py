@@ -10,15 +10,17 @@ from marquee.operators.summaries import labelled_rows
 from marquee.plans.traffic.calls import is_success
 from marquee.plans.traffic.server_log import parse_lines, route
 from marquee.sources.datasets import stream_input
-from marquee.streaming.runner import Pace, RunningStream, keep_current, once_each, window_start, with_event_time
+from marquee.sources.partitioned import Partitioning
+from marquee.streaming.once import Totals, keep_totals
+from marquee.streaming.runner import Pace, RunningStream, keep_current, window_start, with_event_time
 
 RATE_WINDOW_SECONDS = 300
 MAX_ERROR_PERCENT = 5
 
 
-def _calls(spark: SparkSession, log: str, pace: Pace, *columns: str) -> DataFrame:
-    calls = stream_input(spark, log, "request_log", pace.max_files).select("call_id", "ts", *columns)
-    return once_each(calls, "call_id", "ts", pace)
+def _add_up(spark: SparkSession, log: str, output: str, pace: Pace, totals: Totals, *columns: str) -> RunningStream:
+    calls = stream_input(spark, log, "request_log", pace.max_files).select("call_id", "ts", "endpoint", *columns)
+    return keep_totals(calls, "call_id", "ts", totals, output, pace)
 
 
 def start_service_counters(spark: SparkSession, log: str, output: str, pace: Pace = Pace()) -> RunningStream:
@@ -33,28 +35,32 @@ def start_service_counters(spark: SparkSession, log: str, output: str, pace: Pac
         "search_queries": {"label": outcome, "amount": F.when(endpoint == "search", one)},
         "errors": {"label": F.col("error_type"), "amount": one},
     }
-    calls = _calls(spark, log, pace, "endpoint", "status_code", "result_count", "error_type")
-    increments = calls.select("endpoint", labelled_rows("counter_name", counters)).dropna(subset=["label", "amount"])
-    key = ["counter_name", "endpoint", "label"]
-    return keep_current(increments.groupBy(key).agg(F.sum("amount").alias("total")), key, output, pace)
+
+    def increments(calls: DataFrame) -> DataFrame:
+        labelled = calls.select("endpoint", labelled_rows("counter_name", counters)).dropna(subset=["label", "amount"])
+        return labelled.withColumnRenamed("amount", "total")
+
+    totals = Totals(increments, ["counter_name", "endpoint", "label"])
+    return _add_up(spark, log, output, pace, totals, "status_code", "result_count", "error_type")
 
 
 def start_request_rates(spark: SparkSession, log: str, output: str, pace: Pace = Pace()) -> RunningStream:
     """Keep each endpoint's call rate and server errors over five-minute windows that start every minute."""
-    windows = (
-        _calls(spark, log, pace, "endpoint", "status_code")
-        .groupBy("endpoint", F.window("event_time", f"{RATE_WINDOW_SECONDS} seconds", "1 minute"))
-        .agg(F.count("*").alias("requests"), F.count_if(F.col("status_code").between(500, 599)).alias("server_errors"))
-    )
-    rates = windows.select(
-        "endpoint",
-        window_start().alias("window_start"),
-        "requests",
-        (F.col("requests") / RATE_WINDOW_SECONDS).alias("per_second"),
-        "server_errors",
-        (F.col("server_errors") * 100 > F.col("requests") * MAX_ERROR_PERCENT).alias("high_error_rate"),
-    )
-    return keep_current(rates, ["endpoint", "window_start"], output, pace)
+
+    def increments(calls: DataFrame) -> DataFrame:
+        return calls.select(
+            "endpoint",
+            F.window("ts", f"{RATE_WINDOW_SECONDS} seconds", "1 minute")["start"].alias("window_start"),
+            F.lit(1).alias("requests"),
+            F.when(F.col("status_code").between(500, 599), 1).otherwise(0).alias("server_errors"),
+        )
+
+    rates = {
+        "per_second": F.col("requests") / RATE_WINDOW_SECONDS,
+        "high_error_rate": F.col("server_errors") * 100 > F.col("requests") * MAX_ERROR_PERCENT,
+    }
+    totals = Totals(increments, ["endpoint", "window_start"], rates, Partitioning.by_day("window_start"))
+    return _add_up(spark, log, output, pace, totals, "status_code")
 
 
 def start_route_trends(spark: SparkSession, log: str, output: str, pace: Pace = Pace()) -> RunningStream:

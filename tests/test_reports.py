@@ -8,12 +8,12 @@ import pytest
 
 from marquee.plans.feedback.evaluation import run_retrain_check
 from marquee.plans.monitoring.cycles import alert_rows, summarised, with_alerts
-from marquee.plans.monitoring.history import run_recording, run_report
+from marquee.plans.monitoring.history import read_cycles, read_last_day, run_recording, run_report
 from marquee.sources.datasets import table_path
 from marquee.sources.schemas import SchemaError
 from marquee.sources.tables import Table
 from marquee.streaming.monitoring import start_cycle_alerts
-from tests.support import assert_rows, frame, rows, run_command, write_table, write_tables
+from tests.support import assert_rows, files_read, frame, rows, run_command, write_table, write_tables
 
 
 def cycle(hour: int, status: str = "healthy") -> dict:
@@ -59,6 +59,21 @@ def test_reports_see_a_whole_busy_day_however_it_was_recorded(spark, tmp_path):
         assert_rows(rows(decision, "recent_similarity"), [(0.1,)])
 
 
+def test_the_last_day_is_read_from_two_days_of_a_long_history(spark, tmp_path):
+    times = [f"2024-01-{day:02}T{hour:02}:00:00" for day in range(1, 11) for hour in (6, 18)]
+    log = [cycle(0) | {"cycle_id": number, "checked_at": time} for number, time in enumerate([*times, "no time"])]
+    raw = write_table(tmp_path / "raw.parquet", "monitor_cycles", log)
+    recorded, streamed = str(tmp_path / "recorded"), str(tmp_path / "streamed")
+    for _ in range(2):
+        run_recording(spark, raw, recorded)
+    start_cycle_alerts(spark, raw, streamed).wait()
+    for source in (raw, recorded, streamed):
+        assert read_cycles(spark, source).count() == len(times)
+        for report_time, expected in ((None, [(18,), (19,)]), (datetime(2024, 1, 4, 6), [(5,), (6,)])):
+            recent = read_last_day(spark, source, report_time).select("cycle_id")
+            assert sum(files_read(recent).values()) <= 2 and rows(recent) == expected
+
+
 def test_a_report_on_anything_but_cycles_fails(spark, tmp_path):
     Table(spark, str(tmp_path / "json"), file_format="json").replace(spark.range(1))
     Table(spark, str(tmp_path / "other")).replace(spark.range(1))

@@ -16,13 +16,16 @@ from marquee.operators import joins
 from marquee.plans.ingest.loading import rejected_table
 from marquee.plans.ingest.queries import catalogue_copy
 from marquee.plans.model.queries import saved_model
+from marquee.session import settings_applied
 from marquee.sources.datasets import stream_input, table_path
 from marquee.sources.tables import Table
-from marquee.streaming import catalogue, monitoring, rate_limiter, runner, serving, traffic
+from marquee.streaming import catalogue, keyed_limiter, monitoring, once, rate_limiter, runner, serving, traffic
 from marquee.streaming.runner import Pace, RunningStream
 from tests.query_checks import limiter_decisions
 from tests.support import assert_rows, read_records, rows, sql_result, write_table
 
+COUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+
 
 @pytest.fixture(autouse=True)
 def large_tables(monkeypatch):
@@ -91,9 +94,7 @@ def test_batches_of_a_stateful_stream_are_planned_adaptively(spark, awkward_dir,
     def setting(batch: DataFrame) -> DataFrame:
         return batch.limit(1).select(F.lit(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")).alias("value"))
 
-    stream = runner.append_once(
-        runner.once_each(calls, "call_id", "ts", Pace()), setting, Table(spark, str(tmp_path)), Pace()
-    )
+    stream = once.append_once(calls, "call_id", "ts", setting, Table(spark, str(tmp_path)), Pace())
     assert rows(stream.result()) == [("true",)]
 
 
@@ -120,7 +121,15 @@ def test_json_files_are_appended_as_they_land(spark, tmp_path):
     assert rows(rejected_table(spark, target).read(), "reject_reason", "body") == [("no_title", '{"id": 2}')]
 
 
-def test_allowances_carry_across_batches_and_restarts(spark, tmp_path, interrupted):
+@pytest.mark.parametrize(
+    ("setting", "calls_of_a_flood"),
+    [("STRETCH", 200), ("STRETCH", 0), ("STRETCH", 15), ("STRETCH", 30), ("BATCH", 30)],
+    ids=["ordinary", "floods", "floods sooner or later", "one becomes a flood", "one is too many for its task"],
+)
+def test_allowances_carry_across_batches_and_restarts(
+    spark, tmp_path, interrupted, monkeypatch, setting, calls_of_a_flood
+):
+    monkeypatch.setattr(keyed_limiter, f"FLOOD_CALLS_PER_{setting}", calls_of_a_flood)
     start, output = datetime(2024, 3, 10, 1, 58), str(tmp_path / "out")
     calls = [
         {"call_id": i, "client_ip": ["a", "a", "b", None][i % 4], "ts": start + timedelta(seconds=i // 2 * 5)}
@@ -166,3 +175,40 @@ def test_a_lateness_bound_clears_old_state(spark, tmp_path):
     assert stream.wait() == 1
     assert rows(stream.result(), "requests") == [(1,)] * 15
     assert all(operator.numRowsRemoved for operator in stream.query.recentProgress[2].stateOperators)
+
+
+def state_sizes(stream: RunningStream) -> list[int]:
+    return [sum(operator.numRowsTotal for operator in batch.stateOperators) for batch in stream.query.recentProgress]
+
+
+def test_state_stays_flat_over_a_long_replay_and_every_late_row_counts_once(spark, tmp_path):
+    def call(day: int, number: int) -> dict:
+        ts = datetime(2024, 1, 1) + timedelta(days=day, minutes=70 * number)
+        return {"call_id": 100 * day + number, "endpoint": "search", "status_code": 200, "ts": ts}
+
+    for day in range(9):
+        late = [call(earlier, 0) for earlier in range(day - day % 3)] * 2 + [call(day // 2, 3), call(-30_000, 0)]
+        calls = [call(day, number) for number in range(1, 21)] + late
+        os.utime(write_table(tmp_path / f"log/{day}.parquet", "request_log", calls), (1000 + day,) * 2)
+    with settings_applied(spark, COUNTED_STATE):
+        stream = traffic.start_request_rates(spark, str(tmp_path / "log"), str(tmp_path / "out"), Pace(max_files=1))
+    assert stream.wait() == 0
+    assert rows(stream.result(), "requests") == [(1,)] * 5 * (9 * 20 + 6 + 1)
+    assert len(set(state_sizes(stream)[3:])) == 1 and 0 < max(state_sizes(stream)) < 35
+
+
+def test_idle_clients_are_forgotten_and_no_decision_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_limiter, "IDLE_CHECK_MILLISECONDS", 1)
+    monkeypatch.setattr(keyed_limiter, "FLOOD_CALLS_PER_STRETCH", 10)
+    log, output = [], str(tmp_path / "out")
+    for day in range(5):
+        clients = ["regular"] * 4 + [f"visitor {day} {number}" for number in range(6)] + ["flood"] * 20 * (day == 0)
+        first = datetime(2024, 1, 1 + day)
+        calls = [{"call_id": 100 * day + at, "client_ip": own, "ts": first} for at, own in enumerate(clients)]
+        os.utime(write_table(tmp_path / f"log/{day}.parquet", "request_log", calls), (1000 + day,) * 2)
+        log += calls
+    with settings_applied(spark, COUNTED_STATE):
+        stream = rate_limiter.start_rate_limiter(spark, str(tmp_path / "log"), output, 3, Pace(max_files=1))
+    assert_rows(stream.result(), limiter_decisions(log, 3))
+    assert state_sizes(stream) == [8, 14, 13, 13, 13]
+    assert rows(Table(spark, f"{output}/clients", key=["client"]).read()) == []
