@@ -11,6 +11,7 @@ from marquee.plans.serving import browsing
 from marquee.plans.serving.recommendations import Recommender
 from marquee.plans.serving.requests import invalid_requests, valid_requests
 from marquee.plans.serving.search import search, search_content, search_titles
+from marquee.plans.serving.search_index import SearchIndex
 from marquee.session import side_by_side
 from marquee.sources.datasets import read_input
 from marquee.sources.tables import Table
@@ -19,7 +20,7 @@ Answer = Callable[[DataFrame, ContentModel], DataFrame]
 
 SEARCHES: dict[str, Answer] = {
     "hybrid": search,
-    "title": lambda requests, model: search_titles(requests, model.movies),
+    "title": lambda requests, model: search_titles(requests, model.movies, SearchIndex.of(model)),
     "content": search_content,
 }
 ANSWERS: dict[str, Answer] = {

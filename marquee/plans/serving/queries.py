@@ -10,15 +10,18 @@ from marquee.operators.staging import spread
 from marquee.plans.features.queries import load_lexicon
 from marquee.plans.features.tags import movies_with_content
 from marquee.plans.ingest.records import accepted, parse_records
+from marquee.plans.model.content_model import ContentModel
 from marquee.plans.model.queries import saved_model
 from marquee.plans.serving import browsing, demand, search
 from marquee.plans.serving.answering import run_serving
 from marquee.plans.serving.requests import distinct_requests, valid_requests
+from marquee.plans.serving.search_index import SearchIndex, run_indexing
 from marquee.plans.serving.service import run_all_endpoints
 from marquee.session import new_workspace
 from marquee.sources.datasets import load, table_path
 
 __all__ = [
+    "build_search_index",
     "cache_hit_ratio",
     "catalogue_pages_by_rating",
     "content_search",
@@ -29,6 +32,7 @@ __all__ = [
     "serve_all_endpoints",
     "serve_batch_recommendations",
     "serve_hybrid_search",
+    "serve_indexed_search",
     "serve_movie_cards",
     "serve_popular_movies",
     "serve_recommendation_cards",
@@ -55,6 +59,12 @@ def _served(spark: SparkSession, data_dir: str, endpoint: str, **options) -> Dat
     return run_serving(spark, endpoint, model_folder, requests, new_workspace(spark, endpoint), **options)
 
 
+def _indexed_model(spark: SparkSession, data_dir: str) -> str:
+    model_folder = saved_model(spark, data_dir, with_neighbours=False)
+    run_indexing(spark, model_folder)
+    return model_folder
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its defaults, and the first limit that it breaks."""
     return distinct_requests(load(spark, data_dir, "api_requests")).select(
@@ -91,6 +101,18 @@ def serve_hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir, "search")
 
 
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each distinct search text, how many movies the freshly saved indexes find, and the best of them."""
+    model = ContentModel.load(spark, _indexed_model(spark, data_dir))
+    return search.match_counts(_requests(spark, data_dir, "search"), model, SearchIndex.of(model))
+
+
+def serve_indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title matches, then content matches, for each search request, from the saved indexes."""
+    requests, output = table_path(data_dir, "api_requests"), new_workspace(spark, "search")
+    return run_serving(spark, "search", _indexed_model(spark, data_dir), requests, output)
+
+
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that match each search request."""
     return search.search_titles(_requests(spark, data_dir, "search"), _model_movies(spark, data_dir))

@@ -1,4 +1,7 @@
-"""Search by title, by content, and both together. Each distinct query is answered only once."""
+"""Search by title, by content, and both together. Each distinct query is answered only once.
+
+A model with a saved ``SearchIndex`` is searched there. Any other is gone through as a whole.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +9,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import first_items
-from marquee.functions.numbers import whole_division
+from marquee.functions.numbers import comparable, or_zero, whole_division
 from marquee.functions.text import strip
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.ranking import best_as_list, top_per_group
 from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep
 from marquee.operators.substrings import contains_join
+from marquee.operators.vectors import Vectors
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.serving.requests import MAX_TOP_K
+from marquee.plans.serving.search_index import SearchIndex
 from marquee.session import side_by_side
 
 # The score of a title that equals the query, starts with it, or contains it.
 EXACT_SCORE, PREFIX_SCORE, SUBSTRING_SCORE = 1.0, 0.9, 0.7
 
 
-def _title_matches(queries: DataFrame, movies: DataFrame) -> DataFrame:
+def _title_hits(queries: DataFrame, movies: DataFrame, index: SearchIndex | None) -> DataFrame:
+    """``query``, ``id``, ``length`` and ``score`` of the titles that contain a query and could be listed."""
+    if index:
+        hits = index.titles_containing(queries)
+    else:
+        titles = movies.select("movie_id", F.lower("title"), F.length("title")).toDF("id", "lowered", "length")
+        # Of many movies with one title, only the first few can ever be listed.
+        listable = top_per_group(titles, ["lowered"], ["length", "id"], MAX_TOP_K).drop("rank")
+        kinds = {"starts": F.startswith("lowered", "query"), "equals": F.col("lowered") == F.col("query")}
+        hits = contains_join(queries, "query", listable, "lowered").withColumns(kinds)
+    score = F.when(F.col("equals"), EXACT_SCORE).when(F.col("starts"), PREFIX_SCORE).otherwise(SUBSTRING_SCORE)
+    return hits.select("query", "id", "length", score.alias("score"))
+
+
+def _title_matches(queries: DataFrame, movies: DataFrame, index: SearchIndex | None) -> DataFrame:
     """Per ``query`` with any hit, its ``title_matches``: best score first, then the shorter title, then the id."""
-    title, query = F.col("lowered"), F.col("query")
-    titles = movies.select("movie_id", F.lower("title"), F.length("title")).toDF("id", "lowered", "length")
-    # Of many movies with one title, only the first few can ever be listed.
-    listable = top_per_group(titles, ["lowered"], ["length", "id"], MAX_TOP_K).drop("rank")
-    score = F.when(title == query, EXACT_SCORE).when(title.startswith(query), PREFIX_SCORE).otherwise(SUBSTRING_SCORE)
-    hits = contains_join(queries, "query", listable, "lowered").select("query", "id", "length", score.alias("score"))
-    order = [F.desc("score"), "length", "id"]
+    hits, order = _title_hits(queries, movies, index), [F.desc("score"), "length", "id"]
     return best_as_list(hits, ["query"], order, MAX_TOP_K, F.struct("id", "score"), "title_matches")
 
 
-def _content_matches(queries: DataFrame, model: ContentModel, clean_queries: bool) -> DataFrame:
-    """Per ``query``, its ``content_matches``."""
+def _query_vectors(queries: DataFrame, model: ContentModel, clean_queries: bool = False) -> Vectors:
     texts = queries.select("query").distinct().withColumn("text", F.col("query"))
     if clean_queries:
         texts = model.lexicon.clean(texts, "query", "text", "words").withColumn("text", F.concat_ws(" ", "words"))
-    matched = nearest(model.vectorise(texts, "query", "text"), model.vectors, MAX_TOP_K)
+    return model.vectorise(texts, "query", "text")
+
+
+def _content_matches(
+    queries: DataFrame, model: ContentModel, index: SearchIndex | None, clean_queries: bool
+) -> DataFrame:
+    """Per ``query``, its ``content_matches``."""
+
+    def best(hits: DataFrame) -> DataFrame:
+        order = [comparable("score").desc(), "id"]
+        return best_as_list(hits, ["query"], order, MAX_TOP_K, F.struct("id", "score"), "matches")
+
+    vectors = _query_vectors(queries, model, clean_queries)
+    matched = index.terms.search(vectors, best) if index else nearest(vectors, model.vectors, MAX_TOP_K)
     return matched.select(F.col("id").alias("query"), F.col("matches").alias("content_matches"))
 
 
+def _query() -> Column:
+    return strip(F.lower("query_text")).alias("query")
+
+
 def _asked(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", "top_k", strip(F.lower("query_text")).alias("query"))
+    return requests.select("request_id", "top_k", _query())
 
 
 def _marked(matches: Column, source: str) -> Column:
@@ -53,20 +82,23 @@ def _marked(matches: Column, source: str) -> Column:
     return F.transform(matches, as_hit)
 
 
-def _listed(answered: DataFrame, hits: Column, movies: DataFrame) -> DataFrame:
+def _listed(answered: DataFrame, hits: Column, movies: DataFrame, index: SearchIndex | None) -> DataFrame:
     """One row per marked hit, with its rank and the movie's title."""
     placed = answered.select("request_id", F.posexplode(hits))
     ranked = placed.select("request_id", (F.col("pos") + 1).alias("rank"), "col.*")
+    if index:
+        ranked = keep(ranked)
+        movies = index.titles_of(ranked.select("movie_id"))
     titled = skew_safe_join(ranked, movies.select("movie_id", "title"), ["movie_id"])
     return titled.select("request_id", "rank", "movie_id", "title", "matched_by", "score")
 
 
-def search_titles(requests: DataFrame, movies: DataFrame) -> DataFrame:
+def search_titles(requests: DataFrame, movies: DataFrame, index: SearchIndex | None = None) -> DataFrame:
     """The movies whose title equals, starts with or contains each query, ignoring case and outer white space."""
-    asked, titles = _asked(requests), keep(movies.select("movie_id", "title"))
-    answered = skew_safe_join(asked, _title_matches(asked, titles), ["query"])
+    asked, titles = _asked(requests), movies if index else keep(movies.select("movie_id", "title"))
+    answered = skew_safe_join(asked, _title_matches(asked, titles, index), ["query"])
     hits = _marked(first_items(F.col("title_matches"), F.col("top_k")), "title")
-    return _listed(answered, hits, titles).drop("matched_by")
+    return _listed(answered, hits, titles, index).drop("matched_by")
 
 
 def search_content(requests: DataFrame, model: ContentModel, clean_queries: bool = False) -> DataFrame:
@@ -75,10 +107,10 @@ def search_content(requests: DataFrame, model: ContentModel, clean_queries: bool
     A query is weighted as typed. With ``clean_queries`` it is first cleaned like an overview, so that a plural
     finds the lemma in the tags.
     """
-    asked = _asked(requests)
-    answered = skew_safe_join(asked, _content_matches(asked, model, clean_queries), ["query"])
+    asked, index = _asked(requests), SearchIndex.of(model)
+    answered = skew_safe_join(asked, _content_matches(asked, model, index, clean_queries), ["query"])
     hits = _marked(first_items(F.col("content_matches"), F.col("top_k")), "content")
-    return _listed(answered, hits, model.movies).drop("matched_by").withColumnRenamed("score", "similarity")
+    return _listed(answered, hits, model.movies, index).drop("matched_by").withColumnRenamed("score", "similarity")
 
 
 def search(requests: DataFrame, model: ContentModel, clean_queries: bool = False) -> DataFrame:
@@ -86,11 +118,11 @@ def search(requests: DataFrame, model: ContentModel, clean_queries: bool = False
 
     Without a title hit, or with room for one movie only, the whole list comes from content.
     """
-    asked = keep(_asked(requests))
+    asked, index = keep(_asked(requests)), SearchIndex.of(model)
     titles, contents = side_by_side(
         requests.sparkSession,
-        lambda: _title_matches(asked, model.movies),
-        lambda: _content_matches(asked, model, clean_queries),
+        lambda: _title_matches(asked, model.movies, index),
+        lambda: _content_matches(asked, model, index, clean_queries),
     )
     half, by_title = whole_division(F.col("top_k"), 2).cast("int"), F.col("by_title")
     answered = skew_safe_join(asked, contents.join(titles, "query", "left"), ["query"])
@@ -99,4 +131,21 @@ def search(requests: DataFrame, model: ContentModel, clean_queries: bool = False
         first_items(F.col("content_matches"), F.when(F.size(by_title) > 0, half).otherwise(F.col("top_k"))),
         lambda match: ~F.array_contains(by_title["id"], match["id"]),
     )
-    return _listed(halved, F.concat(_marked(by_title, "title"), _marked(by_content, "content")), model.movies)
+    return _listed(halved, F.concat(_marked(by_title, "title"), _marked(by_content, "content")), model.movies, index)
+
+
+def match_counts(requests: DataFrame, model: ContentModel, index: SearchIndex) -> DataFrame:
+    """Per distinct ``query_text``: how many movies match it by title and by content, and the best of each kind."""
+
+    def counted(hits: DataFrame, kind: str, *order: Column | str) -> DataFrame:
+        best = F.min_by("id", F.struct(-comparable("score"), *order, "id"))
+        return hits.groupBy("query").agg(F.count("*").alias(f"{kind}_matches"), best.alias(f"best_{kind}_id"))
+
+    asked = keep(requests.select("query_text").distinct().select("*", _query()))
+    titles, contents = side_by_side(
+        requests.sparkSession,
+        lambda: counted(_title_hits(asked, model.movies, index), "title", "length"),
+        lambda: index.terms.search(_query_vectors(asked, model), lambda hits: counted(hits, "content")),
+    )
+    both = skew_safe_join(asked, titles.join(contents.withColumnRenamed("id", "query"), "query", "right"), ["query"])
+    return both.drop("query").withColumns({name: or_zero(name) for name in ("title_matches", "content_matches")})

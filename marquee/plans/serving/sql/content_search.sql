@@ -1,14 +1,6 @@
--- uses: model_movies, tfidf_vocabulary, tfidf_weights
--- uses: term_counts as query_terms with search_texts for model_movies
-WITH query_weights AS (
-    SELECT movie_id AS request_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY movie_id)) AS weight
-    FROM (SELECT *, (1 + ln(term_count)) * idf AS raw FROM query_terms JOIN tfidf_vocabulary USING (term))
-), hits AS (
-    SELECT request_id, movie_id, sum(q.weight * w.weight) AS similarity
-    FROM query_weights q JOIN tfidf_weights w USING (term) GROUP BY ALL
-)
+-- uses: model_movies, search_texts, content_hits
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity, 9) DESC, h.movie_id)::INT
            AS rank,
        h.movie_id, title, similarity
-FROM hits h JOIN model_movies USING (movie_id) JOIN search_texts s ON s.movie_id = request_id
+FROM content_hits h JOIN model_movies USING (movie_id) JOIN search_texts s ON s.movie_id = request_id
 QUALIFY rank <= top_k
