@@ -6,13 +6,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.features.exports import run_light_features
 from marquee.plans.features.preprocessing import run_preprocessing
+from marquee.plans.feedback.co_likes import run_co_likes
 from marquee.plans.feedback.collaborative import run_factor_training
+from marquee.plans.feedback.comparison import run_comparison
 from marquee.plans.feedback.evaluation import run_promotion, run_retrain_check
 from marquee.plans.feedback.personal import run_personal_lists
 from marquee.plans.feedback.ratings import run_ratings_update
@@ -20,10 +23,12 @@ from marquee.plans.ingest.harvest import run_recent_harvest, run_top_rated_harve
 from marquee.plans.ingest.loading import run_append, run_upsert
 from marquee.plans.model.refresh import EmptyCatalogue, artifact_status, run_bootstrap, run_refresh
 from marquee.plans.model.training import read_training_report, run_training
+from marquee.plans.model.updating import run_model_update
 from marquee.plans.monitoring.history import run_recording, run_report
 from marquee.plans.profiling.quality import check_expectations
 from marquee.plans.serving.answering import run_serving
 from marquee.plans.serving.browsing import CATALOGUE_PAGE_SIZE, rating_page
+from marquee.plans.serving.search_index import run_indexing
 from marquee.plans.serving.service import run_all_endpoints
 from marquee.plans.traffic.calls import run_load_report
 from marquee.queries import QUERIES
@@ -83,6 +88,8 @@ JOBS: dict[str, Callable] = {
     "preprocess": run_preprocessing,
     "light-features": run_light_features,
     "train": run_training,
+    "update-model": run_model_update,
+    "index": run_indexing,
     "model-report": read_training_report,
     "bootstrap": run_bootstrap,
     "refresh": run_refresh,
@@ -92,6 +99,8 @@ JOBS: dict[str, Callable] = {
     "update-ratings": run_ratings_update,
     "train-factors": run_factor_training,
     "personal-lists": run_personal_lists,
+    "co-liked": run_co_likes,
+    "compare": run_comparison,
     "promote": run_promotion,
     "retrain-check": run_retrain_check,
     "record-cycles": run_recording,
@@ -128,6 +137,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument("--interval", help="keep running, with a micro-batch this often, such as '1 minute'")
         command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
         command.add_argument("--max-lateness", help="drop state and rows older than this, such as '3 days'")
+        command.add_argument("--horizon", default=Pace.horizon, help="how far back the state reaches")
     elif parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, type=convert)
     elif parameter.default is False:
@@ -139,7 +149,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 def run(spark: SparkSession, job: str, **arguments) -> None:
     """Run a job with parsed arguments and print what it gives."""
     if "interval" in arguments:
-        arguments["pace"] = Pace(*(arguments.pop(name) for name in ("interval", "max_files", "max_lateness")))
+        arguments["pace"] = Pace(*(arguments.pop(setting.name) for setting in fields(Pace)))
     result = JOBS[job](spark, **arguments)
     if isinstance(result, RunningStream):
         print(f"{result.wait()} rows were dropped as too late")

@@ -14,8 +14,8 @@ from marquee.plans.features.lexicon import Lexicon
 from marquee.plans.features.queries import load_lexicon, preprocessed
 from marquee.plans.features.tags import cleaned_content, tagged_movies
 from marquee.plans.ingest.loading import waiting_movies
-from marquee.plans.ingest.queries import fetched_paths
-from marquee.plans.model import refresh, strategies, training, validation
+from marquee.plans.ingest.queries import catalogue_copy, fetched_paths
+from marquee.plans.model import refresh, strategies, training, updating, validation
 from marquee.plans.model.content_model import ContentModel, TermCounts
 from marquee.plans.serving.browsing import display_values
 from marquee.session import new_workspace, side_by_side
@@ -29,6 +29,7 @@ __all__ = [
     "approximate_neighbours",
     "artifact_freshness",
     "bootstrap_recommender",
+    "clustered_neighbour_table",
     "cold_start_neighbours",
     "neighbour_table",
     "recommendation_diversity",
@@ -41,11 +42,12 @@ __all__ = [
     "tfidf_vocabulary",
     "tfidf_weights",
     "train_content_model",
+    "update_content_model",
     "validate_model",
     "weekly_refresh",
 ]
 
-ROUGH_SEARCH = Approximation(recall=0.86, sample_size=1000)
+ROUGH_SEARCH = Approximation(recall=0.92, sample_size=1000)
 _BOOTSTRAPPED_SCHEMA = """
     movie_id bigint, title string, release_date string, vote_average double, vote_count int, genres string,
     rec_ids array<bigint>"""
@@ -107,6 +109,11 @@ def neighbour_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def clustered_neighbour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows from shards of alike movies, where a movie skips the shards that cannot hold a neighbour."""
+    return fitted_model(spark, data_dir).clustered().neighbours()
+
+
 def similar_pairs(spark: SparkSession, data_dir: str, min_similarity: float = 0.3) -> DataFrame:
     """Every pair of movies that reaches the similarity floor."""
     return pairs_above(fitted_model(spark, data_dir).vectors, min_similarity).toDF("movie_a", "movie_b", "similarity")
@@ -168,6 +175,15 @@ def train_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_training(spark, *_training_inputs(spark, data_dir), new_workspace(spark, "model"))
 
 
+def update_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most similar movies of every movie, after the landed ones are folded into the saved model."""
+    model_folder, catalogue = side_by_side(
+        spark, lambda: saved_model(spark, data_dir), lambda: catalogue_copy(spark, data_dir)
+    )
+    updating.run_model_update(spark, model_folder, catalogue, table_path(data_dir, "landed_movies"))
+    return ContentModel.load(spark, model_folder).neighbours()
+
+
 def artifact_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of a warehouse after preprocessing and before training."""
     at = refresh.Warehouse.at(new_workspace(spark, "warehouse"))

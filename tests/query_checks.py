@@ -110,7 +110,7 @@ def approximate_neighbours(result: pa.Table, data_dir: str) -> None:
         assert len(found) <= 10
         assert found == sorted(found, key=lambda match: (-round(match[0], 9), match[1]))
         hits += sum(round(similarity, 9) >= round(truth[movie][:10][-1], 9) for similarity, _ in found)
-    assert hits >= 0.8 * sum(len(similarities[:10]) for similarities in truth.values())
+    assert hits >= 0.9 * sum(len(similarities[:10]) for similarities in truth.values())
 
 
 def artifact_freshness(result: pa.Table, data_dir: str) -> None:
@@ -228,3 +228,41 @@ def hybrid_recommendations(result: pa.Table, data_dir: str) -> None:
         assert by_content == unrated[user][: max(3, 10 - len(allowed))]
         assert {movie for source, movie in lists[user] if source == "collaborative"} <= allowed
         assert len(set(lists[user])) == min(10, len(allowed) + len(unrated[user]))
+
+
+def compare_recommenders(result: pa.Table, data_dir: str) -> None:
+    rated, likes, likers, relevant = (defaultdict(set) for _ in range(4))
+    training, held_out = _split_ratings(data_dir)
+    for user, movie, rating in training:
+        rated[user].add(movie)
+        likers[movie] |= {user} if rating >= 7 else set()
+        likes[user] |= {movie} if rating >= 7 else set()
+    for user, movie, rating in held_out:
+        if rating >= 7:
+            relevant[user].add(movie)
+
+    def best(scores: dict[int, float], count: int) -> list[int]:
+        return sorted(scores, key=lambda movie: (-round(scores[movie], 9), movie))[:count]
+
+    def co_liked(movie: int) -> list[tuple[int, float]]:
+        shared = Counter(other for user in likers[movie] for other in likes[user] - {movie})
+        scores = {other: n / math.sqrt(len(likers[movie]) * len(likers[other])) for other, n in shared.items() if n > 1}
+        return [(other, scores[other]) for other in best(scores, 50)]
+
+    def votes(lists: dict[int, list]) -> dict[int, Counter]:
+        return {user: sum((Counter(dict(lists[movie])) for movie in likes[user]), Counter()) for user in relevant}
+
+    def measures(scores: dict[int, dict[int, float]]) -> list[float | None]:
+        per_user, listed, gains = [], set(), [1 / math.log2(rank + 2) for rank in range(5)]
+        for user, wanted in relevant.items():
+            top = best({movie: scores[user][movie] for movie in (scores[user].keys() & likers.keys()) - rated[user]}, 5)
+            hits, listed = [gain for movie, gain in zip(top, gains) if movie in wanted], listed.union(top)
+            per_user.append((len(hits) / 5, len(hits) / len(wanted), sum(hits) / sum(gains[: len(wanted)])))
+        return [*np.mean(per_user, axis=0).tolist(), len(listed) / len(likers)] if per_user else [None] * 4
+
+    content = lists_by(sql_result(data_dir, "neighbour_table"), "movie_id", "neighbour_id", "similarity")
+    most_liked = dict.fromkeys(relevant, {movie: len(users) for movie, users in likers.items()})
+    columns = map(measures, (most_liked, votes(content), votes({movie: co_liked(movie) for movie in likers})))
+    metrics = ("precision_at_5", "recall_at_5", "ndcg_at_5", "coverage")
+    assert_rows(result.drop_columns("collaborative"), zip(metrics, [len(relevant)] * 4, *columns))
+    assert all(0 <= value <= 1 if relevant else value is None for value in result["collaborative"].to_pylist())

@@ -34,6 +34,9 @@ STEPS = (
         *(f"serve {endpoint} @/model {{api_requests}} @/{endpoint} --full-cards" for endpoint in CARDED_ENDPOINTS),
         "serve search @/model {api_requests} @/titles --search-type title",
         "train @/processed {lexicon} @/rough --catalogue @/catalogue --neighbour-depth 5",
+        "train @/processed {lexicon} @/kept --clustered-shards; index @/kept; import {movies} @/growing; "
+        "update-model @/kept @/growing {landed_movies}; serve search @/kept {api_requests} @/found",
+        "co-liked @/ratings @/co-liked; compare @/ratings @/model @/comparison",
         "append @/landing @/loaded; stream-append @/landing @/live",
         "refresh {listing_pages} {movie_details} {lexicon} @/new --since 2000-01-01",
     ),
