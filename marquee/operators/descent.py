@@ -36,8 +36,10 @@ logger = logging.getLogger(__name__)
 
 # A vector follows at most this many of its best matches, and about twice as many followers make one circle.
 FOLLOWED_LINKS = 10
+# The first champion lists get a place for every so many vectors, up to a depth that costs about as much as a round.
+_VECTORS_PER_PLACE, _MAX_FIRST_DEPTH = 800, 160
 # A round that closes less than this share of the gap to full recall has stalled; the seeds then get so much deeper.
-_LEAST_PROGRESS, _DEEPENING = 0.1, 4
+_LEAST_PROGRESS, _DEEPENING = 0.25, 4
 # The sample's recall must be above the wanted one by so many standard errors.
 _CONFIDENCE = 2
 # Circles are compared many at a time, in tiles whose arrays stay near the processor's cache.
@@ -60,22 +62,23 @@ def descend(vectors: Vectors, k: int, recall: float, sample_size: int = 1000, ti
     Scores are true cosines, and the same input gives the same rows.
     """
     nodes = replace(vectors, rows=keep(vectors.first_copies(k)))
+    depth = max(min(vectors.count // _VECTORS_PER_PLACE, _MAX_FIRST_DEPTH), k)
 
-    def seeds(depth: int) -> DataFrame:
+    def seeds() -> DataFrame:
         found = approximate_nearest(nodes, nodes, k, Approximation(depth=depth), tile_size)
         return found.select(F.col("id").alias("query"), "matches")
 
     judge, lists = side_by_side(
-        vectors.rows.sparkSession, lambda: _recall_judge(nodes, k, sample_size, tile_size), lambda: keep(seeds(k))
+        vectors.rows.sparkSession, lambda: _recall_judge(nodes, k, sample_size, tile_size), lambda: keep(seeds())
     )
-    (reached, error), before, rounds, depth = judge(lists), -math.inf, 0, k
+    (reached, error), before, rounds = judge(lists), -math.inf, 0
     while reached - _CONFIDENCE * error < recall and depth < vectors.count:
         if 1 - reached < (1 - _LEAST_PROGRESS) * (1 - before):
             rounds, before = rounds + 1, reached
             links = _better_links(nodes, lists, k, rounds)
         else:
             depth, before = depth * _DEEPENING, -math.inf
-            links = seeds(depth).select("query", F.inline("matches"))
+            links = seeds().select("query", F.inline("matches"))
         lists = keep(_merged(lists, links, k))
         reached, error = judge(lists)
     logger.info("%d rounds from champion lists of depth %d reach a recall of %.3f", rounds, depth, reached)

@@ -246,3 +246,14 @@ def test_co_occurring_items_equal_a_dense_product(spark, monkeypatch, bounds):
     ]
     choices = frame(spark, "user bigint, item bigint", np.argwhere(chosen).tolist())
     assert_rows(co_occurring(choices, 6, 3, *bounds), expected)
+
+
+def test_cones_follow_tastes_in_as_many_dimensions_as_the_model_has(spark):
+    rng = np.random.default_rng(9)
+    users, items = rng.normal(size=(100, 11)), np.tile(rng.normal(size=(40, 11)), (200, 1))
+    items += 0.3 * rng.normal(size=items.shape)
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    tables = (frame(spark, "id bigint, factors array<double>", enumerate(side.tolist())) for side in (users, items))
+    found = search_by_cones(*tables, frame(spark, "query bigint, id bigint", []), 10, (250, 250))
+    assert_rows(as_lists(found.matched), best_of(users @ items.T, 10, floor=-np.inf))
+    assert found.skipped_share > 0.5
