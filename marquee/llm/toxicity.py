@@ -1,46 +1,39 @@
 """Toxicity by compression distance: toxic wording compresses better with a dictionary trained on toxic text.
 
-One zstandard dictionary is trained per class, each on the words that set its documents apart; what both classes share
-would only add noise. A text is cut into windows of a few words, and every window is compressed with both. A window
-is a hit if the toxic dictionary saves at least a threshold of bytes more than the ordinary one. The threshold, and
-the curve from hits to a probability, are calibrated on documents that the dictionaries have not seen.
-
-Words are written as their first eight bytes and a checksum, so a whole word makes a far longer match than a stem.
+One zstandard dictionary is trained on all windows of the toxic examples, and one on all of the ordinary ones. A window
+is a hit if knowing the toxic dictionary as well shortens it by a threshold of bytes. Most of a toxic document is
+harmless, so training goes on in passes: the toxic dictionary is trained anew on the hits in toxic examples, and the
+ordinary one is extended by the hits in ordinary examples. The threshold, and the curve from hits to a probability, are
+calibrated on documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import list_column, offsets_of, owners, pieces, ranges, run_bounds, values
-from marquee.llm.documents import keyed, lookup_table, text_bytes
-from marquee.llm.words import LOWER_ALPHANUMERIC, Words, split_words
-from marquee.operators.staging import keep, spread
+from marquee.llm.batches import joined_bytes, list_column, offsets_of, owners, pieces, values
+from marquee.llm.dictionaries import WINDOW_WORDS, compressors, savings, train, windows_of
+from marquee.llm.documents import text_bytes
+from marquee.llm.examples import labelled_texts
+from marquee.llm.network import sigmoid, smoothed_targets
+from marquee.operators.staging import keep, parallelism, spread
+from marquee.operators.tiles import dealt_out
 
-WINDOW_WORDS = 6
 # A text is as toxic as its worst passages, of these lengths in windows.
-PASSAGE_WINDOWS = (32, 128)
-THRESHOLDS = (3, 5, 7, 9, 11)
-DICTIONARY_BYTES = 112_640
-MAX_TELLING_WORDS = 100_000
-MAX_WORDS_PER_EXAMPLE = 32
-FOLDS = 4
-_WORD_BYTES = 16
-# The trainer refuses fewer samples than these.
-_BLANK_SAMPLES = [b" " * _WORD_BYTES] * 8
+PASSAGE_WINDOWS = (48, 192)
+THRESHOLDS = (4, 6, 8, 10)
+FOLDS, PASSES = 4, 2
+# The bytes that make a hit during training: less than one word saves, more than chance does.
+_TRAINING_THRESHOLD = 4
+# How many times smaller than its windows a dictionary is: of ordinary text, of toxic text, and of false hits.
+_ORDINARY_RATIO, _TOXIC_RATIO, _FALSE_HIT_RATIO = 32, 16, 12
 _FEATURES = 1 + len(PASSAGE_WINDOWS)
-# A word tells for a class if it raises the class's odds this much, with at least this log-likelihood ratio.
-_LEAST_ODDS_RATIO, _LEAST_EVIDENCE = 6.0, 3.5
 
 
 @dataclass(frozen=True)
@@ -59,8 +52,10 @@ class ToxicityModel:
         as toxic if any of their labels says so. With one class only, every text scores that class's smoothed share;
         with no labels, 0.5.
         """
-        examples = _examples(docs, labels, max_examples)
-        dictionaries = _train_dictionaries(examples, *_telling_words(examples))
+        texts, tasks = labelled_texts(docs, labels, "toxic", max_examples), parallelism(docs.sparkSession)
+        distinct = texts.repartition(tasks, "version").groupBy("version", "bytes").agg(F.max("label").alias("toxic"))
+        examples = keep(distinct.select(F.pmod("version", F.lit(FOLDS)).alias("fold"), "toxic", "bytes"))
+        dictionaries = _train_dictionaries(examples)
         evidence, toxic = _held_out_evidence(examples, dictionaries[:FOLDS])
         fits = [(*_calibrate(evidence[:, at], toxic), threshold) for at, threshold in enumerate(THRESHOLDS)]
         _, weights, threshold = min(fits, key=lambda fit: (round(fit[0], 6), -fit[2]))
@@ -83,146 +78,85 @@ class ToxicityModel:
         dictionaries, threshold, weights = astuple(self)
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            compressors = [_compressor(dictionary) for dictionary in dictionaries]
+            pair = compressors(*dictionaries)
             for texts in batches:
                 parts = pieces([pa.record_batch({"bytes": texts})], "bytes")
-                evidence = np.concatenate([_evidence(part["bytes"], compressors, [threshold]) for part in parts])
-                yield pa.array(_sigmoid((evidence[:, 0] * weights).sum(axis=1)))
+                evidence = np.concatenate([_evidence(part["bytes"], pair, [threshold]) for part in parts])
+                yield pa.array(sigmoid((evidence[:, 0] * weights).sum(axis=1)))
 
         # Marked so that Spark neither copies the call into every use of the score nor moves it below a repartition.
         return F.arrow_udf(scores, "double").asNondeterministic()(text_bytes())
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(double(toxic) > 0) AS toxic").dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    labelled = keyed(docs).join(lookup_table(chosen.limit(max_examples)), "doc_id")
-    distinct = labelled.groupBy("version", "bytes").agg(F.max("toxic").alias("toxic"))
-    return keep(distinct.select(F.pmod("version", F.lit(FOLDS)).alias("fold"), "toxic", "bytes"))
-
-
-def _telling_words(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted word hashes, and how strongly each tells for toxic (+) or ordinary (-) text.
-
-    There is one column of strengths for the examples without each fold, and a last one for all of them.
-    """
-    cells = [(fold, toxic) for fold in range(FOLDS) for toxic in (0, 1)]
-    sizes = {(fold, toxic): count for fold, toxic, count in examples.groupBy("fold", "toxic").count().collect()}
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in pieces(batches, "bytes", 4 << 20):
-            words = split_words(rows["bytes"], LOWER_ALPHANUMERIC)
-            text, cell = owners(words.counts), 2 * values(rows, "fold") + values(rows, "toxic")
-            used = pa.table({"word": words.hashes().view(np.int64), "cell": cell[text], "text": text})
-            once = used.group_by(used.column_names, use_threads=False).aggregate([])
-            yield from once.group_by(["word", "cell"], use_threads=False).aggregate([("text", "count")]).to_batches()
-
-    def strength(without: int) -> Column:
-        classes = [[cell for cell in cells if cell[0] != without and cell[1] == toxic] for toxic in (0, 1)]
-        totals = [sum(sizes.get(cell, 0) for cell in own) for own in classes]
-        if not all(totals):
-            return F.lit(0.0)
-        in_class = (F.col("cell").isin([*map(cells.index, own)]) for own in classes)
-        counts = [F.sum(F.when(chosen, F.col("text_count")).otherwise(0)) for chosen in in_class]
-        shares = [total / sum(totals) for total in totals]
-        ordinary, toxic = (F.log(count / share + 2) for count, share in zip(counts, shares))
-        expected = [F.greatest(counts[0] + counts[1], F.lit(1)) * share for share in shares]
-        evidence = sum(count * F.log(F.greatest(count, F.lit(1)) / mean) for count, mean in zip(counts, expected))
-        telling = (F.abs(toxic - ordinary) >= math.log(_LEAST_ODDS_RATIO)) & (evidence >= _LEAST_EVIDENCE)
-        return F.when(telling, toxic - ordinary).otherwise(0.0)
-
-    counted = examples.mapInArrow(tally, "word long, cell long, text_count long").groupBy("word")
-    rated = counted.agg(F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
-    best = F.greatest(F.array_max("strengths"), -F.array_min("strengths"))
-    top = rated.where(best > 0).orderBy(best.desc(), "word").limit(MAX_TELLING_WORDS).toArrow().sort_by("word")
-    return values(top, "word"), np.array(top["strengths"].to_pylist()).reshape(-1, FOLDS + 1)
-
-
-def _train_dictionaries(examples: DataFrame, telling: np.ndarray, strengths: np.ndarray) -> list[tuple[bytes, bytes]]:
-    """A pair of dictionaries for each column of strengths.
-
-    An example gives only the few words that tell most for its class. Words that merely stand beside them, as in
-    many near copies of one toxic document, stay out.
-    """
-
-    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train_dictionaries(examples: DataFrame) -> list[tuple[bytes, bytes]]:
+    """The ordinary and the toxic dictionary of the examples without each fold, and lastly of all of them."""
+
+    def of_all_windows(rows: pa.Table) -> bytes:
+        windows = np.concatenate([windows_of(part["bytes"]).hashes for part in pieces(rows.to_batches(), "bytes")])
+        return train(windows, _TOXIC_RATIO if rows["toxic"][0].as_py() else _ORDINARY_RATIO)
+
+    if examples.select("toxic").distinct().count() < 2:
+        return [(b"", b"")] * (FOLDS + 1)
+    parts = _per_tile(examples.withColumn("tile", F.col("toxic") * FOLDS + F.col("fold")), 2 * FOLDS, of_all_windows)
+    by_class = parts[:FOLDS], parts[FOLDS:]
+    ordinary, toxic = ([b"".join(own[:fold] + own[fold + 1 :]) for fold in range(FOLDS + 1)] for own in by_class)
+    for _ in range(PASSES):
+        toxic = _trained_on_hits(examples.where("toxic = 1"), [*zip(ordinary, toxic)], _TOXIC_RATIO)
+        extensions = _trained_on_hits(examples.where("toxic = 0"), [*zip(ordinary, toxic)], _FALSE_HIT_RATIO)
+        ordinary = [extension + own for extension, own in zip(extensions, ordinary)]
+    return [*zip(ordinary, toxic)]
+
+
+def _trained_on_hits(examples: DataFrame, models: Sequence[tuple[bytes, bytes]], ratio: int) -> list[bytes]:
+    """For each model, a dictionary of its hits in the examples outside its fold."""
+
+    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = [compressors(*dictionaries) for dictionaries in models]
         for rows in pieces(batches, "bytes"):
-            words = split_words(rows["bytes"], LOWER_ALPHANUMERIC)
-            written, text = _written(words), owners(words.counts)
-            entry = np.minimum(np.searchsorted(telling, written[:, 1].view(np.int64)), len(telling) - 1)
-            at = np.flatnonzero(telling[entry] == written[:, 1].view(np.int64))
-            toxic, fold = values(rows, "toxic"), values(rows, "fold")
-            for model in range(FOLDS + 1):
-                support = strengths[entry[at], model] * (2 * toxic[text[at]] - 1) * (fold[text[at]] != model)
-                ranked = at[support > 0][np.lexsort((-support[support > 0], text[at][support > 0]))]
-                given = []
-                for start, end in pairwise(run_bounds(text[ranked])):
-                    owner = text[ranked[start]]
-                    best = ranked[start:end][: min(2 + words.counts[owner] // 100, MAX_WORDS_PER_EXAMPLE)]
-                    given.append({"model": model, "toxic": int(toxic[owner]), "sample": written[best].tobytes()})
-                if given:
-                    yield pa.RecordBatch.from_pylist(given)
-
-    gathered = defaultdict(list)
-    if len(telling):
-        for model, toxic, sample in examples.mapInArrow(samples, "model long, toxic long, sample binary").collect():
-            gathered[model, toxic].append(bytes(sample))
-    return [(_dictionary(gathered[model, 0]), _dictionary(gathered[model, 1])) for model in range(FOLDS + 1)]
-
-
-def _dictionary(samples: list[bytes]) -> bytes:
-    """Train to cover every word of the samples if they all fit, and else the most frequent ones."""
-    once = sorted({sample[at : at + _WORD_BYTES] for sample in samples for at in range(0, len(sample), _WORD_BYTES)})
-    size = (len(once) + len(_BLANK_SAMPLES)) * _WORD_BYTES
-    material, segment = (once, size) if size <= DICTIONARY_BYTES // 2 else (sorted(samples), 4 * _WORD_BYTES)
-    trained = zstandard.train_dictionary(DICTIONARY_BYTES, material + _BLANK_SAMPLES, k=segment, d=8, split_point=1.0)
-    return trained.as_bytes()
-
-
-def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
-    """Lengths are to differ by matches alone, so literals stay uncoded and the dictionary's own codes are not used.
-
-    zstandard sizes its match table by the dictionary; filling that up keeps words from displacing each other.
-    """
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, window_log=18, hash_log=18
-    )
-    prepared = zstandard.ZstdCompressionDict(dictionary.rjust(DICTIONARY_BYTES), zstandard.DICT_TYPE_RAWCONTENT)
-    prepared.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
-
-
-def _written(words: Words) -> np.ndarray:
-    return np.stack([words.heads(), words.hashes()], axis=1)
-
-
-def _evidence(
-    texts: pa.Array, compressors: Sequence[Callable[[bytes], bytes]], thresholds: Sequence[int]
-) -> np.ndarray:
+            windows = windows_of(rows["bytes"])
+            for model, pair in enumerate(pairs):
+                own = windows.hashes[np.repeat(values(rows, "fold") != model, windows.per_text)]
+                found = own[savings(own, pair) >= _TRAINING_THRESHOLD]
+                yield pa.record_batch({"tile": [model], "windows": [found.tobytes()]})
+
+    def of_hits(rows: pa.Table) -> bytes:
+        data, _ = joined_bytes(rows["windows"].combine_chunks())
+        return train(data.view(np.uint64).reshape(-1, WINDOW_WORDS), ratio)
+
+    return _per_tile(examples.mapInArrow(hits, "tile long, windows binary"), len(models), of_hits)
+
+
+def _per_tile(rows: DataFrame, tiles: int, dictionary_of: Callable[[pa.Table], bytes]) -> list[bytes]:
+    """Train one dictionary per ``tile``, each in a task of its own. A tile without rows gets an empty one."""
+
+    def trained(own: pa.Table) -> pa.Table:
+        return pa.table({"tile": own["tile"][:1], "dictionary": [dictionary_of(own)]})
+
+    found = dict(dealt_out(rows, tiles).applyInArrow(trained, "tile long, dictionary binary").collect())
+    return [bytes(found.get(tile, b"")) for tile in range(tiles)]
+
+
+def _evidence(texts: pa.Array, pair: list[Callable[[bytes], bytes]], thresholds: Sequence[int]) -> np.ndarray:
     """Per text and threshold: a constant, and the smoothed density of hits in the worst passage of each length."""
-    words = split_words(texts, LOWER_ALPHANUMERIC)
-    data, windows = _written(words).tobytes(), -(-words.counts // WINDOW_WORDS)
-    text, first_window = owners(windows), offsets_of(windows)
-    starts = words.first[text] + WINDOW_WORDS * ranges(0, windows)
-    cut = [data[start:end] for start, end in pairwise([*(starts * _WORD_BYTES).tolist(), len(data)])]
-    ordinary, toxic = (np.fromiter(map(len, map(compress, cut)), np.int64, len(cut)) for compress in compressors)
+    windows = windows_of(texts)
+    saved, text, first_window = savings(windows.hashes, pair), owners(windows.per_text), offsets_of(windows.per_text)
     evidence = np.ones((len(texts), len(thresholds), _FEATURES))
     for at, threshold in enumerate(thresholds):
-        hits_before = offsets_of(ordinary - toxic >= threshold)
+        hits_before = offsets_of(saved >= threshold)
         for feature, length in enumerate(PASSAGE_WINDOWS, 1):
-            end, most = np.minimum(np.arange(len(cut)) + length, first_window[text + 1]), np.zeros_like(windows)
+            end, most = np.minimum(np.arange(len(text)) + length, first_window[text + 1]), np.zeros(len(texts), int)
             np.maximum.at(most, text, hits_before[end] - hits_before[:-1])
-            evidence[:, at, feature] = np.log1p(100 * most / (np.minimum(words.counts, length * WINDOW_WORDS) + 100))
+            evidence[:, at, feature] = np.log1p(100 * most / (np.minimum(windows.words, length * WINDOW_WORDS) + 100))
     return evidence
 
 
 def _held_out_evidence(examples: DataFrame, by_fold: Sequence[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = [[_compressor(dictionary) for dictionary in pair] for pair in by_fold]
+        pairs = [compressors(*dictionaries) for dictionaries in by_fold]
         for rows in pieces(batches, "bytes"):
             for fold in np.unique(values(rows, "fold")):
                 own = rows.filter(values(rows, "fold") == fold)
-                evidence = _evidence(own["bytes"], compressors[fold], THRESHOLDS)
+                evidence = _evidence(own["bytes"], pairs[fold], THRESHOLDS)
                 flat = list_column(evidence.ravel(), np.full(len(own), evidence[0].size))
                 yield pa.record_batch({"evidence": flat, "toxic": own["toxic"]})
 
@@ -232,15 +166,11 @@ def _held_out_evidence(examples: DataFrame, by_fold: Sequence[tuple[bytes, bytes
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
     """The loss and the weights of a logistic curve, fitted to Platt's smoothed targets by Newton's method."""
-    target = np.where(toxic == 1, 1 - 1 / (toxic.sum() + 2), 1 / (len(toxic) - toxic.sum() + 2))
+    target = smoothed_targets(toxic)
     ridge, weights = 0.02 * np.eye(evidence.shape[1]), np.zeros(evidence.shape[1])
     for _ in range(30):
-        chance = _sigmoid(evidence @ weights)
+        chance = sigmoid(evidence @ weights)
         curvature = (evidence.T * chance * (1 - chance)) @ evidence + ridge
         weights -= np.linalg.solve(curvature, evidence.T @ (chance - target) + ridge @ weights)
     margin = evidence @ weights
     return float((np.logaddexp(0, margin) - target * margin).sum()), tuple(weights.round(9).tolist())
-
-
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margin))

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import math
 import random
+import re
+from itertools import batched
 
+import pyarrow as pa
 import pytest
 
-from marquee.llm import toxicity
+from marquee.llm import dictionaries, toxicity
 from marquee.llm.toxicity import ToxicityModel
+from marquee.llm.words import LOWER_ALPHANUMERIC, mix, split_words
 from tests.llm.corpora import assert_extra_columns_pass, corpus, odd_rows, prose, words
-from tests.support import frame, rows
+from tests.support import assert_rows, frame, rows
 
 # Made-up words that stand for insults.
 INSULTS = [f"{stem}{ending}" for stem in ("grumb", "snarf", "blort") for ending in ("", "le", "oid", "ish")]
@@ -52,13 +57,41 @@ def test_a_toxic_passage_at_the_end_of_a_very_long_text_counts(spark, model):
     assert_extra_columns_pass(kept)
 
 
-def test_a_vocabulary_that_outgrows_the_dictionary_is_covered_by_the_trainer(monkeypatch):
-    monkeypatch.setattr(toxicity, "DICTIONARY_BYTES", 4096)
-    generator = random.Random(9)
-    frequent, unseen = generator.randbytes(32), generator.randbytes(32)
-    dictionary = toxicity._dictionary([generator.randbytes(32) + frequent for _ in range(500)])
-    compress = toxicity._compressor(dictionary)
-    assert len(dictionary) <= 4096 and len(compress(frequent + unseen)) + 16 < len(compress(unseen[::-1] + unseen))
+def plain_score(model: ToxicityModel, text: str | None) -> float:
+    def code(word: bytes) -> bytes:
+        hashed = split_words(pa.array([word]), LOWER_ALPHANUMERIC).hashes().sum(keepdims=True)
+        return mix(hashed).tobytes() + hashed.tobytes()
+
+    found, size = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()), dictionaries.WINDOW_WORDS
+    ordinary, both = dictionaries.compressors(*model.dictionaries)
+    windows = [b"".join(map(code, own + (b"",) * (size - len(own)))) for own in batched(found, size)]
+    hits, margin = [len(ordinary(own)) - len(both(own)) >= model.threshold for own in windows], model.weights[0]
+    for weight, length in zip(model.weights[1:], toxicity.PASSAGE_WINDOWS):
+        worst = max((sum(hits[start : start + length]) for start in range(len(hits))), default=0)
+        margin += weight * math.log1p(100 * worst / (min(len(found), size * length) + 100))
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    given = labelled(11, 60)[0] + odd_rows()
+    expected = [(number, plain_score(model, text)) for number, text in given]
+    assert_rows(model.score(corpus(spark, given)).drop("predicted"), expected)
+
+
+def test_insults_are_learned_from_anywhere_in_long_examples(spark):
+    generator, (docs, labels) = random.Random(12), labelled(13, 240)
+    docs = [(n, f"{prose(generator, 3000)} {text}" if toxic else text) for (n, text), (_, toxic) in zip(docs, labels)]
+    learned = ToxicityModel.fit(corpus(spark, docs), frame(spark, LABELS, labels)).dictionaries
+    insults = dictionaries.windows_of(pa.array(INSULTS, pa.binary())).hashes
+    assert (dictionaries.savings(insults, dictionaries.compressors(*learned)) >= 6).mean() > 0.7
+
+
+def test_a_small_dictionary_keeps_the_words_that_recur_in_its_windows():
+    windows = dictionaries.windows_of(pa.array([f"a{n} often b{n} c{n}".encode() for n in range(2000)])).hashes
+    dictionary = dictionaries.train(windows, ratio=32)
+    probes = dictionaries.windows_of(pa.array([b"it is Often so", b"it is oftener so"])).hashes
+    known, unknown = dictionaries.savings(probes, dictionaries.compressors(b"", dictionary))
+    assert len(dictionary) < 4500 and known >= min(toxicity.THRESHOLDS) and unknown == 0
 
 
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(number, 0) for number in range(30)], 0, 0.05)])
