@@ -3,8 +3,8 @@
 Every valid value of a format is written as a few numbers, each with its own range. A keyed Feistel network permutes
 those numbers within their ranges (Black and Rogaway, "Ciphers with Arbitrary Finite Domains", CT-RSA 2002), and the
 result is written back between the punctuation of the original. A pseudonym is therefore valid and looks like the
-value. Equal values get equal pseudonyms in every document and in every spelling, different values never collide, and
-the key turns them back. No table of values is built, so nothing is shuffled.
+value. Equal values get equal pseudonyms in every document, and in every spelling in which the pseudonym can be written.
+Different values of one spelling never collide, and the key turns them back. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime
 import hashlib
 import string
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import cache, partial
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,28 @@ FEISTEL_STEPS = 10
 FIRST_DATE, LAST_DATE = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 # The product of the two is the number of days from the first date to the last.
 _DATE_RANGES = [17, 4297]
+# Over a fifth of all days fit any layout, so this many steps fail to find one with a chance below 1e-17.
+_MAX_DATE_STEPS = 160
+_ACCENTED, _CYRILLIC = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "".join(map(chr, range(ord("а"), ord("я") + 1)))
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
 
 # Takes an array of numbers, the array of their ranges and a tweak; gives the permuted numbers.
 Permute = Callable[[Column, Column, Column], Column]
@@ -92,49 +115,98 @@ def _ip_address(match: Column, permute: Permute) -> Column:
     return F.when(valid, F.array_join(new.cast("array<string>"), "."))
 
 
-def _date(match: Column, permute: Permute, layout: str) -> Column:
-    """A day of the calendar from the first to the last date, with its digits in the order of the layout."""
-    ranges, days = F.lit(_DATE_RANGES), _DATE_RANGES[1]
-    shape = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$04d")
+def _date(match: Column, permute: Permute) -> Column:
+    """A day of the calendar from the first to the last date, with the year first or last.
 
-    def written(new: Column) -> Column:
-        date = F.date_add(F.lit(FIRST_DATE), (new[0] * days + new[1]).cast("int"))
-        return F.format_string(shape, F.year(date), F.month(date), F.day(date))
+    Where the year is last, slashes put the month first and other signs the day, unless only the other order is valid.
+    The permutation is repeated until the day fits the same digits and would be read in the same order (cycle walking).
+    """
+    sign, ranges, days = F.regexp_extract(match, r"\D", 0), F.lit(_DATE_RANGES), _DATE_RANGES[1]
 
-    def new_digits(digits: Column) -> Column:
-        parts = (F.substring(digits, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-        date = F.concat_ws("-", *parts).try_cast("date")
-        number = F.date_diff(date, F.lit(FIRST_DATE))
-        new = permute(F.array(whole_division(number, days), number % days), ranges, F.lit(""))
-        return F.when(date.between(FIRST_DATE, LAST_DATE), let(new, written))
+    def rewritten(parts: Column) -> Column:
+        year_first, first, second = F.length(parts[0]) == 4, _number(parts[0]), _number(parts[1])
+        swapped = ~year_first & (F.when(sign == "/", first).otherwise(second) > 12)
+        # The places of year, month and day among the parts.
+        places = F.when(year_first, F.lit([0, 1, 2])).when((sign == "/") != swapped, F.lit([2, 0, 1]))
+        return let(places.otherwise(F.lit([2, 1, 0])), lambda order: in_order(parts, order, swapped))
 
-    return _with_digits(match, new_digits)
+    def in_order(parts: Column, order: Column, swapped: Column) -> Column:
+        def following(date: Column) -> Column:
+            number = F.date_diff(date, F.lit(FIRST_DATE))
+            new = permute(F.array(whole_division(number, days), number % days), ranges, F.lit(""))
+            return let(new, lambda own: F.date_add(F.lit(FIRST_DATE), (own[0] * days + own[1]).cast("int")))
+
+        def written(date: Column) -> Column:
+            def part_of(old: Column, place: Column) -> Column:
+                value = F.when(place == order[0], F.year(date)).when(place == order[1], F.month(date))
+                digits = value.otherwise(F.day(date)).cast("string")
+                return F.lpad(digits, F.greatest(F.length(old), F.length(digits)), "0")
+
+            return F.call_function("array_join", F.transform(parts, part_of), sign)
+
+        def walk(date: Column, step: Column) -> Column:
+            fits = (F.length(written(date)) == F.length(match)) & (~swapped | (F.day(date) > 12))
+            return F.when((step > 0) & fits, date).otherwise(following(date))
+
+        given = F.array_join(F.transform(order, lambda place: parts[place]), "-").try_cast("date")
+        steps = F.sequence(F.lit(0), F.when(swapped | (F.length(match) < 10), _MAX_DATE_STEPS).otherwise(0))
+        return F.when(given.between(FIRST_DATE, LAST_DATE), F.aggregate(steps, given, walk, written))
+
+    return let(F.split(match, r"\D"), rewritten)
+
+
+def _bank_account(match: Column, permute: Permute) -> Column:
+    """An IBAN whose check digits fit modulo 97. The country stays, and the check digits fit the new account."""
+    country, compact = F.substring(match, 1, 2), F.replace(match, F.lit(" "))
+
+    def with_check_digits(account: Column) -> Column:
+        def absorb(rest: Column, character: Column) -> Column:
+            return _number(F.concat(rest.cast("string"), F.conv(character, 36, 10))) % 97
+
+        rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0).cast("long"), absorb)
+        return F.format_string("%s%02d%s", country, 98 - rest, account)
+
+    old = F.substr(compact, F.lit(5))
+    new = let(_permuted_characters(old, [string.ascii_lowercase], country, permute), with_check_digits)
+    return F.when(with_check_digits(old) == compact, _interleaved(F.split(match, r"\w"), F.split(new, "")))
 
 
 def _email(match: Column, permute: Permute) -> Column:
-    """The mailbox is permuted and the domain stays."""
+    """The digits and the Latin and Cyrillic letters of the mailbox are permuted, and the domain stays."""
     mailbox, domain = F.substring_index(match, "@", 1), F.substring_index(match, "@", -1)
-    return F.concat(_permuted_characters(mailbox, string.ascii_lowercase, F.lower(domain), permute), F.lit("@"), domain)
+    alphabets = [string.ascii_lowercase, _ACCENTED, _CYRILLIC]
+    return F.concat(_permuted_characters(mailbox, alphabets, F.lower(domain), permute), F.lit("@"), domain)
 
 
 def _hexadecimal(match: Column, permute: Permute) -> Column:
     """A number as long as keys and access tokens are, with both digits and letters."""
-    return F.when(match.rlike(r"\d") & match.rlike(r"\D"), _permuted_characters(match, "abcdef", F.lit(""), permute))
+    return F.when(match.rlike(r"\d") & match.rlike(r"\D"), _permuted_characters(match, ["abcdef"], F.lit(""), permute))
+
+
+def _bank_account_pattern(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    in_groups = rf"(?: [A-Z\d]{{4}}){{{groups}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?:[A-Z\d]{{{length - 4}}}|{in_groups})"
 
 
+_BANK_ACCOUNT = rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(starmap(_bank_account_pattern, IBAN_COUNTRIES.items()))})"
+_LETTER = r"A-Za-zÀ-ÖØ-öø-ɏЀ-ӿ"
+_EMAIL = rf"[A-Za-zА-я\d][{_LETTER}\d_.%+-]{{0,63}}+@(?:[{_LETTER}\d-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}+"
+_IP_ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
+_DATE = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|\d\d?\.\d\d?\.\d{4}"
+_BRITISH_PHONE = r"0\d\d \d{4} \d{4}|0\d{3} \d{3} \d{4}|0\d{4} \d{6}"
 _CARD = r"\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
 FORMATS = (
-    Format("email", r"[A-Za-z\d][\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}+", _email),
+    Format("email", _EMAIL, _email),
+    Format("bank_account", _BANK_ACCOUNT, _bank_account),
     Format("secret", r"[\dA-Fa-f]{32,128}+", _hexadecimal),
     Format("card", _CARD, _card),
     Format("mistyped_card", _CARD, partial(_card, mistyped=True)),
     Format("social_security", r"\d{3}-\d{2}-\d{4}", _social_security),
-    Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("date", r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}", partial(_date, layout="yyyyMMdd")),
-    Format("date", r"\d{2}\.\d{2}\.\d{4}", partial(_date, layout="ddMMyyyy")),
-    Format("date", r"\d{2}/\d{2}/\d{4}", partial(_date, layout="MMddyyyy")),
-    Format("phone", _NORTH_AMERICAN_PHONE + r"|\+[2-9](?:\)?[ .-]?\(?\d){7,14}", _phone),
+    Format("ip_address", _IP_ADDRESS, _ip_address),
+    Format("date", _DATE, _date),
+    Format("phone", rf"{_NORTH_AMERICAN_PHONE}|{_BRITISH_PHONE}|\+[2-9](?:\)?[ .-]?\(?\d){{7,14}}", _phone),
 )
 KINDS = frozenset(form.kind for form in FORMATS)
 
@@ -142,10 +214,11 @@ KINDS = frozenset(form.kind for form in FORMATS)
 def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = KINDS) -> DataFrame:
     """The documents with all their columns, pseudonyms in ``text``, and ``pii_kinds``: one entry per replacement.
 
-    A value must stand apart from letters and from other digits; one that fails its format's validation stays. A null
-    text stays null and, like an empty one, has no entries. Very long texts are rewritten whole and keep their length.
-    Rows are independent, so nulls elsewhere, repeats and empty tables change nothing. A column named ``pii_kinds`` is
-    replaced. A digest of the key is part of the query plan: protect plans and event logs like the key itself.
+    A value must stand apart from letters and from other digits, but a hyphen may join it to a date or an address. One
+    that fails its format's validation stays. A null text stays null and, like an empty one, has no entries. Very long
+    texts are rewritten whole and keep their length. Rows are independent, so nulls elsewhere, repeats and empty tables
+    change nothing. A column named ``pii_kinds`` is replaced. A digest of the key is part of the query plan: protect
+    plans and event logs like the key itself.
     """
     return _rewritten(docs, _rewriter(key, frozenset(kinds), backwards=False))
 
@@ -167,7 +240,9 @@ def _rewriter(key: str, kinds: frozenset[str], backwards: bool) -> Column:
         raise ValueError(f"Expected a key, and kinds among {sorted(KINDS)}.")
     formats, text = [form for form in FORMATS if form.kind in kinds], F.col("text").cast("string")
     shapes = "|".join(dict.fromkeys(form.pattern for form in formats))
-    pattern = rf"(?<![A-Za-z\d])(?<!\d[.-])(?:{shapes})(?![.-]?\d|(?!T\d\d:)[A-Za-z])"
+    other_end = f"(?:{_IP_ADDRESS}|{_DATE})"
+    opening = rf"(?<![A-Za-z\d])(?>(?<!\d[.-])|(?<={other_end}-))"
+    pattern = rf"{opening}(?:{shapes})(?:(?![.-]?\d|(?!T\d\d:)[A-Za-z])|(?=-{other_end}))"
 
     def replacement(match: Column) -> Column:
         def attempt(form: Format) -> Column:
@@ -218,20 +293,19 @@ def _permuted_after(kept: Column, digits: Column, tweak: Column, permute: Permut
     return F.concat_ws("", prefix, F.zip_with(new, widths, lambda half, width: F.lpad(half.cast("string"), width, "0")))
 
 
-def _permuted_characters(text: Column, letters: str, tweak: Column, permute: Permute) -> Column:
-    """The text with its digits permuted to digits and its letters to letters. Case stays, and decides nothing."""
-    characters = F.split(text, "")
+def _permuted_characters(text: Column, alphabets: Sequence[str], tweak: Column, permute: Permute) -> Column:
+    """The text with each digit and each letter permuted within its own alphabet. Case stays, and decides nothing."""
+    characters, known = F.split(text, ""), F.lit([string.digits, *alphabets, *map(str.upper, alphabets)])
 
-    def first_code(character: Column) -> Column:
-        starts = "0" * 10 + "a" * len(letters) + "A" * len(letters)
-        return F.ascii(F.translate(character, string.digits + letters + letters.upper(), starts))
+    def alphabet_of(character: Column) -> Column:
+        return F.coalesce(F.get(F.filter(known, lambda alphabet: alphabet.contains(character)), 0), character)
 
-    def choices(character: Column) -> Column:
-        return F.when(character.rlike(r"\d"), 10).when(character.rlike("[A-Za-z]"), len(letters)).otherwise(1)
+    def within(own: Column) -> Column:
+        numbers = F.zip_with(characters, own, lambda character, alphabet: F.position(character, alphabet) - 1)
+        new = permute(numbers, F.transform(own, lambda alphabet: F.length(alphabet)), tweak).cast("array<int>")
+        return F.array_join(F.zip_with(own, new, lambda alphabet, number: F.substring(alphabet, number + 1, 1)), "")
 
-    numbers = F.transform(characters, lambda character: F.ascii(character) - first_code(character))
-    new = permute(numbers, F.transform(characters, choices), tweak)
-    return F.array_join(F.zip_with(characters, new, lambda old, number: F.char(first_code(old) + number)), "")
+    return let(F.transform(characters, alphabet_of), within)
 
 
 def _with_digits(match: Column, new_digits: Callable[[Column], Column]) -> Column:

@@ -1,8 +1,9 @@
-"""All card numbers, phone numbers, addresses, dates and keys here are made up for the tests."""
+"""All card and account numbers, phone numbers, addresses, dates and keys here are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime
+import hashlib
 import ipaddress
 import random
 import re
@@ -27,6 +28,16 @@ EXAMPLES = {
     "2024-02-29": "date",
     "31.12.1999": "date",
     "07/04/1976": "date",
+    "25/12/1980": "date",
+    "25-12-1980": "date",
+    "5/3/1980": "date",
+    "3.5.1980": "date",
+    "555 555 0142": "phone",
+    "020 7946 0958": "phone",
+    "GB82WEST12345698765432": "bank_account",
+    "DE89 3704 0044 0532 0130 00": "bank_account",
+    "josé@example.com": "email",
+    "иван@example.com": "email",
     "Made.Up_7@mail3.example.com": "email",
     "0123456789abcdef0123456789ABCDEF": "secret",
 }
@@ -38,7 +49,9 @@ def passes_luhn(number: str) -> bool:
 
 
 def shape(text: str) -> str:
-    return re.sub(r"\d", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+    for first, last in ("09", "az", "AZ", "àþ", "ая"):
+        text = re.sub(f"[{first}-{last}]", first, text)
+    return text
 
 
 def rewritten(spark, texts, key: str = KEY) -> list[str]:
@@ -68,7 +81,7 @@ def test_spellings_of_one_value_stay_linked_and_the_key_decides(spark):
 def test_invalid_and_embedded_values_stay(spark):
     texts = ["2023-02-29", "13/13/2020", "1899-12-31", "256.1.1.1", "01.2.3.4", "1.2.3.4.5"]
     texts += ["000-12-3456", "666-12-3456", "version 4.0, 3.14159265358979323"]
-    texts += ["411111111111112", "ab4111111111111111", "4111111111111111f", "9" * 40]
+    texts += ["411111111111112", "ab4111111111111111", "4111111111111111f", "9" * 40, "DE88 3704 0044 0532 0130 00"]
     assert rewritten(spark, texts) == texts
 
 
@@ -85,6 +98,48 @@ def test_pseudonyms_are_valid_and_never_collide(spark):
     assert all(FIRST_DATE <= datetime.date.fromisoformat(day) <= LAST_DATE for day in new_days)
 
 
+def plain_feistel(kind: str, numbers: list[int], ranges: list[int]) -> list[int]:
+    secret = hashlib.sha256(f"{kind}:{KEY}".encode()).hexdigest()
+    for step in range(10):
+        resting = numbers[(step + 1) % 2 :: 2]
+        for place in range(step % 2, len(numbers), 2):
+            digest = hashlib.sha256(f"{secret}::{ranges}:{step}:{resting}:{place}".encode()).hexdigest()
+            numbers[place] = (numbers[place] + int(digest[:15], 16)) % ranges[place]
+    return numbers
+
+
+def plain_date(day: datetime.date, layout: str, needs_late_day: bool) -> str:
+    new = day
+    while True:
+        high, low = plain_feistel("date", [*divmod((new - FIRST_DATE).days, 4297)], [17, 4297])
+        new = FIRST_DATE + datetime.timedelta(high * 4297 + low)
+        if len(layout.format(new)) == len(layout.format(day)) and (new.day > 12 or not needs_late_day):
+            return layout.format(new)
+
+
+def test_texts_equal_those_of_a_plain_feistel_network(spark):
+    expected = {}
+    for step in range(0, 73_000, 1531):
+        day = FIRST_DATE + datetime.timedelta(step)
+        short = f"{{0.day:0{len(str(day.day))}}}.{{0.month:0{len(str(day.month))}}}.{{0.year}}"
+        usual, swapped = ["{0}", "{0:%m/%d/%Y}", "{0:%d-%m-%Y}", short], ["{0:%d/%m/%Y}", "{0:%m-%d-%Y}"]
+        for layout in usual + swapped * (day.day > 12):
+            expected[layout.format(day)] = plain_date(day, layout, layout in swapped)
+        digits = "{:05}{:05}".format(*plain_feistel("phone", [20794, step], [10**5] * 2))
+        expected[f"020 794{step // 10_000} {step % 10_000:04}"] = f"0{digits[:2]} {digits[2:6]} {digits[6:]}"
+    assert rewritten(spark, expected) == list(expected.values())
+
+
+def test_both_ends_of_a_range_change_and_accounts_stay_valid(spark):
+    ends = ["10.0.0.1", "10.0.0.9", "2020-01-01", "2020-02-01"]
+    accounts = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32 BIC", "BE68 5390 0754 7034"]
+    new = rewritten(spark, [*ends, "-".join(ends[:2]), "-".join(ends[2:]), *accounts])
+    assert new[4:6] == ["-".join(new[:2]), "-".join(new[2:4])] and not set(new) & {*ends, *accounts}
+    compact = [account.removesuffix("BIC").replace(" ", "") for account in new[6:]]
+    assert compact[0] == compact[1]
+    assert all(int("".join(str(int(sign, 36)) for sign in own[4:] + own[:4])) % 97 == 1 for own in compact)
+
+
 def test_the_key_restores_every_text(spark):
     generator = random.Random(12)
     parts = [*EXAMPLES, "word", "12", "2020-01-01T10:30:00"]
