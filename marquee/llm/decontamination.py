@@ -60,16 +60,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
     item with a null id causes hits but is not listed. Documents may have null or repeated ids, and each row gets its
     own result. Other columns are ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
-    return _report(docs, benchmark, rule).drop(*KEY)
+    windows, sizes, occurrences = _search(docs, benchmark, rule)
+    occurrences = keep(occurrences)
+    report = _judged(sizes, _spans(occurrences).join(_item_ids(occurrences, windows), KEY), rule)
+    item_ids = or_empty(F.col("item_ids")).alias("item_ids")
+    return report.select("doc_id", "n_words", "n_hit", "spans", item_ids, "contaminated")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """The documents that ``contamination`` does not flag, with all their columns."""
-    flagged = _report(docs, benchmark, rule).where("contaminated").select(KEY).distinct()
+    _, sizes, occurrences = _search(docs, benchmark, rule)
+    flagged = _judged(sizes, _spans(occurrences), rule).where("contaminated").select(KEY).distinct()
     return Facts.store(flagged).unlisted(docs)
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
+def _search(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The benchmark's windows, each document's number of words, and the occurrences of the distinct windows."""
     corpus = keyed(spread(docs))
     windows, measured = keep_and_measure(
         _windows(benchmark, rule), count=F.count("*"), widths=F.collect_set(_shingle_width(rule))
@@ -77,21 +83,32 @@ def _report(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
     widths = sorted(measured["widths"])
     prefixes = _prefixes(corpus, windows, measured["count"], widths, rule)
     probes = keep(_probes(corpus, _bit_filter(prefixes, measured["count"]), widths, rule))
-    items = lookup_table(windows.select("words", "item_id").distinct(), _words_bytes())
-    hits = _occurrences(probes, prefixes, rule).join(items, "words").groupBy(KEY)
-    hits = hits.agg(
-        F.collect_set(F.struct("start", (F.col("start") + F.size("words")).alias("end"))).alias("stretches"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    covered = F.flatten(F.transform("stretches", lambda stretch: F.sequence(stretch["start"], stretch["end"] - 1)))
-    hits = hits.select(*KEY, "item_ids", let(F.sort_array(F.array_distinct(covered)), _runs).alias("spans"))
+    sizes = probes.where("shingle IS NULL").select("doc_id", *KEY, "n_words")
+    return windows, sizes, _occurrences(probes, prefixes, rule)
+
+
+def _spans(occurrences: DataFrame) -> DataFrame:
+    stretch = F.struct("start", (F.col("start") + F.size("words")).alias("end"))
+    hits = occurrences.groupBy(KEY).agg(F.collect_set(stretch).alias("stretches"))
+    covered = F.flatten(F.transform("stretches", lambda own: F.sequence(own["start"], own["end"] - 1)))
+    return hits.select(*KEY, let(F.sort_array(F.array_distinct(covered)), _runs).alias("spans"))
+
+
+def _item_ids(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """Windows of the same items make a class. A document meets the ids of each of its classes once, as one list."""
+    owned = windows.groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
+    classes = keep(owned.withColumn("class", F.xxhash64("ids")))
+    met = skew_safe_join(occurrences, classes.select("words", "class"), ["words"]).select(*KEY, "class").distinct()
+    lists = skew_safe_join(met, classes.select("class", "ids").distinct(), ["class"]).groupBy(KEY)
+    return lists.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("item_ids"))
+
 
-    report = skew_safe_join(probes.where("shingle IS NULL").select("doc_id", *KEY, "n_words"), hits, KEY, "left")
+def _judged(sizes: DataFrame, hits: DataFrame, rule: Overlap) -> DataFrame:
     spans = or_empty(F.col("spans"))
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    found = n_hit.alias("n_hit"), spans.alias("spans"), or_empty(F.col("item_ids")).alias("item_ids")
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rule.percent * F.col("n_words"))
-    return report.select("doc_id", *KEY, "n_words", *found).withColumn("contaminated", contaminated)
+    report = skew_safe_join(sizes, hits, KEY, "left").withColumns({"n_hit": n_hit, "spans": spans})
+    return report.withColumn("contaminated", contaminated)
 
 
 def _runs(places: Column) -> Column:

@@ -8,7 +8,7 @@ from marquee.llm import decontamination, documents
 from marquee.llm.decontamination import Overlap, contamination, drop_contaminated
 from tests.llm import brute_force
 from tests.llm.corpora import assert_extra_columns_pass, corpus, edited, odd_rows, prose
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, plan_metrics, rows
 
 ITEMS = "item_id long, text string"
 
@@ -44,6 +44,15 @@ def test_a_saturated_filter_and_shuffled_joins_change_nothing(spark, monkeypatch
     assert_extra_columns_pass(kept)
 
 
+def test_a_shared_preamble_makes_no_row_per_document_and_item(spark):
+    generator = random.Random(19)
+    preamble = prose(generator, 20)
+    docs, items = ([(number, f"{preamble} {side}{number}") for number in range(300)] for side in ("doc", "item"))
+    found = contamination(corpus(spark, docs), frame(spark, ITEMS, items))
+    assert max(count for _, count in plan_metrics(found, "numOutputRows")) <= 300 * 8
+    assert rows(found, "n_hit", "item_ids") == [(20, list(range(300)))] * 300
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "some words")]), ([(1, "some words")], [])])
 def test_an_empty_side(spark, docs, items):
     found = contamination(corpus(spark, docs), frame(spark, ITEMS, items))
