@@ -3,8 +3,9 @@
 The tree has a fixed depth, as in He et al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree" (ICWS 2017):
 tokens with a digit are wildcards, and a line descends by its number of tokens and its leading tokens to a leaf. There
 it keeps the tokens that the most different lines of the leaf have at the same place, enough of them to make up the
-similarity share, ties included. Its other tokens are variable fields. Unlike merging lines one after another, this
-gives the same templates in any order and under any partitioning.
+similarity share and more than the leading ones, ties included. Its other tokens are variable fields. Unlike merging
+lines one after another, this gives the same templates in any order and under any partitioning. A class of near-duplicate
+documents counts as one, so an article that was copied often does not become boilerplate.
 
 Leaves are independent, so one shuffle of token hashes settles them. A line that already recurs within one batch of
 documents sends only enough copies there to prove it. A leaf that is still too large for a task is settled by the same
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import let, or_empty
 from marquee.llm.batches import list_column, offsets_of, owners, pieces, ranges, run_bounds, values, whole_groups
-from marquee.llm.documents import KEY, KEY_SCHEMA, keyed, lookup_table, unused_name
+from marquee.llm.documents import KEY, KEY_SCHEMA, key_columns, lookup_table, text_bytes, unused_name
 from marquee.llm.facts import Facts
+from marquee.llm.minhash import MinHash, keyed_classes
 from marquee.llm.words import NON_SPACE, mix, split_words
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.staging import keep, spread
@@ -38,12 +40,13 @@ _ROUNDING = 1e-9
 class TemplateTree:
     """Lines of a template share their ``leading_tokens`` and at least the ``similarity`` share of all tokens.
 
-    A template recurs if ``min_documents`` documents have a line of it.
+    A template recurs if ``min_documents`` documents have a line of it, of which none are ``copies`` of each other.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_documents: int = 5
+    copies: MinHash = MinHash()
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -55,11 +58,10 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
     Lines end at line feeds and are numbered from 0; tokens are runs of anything but ASCII white space. Blank lines
     stay, and a line in which every token has a digit matches by its literal tokens. Null and empty texts pass
-    unchanged, and very long texts and lines count whole. Copies under other ids count as documents, so remove
-    duplicate documents first; rows equal in id and text count once, and ids may be null. A column named
-    ``dropped_lines`` is replaced, and an empty table gives no rows.
+    unchanged, and very long texts and lines count whole. Repeated rows and near duplicates count once, and ids may be
+    null. A column named ``dropped_lines`` is replaced, and an empty table gives no rows.
     """
-    lines = _parsed_lines(keyed(spread(docs)), tree)
+    lines = _parsed_lines(_with_family(docs, tree.copies), tree)
     sizes = lines.groupBy("leaf").agg(F.sum(F.size("tokens")).alias("tokens"))
     large = lookup_table(sizes.where(F.col("tokens") > MAX_TOKENS_PER_LEAF).select("leaf"))
     recurring = _recurring_in_small_leaves(lines.join(large, "leaf", "left_anti"), tree)
@@ -78,14 +80,23 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return edits.attach(docs, edit).withColumns({"text": text, "dropped_lines": dropped}).drop(edit)
 
 
+def _with_family(docs: DataFrame, scheme: MinHash) -> DataFrame:
+    """The keyed documents, each with a ``family`` that it shares with its near duplicates: their least id."""
+    later = Facts.store(keyed_classes(docs, scheme).where("NOT kept").select(*KEY, "component_id").distinct())
+    attached = later.attach(spread(docs).select("doc_id", "text"), "class")
+    doc, version = key_columns()
+    family = F.coalesce("class.component_id", F.col("doc_id").cast("long"), version)
+    return attached.select(doc, version, family, text_bytes()).toDF(*KEY, "family", "bytes")
+
+
 def _placed(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A hash of each token together with its place in its line."""
     return mix(tokens.astype(np.int64) << 32 | ranges(0, counts)).view(np.int64)
 
 
 def _document_ranks(kind: np.ndarray, keys: pa.RecordBatch) -> np.ndarray:
-    """For each line, how many different documents before its own have a line of the same kind."""
-    columns = [*(values(keys, name) for name in KEY), kind]
+    """For each line, how many different families before its own have a line of the same kind."""
+    columns = [values(keys, "family"), kind]
     order, ranks = np.lexsort(columns), np.empty(len(kind), np.int64)
     use, kinds = owners(np.diff(run_bounds(*(column[order] for column in columns)))), run_bounds(kind[order])
     ranks[order] = use - np.repeat(use[kinds[:-1]], np.diff(kinds))
@@ -110,16 +121,16 @@ def _parsed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
             tokens = np.where(variable, 0, words.hashes()).astype(np.int32)
             placed = _placed(tokens, counts)
             path = np.add.reduceat(placed * (ranges(0, counts) < tree.leading_tokens), first)
-            keys, line = rows.select(KEY).take(owners(per_text)[filled]), np.add.reduceat(placed, first)
+            keys, line = rows.drop_columns("bytes").take(owners(per_text)[filled]), np.add.reduceat(placed, first)
             needed = _document_ranks(line, keys) < tree.min_documents
             leaf = np.where(needed, path + counts, values(keys, "version") + np.arange(len(line)))
             yield pa.record_batch(
-                dict(zip(KEY, keys.columns))
+                dict(zip(keys.column_names, keys.columns))
                 | {"number": ranges(0, per_text)[filled].astype(np.int32), "leaf": leaf, "line": line}
                 | {"tokens": list_column(tokens[np.repeat(needed, counts)], counts * needed)}
             )
 
-    return corpus.mapInArrow(parse, f"{KEY_SCHEMA}, number int, leaf long, line long, tokens array<int>")
+    return corpus.mapInArrow(parse, f"{KEY_SCHEMA}, family long, number int, leaf long, line long, tokens array<int>")
 
 
 def _templates(lines: pa.RecordBatch, tree: TemplateTree) -> np.ndarray:
@@ -129,6 +140,7 @@ def _templates(lines: pa.RecordBatch, tree: TemplateTree) -> np.ndarray:
     fields = mix(_placed(lines["tokens"].flatten().to_numpy(), counts) + values(lines, "leaf")[line])
     _, field, frequency = np.unique(fields, return_inverse=True, return_counts=True)
     support, kept = frequency[field], np.ceil(counts * tree.similarity - _ROUNDING).astype(np.int64)
+    kept = np.minimum(np.maximum(kept, tree.leading_tokens + 1), counts)
     least_kept = np.sort(line << 32 | support)[offsets[1:] - kept] & 0xFFFFFFFF
     return np.add.reduceat(fields * (support >= least_kept[line]), offsets[:-1])
 
@@ -154,11 +166,12 @@ def _recurring_in_large_leaves(lines: DataFrame, tree: TemplateTree) -> DataFram
     field = ["leaf", "place", "token"]
     supported = skew_safe_join(fields, fields.groupBy(field).agg(F.count("*").alias("support")), field)
     by_line = supported.groupBy("leaf", "line").agg(F.collect_list(F.struct("support", "place", "token")).alias("all"))
-    kept = F.ceil(F.size("all") * tree.similarity - _ROUNDING).cast("int")
+    share = F.ceil(F.size("all") * tree.similarity - _ROUNDING).cast("int")
+    kept = F.least(F.greatest(share, F.lit(tree.leading_tokens + 1)), F.size("all"))
     least_kept = F.element_at(F.sort_array(F.col("all.support")), -kept)
     constants = let(least_kept, lambda least: F.sort_array(F.filter("all", lambda one: one["support"] >= least)))
     templates = by_line.select("leaf", "line", F.xxhash64(constants).alias("template"))
     used = keep(skew_safe_join(lines.drop("tokens"), templates, ["leaf", "line"]))
-    reach = used.groupBy("leaf", "template").agg(F.count_distinct(*KEY).alias("documents"))
+    reach = used.groupBy("leaf", "template").agg(F.count_distinct("family").alias("documents"))
     recurring = reach.where(F.col("documents") >= tree.min_documents)
     return skew_safe_join(used, recurring, ["leaf", "template"]).select(*KEY, "number")

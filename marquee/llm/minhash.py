@@ -186,12 +186,12 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     its component has an id. Texts of any length count whole. Other columns are ignored, and an empty table gives
     no rows.
     """
-    return _classes(docs, scheme).drop(*KEY)
+    return keyed_classes(docs, scheme).drop(*KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns. Rows equal in id and text stay once."""
-    verdicts = _classes(docs, scheme).groupBy(*KEY, "kept").count()
+    verdicts = keyed_classes(docs, scheme).groupBy(*KEY, "kept").count()
     touched = Facts.store(verdicts.where("NOT kept OR count > 1"))
     untouched, repeated = touched.unlisted(docs), touched.where("kept")
     if repeated.rows.isEmpty():
@@ -199,7 +199,8 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     return untouched.union(repeated.listed(docs).dropDuplicates(["doc_id", "text"]))
 
 
-def _classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
+def keyed_classes(docs: DataFrame, scheme: MinHash) -> DataFrame:
+    """The rows of ``near_duplicates`` with their ``KEY``."""
     sketches, _ = keep_compact(sketch(docs, scheme))
     shared = [F.any_value(name).alias(name) for name in ("n_shingles", "signature", "buckets")]
     first = F.min(F.struct(*KEY, "doc_id")).alias("first")

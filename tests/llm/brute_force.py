@@ -115,12 +115,13 @@ def without_template_lines(rows: Sequence[tuple], leading: int, similarity: str,
     different = {line for lines in parsed for line in lines if line}
     support, template = Counter(field for line in different for field in fields(line)), {}
     for line in different:
-        least = sorted(map(support.get, fields(line)))[-math.ceil(len(line) * Fraction(similarity))]
+        kept = max(math.ceil(len(line) * Fraction(similarity)), leading + 1)
+        least = sorted(map(support.get, fields(line)))[-kept:][0]
         template[line] = tuple(field for field in fields(line) if support[field] >= least)
     users = defaultdict(set)
-    for row, lines in zip(rows, parsed):
+    for (_, text), lines, (*_, family, _) in zip(rows, parsed, near_duplicates(rows, 5, "0.8")):
         for line in filter(None, lines):
-            users[template[line]].add(row)
+            users[template[line]].add(text if family is None else family)
     result = []
     for (own, text), lines in zip(rows, parsed):
         dropped = [at for at, line in enumerate(lines) if line and len(users[template[line]]) >= min_documents]

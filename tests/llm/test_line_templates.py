@@ -57,6 +57,15 @@ def test_repeats_within_a_document_or_of_a_row_do_not_recur(spark):
     assert_rows(rows(drop_template_lines(corpus(spark, given)), *RESULT), [(*row, []) for row in given])
 
 
+def test_copied_articles_and_alike_sentences_stay_while_boilerplate_goes(spark):
+    generator, footer = random.Random(4), "\nSubscribe to our newsletter"
+    article = "\n".join(prose(generator, 30) for _ in range(10))
+    texts = [article] * 20 + [f"{article} {prose(generator, 1)}" for _ in range(10)]
+    texts += [f"He was {state}.\n{prose(generator, 20)}" for state in ("furious", "late", "tall", "right", "gone")]
+    cleaned = drop_template_lines(corpus(spark, [(number, text + footer) for number, text in enumerate(texts)]))
+    assert rows(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
 @pytest.mark.parametrize("given", [[], [(1, None), (2, "\n \n")]])
 def test_no_lines(spark, given):
     assert_rows(rows(drop_template_lines(corpus(spark, given)), *RESULT), [(*row, []) for row in given])
