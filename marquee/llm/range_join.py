@@ -6,8 +6,8 @@ only one sends visitors to the other, so every pair is compared in exactly one p
 VLDB 2014). A large cell is cut into tiles of bounded size. Vectors within half the range of their pivot are all
 linked, so a crowd of those is counted and not compared.
 
-The pivots only decide the cost. Clustered vectors visit few cells; evenly spread ones in many dimensions visit half of
-all cells, because no exact bound can tell them apart.
+The pivots only decide the cost, and their number is the one that is cheapest on a sample. Clustered vectors get many
+and visit few cells. Evenly spread ones in many dimensions visit half of all cells: no exact bound tells them apart.
 """
 
 from __future__ import annotations
@@ -32,11 +32,14 @@ BLOCK_NUMBERS = 1 << 21
 MIN_PIVOTS, MAX_PIVOTS = 8, 2048
 # The pivots are fitted to a sample of at most this many vector components.
 MAX_SAMPLE_NUMBERS = 1 << 22
-_SAMPLE_PER_PIVOT = 32
+_SAMPLE_PER_PIVOT, _PIVOT_GROWTH, _TRIAL_ROWS = 16, 4, 1000
+# Sending a vector to a cell costs about as much as comparing it with so many others.
+_COMPARISONS_PER_VISIT = 1000
 _PRODUCTS_AT_ONCE = 1 << 19
 _VISITOR_BLOCK_FACTOR = 2
 # Bounds are widened by this angle, so that rounding never loses a pair.
 _MARGIN = 1e-6
+_ROUNDING = 1e-12
 _LINKS = "id long, root long, links long"
 
 
@@ -79,16 +82,25 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _directions(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     column = rows["vector"].combine_chunks() if isinstance(rows, pa.Table) else rows["vector"]
-    return _unit_rows(column.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1))
+    return column.flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+
+
+def _directions(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return _unit_rows(_matrix(rows))
+
+
+def _careful_cosines(*sides: pa.Table) -> np.ndarray:
+    """The cosines of two tables' vectors, row by row, without the rounding that making them unit vectors adds."""
+    left, right = (np.ldexp(own, -np.frexp(np.abs(own).max(axis=1, keepdims=True))[1]) for own in map(_matrix, sides))
+    return (left * right).sum(axis=1) / np.sqrt((left * left).sum(axis=1) * (right * right).sum(axis=1))
 
 
 def _links(points: DataFrame, count: int, width: int, min_cosine: float) -> DataFrame:
     """Rows that connect a point (``id``) with a ``root``, and whose ``links`` add up to the rows it is linked with."""
     block_rows, reach = max(BLOCK_NUMBERS // width, 2), math.acos(min_cosine)
-    wanted = min(max(math.ceil(2 * count / block_rows), MIN_PIVOTS), MAX_PIVOTS)
-    routed = keep(_routed(points, _pivots(points, wanted, width, reach), reach))
+    routed = keep(_routed(points, _pivots(points, count, width, reach), reach))
     stays = routed.select("id", "vector", "copies", "central", F.posexplode("cells").alias("stay", "cell"))
     stays = stays.withColumn("central", F.expr("central AND stay = 0"))
     cells = stays.groupBy("cell").agg(
@@ -106,10 +118,27 @@ def _links(points: DataFrame, count: int, width: int, min_cosine: float) -> Data
     return _compared(placed, min_cosine).union(counted)
 
 
-def _pivots(points: DataFrame, wanted: int, width: int, reach: float) -> np.ndarray:
-    """Sampled vectors that lie well apart, so that no crowd is divided, each moved to the middle of its cell."""
-    size = max(min(wanted * _SAMPLE_PER_PIVOT, MAX_SAMPLE_NUMBERS // width), 1)
+def _pivots(points: DataFrame, count: int, width: int, reach: float) -> np.ndarray:
+    """Of ever more pivots, those under which a sample needs the fewest comparisons and visits."""
+    size = max(min(MAX_PIVOTS * _SAMPLE_PER_PIVOT, MAX_SAMPLE_NUMBERS // width), 1)
     sample = _directions(points.select("vector").orderBy(F.xxhash64("vector")).limit(size).toArrow())
+
+    def cost(pivots: np.ndarray) -> float:
+        home, visits, _ = _cells(sample[-_TRIAL_ROWS:], pivots, _distances(pivots), reach)
+        residents = count * np.bincount(home, minlength=len(pivots)) / len(home)
+        per_stay = residents + _COMPARISONS_PER_VISIT * np.maximum(residents * width / BLOCK_NUMBERS, 1)
+        return len(pivots) + float((visits @ per_stay + per_stay[home] / 2).mean())
+
+    wanted, tried = MIN_PIVOTS, [_spread_out(sample, MIN_PIVOTS, reach)]
+    while len(tried[-1]) == wanted and wanted * _PIVOT_GROWTH <= min(MAX_PIVOTS, count // (2 * _SAMPLE_PER_PIVOT)):
+        wanted *= _PIVOT_GROWTH
+        tried.append(_spread_out(sample, wanted, reach))
+    return min(tried, key=cost)
+
+
+def _spread_out(sample: np.ndarray, wanted: int, reach: float) -> np.ndarray:
+    """Sampled vectors that lie well apart, so that no crowd is divided, each moved to the middle of its cell."""
+    sample = sample[: max(wanted * _SAMPLE_PER_PIVOT, _TRIAL_ROWS)]
     chosen, free = [], np.ones(len(sample), bool)
     while len(chosen) < wanted and free.any():
         chosen.append(sample[free.argmax()])
@@ -123,23 +152,32 @@ def _pivots(points: DataFrame, wanted: int, width: int, reach: float) -> np.ndar
     return pivots
 
 
+def _distances(pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+
+
+def _cells(unit: np.ndarray, pivots: np.ndarray, apart: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+    """Each vector's own cell, a mask of the cells that it visits, and its angle to its own pivot."""
+    cosine, cell = np.clip(unit @ pivots.T, -1, 1), np.arange(len(pivots))
+    home, best = cosine.argmax(axis=1), cosine.max(axis=1, keepdims=True)
+    visits = cosine >= np.cos(np.minimum(np.arccos(best) + 2 * reach + _MARGIN, math.pi))
+    # The plane between the two cells must be within range as well, which is a tighter bound.
+    visits &= best - cosine <= apart[home] * math.sin(reach) + _MARGIN
+    visits &= np.where((home[:, None] + cell) % 2, home[:, None] < cell, home[:, None] > cell)
+    return home, visits, np.arccos(best[:, 0])
+
+
 def _routed(points: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
     """Add ``cells``, a point's own and then those that it visits, and whether it is ``central`` in its own."""
     shared = points.sparkSession.sparkContext.broadcast(pivots)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, step = np.arange(len(shared.value)), _PRODUCTS_AT_ONCE // max(shared.value.shape) + 1
-        apart = np.sqrt(np.maximum(2 - 2 * shared.value @ shared.value.T, 0))
+        apart, step = _distances(shared.value), _PRODUCTS_AT_ONCE // max(shared.value.shape) + 1
         for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            cosine = np.clip(_directions(rows) @ shared.value.T, -1, 1)
-            home, best = cosine.argmax(axis=1), cosine.max(axis=1, keepdims=True)
-            visits = cosine >= np.cos(np.minimum(np.arccos(best) + 2 * reach + _MARGIN, math.pi))
-            # The plane between the two cells must be within range as well, which is a tighter bound.
-            visits &= best - cosine <= apart[home] * math.sin(reach) + _MARGIN
-            visits &= np.where((home[:, None] + cell) % 2, home[:, None] < cell, home[:, None] > cell)
+            home, visits, angle = _cells(_directions(rows), shared.value, apart, reach)
             count = visits.sum(axis=1)
             cells = list_column(np.insert(np.nonzero(visits)[1], np.cumsum(count) - count, home), count + 1)
-            central = np.arccos(best[:, 0]) <= reach / 2 - _MARGIN
+            central = angle <= reach / 2 - _MARGIN
             yield rows.append_column("cells", cells).append_column("central", pa.array(central))
 
     needed = points.select("id", "vector", "copies")
@@ -159,9 +197,13 @@ def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     lefts, rights = (np.flatnonzero(block == values(tile, side)) for side in ("low", "high"))
     label, links, others = np.arange(len(tile)), np.zeros(len(tile), np.int64), unit[lefts].T
     for some in np.array_split(rights, len(lefts) * len(rights) // _PRODUCTS_AT_ONCE + 1):
-        right, left = np.divmod(np.flatnonzero(unit[some] @ others >= min_cosine), max(len(lefts), 1))
-        left, right = lefts[left], some[right]
-        once = (left < right) | (block[left] != block[right])
+        cosines = (unit[some] @ others).ravel()
+        close = np.flatnonzero(cosines >= min_cosine - _ROUNDING)
+        right, left = np.divmod(close, max(len(lefts), 1))
+        left, right, cosines = lefts[left], some[right], cosines[close]
+        if (unsure := cosines < min_cosine + _ROUNDING).any():
+            cosines[unsure] = _careful_cosines(tile.take(left[unsure]), tile.take(right[unsure]))
+        once = (cosines >= min_cosine) & ((left < right) | (block[left] != block[right]))
         left, right = left[once], right[once]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])

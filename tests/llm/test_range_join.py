@@ -37,10 +37,27 @@ def test_well_separated_clusters_send_no_visitors(spark):
     generator, reach = np.random.default_rng(14), math.acos(0.95)
     clustered = np.eye(16)[np.arange(400) % 8] + 0.02 * generator.normal(size=(400, 16))
     points = frame(spark, "id long, vector array<double>, copies long", [(*row, 1) for row in enumerate(clustered)])
-    routed = range_join._routed(points, range_join._pivots(points, 8, 16, reach), reach)
+    routed = range_join._routed(points, range_join._pivots(points, 400, 16, reach), reach)
     assert routed.agg(F.max(F.size("cells")), F.count_distinct("cells"), F.every("central")).first() == (1, 8, True)
 
 
+def test_many_clusters_get_enough_pivots_to_skip_most_pairs(spark):
+    generator, reach, count = np.random.default_rng(15), math.acos(0.9), 20_000
+    clustered = np.tile(generator.normal(size=(200, 64)), (100, 1)) + 0.35 * generator.normal(size=(count, 64))
+    points = frame(spark, "id long, vector array<double>, copies long", [(*row, 1) for row in enumerate(clustered)])
+    pivots = range_join._pivots(points, count, 64, reach)
+    stays = range_join._routed(points, pivots, reach).select(F.posexplode("cells"))
+    pairs = stays.groupBy("col").agg(F.expr("count_if(pos = 0) * (count_if(pos = 0) / 2 + count_if(pos > 0)) AS pairs"))
+    assert pairs.agg(F.sum("pairs")).first()[0] < 0.02 * count * count / 2
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    # The second and third vector have length 10 and 20, so their cosines with the first are 9 / 10 and 18 / 20.
+    given = [(1, [1.0, 0, 0, 0]), (2, [9.0, 3, 3, 1]), (3, [18.0, -6, -6, -2]), (4, [9.0, 3, -3, -1.000001])]
+    found = near_duplicate_vectors(corpus(spark, given, SCHEMA))
+    assert_rows(found.select("vec_id", "n_links"), [(1, 2), (2, 1), (3, 1), (4, 0)])
+
+
 @pytest.mark.parametrize("given", [[], [(1, None)], [(1, [1.0]), (2, [1.0])]])
 def test_too_few_vectors_for_a_join(spark, given):
     assert_rows(near_duplicate_vectors(corpus(spark, given, SCHEMA)), brute_force.near_duplicate_vectors(given, 0.9))
