@@ -20,8 +20,8 @@ class LogBilinear:
     symbols: int = 4096
     contexts: int = 1024
     dimensions: int = 16
-    noise_samples: int = 24
-    batch_size: int = 2048
+    noise_samples: int = 64
+    batch_size: int = 1024
     learning_rate: float = 0.1
 
     def initial_state(self, random: np.random.Generator) -> np.ndarray:

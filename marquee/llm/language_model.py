@@ -5,8 +5,8 @@ most frequent ones are symbols of their own in a log-bilinear model; each other
 shape and shares that symbol's probability by its smoothed count. Probabilities therefore add up to 1 over all counted
 tokens and one unknown token per shape, however large the vocabulary grows.
 
-Training is iterative parameter mixing (McDonald et al., NAACL 2010): in each stage every task trains a copy of the
-model on its share of the documents, and the copies are averaged by the tokens that they saw.
+Training is iterative parameter mixing (McDonald et al., NAACL 2010): a hash deals the documents once into stages and
+groups of a fixed number of tokens. Each group of a stage trains a copy of the model, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -20,19 +20,22 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import list_column, offsets_of, pieces, ranges, values
+from marquee.functions.numbers import hash_bucket
+from marquee.llm.batches import binary_column, joined_bytes, list_column, offsets_of, pieces, ranges, values
 from marquee.llm.bilinear import LogBilinear
-from marquee.llm.documents import KEY, keyed
+from marquee.llm.documents import KEY, KEY_SCHEMA, keyed
 from marquee.llm.words import LOWER_NON_SPACE, mix, split_words
 from marquee.operators.staging import keep, spread
+from marquee.operators.tiles import dealt_out
+from marquee.session import new_workspace
 
 SMOOTHING = 0.1
 # The counts of this many frequent tokens travel to every task; all other counts are joined.
 BROADCAST_TOKENS = 1 << 18
+TOKENS_PER_GROUP = 1_000_000
 _COPIES_ADDED_AT_ONCE = 4
 # A token's last eight bits are its shape: how it ends, and a hash of how it begins.
 _SHAPES = 256
@@ -59,13 +62,16 @@ class Vocabulary:
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
 
-    def encode(self, tokens: np.ndarray, lengths: np.ndarray, network: LogBilinear) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank, or -1, and its example for the network. A text begins as if after an end mark."""
+    def symbols(self, tokens: np.ndarray, network: LogBilinear) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's rank, or -1, and its symbols as a context and as an output."""
         rank, shape = self._index.get_indexer(tokens), tokens & _SHAPES - 1
         own = np.where(rank < 0, shape, rank + _SHAPES)
-        context, place = np.where(own < network.contexts, own, shape), ranges(0, lengths)
-        before = [np.where(place < back, _END_SYMBOL, np.roll(context, back)) for back in (2, 1)]
-        return rank, np.stack([*before, np.where(own < network.symbols, own, shape)], axis=1)
+        return rank, np.stack([np.where(own < most, own, shape) for most in (network.contexts, network.symbols)], 1)
+
+    def encode(self, tokens: np.ndarray, lengths: np.ndarray, network: LogBilinear) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's rank, or -1, and its example for the network."""
+        rank, symbols = self.symbols(tokens, network)
+        return rank, _examples(symbols, lengths)
 
 
 @dataclass(frozen=True)
@@ -81,27 +87,31 @@ class LanguageModel:
     def fit(
         cls, docs: DataFrame, network: LogBilinear = LogBilinear(), epochs: int = 1, stages: int = 3, seed: int = 0
     ) -> LanguageModel:
-        """Count and learn from every token of every row; each epoch averages the tasks' copies ``stages`` times.
+        """Count and learn from every token of every row; each epoch averages the groups' copies ``stages`` times.
 
         A null text is an empty one, repeated rows count each time, and no rows give a model that knows no token.
-        Counts are exact under any partitioning; the network's weights are the same for the same partitioning.
+        Neither the counts nor, beyond rounding, the network's weights depend on the partitioning.
         """
         if not _END_SYMBOL < network.contexts <= network.symbols:
             raise ValueError(f"Expected {_END_SYMBOL} < contexts <= symbols.")
-        corpus = keyed(docs)
         counts = keep(_token_counts(keyed(spread(docs))))
         vocabulary, state = _vocabulary(counts, network), network.initial_state(np.random.default_rng(seed))
+        groups = vocabulary.total // (stages * TOKENS_PER_GROUP) + 1
+        lots = {"stage": hash_bucket(stages, *KEY), "tile": hash_bucket(groups, *KEY, F.lit(seed))}
+        symbols = _as_symbols(keyed(spread(docs)), vocabulary, network).withColumns(lots)
+        symbols.write.partitionBy("stage").parquet(dealt := new_workspace(docs.sparkSession, "training"))
+        stored = docs.sparkSession.read.schema(symbols.schema).parquet(dealt)
         for stage in range(epochs * stages):
-            share = corpus.where(F.pmod(F.xxhash64(*KEY, F.lit(stage // stages)), F.lit(stages)) == stage % stages)
-            state = _trained(share, vocabulary, network, state, [seed, stage])
+            share = dealt_out(stored.where(F.col("stage") == stage % stages), groups)
+            state = _trained(share, vocabulary.symbol_masses, network, state, [seed, stage])
         return cls(counts, vocabulary, network, state[0])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under the smoothed counts alone.
-        Null and empty texts consist of the end mark. Every row is scored on its own, whatever its id, so equal texts
-        tie. Other columns are ignored, and an empty table gives no rows.
+        Null and empty texts consist of the end mark, and very long ones count whole. Every row is scored on its own,
+        whatever its id, so equal texts tie. Other columns are ignored, and an empty table gives no rows.
         """
         scored = keep(self._by_network(docs).withColumn("row", F.monotonically_increasing_id()))
         rare = scored.select("row", F.explode("rare").alias("token")).join(self.counts.hint("merge"), "token")
@@ -155,6 +165,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(tokens, words.first[1:], _END_TOKEN), words.counts + 1
 
 
+def _examples(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each token, the context symbols of the two before it and its own. A text begins as if after an end mark."""
+    place = ranges(0, lengths)
+    before = [np.where(place < back, _END_SYMBOL, np.roll(symbols[:, 0], back)) for back in (2, 1)]
+    return np.stack([*before, symbols[:, 1]], axis=1).astype(np.int64, copy=False)
+
+
 def _token_counts(corpus: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, "bytes", 8 << 20):
@@ -171,7 +188,7 @@ def _vocabulary(counts: DataFrame, network: LogBilinear) -> Vocabulary:
     occurrences, distinct = np.zeros((2, network.symbols), np.int64)
     for at, total, count in counts.groupBy(symbol).agg(F.sum("count"), F.count("*")).collect():
         occurrences[at], distinct[at] = total, count
-    frequent = counts.where(~is_end).orderBy(F.desc("count"), "token").limit(BROADCAST_TOKENS).toArrow()
+    frequent = _most_frequent(counts.where(~is_end))
     tokens, frequency = values(frequent, "token"), values(frequent, "count")
 
     masses = occurrences + SMOOTHING * distinct
@@ -184,23 +201,43 @@ def _vocabulary(counts: DataFrame, network: LogBilinear) -> Vocabulary:
     return Vocabulary(*listed, int(occurrences.sum()), int(distinct.sum()), masses)
 
 
-def _trained(
-    corpus: DataFrame, vocabulary: Vocabulary, network: LogBilinear, state: np.ndarray, seed: list[int]
-) -> np.ndarray:
-    shared = corpus.sparkSession.sparkContext.broadcast((astuple(vocabulary), state))
+def _most_frequent(counts: DataFrame) -> pa.Table:
+    """The commonest tokens in order, without those tied at the cut. Only they leave their tasks."""
+    sizes = counts.groupBy("count").agg(F.count("*").alias("tokens"))
+    highest = sizes.orderBy(F.desc("count")).limit(BROADCAST_TOKENS + 1).toArrow()
+    too_low = values(highest, "count")[np.cumsum(values(highest, "tokens")) > BROADCAST_TOKENS]
+    frequent = counts.where(F.col("count") > int(too_low.max(initial=0))).toArrow()
+    return frequent.sort_by([("count", "descending"), ("token", "ascending")])
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, own, seen = Vocabulary(*shared.value[0]), shared.value[1].copy(), 0
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+
+def _as_symbols(corpus: DataFrame, vocabulary: Vocabulary, network: LogBilinear) -> DataFrame:
+    """Each document's key, and the two ``symbols`` of each of its tokens in a few bytes."""
+    shared = corpus.sparkSession.sparkContext.broadcast(astuple(vocabulary))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Vocabulary(*shared.value)
         for rows in pieces(batches, "bytes"):
-            _, examples = known.encode(*_tokens(rows["bytes"]), network)
-            network.train(own, examples, known.symbol_masses, random)
-            seen += len(examples)
-        if seen:
-            yield pa.record_batch({"weighted": [(seen * np.append(own, 1).astype(np.float64)).tobytes()]})
+            tokens, lengths = _tokens(rows["bytes"])
+            symbols = known.symbols(tokens, network)[1].astype(np.min_scalar_type(network.symbols)).ravel()
+            yield rows.select(KEY).append_column("symbols", binary_column(symbols, offsets_of(2 * lengths)))
+
+    return corpus.mapInArrow(encode, f"{KEY_SCHEMA}, symbols binary")
 
-    copies = corpus.select("bytes").mapInArrow(train, "weighted binary").rdd
+
+def _trained(
+    groups: GroupedData, noise: np.ndarray, network: LogBilinear, state: np.ndarray, seed: list[int]
+) -> np.ndarray:
+    def train(group: pa.Table) -> pa.Table:
+        own, seen, random = state.copy(), 0, np.random.default_rng([*seed, group["tile"][0].as_py()])
+        in_order = group.take(np.argsort(mix(values(group, "doc")) ^ mix(values(group, "version")), kind="stable"))
+        for rows in pieces(in_order.combine_chunks().to_batches(), "symbols"):
+            data, offsets = joined_bytes(rows["symbols"])
+            symbols = data.view(np.min_scalar_type(network.symbols)).reshape(-1, 2)
+            network.train(own, _examples(symbols, np.diff(offsets) // (2 * symbols.itemsize)), noise, random)
+            seen += len(symbols)
+        return pa.table({"weighted": [(seen * np.append(own, 1).astype(np.float64)).tobytes()]})
+
+    copies = groups.applyInArrow(train, "weighted binary").rdd
     depth = math.ceil(math.log(copies.getNumPartitions() + 2, _COPIES_ADDED_AT_ONCE))
     total = copies.treeAggregate(np.zeros(1), lambda so_far, row: so_far + np.frombuffer(row[0]), operator.add, depth)
-    shared.destroy()
     return (total[:-1] / total[-1]).astype(np.float32).reshape(state.shape) if total[-1] else state

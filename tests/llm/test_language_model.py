@@ -61,6 +61,31 @@ def test_next_token_probabilities_add_up_to_one(model):
     assert (lifts * (np.array([*counts.values()]) + 0.1)).sum() == pytest.approx(vocabulary.smoothed_total, rel=1e-5)
 
 
+def test_scores_equal_a_direct_softmax_over_all_symbols(spark, model):
+    texts, vocabulary, counts = [*sentences(24, 3), "", "unseen words"], model.vocabulary, dict(rows(model.counts))
+    context, combine, output = (part.astype(float) for part in NETWORK._parts(model.parameters))
+
+    def log_probability(text: str) -> float:
+        tokens, lengths = language_model._tokens(pa.array([text.encode()]))
+        total, examples = 0.0, vocabulary.encode(tokens, lengths, NETWORK)[1]
+        for token, (first, second, symbol) in zip(tokens.tolist(), examples):
+            predicted = np.append(np.concatenate([context[first], context[second]]) @ combine, 1)
+            weights = vocabulary.symbol_masses * np.exp(output @ predicted)
+            share_of_symbol = (counts.get(token, 0) + 0.1) / vocabulary.symbol_masses[symbol]
+            total += np.log10(weights[symbol] / weights.sum() * share_of_symbol)
+        return float(total)
+
+    scored = model.score(corpus(spark, enumerate(texts))).select("doc_id", "score")
+    assert_rows(scored, enumerate(map(log_probability, texts)), tolerance=1e-5)
+
+
+def test_the_partitioning_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_GROUP", 2000)
+    docs = corpus(spark, enumerate(sentences(25, 200)))
+    few, many = (rows(LanguageModel.fit(docs.repartition(count), NETWORK).score(docs)) for count in (1, 64))
+    assert_rows(few, many, tolerance=1e-5)
+
+
 def test_no_rows_to_learn_from_or_to_score(spark):
     fitted = LanguageModel.fit(corpus(spark, []), NETWORK, stages=1)
     assert_rows(rows(fitted.score(corpus(spark, [(1, "a b"), (2, None)])), *BASE), [(1, 3, 0, 0.0), (2, 1, 0, 0.0)])
