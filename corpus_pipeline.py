@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.llm.decontamination import drop_contaminated
 from marquee.llm.minhash import MinHash, drop_near_duplicates
 from marquee.llm.mixing import cycling_weights, mix_sources
-from marquee.llm.queries import MIX, SOURCE_WEIGHTS, read_table
-from marquee.llm.resharding import Layout, reshard, with_file_as_shard
+from marquee.llm.queries import MIX, SHARDS, SOURCE_WEIGHTS, read_table
+from marquee.llm.resharding import Layout, Shards
 from marquee.llm.toxicity import ToxicityModel
 from marquee.session import new_workspace
 
-SHARDS = 8
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones scores at 0.7 or more. Texts without words stay."""
@@ -41,8 +39,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Move the fewest bytes from the input's files to equal shards, and add ``old_shard``, ``shard`` and ``slot``."""
-    return reshard(with_file_as_shard(docs), Layout.even(SHARDS))
+    """Write equal shards, moving the fewest bytes from the input's files, and read them with ``shard`` and ``slot``.
+
+    Input columns with those names stay; the new ones then end in an underscore.
+    """
+    return Shards.of(docs).reshard(Layout.even(SHARDS), new_workspace(spark, "shards")).read()
 
 
 STAGES = [

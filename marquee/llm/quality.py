@@ -70,7 +70,7 @@ class QualityModel:
         return cls(index, vectors, network)
 
     def score(self, docs: DataFrame, accept_at: float = 0.5) -> DataFrame:
-        """Per row: ``doc_id``, the ``score`` from 0 to 1 of being good, and ``predicted``, 1 from ``accept_at`` upwards.
+        """Per row: ``doc_id``, the ``score`` from 0 to 1 of being good, and ``predicted``, 1 from ``accept_at`` on.
 
         The score depends on the text alone, and on all of it however long, so repeated rows tie and ids may be null.
         Null and empty texts have no words and score alike. Other columns are ignored, and an empty table gives no rows.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import contamination
+from marquee.llm.documents import text_bytes
 from marquee.llm.language_model import LanguageModel
 from marquee.llm.line_templates import drop_template_lines
 from marquee.llm.minhash import MinHash, near_duplicates
@@ -14,10 +17,15 @@ from marquee.llm.pseudonyms import pseudonymise
 from marquee.llm.quality import QualityModel
 from marquee.llm.range_join import near_duplicate_vectors
 from marquee.llm.repeats import remove_repeats
+from marquee.llm.resharding import Layout, Shards, stored_size
 from marquee.llm.toxicity import ToxicityModel
 from marquee.operators.staging import spread
+from marquee.session import new_workspace
 from marquee.sources.datasets import table_path
 
+logger = logging.getLogger(__name__)
+
+SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = Recipe(budget=1.5, max_epochs=2)
 KEY_SETTING = "spark.marquee.pseudonyms.secret"
@@ -73,7 +81,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, under the key in ``KEY_SETTING``."""
-    docs = pseudonymise(spread(read_table(spark, data_dir, "documents")), spark.conf.get(KEY_SETTING, SAMPLE_KEY))
+    key = spark.conf.get(KEY_SETTING, SAMPLE_KEY)
+    if key == SAMPLE_KEY:
+        logger.warning("%s is not set, so these pseudonyms use a public key and anyone can reverse them", KEY_SETTING)
+    docs = pseudonymise(spread(read_table(spark, data_dir, "documents")), key)
     return docs.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
 
 
@@ -93,6 +104,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place after the table's files are rewritten into eight equal shards, as read from those."""
+    stored = Shards.of(read_table(spark, data_dir, "documents"))
+    docs = stored.reshard(Layout.even(SHARDS), new_workspace(spark, "shards")).read()
+    slot, shard = docs.columns[-2:]
+    digest = stored_size().alias("size"), F.crc32(text_bytes()).alias("text_crc32"), F.lit("bytes").alias("law")
+    place = F.col(shard).alias("shard"), F.col(slot).alias("slot")
+    return docs.select("doc_id", *digest, *place, F.lit(None).cast("int").alias("grown_shard"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of nine tenths of the corpus; the rest is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), (_id_checksum() % 10).eqNullSafe(0)

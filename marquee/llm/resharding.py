@@ -1,37 +1,46 @@
 """Moving a sharded corpus to new shard capacities with the fewest bytes moved.
 
-Each old shard is cut into blocks by a hash of the text. A minimum-cost flow from the old sizes to the new capacities
-says how many bytes go from where to where, and whole blocks are picked to match. Only sizes of shards and blocks
-leave the cluster, and the number of blocks is bounded whatever the size of the corpus.
+Every file is cut into blocks by a hash of the text. A minimum-cost flow from the old sizes to the new capacities says
+how many bytes go from where to where, and blocks are picked to match, file after file. Only the files that lose rows
+are rewritten, and their blocks go straight to their new shards without a shuffle.
+
+Equal texts are a group, which gathers in the file that holds most of it. A group that could upset the balance is
+placed ahead of the flow, and split only if no shard has room for it. The plan is made on hashes and sizes. Only the
+sizes of blocks and of those groups leave the cluster: a bounded number, and a few for each file and shard.
 """
 
 from __future__ import annotations
 
-import heapq
+import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 from urllib.parse import unquote
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marquee.functions.arrays import nested_literal
-from marquee.llm.documents import key_columns, lookup_table, text_bytes, unused_name
+from marquee.llm.documents import KEY, is_small, keep_compact, key_columns, lookup_table, text_bytes, unused_name
+from marquee.llm.facts import Facts
 from marquee.llm.flow import cheapest_transfers
-from marquee.operators.staging import keep_and_measure
-from marquee.sources.files import glob_escape
+from marquee.session import new_workspace
+from marquee.sources.files import Location, glob_escape
+from marquee.sources.tables import no_rows
 
-BLOCKS_PER_SHARD = 512
+BLOCKS_PER_SHARD = 1024
 BLOCK_BYTES = 64 << 20
-# Splitting heavy blocks can at most double this number; each old shard may add one block more.
 MAX_BLOCKS = 1 << 19
-MAX_SHARDS = 1 << 20
+# A group is large from this share of a mean shard on.
+LARGE_GROUP_SHARE = 1 / 32
+_BLOCKS_LOOKED_AHEAD = 128
+_SPLIT = -1
+_MANIFEST = "_shards.json"
 
 
 @dataclass(frozen=True)
@@ -66,124 +75,223 @@ def stored_size() -> Column:
     return F.octet_length(text_bytes()).cast("long") + 1
 
 
-def with_file_as_shard(docs: DataFrame) -> DataFrame:
-    """Set ``shard`` to the number, in name order, of the file that each row is read from; null if there is none."""
-    return _with_listed_shard(docs, [[file] for file in _files(docs)])
+@dataclass(frozen=True)
+class Shards:
+    """A corpus as the Parquet ``files`` of each shard, in order, all with one ``schema``."""
 
+    spark: SparkSession
+    schema: StructType
+    files: list[list[str]]
 
-def reshard(docs: DataFrame, layout: Layout) -> DataFrame:
-    """The documents with all their columns, their ``old_shard``, the new ``shard`` and a ``slot`` in it, from 0.
+    @classmethod
+    def listed(cls, spark: SparkSession, paths: Sequence[Sequence[str]]) -> Shards:
+        """The shards that consist of the given files or folders, of which there must be at least one."""
+        scans = [spark.read.parquet(*map(glob_escape, own)) if own else None for own in paths]
+        return cls(spark, next(filter(None, scans)).schema, [_files(scan) if scan else [] for scan in scans])
 
-    On input ``shard`` is the number of the old shard. One that the layout lacks is emptied, and rows with a null or
-    negative number count as shard -1. Equal texts of an old shard stay together, unless they weigh so much that they
-    would unbalance the shards. Null and empty texts have size 1, and a very long text is never cut. Ids may be null,
-    and rows equal in id and text get a slot each in one shard. Columns named ``old_shard`` or ``slot`` are replaced,
-    and an empty table gives no rows.
-    """
-    move = unused_name(docs, "move")
-    planned = _with_move(docs, *_plan(docs, layout), into=move)
-    in_block = F.row_number().over(Window.partitionBy(f"{move}.block").orderBy(*key_columns()))
-    slot = F.col(f"{move}.first_slot") + in_block - 1
-    placed = {"old_shard": F.col(f"{move}.old"), "shard": F.col(f"{move}.new"), "slot": slot}
-    return planned.withColumns(placed).drop(move)
+    @classmethod
+    def of(cls, docs: DataFrame) -> Shards:
+        """Each file of a Parquet table as a shard, in name order. Any other rows are first written to such a table."""
+        spark, plan = docs.sparkSession, docs._jdf.queryExecution().optimizedPlan()
+        is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+        if not (is_scan and plan.relation().partitionSchema().isEmpty()):
+            docs.write.parquet(folder := new_workspace(spark, "unsharded"))
+            docs = spark.read.schema(docs.schema).parquet(glob_escape(folder))
+        return cls(spark, docs.schema, [[file] for file in _files(docs)])
 
+    @classmethod
+    def load(cls, spark: SparkSession, target: str) -> Shards:
+        """The shards that ``reshard`` has completed at a target."""
+        manifest = json.loads((Location(spark, target) / _MANIFEST).read_text())
+        return cls(spark, StructType.fromJson(manifest["schema"]), manifest["files"])
+
+    def read(self) -> DataFrame:
+        """The documents with all their columns, their ``shard``, and their ``slot`` in its files, gapless from 0.
+
+        Columns that have these names already stay as they are, and the new ones get underscores at their end.
+        """
+        listing, docs = self._listing(), self._scan([file for own in self.files for file in own])
+        shard, slot, place = (unused_name(docs, name) for name in ("shard", "slot", "place"))
+        if listing.empty:
+            return docs.withColumns({shard: F.lit(0), slot: F.lit(0).cast("long")})
+        counts = docs.select(_file_path().alias("path")).groupBy("path").count()
+        rows = listing.path.map(Counter(dict(counts.collect()))).astype("int64")
+        numbered = docs.withColumn(slot, docs.metadataColumn("_metadata")["row_index"])
+        placed = _with_file(numbered, listing.assign(first_slot=rows.groupby(listing.old).cumsum() - rows), place)
+        position = {shard: F.col(f"{place}.old"), slot: F.col(slot) + F.col(f"{place}.first_slot")}
+        return placed.withColumns(position).drop(place)
+
+    def reshard(self, layout: Layout, target: str) -> Shards:
+        """Rewrite the files that lose rows into the new folder ``target``, and list all shards' files there.
+
+        The other files are listed as they are, so they must stay; no file is changed or removed. An old shard that the
+        layout lacks is emptied. Null and empty texts are equal and have size 1, and a very long text is never cut. Ids
+        may be null, and repeated rows stay together. Ties go to the lesser shard. An empty corpus gives empty shards.
+        """
+        listing, files = self._listing(), [[] for _ in layout.shares]
+        plan = _Plan.of(self._scan(listing.path), listing, layout)
+        for path, shard in listing.drop(index=plan.affected)[["path", "old"]].itertuples(index=False):
+            if shard < len(files):
+                files[shard].append(path)
+        if plan.affected:
+            leaving = self._scan(listing.path[plan.affected])
+            new = unused_name(leaving, "shard")
+            plan.apply(leaving, into=new).write.partitionBy(new).parquet(target)
+            for path in _files(self.spark.read.schema(self.schema).parquet(glob_escape(target))):
+                files[int(path.split("/")[-2].removeprefix(f"{new}="))].append(path)
+        manifest = json.dumps({"schema": self.schema.jsonValue(), "files": files})
+        (Location(self.spark, target) / _MANIFEST).create(manifest)
+        return Shards(self.spark, self.schema, files)
+
+    def _listing(self) -> pd.DataFrame:
+        entries = [(path, shard) for shard, own in enumerate(self.files) for path in own]
+        listing = pd.DataFrame(entries, columns=["path", "old"]).astype({"path": "string", "old": "int32"})
+        return listing.assign(file=np.arange(len(listing)))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(glob_escape, paths)) if len(paths) else no_rows(self.spark, self.schema)
 
-def reshard_files(spark: SparkSession, shards: Sequence[Sequence[str]], layout: Layout, target: str) -> list[list[str]]:
-    """Reshard Parquet files, listed per old shard, and list the files of each new shard.
 
-    Only shards that give rows away are rewritten, below the new folder ``target``. The others keep their files, and
-    get one more if they receive rows. No file is changed or removed.
-    """
-    shards = [_files(spark.read.parquet(*map(glob_escape, files))) if files else [] for files in shards]
-    listed = [list(shards[shard]) if shard < len(shards) else [] for shard in range(len(layout.shares))]
-    if not any(shards):
-        return listed
-
-    def read(numbers: Sequence[int]) -> DataFrame:
-        files = [glob_escape(file) for shard in numbers for file in shards[shard]]
-        return _with_listed_shard(spark.read.parquet(*files), shards)
-
-    block, moves = _plan(read(range(len(shards))), layout)
-    givers = sorted(set(moves.old[moves.old != moves.new]))
-    if not givers:
-        return listed
-    leaving = read(givers)
-    move = unused_name(leaving, "move")
-    moved = _with_move(leaving, block, moves, into=move).withColumn("shard", F.col(f"{move}.new")).drop(move)
-    moved.hint("rebalance", "shard").write.partitionBy("shard").parquet(target)
-    listed = [[] if shard in givers else files for shard, files in enumerate(listed)]
-    for file in _files(spark.read.parquet(glob_escape(target))):
-        listed[int(file.split("/")[-2].removeprefix("shard="))].append(file)
-    return listed
+@dataclass(frozen=True)
+class _Plan:
+    """Where rows go: the ``strays`` one by one, and all others with their block of their own file."""
+
+    listing: pd.DataFrame
+    moves: pd.DataFrame
+    strays: Facts
+    affected: list[int]
+
+    @classmethod
+    def of(cls, docs: DataFrame, listing: pd.DataFrame, layout: Layout) -> _Plan:
+        spark, sized = docs.sparkSession, docs.select(*key_columns(), stored_size()).toDF(*KEY, "size")
+        located = _with_file(sized, listing, "place").select(*sized.columns, "place.file", "place.old")
+        rows, measured = keep_compact(located, total=F.sum("size"))
+        total = measured["total"] or 0
+        room = np.array(layout.capacities(total))
+        block_bytes = max(1, total // MAX_BLOCKS, min(total // (BLOCKS_PER_SHARD * len(room)), BLOCK_BYTES))
+
+        is_large = F.col("bytes") > LARGE_GROUP_SHARE * total / len(room)
+        groups = _groups(rows, len(room), is_large)
+        large = groups.where(is_large).toArrow().to_pandas()
+        file_bytes = listing.file.map(Counter(dict(rows.groupBy("file").sum("size").collect()))).astype("int64")
+        held = np.bincount(listing.old, file_bytes, len(room))[: len(room)]
+        placed = _table(spark, _place_large_groups(large.assign(old=listing.old.to_numpy()[large.home]), room, held))
+        listing = listing.assign(buckets=file_bytes // block_bytes + 1)
+
+        marked = rows.join(groups.select("version", "home"), "version", "left").join(placed, "version", "left")
+        is_split = F.col("pinned").eqNullSafe(_SPLIT)
+        homes = _table(spark, listing[["file", "buckets"]].rename(columns={"file": "home"}))
+        blocked = marked.withColumn("home", F.coalesce(F.when(~is_split, F.col("home")), "file")).join(homes, "home")
+        bucket = F.pmod(F.when(is_split, F.xxhash64(*KEY)).otherwise(F.col("version")), "buckets")
+        blocked, _ = keep_compact(blocked.withColumn("bucket", bucket))
+        free = blocked.where(F.col("pinned").isNull() | is_split).groupBy("home", "bucket")
+        blocks = free.agg(F.sum("size").alias("bytes")).toArrow().to_pandas()
+        moves = _assign(blocks.assign(old=listing.old.to_numpy()[blocks.home]), room, layout)
+
+        routed = blocked.join(_table(spark, moves), ["home", "bucket"], "left")
+        routed = routed.withColumn("new", F.coalesce(F.nullif("pinned", F.lit(_SPLIT)), "new"))
+        strays = routed.where("pinned IS NOT NULL OR home != file").groupBy(KEY).agg(F.min("new").alias("new"))
+        strays = Facts.store(strays)
+        final = routed.join(strays.rows.withColumnRenamed("new", "stray"), KEY, "left")
+        affected = final.where("coalesce(stray, new) != old").select("file").distinct()
+        return cls(listing, moves, strays, sorted(file for (file,) in affected.collect()))
+
+    def apply(self, docs: DataFrame, into: str) -> DataFrame:
+        """Rows that are read from listed files, with their new shard. Only strays are shuffled, to make few files."""
+        place, move, stray = (unused_name(docs, name) for name in ("place", "move", "stray"))
+        moves = _table(docs.sparkSession, self.moves).select(F.struct("*").alias(move))
+        in_block = (F.col(f"{move}.home") == F.col(f"{place}.file")) & (
+            F.col(f"{move}.bucket") == F.pmod(key_columns()[1], f"{place}.buckets")
+        )
+        located = self.strays.unlisted(_with_file(docs, self.listing, place)).join(moves, in_block)
+        with_blocks = located.withColumn(into, F.col(f"{move}.new")).drop(place, move)
+        alone = self.strays.attach(docs, stray).withColumn(into, F.col(f"{stray}.new")).drop(stray)
+        return with_blocks.union(alone.where(F.col(into).isNotNull()).hint("rebalance", into))
 
 
 def _files(docs: DataFrame) -> list[str]:
     return sorted(map(unquote, docs.inputFiles()))
 
 
-def _with_listed_shard(docs: DataFrame, shards: Sequence[Sequence[str]]) -> DataFrame:
-    file, listed, number = (unused_name(docs, name) for name in ("file", "listed_file", "listed_shard"))
-    files = pa.array([path for paths in shards for path in paths], pa.string())
-    numbers = pa.array([shard for shard, paths in enumerate(shards) for _ in paths], pa.int32())
-    listing = docs.sparkSession.createDataFrame(pa.table({listed: files, number: numbers}))
-    located = docs.withColumn(file, F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))))
-    located = located.join(lookup_table(listing, F.octet_length(listed)), F.col(file) == F.col(listed), "left")
-    return located.withColumn("shard", F.col(number)).drop(file, listed, number)
-
-
-def _with_move(docs: DataFrame, block: Column, moves: pd.DataFrame, into: str) -> DataFrame:
-    schema = "block long, old int, new int, first_slot long"
-    table = docs.sparkSession.createDataFrame(pa.Table.from_pandas(moves, preserve_index=False), schema)
-    return docs.join(F.broadcast(table.select(F.struct("*").alias(into))), block == F.col(f"{into}.block"))
-
-
-def _plan(docs: DataFrame, layout: Layout) -> tuple[Column, pd.DataFrame]:
-    """The expression for a document's block, and for each block its old and new shard and its first slot."""
-    doc, version = key_columns()
-    address = F.greatest(F.col("shard").cast("int"), F.lit(-1)), version, F.xxhash64(doc)
-    sized = docs.select(*address, stored_size()).toDF("old", "text_hash", "id_hash", "size")
-    narrow, measured = keep_and_measure(sized, last_shard=F.max("old"))
-    stored_address = [F.col(name) for name in narrow.columns[:-1]]
-    if (measured["last_shard"] or 0) >= MAX_SHARDS:
-        raise ValueError(f"Shards must be numbered below {MAX_SHARDS}.")
-    old_sizes = dict(narrow.groupBy("old").agg(F.sum("size")).collect())
-    total = sum(old_sizes.values())
-    capacities = layout.capacities(total)
-    block_bytes = max(1, total // MAX_BLOCKS, min(total // (BLOCKS_PER_SHARD * len(capacities)), BLOCK_BYTES))
-    buckets = [-(-old_sizes.get(old, 0) // block_bytes) for old in range(-1, max(old_sizes, default=-1) + 1)]
-
-    def measure(parts: Mapping[int, int]) -> pd.DataFrame:
-        blocks = narrow.groupBy(_block(*stored_address, buckets, parts).alias("block"), "old")
-        return blocks.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toArrow().to_pandas()
-
-    blocks = measure({})
-    heavy = blocks[blocks.bytes > max(4 * block_bytes, min(max(capacities) // 4, 4 * BLOCK_BYTES))]
-    parts = {int(block): -(-int(size) // block_bytes) for block, size in zip(heavy.block, heavy.bytes)}
-    transfers = cheapest_transfers(old_sizes, capacities, layout.zones)
-    return _block(*address, buckets, parts), _assign(measure(parts) if parts else blocks, transfers)
-
-
-def _block(old: Column, text_hash: Column, id_hash: Column, buckets: Sequence[int], parts: Mapping[int, int]) -> Column:
-    """Old shard ``n`` is cut by text into ``buckets[n + 1]`` blocks, and a heavy one further by id into ``parts``."""
-    first = nested_literal(list(accumulate(buckets, initial=0)), "array<bigint>")
-    whole = F.shiftleft(first[old + 1] + F.pmod(text_hash, first[old + 2] - first[old + 1]), 32)
-    if not parts:
-        return whole
-    heavy = F.map_from_arrays(*(nested_literal(list(side), "array<bigint>") for side in (parts, parts.values())))
-    return whole + F.coalesce(F.pmod(id_hash, heavy[whole]), F.lit(0))
-
-
-def _assign(blocks: pd.DataFrame, transfers: Mapping[tuple[int, int], int]) -> pd.DataFrame:
-    """Give each block, largest first, to the transfer out of its shard that still lacks the most bytes."""
-    lacking = defaultdict(list)
-    for (old, new), amount in transfers.items():
-        heapq.heappush(lacking[old], (-amount, new))
-    blocks, chosen = blocks.sort_values(["bytes", "block"], ascending=False), []
-    for old, size in zip(blocks.old, blocks.bytes):
-        excess, new = lacking[old][0]
-        heapq.heapreplace(lacking[old], (excess + size, new))
-        chosen.append(new)
-    blocks = blocks.assign(new=pd.Series(chosen, blocks.index, "int32"))
-    blocks = blocks.assign(arrives=blocks.old != blocks.new).sort_values(["arrives", "block"])
-    first_slot = blocks.groupby("new").rows.cumsum() - blocks.rows
-    return blocks[["block", "old", "new"]].assign(first_slot=first_slot)
+def _file_path() -> Column:
+    return F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+
+
+def _table(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    return spark.createDataFrame(table).hint("broadcast" if is_small(table.nbytes) else "merge")
+
+
+def _with_file(scanned: DataFrame, listing: pd.DataFrame, into: str) -> DataFrame:
+    """Add the listing's entry for the file that each row is read from, as a struct."""
+    path = unused_name(scanned, "path")
+    entries = _table(scanned.sparkSession, listing).select(F.struct("*").alias(into))
+    return scanned.withColumn(path, _file_path()).join(entries, F.col(path) == F.col(f"{into}.path")).drop(path)
+
+
+def _groups(rows: DataFrame, shards: int, is_large: Column) -> DataFrame:
+    """The texts that lie in several files or are large, with their ``home`` file, in a lasting shard if any."""
+    ids = F.min("doc").alias("least"), F.max("doc").alias("last")
+    parts = rows.groupBy("version", "file", "old").agg(F.sum("size").alias("size"), *ids)
+    claim = F.struct(F.col("old") < shards, "size", F.xxhash64("version", "file"))
+    groups = parts.groupBy("version").agg(
+        F.max_by("file", claim).alias("home"),
+        F.sum("size").alias("bytes"),
+        F.count("*").alias("files"),
+        (F.min("least") < F.max("last")).alias("divisible"),
+    )
+    return lookup_table(groups.where((F.col("files") > 1) | is_large))
+
+
+def _place_large_groups(groups: pd.DataFrame, room: np.ndarray, held: np.ndarray) -> pd.DataFrame:
+    """The shard to which each group is ``pinned``, unless it must be split. Its bytes are taken off ``room``.
+
+    A group stays if it fits. Otherwise it goes where it fits and displaces the fewest of the bytes ``held`` there.
+    """
+    groups, pinned, spare = groups.sort_values(["bytes", "version"], ascending=False), [], room - held
+    for size, old, divisible in zip(groups.bytes, groups.old, groups.divisible):
+        if old < len(room) and room[old] >= size:
+            new = old
+        elif room.max() >= size:
+            new = np.where(room >= size, spare, -np.inf).argmax()
+        else:
+            new = _SPLIT if divisible else room.argmax()
+        if new >= 0:
+            room[new] -= min(size, room[new])
+            spare[new] -= size * (new != old)
+        pinned.append(new)
+    return groups[["version"]].assign(pinned=np.array(pinned, np.int32))
+
+
+def _assign(blocks: pd.DataFrame, room: np.ndarray, layout: Layout) -> pd.DataFrame:
+    """The ``new`` shard of each block. A shard's blocks, in file order, are cut into one run per transfer.
+
+    What a run misses of its transfer is added to the next run into that shard, so the errors do not pile up.
+    """
+    blocks = blocks.sort_values(["home", "bucket"], ignore_index=True)
+    sizes, chosen = blocks.groupby("old").bytes.sum().to_dict(), np.zeros(len(blocks), np.int32)
+    runs, owed = defaultdict(list), Counter()
+    for (old, new), amount in cheapest_transfers(sizes, room.tolist(), layout.zones).items():
+        runs[old].append((new != old, amount, new))
+    for old, own in blocks.groupby("old").bytes:
+        waiting = deque(zip(own, own.index))
+        for number, (_, amount, new) in enumerate(sorted(runs[old]), 1):
+            taken = waiting if number == len(runs[old]) else _take(waiting, amount + owed[new])
+            chosen[[block for _, block in taken]] = new
+            owed[new] += amount - sum(size for size, _ in taken)
+    return blocks[["home", "bucket"]].assign(new=chosen)
+
+
+def _take(waiting: deque[tuple[int, int]], wanted: int) -> list[tuple[int, int]]:
+    """Take (size, block) pairs off the front for up to so many bytes. The last gap is filled from the next few."""
+    taken, left = [], []
+    while waiting and waiting[0][0] <= wanted:
+        wanted -= waiting[0][0]
+        taken.append(waiting.popleft())
+    ahead = [waiting.popleft() for _ in range(min(len(waiting), _BLOCKS_LOOKED_AHEAD))]
+    for size, block in sorted(ahead, reverse=True):
+        (taken if size <= wanted else left).append((size, block))
+        wanted -= size * (size <= wanted)
+    waiting.extendleft(sorted(left, key=lambda pair: -pair[1]))
+    return taken

@@ -31,7 +31,7 @@ _MESSAGES_PER_READ = 256
 
 
 class SpillingQueue:
-    """A priority queue of flat tuples. Whenever it holds ``capacity`` of them, they go to ``folder`` as a sorted run."""
+    """A priority queue of flat tuples. Whenever ``capacity`` of them wait, they go to ``folder`` as a sorted run."""
 
     def __init__(self, folder: str, capacity: int):
         self._folder, self._capacity = folder, capacity

@@ -15,7 +15,7 @@ SYLLABLES = "ka lo mi ra te su né vo bi da fu ge ho ji ly pe qua ri so tü wa x
 CLASHING_NAMES = (
     "doc version bytes id group block count size weight draw copies copy epochs move old new file edit lines leaf "
     "rewritten score kept toxic fold words start edges row planned_source listed_file node parent depth tokens range "
-    "high low label features whitened deviation"
+    "high low label features whitened deviation shard slot place path stray class family"
 ).split()
 
 

@@ -10,6 +10,8 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -46,6 +48,29 @@ def test_query_equals_its_sql(spark, data_dir, name):
     assert_rows(result, expected)
 
 
+def test_planted_links_between_embeddings_are_all_found(spark, data_dir, tmp_path):
+    given = [(row["vec_id"], row["embedding"]) for row in read_records(data_dir, "embeddings")]
+    noise = np.random.default_rng(1).normal(0, 0.055, (200, len(given[0][1])))
+    given += [(-1 - at, (given[at // 2][1] + own).tolist()) for at, own in enumerate(noise)]
+    pq.write_table(pa.table([*map(list, zip(*given))], ["vec_id", "embedding"]), table_path(tmp_path, "embeddings"))
+    expected = brute_force.near_duplicate_vectors(given, 0.9)
+    assert 100 < sum(not kept for *_, kept in expected) < 200
+    assert_rows(queries.near_duplicate_embeddings(spark, str(tmp_path)), expected)
+
+
+def test_eight_shards_are_even_and_keep_equal_texts_together(spark, data_dir, texts):
+    result = queries.resharded_documents(spark, data_dir).toArrow()
+    encoded = [(number, (text or "").encode()) for number, text in texts]
+    expected = [(number, len(text) + 1, zlib.crc32(text), "bytes", None) for number, text in encoded]
+    assert_rows(rows(result, "doc_id", "size", "text_crc32", "law", "grown_shard"), expected)
+    assert result.schema.types[-3:] == [pa.int32(), pa.int64(), pa.int32()]
+    placed = result.to_pandas()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert list(sizes.index) == list(range(8)) and sizes.max() < 1.01 * sizes.min()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
+    assert placed.groupby("text_crc32").shard.nunique().max() == 1
+
+
 def test_boilerplate_removed(spark, data_dir, texts):
     expected = [(n, text, len(gone), gone) for n, text, gone in brute_force.without_template_lines(texts, 2, "0.6", 5)]
     assert_rows(queries.boilerplate_removed(spark, data_dir), expected)
@@ -76,8 +101,9 @@ def test_junk_is_found_in_held_out_documents(spark, data_dir, texts):
     assert outcomes[0, 0] > 4 * outcomes[0, 1] and outcomes[1, 0] <= 0.02 * outcomes[1, 1]
 
 
-def test_no_card_phone_or_address_survives(spark, data_dir, texts):
+def test_no_card_phone_or_address_survives(spark, data_dir, texts, caplog):
     masked = dict(rows(queries.pseudonymised_documents(spark, data_dir), "doc_id", "text"))
+    assert "anyone can reverse them" in caplog.text
     personal = r"\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+\b"
     values = [(number, value) for number, text in texts for value in re.findall(personal, text or "")]
     assert values and [value for number, value in values if value in masked[number]] == []
@@ -98,10 +124,20 @@ def test_the_mix_is_half_again_as_large(spark, data_dir):
     assert math.isclose(taken.sum(), 1.5 * size.sum(), rel_tol=0.02) and (taken <= 2 * size).all()
 
 
+def test_each_source_of_the_mix_meets_its_water_filled_target(spark, data_dir):
+    sources, sizes, taken = {doc["doc_id"]: doc["source"] for doc in read_records(data_dir, "documents")}, {}, Counter()
+    for number, _, size, target, words, _ in rows(queries.source_mix(spark, data_dir)):
+        sizes[sources[number]] = size
+        taken[sources[number], target] += words
+    weights = {source: queries.SOURCE_WEIGHTS[at % 3] for at, source in enumerate(sorted(sizes))}
+    assert_rows(list(taken), brute_force.water_filled(sizes, weights, 1.5, 2).items())
+    assert all(math.isclose(words, target, rel_tol=0.1) for (_, target), words in taken.items())
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, labels, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "new_workspace", lambda *_: str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "new_workspace", lambda _, purpose: str(tmp_path / purpose))
     sharded = corpus_pipeline.run(spark, data_dir)
-    stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stored = [spark.read.parquet(f"{tmp_path}/corpus/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == queries.read_table(spark, data_dir, "documents").dtypes for stage in stored)
     polite, distinct, clean, mixed = (rows(stage, "doc_id", "text") for stage in stored)
 

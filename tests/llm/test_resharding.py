@@ -2,18 +2,21 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.llm.flow import cheapest_transfers
-from marquee.llm.resharding import Layout, reshard, reshard_files, with_file_as_shard
+from marquee.llm import documents
+from marquee.llm.flow import CROSS_ZONE_COST, cheapest_transfers
+from marquee.llm.resharding import Layout, Shards
 from tests.llm.corpora import assert_extra_columns_pass, corpus, odd_rows, prose
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, rows
 
-SCHEMA = "doc_id long, text string, shard int"
 SIZES = st.lists(st.integers(0, 50), min_size=1, max_size=9)
 
 
@@ -39,48 +42,93 @@ def test_too_little_room_is_refused():
         cheapest_transfers({0: 10}, [4, 5])
 
 
+@settings(deadline=None, max_examples=150)
+@given(*[st.lists(st.integers(0, most), min_size=3, max_size=3) for most in (2, 4, 1)])
+def test_the_flow_costs_what_the_best_of_all_assignments_does(sizes, capacities, zones):
+    def cost(moves) -> int:
+        return sum(CROSS_ZONE_COST if zones[old] != zones[new] else old != new for old, new in moves)
+
+    capacities[0] += max(sum(sizes) - sum(capacities), 0)
+    origins, room = list(Counter(dict(enumerate(sizes))).elements()), Counter(dict(enumerate(capacities)))
+    feasible = (zip(origins, new) for new in product(range(3), repeat=len(origins)) if Counter(new) <= room)
+    transfers = Counter(cheapest_transfers(dict(enumerate(sizes)), capacities, dict(enumerate(zones))))
+    assert cost(transfers.elements()) == min(map(cost, feasible))
+
+
+def stored(spark, folder: Path, docs: list[tuple], files_per_shard: int = 1) -> Shards:
+    """Rows of id, text and shard as Parquet files."""
+    folder.mkdir()
+    paths = defaultdict(list)
+    for shard, part in product(range(max(row[2] for row in docs) + 1), range(files_per_shard)):
+        own = [{"doc_id": row[0], "text": row[1]} for row in docs if row[2] == shard][part::files_per_shard]
+        paths[shard].append(str(folder / f"{shard}-{part}.parquet"))
+        pq.write_table(pa.Table.from_pylist(own), paths[shard][-1])
+    return Shards.listed(spark, list(paths.values()))
+
+
 @pytest.mark.parametrize("shares", [[1] * 8, [3, 1], [2, 0, 1, 1]])
-def test_shards_get_their_shares_and_few_bytes_move(spark, shares):
+def test_shards_get_their_shares_and_few_bytes_move(spark, tmp_path, shares):
     generator = random.Random(16)
     crowd = prose(generator, 40)
     docs = [(n, prose(generator, n % 80), n % 7 % 4) if n % 3 else (n, crowd, 1) for n in range(1500)]
-    placed = rows(reshard(corpus(spark, docs, SCHEMA), Layout(shares)), "doc_id", "text", "old_shard", "shard", "slot")
-    assert_rows([row[:3] for row in placed], docs)
+    resharded = stored(spark, tmp_path / "old", docs).reshard(Layout(shares), str(tmp_path / "new"))
+    placed = rows(resharded.read(), "doc_id", "text", "shard", "slot")
+    assert [row[:2] for row in placed] == [row[:2] for row in docs]
     before, after, moved, slots = Counter(), Counter(), 0, defaultdict(list)
-    for _, text, old, new, slot in placed:
+    for (_, text, old), (*_, new, slot) in zip(docs, placed):
         before[old] += (size := len(text.encode()) + 1)
         after[new] += size
         moved += size * (old != new)
         slots[new].append(slot)
     wanted = Counter({shard: before.total() * share / sum(shares) for shard, share in enumerate(shares)})
     assert all(abs(after[shard] - wanted[shard]) <= 0.02 * wanted[shard] for shard in after.keys() | wanted.keys())
-    assert moved <= 1.02 * (before - wanted).total()
+    assert moved <= 1.02 * (before - wanted).total() or len({row[2] for row in placed if row[1] == crowd}) == 1
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
-def test_odd_rows_each_get_a_slot_and_equal_texts_stay_together(spark):
-    docs = [(*row, None if row[0] == 9004 else -5 if row[0] == 9005 else 0) for row in odd_rows()]
-    placed = reshard(corpus(spark, docs, SCHEMA), Layout.even(3))
-    assert_rows(rows(placed, "doc_id", "text"), odd_rows())
-    assert len(set(rows(placed, "shard", "slot"))) == len(docs)
-    assert len(set(rows(placed, "text", "shard"))) == len({text for _, text in odd_rows()})
+@pytest.mark.parametrize("shares", [[1] * 8, [3, 1], [2, 0, 1, 1]])
+def test_without_groups_to_gather_only_the_excess_moves(spark, tmp_path, shares):
+    docs = [(n, f"text {n:04}", n % 7 % 4) for n in range(1680)]
+    resharded = stored(spark, tmp_path / "old", docs).reshard(Layout(shares), str(tmp_path / "new"))
+    wanted = Counter({shard: len(docs) * share // sum(shares) for shard, share in enumerate(shares)})
+    placed = rows(resharded.read(), "doc_id", "text", "shard")
+    assert Counter(row[2] for row in placed) == wanted
+    assert len(set(placed) - set(docs)) == (Counter(row[2] for row in docs) - wanted).total()
+
+
+@pytest.mark.parametrize(("copies", "broadcast_bytes"), [(40, 1 << 20), (120, 1 << 20), (40, 2000)])
+def test_equal_texts_gather_in_one_shard_whenever_they_fit(spark, tmp_path, monkeypatch, copies, broadcast_bytes):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    docs = [(n, "the same" if n < copies else f"text {n // 2 if n < 400 else n:03}", n % 5) for n in range(1000)]
+    resharded = stored(spark, tmp_path / "old", docs).reshard(Layout.even(8), str(tmp_path / "new"))
+    placed = rows(resharded.read(), "text", "shard")
+    assert len(placed) == len(docs) and len(set(placed)) == len({text for _, text, _ in docs})
+    assert all(123 <= count <= 127 for count in Counter(shard for _, shard in placed).values())
+
+
+def test_odd_rows_each_get_a_slot_and_equal_texts_stay_together(spark, tmp_path):
+    docs = corpus(spark, odd_rows()).where("doc_id IS DISTINCT FROM 9004")
+    placed = Shards.of(docs).reshard(Layout.even(3), str(tmp_path / "odd")).read()
+    assert rows(placed, "doc_id", "text") == rows(docs, "doc_id", "text")
+    assert len(set(rows(placed, "shard_", "slot_"))) == len(odd_rows()) - 1
+    assert len(set(rows(placed, "text", "shard_"))) == len(set(rows(docs, "text")))
     assert_extra_columns_pass(placed)
-    assert reshard(with_file_as_shard(corpus(spark, [])), Layout.even(3)).count() == 0
+    for name, empty in (("file", Shards.of(docs.limit(0))), ("nothing", Shards(spark, docs.schema, []))):
+        assert rows(empty.reshard(Layout.even(3), str(tmp_path / name)).read(), "shard_", "slot_") == []
 
 
 def test_only_files_that_give_rows_away_are_rewritten(spark, tmp_path):
-    generator, shards, docs = random.Random(17), [], []
-    for shard, count in enumerate([600, 100, 200]):
-        docs += (own := [(1000 * shard + number, prose(generator, 20)) for number in range(count)])
-        frame(spark, "doc_id long, text string", own).coalesce(1).write.parquet(str(tmp_path / f"old {shard}"))
-        shards.append([str(file) for file in (tmp_path / f"old {shard}").glob("*.parquet")])
-    grown = reshard_files(spark, shards, Layout.even(4), str(tmp_path / "new files"))
-    names = [{Path(file).name for file in files} for files in grown]
-    assert [Path(old).name in own for (old,), own in zip(shards, names)] == [False, True, True]
-    contents = [rows(spark.read.parquet(*files)) for files in grown]
-    assert_rows([row for content in contents for row in content], docs)
-    assert all(210 < len(content) < 240 for content in contents) and all(Path(file).exists() for (file,) in shards)
-    again = reshard_files(spark, grown, Layout.even(4, slack=0.05), str(tmp_path / "unused"))
-    assert [*map(sorted, again)] == [*map(sorted, grown)] and not (tmp_path / "unused").exists()
-    numbered = with_file_as_shard(spark.read.parquet(*(file for (file,) in shards)))
-    assert all(shard == number // 1000 for number, shard in rows(numbered, "doc_id", "shard"))
+    generator, counts = random.Random(17), [600, 100, 200]
+    docs = [(1000 * shard + n, prose(generator, 20), shard) for shard, size in enumerate(counts) for n in range(size)]
+    old = stored(spark, tmp_path / "old + [files]", docs, files_per_shard=4)
+    old.reshard(Layout.even(4), str(tmp_path / "new files"))
+    grown = Shards.load(spark, str(tmp_path / "new files"))
+    assert [len(set(before) & set(after)) for before, after in zip(old.files, grown.files)] == [1, 4, 4]
+    tables = ([pq.ParquetFile(file.removeprefix("file://")).read() for file in own] for own in grown.files)
+    contents = [[number for table in own for number in table["doc_id"].to_pylist()] for own in tables]
+    in_files = [(number, shard, slot) for shard, own in enumerate(contents) for slot, number in enumerate(own)]
+    assert_rows(grown.read().select("doc_id", "shard", "slot"), in_files)
+    assert rows(grown.read(), "doc_id", "text") == rows(old.read(), "doc_id", "text") == [row[:2] for row in docs]
+    assert all(210 < len(content) < 240 for content in contents)
+    again = grown.reshard(Layout.even(4, slack=0.05), str(tmp_path / "again"))
+    assert again.files == grown.files and not list(tmp_path.glob("again/**/*.parquet"))
