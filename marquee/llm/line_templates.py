@@ -4,8 +4,8 @@ The tree has a fixed depth, as in He et al., "Drain: An Online Log Parsing Appro
 tokens with a digit are wildcards, and a line descends by its number of tokens and its leading tokens to a leaf. There
 it keeps the tokens that the most different lines of the leaf have at the same place, enough of them to make up the
 similarity share and more than the leading ones, ties included. Its other tokens are variable fields. Unlike merging
-lines one after another, this gives the same templates in any order and under any partitioning. A class of near-duplicate
-documents counts as one, so an article that was copied often does not become boilerplate.
+lines one after another, this gives the same templates in any order and under any partitioning. A class of
+near-duplicate documents counts as one, so an article that was copied often does not become boilerplate.
 
 Leaves are independent, so one shuffle of token hashes settles them. A line that already recurs within one batch of
 documents sends only enough copies there to prove it. A leaf that is still too large for a task is settled by the same
