@@ -21,7 +21,7 @@ _WORD_BYTES = 16
 _LEAST_DICTIONARY_WORDS = 32
 # The trainer makes room for its header by cutting off the segments that it chose first. Those come from filler.
 _HEADER_WORDS, _LEAST_WORDS_PER_SEGMENT = 16, 10
-_LEAST_PADDED_BYTES = 1 << 18
+_LEAST_PADDED_BYTES = 1 << 20
 
 
 class Windows(NamedTuple):
@@ -62,10 +62,10 @@ def compressors(ordinary: bytes, toxic: bytes) -> list[Callable[[bytes], bytes]]
     """One that knows the ordinary dictionary, and one that knows the toxic one as well.
 
     Lengths are to differ by matches alone, so literals stay uncoded and the dictionaries' own codes are not used.
-    zstandard sizes its match table by the dictionary; padding that keeps words from displacing each other.
+    zstandard sizes its match table by the dictionary; padding a small one keeps words from displacing each other.
     """
-    size = max(2 * len(toxic + ordinary), _LEAST_PADDED_BYTES)
-    logs = dict.fromkeys(["window_log", "hash_log"], size.bit_length())
+    size = max(len(toxic + ordinary), _LEAST_PADDED_BYTES)
+    logs = {"window_log": size.bit_length(), "hash_log": size.bit_length() - 1}
     how = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, **logs)
 
     def primed(content: bytes) -> Callable[[bytes], bytes]:

@@ -9,6 +9,7 @@ calibrated on documents that the dictionaries have not seen.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 
@@ -111,13 +112,10 @@ def _trained_on_hits(examples: DataFrame, models: Sequence[tuple[bytes, bytes]],
     """For each model, a dictionary of its hits in the examples outside its fold."""
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [compressors(*dictionaries) for dictionaries in models]
-        for rows in pieces(batches, "bytes"):
-            windows = windows_of(rows["bytes"])
-            for model, pair in enumerate(pairs):
-                own = windows.hashes[np.repeat(values(rows, "fold") != model, windows.per_text)]
-                found = own[savings(own, pair) >= _TRAINING_THRESHOLD]
-                yield pa.record_batch({"tile": [model], "windows": [found.tobytes()]})
+        for model, pair, rows in _model_by_model(batches, models, operator.ne):
+            windows = windows_of(rows["bytes"]).hashes
+            found = windows[savings(windows, pair) >= _TRAINING_THRESHOLD]
+            yield pa.record_batch({"tile": [model], "windows": [found.tobytes()]})
 
     def of_hits(rows: pa.Table) -> bytes:
         data, _ = joined_bytes(rows["windows"].combine_chunks())
@@ -126,6 +124,17 @@ def _trained_on_hits(examples: DataFrame, models: Sequence[tuple[bytes, bytes]],
     return _per_tile(examples.mapInArrow(hits, "tile long, windows binary"), len(models), of_hits)
 
 
+def _model_by_model(
+    batches: Iterator[pa.RecordBatch], models: Sequence[tuple[bytes, bytes]], takes: Callable
+) -> Iterator[tuple[int, list[Callable[[bytes], bytes]], pa.RecordBatch]]:
+    """Each model's number and compressors with the examples whose fold it ``takes``, one model at a time."""
+    for rows in batches:
+        for model, dictionaries in enumerate(models):
+            if len(own := rows.filter(takes(values(rows, "fold"), model))):
+                pair = compressors(*dictionaries)
+                yield from ((model, pair, piece) for piece in pieces([own], "bytes"))
+
+
 def _per_tile(rows: DataFrame, tiles: int, dictionary_of: Callable[[pa.Table], bytes]) -> list[bytes]:
     """Train one dictionary per ``tile``, each in a task of its own. A tile without rows gets an empty one."""
 
@@ -152,13 +161,10 @@ def _evidence(texts: pa.Array, pair: list[Callable[[bytes], bytes]], thresholds:
 
 def _held_out_evidence(examples: DataFrame, by_fold: Sequence[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [compressors(*dictionaries) for dictionaries in by_fold]
-        for rows in pieces(batches, "bytes"):
-            for fold in np.unique(values(rows, "fold")):
-                own = rows.filter(values(rows, "fold") == fold)
-                evidence = _evidence(own["bytes"], pairs[fold], THRESHOLDS)
-                flat = list_column(evidence.ravel(), np.full(len(own), evidence[0].size))
-                yield pa.record_batch({"evidence": flat, "toxic": own["toxic"]})
+        for _, pair, rows in _model_by_model(batches, by_fold, operator.eq):
+            evidence = _evidence(rows["bytes"], pair, THRESHOLDS)
+            flat = list_column(evidence.ravel(), np.full(len(rows), evidence[0].size))
+            yield pa.record_batch({"evidence": flat, "toxic": rows["toxic"]})
 
     found = examples.mapInArrow(measured, "evidence array<double>, toxic int").toArrow()
     return np.array(found["evidence"].to_pylist()).reshape(-1, len(THRESHOLDS), _FEATURES), values(found, "toxic")
