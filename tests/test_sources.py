@@ -128,6 +128,17 @@ def test_valid_arrays_and_lines_run_no_python_and_keep_their_text(spark, tmp_pat
     assert "Arrow" not in final_plan(records)
 
 
+def test_a_large_array_is_read_by_many_tasks_without_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_records, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.delattr(json_records, "_record_cutter")
+    records = [{"id": i, "title": '{"},{[\\' * (900 if i == 70 else i % 3), "cast": [{}] * (i % 4)} for i in range(200)]
+    (tmp_path / "large.json").write_text(json.dumps(records, indent=1))
+    (tmp_path / "none.json").write_text("[]")
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+        found = rows(Landing(spark, str(tmp_path), "top_rated").records().select("record_id.*", "body"))
+    assert [json.loads(row[-1]) for row in found] == records and len({row[3] for row in found}) > 5
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["too large to hold", "small"])
 def test_json_files_are_cut_into_records_across_splits_and_batches(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(json_records, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
