@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.staging import parallelism
+from marquee.sources.files import Location
 from marquee.sources.partitioned import PartitionedTable, Partitioning
 from marquee.sources.schemas import CATALOGUE_COLUMNS, TABLE_SCHEMAS, require_columns
-from marquee.sources.tables import no_rows
+from marquee.sources.tables import Table, Version, no_rows
 
 # Ranges of ids, so that new releases, whose ids are close, fall together. Beyond the last folder they wrap around.
 IDS_PER_RANGE, MAX_RANGES = 1 << 18, 1024
@@ -32,7 +33,25 @@ def catalogue_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def import_catalogue(movies: DataFrame, path: str) -> None:
     """Make the given movies the content of the catalogue table at ``path``."""
-    _table(movies.sparkSession, path).replace(conform(movies))
+    table = _table(movies.sparkSession, path)
+    note_movie_count(table, table.versions.latest(), table.replace(conform(movies)))
+
+
+def movie_count(table: Table) -> int:
+    """The catalogue's size: as its last load has noted it, or else by a scan of its ids."""
+    note = _count_note(table, table.versions.latest())
+    return int(note.exists() and note.read_text() or table.read().count())
+
+
+def note_movie_count(table: Table, before: Version | None, count: int) -> None:
+    """Note the size after the one write that followed ``before``, unless there has been another since."""
+    latest = table.versions.latest()
+    if latest.number == (before.number if before else 0) + 1:
+        _count_note(table, latest).create(str(count))
+
+
+def _count_note(table: Table, version: Version) -> Location:
+    return Location(table.spark, version.path) / "_movie_count"
 
 
 def conform(movies: DataFrame) -> DataFrame:

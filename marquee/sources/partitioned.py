@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from marquee.sources.buckets import MAX_NAMED_KEYS, few_values, is_among
 from marquee.sources.files import Location
-from marquee.sources.tables import Table, Version
+from marquee.sources.tables import Table, Version, no_rows
+
+_LEAST_PARTITION = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -79,3 +81,6 @@ class PartitionedTable(Table):
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(self.by.name).parquet(folder)
+        if not Location(self.spark, folder).has_match(f"{self.by.name}=*"):
+            # Without rows Spark writes no file, which a reader who does not know the schema would need.
+            no_rows(self.spark, self.schema).write.parquet(f"{folder}/{self.by.name}={_LEAST_PARTITION}")

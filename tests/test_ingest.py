@@ -12,10 +12,9 @@ import pytest
 from marquee.plans.ingest.loading import LoadReport, rejected_table, run_append, run_upsert
 from marquee.plans.ingest.records import parse_records
 from marquee.sources.catalogue import IDS_PER_RANGE, import_catalogue, read_catalogue
-from marquee.sources.partitioned import PartitionedTable
 from marquee.sources.tables import Table
 from marquee.streaming.catalogue import start_append
-from tests.support import files_read, frame, rows
+from tests.support import frame, rows
 
 
 def parsed(spark, bodies):
@@ -105,8 +104,10 @@ def test_append_retires_a_delivery_only_after_storing_it(spark, tmp_path, monkey
     assert rows(read_catalogue(spark, catalogue), "id", "title") == [(1, "kept"), (2, "new")]
 
 
-@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
-def test_a_bad_record_costs_only_itself(spark, tmp_path, as_stream):
+@pytest.mark.parametrize(("as_stream", "whole_file_bytes"), [(False, 1 << 20), (True, 1 << 20), (False, 0)])
+def test_a_bad_record_costs_only_itself(spark, tmp_path, monkeypatch, as_stream, whole_file_bytes):
+    monkeypatch.setattr("marquee.sources.json_records.MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+
     def records(first: int, count: int = 100) -> list[dict]:
         return [{"id": number, "title": "}{"} for number in range(first, first + count)]
 
@@ -135,28 +136,28 @@ def test_a_bad_record_costs_only_itself(spark, tmp_path, as_stream):
     ]
 
 
-def test_a_batch_of_one_record_reads_and_writes_one_id_range(spark, tmp_path, monkeypatch):
+def test_a_batch_of_one_record_reads_and_writes_one_id_range(spark, tmp_path):
     ids, catalogue = [part * IDS_PER_RANGE + offset for part in range(6) for offset in (1, 2)], tmp_path / "catalogue"
     created = datetime(2020, 1, 1)
     import_catalogue(frame(spark, "movies", [{"id": n, "title": "old", "created_at": created} for n in ids]), catalogue)
     deliver(tmp_path / "raw/one.json", 1, {"id": ids[6], "title": "new"})
-    opened, upsert = [], PartitionedTable.upsert
-
-    def watched_upsert(table, changed):
-        opened.append(files_read(changed))
-        return upsert(table, changed)
-
-    monkeypatch.setattr(PartitionedTable, "upsert", watched_upsert)
-    assert run_upsert(spark, str(tmp_path / "raw"), str(catalogue)) == LoadReport(1, 0, 12)
-    assert len(list(catalogue.glob("*-replace/*/*.parquet"))) == 6 and [*opened[0].values()] == [1]
-    assert [file.parent.name for file in catalogue.glob("*-upsert/*/*.parquet")] == ["id_range=3"]
+    others = {file: file.read_bytes() for file in catalogue.glob("*/id_range=[!3]/*.parquet")}
+    for file in others:
+        file.write_text("Spoiled for the test: reading this would fail.")
+    assert len(others) == 5 and run_upsert(spark, str(tmp_path / "raw"), str(catalogue)) == LoadReport(1, 0, 12)
+    deliver(tmp_path / "recent/one.json", 2, {"id": ids[6] + 5, "title": "added"})
+    assert run_append(spark, str(tmp_path / "recent"), str(catalogue)) == LoadReport(1, 0, 13)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert [file.parent.name for file in catalogue.glob("*[23]-*/*/*.parquet")] == ["id_range=3"] * 2
     expected = [(n, "new" if n == ids[6] else "old", created) for n in ids]
-    assert rows(read_catalogue(spark, str(catalogue)), "id", "title", "created_at") == expected
+    stored = read_catalogue(spark, str(catalogue)).where("title != 'added'")
+    assert rows(stored, "id", "title", "created_at") == expected
 
 
 def test_a_catalogue_from_before_the_id_ranges_takes_further_loads(spark, tmp_path):
     catalogue, created = str(tmp_path / "catalogue"), datetime(2020, 1, 1)
-    Table(spark, catalogue).replace(frame(spark, "movies", [{"id": 1, "title": "old", "created_at": created}]))
+    Table(spark, catalogue).replace(frame(spark, "movies", [{"id": n, "created_at": created} for n in range(9)]))
     deliver(tmp_path / "raw/one.json", 1, {"id": 1, "title": "new"})
-    run_upsert(spark, str(tmp_path / "raw"), catalogue)
-    assert rows(read_catalogue(spark, catalogue), "title", "created_at") == [("new", created)]
+    assert run_upsert(spark, str(tmp_path / "raw"), catalogue).total == 9
+    assert rows(read_catalogue(spark, catalogue).where("id = 1"), "title", "created_at") == [("new", created)]
