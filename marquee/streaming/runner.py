@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from marquee.sources.tables import Table, no_rows
 logger = logging.getLogger(__name__)
 
 _PROGRESS_POLL_SECONDS = 5
+_CHANGING_SETTINGS = threading.Lock()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -71,13 +73,13 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # No output waits for a watermark, so old state can go with the next rows and needs no batch of its own.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     if is_local(spark):
         # State partitions are never coalesced, and the default of 200 is far too many for one machine.
         preferred["spark.sql.shuffle.partitions"] = str(parallelism(spark))
-    return {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
+    # No output needs a batch without rows, and with those, timeouts by the clock would never let a stream end.
+    required = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None} | required
 
 
 def start(
@@ -94,7 +96,7 @@ def start(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(labelled)
-    with settings_applied(rows.sparkSession, _state_settings(rows.sparkSession)):
+    with _CHANGING_SETTINGS, settings_applied(rows.sparkSession, _state_settings(rows.sparkSession)):
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=f"{folder}/_checkpoint")
 
 
