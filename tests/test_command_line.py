@@ -33,7 +33,8 @@ STEPS = (
     (
         *(f"serve {endpoint} @/model {{api_requests}} @/{endpoint} --full-cards" for endpoint in CARDED_ENDPOINTS),
         "serve search @/model {api_requests} @/titles --search-type title",
-        "train @/processed {lexicon} @/rough --catalogue @/catalogue --neighbour-depth 5",
+        "train @/processed {lexicon} @/rough --catalogue @/catalogue --neighbour-depth 5 --search-index",
+        "train @/processed {lexicon} @/descended --neighbour-recall 0.9",
         "train @/processed {lexicon} @/kept --clustered-shards; index @/kept; import {movies} @/growing; "
         "update-model @/kept @/growing {landed_movies}; serve search @/kept {api_requests} @/found",
         "co-liked @/ratings @/co-liked; compare @/ratings @/model @/comparison",
@@ -108,6 +109,21 @@ def test_every_listed_movie_comes_with_its_card(spark, awkward_dir, warehouse, e
     assert set() < set(rows(listed, key, "title", "release_date", "vote_average", "genres")) <= cards
 
 
+def test_a_retrained_model_gets_indexes_of_its_own(spark, awkward_dir, warehouse):
+    run_command(spark, "train", warehouse / "processed", table_path(awkward_dir, "lexicon"), warehouse / "rough")
+    versions = sorted(warehouse.glob("rough/*-replace"))
+    assert len(versions) > 1 and all((version / "search_index").exists() for version in versions)
+    assert not list(warehouse.glob("model/*/search_index"))
+
+
+def test_the_comparison_leaves_each_recommenders_lists_parameters_and_measures(warehouse):
+    (folder,) = warehouse.glob("comparison/*-replace")
+    report = json.loads((folder / "report.json").read_text())
+    for name in ("most_liked", "content", "co_liked", "collaborative"):
+        assert report[name]["parameters"] and 0 <= report[name]["measures"]["ndcg_at_5"] <= 1
+        assert list(folder.glob(f"lists/{name}/*.parquet"))
+
+
 def test_batch_and_live_loading_agree(spark, warehouse):
     loaded, live = (rows(Table(spark, str(warehouse / name), key=["id"]).read()) for name in ("loaded", "live"))
     assert loaded and loaded == live
