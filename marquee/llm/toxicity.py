@@ -53,8 +53,8 @@ class ToxicityModel:
         as toxic if any of their labels says so. With one class only, every text scores that class's smoothed share;
         with no labels, 0.5.
         """
-        texts, tasks = labelled_texts(docs, labels, "toxic", max_examples), parallelism(docs.sparkSession)
-        distinct = texts.repartition(tasks, "version").groupBy("version", "bytes").agg(F.max("label").alias("toxic"))
+        texts = labelled_texts(docs, labels, "toxic", max_examples).groupBy("version", "bytes")
+        distinct = texts.agg(F.max("label").alias("toxic")).repartition(parallelism(docs.sparkSession), "version")
         examples = keep(distinct.select(F.pmod("version", F.lit(FOLDS)).alias("fold"), "toxic", "bytes"))
         dictionaries = _train_dictionaries(examples)
         evidence, toxic = _held_out_evidence(examples, dictionaries[:FOLDS])
