@@ -82,7 +82,12 @@ def test_shards_get_their_shares_and_few_bytes_move(spark, tmp_path, shares):
         slots[new].append(slot)
     wanted = Counter({shard: before.total() * share / sum(shares) for shard, share in enumerate(shares)})
     assert all(abs(after[shard] - wanted[shard]) <= 0.02 * wanted[shard] for shard in after.keys() | wanted.keys())
-    assert moved <= 1.02 * (before - wanted).total() or len({row[2] for row in placed if row[1] == crowd}) == 1
+    # The crowd stays whole if any shard can hold it, which may cost more than the excess alone.
+    whole = 500 * (len(crowd.encode()) + 1)
+    gathered = {new: before - Counter({1: whole}) + Counter({new: whole}) for new in wanted if wanted[new] >= whole}
+    costs = (whole * (new != 1) + (held - wanted).total() for new, held in gathered.items())
+    assert moved <= 1.02 * min(costs, default=(before - wanted).total())
+    assert (len({row[2] for row in placed if row[1] == crowd}) == 1) == bool(gathered)
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
