@@ -51,7 +51,7 @@ class QualityModel:
         one example, and a good one if any of their labels says so. With one class only, every text scores that class's
         smoothed share; with no labels, 0.5. The model does not depend on the order or partitioning of the rows.
         """
-        vectors = docs.sparkSession.sparkContext.broadcast(index.learn(docs))
+        vectors = docs.sparkSession.sparkContext.broadcast(index.learn(spread(docs)))
 
         def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in pieces(batches, "bytes"):
@@ -83,11 +83,13 @@ class QualityModel:
         return spread(docs).where(self._score() >= accept_at)
 
     def _score(self) -> Column:
+        index, vectors, network = self.index, self.vectors, self.network
+
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 parts = pieces([pa.record_batch({"bytes": texts})], "bytes")
-                features = np.concatenate([self.index.pooled(self.vectors.value, part["bytes"]) for part in parts])
-                yield pa.array(self.network.probabilities(features).round(_DECIMALS))
+                features = np.concatenate([index.pooled(vectors.value, part["bytes"]) for part in parts])
+                yield pa.array(network.probabilities(features).round(_DECIMALS))
 
         # Marked so that Spark neither copies the call into every use of the score nor moves it below a repartition.
         return F.arrow_udf(scores, "double").asNondeterministic()(text_bytes())

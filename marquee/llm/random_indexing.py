@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from marquee.llm.batches import binary_column, joined_bytes, owners, pieces, run_bounds, values
 from marquee.llm.documents import text_bytes
 from marquee.llm.words import GOLDEN, NON_SPACE, Words, mix, split_words
-from marquee.operators.staging import spread
 
 # The kinds of a byte: lower case, upper case, digit, non-ASCII, full stop, other stops, pauses, and any other sign.
 _KIND_MEMBERS = (range(97, 123), range(65, 91), range(48, 58), range(128, 256), b".", b"!?", b",;:")
@@ -65,7 +64,7 @@ class RandomIndex:
             yield _packed(rows["block"][0].as_py(), total)
 
         schema, part = "block long, sums binary", F.floor(F.spark_partition_id() / _TABLES_ADDED_AT_ONCE)
-        tables = spread(docs).select(text_bytes().alias("bytes")).mapInArrow(accumulate, schema)
+        tables = docs.select(text_bytes().alias("bytes")).mapInArrow(accumulate, schema)
         fewer = tables.withColumn("part", part).groupBy("block", "part").applyInArrow(add_up, schema)
         total, sums = fewer.groupBy("block").applyInArrow(add_up, schema).toArrow(), np.zeros((blocks, block_size))
         for rows in total.to_batches():
