@@ -10,6 +10,10 @@ near-duplicate documents counts as one, so an article that was copied often does
 Leaves are independent, so one shuffle of token hashes settles them. A line that already recurs within one batch of
 documents sends only enough copies there to prove it. A leaf that is still too large for a task is settled by the same
 rule in aggregations and joins.
+
+Templates are looser than shingles, so heavily edited versions of an article match line by line without being near
+duplicates. A second count, on the recurring lines alone, therefore leaves out the documents that mostly consist of
+recurring paragraphs: boilerplate is what recurs around other content.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.arrays import let, or_empty
 from marquee.llm.batches import list_column, offsets_of, owners, pieces, ranges, run_bounds, values, whole_groups
-from marquee.llm.documents import KEY, KEY_SCHEMA, key_columns, lookup_table, text_bytes, unused_name
+from marquee.llm.documents import KEY, KEY_SCHEMA, keep_compact, key_columns, lookup_table, text_bytes, unused_name
 from marquee.llm.facts import Facts
 from marquee.llm.minhash import MinHash, keyed_classes
 from marquee.llm.words import NON_SPACE, mix, split_words
@@ -34,6 +38,9 @@ from marquee.operators.staging import keep, spread
 
 MAX_TOKENS_PER_LEAF = 500_000
 _ROUNDING = 1e-9
+# One use of a line: ``body`` is its tokens if it is a paragraph, else 0, and ``whole`` the tokens of its document.
+_USE = [*KEY, "family", "number", "line", "body", "whole"]
+_USE_SCHEMA = f"{KEY_SCHEMA}, family long, number int, line long, body int, whole int"
 
 
 @dataclass(frozen=True)
@@ -41,12 +48,16 @@ class TemplateTree:
     """Lines of a template share their ``leading_tokens`` and at least the ``similarity`` share of all tokens.
 
     A template recurs if ``min_documents`` documents have a line of it, of which none are ``copies`` of each other.
+    Reprints do not count. These are the documents with over half of their tokens, and over ``article_tokens``, in
+    paragraphs that would otherwise recur; a paragraph is a line of at least ``paragraph_tokens``.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_documents: int = 5
     copies: MinHash = MinHash()
+    paragraph_tokens: int = 20
+    article_tokens: int = 50
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -69,7 +80,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         recurring = recurring.union(_recurring_in_large_leaves(keep(lines.join(large, "leaf", "left_semi")), tree))
 
     edit = unused_name(docs, "edit")
-    edits = Facts.store(recurring.groupBy(KEY).agg(F.collect_set("number").alias("lines")), 4 * F.size("lines"))
+    boilerplate = _recurring_outside_reprints(keep_compact(recurring)[0], tree)
+    edits = Facts.store(boilerplate.groupBy(KEY).agg(F.collect_set("number").alias("lines")), 4 * F.size("lines"))
     dropped = F.sort_array(or_empty(F.col(f"{edit}.lines")))
 
     def rejoined(all_lines: Column) -> Column:
@@ -89,6 +101,20 @@ def _with_family(docs: DataFrame, scheme: MinHash) -> DataFrame:
     return attached.select(doc, version, family, text_bytes()).toDF(*KEY, "family", "bytes")
 
 
+def _recurring_outside_reprints(uses: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The uses whose template still recurs without the reprints. At least one use of each line names its template."""
+    totals = uses.where("body > 0").select(*KEY, "number", "body", "whole").distinct().groupBy(*KEY, "whole")
+    bodies = totals.agg(F.sum("body").alias("body"))
+    reprints = lookup_table(bodies.where(f"2 * body > whole AND body > {tree.article_tokens}").select(KEY))
+    if reprints.isEmpty():
+        return uses
+    templates = lookup_table(uses.select("line", "template").dropna().distinct())
+    witnesses = uses.join(reprints, KEY, "left_anti").select("line", "family")
+    reach = skew_safe_join(witnesses, templates, ["line"]).select("template", "family").distinct().groupBy("template")
+    confirmed = templates.join(reach.count().where(F.col("count") >= tree.min_documents), "template", "left_semi")
+    return skew_safe_join(uses, confirmed.select("line"), ["line"])
+
+
 def _placed(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A hash of each token together with its place in its line."""
     return mix(tokens.astype(np.int64) << 32 | ranges(0, counts)).view(np.int64)
@@ -104,7 +130,7 @@ def _document_ranks(kind: np.ndarray, keys: pa.RecordBatch) -> np.ndarray:
 
 
 def _parsed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line that is not blank: its document, its ``number``, its ``leaf``, and hashes of it and of its tokens.
+    """Per line that is not blank: the columns of its use, its ``leaf``, and the hashes of its ``tokens``.
 
     A line without tokens is known to recur, and its leaf only spreads it over the tasks.
     """
@@ -124,13 +150,15 @@ def _parsed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
             keys, line = rows.drop_columns("bytes").take(owners(per_text)[filled]), np.add.reduceat(placed, first)
             needed = _document_ranks(line, keys) < tree.min_documents
             leaf = np.where(needed, path + counts, values(keys, "version") + np.arange(len(line)))
+            whole = np.repeat(np.diff(words.first[offsets_of(per_text)]), per_text)[filled].astype(np.int32)
             yield pa.record_batch(
                 dict(zip(keys.column_names, keys.columns))
-                | {"number": ranges(0, per_text)[filled].astype(np.int32), "leaf": leaf, "line": line}
-                | {"tokens": list_column(tokens[np.repeat(needed, counts)], counts * needed)}
+                | {"number": ranges(0, per_text)[filled].astype(np.int32), "line": line}
+                | {"body": (counts * (counts >= tree.paragraph_tokens)).astype(np.int32), "whole": whole}
+                | {"leaf": leaf, "tokens": list_column(tokens[np.repeat(needed, counts)], counts * needed)}
             )
 
-    return corpus.mapInArrow(parse, f"{KEY_SCHEMA}, family long, number int, leaf long, line long, tokens array<int>")
+    return corpus.mapInArrow(parse, f"{_USE_SCHEMA}, leaf long, tokens array<int>")
 
 
 def _templates(lines: pa.RecordBatch, tree: TemplateTree) -> np.ndarray:
@@ -149,15 +177,15 @@ def _recurring_in_small_leaves(lines: DataFrame, tree: TemplateTree) -> DataFram
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["leaf"], "tokens", 1 << 17):
             known = pc.list_value_length(rows["tokens"]).to_numpy() == 0
-            yield rows.select([*KEY, "number"]).filter(known)
+            yield rows.select(_USE).append_column("template", pa.nulls(len(rows), pa.int64())).filter(known)
             sizes = np.diff(run_bounds(values(rows, "leaf")))
             rows = rows.filter(np.repeat(sizes >= tree.min_documents, sizes) & ~known)
             _, first, line = np.unique(values(rows, "line"), return_index=True, return_inverse=True)
-            template = _templates(rows.take(first), tree)[line]
+            template = _templates(rows.take(first), tree).view(np.int64)[line]
             recurring = template[_document_ranks(template, rows) == tree.min_documents - 1]
-            yield rows.select([*KEY, "number"]).filter(np.isin(template, recurring))
+            yield rows.select(_USE).append_column("template", pa.array(template)).filter(np.isin(template, recurring))
 
-    return lines.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(settle, f"{KEY_SCHEMA}, number int")
+    return lines.repartition("leaf").sortWithinPartitions("leaf").mapInArrow(settle, f"{_USE_SCHEMA}, template long")
 
 
 def _recurring_in_large_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -170,8 +198,8 @@ def _recurring_in_large_leaves(lines: DataFrame, tree: TemplateTree) -> DataFram
     kept = F.least(F.greatest(share, F.lit(tree.leading_tokens + 1)), F.size("all"))
     least_kept = F.element_at(F.sort_array(F.col("all.support")), -kept)
     constants = let(least_kept, lambda least: F.sort_array(F.filter("all", lambda one: one["support"] >= least)))
-    templates = by_line.select("leaf", "line", F.xxhash64(constants).alias("template"))
+    templates = by_line.select("leaf", "line", F.xxhash64("leaf", constants).alias("template"))
     used = keep(skew_safe_join(lines.drop("tokens"), templates, ["leaf", "line"]))
     reach = used.groupBy("leaf", "template").agg(F.count_distinct("family").alias("documents"))
     recurring = reach.where(F.col("documents") >= tree.min_documents)
-    return skew_safe_join(used, recurring, ["leaf", "template"]).select(*KEY, "number")
+    return skew_safe_join(used, recurring, ["leaf", "template"]).select(*_USE, "template")

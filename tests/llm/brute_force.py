@@ -118,10 +118,17 @@ def without_template_lines(rows: Sequence[tuple], leading: int, similarity: str,
         kept = max(math.ceil(len(line) * Fraction(similarity)), leading + 1)
         least = sorted(map(support.get, fields(line)))[-kept:][0]
         template[line] = tuple(field for field in fields(line) if support[field] >= least)
-    users = defaultdict(set)
-    for (_, text), lines, (*_, family, _) in zip(rows, parsed, near_duplicates(rows, 5, "0.8")):
+    classes = near_duplicates(rows, 5, "0.8")
+    families = [text if family is None else family for (_, text), (*_, family, _) in zip(rows, classes)]
+    all_users, users = defaultdict(set), defaultdict(set)
+    for family, lines in zip(families, parsed):
         for line in filter(None, lines):
-            users[template[line]].add(text if family is None else family)
+            all_users[template[line]].add(family)
+    for family, lines in zip(families, parsed):
+        body = sum(len(line) for line in lines if len(line) >= 20 and len(all_users[template[line]]) >= min_documents)
+        if body <= 50 or 2 * body <= sum(map(len, lines)):
+            for line in filter(None, lines):
+                users[template[line]].add(family)
     result = []
     for (own, text), lines in zip(rows, parsed):
         dropped = [at for at, line in enumerate(lines) if line and len(users[template[line]]) >= min_documents]

@@ -66,6 +66,26 @@ def test_copied_articles_and_alike_sentences_stay_while_boilerplate_goes(spark):
     assert rows(cleaned, "doc_id", "text") == list(enumerate(texts))
 
 
+@pytest.mark.parametrize("tokens_per_leaf", [0, 500_000])
+def test_heavily_edited_reprints_keep_their_article_and_lose_their_footer(spark, monkeypatch, tokens_per_leaf):
+    monkeypatch.setattr(line_templates, "MAX_TOKENS_PER_LEAF", tokens_per_leaf)
+    generator, footer = random.Random(6), "\nSubscribe to our newsletter"
+    article = ["A short title", *(prose(generator, 30) for _ in range(4))]
+    texts = ["\n".join([*article[:at], prose(generator, 30), *article[at + 1 :]]) for at in [1, 2, 3, 4] * 5]
+    texts += ["\n".join(article)] * 20
+    given = [*enumerate([*texts, *(prose(generator, 40) for _ in range(5))]), (0, texts[0])]
+    docs = corpus(spark, [(number, text + footer) for number, text in given])
+    assert_rows(rows(drop_template_lines(docs), "doc_id", "text"), given)
+
+
+def test_a_long_notice_and_a_menu_go_even_where_they_outweigh_the_content(spark):
+    generator = random.Random(7)
+    notice, menu = prose(generator, 60), "\n".join(prose(generator, 6) for _ in range(12))
+    contents = [prose(generator, size) for size in [100] * 5 + [25] * 10]
+    given = [(number, f"{text}\n{notice if number < 10 else menu}") for number, text in enumerate(contents)]
+    assert rows(drop_template_lines(corpus(spark, given)), "doc_id", "text") == list(enumerate(contents))
+
+
 @pytest.mark.parametrize("given", [[], [(1, None), (2, "\n \n")]])
 def test_no_lines(spark, given):
     assert_rows(rows(drop_template_lines(corpus(spark, given)), *RESULT), [(*row, []) for row in given])
