@@ -5,7 +5,8 @@ messages that wait for it in a priority queue, and posts the sum to its parent.
 Spark's sort is external, and the queue spills sorted runs to the shared folder.
 
 The tree is cut into connected shards. A first sweep totals each shard on its own. A second carries those totals across
-the shard roots, and a third hands them to the few shards that have others below them.
+the shard roots, and a third hands them to the few shards that have others below them. The second is one task, so the
+lowest roots are first added to their parents by the cluster, layer by layer, until a bounded number is left.
 """
 
 from __future__ import annotations
@@ -15,18 +16,21 @@ import operator
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.documents import lookup_table
+from marquee.llm.documents import keep_compact, lookup_table
 from marquee.operators.staging import keep
 from marquee.session import new_workspace
 
 # About 100 MB of waiting messages.
 QUEUE_CAPACITY = 400_000
+# Sweeping so many shard roots takes one task some seconds.
+MAX_SWEPT_ROOTS = 1_000_000
 _MESSAGES_PER_READ = 256
 
 
@@ -83,33 +87,45 @@ def with_subtree_totals(nodes: DataFrame, amounts: Sequence[str], queue_capacity
     """The nodes, each with the sum of every long column in ``amounts`` over its subtree, as ``subtree_<name>``.
 
     A row has its ``node``, ``depth`` and ``shard``, and the ``parent`` and ``parent_shard``, which are null for a root.
-    A shard is a connected part of the tree, named by its top node. Only shards that have others below them meet in
-    one sweep; the totals of all others are added up by the cluster first.
+    A shard is a connected part of the tree, named by its top node. At most ``MAX_SWEPT_ROOTS`` shards meet in one
+    sweep; the totals of all others are added up by the cluster first.
     """
     totals = [f"subtree_{name}" for name in amounts]
-    sums = [F.sum(total).alias(total) for total in totals]
     own = {"parent_depth": F.col("depth") - 1} | {total: F.col(name) for total, name in zip(totals, amounts)}
-
-    def swept(rows: DataFrame, from_below: DataFrame | None = None) -> DataFrame:
-        if from_below is not None:
-            gathered = from_below.groupBy(F.col("parent").alias("node")).agg(F.struct(*sums).alias("below"))
-            added = {total: F.col(total) + F.coalesce(f"below.{total}", F.lit(0)) for total in totals}
-            rows = rows.join(gathered, "node", "left").withColumns(added).select(rows.columns)
-        return _sweep(rows, totals, queue_capacity)
-
-    local = keep(swept(nodes.withColumns(own)))
-    is_top = F.col("node") == F.col("shard")
-    upper = lookup_table(local.where(is_top).select(F.col("parent_shard").alias("shard")).dropna().distinct())
-    inner, outer = (local.join(upper, "shard", how) for how in ("left_semi", "left_anti"))
-
-    def as_roots(shards: DataFrame) -> DataFrame:
-        links = F.col("parent").alias("attached_to"), F.col("parent_shard").alias("parent")
-        return shards.where(is_top).select(F.lit(0).alias("shard"), "node", "depth", *links, *totals)
-
-    depths = as_roots(inner).select("node", "depth").toDF("parent", "parent_depth")
-    across = swept(as_roots(inner).join(depths, "parent", "left"), as_roots(outer))
-    complete = across.drop("parent_depth").unionByName(as_roots(outer)).withColumn("parent", F.col("attached_to"))
-    return outer.unionByName(swept(inner.withColumns(own), complete)).drop("parent_depth")
+    local = keep(_sweep(nodes.withColumns(own), totals, queue_capacity))
+    links = F.col("parent").alias("attached_to"), F.col("parent_shard").alias("parent")
+    roots = local.where("node = shard").select("node", "depth", *links, *totals)
+    upper = _parents(roots)
+    complete = _across_roots(roots, upper, totals, queue_capacity).withColumn("parent", F.col("attached_to"))
+    inner, outer = (local.join(upper.toDF("shard"), "shard", how) for how in ("left_semi", "left_anti"))
+    again = _sweep(_with_children_added(inner.withColumns(own), complete, totals), totals, queue_capacity)
+    return outer.unionByName(again).drop("parent_depth")
+
+
+def _parents(nodes: DataFrame) -> DataFrame:
+    return lookup_table(nodes.select(F.col("parent").alias("node")).dropna().distinct())
+
+
+def _with_children_added(nodes: DataFrame, children: DataFrame, totals: Sequence[str]) -> DataFrame:
+    sums = F.struct(*(F.sum(total).alias(total) for total in totals))
+    gathered = children.groupBy(F.col("parent").alias("node")).agg(sums.alias("below"))
+    added = {total: F.col(total) + F.coalesce(f"below.{total}", F.lit(0)) for total in totals}
+    return nodes.join(gathered, "node", "left").withColumns(added).select(nodes.columns)
+
+
+def _across_roots(roots: DataFrame, parents: DataFrame, totals: Sequence[str], queue_capacity: int) -> DataFrame:
+    """The shard roots with the totals of all shards below them added. ``parents`` names those that have any."""
+    layers = []
+    while True:
+        inner, lowest = (roots.join(parents, "node", how) for how in ("left_semi", "left_anti"))
+        layers.append(lowest)
+        roots, measured = keep_compact(_with_children_added(inner, lowest, totals))
+        if measured["row_count"] <= MAX_SWEPT_ROOTS:
+            break
+        parents = _parents(roots)
+    depths = roots.select("node", "depth").toDF("parent", "parent_depth")
+    as_one = roots.join(depths, "parent", "left").withColumn("shard", F.lit(None).cast("int"))
+    return reduce(DataFrame.unionByName, layers, _sweep(as_one, totals, queue_capacity).drop("shard", "parent_depth"))
 
 
 def _sweep(nodes: DataFrame, totals: Sequence[str], queue_capacity: int) -> DataFrame:

@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import time_forward
 from marquee.llm.digests import id_digests
 from marquee.llm.prefix_trie import PrefixTrie, ordered_steps
-from marquee.llm.time_forward import SpillingQueue
+from marquee.llm.time_forward import SpillingQueue, with_subtree_totals
 from marquee.session import settings_applied
 from tests.llm import brute_force
 from tests.llm.corpora import corpus
@@ -46,6 +47,22 @@ def test_the_trie_equals_a_recursive_one(spark, bounds):
         assert_rows(figures(trie), brute_force.prefix_trie(brute_force.conversations(chats())))
 
 
+def test_too_many_shard_roots_for_one_task_are_added_up_by_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(time_forward, "MAX_SWEPT_ROOTS", 5)
+    sweep, swept = time_forward._sweep, []
+    monkeypatch.setattr(time_forward, "_sweep", lambda nodes, *rest: swept.append(nodes) or sweep(nodes, *rest))
+
+    def shard(node: int) -> int:
+        return node if node.bit_length() % 2 else node // 2
+
+    # A full binary tree of eight levels in shards of two, so 1 + 4 + 16 shards have others below them.
+    tree = [(n, n.bit_length(), shard(n), n // 2 or None, shard(n // 2) or None, 1) for n in range(1, 256)]
+    nodes = frame(spark, "node long, depth long, shard long, parent long, parent_shard long, size long", tree)
+    totals = with_subtree_totals(nodes, ["size"])
+    assert rows(totals, "node", "subtree_size") == [(n, 2 ** (9 - n.bit_length()) - 1) for n in range(1, 256)]
+    assert rows(swept[1], "node") == [(1,), (4,), (5,), (6,), (7,)]
+
+
 def test_turnless_conversations_end_at_the_root_and_tokens_can_be_words(spark):
     turns = corpus(spark, [(own, 0, "a", "three short words") for own in (4, 5, 6)], SCHEMA)
     steps = ordered_steps(turns, lambda text: F.size(F.split(text, " ")))
