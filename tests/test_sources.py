@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from marquee.session import settings_applied
-from marquee.sources import json_records, tables
+from marquee.sources import json_arrays, json_records, tables
 from marquee.sources.catalogue import catalogue_table, import_catalogue, read_catalogue
 from marquee.sources.files import Location
 from marquee.sources.landing import Landing
@@ -139,6 +139,27 @@ def test_a_large_array_is_read_by_many_tasks_without_python(spark, tmp_path, mon
     assert [json.loads(row[-1]) for row in found] == records and len({row[3] for row in found}) > 5
 
 
+def test_a_large_damaged_array_reaches_python_only_from_its_first_fault(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_records, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(json_arrays, "MAX_RECORD_BYTES", 500)
+    cut, handed_over = json_records._cut, []
+    monkeypatch.setattr(json_records, "_cut", lambda rest, separator: handed_over.append(rest) or cut(rest, separator))
+    good = [json.dumps({"id": i, "title": '},{"', "cast": [{}, {}]}) for i in range(100)]
+    # The damage is made up for the test.
+    files = {
+        "cut off.json": [*good, '{"id": 100, "title": "no e'],
+        "huge record.json": [*good, json.dumps({"id": 100, "title": "x" * 600}), '{"id": 101}'],
+        "lost quote.json": [*good, '{"id": 100, "title": "no end\n}', '{"id": 101}'],
+        "whole.json": good,
+    }
+    for name, bodies in files.items():
+        (tmp_path / name).write_text("[" + ",\n".join(bodies) + ("" if name == "cut off.json" else "]"))
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
+        found = rows(Landing(spark, str(tmp_path), "top_rated").records().select("record_id.*", "body"))
+    assert [row[-1] for row in found] == [body for bodies in files.values() for body in bodies]
+    assert [rest.count() for rest in handed_over] == [5]
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["too large to hold", "small"])
 def test_json_files_are_cut_into_records_across_splits_and_batches(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(json_records, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
