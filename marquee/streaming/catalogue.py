@@ -15,9 +15,9 @@ from marquee.plans.ingest.loading import (
     parse_batch,
     stored_origins,
 )
-from marquee.sources.catalogue import catalogue_table
+from marquee.sources.catalogue import BY_ID_RANGE, catalogue_table
 from marquee.sources.landing import Landing
-from marquee.sources.tables import Table
+from marquee.sources.partitioned import PartitionedTable
 from marquee.streaming.runner import Pace, RunningStream, start
 
 
@@ -42,17 +42,19 @@ def start_upsert(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
 
     A side table remembers each id's winning record, so an older one that comes later cannot overwrite it.
     Merging into it gives the same rows when repeated, and it is written before the catalogue, so a batch can be
-    replayed after a stop at any point. Only the changed movies are written.
+    replayed after a stop at any point. Of both tables, a batch reads only its id ranges and writes only its movies.
     """
     table, feed = catalogue_table(spark, catalogue), Landing(spark, landing, TOP_RATED)
     folder = f"{catalogue}/upsert_stream"
-    winners = Table(spark, f"{folder}/winners", key=["id"])
 
     def merge(deliveries: DataFrame, _: str) -> None:
         batch = parse_batch(feed.records_of(deliveries), catalogue)
         if batch.accepted:
-            earlier = winners.read() if winners.exists() else None
-            merged = keep(_merged_winners(batch.records, earlier, table.read_around(batch.records)))
+            stored = table.read_around(batch.records)
+            schema = _merged_winners(batch.records, None, stored).schema
+            winners = PartitionedTable(spark, f"{folder}/winners", schema, BY_ID_RANGE, key=["id"])
+            earlier = winners.read_around(batch.records) if winners.exists() else None
+            merged = keep(_merged_winners(batch.records, earlier, stored))
             winners.upsert(merged)
             table.upsert(as_catalogue_rows(merged))
 

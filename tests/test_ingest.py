@@ -9,11 +9,11 @@ from decimal import Decimal
 
 import pytest
 
-from marquee.plans.ingest.loading import LoadReport, rejected_table, run_append, run_upsert
+from marquee.plans.ingest.loading import LoadReport, load_all_feeds, rejected_table, run_append, run_upsert
 from marquee.plans.ingest.records import parse_records
-from marquee.sources.catalogue import IDS_PER_RANGE, import_catalogue, read_catalogue
+from marquee.sources.catalogue import IDS_PER_RANGE, catalogue_table, import_catalogue, movie_count, read_catalogue
 from marquee.sources.tables import Table
-from marquee.streaming.catalogue import start_append
+from marquee.streaming.catalogue import start_append, start_upsert
 from tests.support import frame, rows
 
 
@@ -155,6 +155,31 @@ def test_a_batch_of_one_record_reads_and_writes_one_id_range(spark, tmp_path):
     assert rows(stored, "id", "title", "created_at") == expected
 
 
+def test_a_streamed_record_opens_no_other_id_range_of_the_catalogue_or_its_winners(spark, tmp_path):
+    landing, catalogue = tmp_path / "raw", tmp_path / "catalogue"
+    deliver(landing / "first.json", 1, *({"id": part * IDS_PER_RANGE, "title": "old"} for part in range(3)))
+    start_upsert(spark, str(landing), str(catalogue)).wait()
+    others = {file: file.read_bytes() for file in catalogue.glob("**/id_range=[02]/*.parquet")}
+    for file in others:
+        file.write_text("Spoiled for the test: reading this would fail.")
+    deliver(landing / "second.json", 2, {"id": IDS_PER_RANGE, "title": "new"})
+    start_upsert(spark, str(landing), str(catalogue)).wait()
+    for file, content in others.items():
+        file.write_bytes(content)
+    expected = [(0, "old"), (IDS_PER_RANGE, "new"), (2 * IDS_PER_RANGE, "old")]
+    assert len(others) == 4 and rows(read_catalogue(spark, str(catalogue)), "id", "title") == expected
+
+
+def test_a_load_of_both_feeds_notes_the_size_of_the_catalogue(spark, tmp_path, monkeypatch):
+    landing, catalogue = tmp_path / "raw", str(tmp_path / "catalogue")
+    import_catalogue(frame(spark, "movies", [{"id": n, "title": "old"} for n in (1, 2)]), catalogue)
+    deliver(landing / "top_rated.json", 1, *({"id": n, "title": "rated"} for n in (2, 3, 3)))
+    deliver(landing / "now_playing.json", 2, *({"id": n, "title": "recent"} for n in (1, 3, 4)))
+    load_all_feeds(spark, str(landing), catalogue)
+    monkeypatch.delattr(Table, "read")
+    assert movie_count(catalogue_table(spark, catalogue)) == 4
+
+
 def test_a_catalogue_from_before_the_id_ranges_takes_further_loads(spark, tmp_path):
     catalogue, created = str(tmp_path / "catalogue"), datetime(2020, 1, 1)
     Table(spark, catalogue).replace(frame(spark, "movies", [{"id": n, "created_at": created} for n in range(9)]))
