@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ MAX_DIMENSIONS = 4096
 # Grid values stay below this, so that the sum of two centred ones is a 64-bit number.
 _GRID_LIMIT = 2.0**60
 _ROWS_AT_ONCE = 1024
+# Large numbers are cut into limbs of so many bits; the products of two limbs over a block of rows add up within 64.
+_LIMB_BITS = 26
 # Totals travel in digits of this base, whose sums over all tasks fit Spark's decimals.
 _BASE = 10**28
 # A component with less than this share of the greatest variance is rounding noise.
@@ -146,23 +149,43 @@ def _on_grid(batches: Iterable[pa.RecordBatch], scale: int, width: int) -> Itera
             yield rows.filter(usable), grid
 
 
-def _with_room(numbers: np.ndarray, greatest_result: Callable[[int], int]) -> np.ndarray:
-    """The numbers as Python integers if a result, given their greatest magnitude, could exceed 64 bits."""
-    return numbers.astype(object) if greatest_result(int(np.abs(numbers).max(initial=0))) >= 2**63 else numbers
+def _limb_count(greatest: int) -> int:
+    return max(-(-greatest.bit_length() // _LIMB_BITS), 1)
+
+
+def _limbs(numbers: np.ndarray, count: int) -> list[np.ndarray]:
+    """The numbers' digits of ``_LIMB_BITS`` bits, lowest first. The last one carries the sign."""
+    limbs = []
+    for _ in range(count - 1):
+        limbs.append(numbers & ((1 << _LIMB_BITS) - 1))
+        numbers = numbers >> _LIMB_BITS
+    return [*limbs, numbers]
 
 
 def _count_and_sums(grid: np.ndarray) -> np.ndarray:
-    return np.append(len(grid), _with_room(grid, lambda most: most * len(grid)).sum(axis=0))
+    limbs = _limbs(grid, _limb_count(int(np.abs(grid).max(initial=0))))
+    sums = sum(limb.sum(axis=0).astype(object) << _LIMB_BITS * place for place, limb in enumerate(limbs))
+    return np.array([len(grid), *sums], object)
 
 
 def _squared_pair_sums(centred: np.ndarray) -> np.ndarray:
-    """The upper triangle, row by row: the sums of ``a**2`` on the diagonal, and of ``(a + b)**2`` beside it."""
-    columns, squares = _with_room(centred, lambda most: 4 * most * most * len(centred)).T.copy(), []
+    """The upper triangle, row by row: the sums of ``a**2`` on the diagonal, and of ``(a + b)**2`` beside it.
+
+    Rows are multiplied limb by limb in 64 bits, and only the totals of the block become Python integers.
+    """
+    columns, count = centred.T.copy(), _limb_count(2 * int(np.abs(centred).max(initial=0)))
+    products = {places: [] for places in combinations_with_replacement(range(count), 2)}
     for place, column in enumerate(columns):
         added = columns[place:] + column
         added[0] = column
-        squares.append(np.einsum("ij,ij->i", added, added))
-    return np.concatenate(squares)
+        limbs = _limbs(added, count)
+        for (low, high), sums in products.items():
+            sums.append(np.einsum("ij,ij->i", limbs[low], limbs[high]))
+    # The product of two different limbs occurs twice in a square.
+    return sum(
+        np.concatenate(sums).astype(object) << (_LIMB_BITS * (low + high) + (low != high))
+        for (low, high), sums in products.items()
+    )
 
 
 def _exact_totals(
@@ -173,7 +196,7 @@ def _exact_totals(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, object)
         for _, grid in _on_grid(batches, scale, width):
-            shorter, total = sorted([total, of_block(grid).astype(object)], key=len)
+            shorter, total = sorted([total, of_block(grid)], key=len)
             total[: len(shorter)] += shorter
         high, low = (pa.array(digit, pa.decimal128(38, 0)) for digit in (total // _BASE, total % _BASE))
         yield pa.record_batch({"cell": np.arange(len(total)), "high": high, "low": low})
@@ -186,7 +209,7 @@ def _exact_totals(
 
 
 def _deviations(moved: np.ndarray, count: int, rests: np.ndarray) -> pa.Array:
-    scaled = _with_room(moved, lambda most: (count * (most + 1)) ** 2 * len(rests)) * count - rests
-    totals = (scaled * scaled).sum(axis=1)
-    too_large = totals >= 2**63
-    return pa.array(np.where(too_large, 0, totals).astype(np.int64), mask=too_large)
+    """Sums in 64 bits are exact but for multiples of 2**64, and a rough sum in doubles tells whether any were lost."""
+    scaled, rough = moved * count - rests, moved * float(count) - rests
+    totals = np.einsum("ij,ij->i", scaled, scaled)
+    return pa.array(totals, mask=(totals < 0) | (np.einsum("ij,ij->i", rough, rough) > 1.5 * 2**63))

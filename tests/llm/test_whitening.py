@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from marquee.llm import whitening
 from marquee.llm.whitening import Whitening
 from tests.llm.corpora import corpus
 from tests.support import rows
@@ -64,3 +65,25 @@ def test_no_variance_at_all(spark, given):
     model = Whitening.fit(table)
     assert (model.explained, model.identity_error(table)) == ([], 0)
     assert rows(model.transform(table)) == [(1, [], 0) for _, vector in given if vector is not None]
+
+
+@pytest.mark.parametrize("bits", [0, 5, 25, 26, 27, 51, 52, 53, 61])
+def test_the_totals_of_a_full_block_equal_those_in_unbounded_integers(bits):
+    most = 2**bits - 1
+    grid = np.random.default_rng(bits).integers(-most, most, size=(1024, 6), endpoint=True)
+    grid[:, :4] = most, most, -most, -most
+    exact = grid.astype(object).T
+    squares = [sum((exact[a] + exact[b] * (a != b)) ** 2) for a in range(6) for b in range(a, 6)]
+    assert whitening._squared_pair_sums(grid).tolist() == squares
+    assert whitening._count_and_sums(grid).tolist() == [1024, *map(sum, exact)]
+
+
+@pytest.mark.parametrize("count", [1, 1000, 47_000_000, 2**31, 2**32, 10**12])
+def test_a_deviation_is_exact_up_to_the_greatest_long_and_null_beyond(count):
+    generator, edge = np.random.default_rng(3), 2**31 // count
+    moved = generator.integers(-(2**60), 2**60, size=(600, 2)) >> np.arange(600)[:, None] % 62
+    moved = np.concatenate([moved, [[0, 0], [edge, edge], [edge, edge - 1], [2 * edge, 0], [2**32, 2**32]]])
+    for rests in (np.zeros(2, np.int64), generator.integers(count, size=2)):
+        exact = ((moved.astype(object) * count - rests.astype(object)) ** 2).sum(axis=1)
+        expected = [total if total < 2**63 else None for total in exact]
+        assert whitening._deviations(moved, count, rests).to_pylist() == expected
