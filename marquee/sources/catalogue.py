@@ -34,7 +34,7 @@ def catalogue_table(spark: SparkSession, path: str) -> PartitionedTable:
 def import_catalogue(movies: DataFrame, path: str) -> None:
     """Make the given movies the content of the catalogue table at ``path``."""
     table = _table(movies.sparkSession, path)
-    note_movie_count(table, table.versions.latest(), table.replace(conform(movies)))
+    note_movie_count(table, write_mark(table), table.replace(conform(movies)))
 
 
 def movie_count(table: Table) -> int:
@@ -43,10 +43,16 @@ def movie_count(table: Table) -> int:
     return int(note.exists() and note.read_text() or table.read().count())
 
 
-def note_movie_count(table: Table, before: Version | None, count: int) -> None:
-    """Note the size after the one write that followed ``before``, unless there has been another since."""
+def write_mark(table: PartitionedTable) -> int:
+    """A number that stays the same for as long as no one but this object writes to the table."""
     latest = table.versions.latest()
-    if latest.number == (before.number if before else 0) + 1:
+    return (latest.number if latest else 0) - table.writes
+
+
+def note_movie_count(table: PartitionedTable, before: int, count: int) -> None:
+    """Note the size after a load, unless another job has written since the ``write_mark`` was taken ``before`` it."""
+    latest = table.versions.latest()
+    if latest.number - table.writes == before:
         _count_note(table, latest).create(str(count))
 
 

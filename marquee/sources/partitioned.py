@@ -36,13 +36,17 @@ class Partitioning:
 
 
 class PartitionedTable(Table):
-    """A Parquet ``Table`` with a declared schema. All rows of a key must fall into the same partition."""
+    """A Parquet ``Table`` with a declared schema. All rows of a key must fall into the same partition.
+
+    ``writes`` counts the folders that this object has published, merged ones included.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, by: Partitioning, key: Sequence[str] = ()
     ):
         super().__init__(spark, path, schema if isinstance(schema, str) else schema.toNullable().toDDL(), key)
         self.by = by
+        self.writes = 0
         self._wanted: Column | None = None
 
     def read_where(self, partition: Column) -> DataFrame:
@@ -77,7 +81,9 @@ class PartitionedTable(Table):
     def _write(self, rows: DataFrame, *how, **options) -> int:
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
         placed = rows.withColumn(self.by.name, self.by.value).hint("rebalance", self.by.name)
-        return super()._write(placed, *how, **options)
+        written = super()._write(placed, *how, **options)
+        self.writes += 1
+        return written
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(self.by.name).parquet(folder)

@@ -8,6 +8,7 @@ from marquee.operators.joins import narrowed_to
 from marquee.operators.staging import keep
 from marquee.plans.ingest.harvest import NOW_PLAYING, TOP_RATED
 from marquee.plans.ingest.loading import (
+    append_unknown,
     as_catalogue_rows,
     as_deliveries,
     last_deliveries,
@@ -15,7 +16,7 @@ from marquee.plans.ingest.loading import (
     parse_batch,
     stored_origins,
 )
-from marquee.sources.catalogue import BY_ID_RANGE, catalogue_table
+from marquee.sources.catalogue import BY_ID_RANGE, catalogue_table, movie_count, note_movie_count, write_mark
 from marquee.sources.landing import Landing
 from marquee.sources.partitioned import PartitionedTable
 from marquee.streaming.runner import Pace, RunningStream, start
@@ -32,7 +33,7 @@ def start_append(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
     def append(deliveries: DataFrame, _: str) -> None:
         batch = parse_batch(feed.records_of(deliveries), catalogue)
         if batch.accepted:
-            table.append(new_movies(table.read_around(batch.records), batch.records))
+            append_unknown(table, batch.records)
 
     return RunningStream(start(feed.stream(pace.max_files), f"{catalogue}/append_stream", append, pace), table)
 
@@ -50,13 +51,16 @@ def start_upsert(spark: SparkSession, landing: str, catalogue: str, pace: Pace =
     def merge(deliveries: DataFrame, _: str) -> None:
         batch = parse_batch(feed.records_of(deliveries), catalogue)
         if batch.accepted:
+            before, total = write_mark(table), movie_count(table)
             stored = table.read_around(batch.records)
+            total += new_movies(stored, batch.records).count()
             schema = _merged_winners(batch.records, None, stored).schema
             winners = PartitionedTable(spark, f"{folder}/winners", schema, BY_ID_RANGE, key=["id"])
             earlier = winners.read_around(batch.records) if winners.exists() else None
             merged = keep(_merged_winners(batch.records, earlier, stored))
             winners.upsert(merged)
             table.upsert(as_catalogue_rows(merged))
+            note_movie_count(table, before, total)
 
     return RunningStream(start(feed.stream(pace.max_files), folder, merge, pace), table)
 
