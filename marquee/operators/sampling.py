@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import hash_bucket
 from marquee.operators.ordering import with_position
 
+NUMBER = "_number"
+
 
 def draw_samples(draws: DataFrame, key: str, size: str, population: DataFrame, member: str, seed: int) -> DataFrame:
     """For each row of ``draws``, ``size`` different rows of ``population`` (all, if it has fewer).
@@ -16,7 +18,12 @@ def draw_samples(draws: DataFrame, key: str, size: str, population: DataFrame, m
     draw picks numbers with Floyd's algorithm, and one join fetches the rows, so the work is that of the output.
     The randomness comes from hashing seed and key, which makes it independent of row order and task retries.
     """
-    numbered, count = with_position(population, [member], "_number")
+    numbered, count = with_position(population, [member], NUMBER)
+    return draw_numbers(draws, key, size, count, seed).join(numbered, NUMBER).select(key, "rank", *population.columns)
+
+
+def draw_numbers(draws: DataFrame, key: str, size: str, count: int, seed: int) -> DataFrame:
+    """The same draws from a population that is numbered already: ``key``, ``rank`` and a ``NUMBER`` below ``count``."""
     last = F.lit(count - 1).cast("bigint")
 
     def pick(chosen: Column, top: Column) -> Column:
@@ -28,6 +35,6 @@ def draw_samples(draws: DataFrame, key: str, size: str, population: DataFrame, m
     # Floyd's algorithm gives a uniform set, but not in a uniform order.
     keyed = F.transform(picked, lambda number: F.struct(F.xxhash64(number, key, F.lit(seed)), number.alias("number")))
     picks = draws.where(F.least(F.col(size), F.lit(count)) > 0).select(
-        key, F.posexplode(F.sort_array(keyed)["number"]).alias("_place", "_number")
+        key, F.posexplode(F.sort_array(keyed)["number"]).alias("_place", NUMBER)
     )
-    return picks.join(numbered, "_number").select(key, (F.col("_place") + 1).alias("rank"), *population.columns)
+    return picks.select(key, (F.col("_place") + 1).alias("rank"), NUMBER)

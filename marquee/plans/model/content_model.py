@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.operators.champions import Approximation, approximate_nearest
 from marquee.operators.clusters import nearest_by_cluster
 from marquee.operators.descent import descend
+from marquee.operators.ranking import top_per_group
 from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep, keep_and_measure
 from marquee.operators.tfidf import TfidfSettings, Vocabulary, count_terms, fit_vocabulary
@@ -76,6 +77,7 @@ class ContentModel:
     approximation: Approximation | None = None
     clustered_shards: bool = False
     path: str | None = None
+    cards_replaced: bool = False
 
     @classmethod
     def fit(cls, processed: DataFrame, lexicon: Lexicon, settings: TfidfSettings = TfidfSettings()) -> ContentModel:
@@ -135,6 +137,17 @@ class ContentModel:
             return self.stored_lists
         return self._dated_lists(self.vectors, self.vectors)
 
+    def fillers(self) -> list[dict[str, int | None]]:
+        """``id`` and ``year`` of the only movies that can fill up a short list.
+
+        Movies of similarity 0 follow in id order. A list needs at most the 51 least ids outside one year, and those
+        are among the least 102 once every year is cut to its own least 51.
+        """
+        needed = MAX_NEIGHBOURS + 1
+        dated = self.movies.select(F.col("movie_id").alias("id"), F.year("release_date").alias("year"))
+        pool = top_per_group(dated, ["year"], ["id"], needed).drop("rank").orderBy("id").limit(2 * needed)
+        return [row.asDict() for row in pool.collect()]
+
     def _dated_lists(self, queries: Vectors, items: Vectors) -> DataFrame:
         dated = items.with_cohort(F.col("release_year"))
         asking = dated if queries is items else queries.with_cohort(F.col("release_year"))
@@ -154,7 +167,8 @@ class ContentModel:
         lists = years.join(self.serving_lists().select("id", unmarked.alias("matches")), "id")
         if asked.count:
             lists = keep(self._dated_lists(asked, items)).union(lists.join(asked.rows, "id", "left_anti"))
-        return replace(self, movies=movies.select(self.movies.columns), has_cards=True, stored_lists=lists)
+        movies = movies.select(self.movies.columns)
+        return replace(self, movies=movies, has_cards=True, stored_lists=lists, cards_replaced=True)
 
     def approximated(self, approximation: Approximation | None) -> ContentModel:
         """The model with neighbours from champion lists, refined by descent up to a recall; ``None`` is exact."""

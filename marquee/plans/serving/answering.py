@@ -6,8 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.staging import keep
 from marquee.plans.model.content_model import ContentModel
 from marquee.plans.serving import browsing
+from marquee.plans.serving.lookup_index import LookupIndex
 from marquee.plans.serving.recommendations import Recommender
 from marquee.plans.serving.requests import invalid_requests, valid_requests
 from marquee.plans.serving.search import search, search_content, search_titles
@@ -18,6 +20,24 @@ from marquee.sources.tables import Table
 
 Answer = Callable[[DataFrame, ContentModel], DataFrame]
 
+
+def _movies_of(ids: DataFrame, model: ContentModel) -> DataFrame:
+    """The cards of at least the movies in a table of ids."""
+    movies, index = model.movies_with_cards(), LookupIndex.of(model)
+    return index.movies_of(ids) if index else movies
+
+
+def _best_rated_movies(model: ContentModel) -> DataFrame:
+    """The cards of at least the movies that a 'popular' list can hold."""
+    movies, index = model.movies_with_cards(), LookupIndex.of(model)
+    return index.best_rated_movies() if index else movies
+
+
+def _random_lists(requests: DataFrame, model: ContentModel) -> DataFrame:
+    index = LookupIndex.of(model)
+    return index.random_lists(requests) if index else browsing.random_lists(requests, model.movies)
+
+
 SEARCHES: dict[str, Answer] = {
     "hybrid": search,
     "title": lambda requests, model: search_titles(requests, model.movies, SearchIndex.of(model)),
@@ -27,9 +47,9 @@ ANSWERS: dict[str, Answer] = {
     "recommendations": lambda requests, model: Recommender(model).recommend(requests),
     "batch": lambda requests, model: Recommender(model).recommend_batches(requests),
     "search": search,
-    "movie": lambda requests, model: browsing.cards(requests, model.movies_with_cards()),
-    "popular": lambda requests, model: browsing.popular_lists(requests, model.movies_with_cards()),
-    "random": lambda requests, model: browsing.random_lists(requests, model.movies),
+    "movie": lambda requests, model: browsing.cards(requests, _movies_of(requests.select("movie_id"), model)),
+    "popular": lambda requests, model: browsing.popular_lists(requests, _best_rated_movies(model)),
+    "random": _random_lists,
 }
 
 
@@ -66,7 +86,8 @@ def run_serving(
         listed = respond(valid_requests(received, endpoint), model)
         if full_cards:
             key = "rec_id" if "rec_id" in listed.columns else "movie_id"
-            listed = browsing.with_cards(listed, model.movies_with_cards(), key)
+            listed = keep(listed) if LookupIndex.of(model) else listed
+            listed = browsing.with_cards(listed, _movies_of(listed.select(key), model), key)
         answers.replace(listed)
 
     side_by_side(spark, answer, lambda: invalid.replace(invalid_requests(received, endpoint)))

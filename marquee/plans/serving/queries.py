@@ -32,6 +32,7 @@ __all__ = [
     "serve_all_endpoints",
     "serve_batch_recommendations",
     "serve_hybrid_search",
+    "serve_indexed_recommendations",
     "serve_indexed_search",
     "serve_movie_cards",
     "serve_popular_movies",
@@ -59,8 +60,8 @@ def _served(spark: SparkSession, data_dir: str, endpoint: str, **options) -> Dat
     return run_serving(spark, endpoint, model_folder, requests, new_workspace(spark, endpoint), **options)
 
 
-def _indexed_model(spark: SparkSession, data_dir: str) -> str:
-    model_folder = saved_model(spark, data_dir, with_neighbours=False)
+def _indexed_model(spark: SparkSession, data_dir: str, with_neighbours: bool = False) -> str:
+    model_folder = saved_model(spark, data_dir, with_neighbours=with_neighbours)
     run_indexing(spark, model_folder)
     return model_folder
 
@@ -91,6 +92,12 @@ def serve_recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir, "recommendations", full_cards=True)
 
 
+def serve_indexed_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations with their cards, from the lists and cards that are saved with the model by movie id."""
+    inputs = _indexed_model(spark, data_dir, with_neighbours=True), table_path(data_dir, "api_requests")
+    return run_serving(spark, "recommendations", *inputs, new_workspace(spark, "recommendations"), full_cards=True)
+
+
 def serve_batch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar movies for each movie of each batch request."""
     return _served(spark, data_dir, "batch")

@@ -8,31 +8,40 @@ from pyspark.sql import functions as F
 from marquee.functions.arrays import let, nested_literal, or_empty
 from marquee.functions.numbers import comparable, or_zero
 from marquee.operators.joins import narrowed_to, skew_safe_join
-from marquee.operators.ranking import top_per_group
-from marquee.plans.model.content_model import MAX_NEIGHBOURS, ContentModel, ModelNotFound
+from marquee.operators.staging import keep
+from marquee.plans.model.content_model import ContentModel, ModelNotFound
+from marquee.plans.serving.lookup_index import LookupIndex
 
 
 class Recommender:
-    """Answers valid requests. Made once per model, so a stream pays for its set-up only once."""
+    """Answers valid requests. Made once per model, so a stream pays for its set-up only once.
+
+    A model with a saved ``LookupIndex`` is read only there. Any other is scanned for each table of requests.
+    """
 
     def __init__(self, model: ContentModel):
         if model.stored_lists is None:
             raise ModelNotFound("This model has no saved neighbours, so it can only serve searches.")
         self._model = model
-        self._titles = model.movies.select(F.col("movie_id").alias("rec_id"), "title")
-        self._lists = model.stored_lists.withColumnRenamed("id", "movie_id")
-        self._answer = _answer(_fillers(model.movies))
+        self._index = LookupIndex.of(model)
+        self._answer = _answer(nested_literal((self._index or model).fillers(), "array<struct<id bigint, year int>>"))
 
     def with_answers(self, requests: DataFrame) -> DataFrame:
         """Add ``answer``, the array of recommended ``id`` and ``score``; it is empty for an unknown movie."""
         if not self._model.has_cards and not requests.where("exclude_same_year").isEmpty():
             raise ModelNotFound("This model has no release dates, so it cannot exclude a year.")
-        found = skew_safe_join(requests, narrowed_to(self._lists, requests, "movie_id"), ["movie_id"], "left")
+        asked = requests.select(F.col("movie_id").alias("id"))
+        lists = self._index.lists_of(asked) if self._index else narrowed_to(self._model.stored_lists, asked, "id")
+        found = skew_safe_join(requests, lists.withColumnRenamed("id", "movie_id"), ["movie_id"], "left")
         return found.select(*requests.columns, self._answer.alias("answer"))
 
     def recommend(self, requests: DataFrame) -> DataFrame:
         """One row per recommended movie, or a single 'not_found' row of rank 0 where there is none."""
-        titled = skew_safe_join(_ranked(self.with_answers(requests), "request_id"), self._titles, ["rec_id"], "left")
+        ranked, movies = _ranked(self.with_answers(requests), "request_id"), self._model.movies
+        if self._index:
+            ranked = keep(ranked)
+            movies = self._index.movies_of(ranked.select("rec_id"))
+        titled = skew_safe_join(ranked, movies.select(F.col("movie_id").alias("rec_id"), "title"), ["rec_id"], "left")
         status = F.when(F.col("rank") > 0, "ok").otherwise("not_found")
         return titled.select("request_id", "rank", status.alias("status"), "rec_id", "title", "similarity")
 
@@ -52,18 +61,6 @@ def _ranked(answered: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _fillers(movies: DataFrame) -> Column:
-    """The only movies that can fill up a short list, as an array of ``id`` and ``year``.
-
-    Movies of similarity 0 follow in id order. A list needs at most the 51 least ids outside one year, and those
-    are among the least 102 once every year is cut to its own least 51.
-    """
-    needed = MAX_NEIGHBOURS + 1
-    dated = movies.select(F.col("movie_id").alias("id"), F.year("release_date").alias("year"))
-    pool = top_per_group(dated, ["year"], ["id"], needed).drop("rank").orderBy("id").limit(2 * needed)
-    return nested_literal([row.asDict() for row in pool.collect()], "array<struct<id bigint, year int>>")
-
-
 def _answer(fillers: Column) -> Column:
     """A request's list, from the stored ``matches`` of its movie."""
     floor, top_k, excludes_year = F.col("min_similarity"), F.col("top_k"), F.col("exclude_same_year")

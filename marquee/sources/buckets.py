@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import narrowed_to
 from marquee.sources.files import glob_escape
 
 MAX_BUCKETS = 4096
-# A filter names at most so many keys. More would touch most of a table, which is then simply scanned.
+# A filter names at most so many keys. More would touch most of a table, which is then scanned for them.
 MAX_NAMED_KEYS = 2000
 # A table gets the preferred number of buckets while their rows stay within these bounds.
 ROWS_PER_BUCKET = (2_000, 4_000_000)
@@ -49,10 +50,16 @@ class Buckets:
         numbers = sorted({zlib.crc32(str(key).encode()) % self.count for key in keys})
         return self.rows.where(is_among("bucket", numbers))
 
+    def with_keys(self, column: str, keys: list[int]) -> DataFrame:
+        """The rows with one of these whole numbers in their key ``column``."""
+        return self.holding(keys).where(is_among(column, keys)).drop("bucket")
+
     def lookup(self, column: str, keys: DataFrame) -> DataFrame:
         """At least the rows whose whole-number key is in the one column of ``keys``: only those, if they are few."""
-        named = few_values(keys, MAX_NAMED_KEYS)
-        return (self.rows if named is None else self.holding(named).where(is_among(column, named))).drop("bucket")
+        if (named := few_values(keys, MAX_NAMED_KEYS)) is not None:
+            return self.with_keys(column, named)
+        rows = self.rows.drop("bucket")
+        return narrowed_to(rows, keys.toDF(column), column).select(rows.columns)
 
 
 def few_values(rows: DataFrame, limit: int) -> list | None:
