@@ -50,14 +50,10 @@ class Buckets:
         numbers = sorted({zlib.crc32(str(key).encode()) % self.count for key in keys})
         return self.rows.where(is_among("bucket", numbers))
 
-    def with_keys(self, column: str, keys: list[int]) -> DataFrame:
-        """The rows with one of these whole numbers in their key ``column``."""
-        return self.holding(keys).where(is_among(column, keys)).drop("bucket")
-
     def lookup(self, column: str, keys: DataFrame) -> DataFrame:
         """At least the rows whose whole-number key is in the one column of ``keys``: only those, if they are few."""
         if (named := few_values(keys, MAX_NAMED_KEYS)) is not None:
-            return self.with_keys(column, named)
+            return self.holding(named).where(is_among(column, named)).drop("bucket")
         rows = self.rows.drop("bucket")
         return narrowed_to(rows, keys.toDF(column), column).select(rows.columns)
 
