@@ -19,7 +19,7 @@ from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE
 from marquee.operators.vectors import Vectors, without_self
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, plan_metrics, rows
 
 SCHEMA = "id bigint, term_ids array<int>, weights array<double>"
 SHARDINGS = pytest.mark.parametrize("tile_size", ["one shard", "many shards"], indirect=True)
@@ -223,6 +223,15 @@ def test_clustered_shards_give_the_exact_lists_and_skip_what_they_can(spark, sha
     assert found.skipped_share >= least_skipped
 
 
+@pytest.mark.parametrize(("tile_size", "bundles"), [(TILE_SIZE, 1), (2500, 3)], ids=["one bundle", "three bundles"])
+def test_shards_that_cannot_be_skipped_cost_one_shuffled_row_per_bundle(spark, tile_size, bundles):
+    matrix = unit_rows(600, 60, 0.15, seed=10, copies=False)
+    vectors = Vectors.kept(frame(spark, SCHEMA, records(matrix)))
+    lists = as_lists(nearest_by_cluster(vectors, vectors, 7, 200, tile_size).matched)
+    assert max(count for _, count in plan_metrics(lists, "shuffleRecordsWritten")) <= 2.5 * bundles * len(matrix)
+    assert_rows(lists, best_of(matrix @ matrix.T, 7))
+
+
 def test_cones_skip_most_shards_of_factors_that_are_equally_long(spark):
     users, items = (np.random.default_rng(seed).normal(size=(count, 4)) for seed, count in ((6, 200), (7, 4000)))
     items /= np.linalg.norm(items, axis=1, keepdims=True)
