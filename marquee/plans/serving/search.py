@@ -57,13 +57,8 @@ def _content_matches(
     queries: DataFrame, model: ContentModel, index: SearchIndex | None, clean_queries: bool
 ) -> DataFrame:
     """Per ``query``, its ``content_matches``."""
-
-    def best(hits: DataFrame) -> DataFrame:
-        order = [comparable("score").desc(), "id"]
-        return best_as_list(hits, ["query"], order, MAX_TOP_K, F.struct("id", "score"), "matches")
-
     vectors = _query_vectors(queries, model, clean_queries)
-    matched = index.terms.search(vectors, best) if index else nearest(vectors, model.vectors, MAX_TOP_K)
+    matched = index.terms.nearest(vectors, MAX_TOP_K) if index else nearest(vectors, model.vectors, MAX_TOP_K)
     return matched.select(F.col("id").alias("query"), F.col("matches").alias("content_matches"))
 
 
