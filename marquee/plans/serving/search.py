@@ -131,16 +131,13 @@ def search(requests: DataFrame, model: ContentModel, clean_queries: bool = False
 
 def match_counts(requests: DataFrame, model: ContentModel, index: SearchIndex) -> DataFrame:
     """Per distinct ``query_text``: how many movies match it by title and by content, and the best of each kind."""
-
-    def counted(hits: DataFrame, kind: str, *order: Column | str) -> DataFrame:
-        best = F.min_by("id", F.struct(-comparable("score"), *order, "id"))
-        return hits.groupBy("query").agg(F.count("*").alias(f"{kind}_matches"), best.alias(f"best_{kind}_id"))
-
     asked = keep(requests.select("query_text").distinct().select("*", _query()))
-    titles, contents = side_by_side(
+    best_title = F.min_by("id", F.struct(-comparable("score"), "length", "id")).alias("best_title_id")
+    title_hits, contents = side_by_side(
         requests.sparkSession,
-        lambda: counted(_title_hits(asked, model.movies, index), "title", "length"),
-        lambda: index.terms.search(_query_vectors(asked, model), lambda hits: counted(hits, "content")),
+        lambda: _title_hits(asked, model.movies, index),
+        lambda: index.terms.counts(_query_vectors(asked, model)).toDF("query", "content_matches", "best_content_id"),
     )
-    both = skew_safe_join(asked, titles.join(contents.withColumnRenamed("id", "query"), "query", "right"), ["query"])
+    titles = title_hits.groupBy("query").agg(F.count("*").alias("title_matches"), best_title)
+    both = skew_safe_join(asked, titles.join(contents, "query", "right"), ["query"])
     return both.drop("query").withColumns({name: or_zero(name) for name in ("title_matches", "content_matches")})
