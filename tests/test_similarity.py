@@ -205,6 +205,15 @@ def test_descent_deepens_its_seeds_where_neighbours_tell_nothing(spark, monkeypa
     assert found.depth > 4 and recall_of(found.matched, matrix, 3) >= 0.97
 
 
+def test_stalled_descent_searches_all_vectors_only_once_more(spark, monkeypatch):
+    monkeypatch.setattr(descent, "FOLLOWED_LINKS", 1)
+    searched, search = [], champions._search
+    monkeypatch.setattr(champions, "_search", lambda asked, *how: searched.append(asked.count) or search(asked, *how))
+    matrix = unit_rows(1200, 60, 0.08, seed=12, copies=False)
+    found = descent.descend(Vectors.kept(frame(spark, SCHEMA, records(matrix))), 4, 0.92, 300, 4000)
+    assert searched.count(len(matrix)) == 2 and found.rounds == 1 and recall_of(found.matched, matrix, 3) >= 0.92
+
+
 def test_no_circle_of_a_hub_outgrows_its_bound_and_every_follower_has_one(spark):
     lists = spark.range(3000).selectExpr("id AS query", "array(named_struct('id', 0L)) AS matches")
     circles = descent._circles(lists, 1).toArrow().to_pandas()
