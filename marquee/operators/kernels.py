@@ -259,6 +259,15 @@ class _SparseTile(_Tile):
             yield found.at(found.value > floors[found.row])
 
 
+def sides(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
+    """A tile's queries, and its items in id order. Each batch is split as it comes, so the tile is not held twice."""
+    queries, items = [], []
+    for batch in batches:
+        queries.append(batch.filter(batch["query"].is_valid()))
+        items.append(batch.filter(batch["query"].is_null()))
+    return pa.Table.from_batches(queries), pa.Table.from_batches(items).sort_by("id")
+
+
 def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
     """For each sparse query, its most similar items above 0, or above its ``floor`` if there is such a column."""
     tile = _Tile(queries, items)

@@ -98,10 +98,9 @@ def run_tiles(
     """Run the kernel once per ``tile`` that has both queries and items, with the items in id order."""
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        query_rows, item_rows = rows.filter(rows["query"].is_valid()), rows.filter(rows["query"].is_null())
+        query_rows, item_rows = kernels.sides(batches)
         if query_rows and item_rows:
-            yield from kernel(query_rows, item_rows.sort_by("id"), **options)
+            yield from kernel(query_rows, item_rows, **options)
 
     tiles = dealt_out(queries.unionByName(items, allowMissingColumns=True).drop("block", "shard"), tasks)
     schema = f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}{more_columns}"
