@@ -34,3 +34,8 @@ def peak_bytes(kernel: Callable[..., Iterable], *arguments) -> int:
 def test_long_queries_are_searched_without_copying_them():
     profiles = vectors(3000, 500, "query")
     assert peak_bytes(kernels.top_cosines, profiles, vectors(500, 20), 10, 9) < profiles.nbytes / 2
+
+
+def test_a_shard_is_indexed_in_a_small_multiple_of_its_size():
+    items = vectors(30_000, 30)
+    assert peak_bytes(kernels.top_cosines, vectors(300, 2, "query"), items, 50, 9) < 3 * items.nbytes
