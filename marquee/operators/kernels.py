@@ -264,7 +264,7 @@ def sides(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
     queries, items = [], []
     for batch in batches:
         queries.append(batch.filter(batch["query"].is_valid()))
-        items.append(batch.filter(batch["query"].is_null()))
+        items.append(batch.filter(batch["id"].is_valid()))
     return pa.Table.from_batches(queries), pa.Table.from_batches(items).sort_by("id")
 
 

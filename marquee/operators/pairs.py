@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.arrays import sum_of
 from marquee.functions.numbers import COMPARISON_DECIMALS, comparable, hash_bucket, whole_division
 from marquee.operators import kernels, term_join
 from marquee.operators.joins import skew_safe_join
 from marquee.operators.similarity import nearest
-from marquee.operators.staging import keep, keep_and_measure, task_count
+from marquee.operators.staging import broadcast_if_few, keep, keep_and_measure, task_count
 from marquee.operators.tiles import TILE_SIZE, Grid, dealt_out, run_tiles
 from marquee.operators.vectors import Vectors, without_self
 from marquee.session import side_by_side
@@ -28,34 +29,32 @@ def pairs_above(vectors: Vectors, floor: float, tile_size: int = TILE_SIZE) -> D
     """Every unordered pair whose cosine reaches a positive floor, once: ``id_a`` < ``id_b`` and ``score``."""
     if not floor > 0:
         raise ValueError("The similarity floor must be above 0; at 0 every pair would qualify.")
-    similar = _similar_fingerprints(vectors, floor, tile_size)
-    chunks = _copy_chunks(vectors)
+    distinct = keep(vectors.first_copies(1).drop("fingerprint"))
+    chunks, measured = keep_and_measure(_copy_chunks(vectors), copies=F.sum(F.size("ids")))
+    tasks = task_count(distinct.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
+    members = distinct.withColumn("floor", F.lit(max(floor - 10.0**-COMPARISON_DECIMALS, 0.0)))
+    if term_join.pays_off(vectors):
+        different = term_join.cosines_by_term(members.repartition(tasks), tile_size)
+    else:
+        different = _pairs_of_few(members, vectors.size, tile_size).select("query", "id", "score")
+
+    def copies(*names: str) -> DataFrame:
+        return broadcast_if_few(chunks.toDF(*names), measured["copies"] or 0)
+
+    own_cosine = sum_of(F.transform("weights", lambda weight: weight * weight))
+    equal = distinct.join(copies("id", "ids"), "id", "left_semi").select(F.col("id").alias("query"), "id", own_cosine)
+    similar = different.union(equal).toDF("first_a", "first_b", "score").where(comparable("score") >= floor)
     for side in "ab":
-        named = chunks.toDF(f"fingerprint_{side}", f"ids_{side}")
-        similar = skew_safe_join(similar, named, [f"fingerprint_{side}"])
+        similar = skew_safe_join(similar, copies(f"first_{side}", f"ids_{side}"), [f"first_{side}"], "left")
     # Two chunks are a small row that yields many pairs, so they are dealt out before they are expanded.
-    tasks = task_count(similar.sparkSession, vectors.size, *_EXPANDED_ENTRIES_PER_TASK)
-    pairs = similar.repartition(tasks, "ids_a", "ids_b").withColumn("a", F.explode("ids_a"))
-    pairs = pairs.withColumn("b", F.explode("ids_b"))
-    return pairs.where((F.col("fingerprint_a") != F.col("fingerprint_b")) | (F.col("a") < F.col("b"))).select(
+    pairs = similar.repartition(tasks, "first_a", "first_b", "ids_a", "ids_b")
+    for side in "ab":
+        pairs = pairs.withColumn(side, F.explode(F.coalesce(f"ids_{side}", F.array(f"first_{side}"))))
+    return pairs.where((F.col("first_a") != F.col("first_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "score"
     )
 
 
-def _similar_fingerprints(vectors: Vectors, floor: float, tile_size: int) -> DataFrame:
-    """Pairs of distinct vectors that reach the floor, each vector with itself included."""
-    distinct = keep(vectors.first_copies(1))
-    members = distinct.drop("fingerprint").withColumn("floor", F.lit(max(floor - 10.0**-COMPARISON_DECIMALS, 0.0)))
-    if term_join.pays_off(vectors):
-        pairs = term_join.cosines_by_term(members, tile_size)
-    else:
-        pairs = _pairs_of_few(members, vectors.size, tile_size)
-    for key, side in (("query", "a"), ("id", "b")):
-        names = distinct.select(F.col("id").alias(key), F.col("fingerprint").alias(f"fingerprint_{side}"))
-        pairs = skew_safe_join(pairs, names, [key])
-    return pairs.where(comparable("score") >= floor).select("fingerprint_a", "fingerprint_b", "score")
-
-
 def _pairs_of_few(members: DataFrame, size: int, tile_size: int) -> DataFrame:
     """For vectors too few to repay a term join: a handful of parts, with one tile for every two of them."""
     busy_parts = math.isqrt(2 * task_count(members.sparkSession, size, _LEAST_PART_SIZE, tile_size))
@@ -69,16 +68,17 @@ def _pairs_of_few(members: DataFrame, size: int, tile_size: int) -> DataFrame:
     queries = tiled(F.sequence(F.lit(0), part), part, other).withColumnRenamed("id", "query")
     items = tiled(F.sequence(part, F.lit(parts - 1)), other, part)
     found = run_tiles(queries, items, parts * (parts + 1) // 2, kernels.cosines_above)
-    is_mirrored = (hash_bucket(parts, "query") == part) & (F.col("query") > F.col("id"))
+    is_mirrored = (hash_bucket(parts, "query") == part) & (F.col("query") >= F.col("id"))
     return found.select("query", F.inline("matches")).where(~is_mirrored)
 
 
 def _copy_chunks(vectors: Vectors) -> DataFrame:
-    """The ids that share each fingerprint, in arrays of bounded length."""
-    members = vectors.rows.select("fingerprint", "id")
-    sized = skew_safe_join(members, members.groupBy("fingerprint").count(), ["fingerprint"])
+    """For each vector that has copies, the least id and all its ``ids``, in arrays of bounded length."""
+    members = vectors.rows.where(F.size("term_ids") > 0).select("fingerprint", "id")
+    groups = members.groupBy("fingerprint").agg(F.count("*").alias("count"), F.min("id").alias("first"))
+    sized = skew_safe_join(members, groups.where(F.col("count") > 1), ["fingerprint"])
     chunk = hash_bucket(F.ceil(F.col("count") / _COPIES_PER_CHUNK), "id").alias("chunk")
-    return sized.groupBy("fingerprint", chunk).agg(F.sort_array(F.collect_list("id"))).drop("chunk")
+    return sized.groupBy("first", chunk).agg(F.sort_array(F.collect_list("id")).alias("ids")).drop("chunk")
 
 
 def pair_moments(vectors: Vectors, tile_size: int = TILE_SIZE) -> tuple[float, float]:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.arrays import nested_literal
-from marquee.functions.numbers import hash_bucket
+from marquee.functions.numbers import hash_bucket, whole_division
 from marquee.operators import kernels
 from marquee.operators.staging import keep, task_count
-from marquee.operators.tiles import run_tiles
+from marquee.operators.tiles import search_tiles
 from marquee.operators.vectors import Vectors
 
 # Sending one vector entry to a term costs as much as the filter saves on this many pairs of entries.
@@ -30,29 +30,32 @@ def pays_off(vectors: Vectors) -> bool:
 
 
 def cosines_by_term(vectors: DataFrame, tile_size: int) -> DataFrame:
-    """``query`` <= ``id`` and ``score``, once for every two unit-length vectors above their common ``floor``."""
+    """``query`` < ``id`` and ``score``, once for every two unit-length vectors above their common ``floor``."""
     heads = _under_terms(vectors).where("length >= floor")
     by_term = dict(heads.groupBy("term").agg(F.sum("head")).collect())
     sizes = np.array([by_term.get(term, 0) for term in range(max(by_term, default=0) + 1)])
     part_counts = -(-sizes // tile_size)
     parts, first_tile = (
         nested_literal(table.tolist(), "array<bigint>")[F.col("term")]
-        for table in (part_counts, np.append(0, np.cumsum(part_counts**2)))
+        for table in (part_counts, np.append(0, np.cumsum(part_counts * (part_counts + 1) // 2)))
     )
     cut = heads.withColumns({name: F.slice(name, 1, "head") for name in ("term_ids", "weights")})
     copied, own = cut.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))), hash_bucket(parts, "id")
-
-    def tiled(row: Column, column: Column) -> DataFrame:
-        return copied.withColumn("tile", first_tile + row * parts + column).drop("term", "head", "other")
-
-    found = run_tiles(
-        tiled(own, F.col("other")).withColumnRenamed("id", "query"),
-        tiled(F.col("other"), own),
-        task_count(vectors.sparkSession, int(2 * sizes @ part_counts), tile_size // 8 + 1, 2 * tile_size),
+    # Every two parts meet in one tile. Where a part meets itself, one copy of a head is both query and item.
+    row, column = F.greatest(own, "other"), F.least(own, "other")
+    placed = {
+        "tile": first_tile + whole_division(row * (row + 1), 2) + column,
+        "query": F.when(own == row, F.col("id")),
+        "id": F.when(own == column, F.col("id")),
+    }
+    found = search_tiles(
+        copied.withColumns(placed).drop("term", "head", "other"),
+        task_count(vectors.sparkSession, int(sizes @ part_counts), tile_size // 16 + 1, tile_size),
         kernels.cosines_under_term,
     )
+    matches = found.select("query", F.inline("matches")).where("query != id")
     # Under an earlier shared term, a pair may show up with a part of its score.
-    pairs = found.select("query", F.inline("matches")).where("query <= id").groupBy("query", "id")
+    pairs = matches.groupBy(F.least("query", "id").alias("query"), F.greatest("query", "id").alias("id"))
     return pairs.agg(F.max("score").alias("score"))
 
 

@@ -96,15 +96,20 @@ def run_tiles(
     queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel, more_columns: str = "", **options
 ) -> DataFrame:
     """Run the kernel once per ``tile`` that has both queries and items, with the items in id order."""
+    rows = queries.drop("id").unionByName(items, allowMissingColumns=True).drop("block", "shard")
+    return search_tiles(rows, tasks, kernel, more_columns, **options)
+
+
+def search_tiles(rows: DataFrame, tasks: int, kernel: Kernel, more_columns: str = "", **options) -> DataFrame:
+    """The same for one table, in which a row is a query if it has a ``query``, an item if it has an ``id``, or both."""
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_rows, item_rows = kernels.sides(batches)
         if query_rows and item_rows:
             yield from kernel(query_rows, item_rows, **options)
 
-    tiles = dealt_out(queries.unionByName(items, allowMissingColumns=True).drop("block", "shard"), tasks)
-    schema = f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}{more_columns}"
-    return tiles.applyInArrow(search_tile, schema)
+    schema = f"query {dict(rows.dtypes)['query']}, matches {MATCHES_TYPE}{more_columns}"
+    return dealt_out(rows, tasks).applyInArrow(search_tile, schema)
 
 
 def merge_matches(partial: DataFrame, k: int, ranked_by: Column) -> DataFrame:

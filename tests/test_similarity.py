@@ -19,6 +19,7 @@ from marquee.operators.similarity import nearest
 from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE
 from marquee.operators.vectors import Vectors, without_self
+from marquee.session import settings_applied
 from tests.support import assert_rows, frame, plan_metrics, rows
 
 SCHEMA = "id bigint, term_ids array<int>, weights array<double>"
@@ -121,6 +122,16 @@ def test_every_pair_above_the_floor_comes_once(vectors, matrix, floor, tile_size
         pairs_above(vectors, 0.0)
 
 
+def test_a_head_travels_once_to_a_term_and_a_pair_is_shuffled_at_most_twice(spark, monkeypatch):
+    monkeypatch.setattr(term_join, "ROUTING_COST", 0)
+    matrix = unit_rows(300, 40, 0.2, seed=15, copies=False)
+    vectors, pair_count = Vectors.kept(frame(spark, SCHEMA, records(matrix))), np.triu(matrix @ matrix.T > 0.2, 1).sum()
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = [count for _, count in plan_metrics(pairs_above(vectors, 0.2), "shuffleRecordsWritten")]
+    assert sum(count >= pair_count for count in shuffled) <= 2
+    assert sum(count for count in shuffled if count < pair_count) <= vectors.entries
+
+
 @pytest.mark.parametrize("tile_size", [TILE_SIZE, 800], ids=["one shard", "many shards"])
 def test_pair_moments_need_no_pairs(vectors, matrix, tile_size):
     scores = np.triu(matrix @ matrix.T, 1)
