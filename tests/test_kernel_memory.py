@@ -39,3 +39,9 @@ def test_long_queries_are_searched_without_copying_them():
 def test_a_shard_is_indexed_in_a_small_multiple_of_its_size():
     items = vectors(30_000, 30)
     assert peak_bytes(kernels.top_cosines, vectors(300, 2, "query"), items, 50, 9) < 3 * items.nbytes
+
+
+def test_a_search_among_peers_holds_only_a_few_candidates_at_once():
+    items = vectors(20_000, 30).append_column("cohort", pa.array(np.zeros(20_000, np.int32)))
+    queries = items.slice(0, 300).rename_columns({"id": "query"})
+    assert peak_bytes(kernels.top_cosines, queries, items, 51, 9) < 3 * items.nbytes
