@@ -7,6 +7,7 @@ memory and yields only the few matches that can matter.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ _MAX_LENGTH_GROUPS, _LEAST_GROUP_SIZE = 8, 300
 _ITEMS_PER_PRODUCT = 6
 # Likely matches that are gathered before they are ranked.
 _CANDIDATES_AT_ONCE = 1 << 16
+_GRAM_CELLS_AT_ONCE = 1 << 18
 
 
 class Entries(NamedTuple):
@@ -347,17 +349,20 @@ def top_inner_products(queries: pa.Table, items: pa.Table, k: int) -> Iterator[p
 def gram_rows(vectors: pa.Table, blocks: int, term_count: int) -> Iterator[pa.RecordBatch]:
     """What the vectors, each ``copies`` times, add to their ``block``'s rows of the Gram matrix's upper half."""
     entries, copies = _weights(vectors), vectors["copies"].to_numpy()
-    by_term = Entries(entries.column.astype(np.int64), entries.row, entries.value * np.sqrt(copies[entries.row]))
-    own = by_term.at(by_term.row % blocks == vectors["block"][0].as_py())
-    probes = own.at(np.argsort(own.row, kind="stable"))
-    terms, local_rows = np.unique(probes.row, return_inverse=True)
-    for found in _accumulated(probes._replace(row=local_rows), by_term, term_count, lambda *_: 0.0):
-        upper = found.at(found.column >= terms[found.row])
-        filled, starts = np.unique(upper.row, return_index=True)
-        offsets = np.append(starts, len(upper.row)).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, flat) for flat in (upper.column.astype(np.int32), upper.value))
-        if len(filled):
-            yield pa.record_batch([terms[filled], *lists], ["term", "term_ids", "weights"])
+    starts, owners = np.searchsorted(entries.row, np.arange(len(copies) + 1)), _Postings(entries, len(copies)).lists
+    block = vectors["block"][0].as_py()
+
+    def upper_row(term: int) -> tuple[np.ndarray, np.ndarray]:
+        rows, weights = owners[term]
+        lengths = starts[rows + 1] - starts[rows]
+        met = _spans(starts[rows], lengths)
+        sums = np.bincount(entries.column[met], entries.value[met] * np.repeat(weights * copies[rows], lengths))
+        filled = np.flatnonzero(sums[term:]) + term
+        return filled.astype(np.int32), sums[filled]
+
+    for terms in batched((term for term in owners if term % blocks == block), _GRAM_CELLS_AT_ONCE // term_count + 1):
+        lists = map(pa.array, zip(*map(upper_row, terms)))
+        yield pa.record_batch([pa.array(terms), *lists], ["term", "term_ids", "weights"])
 
 
 def gram_square_sum(batches: Iterable[pa.RecordBatch], groups: int, term_count: int) -> float:

@@ -45,3 +45,10 @@ def test_a_search_among_peers_holds_only_a_few_candidates_at_once():
     items = vectors(20_000, 30).append_column("cohort", pa.array(np.zeros(20_000, np.int32)))
     queries = items.slice(0, 300).rename_columns({"id": "query"})
     assert peak_bytes(kernels.top_cosines, queries, items, 51, 9) < 3 * items.nbytes
+
+
+def test_gram_rows_are_summed_in_a_small_multiple_of_the_shard():
+    shard = vectors(30_000, 30)
+    for name, value in (("copies", 1), ("block", 0)):
+        shard = shard.append_column(name, pa.array(np.full(len(shard), value)))
+    assert peak_bytes(kernels.gram_rows, shard, 1, TERMS) < 3 * shard.nbytes
