@@ -97,6 +97,11 @@ def test_nearest_is_exact_among_copies(vectors, matrix, tile_size):
     assert_rows(as_lists(nearest(vectors, vectors, 7, tile_size)), best_of(matrix @ matrix.T, 7))
 
 
+def test_the_lists_of_many_shards_are_shuffled_whole(vectors):
+    shuffled = plan_metrics(nearest(vectors, vectors, 7, vectors.size // 3 + 1), "shuffleRecordsWritten")
+    assert max(count for _, count in shuffled) <= 2 * 3 * vectors.count
+
+
 def test_filtered_vectors_are_measured_anew(spark, vectors, matrix):
     sizes = (matrix > 0).sum(axis=1)
     for chosen, own in ((vectors.only(spark.range(10)), sizes[:10]), (vectors.without(spark.range(10)), sizes[10:])):
