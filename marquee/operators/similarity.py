@@ -1,8 +1,11 @@
 """Exact top-k cosine search over sparse vectors.
 
 Each shard of the items is an inverted index that every block of queries walks, so only pairs that share a term cost
-arithmetic, and only short lists leave a task. Equal vectors are searched once. Routing by term, as ``pairs`` does, does
-not pay here: a k-th neighbour's score is too low a floor to prune by. ``descent`` trades exactness for less work.
+arithmetic, and only short lists leave a task. Equal vectors are searched once. The shards are searched in passes: the
+k-th score so far is a floor for the next, which spares it the longest posting lists and most of its matches.
+
+The work still grows with queries times items. Routing by term, as ``pairs`` does, does not pay here: the floor is too
+low for that. ``descent`` trades exactness for less work.
 """
 
 from __future__ import annotations
@@ -15,9 +18,13 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import COMPARISON_DECIMALS
 from marquee.operators import kernels
+from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE, Grid
 from marquee.operators.vectors import Vectors
 
+# After a pass, so many times as many shards have been searched as before it.
+_GROWTH_PER_PASS = 6
+
 
 def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each query row with ``matches``: ``id`` and ``score`` of its k most similar unit-length items above 0.
@@ -25,15 +32,36 @@ def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE
     Matches are ordered by score at comparison precision, descending, then by id. Peers are marked ``is_peer``
     and counted apart: the list holds up to k of them and k others, so it is still complete without them.
     """
-    grid = Grid.for_sizes(items.rows.sparkSession, queries.size, items.size, tile_size)
-    answers = grid.search(
-        grid.to_all_shards(queries.distinct_queries()),
-        items.first_copies(k).drop("fingerprint").withColumn("shard", grid.shard_of("id")),
-        kernels.top_cosines,
-        k=k,
-        decimals=COMPARISON_DECIMALS,
-    )
-    return queries.with_matches(merge_lists(answers, k) if grid.shards > 1 else answers)
+    spark = items.rows.sparkSession
+    grid = Grid.for_sizes(spark, queries.size, items.size, tile_size)
+    sharded = items.first_copies(k).drop("fingerprint").withColumn("shard", grid.shard_of("id"))
+
+    def search(asking: DataFrame, shards: range) -> DataFrame:
+        part, shard = grid.narrowed(spark, queries.size, len(shards)), F.col("shard")
+        own = sharded.where(shard.between(shards[0], shards[-1])).withColumn("shard", shard - shards[0])
+        kernel = kernels.screened_top_cosines
+        return part.search(part.to_all_shards(asking), own, kernel, k=k, decimals=COMPARISON_DECIMALS)
+
+    # Further passes do not pay while the lists of all shards together are smaller than a tile.
+    first, *later = _passes(grid.shards) if queries.count * k * grid.shards > tile_size else [range(grid.shards)]
+    answers = search(queries.distinct_queries(), first)
+    if len(first) > 1:
+        answers = merge_lists(answers, k)
+    for shards in later:
+        answers = keep(answers)
+        floors = answers.select("query", score_to_beat(k).alias("floor")).hint("merge")
+        asking = queries.distinct_queries().join(floors, "query", "left").fillna({"floor": 0.0})
+        answers = merge_lists(answers.union(search(asking, shards)), k)
+    return queries.with_matches(answers)
+
+
+def _passes(shards: int) -> Iterator[range]:
+    """The shards of each pass. Every pass finds about as many matches above its floors, however many shards it has."""
+    searched = 0
+    while searched < shards:
+        stop = min(max(_GROWTH_PER_PASS * searched, 1), shards)
+        yield range(searched, stop)
+        searched = stop
 
 
 def merge_lists(partial: DataFrame, k: int, *totals: Column, candidates: int | None = None) -> DataFrame:

@@ -48,6 +48,12 @@ class Grid:
         busy_blocks = min(math.ceil(parallelism(spark) / shards), query_size // _LEAST_BLOCK_SIZE)
         return cls(max(1, math.ceil(query_size / tile_size), busy_blocks), shards)
 
+    def narrowed(self, spark: SparkSession, query_size: int, shards: int) -> Grid:
+        """The grid for so many of the shards, with more blocks where its last wave of tasks would leave cores idle."""
+        cores = parallelism(spark)
+        full_waves = math.ceil(self.blocks * shards / cores) * cores
+        return Grid(max(self.blocks, min(full_waves // shards, query_size // _LEAST_BLOCK_SIZE)), shards)
+
     def to_all_shards(self, queries: DataFrame) -> DataFrame:
         return queries.withColumn("shard", _each_of(self.shards))
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from marquee.operators import champions, descent, kernels, term_join, tiles
+from marquee.operators import champions, descent, kernels, similarity, term_join, tiles
 from marquee.operators.champions import Approximation
 from marquee.operators.clusters import nearest_by_cluster
 from marquee.operators.cooccurrence import co_occurring
@@ -92,6 +92,78 @@ def test_kernel_matches_a_dense_product(count, shape, k, copies, seed):
     assert_rows(lists, [row for row in best_of(matrix @ matrix.T, k) if row[1]])
 
 
+def screened_lists(asked: np.ndarray, offered: np.ndarray, k: int, floors: np.ndarray, cohorts: np.ndarray) -> dict:
+    """The screened kernel's matches by query. Both sides have the same cohorts; the items come in falling order."""
+
+    def table(matrix: np.ndarray) -> pa.Table:
+        terms = pa.array([np.flatnonzero(row).tolist() for row in matrix], pa.list_(pa.int32()))
+        weights = pa.array([row[row != 0].tolist() for row in matrix], pa.list_(pa.float64()))
+        columns = [np.arange(len(matrix)), terms, weights, pa.array(cohorts, from_pandas=True)]
+        return pa.table(columns, ["id", "term_ids", "weights", "cohort"])
+
+    queries, items = table(asked), table(offered)
+    queries = queries.rename_columns({"id": "query"}).append_column("floor", pa.array(floors))
+    batches = kernels.screened_top_cosines(queries, items.sort_by([("id", "descending")]), k, 9)
+    found = [(row["query"], row["matches"]) for batch in batches for row in batch.to_pylist()]
+    assert len(found) == len(dict(found))
+    return dict(found)
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(
+    st.integers(1, 300),
+    st.sampled_from([(5, 0.5), (60, 0.14), (200, 0.05), (3000, 0.001), (400, 0.9)]),
+    st.integers(1, 30),
+    st.sampled_from(["copies", "near ties", "signed", "uneven", "common terms"]),
+    st.sampled_from([[np.nan], [1.0], [1.0, 1.0, 2.0, np.nan]]),
+    st.sampled_from([0.0, 0.3, 0.9]),
+    st.integers(0, 99),
+)
+def test_the_screen_loses_no_match(count, shape, k, kind, cohort_choices, highest_floor, seed):
+    rng, matrix = np.random.default_rng(seed), unit_rows(count, *shape, seed, kind in ("copies", "near ties"))
+    if kind == "near ties":
+        matrix *= 1 + 1e-5 * rng.random(matrix.shape)
+    elif kind == "signed":
+        matrix *= rng.normal(size=matrix.shape)
+    elif kind == "uneven":
+        matrix *= 10.0 ** rng.uniform(-3, 1, matrix.shape)
+    elif kind == "common terms":
+        matrix[:, :20] = 0.05 * rng.random(matrix[:, :20].shape)
+    cohorts, floors = rng.choice(cohort_choices, count), highest_floor * rng.random(count)
+    offered = matrix * (np.arange(shape[0]) < 0.8 * shape[0])
+    found, scores = screened_lists(matrix, offered, k, floors, cohorts), matrix @ offered.T
+    scores[scores <= floors[:, None]] = 0
+    others = {query: [m for m in matches if not m["is_peer"]] for query, matches in found.items()}
+    for lists, expected in ((found, scores), (others, scores * (cohorts[:, None] != cohorts))):
+        cut = [(query, [m["id"] for m in own[:k]], [m["score"] for m in own[:k]]) for query, own in lists.items()]
+        assert_rows([row for row in cut if row[1]], [row for row in best_of(expected, k) if row[1]])
+
+
+def test_a_floor_spares_the_lists_of_common_terms(monkeypatch):
+    matrix = np.hstack([np.full((400, 16), 0.04), unit_rows(400, 300, 0.03, seed=16, copies=False)])
+    read, walk = [], kernels._Shard._walk
+    monkeypatch.setattr(kernels._Shard, "_walk", lambda *how: read.extend(how[2]) or walk(*how))
+    found = screened_lists(matrix, matrix, 20, np.full(400, 0.35), np.full(400, np.nan))
+    expected = {query: ids for query, ids, _ in best_of(matrix @ matrix.T, 20, 0.35) if ids}
+    assert {query: [m["id"] for m in matches] for query, matches in found.items()} == expected
+    assert min(read) >= 16
+
+
+def test_later_shards_send_only_matches_that_beat_the_earlier_ones(spark, monkeypatch):
+    matrix, sent, merge = unit_rows(900, 60, 0.15, seed=17, copies=False), [], similarity.merge_lists
+
+    def counting(partial, k):
+        partial = keep(partial)
+        sent.append(partial.agg(F.sum(F.size("matches"))).first()[0])
+        return merge(partial, k)
+
+    monkeypatch.setattr(similarity, "merge_lists", counting)
+    items = Vectors.kept(frame(spark, SCHEMA, records(matrix)))
+    found = nearest(items.only(spark.range(20)), items, 5, items.size // 30 + 1)
+    assert_rows(as_lists(found), best_of(matrix[:20] @ matrix.T, 5))
+    assert sum(sent) < 0.6 * 20 * 5 * 30
+
+
 @SHARDINGS
 def test_nearest_is_exact_among_copies(vectors, matrix, tile_size):
     assert_rows(as_lists(nearest(vectors, vectors, 7, tile_size)), best_of(matrix @ matrix.T, 7))
