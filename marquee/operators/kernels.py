@@ -7,7 +7,7 @@ memory and yields only the few matches that can matter.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -459,16 +459,36 @@ def sides(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
     return pa.Table.from_batches(queries), pa.Table.from_batches(items).sort_by("id")
 
 
+def streamed_sides(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Iterator, Iterator]]:
+    """For each tile with items, the batches of its queries and of its items. The items must be read first.
+
+    The rows are in the order of their ``side``: twice the tile's number for an item, and one more for a query.
+    """
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            own, starts, counts = np.unique(batch["side"].to_numpy(), return_index=True, return_counts=True)
+            yield from zip(own.tolist(), map(batch.slice, starts, counts))
+
+    for _, tile in groupby(pieces(), lambda piece: piece[0] // 2):
+        halves = groupby(tile, lambda piece: piece[0] % 2)
+        lacks_items, items = next(halves)
+        if not lacks_items:
+            yield (batch for _, queries in halves for _, batch in queries), (batch for _, batch in items)
+
+
 def top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
     """For each sparse query, its most similar items above 0, or above its ``floor`` if there is such a column."""
     tile = _Tile(queries, items)
     return tile.match_lists(tile.top(_Postings(_weights(items), tile.width), k, decimals))
 
 
-def screened_top_cosines(queries: pa.Table, items: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
-    """Like ``top_cosines``, and much faster in a large shard."""
-    shard = _Shard(items.to_batches())
-    for batch in queries.to_batches():
+def screened_top_cosines(
+    queries: Iterable[pa.RecordBatch], items: Iterable[pa.RecordBatch], k: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """Like ``top_cosines``, and faster in a large shard. It indexes all items, then holds one batch of queries."""
+    shard = _Shard(items)
+    for batch in queries:
         yield from shard.top(batch, k, decimals)
 
 

@@ -40,7 +40,7 @@ def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE
         part, shard = grid.narrowed(spark, queries.size, len(shards)), F.col("shard")
         own = sharded.where(shard.between(shards[0], shards[-1])).withColumn("shard", shard - shards[0])
         kernel = kernels.screened_top_cosines
-        return part.search(part.to_all_shards(asking), own, kernel, k=k, decimals=COMPARISON_DECIMALS)
+        return part.stream(part.to_all_shards(asking), own, kernel, k=k, decimals=COMPARISON_DECIMALS)
 
     # Further passes do not pay while the lists of all shards together are smaller than a tile.
     first, *later = _passes(grid.shards) if queries.count * k * grid.shards > tile_size else [range(grid.shards)]

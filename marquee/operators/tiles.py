@@ -62,13 +62,25 @@ class Grid:
 
     def search(self, queries: DataFrame, items: DataFrame, kernel: Kernel, **options) -> DataFrame:
         """Run the kernel for queries and items with the same ``shard``. Gives ``query`` and ``matches``."""
+        return run_tiles(*self._tiled(queries, items), self.blocks * self.shards, kernel, **options)
+
+    def stream(self, queries: DataFrame, items: DataFrame, kernel: Kernel, **options) -> DataFrame:
+        """The same for a kernel that reads batches, first of items and then of queries, so no tile is held whole."""
+
+        def search_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sides in kernels.streamed_sides(batches):
+                yield from kernel(*sides, **options)
+
+        placed = _placed(_in_one_table(*self._tiled(queries, items)), self.blocks * self.shards)
+        side = 2 * F.col("tile") + F.col("query").isNotNull().cast("int")
+        in_order = placed.withColumn("side", side).drop("task", "tile").sortWithinPartitions("side")
+        return in_order.mapInArrow(search_in_turn, _answer_schema(queries))
+
+    def _tiled(self, queries: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
         tile = F.col("block").cast("bigint") * self.shards + F.col("shard")
-        return run_tiles(
+        return (
             queries.withColumn("block", hash_bucket(self.blocks, "query")).withColumn("tile", tile),
             items.withColumn("block", _each_of(self.blocks)).withColumn("tile", tile),
-            self.blocks * self.shards,
-            kernel,
-            **options,
         )
 
 
@@ -88,22 +100,32 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def _in_one_table(queries: DataFrame, items: DataFrame) -> DataFrame:
+    return queries.drop("id").unionByName(items, allowMissingColumns=True).drop("block", "shard")
+
+
+def _answer_schema(queries: DataFrame) -> str:
+    return f"query {dict(queries.dtypes)['query']}, matches {MATCHES_TYPE}"
+
+
+def _placed(rows: DataFrame, tasks: int) -> DataFrame:
+    tasks = min(tasks, _MAX_TASKS)
+    return rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def dealt_out(rows: DataFrame, tasks: int) -> GroupedData:
     """The rows grouped by ``tile``, with the tiles dealt out to the tasks in turn.
 
     Tiles are heavy on arithmetic and light on bytes, so hashing or coalescing them by size would leave cores idle.
     """
-    tasks = min(tasks, _MAX_TASKS)
-    placed = rows.withColumn("task", (F.col("tile") % tasks).cast("int"))
-    return placed.repartitionById(tasks, "task").groupBy("task", "tile")
+    return _placed(rows, tasks).groupBy("task", "tile")
 
 
 def run_tiles(
     queries: DataFrame, items: DataFrame, tasks: int, kernel: Kernel, more_columns: str = "", **options
 ) -> DataFrame:
     """Run the kernel once per ``tile`` that has both queries and items, with the items in id order."""
-    rows = queries.drop("id").unionByName(items, allowMissingColumns=True).drop("block", "shard")
-    return search_tiles(rows, tasks, kernel, more_columns, **options)
+    return search_tiles(_in_one_table(queries, items), tasks, kernel, more_columns, **options)
 
 
 def search_tiles(rows: DataFrame, tasks: int, kernel: Kernel, more_columns: str = "", **options) -> DataFrame:
@@ -114,8 +136,7 @@ def search_tiles(rows: DataFrame, tasks: int, kernel: Kernel, more_columns: str
         if query_rows and item_rows:
             yield from kernel(query_rows, item_rows, **options)
 
-    schema = f"query {dict(rows.dtypes)['query']}, matches {MATCHES_TYPE}{more_columns}"
-    return dealt_out(rows, tasks).applyInArrow(search_tile, schema)
+    return dealt_out(rows, tasks).applyInArrow(search_tile, _answer_schema(rows) + more_columns)
 
 
 def merge_matches(partial: DataFrame, k: int, ranked_by: Column) -> DataFrame:

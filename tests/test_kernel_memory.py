@@ -52,3 +52,9 @@ def test_gram_rows_are_summed_in_a_small_multiple_of_the_shard():
     for name, value in (("copies", 1), ("block", 0)):
         shard = shard.append_column(name, pa.array(np.full(len(shard), value)))
     assert peak_bytes(kernels.gram_rows, shard, 1, TERMS) < 3 * shard.nbytes
+
+
+def test_a_stream_of_searches_is_answered_batch_by_batch():
+    batches = iter(vectors(1000, 2, "query").to_batches(100))
+    answers = kernels.screened_top_cosines(batches, vectors(500, 20).to_batches(), 10, 9)
+    assert len(next(answers)) and len(list(batches)) == 9

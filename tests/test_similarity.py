@@ -103,7 +103,8 @@ def screened_lists(asked: np.ndarray, offered: np.ndarray, k: int, floors: np.nd
 
     queries, items = table(asked), table(offered)
     queries = queries.rename_columns({"id": "query"}).append_column("floor", pa.array(floors))
-    batches = kernels.screened_top_cosines(queries, items.sort_by([("id", "descending")]), k, 9)
+    sides = queries.to_batches(70), items.sort_by([("id", "descending")]).to_batches(70)
+    batches = kernels.screened_top_cosines(*sides, k, 9)
     found = [(row["query"], row["matches"]) for batch in batches for row in batch.to_pylist()]
     assert len(found) == len(dict(found))
     return dict(found)
@@ -164,6 +165,14 @@ def test_later_shards_send_only_matches_that_beat_the_earlier_ones(spark, monkey
     assert sum(sent) < 0.6 * 20 * 5 * 30
 
 
+def test_nearest_gathers_no_tile_even_where_tiles_share_tasks_and_batches(spark, vectors, matrix, monkeypatch):
+    monkeypatch.setattr(kernels, "sides", None)
+    monkeypatch.setattr(tiles, "_MAX_TASKS", 2)
+    few = vectors.only(spark.range(60))
+    with settings_applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert_rows(as_lists(nearest(few, few, 3, 10)), best_of(matrix[:60] @ matrix[:60].T, 3))
+
+
 @SHARDINGS
 def test_nearest_is_exact_among_copies(vectors, matrix, tile_size):
     assert_rows(as_lists(nearest(vectors, vectors, 7, tile_size)), best_of(matrix @ matrix.T, 7))
