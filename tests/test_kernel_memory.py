@@ -58,3 +58,12 @@ def test_a_stream_of_searches_is_answered_batch_by_batch():
     batches = iter(vectors(1000, 2, "query").to_batches(100))
     answers = kernels.screened_top_cosines(batches, vectors(500, 20).to_batches(), 10, 9)
     assert len(next(answers)) and len(list(batches)) == 9
+
+
+def test_the_memory_of_a_search_among_peers_does_not_grow_with_its_queries():
+    def dated(batches: int, key: str) -> Iterable[pa.RecordBatch]:
+        for _ in range(batches):
+            yield from vectors(100, 300, key).append_column("cohort", pa.array(np.arange(100) % 3)).to_batches()
+
+    few, many = (peak_bytes(kernels.screened_top_cosines, dated(n, "query"), dated(1, "id"), 5, 9) for n in (2, 12))
+    assert many < 1.1 * few
