@@ -40,6 +40,8 @@ _TOP_LEVEL, _LEAST_LEVELS = 255, 16
 # Shares of the k-th best upper bound that are tried in turn as a guess of the k-th best score. The last cannot fail.
 _GUESSED_SHARES = (0.92, 0.6, 0.0)
 _ASKED_CELLS_AT_ONCE = 1 << 18
+# Centroids take so many steps of k-means. A larger vocabulary is folded onto their terms.
+_CLUSTERING_STEPS, _CENTROID_TERMS = 8, 1 << 14
 
 
 class Entries(NamedTuple):
@@ -450,6 +452,33 @@ def _gathered(pieces: Iterable[Entries]) -> Iterator[Entries]:
         yield Entries(*map(np.concatenate, zip(*slab)))
 
 
+def closest_centroids(vectors: pa.Table, centroids: np.ndarray) -> np.ndarray:
+    """For each non-empty vector, the column of the centroids with which it has the greatest product."""
+    entries, closest = _weights(vectors), np.zeros(len(vectors), np.int32)
+    sizes = np.bincount(entries.row, minlength=len(vectors))
+    for run in _runs(sizes * centroids.shape[1]):
+        own = entries.in_rows(range(run.start, run.stop))
+        products = centroids.take(own.column % len(centroids), axis=0) * own.value.astype(np.float32)[:, None]
+        closest[run] = np.add.reduceat(products, sizes[run].cumsum() - sizes[run]).argmax(axis=1)
+    return closest
+
+
+def fitted_centroids(sample: pa.Table, count: int) -> np.ndarray:
+    """The centroids of spherical k-means as columns, each followed by the most alike of those that are left."""
+    entries, clusters = _weights(sample), np.arange(len(sample)) % count
+    cells = entries.column.astype(np.intp) % _CENTROID_TERMS * count
+    for _ in range(_CLUSTERING_STEPS):
+        sums = np.bincount(cells + clusters[entries.row], entries.value, _CENTROID_TERMS * count).reshape(-1, count)
+        lengths = np.linalg.norm(sums, axis=0)
+        centroids = (sums / np.where(lengths > 0, lengths, 1.0)).astype(np.float32)
+        clusters = closest_centroids(sample, centroids)
+    cosines, order = centroids.T @ centroids, [0]
+    while len(order) < count:
+        cosines[:, order[-1]] = -np.inf
+        order.append(cosines[order[-1]].argmax())
+    return centroids.take(order, axis=1)
+
+
 def sides(batches: Iterable[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
     """A tile's queries, and its items in id order. Each batch is split as it comes, so the tile is not held twice."""
     queries, items = [], []

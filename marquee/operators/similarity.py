@@ -2,7 +2,8 @@
 
 Each shard of the items is an inverted index that every block of queries walks, so only pairs that share a term cost
 arithmetic, and only short lists leave a task. Equal vectors are searched once. The shards are searched in passes: the
-k-th score so far is a floor for the next, which spares it the longest posting lists and most of its matches.
+k-th score so far is a floor for the next, which spares it the longest posting lists and most of its matches. In a
+large search the shards hold alike items, and each query starts at the one that suits it best; see ``layout``.
 
 The work still grows with queries times items. Routing by term, as ``pairs`` does, does not pay here: the floor is too
 low for that. ``descent`` trades exactness for less work.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import COMPARISON_DECIMALS
 from marquee.operators import kernels
+from marquee.operators.layout import Layout
 from marquee.operators.staging import keep
 from marquee.operators.tiles import TILE_SIZE, Grid
 from marquee.operators.vectors import Vectors
@@ -33,30 +35,34 @@ def nearest(queries: Vectors, items: Vectors, k: int, tile_size: int = TILE_SIZE
     and counted apart: the list holds up to k of them and k others, so it is still complete without them.
     """
     spark = items.rows.sparkSession
-    grid = Grid.for_sizes(spark, queries.size, items.size, tile_size)
-    sharded = items.first_copies(k).drop("fingerprint").withColumn("shard", grid.shard_of("id"))
-
-    def search(asking: DataFrame, shards: range) -> DataFrame:
-        part, shard = grid.narrowed(spark, queries.size, len(shards)), F.col("shard")
-        own = sharded.where(shard.between(shards[0], shards[-1])).withColumn("shard", shard - shards[0])
+    shards = Grid.for_sizes(spark, queries.size, items.size, tile_size).shards
+    # Further passes do not pay while the lists of all shards together are smaller than a tile.
+    first, *later = _passes(shards) if queries.count * k * shards > tile_size else [range(shards)]
+    # Clustering the items does not pay for less than a tile of queries.
+    layout = (Layout.by_content if later and queries.size > tile_size else Layout.hashed)(queries, items, k, shards)
+
+    def search(asking: DataFrame, steps: range) -> DataFrame:
+        # The shards are numbered from the first step on, so that each query visits those from its home on.
+        shard, home, reached = F.col("shard"), F.col("home"), min(len(layout.home_sizes) + len(steps) - 1, shards)
+        own = layout.items.withColumn("shard", F.pmod(shard - steps[0], F.lit(shards))).where(shard < reached)
+        visits = asking.withColumn("shard", F.explode(F.sequence(home, home + len(steps) - 1))).drop("home")
+        grid = Grid.in_full_waves(spark, sum(sorted(layout.home_sizes)[-len(steps) :]), reached, tile_size)
         kernel = kernels.screened_top_cosines
-        return part.stream(part.to_all_shards(asking), own, kernel, k=k, decimals=COMPARISON_DECIMALS)
+        return grid.stream(visits.withColumn("shard", shard % shards), own, kernel, k=k, decimals=COMPARISON_DECIMALS)
 
-    # Further passes do not pay while the lists of all shards together are smaller than a tile.
-    first, *later = _passes(grid.shards) if queries.count * k * grid.shards > tile_size else [range(grid.shards)]
-    answers = search(queries.distinct_queries(), first)
+    answers = search(layout.queries, first)
     if len(first) > 1:
         answers = merge_lists(answers, k)
-    for shards in later:
+    for steps in later:
         answers = keep(answers)
         floors = answers.select("query", score_to_beat(k).alias("floor")).hint("merge")
-        asking = queries.distinct_queries().join(floors, "query", "left").fillna({"floor": 0.0})
-        answers = merge_lists(answers.union(search(asking, shards)), k)
+        asking = layout.queries.join(floors, "query", "left").fillna({"floor": 0.0})
+        answers = merge_lists(answers.union(search(asking, steps)), k)
     return queries.with_matches(answers)
 
 
 def _passes(shards: int) -> Iterator[range]:
-    """The shards of each pass. Every pass finds about as many matches above its floors, however many shards it has."""
+    """The shards of each pass, as steps from a query's home. Even on hashed shards, all find about equally much."""
     searched = 0
     while searched < shards:
         stop = min(max(_GROWTH_PER_PASS * searched, 1), shards)

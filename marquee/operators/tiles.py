@@ -27,6 +27,8 @@ MATCHES_TYPE = "array<struct<id bigint, score double, is_peer boolean>>"
 TILE_SIZE = 4_000_000
 _LEAST_BLOCK_SIZE = 20_000
 _MAX_TASKS = 50_000
+# The last wave of tasks may leave a core idle for every so many tiles.
+_TILES_PER_IDLE_CORE = 10
 
 Kernel = Callable[..., Iterator[pa.RecordBatch]]
 
@@ -48,11 +50,15 @@ class Grid:
         busy_blocks = min(math.ceil(parallelism(spark) / shards), query_size // _LEAST_BLOCK_SIZE)
         return cls(max(1, math.ceil(query_size / tile_size), busy_blocks), shards)
 
-    def narrowed(self, spark: SparkSession, query_size: int, shards: int) -> Grid:
-        """The grid for so many of the shards, with more blocks where its last wave of tasks would leave cores idle."""
-        cores = parallelism(spark)
-        full_waves = math.ceil(self.blocks * shards / cores) * cores
-        return Grid(max(self.blocks, min(full_waves // shards, query_size // _LEAST_BLOCK_SIZE)), shards)
+    @classmethod
+    def in_full_waves(cls, spark: SparkSession, query_size: int, shards: int, tile_size: int = TILE_SIZE) -> Grid:
+        """The grid for so many shards, with more blocks where its last wave of tasks would leave cores idle."""
+        cores, least = parallelism(spark), max(1, math.ceil(query_size / tile_size))
+        tiles = least * shards
+        while -tiles % cores * _TILES_PER_IDLE_CORE > tiles:
+            tiles += shards
+        full_waves = math.ceil(tiles / cores) * cores
+        return cls(max(least, min(full_waves // shards, query_size // _LEAST_BLOCK_SIZE)), shards)
 
     def to_all_shards(self, queries: DataFrame) -> DataFrame:
         return queries.withColumn("shard", _each_of(self.shards))
